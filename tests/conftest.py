@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.hamlet import hamlet, write_tables
 from zonetally import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,3 +37,8 @@ def small_data(data_root) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def hamlet_data(spark, tmp_path_factory) -> str:
+    return write_tables(hamlet(), tmp_path_factory.mktemp("hamlet"))

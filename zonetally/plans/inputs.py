@@ -27,6 +27,6 @@ def load_inputs(
     )
 
 
-def load_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    """The delivered files of some kinds in a data folder."""
-    return delivered_files(load_table(spark, data_dir, "deliveries"), *kinds)
+def load_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The delivered files of one kind in a data folder."""
+    return delivered_files(load_table(spark, data_dir, "deliveries"), kind)

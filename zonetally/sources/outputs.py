@@ -20,14 +20,15 @@ from zonetally.runtime import matching_paths, run_together
 _COMPLETE = "/_SUCCESS"
 
 # RFC 4180 with a header. Labels keep their spaces, because a pick must quote them exactly.
-_CSV_OPTIONS = {
+_CSV_WRITING = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A bare empty field reads as null in any case; naming another null text keeps a quoted "" apart from it.
+_CSV_READING = {**_CSV_WRITING, "multiLine": "true", "nullValue": "\0"}
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class Output:
         number = int(current.rpartition("/v")[2].partition("-")[0]) + 1 if current else 1
         version = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(version, self.file_format, partitionBy=self.partition_by, **self._options)
+        options = _CSV_WRITING if self.file_format == "csv" else {}
+        writer.save(version, self.file_format, partitionBy=self.partition_by, **options)
         return version
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -71,12 +73,9 @@ class Output:
             raise FileNotFoundError(f"No complete table in {self.folder}")
         return self._load(version, schema)
 
-    @property
-    def _options(self) -> dict[str, str]:
-        return _CSV_OPTIONS if self.file_format == "csv" else {}
-
     def _load(self, version: str, schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load(version, self.file_format, schema, **self._options)
+        options = _CSV_READING if self.file_format == "csv" else {}
+        return self.spark.read.load(version, self.file_format, schema, **options)
 
 
 def write_all(tables: Mapping[Output, DataFrame]) -> None:
