@@ -79,6 +79,11 @@ def test_a_centroid_without_a_zone_lends_its_city_but_not_its_county(crossed):
     assert_same_rows(crossed.where("geoid10 = 'B06'").select(CROSSED_ZONES.keys), [(OUTSIDE, OUTSIDE, "1")])
 
 
+def test_undecided_ratios_can_be_zeroed_on_request(inputs):
+    allocation = allocate(inputs, replace(CROSSED_ZONES, null_ratio_to_zero=True), 2010)
+    assert_same_rows(ratios(allocation, "B10"), [("B10", "A", 0.0, 0.0), ("B10", OUTSIDE, 0.0, 0.0)])
+
+
 def test_lookups_that_disagree_do_not_multiply_people(spark, inputs):
     lookup = table(spark, SCHEMAS["centroid_lookups"], [("B05", "no_parcel", *labels(zone)) for zone in ("A", "B", None)])
     allocation = allocate(replace(inputs, reviews=Reviews(no_parcel_lookup=lookup)), JURISDICTIONS, 2010)

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.plain_files import dbase_file
+from tests.support.plain_files import dbase_file, estimates_file
 from tests.support.rows import assert_same_rows
 from zonetally import cli
 from zonetally.catalog import jobs
@@ -44,3 +44,31 @@ def test_a_folder_of_files_is_staged(spark, tmp_path, out_dir):
     cli.main(["stage", "aoi_blocks", str(tmp_path), "--out", out_dir])
     assert_same_rows(Output(spark, f"{out_dir}/aoi_blocks").read().select("geoid10"), [("0071",)])
     assert_same_rows(Output(spark, f"{out_dir}/quarantine/aoi_blocks").read().select("problem"), [("no_block",)])
+
+
+def test_from_raw_files_through_three_reviews_to_publication(spark, tmp_path, out_dir, capsys):
+    labels = [("GEOID10", "C", 3), ("CNTYNAME", "C", 1), ("JURIS", "C", 1)]
+    parcels = [("1", "001", "K", "A"), ("2", "001", "K", "B"), ("3", "002", "K", "A"), ("4", "002", "K", "B")]
+    estimates = [["001", 48, 40, 8, 4, 4], ["002", 5, 5, 0, 2, 2], ["003", 7, 7, 0, 3, 3]]
+    files = {
+        "parcels.dbf": dbase_file([("PIN", "N", 4), *labels], parcels),
+        "buildings.csv": b"building_id,parcel_id,residential_units\n1,1,3\n2,2,1\n",
+        "estimates.csv": estimates_file([2016], estimates),
+        "first.dbf": dbase_file(labels, [("003", "K", "A")]),
+        "second.dbf": dbase_file(labels, [("002", "K", "B")]),
+        "third.csv": b"geoid10,county_key,zone_key,gqyes\n001,K,A,0\n001,K,B,1\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    data = str(tmp_path / "data")
+    for name in ("parcels.dbf", "buildings.csv", "estimates.csv"):
+        cli.main(["stage", name[:-4], str(tmp_path / name), "--out", data, "--id-field", "PIN"])
+
+    sit = ["sit", "--data", data, "--out", out_dir, "--project", "cities", "--mode", "1", "--year", "2016"]
+    cli.main(sit)
+    assert "waiting for the answer to the no_parcel worklist" in capsys.readouterr().out
+    cli.main([*sit, "--answer", str(tmp_path / "first.dbf")])
+    cli.main([*sit, "--answer", str(tmp_path / "second.dbf")])
+    cli.main([*sit, "--answer", str(tmp_path / "third.csv"), "--answer-format", "csv"])
+    published = Publication(spark, out_dir, "cities", 2016).allocation.read()
+    assert_same_rows(published.groupBy("zone_key").sum("hh_alloc", "gq_alloc"), [("A", 37.0, 0.0), ("B", 15.0, 8.0)])

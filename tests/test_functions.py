@@ -11,7 +11,7 @@ from zonetally.functions.text import as_count, as_measure, decoded, number_label
 def applied(spark, sql_type, expected, expression):
     """Check an expression over the column ``value`` against a mapping of inputs to results."""
     values = table(spark, f"value {sql_type}", [(value,) for value in expected])
-    assert dict(values.select("value", expression).collect()) == expected
+    assert dict(values.selectExpr("value", expression).collect()) == expected
 
 
 def test_shares_are_the_exact_quotient_with_ties_to_even(spark):
@@ -27,7 +27,8 @@ def test_one_null_spoils_a_strict_sum_but_not_a_known_one(spark):
 
 
 def test_an_unknown_condition_gives_an_unknown_ratio(spark):
-    applied(spark, "int", {1: 1.0, 2: 0.0, None: None}, all_or_nothing("value = 1"))
+    ratios = table(spark, "value int", [(1,), (2,), (None,)]).select("value", all_or_nothing("value = 1"))
+    assert_same_rows(ratios, [(1, 1.0), (2, 0.0), (None, None)])
 
 
 def test_numbers_become_plain_labels(spark):
@@ -48,10 +49,10 @@ def test_only_digits_that_fit_are_a_count(spark):
 
 def test_every_byte_decodes_as_in_python(spark):
     cases = [(bytes(range(256)), "windows-1252"), ("Tårgav 🏠".encode(), "UTF-8"), (b"cut \xc3", "utf-8")]
-    rows = table(spark, "content binary, encoding string", cases).select(decoded("content", "encoding"))
+    rows = table(spark, "content binary, encoding string", cases).selectExpr(decoded("content", "encoding"))
     assert_same_rows(rows, [(content.decode(encoding, "replace"),) for content, encoding in cases])
 
 
 def test_an_unknown_encoding_is_not_guessed_at(spark):
     with pytest.raises(PySparkException, match="Unsupported text encoding"):
-        table(spark, "content binary, encoding string", [(b"a", "koi8-r")]).select(decoded("content", "encoding")).collect()
+        table(spark, "content binary, encoding string", [(b"a", "koi8-r"), ("я".encode("koi8-r"), "koi8-r")]).selectExpr(decoded("content", "encoding")).collect()

@@ -37,7 +37,7 @@ def plan_of(result, capsys):
 def test_only_hot_keys_are_found(skewed):
     left, right = skewed
     assert len(hot_keys(left, ["key"])) == 2
-    assert hot_keys(right, ["key"]) == []
+    assert hot_keys(right, ["key"]) == {}
 
 
 @pytest.mark.parametrize(("how", "null_safe"), [("left", False), ("inner", True), ("left_semi", False), ("left_anti", False)])
@@ -50,9 +50,11 @@ def test_salting_changes_no_row(skewed, how, null_safe):
     assert_same_rows(digest(salted), digest(plain))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(skewed):
-    per_task = salted_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id()).count()
-    assert max(count for _, count in per_task.collect()) < 300_000 / 4
+def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies_in_one_partition(skewed):
+    left, right = skewed
+    for rows in (left, left.drop("id").coalesce(1)):
+        per_task = salted_join(rows, right, ["key"], "left").groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in per_task.collect()) < 300_000 / 4
 
 
 def test_report_order_runs_through_all_partitions(cluster):

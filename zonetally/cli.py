@@ -1,10 +1,11 @@
-"""The command line: list the jobs, run one, allocate with your own settings, or stage a folder of files."""
+"""The command line. ``python -m zonetally --help`` lists its commands."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +14,21 @@ from zonetally.geography import GEOGRAPHIES, InputError, Run
 from zonetally.plans import staging
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
+from zonetally.plans.sittings import ReviewedRun, Stop
 from zonetally.runtime import build_session
 from zonetally.sources.files import folder_files
-from zonetally.sources.outputs import Output
+from zonetally.sources.outputs import Output, read_csv
+
+_DBASE, _CSV = "*.{dbf,DBF}", "*.{csv,CSV}"
 
 # Each kind of source file with its name pattern and the job that stages it.
 _FILE_KINDS = {
-    "parcels": ("*.{dbf,DBF}", staging.stage_parcel_files),
-    "aoi_blocks": ("*.{dbf,DBF}", staging.stage_block_list_files),
-    "centroids": ("*.{dbf,DBF}", staging.stage_centroid_files),
-    "picks": ("*.{dbf,DBF}", staging.stage_pick_files),
-    "buildings": ("*.{csv,CSV}", staging.stage_building_files),
-    "estimates": ("*.{csv,CSV}", staging.stage_estimate_files),
+    "parcels": (_DBASE, staging.stage_parcel_files),
+    "aoi_blocks": (_DBASE, staging.stage_block_list_files),
+    "centroids": (_DBASE, staging.stage_centroid_files),
+    "picks": (_DBASE, staging.stage_pick_files),
+    "buildings": (_CSV, staging.stage_building_files),
+    "estimates": (_CSV, staging.stage_estimate_files),
 }
 
 
@@ -55,50 +59,88 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _allocate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    geography = GEOGRAPHIES[options.mode].with_columns(options.county_column, options.zone_column, options.zone2_column)
-    reviewed = not options.unreviewed
-    inputs = load_inputs(spark, options.data, aoi=geography.scoped, lookups=reviewed, picks=reviewed)
-    return run_allocation(inputs, Run(options.project, geography, options.year), options.out)
+    run, reviewed = _requested_run(options), not options.unreviewed
+    inputs = load_inputs(spark, options.data, aoi=run.geography.scoped, lookups=reviewed, picks=reviewed)
+    return run_allocation(inputs, run, options.out)
+
+
+def _sit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    run = ReviewedRun(spark, _requested_run(options), options.out)
+    stop = run.stop()
+    if stop is Stop.NOT_STARTED:
+        stop = run.start(load_inputs(spark, options.data, aoi=run.geography.scoped, lookups=False, picks=False))
+    elif options.answer and stop is not Stop.PUBLISHED:
+        stop = run.take_answer(_read_answer(spark, options, stop, f"{run.publication.folder}/answers/{stop.value}"))
+    state = "published" if stop is Stop.PUBLISHED else f"waiting for the answer to the {stop.value} worklist"
+    print(f"{state}: {run.handout(stop).current_version()}")
+    return run.handout(stop).read()
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     pattern, stage = _FILE_KINDS[options.kind]
-    settings = {"id_field": options.id_field} if options.kind == "parcels" else {}
-    return stage(folder_files(spark, options.folder, options.kind, options.encoding, pattern), options.out, **settings)
+    files = folder_files(spark, options.folder, options.kind, options.encoding, pattern)
+    return stage(files, options.out, options.id_field) if options.kind == "parcels" else stage(files, options.out)
+
+
+def _requested_run(options: argparse.Namespace) -> Run:
+    geography = GEOGRAPHIES[options.mode].with_columns(options.county_column, options.zone_column, options.zone2_column)
+    return Run(options.project, replace(geography, null_ratio_to_zero=options.null_ratio_to_zero), options.year)
+
+
+def _read_answer(spark: SparkSession, options: argparse.Namespace, stop: Stop, staging_dir: str) -> DataFrame:
+    if options.answer_format == "csv":
+        return read_csv(spark, options.answer)
+    kind = "picks" if stop is Stop.GQ_SPLIT else "centroids"
+    pattern, stage = _FILE_KINDS[kind]
+    files = folder_files(spark, options.answer, kind, options.encoding, pattern)
+    if files.isEmpty():
+        raise InputError(f"no dBase file in {options.answer}")
+    return stage(files, staging_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("zonetally", description="Move block population estimates to planning zones.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the ready-made jobs")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--out", required=True, help="folder to write to")
+    output.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    output.add_argument("--show", type=int, default=10, help="number of result rows to print")
+
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder with the input tables")
 
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--out", required=True, help="folder to write to")
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    shared.add_argument("--show", type=int, default=10, help="number of result rows to print")
-    with_data = argparse.ArgumentParser(add_help=False, parents=[shared])
-    with_data.add_argument("--data", required=True, help="folder with the input tables")
+    encoding = argparse.ArgumentParser(add_help=False)
+    encoding.add_argument("--encoding", choices=["utf-8", "windows-1252"], default="utf-8")
 
-    run = commands.add_parser("run", parents=[with_data], help="run a ready-made job and save its result")
+    request = argparse.ArgumentParser(add_help=False)
+    modes = ", ".join(f"{mode} {geography.name}" for mode, geography in GEOGRAPHIES.items())
+    request.add_argument("--project", required=True)
+    request.add_argument("--mode", type=int, choices=GEOGRAPHIES, required=True, help=modes)
+    request.add_argument("--year", type=int, required=True)
+    for label in ("county", "zone", "zone2"):
+        request.add_argument(f"--{label}-column", help=f"column with the {label} label, if not the mode's usual one")
+    request.add_argument("--null-ratio-to-zero", action="store_true", help="publish undecided ratios as 0")
+
+    parser = argparse.ArgumentParser("zonetally", description="Move block population estimates to planning zones.")
+    add_command = parser.add_subparsers(dest="command", required=True).add_parser
+    add_command("list", help="show the ready-made jobs")
+
+    run = add_command("run", parents=[data, output], help="run a ready-made job and save its result")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'zonetally list'")
     run.add_argument("--year", type=int, help="estimate year, for the jobs that work on one")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.set_defaults(action=_run_job)
 
-    modes = ", ".join(f"{mode} {geography.name}" for mode, geography in GEOGRAPHIES.items())
-    allocate = commands.add_parser("allocate", parents=[with_data], help="allocate and publish one project and year")
-    allocate.add_argument("--project", required=True)
-    allocate.add_argument("--mode", type=int, choices=GEOGRAPHIES, required=True, help=modes)
-    allocate.add_argument("--year", type=int, required=True)
-    for label in ("county", "zone", "zone2"):
-        allocate.add_argument(f"--{label}-column", help=f"column with the {label} label, if not the mode's usual one")
-    allocate.add_argument("--unreviewed", action="store_true", help="first run: there are no lookups or picks yet")
-    allocate.set_defaults(action=_allocate)
-
-    stage = commands.add_parser("stage", parents=[shared], help="parse a folder of dBase or CSV files into a table")
+    stage = add_command("stage", parents=[encoding, output], help="parse dBase or CSV files into an input table")
     stage.add_argument("kind", choices=_FILE_KINDS)
     stage.add_argument("folder")
-    stage.add_argument("--encoding", choices=["utf-8", "windows-1252"], default="utf-8")
     stage.add_argument("--id-field", default="parcel_id", help="the parcel files' id field")
     stage.set_defaults(action=_stage)
+
+    allocate = add_command("allocate", parents=[request, data, output], help="allocate and publish in one go")
+    allocate.add_argument("--unreviewed", action="store_true", help="there are no lookups or picks yet")
+    allocate.set_defaults(action=_allocate)
+
+    sit = add_command("sit", parents=[request, data, encoding, output], help="allocate up to the next review stop")
+    sit.add_argument("--answer", help="file or folder with the analysts' answer to the last worklist")
+    sit.add_argument("--answer-format", choices=["dbase", "csv"], default="dbase")
+    sit.set_defaults(action=_sit)
     return parser

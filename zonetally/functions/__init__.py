@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions and SQL snippets. All of them run inside the JVM."""

@@ -3,8 +3,8 @@
 An *edge* is ``struct<x1, y1, x2, y2>`` with ``y1 <= y2``. Two polygons that share an edge therefore
 evaluate the very same arithmetic on it and can never both claim, or both lose, a point.
 
-A *patch* is what one grid cell knows of one polygon (see ``operators.grid``):
-``struct<cell_left, cell_bottom, edges, odd, xmin, ymin, xmax, ymax, ...>``.
+A *patch* is what one grid cell knows of one polygon (see ``operators.grid``). It is named by what
+stands before its field names: ``"a_"`` for columns such as ``a_edges``, ``"z."`` for a struct ``z``.
 """
 
 from __future__ import annotations
@@ -27,13 +27,9 @@ def holds(patch: str, x: str, y: str) -> str:
     left are summed up in ``odd``, which is true along the cell's bottom side if they put it inside.
     Going up, that changes only where a listed edge ends left of the cell and hands over to them.
     """
-    crossed = f"(e.y1 <= {y} AND {y} < e.y2 AND {_side('e', x, y)} <= 0)"
-    low_end, high_end = (
-        f"(e.x{end} < {patch}.cell_left AND {patch}.cell_bottom <= e.y{end} AND e.y{end} <= {y})"
-        for end in (1, 2)
-    )
-    flips = f"({crossed} != ({low_end} != {high_end}))"
-    return f"aggregate({patch}.edges, {patch}.odd, (inside, e) -> inside != {flips})"
+    low_end, high_end = (f"(e.x{end} < {patch}cell_left AND {patch}cell_bottom <= e.y{end})" for end in (1, 2))
+    flips = f"(e.y1 <= {y} AND {low_end} != if({y} < e.y2, {_side('e', x, y)} <= 0, {high_end}))"
+    return f"aggregate({patch}edges, {patch}odd, (inside, e) -> inside != {flips})"
 
 
 def near_outline(patch: str, x: str, y: str, distance: str) -> str:
@@ -44,7 +40,7 @@ def near_outline(patch: str, x: str, y: str, distance: str) -> str:
     to_low_end, to_high_end = (
         f"{_square(f'{x} - e.x{end}')} + {_square(f'{y} - e.y{end}')}" for end in (1, 2)
     )
-    return f"""exists({patch}.edges, e -> CASE
+    return f"""exists({patch}edges, e -> CASE
         WHEN {along} <= 0 THEN {to_low_end} <= {limit}
         WHEN {along} >= {length} THEN {to_high_end} <= {limit}
         ELSE {_square(_side("e", x, y))} <= {limit} * {length} END)"""
@@ -52,14 +48,14 @@ def near_outline(patch: str, x: str, y: str, distance: str) -> str:
 
 def in_box(patch: str, x: str, y: str) -> str:
     """Whether a point lies in the polygon's bounding box."""
-    return f"({patch}.xmin <= {x} AND {x} <= {patch}.xmax AND {patch}.ymin <= {y} AND {y} <= {patch}.ymax)"
+    return f"({patch}xmin <= {x} AND {x} <= {patch}xmax AND {patch}ymin <= {y} AND {y} <= {patch}ymax)"
 
 
 def boxes_meet(first: str, second: str) -> str:
     """Whether the bounding boxes of two polygons have a point in common."""
     return (
-        f"({first}.xmin <= {second}.xmax AND {second}.xmin <= {first}.xmax"
-        f" AND {first}.ymin <= {second}.ymax AND {second}.ymin <= {first}.ymax)"
+        f"({first}xmin <= {second}xmax AND {second}xmin <= {first}xmax"
+        f" AND {first}ymin <= {second}ymax AND {second}ymin <= {first}ymax)"
     )
 
 
@@ -70,7 +66,7 @@ def outlines_meet(first: str, second: str) -> str:
         " AND least(e.x1, e.x2) <= greatest(f.x1, f.x2) AND least(f.x1, f.x2) <= greatest(e.x1, e.x2)"
     )
     meet = f"{extents_meet} AND {_straddles('e', 'f')} AND {_straddles('f', 'e')}"
-    return f"exists({second}.edges, f -> exists({first}.edges, e -> {meet}))"
+    return f"exists({second}edges, f -> exists({first}edges, e -> {meet}))"
 
 
 def _side(edge: str, x: str, y: str) -> str:

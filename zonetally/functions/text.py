@@ -1,15 +1,7 @@
-"""Conversions between raw bytes, text, labels and numbers.
-
-Arguments are column names or SQL expressions.
-"""
+"""Conversions between raw bytes, text, labels and numbers, as SQL text so that they can be nested."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from zonetally.geography import NOT_AVAILABLE
-
 _DECIMAL_OR_EXPONENT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Windows-1252 is Latin-1 except for the bytes 0x80 to 0x9F; Spark decodes only the latter.
@@ -18,51 +10,42 @@ _AS_LATIN_1 = _DIFFERING_BYTES.decode("latin-1")
 _AS_WINDOWS_1252 = _DIFFERING_BYTES.decode("windows-1252", errors="replace")
 
 
-def number_label(number: str) -> Column:
+def number_label(number: str) -> str:
     """A number as a label: 12.0 reads '12', and a long id gets no exponent."""
     whole = f"try_cast({number} AS bigint)"
-    return F.expr(f"if({number} = {whole}, string({whole}), string({number}))")
-
+    return f"if({number} = {whole}, string({whole}), string({number}))"
 
-def or_not_available(label: str) -> Column:
-    """A label with 'Not Available' in place of null."""
-    return F.expr(f"coalesce({label}, '{NOT_AVAILABLE}')")
 
-
-def as_measure(text: str) -> Column:
+def as_measure(text: str) -> str:
     """Text in decimal or exponent notation as a finite double; anything else is null."""
     number = f"try_cast({text} AS double)"
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_DECIMAL_OR_EXPONENT}' AND abs({number}) < double('inf') THEN {number} END"
-    )
+    return f"if({text} RLIKE r'{_DECIMAL_OR_EXPONENT}' AND abs({number}) < double('inf'), {number}, NULL)"
 
 
-def as_count(text: str, sql_type: str) -> Column:
+def as_count(text: str, sql_type: str) -> str:
     """Text that is all digits and fits ``sql_type`` as that type; anything else is null."""
-    return F.expr(rf"CASE WHEN {text} RLIKE r'^[0-9]+\z' THEN try_cast({text} AS {sql_type}) END")
+    return rf"if({text} RLIKE r'^[0-9]+\z', try_cast({text} AS {sql_type}), NULL)"
 
 
-def decoded(content: str, encoding: str) -> Column:
+def decoded(content: str, encoding: str) -> str:
     """Bytes as text, where ``encoding`` is a column that holds 'utf-8' or 'windows-1252'.
 
-    Bytes that the encoding does not define become U+FFFD. Any other encoding fails the job.
+    Plain ASCII, which is most of any file, needs no decoding. Bytes that the encoding does not
+    define become U+FFFD, and any other encoding fails the job.
     """
-    return F.expr(
-        f"""CASE lower({encoding})
-            WHEN 'utf-8' THEN make_valid_utf8(string({content}))
-            WHEN 'windows-1252'
-                THEN translate(decode({content}, 'ISO-8859-1'), '{_AS_LATIN_1}', '{_AS_WINDOWS_1252}')
-            ELSE raise_error(concat('Unsupported text encoding: ', {encoding})) END"""
-    )
+    return rf"""CASE WHEN (string({content}) RLIKE r'[^\x00-\x7F]') IS NOT TRUE THEN string({content})
+        WHEN lower({encoding}) = 'utf-8' THEN make_valid_utf8(string({content}))
+        WHEN lower({encoding}) = 'windows-1252'
+            THEN translate(decode(binary({content}), 'ISO-8859-1'), '{_AS_LATIN_1}', '{_AS_WINDOWS_1252}')
+        ELSE raise_error(concat('Unsupported text encoding: ', {encoding})) END"""
 
 
-def byte_slices(content: str, start: str, stop: str, step: str) -> Column:
-    """The bytes from offset ``start`` up to ``stop`` as an array of slices of ``step`` bytes; null if none.
+def byte_slices(content: str, step: str) -> str:
+    """Bytes as an array of slices of ``step`` bytes; null if there are none."""
+    slices = f"transform(sequence(1, length(whole), int({step})), at -> substring(whole, at, int({step})))"
+    return let("whole", content, f"CASE WHEN length(whole) > 0 THEN {slices} END")
 
-    The outer lambda binds ``content`` once. Without it Spark would copy the whole value per slice.
-    """
-    slices = (
-        f"transform(sequence(bigint({start}), bigint({stop}) - 1, bigint({step})), "
-        f"at -> substring(whole, int(at + 1), int(least({step}, {stop} - at))))"
-    )
-    return F.expr(f"CASE WHEN {start} < {stop} THEN transform(array({content}), whole -> {slices})[0] END")
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``. Inside lambdas Spark would compute, or copy, it at each use."""
+    return f"transform(array({value}), {name} -> {body})[0]"

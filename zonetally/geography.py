@@ -26,7 +26,8 @@ class Geography:
 
     ``county``, ``zone`` and ``zone2`` name the label columns of the parcels and centroid lookups.
     A ``scoped`` geography covers only the blocks of an area of interest (AOI). With
-    ``fills_missing``, results show a missing label as 'Not Available'.
+    ``fills_missing``, results show a missing label as 'Not Available'. With ``null_ratio_to_zero``,
+    a piece whose centroid test stays undecided gets the ratio 0 instead of null.
     """
 
     mode: int
@@ -37,6 +38,7 @@ class Geography:
     county: str = "cntyname"
     scoped: bool = False
     fills_missing: bool = True
+    null_ratio_to_zero: bool = False
 
     @property
     def label_sources(self) -> dict[str, str]:

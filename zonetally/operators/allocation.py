@@ -169,6 +169,8 @@ def assign_undeveloped(pieces: DataFrame, lookup: DataFrame | None, geography: G
         case CentroidRule.ALL_LABELS:
             found = {label: f"c_{label}" for label in labels}
             wins = " AND ".join(["c_county IS NOT NULL", *(f"{label} = c_{label}" for label in labels)])
+    if geography.null_ratio_to_zero:
+        wins = f"({wins}) IS TRUE"
     return _settle_by_centroid(pieces, lookup, geography, _NEEDS_CENTROID, found, wins)
 
 

@@ -1,7 +1,7 @@
 """Block estimates: choosing years and blocks.
 
-Estimates are published *wide*, with a column per measure and year such as ``hhp2010``. Staged
-revisions are *long*, with ``est_year`` and the five bare measures.
+Estimates are published *wide*, with a column per measure and year such as ``hhp2010``. Once staged
+they are *long*, with ``est_year`` and the five bare measures. The functions here take either.
 """
 
 from __future__ import annotations
@@ -26,34 +26,46 @@ def measure_columns(year: int) -> list[str]:
 
 
 def estimate_years(estimates: DataFrame) -> list[int]:
-    """The years that wide estimates cover. Fails if one of them lacks a measure."""
-    matches = map(_MEASURE_COLUMN.fullmatch, estimates.columns)
-    years = sorted({int(match[1]) for match in matches if match})
+    """The years that the estimates cover. Fails if one of them lacks a measure."""
+    if _is_long(estimates):
+        found = estimates.select("est_year").where("est_year BETWEEN 1000 AND 9999").distinct().collect()
+    else:
+        found = [match.groups() for match in map(_MEASURE_COLUMN.fullmatch, estimates.columns) if match]
+    years = sorted({int(year) for (year,) in found})
     if not years:
-        raise InputError("the estimates have no measure columns such as hhp2010")
-    require_columns(estimates, [column for year in years for column in measure_columns(year)], "the estimates")
+        raise InputError("the estimates have no measures for any year")
+    _require_measures(estimates, years)
     return years
 
 
+def only_years(estimates: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The estimates of some years, as wide or as long as they came."""
+    columns = _require_measures(estimates, years)
+    if _is_long(estimates):
+        estimates = estimates.where(f"est_year IN ({', '.join(f'{year:d}' for year in years)})")
+    return estimates.selectExpr(*_block_columns(estimates), *columns)
+
+
 def select_year(estimates: DataFrame, year: int, keep: Sequence[str] | None = None) -> DataFrame:
-    """One year's five measures from wide or long estimates, beside the block's ids or the ``keep`` columns."""
+    """One year's five measures, beside the block's ids or the ``keep`` columns."""
     keep = keep or _block_columns(estimates)
-    if "est_year" in estimates.columns:
-        require_columns(estimates, MEASURES, "the estimates")
-        return estimates.where(f"est_year = {year:d}").select(*keep, *MEASURES)
-    require_columns(estimates, measure_columns(year), "the estimates")
+    _require_measures(estimates, [year])
+    if _is_long(estimates):
+        return estimates.where(f"est_year = {year:d}").selectExpr(*keep, *MEASURES)
     return estimates.selectExpr(*keep, *(f"{measure}{year} AS {measure}" for measure in MEASURES))
 
 
 def stack_years(estimates: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """Wide estimates made long: a row per block and year, for the given years or all of them."""
+    """Long estimates, with a row per block and year, for the given years or all of them."""
     years = years or estimate_years(estimates)
-    require_columns(estimates, [column for year in years for column in measure_columns(year)], "the estimates")
+    chosen = only_years(estimates, years)
+    if _is_long(estimates):
+        return chosen
     rows = (
         f"struct({year} AS est_year, {', '.join(f'{measure}{year} AS {measure}' for measure in MEASURES)})"
         for year in years
     )
-    return estimates.selectExpr(*_block_columns(estimates), f"inline(array({', '.join(rows)}))")
+    return chosen.selectExpr(*_block_columns(estimates), f"inline(array({', '.join(rows)}))")
 
 
 def populated_blocks(blocks: DataFrame) -> DataFrame:
@@ -66,6 +78,18 @@ def listed_blocks(blocks: DataFrame, block_list: DataFrame) -> DataFrame:
     return blocks.join(block_list.select("geoid10").distinct(), "geoid10", "left_semi")
 
 
+def _is_long(estimates: DataFrame) -> bool:
+    return "est_year" in estimates.columns
+
+
+def _require_measures(estimates: DataFrame, years: Sequence[int]) -> list[str]:
+    """The columns that hold the years' measures, all of which must be there."""
+    wide = [column for year in years for column in measure_columns(year)]
+    columns = ["est_year", *MEASURES] if _is_long(estimates) else wide
+    require_columns(estimates, columns, "the estimates")
+    return columns
+
+
 def _block_columns(estimates: DataFrame) -> list[str]:
     require_columns(estimates, ["geoid10"], "the estimates")
     present = {column.lower() for column in estimates.columns}

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.numbers import known_sum
-from zonetally.operators.joins import salted_join
+from zonetally.operators.joins import hot_keys, join_on, salted_join
 from zonetally.operators.weights import block_pieces
 from zonetally.runtime import materialize
 
@@ -39,7 +39,11 @@ def persons_per_unit(blocks: DataFrame, parcels: DataFrame, buildings: DataFrame
         .agg(F.expr("sum(residential_units) AS units"))
     )
     placed = parcels.where("geoid10 IS NOT NULL").select("parcel_id", "geoid10").distinct()
-    by_block = placed.join(by_parcel, "parcel_id").groupBy("geoid10", "building_type").agg(F.expr("sum(units) AS seed"))
+    by_block = (
+        salted_join(placed, by_parcel, ["parcel_id"], hot=hot_keys(parcels, ["parcel_id"]))
+        .groupBy("geoid10", "building_type")
+        .agg(F.expr("sum(units) AS seed"))
+    )
     cells = materialize(
         by_block.selectExpr("*", "sum(seed) OVER (PARTITION BY geoid10) AS block_units")
         .join(blocks.where("hhp IS NOT NULL"), "geoid10")
@@ -96,7 +100,7 @@ def fit_factors(
     """
     head = start.limit(max_inline + 1).toArrow()
     if 0 < head.num_rows <= max_inline:
-        return F.broadcast(_fit_inline(cells, head, iterations, update))
+        return _fit_inline(cells, head, iterations, update)
     factors = start
     for _ in range(iterations if head.num_rows else 0):
         totals = split_people(cells, factors).groupBy("category", "target", "factor")
@@ -108,7 +112,7 @@ def fit_factors(
 def _fit_inline(cells: DataFrame, start: pa.Table, iterations: int, update: Update) -> DataFrame:
     spark = cells.sparkSession
     slots = start.select(["category"]).append_column("slot", pa.array(range(start.num_rows), pa.int32()))
-    slotted = salted_join(cells, F.broadcast(spark.createDataFrame(slots)), ["category"], null_safe=True, hot=[])
+    slotted = join_on(cells, F.broadcast(spark.createDataFrame(slots)), ["category"], null_safe=True)
     # Blocks with the same mix of seeds are split alike, and a lone category takes all whatever its seed.
     mix = "if(count(*) = 1, array(struct(min(slot) AS slot, 1D AS seed)), sort_array(collect_list(cell)))"
     mixes = materialize(

@@ -12,16 +12,19 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import boxes_meet, holds, in_box, near_outline, outlines_meet, x_on_edge
 from zonetally.operators.joins import join_on, salted_join
-from zonetally.operators.polygons import BOX, owner_columns, polygon_edges, with_boxes
-
-CELL = ("cell_x", "cell_y")
+from zonetally.operators.polygons import owner_columns, polygon_edges, with_boxes
 
 # A polygon that is taller than this many cells is cut up by several tasks.
 _BAND_ROWS = 64
 
+# To be taken for copies, two polygons must have the same 64-bit hash and start in the same cell.
+_BAND = ("polygon", "band", "first_col")
+_POLYGON_FACTS = ("xmin", "ymin", "xmax", "ymax", "reach", "x0", "y0")
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -45,22 +48,21 @@ class Grid:
         # Dividing by a power of two is exact, so no coordinate can slip into the wrong cell.
         return cls(2.0 ** round(math.log2(max(by_length or 0, by_area or 0) or 1)))
 
-    def patches(self, shapes: DataFrame, name: str = "patch") -> DataFrame:
-        """One row per distinct polygon and cell that it reaches, with the patch as the struct ``name``.
+    def patches(self, shapes: DataFrame, prefix: str = "patch_") -> DataFrame:
+        """One row per distinct polygon and cell that it reaches. The patch's columns start with ``prefix``.
+
+        They are the cell's corner, its ``edges`` and ``odd`` (see ``functions.geometry.holds``), and
+        the polygon's hash, bounding box, reach and first vertex (``x0``, ``y0``).
 
         An optional ``reach`` column widens a polygon to everything within that distance of it.
         All steps share the one shuffle that also removes copies.
         """
         owners = owner_columns(shapes)
-        strip = [*owners, "polygon", "band", "cell_y"]
-        facts = [*BOX, "reach", "x0", "y0"]
-        size = self._size
-
+        strip = [*_BAND, "cell_y"]
         outline = (
             self._edges_by_cell(self._bands(shapes))
-            .groupBy(*strip, "col", *facts)
-            .agg({"edge": "collect_list", "ends_crossing": "sum"})
-            .withColumnsRenamed({"collect_list(edge)": "edges", "sum(ends_crossing)": "crossings"})
+            .groupBy(*strip, "col", *_POLYGON_FACTS, *owners)
+            .agg(F.expr("collect_list(edge) AS edges"), F.expr("sum(ends_crossing) AS crossings"))
         )
         # Walking right along a strip's bottom side, each edge that crosses it toggles inside and outside.
         rightward = f"(PARTITION BY {', '.join(strip)} ORDER BY col)"
@@ -70,17 +72,19 @@ class Grid:
         filled = walked.selectExpr(
             "*", "explode(sequence(col, if(crossed % 2 = 1, next_col - 1, col))) AS cell_x"
         )
-        patch = f"""struct(
-            cell_x * {size} AS cell_left,
-            cell_y * {size} AS cell_bottom,
-            if(cell_x = col, edges, array()) AS edges,
-            cell_x > col OR (crossed - crossings) % 2 = 1 AS odd,
-            polygon, {", ".join(facts)})"""
-        return filled.selectExpr(*owners, *CELL, f"{patch} AS {name}")
+        return filled.selectExpr(
+            *owners,
+            f"{_cell_key('cell_x', 'cell_y')} AS cell",
+            f"cell_x * {self._size} AS {prefix}cell_left",
+            f"cell_y * {self._size} AS {prefix}cell_bottom",
+            f"if(cell_x = col, edges, array()) AS {prefix}edges",
+            f"cell_x > col OR (crossed - crossings) % 2 = 1 AS {prefix}odd",
+            *(f"{fact} AS {prefix}{fact}" for fact in ("polygon", *_POLYGON_FACTS)),
+        )
 
     def with_cells(self, points: DataFrame) -> DataFrame:
-        """Points (``x``, ``y``) with the cell that each lies in."""
-        return points.selectExpr("*", f"{self._index('x')} AS cell_x", f"{self._index('y')} AS cell_y")
+        """Points (``x``, ``y``) with the ``cell`` that each lies in."""
+        return points.selectExpr("*", f"{self._cell_at('x', 'y')} AS cell")
 
     def locate(
         self, points: DataFrame, patches: DataFrame, how: str = "inner", *, may_crowd: bool = True
@@ -91,28 +95,28 @@ class Grid:
         by construction, to spare the scan that looks for such cells.
         """
         placed = self.with_cells(points)
-        reached = f"patch.reach > 0 AND {near_outline('patch', 'x', 'y', 'patch.reach')}"
-        covered = f"{in_box('patch', 'x', 'y')} AND ({holds('patch', 'x', 'y')} OR {reached})"
-        joined = salted_join(placed, _shuffled(patches), CELL, how, where=covered, hot=None if may_crowd else [])
-        return joined.drop("patch", *CELL)
+        reached = f"patch_reach > 0 AND {near_outline('patch_', 'x', 'y', 'patch_reach')}"
+        covered = f"{in_box('patch_', 'x', 'y')} AND ({holds('patch_', 'x', 'y')} OR {reached})"
+        joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=covered, hot=None if may_crowd else {})
+        return joined.drop("cell", *(column for column in patches.columns if column.startswith("patch_")))
 
     def nearby_patches(self, first: DataFrame, second: DataFrame, where: str = "true") -> DataFrame:
-        """The patches ``a`` and ``b`` of two shapes tables that share a cell and whose boxes meet."""
-        condition = f"{boxes_meet('a', 'b')} AND ({where})"
-        return join_on(self.patches(first, "a"), _shuffled(self.patches(second, "b")), CELL, where=condition)
+        """The patches ``a_`` and ``b_`` of two shapes tables that share a cell and whose boxes meet."""
+        condition = f"{boxes_meet('a_', 'b_')} AND ({where})"
+        return join_on(self.patches(first, "a_"), _shuffled(self.patches(second, "b_")), ["cell"], where=condition)
 
     def intersecting(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """The owners of polygons that have a point in common, borders included; pairs may repeat.
 
         Either their outlines meet, or one polygon holds the other's first vertex.
         """
-        meet = f"{self.holds_start('b', 'a')} OR {self.holds_start('a', 'b')} OR {outlines_meet('a', 'b')}"
-        return self.nearby_patches(first, second, meet).drop("a", "b", *CELL)
+        meet = f"{self.holds_start('b_', 'a_')} OR {self.holds_start('a_', 'b_')} OR {outlines_meet('a_', 'b_')}"
+        return self.nearby_patches(first, second, meet).select(*owner_columns(first), *owner_columns(second))
 
     def holds_start(self, patch: str, other: str) -> str:
         """Whether the first vertex of ``other``'s polygon lies in the current cell and ``patch`` holds it."""
-        x, y = f"{other}.x0", f"{other}.y0"
-        return f"({self._index(x)} = cell_x AND {self._index(y)} = cell_y AND {holds(patch, x, y)})"
+        x, y = f"{other}x0", f"{other}y0"
+        return f"({self._cell_at(x, y)} = cell AND {holds(patch, x, y)})"
 
     @property
     def _size(self) -> str:
@@ -121,12 +125,16 @@ class Grid:
     def _index(self, coordinate: str) -> str:
         return f"floor(({coordinate}) / {self._size})"
 
+    def _cell_at(self, x: str, y: str) -> str:
+        return _cell_key(self._index(x), self._index(y))
+
     def _bands(self, shapes: DataFrame) -> DataFrame:
         """Each distinct polygon once per ``band`` of cell rows that it spans."""
         owners = owner_columns(shapes)
+        boxed = with_boxes(shapes)
         if "reach" not in shapes.columns:
-            shapes = shapes.selectExpr("*", "0D AS reach")
-        widened = with_boxes(shapes).selectExpr(
+            boxed = boxed.selectExpr("*", "0D AS reach")
+        widened = boxed.selectExpr(
             *owners,
             "polygon",
             "rings",
@@ -138,8 +146,8 @@ class Grid:
         )
         bands = f"sequence({self._index('ymin')}, {self._index('ymax')}, {_BAND_ROWS})"
         return (
-            widened.selectExpr("*", f"explode({bands}) AS band")
-            .dropDuplicates([*owners, "polygon", "band"])
+            widened.selectExpr("*", f"explode({bands}) AS band", f"{self._index('xmin')} AS first_col")
+            .dropDuplicates(list(_BAND))
             .selectExpr("*", "rings[0][0].x AS x0", "rings[0][0].y AS y0")
         )
 
@@ -171,6 +179,11 @@ class Grid:
         )
 
 
+def _cell_key(col: str, row: str) -> str:
+    """One number per cell, which sorts faster than two. Cells that share it are too far apart for any box test."""
+    return f"(shiftleft({col}, 32) | ({row} & {2**32 - 1}))"
+
+
 def _shuffled(patches: DataFrame) -> DataFrame:
     """Rule out a broadcast: Spark would size the patches by the far smaller file they were cut from."""
     return patches.hint("merge")

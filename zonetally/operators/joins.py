@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4_096
 _SAMPLE_FRACTION = 0.005
+_ROWS_PER_SALT = 2_000
 
 
 def join_on(
@@ -33,15 +36,15 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with more rows than one task should get, judged from a sample of the key columns.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes and rough sizes of keys with more rows than one task should get, from a sample of the keys.
 
-    The list only steers how rows are spread, never which rows come out. A key that does not fit
-    on it holds less than one ``MAX_HOT_KEYS``-th of the table.
+    They only steer how rows are spread, never which rows come out. A key that is left out for lack
+    of room holds less than one ``MAX_HOT_KEYS``-th of the table.
     """
-    counts = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    hottest = counts.where(f"count >= {HOT_KEY_ROWS * _SAMPLE_FRACTION}").orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy("key").count().where(f"count >= {HOT_KEY_ROWS * _SAMPLE_FRACTION}")
+    return {key: count / _SAMPLE_FRACTION for key, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
 
 
 def salted_join(
@@ -52,26 +55,35 @@ def salted_join(
     *,
     where: str | None = None,
     null_safe: bool = False,
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """``join_on`` for a left side in which a few keys may hold most rows; any left or inner join.
 
-    The left rows of a hot key are dealt over all shuffle partitions and its right rows copied to
-    each. Without hot keys this is a plain join. Finding them scans ``left`` once, so pass ``hot``
-    (from ``hot_keys``) if ``left`` is costly. Both sides' keys must have the same types.
+    The left rows of a hot key are dealt to many tasks, in proportion to their number, and its right
+    rows are copied to each. Without hot keys this is a plain join. Finding them scans ``left`` once,
+    so pass ``hot`` (from ``hot_keys``) if ``left`` is costly. Both sides' keys must have the same types.
     """
     hot = hot_keys(left, keys) if hot is None else hot
     if not hot:
         return join_on(left, right, keys, how, where=where, null_safe=null_safe)
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-    # Salts are hashed to partitions, so several per partition are needed to fill them evenly.
-    n_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition separates even identical rows, and is the same when a lost task runs again.
-    salt = f"pmod(hash(spark_partition_id(), *), {n_salts})"
-    dealt = left.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
-    copied = right.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt")
+    n_salts = _salt_count(keys, hot, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Dealing by position separates even identical rows. The local sort makes a lost task deal alike next time.
+    in_order = left.selectExpr("*", "xxhash64(*) AS _order").sortWithinPartitions("_order").drop("_order")
+    dealt = in_order.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {n_salts}) AS _salt")
+    copied = right.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return join_on(dealt, copied, [*keys, "_salt"], how, where=where, null_safe=null_safe).drop("_salt")
 
 
+def _salt_count(keys: Sequence[str], hot: Mapping[int, float], n_partitions: int) -> str:
+    """SQL for the number of salts of a row's key. Powers of four keep it to a few set lookups."""
+    tiers = defaultdict(list)
+    for key, n_rows in hot.items():
+        # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+        wanted = min(n_rows / _ROWS_PER_SALT, 4 * n_partitions)
+        tiers[4 ** max(math.ceil(math.log(wanted, 4)), 1)].append(f"{key}L")
+    cases = (f"WHEN {_key_hash(keys)} IN ({', '.join(tier)}) THEN {n_salts}" for n_salts, tier in tiers.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END"
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

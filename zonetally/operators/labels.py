@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions.text import number_label, or_not_available
-from zonetally.geography import Geography
+from zonetally.functions.text import number_label
+from zonetally.geography import NOT_AVAILABLE, Geography
 from zonetally.sources.tables import require_columns
 
-# What the analysts' pick sheets call each key.
-PICK_SHEET_COLUMNS = {"county_key": "bcounty", "zone_key": "bsecfield", "zone2_key": "bsecfield2"}
+# What pick sheets, and review files once they are staged, call each label.
+_PICK_SHEET_COLUMNS = {"county": "bcounty", "zone": "bsecfield", "zone2": "bsecfield2"}
+_STAGED_COLUMNS = {"county": "county", "zone": "zone1", "zone2": "zone2"}
 
 
 def as_labels(table: DataFrame, sources: Mapping[str, str], what: str) -> list[Column]:
@@ -20,7 +21,7 @@ def as_labels(table: DataFrame, sources: Mapping[str, str], what: str) -> list[C
     require_columns(table, sources.values(), what)
     texts = {column.lower() for column, sql_type in table.dtypes if sql_type == "string"}
     return [
-        (F.col(f"`{source}`") if source.lower() in texts else number_label(f"`{source}`")).alias(label)
+        F.expr(f"`{source}`" if source.lower() in texts else number_label(f"`{source}`")).alias(label)
         for label, source in sources.items()
     ]
 
@@ -43,28 +44,41 @@ def lookups_for(centroid_lookups: DataFrame, worklist: str) -> DataFrame:
 def centroid_labels(lookup: DataFrame, geography: Geography) -> DataFrame:
     """A lookup as one row per block, with labels ``c_county``, ``c_zone`` and maybe ``c_zone2``.
 
-    Should a block's rows disagree, the greatest wins, so a lookup can never multiply people.
+    ``lookup`` has the parcels' label columns or is a staged review file. Should a block's rows
+    disagree, the greatest wins, so a lookup can never multiply people.
     """
-    sources = {f"c_{label}": source for label, source in geography.label_sources.items()}
+    columns = _STAGED_COLUMNS if _is_staged(lookup) else geography.label_sources
+    sources = {f"c_{label}": columns[label] for label in geography.labels}
     require_columns(lookup, ["geoid10"], "the centroid lookup")
     labels = F.struct(*as_labels(lookup, sources, "the centroid lookup"))
     return lookup.groupBy("geoid10").agg(F.max(labels).alias("labels")).select("geoid10", "labels.*")
 
 
 def accepted_picks(picks: DataFrame, geography: Geography) -> DataFrame:
-    """The distinct pieces that analysts marked with ``gqyes`` 1, by block and keys.
+    """The distinct pieces that analysts chose, by block and keys.
 
-    ``picks`` is a filled-in worklist or a pick sheet. A ``geog`` column tells geographies apart.
+    ``picks`` is a filled-in worklist or a pick sheet, in which ``gqyes`` 1 marks a choice, or a
+    staged review file, which holds only choices. A ``geog`` column tells geographies apart.
     """
-    require_columns(picks, ["geoid10", "gqyes"], "the group-quarters picks")
-    chosen = picks.where("gqyes = 1")
+    keys = dict(zip(geography.labels, geography.keys))
+    if _is_staged(picks):
+        chosen, columns = picks, _STAGED_COLUMNS
+    else:
+        require_columns(picks, ["geoid10", "gqyes"], "the group-quarters picks")
+        chosen = picks.where("try_cast(gqyes AS double) = 1")
+        columns = keys if "zone_key" in picks.columns else _PICK_SHEET_COLUMNS
     if "geog" in picks.columns:
         chosen = chosen.where(f"geog = {geography.mode}")
-    sources = {key: key if key in picks.columns else PICK_SHEET_COLUMNS[key] for key in geography.keys}
+    sources = {key: columns[label] for label, key in keys.items()}
     return chosen.select("geoid10", *as_labels(picks, sources, "the group-quarters picks")).distinct()
 
 
 def with_keys(rows: DataFrame, geography: Geography) -> DataFrame:
     """Set the shown keys from the raw labels as they now stand."""
-    show = or_not_available if geography.fills_missing else F.col
-    return rows.withColumns({key: show(label) for key, label in zip(geography.keys, geography.labels)})
+    missing = f"'{NOT_AVAILABLE}'" if geography.fills_missing else "NULL"
+    shown = {key: F.expr(f"coalesce({label}, {missing})") for key, label in zip(geography.keys, geography.labels)}
+    return rows.withColumns(shown)
+
+
+def _is_staged(answers: DataFrame) -> bool:
+    return set(_STAGED_COLUMNS.values()) <= set(answers.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import holds, x_on_edge
-from zonetally.operators.grid import CELL, Grid
+from zonetally.operators.grid import Grid
 from zonetally.operators.polygons import polygon_moments
 
 # A zone border that runs along a block border leaves rounding noise far below this share.
@@ -36,7 +36,7 @@ def area_shares(block_shapes: DataFrame, zones: DataFrame, tolerance: float = 0.
     judged = windows.selectExpr(
         "*", f"bool_or(size(zone_edges) > 0) OVER (PARTITION BY {', '.join(pair)}) AS on_border"
     )
-    whole = f"if(exists(zone_patches, z -> {grid.holds_start('z', 'a')}), area, 0)"
+    whole = f"if(exists(zone_patches, z -> {grid.holds_start('z.', 'a_')}), area, 0)"
     common = (
         _with_slabs(judged, tolerance)
         .groupBy("geoid10", "zone_label")
@@ -48,24 +48,25 @@ def area_shares(block_shapes: DataFrame, zones: DataFrame, tolerance: float = 0.
 
 
 def _windows(grid: Grid, blocks: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per block patch ``a`` and zone: the part of the cell inside the block's box, and the edges in it."""
-    grouped = (
-        grid.nearby_patches(blocks, zones)
-        .groupBy(*CELL, "geoid10", F.col("a.polygon").alias("polygon"), "zone_label")
-        .agg(F.expr("first(a) AS a"), F.expr("collect_list(b) AS zone_patches"))
+    """Per block patch ``a_`` and zone: the part of the cell inside the block's box, and the edges in it."""
+    pairs = grid.nearby_patches(blocks, zones).withColumnRenamed("a_polygon", "polygon")
+    zone_patch = ", ".join(f"b_{field} AS {field}" for field in ("cell_left", "cell_bottom", "edges", "odd"))
+    grouped = pairs.groupBy("cell", "geoid10", "polygon", "zone_label").agg(
+        *(F.expr(f"first({column}) AS {column}") for column in pairs.columns if column.startswith("a_")),
+        F.expr(f"collect_list(struct({zone_patch})) AS zone_patches"),
     )
     framed = grouped.selectExpr(
         "*",
-        "greatest(a.xmin, a.cell_left) AS west",
-        f"least(a.xmax, a.cell_left + {grid.cell_size!r}D) AS east",
-        "greatest(a.ymin, a.cell_bottom) AS south",
-        f"least(a.ymax, a.cell_bottom + {grid.cell_size!r}D) AS north",
+        "greatest(a_xmin, a_cell_left) AS west",
+        f"least(a_xmax, a_cell_left + {grid.cell_size!r}D) AS east",
+        "greatest(a_ymin, a_cell_bottom) AS south",
+        f"least(a_ymax, a_cell_bottom + {grid.cell_size!r}D) AS north",
     )
     in_window = "e -> e.y1 <= north AND south <= e.y2 AND least(e.x1, e.x2) <= east AND west <= greatest(e.x1, e.x2)"
     return framed.selectExpr(
         "*",
         f"filter(flatten(zone_patches.edges), {in_window}) AS zone_edges",
-        f"filter(a.edges, {in_window}) AS block_edges",
+        f"filter(a_edges, {in_window}) AS block_edges",
     )
 
 
@@ -74,7 +75,7 @@ def _with_slabs(windows: DataFrame, tolerance: float) -> DataFrame:
     # The midpoint rule errs by at most half a slab's height times the total width of all edges.
     # Each window may spend the share of the tolerance that it has of the polygon's bounding box.
     widths = "aggregate(edges, 0D, (total, e) -> total + least(abs(e.x2 - e.x1), east - west))"
-    box_area = "(a.xmax - a.xmin) * (a.ymax - a.ymin)"
+    box_area = "(a_xmax - a_xmin) * (a_ymax - a_ymin)"
     n_even = f"ceil(try_divide({widths} * {box_area}, 2 * {tolerance!r}D * (east - west) * area))"
     counted = windows.selectExpr("*", "if(on_border, concat(block_edges, zone_edges), NULL) AS edges").selectExpr(
         "*", f"greatest({n_even}, 1) AS n_even"
@@ -98,7 +99,7 @@ def _crossing_heights() -> str:
 def _common_area() -> str:
     def common_length(y: str) -> str:
         def in_both(x: str) -> str:
-            return f"double({holds('a', x, y)} AND exists(zone_patches, z -> {holds('z', x, y)}))"
+            return f"double({holds('a_', x, y)} AND exists(zone_patches, z -> {holds('z.', x, y)}))"
 
         passes = f"transform(edges, e -> CASE WHEN e.y1 <= {y} AND {y} < e.y2 THEN {x_on_edge('e', y)} END)"
         return _midpoint_sum("x", "west", "east", passes, in_both)

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import ring_segments
 
-BOX = ("xmin", "ymin", "xmax", "ymax")
-
 
 def owner_columns(shapes: DataFrame) -> list[str]:
     """The columns that say what a polygon belongs to."""
@@ -20,10 +18,10 @@ def owner_columns(shapes: DataFrame) -> list[str]:
 
 
 def with_boxes(shapes: DataFrame) -> DataFrame:
-    """The polygons that exist, with their bounding box and a ``polygon`` id that copies share."""
+    """The polygons that exist, with their bounding box and a ``polygon`` hash that repeated rows share."""
     return shapes.where("size(get(rings, 0)) > 0").selectExpr(
         "*",
-        "xxhash64(rings) AS polygon",
+        "xxhash64(*) AS polygon",
         "array_min(rings[0].x) AS xmin",
         "array_min(rings[0].y) AS ymin",
         "array_max(rings[0].x) AS xmax",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.geography import InputError
-from zonetally.operators.grid import CELL, Grid
+from zonetally.operators.grid import Grid
 from zonetally.operators.joins import salted_join
 from zonetally.operators.polygons import block_centroids
 from zonetally.operators.weights import with_units
@@ -68,8 +68,8 @@ class Atlas:
 
     def around(self, points: DataFrame) -> Atlas:
         """The atlas cut down to the cells of some points, so that a small batch does not shuffle the whole map."""
-        cells = self.grid.with_cells(points).select(*CELL).distinct()
-        return replace(self, patches=self.patches.join(cells, list(CELL), "left_semi"))
+        cells = self.grid.with_cells(points).select("cell").distinct()
+        return replace(self, patches=self.patches.join(cells, "cell", "left_semi"))
 
     def tag_centroids(self, block_shapes: DataFrame) -> DataFrame:
         """Each block's area and centroid, with the zones that the centroid lands in."""

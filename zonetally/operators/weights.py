@@ -50,7 +50,7 @@ def with_units(parcels: DataFrame, units: DataFrame, *, unique: bool = False) ->
 
     Say ``unique`` if no parcel id repeats, which spares the search for hot ids.
     """
-    joined = salted_join(parcels, units, ["parcel_id"], "left", hot=[] if unique else None)
+    joined = salted_join(parcels, units, ["parcel_id"], "left", hot={} if unique else None)
     return joined.fillna(0, [column for column in units.columns if column != "parcel_id"])
 
 

@@ -19,13 +19,7 @@ from zonetally.operators.allocation import (
     published_columns,
     weigh_blocks,
 )
-from zonetally.operators.estimates import (
-    estimate_years,
-    measure_columns,
-    populated_blocks,
-    select_year,
-    stack_years,
-)
+from zonetally.operators.estimates import estimate_years, only_years, populated_blocks, select_year, stack_years
 from zonetally.operators.reconciliation import county_balance
 from zonetally.operators.weights import parcel_units
 from zonetally.plans.allocation import run_allocation
@@ -33,7 +27,7 @@ from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import materialize, new_folder, run_together
 from zonetally.sources.outputs import write_all
 from zonetally.sources.projects import Publication, project_folder, read_published, report_output
-from zonetally.sources.tables import load_table, require_columns
+from zonetally.sources.tables import load_table
 
 
 def judge_requests(run_settings: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -84,7 +78,7 @@ def run_requests(inputs: AllocationInputs, run_settings: DataFrame, out_dir: str
 
 
 def backfill(inputs: AllocationInputs, project: str, geography: Geography, out_dir: str) -> DataFrame:
-    """Publish the years of wide estimates that the project still lacks, and return all its years."""
+    """Publish the estimate years that the project still lacks, and return all its years."""
     spark = inputs.estimates.sparkSession
     years = estimate_years(inputs.estimates)
     publications = [Publication(spark, out_dir, project, year) for year in years]
@@ -127,10 +121,9 @@ def republish_one_year(
 
 
 def _weigh_once(inputs: AllocationInputs, geography: Geography, publications: Sequence[Publication]) -> DataFrame:
-    """Store weighed blocks with the wide measures of several years, so that each year is a plain scan."""
-    columns = ["geoid10", *(column for publication in publications for column in measure_columns(publication.year))]
-    require_columns(inputs.estimates, columns, "the estimates")
-    return materialize(weigh_blocks(inputs.estimates.select(columns), inputs, geography))
+    """Store weighed blocks with the measures of several years, so that each year is then a plain scan."""
+    blocks = only_years(inputs.estimates, [publication.year for publication in publications])
+    return materialize(weigh_blocks(blocks, inputs, geography))
 
 
 def _publish_years(weighed: DataFrame, geography: Geography, publications: Sequence[Publication]) -> None:

@@ -53,7 +53,7 @@ class ReviewedRun:
         """The last stop that was reached."""
         reached = Stop.NOT_STARTED
         for stop in (Stop.NO_PARCEL, Stop.UNDEVELOPED_SPLIT, Stop.GQ_SPLIT, Stop.PUBLISHED):
-            if not (self._state(stop).exists() and self._handout(stop).exists()):
+            if not (self._state(stop).exists() and self.handout(stop).exists()):
                 break
             reached = stop
         return reached
@@ -64,14 +64,14 @@ class ReviewedRun:
             frame = self._state(Stop.NO_PARCEL).stage_once(
                 lambda: unreviewed_frame(inputs, self.geography, self.run.year)
             )
-            self._handout(Stop.NO_PARCEL).write(worklists.no_parcel_blocks(frame))
+            self.handout(Stop.NO_PARCEL).write(worklists.no_parcel_blocks(frame))
         return self.stop()
 
     def take_no_parcel_lookup(self, lookup: DataFrame | None) -> Stop:
         """Second sitting: place the blocks without parcels and list the split blocks without units."""
         if lookup is not None and self.stop() is Stop.NO_PARCEL:
             frame = self._apply_lookup(Stop.NO_PARCEL, Stop.UNDEVELOPED_SPLIT, assign_no_parcel, lookup)
-            self._handout(Stop.UNDEVELOPED_SPLIT).write(worklists.undeveloped_split_blocks(frame))
+            self.handout(Stop.UNDEVELOPED_SPLIT).write(worklists.undeveloped_split_blocks(frame))
         return self.stop()
 
     def take_undeveloped_lookup(self, lookup: DataFrame | None) -> Stop:
@@ -79,7 +79,7 @@ class ReviewedRun:
         if lookup is not None and self.stop() is Stop.UNDEVELOPED_SPLIT:
             frame = self._apply_lookup(Stop.UNDEVELOPED_SPLIT, Stop.GQ_SPLIT, assign_undeveloped, lookup)
             unpicked = apportion(mark_picks(frame, None, self.geography))
-            self._handout(Stop.GQ_SPLIT).write(worklists.gq_split_pieces(unpicked, self.geography.keys))
+            self.handout(Stop.GQ_SPLIT).write(worklists.gq_split_pieces(unpicked, self.geography.keys))
         return self.stop()
 
     def take_gq_picks(self, picks: DataFrame | None) -> Stop:
@@ -92,6 +92,22 @@ class ReviewedRun:
             self._state(Stop.PUBLISHED).write(published.selectExpr("count(*) AS n_rows"))
         return self.stop()
 
+    def take_answer(self, reviewed: DataFrame | None) -> Stop:
+        """Whichever of the last three sittings is due."""
+        sittings = {
+            Stop.NO_PARCEL: self.take_no_parcel_lookup,
+            Stop.UNDEVELOPED_SPLIT: self.take_undeveloped_lookup,
+            Stop.GQ_SPLIT: self.take_gq_picks,
+        }
+        stop = self.stop()
+        return sittings[stop](reviewed) if stop in sittings else stop
+
+    def handout(self, stop: Stop) -> Output:
+        """What the sitting that ends at a stop hands out: a worklist, or at last the allocation."""
+        if stop is Stop.PUBLISHED:
+            return self.publication.allocation
+        return self.publication.worklist(self.geography.name, stop.value)
+
     def result(self) -> DataFrame:
         """The published rows."""
         return self.publication.allocation.read().select(published_columns(self.geography))
@@ -106,11 +122,6 @@ class ReviewedRun:
     def _state(self, stop: Stop) -> Output:
         return Output(self.publication.spark, f"{self.publication.folder}/sittings/{self.geography.name}_{stop.value}")
 
-    def _handout(self, stop: Stop) -> Output:
-        if stop is Stop.PUBLISHED:
-            return self.publication.allocation
-        return self.publication.worklist(self.geography.name, stop.value)
-
 
 def allocate_with_review_stops(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = LATEST_YEAR

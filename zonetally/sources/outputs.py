@@ -78,6 +78,11 @@ class Output:
         return self.spark.read.load(version, self.file_format, schema, **options)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files in the form that worklists are written in, such as a filled-in one. All columns are text."""
+    return spark.read.options(**_CSV_READING, enforceSchema="false").csv(path)
+
+
 def write_all(tables: Mapping[Output, DataFrame]) -> None:
     """Write independent outputs side by side."""
     if tables:

@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in a data folder."""
+"""The input tables of a data folder: each a Parquet file or folder ``<table>.parquet``, or a staged ``<table>``."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from zonetally.geography import InputError
 from zonetally.runtime import run_together
+from zonetally.sources.outputs import Output
 
 # All people, people in households, people in group quarters, housing units, occupied units.
 MEASURES = ("pop", "hhp", "gq", "hu", "ohu")
@@ -51,7 +52,8 @@ SCHEMAS = {
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with the columns its files really have, so that a missing one is noticed."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    staged = Output(spark, f"{data_dir}/{name}").current_version()
+    return spark.read.parquet(staged or f"{data_dir}/{name}.parquet")
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

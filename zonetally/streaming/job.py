@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from zonetally.runtime import matching_paths
 from zonetally.sources.outputs import Output
@@ -68,7 +69,7 @@ def replay(rows: DataFrame, table: str, folder: str, n_batches: int = REPLAY_BAT
     spark = rows.sparkSession
     landing = Output(spark, f"{folder}/landing", partition_by="lot")
     version = landing.current_version() or landing.write(
-        rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {n_batches:d}) AS lot")
+        rows.to(StructType.fromDDL(SCHEMAS[table])).selectExpr("*", f"pmod(monotonically_increasing_id(), {n_batches:d}) AS lot")
     )
     n_files = len(matching_paths(spark, f"{version}/*/*.parquet"))
     return landing_stream(spark, version, table, max(math.ceil(n_files / n_batches), 1))

@@ -15,47 +15,45 @@ from zonetally.streaming.job import StreamJob, replay
 
 LATE_AFTER_HOURS = 30 * 24
 
+_LATE = f"(received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS)"
 _COUNTS = ("n_added", "units_added", "n_late")
 
 
 class MonthlyNewUnits(StreamJob):
-    """Counts additions in ``monthly`` and lists those that were reported late in ``late_changes``."""
+    """Counts additions in ``monthly`` and lists those that were reported late in ``late_changes``.
+
+    A repeat may come years after its original, which rules out a watermark. So the additions seen so
+    far are kept in the table ``additions`` rather than in executor memory, and a batch reads only their ids.
+    """
 
     def __init__(self, parcels: DataFrame, folder: str) -> None:
         spark = parcels.sparkSession
         super().__init__(spark, folder)
         counts = ", ".join(f"{count} bigint" for count in _COUNTS)
         self.monthly = BatchedOutput(spark, f"{folder}/monthly", f"juris string, change_month string, {counts}", _by_month)
+        self.additions = BatchedOutput(spark, f"{folder}/additions", SCHEMAS["building_changes"], lambda rows: rows)
         self.late_changes = BatchedOutput(spark, f"{folder}/late_changes", SCHEMAS["building_changes"])
         self.jurisdictions = Output(spark, f"{folder}/parcel_jurisdictions").stage_once(
             lambda: parcels.where("juris IS NOT NULL").groupBy("parcel_id").agg(F.expr("min(juris) AS juris"))
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A repeat may come years later, so no watermark: the state store keeps one id per addition.
-        additions = stream.where("change_type = 'add'").dropDuplicates(["change_id"])
-        return additions.selectExpr("*", f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS late")
+        return stream.where("change_type = 'add'")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        # The state store commits only if the batch is read in full, even when its outputs already exist.
-        rows.persist().count()
-        try:
-            per_parcel = rows.groupBy("parcel_id", F.expr("left(string(changed_at), 7) AS change_month")).agg(
-                F.expr("count_if(NOT late) AS n_added"),
-                F.expr("sum(if(late, 0, coalesce(residential_units, 0))) AS units_added"),
-                F.expr("count_if(late) AS n_late"),
-            )
-            relevant = self.jurisdictions.join(rows.select("parcel_id").distinct(), "parcel_id", "left_semi")
-            placed = per_parcel.join(relevant, "parcel_id", "left").fillna({"juris": NOT_AVAILABLE})
-            run_together(
-                self.spark,
-                [
-                    partial(self.monthly.add, _by_month(placed), batch),
-                    partial(self.late_changes.add, rows.where("late"), batch),
-                ],
-            )
-        finally:
-            rows.unpersist()
+        seen = self.additions.read(before=batch, keys=rows.select("change_id").distinct())
+        new = self.additions.add(rows.distinct().join(seen, "change_id", "left_anti"), batch)
+        per_parcel = new.groupBy("parcel_id", F.expr("left(string(changed_at), 7) AS change_month")).agg(
+            F.expr(f"count_if(NOT {_LATE}) AS n_added"),
+            F.expr(f"sum(if({_LATE}, 0, coalesce(residential_units, 0))) AS units_added"),
+            F.expr(f"count_if({_LATE}) AS n_late"),
+        )
+        relevant = self.jurisdictions.join(new.select("parcel_id").distinct(), "parcel_id", "left_semi")
+        placed = per_parcel.join(relevant, "parcel_id", "left").fillna({"juris": NOT_AVAILABLE})
+        run_together(
+            self.spark,
+            [partial(self.monthly.add, _by_month(placed), batch), partial(self.late_changes.add, new.where(_LATE), batch)],
+        )
 
     def result(self) -> DataFrame:
         return self.monthly.read()
