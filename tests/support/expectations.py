@@ -16,8 +16,7 @@ import numpy as np
 from tests.support import brute_force, plain_files
 from tests.support.rows import arrow_table, assert_same_rows
 from zonetally import plans, streaming
-from zonetally.plans import located_sql, tagging_sql, weights_sql
-from zonetally.plans.allocation_sql import allocation
+from zonetally.plans import models_sql, previews_sql
 from zonetally.sources.tables import SCHEMAS
 
 SQL = {
@@ -41,10 +40,11 @@ class Tables:
         parcels = f"delivery_id bigint, record_no bigint, parcel_id bigint, geoid10 string, {labels}, in_scope int"
         measures = "pop double, hhp double, gq double, hu double, ohu double"
         estimates = f"delivery_id bigint, geoid10 string, countyfp10 string, est_year int, {measures}"
-        self.database.register("delivered_parcels", arrow_table(parcels, self.read("parcels", plain_files.read_parcels)))
-        self.database.register(
-            "delivered_estimates", arrow_table(estimates, self.read("estimates", plain_files.read_estimates))
-        )
+        for kind, schema, parse in (
+            ("parcels", parcels, plain_files.read_parcels),
+            ("estimates", estimates, plain_files.read_estimates),
+        ):
+            self.database.register(f"delivered_{kind}", arrow_table(schema, self.read(kind, parse)))
 
     def rows(self, statement: str) -> list[tuple]:
         return self.database.execute(statement).fetchall()
@@ -75,7 +75,8 @@ def _returned_records(tables: Tables) -> list[tuple]:
 
 def _clusters(tables: Tables) -> list[tuple]:
     around = brute_force.neighbours(tables.polygons("FROM block_shapes"))
-    people = dict(tables.rows("SELECT geoid10, coalesce(hhp2010, 0) FROM aoi_blocks LEFT JOIN block_estimates USING (geoid10)"))
+    estimated = dict(tables.rows("SELECT geoid10, hhp2010 FROM block_estimates"))
+    people = {block: estimated.get(block) or 0.0 for (block,) in tables.rows("FROM aoi_blocks")}
     expected = []
     for area in brute_force.components(people, around):
         totals = min(area), len(area), sum(people[block] for block in area)
@@ -93,38 +94,20 @@ def _neighbour_labels(tables: Tables) -> list[tuple]:
 
 
 def _persons_per_unit(tables: Tables) -> list[tuple]:
-    blocks = tables.rows(
-        """SELECT hhp2010, list(building_type), list(units) FROM block_estimates JOIN (
-            SELECT geoid10, building_type, sum(residential_units)::BIGINT AS units
-            FROM buildings JOIN (SELECT DISTINCT geoid10, parcel_id FROM parcels) USING (parcel_id)
-            WHERE building_type IS NOT NULL GROUP BY ALL HAVING units > 0) USING (geoid10)
-        WHERE hhp2010 IS NOT NULL GROUP BY geoid10, hhp2010, hu2010
-        HAVING sum(units) BETWEEN hu2010 / 2 AND hu2010 * 2"""
-    )
+    blocks = tables.rows(models_sql.UNITS_BY_BLOCK_AND_TYPE_SQL)
     return brute_force.fitted_weights([(people, dict(zip(kinds, units))) for people, kinds, units in blocks], 20)
 
 
 def _raked(tables: Tables) -> list[tuple]:
-    pieces = tables.rows(
-        f"""SELECT geoid10, juris, hhp2010, 1 + sum(units)::BIGINT,
-            hhp2010 * count(*) / sum(count(*)) OVER (PARTITION BY geoid10)
-        FROM {weights_sql.WEIGHTED_PARCELS} JOIN block_estimates USING (geoid10)
-        WHERE hhp2010 > 0 GROUP BY geoid10, juris, hhp2010"""
-    )
     seeds, blocks, zones = {}, {}, Counter()
-    for block, zone, people, seed, part in pieces:
+    for block, zone, people, seed, part in tables.rows(models_sql.RAKING_SEEDS_SQL):
         seeds[block, zone], blocks[block] = seed, people
         zones[zone] += part
     return [(*piece, zones[piece[1]], value) for piece, value in brute_force.raked(seeds, blocks, zones, 10).items()]
 
 
 def _check_footprint(rows: list[tuple], tables: Tables) -> None:
-    exact = tables.rows(
-        """SELECT ['county_zone', 'county', 'zone', 'region'][grouping(county, zone) + 1], county, zone,
-            count(*), count(DISTINCT geoid10), count(DISTINCT parcel_id)
-        FROM (SELECT *, coalesce(cntyname, 'Not Available') AS county, coalesce(code, 'Not Available') AS zone FROM parcels)
-        GROUP BY CUBE (county, zone) HAVING count(*) > 0"""
-    )
+    exact = tables.rows(previews_sql.EXACT_ZONE_FOOTPRINT_SQL)
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in exact])
     truths = {row[:3]: row[4:] for row in exact}
     for row in rows:
@@ -133,13 +116,7 @@ def _check_footprint(rows: list[tuple], tables: Tables) -> None:
 
 
 def _check_quantiles(rows: list[tuple], tables: Tables) -> None:
-    densities = dict(
-        tables.rows(
-            f"""SELECT countyfp10, list_sort(list(hhp2010 / total)) FROM block_estimates JOIN (
-                SELECT geoid10, sum(units) AS total FROM {weights_sql.WEIGHTED_PARCELS} GROUP BY ALL) USING (geoid10)
-            WHERE total > 0 AND hhp2010 IS NOT NULL GROUP BY ALL"""
-        )
-    )
+    densities = dict(tables.rows(previews_sql.SORTED_DENSITIES_SQL))
     assert_same_rows([row[:2] for row in rows], [(county, len(values)) for county, values in densities.items()])
     for county, n_blocks, *quantiles in rows:
         assert quantiles == sorted(quantiles)
@@ -150,21 +127,11 @@ def _check_quantiles(rows: list[tuple], tables: Tables) -> None:
 
 
 def _check_zone_units(rows: list[tuple], tables: Tables) -> None:
-    polygons = f"(SELECT layer, struct_pack(name := label, part := hash(rings)) AS label, rings FROM {tagging_sql.ZONES})"
-    inside = tagging_sql.hits(tagging_sql.POINTS, polygons)
-    near = located_sql.near_outlines(tagging_sql.POINTS, polygons, 50)
-
-    def units(operation: str) -> dict[tuple, int]:
-        totals = tables.rows(
-            f"""SELECT layer, name, sum(units) FROM (SELECT DISTINCT id, layer, label.name FROM ({inside} {operation} {near}))
-            JOIN {weights_sql.units_per_parcel()} ON id = parcel_id GROUP BY ALL"""
-        )
-        return {(layer, zone): total for layer, zone, total in totals}
-
-    assert_same_rows([row[:2] for row in rows], tables.rows(f"SELECT DISTINCT layer, label FROM {tagging_sql.ZONES}"))
-    at_least, at_most = units("EXCEPT"), units("UNION")
+    bounds = {row[:2]: row[2:] for row in tables.rows(previews_sql.ZONE_UNIT_BOUNDS_SQL)}
+    assert_same_rows([row[:2] for row in rows], bounds)
     for layer, zone, estimate in rows:
-        assert at_least.get((layer, zone), 0) <= estimate <= at_most.get((layer, zone), 0)
+        at_least, at_most = bounds[layer, zone]
+        assert at_least <= estimate <= at_most
 
 
 def _check_area_shares(rows: list[tuple], tables: Tables) -> None:
@@ -190,26 +157,19 @@ def _check_area_shares(rows: list[tuple], tables: Tables) -> None:
 
 
 def _check_imputed_units(rows: list[tuple], tables: Tables) -> None:
-    assert_same_rows([row[:2] for row in rows], tables.rows("SELECT DISTINCT building_id, residential_units FROM buildings"))
+    buildings = set(tables.rows("SELECT building_id, residential_units FROM buildings"))
+    assert_same_rows([row[:2] for row in rows], buildings)
     for _, known, predicted, final in rows:
         assert 0 <= predicted < math.inf
         assert final == (math.floor(predicted + 0.5) if known is None else known)
     errors = [abs(predicted - known) for _, known, predicted, _ in rows if known is not None]
     if len(errors) >= 1000:
-        ((baseline,),) = tables.rows(
-            """SELECT avg(miss) FROM (SELECT abs(residential_units - median(residential_units)
-                OVER (PARTITION BY building_type)) AS miss FROM (SELECT DISTINCT * FROM buildings))"""
-        )
+        ((baseline,),) = tables.rows(models_sql.TYPE_MEDIAN_ERROR_SQL)
         assert statistics.fmean(errors) <= 0.9 * baseline
 
 
 def _check_suggestions(rows: list[tuple], tables: Tables) -> None:
-    pieces = tables.rows(
-        f"""SELECT geoid10, county_key, zone_key, zone2_key,
-            if(sum(max(gq_ratio)) OVER (PARTITION BY geoid10) = 1, max(gq_ratio) = 1, NULL),
-            row_number() OVER (PARTITION BY geoid10 ORDER BY sum(piece_parcels) DESC, county_key, zone_key, zone2_key) = 1
-        FROM {allocation(6)} WHERE gq > 0 AND n_pieces > 1 GROUP BY geoid10, county_key, zone_key, zone2_key"""
-    )
+    pieces = tables.rows(models_sql.GQ_CANDIDATES_SQL)
     assert_same_rows([row[:5] for row in rows], [piece[:5] for piece in pieces])
     ranked = defaultdict(list)
     for block, *keys, _, score, suggested in rows:

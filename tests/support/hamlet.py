@@ -84,7 +84,8 @@ def hamlet() -> dict[str, list[tuple]]:
                     tables["buildings"].append((next(building_ids), owner, n_units, kind, 900 * (n_units or 0), 2, 0))
     for worklist, zones in LOOKUP_ZONES.items():
         tables["centroid_lookups"] += [(block, worklist, *labels(zone)) for block, zone in zones.items()] * 2
-    tables["gq_picks"] = [(block, mode, "K", zone, "1", mark, START) for block, zone, mark in PICKS for mode in range(1, 7)]
+    for block, zone, mark in PICKS:
+        tables["gq_picks"] += [(block, mode, "K", zone, "1", mark, START) for mode in range(1, 7)]
     for name, rows in _strays().items():
         tables[name] += rows
     return tables
@@ -111,14 +112,24 @@ def _strays() -> dict[str, list[tuple]]:
         "windows-1252",
         deleted=[4],
     )
-    centroid_file = dbase_file([("GEOID10", "C", 3), ("JURIS", "C", 2), ("code", "C", 2)], [("B05", "A", ""), ("", "A", "B")])
-    pick_file = dbase_file([("GEOID10", "C", 3), ("bSecField", "C", 1), ("gqyes", "N", 4)], [("B02", "B", "1.00"), ("B02", "A", "")])
-    building_file = b'\xef\xbb\xbfparcel_id,remarks,building_id,residential_units,building_type\r\n1,"a,\n""b""",7, 3 ,NA\n\n1,5" pipe,8,2.5,shed\n1,,9\n'
-    first_revision = estimates_file([2017, 2018], [["B03", *[0] * 5, 1, "1e1", 2, 3, "NA"], ["B99", *[4] * 10], ["", *[1] * 10], ["B01", 1]])
-    second_revision = estimates_file([2017], [["B13", 9, " 9.5 ", "*", 2, 1], ["B13", 9, 8, "1,204", 3, ""], ["B99", 5, "NA", 0, 0, 0]])
+    block_field = ("GEOID10", "C", 3)
+    centroid_file = dbase_file([block_field, ("JURIS", "C", 2), ("code", "C", 2)], [("B05", "A", ""), ("", "A", "B")])
+    pick_file = dbase_file(
+        [block_field, ("bSecField", "C", 1), ("gqyes", "N", 4)], [("B02", "B", "1.00"), ("B02", "A", "")]
+    )
+    building_file = (
+        b"\xef\xbb\xbfparcel_id,remarks,building_id,residential_units,building_type\r\n"
+        b'1,"a,\n""b""",7, 3 ,NA\n\n1,5" pipe,8,2.5,shed\n1,,9\n'
+    )
+    first_revision = estimates_file(
+        [2017, 2018], [["B03", *[0] * 5, 1, "1e1", 2, 3, "NA"], ["B99", *[4] * 10], ["", *[1] * 10], ["B01", 1]]
+    )
+    second_revision = estimates_file(
+        [2017], [["B13", 9, " 9.5 ", "*", 2, 1], ["B13", 9, 8, "1,204", 3, ""], ["B99", 5, "NA", 0, 0, 0]]
+    )
     return {
         "buildings": [(900, None, 3), (901, 4242, None, "group_quarters"), (902, 90, 1), (902, 90, 1)],
-        "parcels": [(90, None, *labels("A"), None), (90, "B77", *labels("A ", None), 0), (90, "B77", *labels("A ", None), 0)],
+        "parcels": [(90, None, *labels("A"), None), *[(90, "B77", *labels("A ", None), 0)] * 2],
         "aoi_blocks": [("B01",), ("B88",)],
         "parcel_points": [(2000, None, 5.0), (2001, -0.0, 0.0), (2002, 600.0, 50.0), (2003, 1e12, -1e12)],
         "block_shapes": [("B01", rings(box(0, 0, 100, 100))), ("B18", rings(box(700, 0, 750, 20))), ("B88", None)],

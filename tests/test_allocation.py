@@ -71,7 +71,10 @@ def test_only_partial_zones_mind_the_county_and_find_the_outside(spark, inputs,
     reviews = Reviews(undeveloped_lookup=table(spark, SCHEMAS["centroid_lookups"], rows))
     assert_same_rows(
         ratios(allocate(replace(inputs, reviews=reviews), GEOGRAPHIES[mode], 2010), "B08", "B10"),
-        [("B08", "A", 0.0, 0.0), ("B08", "B", in_other_county, 0.0), ("B10", "A", 0.0, 0.0), ("B10", OUTSIDE, outside, 0.0)],
+        [
+            *[("B08", "A", 0.0, 0.0), ("B08", "B", in_other_county, 0.0)],
+            *[("B10", "A", 0.0, 0.0), ("B10", OUTSIDE, outside, 0.0)],
+        ],
     )
 
 
@@ -85,7 +88,8 @@ def test_undecided_ratios_can_be_zeroed_on_request(inputs):
 
 
 def test_lookups_that_disagree_do_not_multiply_people(spark, inputs):
-    lookup = table(spark, SCHEMAS["centroid_lookups"], [("B05", "no_parcel", *labels(zone)) for zone in ("A", "B", None)])
+    rows = [("B05", "no_parcel", *labels(zone)) for zone in ("A", "B", None)]
+    lookup = table(spark, SCHEMAS["centroid_lookups"], rows)
     allocation = allocate(replace(inputs, reviews=Reviews(no_parcel_lookup=lookup)), JURISDICTIONS, 2010)
     assert_same_rows(ratios(allocation, "B05"), [("B05", "B", 1.0, 1.0)])
 
@@ -115,7 +119,8 @@ def test_label_columns_can_be_named_and_numeric(inputs):
 def test_long_estimates_and_stored_shares_give_the_same_allocation(inputs, crossed):
     columns = published_columns(CROSSED_ZONES)
     from_long = allocate(replace(inputs, estimates=stack_years(inputs.estimates)), CROSSED_ZONES, 2010)
-    by_shares = allocate_by_shares(select_year(inputs.estimates, 2010), block_shares(inputs, CROSSED_ZONES), CROSSED_ZONES)
+    shares = block_shares(inputs, CROSSED_ZONES)
+    by_shares = allocate_by_shares(select_year(inputs.estimates, 2010), shares, CROSSED_ZONES)
     assert_same_rows(from_long.select(columns), crossed.select(columns))
     assert_same_rows(by_shares.select(columns), crossed.select(columns))
 

@@ -33,8 +33,9 @@ def test_an_allocation_takes_project_mode_year_and_label_columns(spark, hamlet_d
 
 
 def test_bad_settings_end_with_a_reason(hamlet_data, out_dir, capsys):
+    settings = ["--project", "p", "--mode", "1", "--year", "1999"]
     with pytest.raises(SystemExit):
-        cli.main(["allocate", "--data", hamlet_data, "--out", out_dir, "--project", "p", "--mode", "1", "--year", "1999"])
+        cli.main(["allocate", "--data", hamlet_data, "--out", out_dir, *settings])
     assert "pop1999" in capsys.readouterr().err
 
 

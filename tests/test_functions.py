@@ -54,5 +54,6 @@ def test_every_byte_decodes_as_in_python(spark):
 
 
 def test_an_unknown_encoding_is_not_guessed_at(spark):
+    rows = table(spark, "content binary, encoding string", [("я".encode("koi8-r"), "koi8-r")])
     with pytest.raises(PySparkException, match="Unsupported text encoding"):
-        table(spark, "content binary, encoding string", [(b"a", "koi8-r"), ("я".encode("koi8-r"), "koi8-r")]).selectExpr(decoded("content", "encoding")).collect()
+        rows.selectExpr(decoded("content", "encoding")).collect()

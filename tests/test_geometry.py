@@ -47,7 +47,7 @@ def test_points_are_held_as_by_brute_force_on_any_grid(spark, cell_size):
     twice = shapes(spark, [*polygons.items()] * 2)
     held = grid.locate(table(spark, SCHEMAS["parcel_points"], LATTICE), grid.patches(twice))
     outlines = {label: brute_force.as_polygon(polygon) for label, polygon in polygons.items()}
-    expected = [(number, label) for label, outline in outlines.items() for number, x, y in LATTICE if brute_force.holds(outline, x, y)]
+    expected = [(n, label) for label in outlines for n, x, y in LATTICE if brute_force.holds(outlines[label], x, y)]
     assert_same_rows(held.select("parcel_id", "label"), expected)
 
 
@@ -121,7 +121,12 @@ def test_centroids_weigh_holes_and_parts_and_ignore_how_rings_are_written(spark)
     holed = (68.0, (100 * 5 - 32 * 3) / 68, 5.0)
     assert_same_rows(
         block_centroids(shapes(spark, blocks, "geoid10")),
-        [("holed", *holed), ("holed_backwards", *holed), ("two_parts", 16.0, 10.0, 1.0), ("far_away", 0.5, far + 0.5, far + 0.25)],
+        [
+            ("holed", *holed),
+            ("holed_backwards", *holed),
+            ("two_parts", 16.0, 10.0, 1.0),
+            ("far_away", 0.5, far + 0.5, far + 0.25),
+        ],
     )
 
 

@@ -14,8 +14,10 @@ BUILDINGS = "building_id bigint, residential_units int, building_type string, fl
 
 @pytest.mark.parametrize("max_inline", [1, 100])
 def test_factors_are_the_same_inline_and_as_a_table(spark, max_inline):
-    blocks = [(30.0, {"house": 10}), (9.0, {"house": 3}), (25.0, {"house": 5, None: 8}), (0.0, {"shed": 2}), (6.0, {None: 4})]
-    cells = table(spark, CELLS, [(str(n), *cell, people) for n, (people, mix) in enumerate(blocks) for cell in mix.items()])
+    mixes = [{"house": 10}, {"house": 3}, {"house": 5, None: 8}, {"shed": 2}, {None: 4}]
+    blocks = list(zip([30.0, 9.0, 25.0, 0.0, 6.0], mixes))
+    rows = [(str(number), *cell, people) for number, (people, mix) in enumerate(blocks) for cell in mix.items()]
+    cells = table(spark, CELLS, rows)
     start = table(spark, "category string, target bigint, factor double", brute_force.fitted_weights(blocks, 0))
     fitted = fit_factors(cells, start, 3, lambda factor, people, units: people / units, max_inline)
     assert_same_rows(fitted, brute_force.fitted_weights(blocks, 3))
@@ -25,7 +27,8 @@ def test_raking_keeps_blocks_whole_and_approaches_published_totals(spark):
     seeds = {("1", "A"): 1, ("1", None): 9, ("2", "A"): 5, ("2", None): 5, ("3", "A"): 2}
     blocks, zones = {"1": 100.0, "2": 50.0, "3": 10.0}, {"A": 100.0, None: 60.0}
     cells = table(spark, CELLS, [(*piece, seed, blocks[piece[0]]) for piece, seed in seeds.items()])
-    raked = rake(cells, table(spark, "category string, target double", zones.items()), 12).select("geoid10", "category", "share")
+    targets = table(spark, "category string, target double", zones.items())
+    raked = rake(cells, targets, 12).select("geoid10", "category", "share")
     expected = brute_force.raked(seeds, blocks, zones, 12)
     assert_same_rows(raked, [(*piece, value) for piece, value in expected.items()])
     assert sum(value for (_, zone), value in expected.items() if zone == "A") == pytest.approx(100, abs=0.01)
@@ -34,7 +37,7 @@ def test_raking_keeps_blocks_whole_and_approaches_published_totals(spark):
 def test_imputation_beats_the_median_and_never_sees_the_building_it_predicts(spark):
     generator = random.Random(3)
     sizes = [generator.randint(2_000, 40_000) for _ in range(1_500)]
-    flats = [(number, round(size / 900 * generator.uniform(0.9, 1.1)), "flats", size, 3) for number, size in enumerate(sizes)]
+    flats = [(n, round(size / 900 * generator.uniform(0.9, 1.1)), "flats", size, 3) for n, size in enumerate(sizes)]
     odd = [(-1, None, None, None, None), (-2, None, "castle", 0, -4), (-3, None, "flats", None, 3)]
 
     def predictions(own_units):

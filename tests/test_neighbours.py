@@ -30,8 +30,10 @@ def test_components_of_a_long_shuffled_path_a_hub_and_loose_pairs(spark, links_p
     names = [f"n{number:03d}" for number in range(600)]
     random.Random(1).shuffle(names)
     path, spokes, loose = names[:400], names[400:560], names[560:]
-    links, around = graph(spark, [*zip(path, path[1:]), *(("hub", spoke) for spoke in spokes), *zip(loose[::2], loose[1::2])])
-    assert groups(connected_components(links, links_per_task)) == sorted(map(sorted, brute_force.components(around, around)))
+    pairs = [*zip(path, path[1:]), *(("hub", spoke) for spoke in spokes), *zip(loose[::2], loose[1::2])]
+    links, around = graph(spark, pairs)
+    expected = sorted(map(sorted, brute_force.components(around, around)))
+    assert groups(connected_components(links, links_per_task)) == expected
 
 
 @pytest.mark.parametrize("links_per_task", [400, 10_000])

@@ -44,7 +44,8 @@ def test_batches_count_once_and_snapshots_change_nothing(spark, out_dir):
         counts.add(table(spark, schema, [("all", 10**batch), (f"only {batch}", 1)]), batch)
     everything = table(spark, "key string", [("all",)])
     assert [counts.read(before, everything).first().n for before in (1, 2, 3, None)] == [1, 11, 111, 1111]
-    assert {Path(file).parents[1].name for file in counts.read().inputFiles()} == {"snapshot-000000002", "batch-000000003"}
+    folders_read = {Path(file).parents[1].name for file in counts.read().inputFiles()}
+    assert folders_read == {"snapshot-000000002", "batch-000000003"}
 
 
 def test_every_project_name_gets_its_own_folder_inside_the_output():

@@ -40,7 +40,9 @@ def test_only_hot_keys_are_found(skewed):
     assert hot_keys(right, ["key"]) == {}
 
 
-@pytest.mark.parametrize(("how", "null_safe"), [("left", False), ("inner", True), ("left_semi", False), ("left_anti", False)])
+@pytest.mark.parametrize(
+    ("how", "null_safe"), [("left", False), ("inner", True), ("left_semi", False), ("left_anti", False)]
+)
 def test_salting_changes_no_row(skewed, how, null_safe):
     def digest(rows):
         return rows.selectExpr("count(*)", "sum(hash(*))")
@@ -79,7 +81,13 @@ def test_household_allocation_shuffles_each_input_once(cluster, small_data, caps
 
 @pytest.mark.parametrize(
     "job",
-    ["zone_population_totals", "close_household_ratios", "review_priority_blocks", "compare_centroid_method", "approx_area_shares"],
+    [
+        "zone_population_totals",
+        "close_household_ratios",
+        "review_priority_blocks",
+        "compare_centroid_method",
+        "approx_area_shares",
+    ],
 )
 def test_plans_stay_in_the_jvm_and_spread_out(cluster, small_data, capsys, job):
     plan = plan_of(jobs()[job](cluster, small_data), capsys)

@@ -1,5 +1,6 @@
 """Each streaming job must end at the batch result, though rows come late, twice, and it crashes halfway."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -57,31 +58,32 @@ def survives(spark, hamlet_data, tables, tmp_path):
 
 def test_parcel_tagging(spark, hamlet_data, out_dir, survives):
     shapes = load_tables(spark, hamlet_data, "block_shapes", "zone_shapes")
-    job = survives(lambda: ParcelTagging(*shapes, REGIONAL_LAYERS, out_dir), "parcel_points", "stream_parcel_tagging", repeats=False)
-    assert_same_rows(job.tagged.read().select("parcel_id"), load_table(spark, hamlet_data, "parcel_points").select("parcel_id"))
+    new_job = partial(ParcelTagging, *shapes, REGIONAL_LAYERS, out_dir)
+    job = survives(new_job, "parcel_points", "stream_parcel_tagging", repeats=False)
+    assert_same_rows(job.tagged.read().select("parcel_id", "x", "y"), load_table(spark, hamlet_data, "parcel_points"))
     assert_same_rows(job.unplaced.read().select("parcel_id"), [(2000,), (2002,), (2003,)])
 
 
 def test_parcel_units(spark, hamlet_data, out_dir, survives):
     buildings = load_table(spark, hamlet_data, "buildings")
-    survives(lambda: ParcelUnits(buildings, out_dir), "building_changes", "stream_parcel_units")
+    survives(partial(ParcelUnits, buildings, out_dir), "building_changes", "stream_parcel_units")
 
 
 def test_monthly_new_units(spark, hamlet_data, out_dir, survives):
     parcels = load_table(spark, hamlet_data, "parcels")
-    job = survives(lambda: MonthlyNewUnits(parcels, out_dir), "building_changes", "stream_monthly_new_units")
+    job = survives(partial(MonthlyNewUnits, parcels, out_dir), "building_changes", "stream_monthly_new_units")
     assert_same_rows(job.late_changes.read().select("change_id"), [(6,)])
 
 
 def test_gq_review_progress(spark, hamlet_data, out_dir, survives):
-    inputs = load_inputs(spark, hamlet_data)
-    job = survives(lambda: GqReviewProgress(inputs, CROSSED_ZONES, 2010, out_dir), "gq_picks", "stream_gq_review_progress")
+    new_job = partial(GqReviewProgress, load_inputs(spark, hamlet_data), CROSSED_ZONES, 2010, out_dir)
+    job = survives(new_job, "gq_picks", "stream_gq_review_progress")
     assert_same_rows(job.unmatched.read(), [("B12", "K", "b", "1")])
 
 
 def test_zone_population(spark, hamlet_data, out_dir, survives):
-    inputs = load_inputs(spark, hamlet_data)
+    new_job = partial(ZonePopulation, load_inputs(spark, hamlet_data), JURISDICTIONS, out_dir)
     emptied = "est_year = 2017 AND zone_key = 'C'"
-    assert ZonePopulation(inputs, JURISDICTIONS, out_dir).result().where(emptied).count() == 1
-    job = survives(lambda: ZonePopulation(inputs, JURISDICTIONS, out_dir), "deliveries", "stream_jurisdiction_population")
+    assert new_job().result().where(emptied).count() == 1
+    job = survives(new_job, "deliveries", "stream_jurisdiction_population")
     assert job.result().where(emptied).count() == 0

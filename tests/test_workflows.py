@@ -128,9 +128,8 @@ def test_applied_parcel_files_are_recorded_and_skipped(spark, hamlet_data, out_d
     parcels.merge(files)
     parcels.merge(files.selectExpr("* EXCEPT (file_name)", "'sent again' AS file_name"))
     assert values(parcels.applied, "delivery_id") == [1, 2, 3]
-    assert_same_rows(
-        parcels.quarantine.read().select("delivery_id", "problem"), [(1, "no_parcel_id"), (2, "cut_short"), (3, "cut_short")]
-    )
+    quarantine = parcels.quarantine.read().select("delivery_id", "problem")
+    assert_same_rows(quarantine, [(1, "no_parcel_id"), (2, "cut_short"), (3, "cut_short")])
 
 
 def test_staging_twice_leaves_the_same_tables(spark, hamlet_data, out_dir):
@@ -152,7 +151,8 @@ def test_an_allocation_from_geometry_leaves_its_working_tables(spark, hamlet_dat
         publication.report("unplaced_parcels").read().select("parcel_id", "reason"),
         [(2000, "no_coordinates"), (2002, "outside_every_block"), (2003, "outside_every_block")],
     )
-    assert all(publication.worklist("located", kind).exists() for kind in ("no_parcel_lookup", "undeveloped_lookup", "gq_split"))
+    for kind in ("no_parcel_lookup", "undeveloped_lookup", "gq_split"):
+        assert publication.worklist("located", kind).exists()
 
 
 def test_validation_writes_failing_rows_and_refuses_wrong_types(spark, hamlet_data, out_dir):

@@ -74,10 +74,13 @@ def raked_population(blocks: DataFrame, parcels: DataFrame, label: str, iteratio
 def rake(cells: DataFrame, targets: DataFrame, iterations: int) -> DataFrame:
     """Scale categories to their ``target`` and then blocks to their people, ``iterations`` times over.
 
-    Returns the cells with the resulting ``share`` of people. Seeds, people and targets must be positive.
+    Returns the cells with the resulting ``share`` of people. Every category needs a target, and
+    seeds, people and targets must be positive.
     """
-    weights = cells.selectExpr("category", "seed", "0D AS target").union(targets.selectExpr("category", "0", "target"))
-    start = weights.groupBy("category").agg(F.expr("sum(target) AS target"), F.expr("sum(target) / sum(seed) AS factor"))
+    seeds = cells.groupBy("category").agg(F.expr("sum(seed) AS seeds"))
+    start = join_on(seeds, targets, ["category"], null_safe=True).selectExpr(
+        "category", "target", "target / seeds AS factor"
+    )
     factors = fit_factors(cells, start, iterations - 1, lambda factor, people, target: factor * target / people)
     return split_people(cells, factors)
 
@@ -103,9 +106,9 @@ def fit_factors(
         return _fit_inline(cells, head, iterations, update)
     factors = start
     for _ in range(iterations if head.num_rows else 0):
-        totals = split_people(cells, factors).groupBy("category", "target", "factor")
-        updated = update(F.col("factor"), known_sum("share"), F.col("target"))
-        factors = materialize(totals.agg(updated.alias("updated")).selectExpr("category", "target", "updated AS factor"))
+        categories = split_people(cells, factors).withColumnRenamed("factor", "previous")
+        updated = update(F.col("previous"), known_sum("share"), F.col("target")).alias("factor")
+        factors = materialize(categories.groupBy("category", "target", "previous").agg(updated).drop("previous"))
     return factors
 
 

@@ -20,26 +20,27 @@ MIN_EXAMPLES = 5
 # Size bands per doubling of floor area.
 _BANDS_PER_DOUBLING = 8
 
-# Groups from finest to coarsest: the attributes that must be known, and what their members share.
+# Groups from finest to coarsest: which buildings belong to one, and what its members share.
 _GROUPINGS = (
-    ("size_band", "building_type, size_band"),
-    ("size_band", "building_type, size_band div 3"),
-    ("size_band", "building_type, size_band div 9"),
-    ("stories", "building_type, stories"),
-    ("fold", "building_type"),
-    ("size_band", "size_band div 3"),
-    ("fold", "'all'"),
+    ("size_band IS NOT NULL", "building_type, size_band"),
+    ("size_band IS NOT NULL", "building_type, size_band div 3 AS wide_band"),
+    ("size_band IS NOT NULL", "building_type, size_band div 9 AS widest_band"),
+    ("stories IS NOT NULL", "building_type, stories"),
+    ("true", "building_type"),
+    ("size_band IS NOT NULL", "size_band div 3 AS wide_band"),
+    ("true", "'all' AS buildings"),
 )
-_BY_TYPE_ALONE = _GROUPINGS.index(("fold", "building_type"))
+_BY_TYPE_ALONE = _GROUPINGS.index(("true", "building_type"))
 
 _PROFILE = ["fold", "building_type", "size_band", "stories"]
 
 
 def train_unit_model(buildings: DataFrame) -> DataFrame:
     """The ``median_units`` and ``n_examples`` per fold and group, from distinct buildings with known units."""
-    histogram = _with_profile(buildings).where("residential_units IS NOT NULL").groupBy(*_PROFILE, "residential_units").count()
-    other_folds = f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold))"
-    examples = _with_groups(histogram).selectExpr("level", "peers", "residential_units", "count", f"{other_folds} AS fold")
+    known = _with_profile(buildings).where("residential_units IS NOT NULL")
+    histogram = _with_groups(known.groupBy(*_PROFILE, "residential_units").count())
+    other_folds = f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS fold"
+    examples = histogram.selectExpr("level", "peers", "residential_units", "count", other_folds)
     return examples.groupBy("fold", "level", "peers").agg(
         F.expr("percentile(residential_units, 0.5, count) AS median_units"), F.expr("sum(count) AS n_examples")
     )
@@ -85,7 +86,7 @@ def _with_profile(buildings: DataFrame) -> DataFrame:
 def _with_groups(profiles: DataFrame) -> DataFrame:
     """Each profile once per group that it belongs to, named by ``level`` and ``peers``."""
     groups = ", ".join(
-        f"struct({level} AS level, if({known} IS NULL, NULL, to_json(struct({shared}))) AS peers)"
-        for level, (known, shared) in enumerate(_GROUPINGS)
+        f"struct({level} AS level, if({belongs}, to_json(struct({shared})), NULL) AS peers)"
+        for level, (belongs, shared) in enumerate(_GROUPINGS)
     )
     return profiles.selectExpr("*", f"inline(array({groups}))").where("peers IS NOT NULL")

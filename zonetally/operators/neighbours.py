@@ -47,10 +47,10 @@ def block_links(block_shapes: DataFrame) -> DataFrame:
     crowded = shared.where("crowded IS NOT NULL").select("crowded.*")
     if crowded.isEmpty():
         return direct
-    spokes = sides.join(crowded, _ENDS, "left_semi").selectExpr(
-        "geoid10 AS a", f"concat_ws(' ', 'segment', {', '.join(f'{end} + 0D' for end in _ENDS)}) AS b", "0.5D AS length"
-    )
-    return direct.union(materialize(spokes.distinct()))
+    # Adding zero turns -0.0 into 0.0, so that a segment has only one name.
+    name = f"concat_ws(' ', 'segment', {', '.join(f'{end} + 0D' for end in _ENDS)})"
+    spokes = sides.distinct().join(crowded, _ENDS, "left_semi")
+    return direct.union(materialize(spokes.selectExpr("geoid10 AS a", f"{name} AS b", "0.5D AS length")))
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -92,7 +92,8 @@ def nearest_labels(links: DataFrame, labelled: DataFrame, links_per_task: int =
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (origin, node)", "length")
     hot = hot_keys(both_ways, ["origin"])
     inward = salted_join(both_ways, labelled.select("node"), ["node"], "left_anti", hot=hot)
-    steps = materialize(salted_join(inward, labelled.selectExpr("node AS origin", "label"), ["origin"], "left", hot=hot))
+    origins = labelled.selectExpr("node AS origin", "label")
+    steps = materialize(salted_join(inward, origins, ["origin"], "left", hot=hot))
     onward = steps.where("label IS NULL").drop("label")
     first_steps = steps.where("label IS NOT NULL").selectExpr("node", "length AS distance", "label")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import holds, x_on_edge
+from zonetally.functions.text import let
 from zonetally.operators.grid import Grid
 from zonetally.operators.polygons import polygon_moments
 
@@ -111,7 +112,7 @@ def _midpoint_sum(axis: str, start: str, stop: str, cuts: str, value: Callable[[
     """The integral of ``value`` from ``start`` to ``stop`` by the midpoint rule, in steps that end at ``cuts``."""
     done, end, middle = f"done_{axis}", f"end_{axis}", f"middle_{axis}"
     ends = f"array_append(sort_array(filter({cuts}, {end} -> {start} < {end} AND {end} < {stop})), {stop})"
-    height = f"transform(array(({done}.at + {end}) / 2), {middle} -> {value(middle)})[0]"
+    height = let(middle, f"({done}.at + {end}) / 2", value(middle))
     step = f"if({end} > {done}.at, ({end} - {done}.at) * {height}, 0)"
     return f"""aggregate({ends}, struct({start} AS at, 0D AS total),
         ({done}, {end}) -> struct({end} AS at, {done}.total + {step} AS total)).total"""

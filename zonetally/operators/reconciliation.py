@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.numbers import known_sum, ratio_sum, strict_sum
-from zonetally.operators.weights import NO_PARCELS
+from zonetally.operators.weights import NO_PARCELS, UNDEVELOPED_SPLIT
 
 # Three-decimal shares may leave a block's ratios this far from 1.
 CLOSURE_TOLERANCE = 0.01
@@ -37,7 +37,8 @@ def ratio_sums(allocation: DataFrame) -> DataFrame:
 
 def undecided_pieces(allocation: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All pieces of the blocks that have a null household ratio, with 0 offered as ``filled_ratio``."""
-    flagged = allocation.selectExpr("*", "bool_or(hh_ratio IS NULL) OVER (PARTITION BY geoid10) AS undecided")
+    by_centroid = allocation.where(f"status = '{UNDEVELOPED_SPLIT}'")
+    flagged = by_centroid.selectExpr("*", "bool_or(hh_ratio IS NULL) OVER (PARTITION BY geoid10) AS undecided")
     return flagged.where("undecided").selectExpr(
         "geoid10", *keys, "hhp", "hh_ratio", "hh_alloc", "coalesce(hh_ratio, 0) AS filled_ratio"
     )
@@ -138,7 +139,7 @@ def closed_ratios(allocation: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _people_totals(household: str, group_quarters: str):
+def _people_totals(household: str, group_quarters: str) -> tuple[Column, ...]:
     return (
         strict_sum(household).alias("hh_total"),
         strict_sum(group_quarters).alias("gq_total"),

@@ -19,15 +19,18 @@ _TRACT_DIGITS = 11
 
 
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *totals: Column) -> DataFrame:
-    """Aggregate at several named grains in one pass. Keys outside a row's ``grain`` are null."""
+    """Aggregate at several named grains in one pass. Keys outside a row's ``grain`` are null.
+
+    Unlike grouping sets, this keeps the rows' partitioning, so distinct blocks are counted where they lie.
+    """
     keys = list(dict.fromkeys(key for grain_keys in grains.values() for key in grain_keys))
-    names = " ".join(
-        f"WHEN {' AND '.join(f'grouping({key}) = {int(key not in grain_keys)}' for key in keys)} THEN '{name}'"
-        for name, grain_keys in grains.items()
-    )
-    grouped = rows.groupingSets([list(grain_keys) for grain_keys in grains.values()], *keys)
-    summed = grouped.agg(*totals, F.expr(f"CASE {names} END AS grain"))
-    return summed.select("grain", *summed.columns[:-1])
+
+    def cell(grain: str) -> str:
+        shown = ", ".join(f"{key if key in grains[grain] else 'NULL'} AS {key}" for key in keys)
+        return f"struct('{grain}' AS grain, {shown})"
+
+    repeated = rows.selectExpr(f"* EXCEPT ({', '.join(keys)})", f"inline(array({', '.join(map(cell, grains))}))")
+    return repeated.groupBy("grain", *keys).agg(*totals)
 
 
 def zone_totals(allocation: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -64,8 +67,9 @@ def with_growth(yearly: DataFrame) -> DataFrame:
 
 def linear_trend(yearly: DataFrame, years: Mapping[str, int], min_years: int = 3) -> DataFrame:
     """Each zone's least-squares line, read at the named ``years`` and never below 0."""
+    slope = "regr_slope(population, est_year)"
     values = (
-        F.expr(f"greatest(avg(population) + regr_slope(population, est_year) * ({year:d} - avg(est_year)), 0D) AS {name}")
+        F.expr(f"greatest(avg(population) + {slope} * ({year:d} - avg(est_year)), 0D) AS {name}")
         for name, year in years.items()
     )
     lines = yearly.groupBy("zone_key").agg(F.expr("int(count(*)) AS n_years"), *values)

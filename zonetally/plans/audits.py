@@ -32,6 +32,9 @@ VALIDATED_TABLES = (
     "centroid_lookups",
 )
 
+# A check is its name, the table it is about and that table's failing rows.
+Check = tuple[str, str, DataFrame]
+
 
 def validate_tables(tables: Mapping[str, DataFrame], year: int, out_dir: str) -> DataFrame:
     """Check the ``VALIDATED_TABLES``, write their failing rows and count them per check.
@@ -108,10 +111,6 @@ def housing_unit_coverage(spark: SparkSession, data_dir: str, year: int = CENSUS
     return audits.inventory_coverage(select_year(estimates, year), units)
 
 
-# A check is its name, the table it is about and that table's failing rows.
-Check = tuple[str, str, DataFrame]
-
-
 def _building_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
     buildings, key = tables["buildings"], ["building_id"]
     failures = {
@@ -142,10 +141,10 @@ def _review_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
 
 
 def _estimate_checks(tables: Mapping[str, DataFrame], year: int) -> list[Check]:
-    estimates = tables["block_estimates"]
+    estimates, outlined = tables["block_estimates"], tables["block_shapes"].where("rings IS NOT NULL")
     any_null = " OR ".join(f"{column} IS NULL" for column in measure_columns(year))
     failures = {
         "estimate_null_measure": validation.rows_where(estimates, any_null),
-        "estimate_no_shape": validation.orphans(estimates, "geoid10", tables["block_shapes"].where("rings IS NOT NULL")),
+        "estimate_no_shape": validation.orphans(estimates, "geoid10", outlined),
     }
     return [(name, "block_estimates", rows) for name, rows in failures.items()]

@@ -24,6 +24,10 @@ from zonetally.sources.tables import load_tables
 QUARTER_MILE_FEET = 1320.0
 
 _AMOUNTS = ("hh_ratio", "hh_alloc", "gq_alloc", "needs_pick")
+_LAYER_SCHEMA = (
+    "project string, geoid10 string, zone_label string, gq double,"
+    " hh_ratio double, hh_alloc double, gq_alloc double, needs_pick boolean"
+)
 
 
 class Region:
@@ -56,7 +60,9 @@ class Region:
         """Allocate to the zones of ``layers`` crossed with each other, without writing anything."""
         return allocate_by_location(self.blocks, *self.locate(layers), list(layers))
 
-    def publish(self, project: str, layers: Mapping[str, Layer], out_dir: str, aoi_layer: str | None = None) -> DataFrame:
+    def publish(
+        self, project: str, layers: Mapping[str, Layer], out_dir: str, aoi_layer: str | None = None
+    ) -> DataFrame:
         """The whole job: stage the tagged parcels, allocate, write lookups, worklist and reports, and publish.
 
         With an ``aoi_layer``, only the blocks that touch it are allocated.
@@ -99,24 +105,18 @@ class Region:
         Each layer then works on those pools.
         """
         layers = {f"layer_{number}": Layer(name) for number, name in enumerate(layer_names(self.zone_shapes))}
-        publications = {column: Publication(self.spark, out_dir, layer.name, self.year) for column, layer in layers.items()}
+        publications = [Publication(self.spark, out_dir, layer.name, self.year) for layer in layers.values()]
         if layers:
             parcels, centroids = self.locate(layers)
-            pooled = parcels.groupBy("geoid10", *layers).agg(F.expr("sum(units) AS units"))
-            pools, centroids = run_together(self.spark, [partial(materialize, pooled), partial(materialize, centroids)])
-
-            def publish(column: str) -> None:
-                labelled = (rows.withColumnRenamed(column, "zone_label") for rows in (pools, centroids))
-                rows = allocate_by_location(self.blocks, *labelled, ["zone_label"])
-                publication = publications[column]
-                publication.allocation.write(publication.stamped(rows.select("geoid10", "zone_label", "gq", *_AMOUNTS)))
-
-            run_together(self.spark, [partial(publish, column) for column in layers])
-        schema = (
-            "project string, geoid10 string, zone_label string, gq double,"
-            " hh_ratio double, hh_alloc double, gq_alloc double, needs_pick boolean"
-        )
-        return read_published(self.spark, publications.values(), schema).withColumnRenamed("project", "layer")
+            pools = parcels.groupBy("geoid10", *layers).agg(F.expr("sum(units) AS units"))
+            stored = run_together(self.spark, [partial(materialize, pools), partial(materialize, centroids)])
+            run_together(self.spark, [partial(self._publish_layer, *stored, *one) for one in zip(layers, publications)])
+        return read_published(self.spark, publications, _LAYER_SCHEMA).withColumnRenamed("project", "layer")
+
+    def _publish_layer(self, pools: DataFrame, centroids: DataFrame, column: str, publication: Publication) -> None:
+        labelled = (rows.withColumnRenamed(column, "zone_label") for rows in (pools, centroids))
+        rows = allocate_by_location(self.blocks, *labelled, ["zone_label"])
+        publication.allocation.write(publication.stamped(rows.select("geoid10", "zone_label", "gq", *_AMOUNTS)))
 
 
 def allocate_region_from_geometry(

@@ -12,9 +12,10 @@ from zonetally.plans.tagging_sql import (
     TAG_PARCELS_WITH_BLOCKS_SQL,
     TAG_PARCELS_WITH_ZONES_SQL,
     ZONES,
+    band_of,
+    banded,
     hits,
     labelled,
-    segments,
 )
 from zonetally.plans.weights_sql import half_even, units_per_parcel, yearly_estimates
 
@@ -47,7 +48,8 @@ def _crossed(layers: Mapping[str, str], year: int) -> str:
     zone = "[" + ", ".join(f"coalesce({column}, 'Not Available')" for column in layers) + "]"
     return _allocation(
         f"(SELECT *, '' AS layer FROM {_populated(year)})",
-        f"(SELECT *, '' AS layer, {zone} AS zone FROM {_PLACED_UNITS} JOIN {labelled(POINTS, layers)} ON id = parcel_id)",
+        f"""(SELECT *, '' AS layer, {zone} AS zone
+            FROM {_PLACED_UNITS} JOIN {labelled(POINTS, layers)} ON id = parcel_id)""",
         f"(SELECT id AS geoid10, '' AS layer, {zone} AS zone FROM {labelled(CENTROIDS, layers)})",
         str(["Not Available"] * len(layers)),
     )
@@ -59,8 +61,7 @@ def near_outlines(points: str, shapes: str, distance: float) -> str:
 SELECT DISTINCT id, layer, label FROM (
     SELECT *, greatest(0, least(1,
         ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0))) AS t
-    FROM {points} JOIN {segments(shapes)}
-        ON y BETWEEN least(y1, y2) - {distance} AND greatest(y1, y2) + {distance}
+    FROM {points} JOIN {banded(shapes, distance)} ON band = {band_of("y")}
         AND x BETWEEN least(x1, x2) - {distance} AND greatest(x1, x2) + {distance})
 WHERE (x - x1 - t * (x2 - x1)) ** 2 + (y - y1 - t * (y2 - y1)) ** 2 <= {distance} ** 2)"""
 

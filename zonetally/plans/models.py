@@ -15,7 +15,9 @@ from zonetally.sources.projects import Publication, report_output
 from zonetally.sources.tables import load_table, load_tables
 
 
-def fit_persons_per_unit(spark: SparkSession, data_dir: str, year: int = CENSUS_YEAR, iterations: int = 20) -> DataFrame:
+def fit_persons_per_unit(
+    spark: SparkSession, data_dir: str, year: int = CENSUS_YEAR, iterations: int = 20
+) -> DataFrame:
     """Estimate persons per housing unit for each building type, as better weights than equal units."""
     estimates, parcels, buildings = load_tables(spark, data_dir, "block_estimates", "parcels", "buildings")
     return fitting.persons_per_unit(select_year(estimates, year), parcels, buildings, iterations)

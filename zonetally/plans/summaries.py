@@ -44,7 +44,8 @@ def transit_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_zone_crosswalk(spark: SparkSession, data_dir: str, year: int = CENSUS_YEAR) -> DataFrame:
     """Population weights between tracts and jurisdictions, for moving other statistics between the two."""
     allocation = allocate(load_inputs(spark, data_dir, picks=False), JURISDICTIONS, year)
-    return summaries.tract_crosswalk(allocation).withColumnsRenamed({"zone_key": "juris", "zone_weight": "juris_weight"})
+    crosswalk = summaries.tract_crosswalk(allocation)
+    return crosswalk.withColumnsRenamed({"zone_key": "juris", "zone_weight": "juris_weight"})
 
 
 def _jurisdiction_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of ``plans.tagging``. It tests points against whole outlines, without a grid."""
+"""DuckDB SQL for the results of ``plans.tagging``. It casts each ray across whole outlines."""
 
 from __future__ import annotations
 
@@ -20,11 +20,22 @@ FROM (SELECT * EXCLUDE (ring), unnest(ring[:-2]) AS tail, unnest(ring[2:]) AS he
         FROM {shapes})))"""
 
 
+def banded(shapes: str, margin: float = 0) -> str:
+    """The ``segments``, each once per horizontal ``band`` that it comes within ``margin`` of."""
+    low, high = band_of(f"least(y1, y2) - {margin}"), band_of(f"greatest(y1, y2) + {margin}")
+    return f"(SELECT *, unnest(generate_series({low}, {high})) AS band FROM {segments(shapes)})"
+
+
+def band_of(y: str) -> str:
+    """The band of a height. Joining on it spares DuckDB most comparisons."""
+    return f"floor(({y}) / 256)::BIGINT"
+
+
 def hits(points: str, shapes: str) -> str:
     """A subquery with the distinct ``id``, ``layer`` and ``label`` where a shape holds a point."""
     return f"""(
 SELECT DISTINCT id, layer, label
-FROM {points} JOIN {segments(shapes)} ON least(y1, y2) <= y AND y < greatest(y1, y2)
+FROM {points} JOIN {banded(shapes)} ON band = {band_of("y")} AND least(y1, y2) <= y AND y < greatest(y1, y2)
 WHERE x BETWEEN west AND east AND ((x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)) * sign(y2 - y1) > 0
 GROUP BY id, layer, label, polygon HAVING count(*) % 2 = 1)"""
 
@@ -70,8 +81,8 @@ def _corner_hits(inner: str, outer: str) -> str:
 BLOCKS_INTERSECTING_AOI_SQL = f"""
 WITH meetings (layer, geoid10, label) AS (
     SELECT z.layer, b.label, z.label
-    FROM {segments(BLOCKS)} b JOIN {segments(_AOI_ZONES)} z
-        ON least(b.y1, b.y2) <= greatest(z.y1, z.y2) AND least(z.y1, z.y2) <= greatest(b.y1, b.y2)
+    FROM {banded(BLOCKS)} b JOIN {banded(_AOI_ZONES)} z ON b.band = z.band
+        AND least(b.y1, b.y2) <= greatest(z.y1, z.y2) AND least(z.y1, z.y2) <= greatest(b.y1, b.y2)
         AND least(b.x1, b.x2) <= greatest(z.x1, z.x2) AND least(z.x1, z.x2) <= greatest(b.x1, b.x2)
     WHERE ((b.x2 - b.x1) * (z.y1 - b.y1) - (b.y2 - b.y1) * (z.x1 - b.x1))
             * ((b.x2 - b.x1) * (z.y2 - b.y1) - (b.y2 - b.y1) * (z.x2 - b.x1)) <= 0

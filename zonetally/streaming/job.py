@@ -68,8 +68,8 @@ def replay(rows: DataFrame, table: str, folder: str, n_batches: int = REPLAY_BAT
     """
     spark = rows.sparkSession
     landing = Output(spark, f"{folder}/landing", partition_by="lot")
-    version = landing.current_version() or landing.write(
-        rows.to(StructType.fromDDL(SCHEMAS[table])).selectExpr("*", f"pmod(monotonically_increasing_id(), {n_batches:d}) AS lot")
-    )
+    declared = rows.to(StructType.fromDDL(SCHEMAS[table]))
+    lots = declared.selectExpr("*", f"pmod(monotonically_increasing_id(), {n_batches:d}) AS lot")
+    version = landing.current_version() or landing.write(lots)
     n_files = len(matching_paths(spark, f"{version}/*/*.parquet"))
     return landing_stream(spark, version, table, max(math.ceil(n_files / n_batches), 1))

@@ -29,8 +29,8 @@ class MonthlyNewUnits(StreamJob):
     def __init__(self, parcels: DataFrame, folder: str) -> None:
         spark = parcels.sparkSession
         super().__init__(spark, folder)
-        counts = ", ".join(f"{count} bigint" for count in _COUNTS)
-        self.monthly = BatchedOutput(spark, f"{folder}/monthly", f"juris string, change_month string, {counts}", _by_month)
+        monthly = f"juris string, change_month string, {', '.join(f'{count} bigint' for count in _COUNTS)}"
+        self.monthly = BatchedOutput(spark, f"{folder}/monthly", monthly, _by_month)
         self.additions = BatchedOutput(spark, f"{folder}/additions", SCHEMAS["building_changes"], lambda rows: rows)
         self.late_changes = BatchedOutput(spark, f"{folder}/late_changes", SCHEMAS["building_changes"])
         self.jurisdictions = Output(spark, f"{folder}/parcel_jurisdictions").stage_once(
@@ -52,7 +52,10 @@ class MonthlyNewUnits(StreamJob):
         placed = per_parcel.join(relevant, "parcel_id", "left").fillna({"juris": NOT_AVAILABLE})
         run_together(
             self.spark,
-            [partial(self.monthly.add, _by_month(placed), batch), partial(self.late_changes.add, new.where(_LATE), batch)],
+            [
+                partial(self.monthly.add, _by_month(placed), batch),
+                partial(self.late_changes.add, new.where(_LATE), batch),
+            ],
         )
 
     def result(self) -> DataFrame:

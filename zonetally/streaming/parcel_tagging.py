@@ -23,7 +23,9 @@ class ParcelTagging(StreamJob):
     The shapes are cut into patches once and stored; a batch joins only the cells that it falls in.
     """
 
-    def __init__(self, block_shapes: DataFrame, zone_shapes: DataFrame, layers: Mapping[str, Layer], folder: str) -> None:
+    def __init__(
+        self, block_shapes: DataFrame, zone_shapes: DataFrame, layers: Mapping[str, Layer], folder: str
+    ) -> None:
         spark = block_shapes.sparkSession
         super().__init__(spark, folder)
         self.piece = ("geoid10", *layers)
@@ -44,7 +46,8 @@ class ParcelTagging(StreamJob):
         tagged = self.tagged.add(self.atlas.around(rows).tag(rows, ("parcel_id", "x", "y")), batch)
         counts = self._total(tagged.where("geoid10 IS NOT NULL").selectExpr("*", "1L AS n_parcels"))
         run_together(
-            self.spark, [partial(self.pieces.add, counts, batch), partial(self.unplaced.add, unplaced_parcels(tagged), batch)]
+            self.spark,
+            [partial(self.pieces.add, counts, batch), partial(self.unplaced.add, unplaced_parcels(tagged), batch)],
         )
 
     def result(self) -> DataFrame:

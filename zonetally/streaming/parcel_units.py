@@ -59,8 +59,9 @@ class ParcelUnits(StreamJob):
         changed = rows.select("building_id").distinct()
         before = self.changes.read(before=batch, keys=changed)
         after = merges.last_changes(before.unionByName(rows.select(before.columns)))
-        named = salted_join(self.buildings, changed, ["building_id"], "left_semi", hot=self.hot_buildings)
-        first_changed = salted_join(named, before.select("building_id"), ["building_id"], "left_anti", hot=self.hot_buildings)
+        by_building = partial(salted_join, keys=["building_id"], hot=self.hot_buildings)
+        named = by_building(self.buildings, changed, how="left_semi")
+        first_changed = by_building(named, before.select("building_id"), how="left_anti")
 
         def signed(states: DataFrame, sign: int) -> DataFrame:
             return states.where("parcel_id IS NOT NULL").selectExpr("parcel_id", "residential_units", f"{sign} AS sign")

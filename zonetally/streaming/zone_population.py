@@ -77,7 +77,8 @@ class ZonePopulation(StreamJob):
         self.totals.add(totals.where(f"batch = {batch}"), batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr(*_ZONE_YEAR, "n_blocks", "double(hh_pop) AS hh_pop", "double(gq_pop) AS gq_pop")
+        people = ("double(hh_pop) AS hh_pop", "double(gq_pop) AS gq_pop")
+        return self.totals.read().selectExpr(*_ZONE_YEAR, "n_blocks", *people)
 
     def _signed_totals(self, estimates: DataFrame, shares: DataFrame) -> DataFrame:
         """Allocate long estimates and total them per year and zone, each row counted with its ``sign``."""
