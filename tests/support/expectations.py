@@ -7,7 +7,7 @@ import math
 import pkgutil
 import statistics
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable
 
 import duckdb
@@ -68,6 +68,14 @@ def check_job(name: str, columns: list[str], rows: list[tuple], tables: Tables)
         BOUNDED[name](rows, tables)
 
 
+def raked_pieces(tables: Tables, totals: dict) -> list[tuple]:
+    """Block, jurisdiction, its total and the piece's people after raking to ``totals`` ten times."""
+    seeds, blocks = {}, {}
+    for block, zone, people, seed in tables.rows(models_sql.RAKING_SEEDS_SQL):
+        seeds[block, zone], blocks[block] = seed, people
+    return [(*piece, totals[piece[1]], value) for piece, value in brute_force.raked(seeds, blocks, totals, 10).items()]
+
+
 def _returned_records(tables: Tables) -> list[tuple]:
     centroids = tables.read("centroids", lambda *file: plain_files.read_reviews("centroids", *file))
     return centroids + tables.read("picks", lambda *file: plain_files.read_reviews("picks", *file))
@@ -98,14 +106,6 @@ def _persons_per_unit(tables: Tables) -> list[tuple]:
     return brute_force.fitted_weights([(people, dict(zip(kinds, units))) for people, kinds, units in blocks], 20)
 
 
-def _raked(tables: Tables) -> list[tuple]:
-    seeds, blocks, zones = {}, {}, Counter()
-    for block, zone, people, seed, part in tables.rows(models_sql.RAKING_SEEDS_SQL):
-        seeds[block, zone], blocks[block] = seed, people
-        zones[zone] += part
-    return [(*piece, zones[piece[1]], value) for piece, value in brute_force.raked(seeds, blocks, zones, 10).items()]
-
-
 def _check_footprint(rows: list[tuple], tables: Tables) -> None:
     exact = tables.rows(previews_sql.EXACT_ZONE_FOOTPRINT_SQL)
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in exact])
@@ -190,7 +190,6 @@ EXACT = {
     "aoi_block_clusters": _clusters,
     "fill_zone_from_neighbours": _neighbour_labels,
     "fit_persons_per_unit": _persons_per_unit,
-    "rake_to_jurisdiction_totals": _raked,
 }
 
 BOUNDED = {

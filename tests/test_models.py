@@ -1,12 +1,16 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import brute_force
+from tests.support.expectations import Tables, raked_pieces
 from tests.support.rows import assert_same_rows, table
+from zonetally import load_inputs
 from zonetally.operators.fitting import fit_factors, rake
 from zonetally.operators.imputation import predict_units, prediction_errors, train_unit_model
 from zonetally.operators.suggestions import N_FOLDS, hit_rates, score_candidates
+from zonetally.plans.models import rake_jurisdictions
 
 CELLS = "geoid10 string, category string, seed bigint, people double"
 BUILDINGS = "building_id bigint, residential_units int, building_type string, floor_sqft int, stories int"
@@ -34,6 +38,15 @@ def test_raking_keeps_blocks_whole_and_approaches_published_totals(spark):
     assert sum(value for (_, zone), value in expected.items() if zone == "A") == pytest.approx(100, abs=0.01)
 
 
+def test_jurisdictions_are_raked_to_given_totals_and_none_may_be_missing(spark, hamlet_data):
+    tables, inputs = Tables(hamlet_data), load_inputs(spark, hamlet_data)
+    totals = dict(tables.rows("SELECT juris, 30e0 * count(*) FROM parcels GROUP BY juris"))
+    published = table(spark, "juris string, juris_total double", totals.items())
+    assert_same_rows(rake_jurisdictions(inputs, published, 2010), raked_pieces(tables, totals))
+    with pytest.raises(PySparkException, match="No positive total to rake to for B"):
+        rake_jurisdictions(inputs, published.where("NOT juris <=> 'B'"), 2010)
+
+
 def test_imputation_beats_the_median_and_never_sees_the_building_it_predicts(spark):
     generator = random.Random(3)
     sizes = [generator.randint(2_000, 40_000) for _ in range(1_500)]

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from zonetally.functions.numbers import known_sum
 from zonetally.operators.joins import hot_keys, join_on, salted_join
-from zonetally.operators.weights import block_pieces
 from zonetally.runtime import materialize
 
 Values = TypeVar("Values", Column, np.ndarray)
@@ -55,31 +54,30 @@ def persons_per_unit(blocks: DataFrame, parcels: DataFrame, buildings: DataFrame
     return fitted.selectExpr("category AS building_type", "target AS units", "factor AS persons_per_unit")
 
 
-def raked_population(blocks: DataFrame, parcels: DataFrame, label: str, iterations: int) -> DataFrame:
-    """Household population per block and ``label``, raked toward a ``zone_total`` per label.
+def raked_population(
+    blocks: DataFrame, parcels: DataFrame, totals: DataFrame, label: str, iterations: int
+) -> DataFrame:
+    """Household population per block and ``label``, raked toward the ``<label>_total`` of each label.
 
-    ``parcels`` carry units. The totals stand in for separately published ones: each block's people
-    shared by parcel counts. Pieces start at their units plus one, so an empty piece can still grow.
+    ``parcels`` carry units. Pieces start at their units plus one, so that an empty piece can still grow.
     """
-    pieces = block_pieces(parcels.selectExpr("geoid10", f"`{label}` AS category", "units"), ["category"])
-    cells = materialize(
-        pieces.join(blocks.where("hhp > 0"), "geoid10").selectExpr(
-            "geoid10", "category", "1 + piece_units AS seed", "hhp AS people", "hhp * piece_parcels / n_parcels AS part"
-        )
-    )
-    raked = rake(cells, cells.groupBy("category").agg(F.expr("sum(part) AS target")), iterations)
-    return raked.selectExpr("geoid10", f"category AS `{label}`", "target AS zone_total", "share AS hh_alloc")
+    pieces = parcels.groupBy("geoid10", F.col(label).alias("category")).agg(F.expr("1 + sum(units) AS seed"))
+    people = blocks.where("hhp > 0").selectExpr("geoid10", "hhp AS people")
+    targets = totals.selectExpr(f"{label} AS category", f"double({label}_total) AS target")
+    raked = rake(materialize(pieces.join(people, "geoid10")), targets, iterations)
+    return raked.selectExpr("geoid10", f"category AS {label}", f"target AS {label}_total", "share AS hh_alloc")
 
 
 def rake(cells: DataFrame, targets: DataFrame, iterations: int) -> DataFrame:
     """Scale categories to their ``target`` and then blocks to their people, ``iterations`` times over.
 
-    Returns the cells with the resulting ``share`` of people. Every category needs a target, and
-    seeds, people and targets must be positive.
+    Returns the cells with the resulting ``share`` of people. Seeds and people must be positive,
+    and a category without a positive target fails the job.
     """
     seeds = cells.groupBy("category").agg(F.expr("sum(seed) AS seeds"))
-    start = join_on(seeds, targets, ["category"], null_safe=True).selectExpr(
-        "category", "target", "target / seeds AS factor"
+    target = "if(target > 0, target, raise_error(concat_ws(' ', 'No positive total to rake to for', category)))"
+    start = join_on(seeds, targets, ["category"], "left", null_safe=True).selectExpr(
+        "category", "target", f"{target} / seeds AS factor"
     )
     factors = fit_factors(cells, start, iterations - 1, lambda factor, people, target: factor * target / people)
     return split_people(cells, factors)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.geography import CENSUS_YEAR, CROSSED_ZONES
 from zonetally.operators import fitting, imputation, suggestions
+from zonetally.operators.allocation import AllocationInputs
 from zonetally.operators.estimates import select_year
 from zonetally.operators.weights import parcel_units, with_units
 from zonetally.plans.inputs import load_inputs
@@ -23,14 +24,13 @@ def fit_persons_per_unit(
     return fitting.persons_per_unit(select_year(estimates, year), parcels, buildings, iterations)
 
 
-def rake_to_jurisdiction_totals(
-    spark: SparkSession, data_dir: str, year: int = CENSUS_YEAR, iterations: int = 10
-) -> DataFrame:
-    """Adjust piece populations so that they keep each block's estimate and approach jurisdiction totals."""
-    estimates, parcels, buildings = load_tables(spark, data_dir, "block_estimates", "parcels", "buildings")
-    weighted = with_units(parcels, parcel_units(buildings))
-    raked = fitting.raked_population(select_year(estimates, year), weighted, "juris", iterations)
-    return raked.withColumnRenamed("zone_total", "juris_total")
+def rake_jurisdictions(inputs: AllocationInputs, totals: DataFrame, year: int, iterations: int = 10) -> DataFrame:
+    """Adjust piece populations so that they keep each block's estimate and approach published ``totals``.
+
+    ``totals`` has the household population ``juris_total`` of each ``juris``.
+    """
+    weighted = with_units(inputs.parcels, parcel_units(inputs.buildings))
+    return fitting.raked_population(select_year(inputs.estimates, year), weighted, totals, "juris", iterations)
 
 
 def impute_building_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

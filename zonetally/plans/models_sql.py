@@ -12,8 +12,7 @@ FROM block_estimates JOIN (
 WHERE hhp2010 IS NOT NULL GROUP BY geoid10, hhp2010, hu2010 HAVING sum(units) BETWEEN hu2010 / 2 AND hu2010 * 2"""
 
 RAKING_SEEDS_SQL = f"""
-SELECT geoid10, juris, hhp2010, 1 + sum(units)::BIGINT AS seed,
-    hhp2010 * count(*) / sum(count(*)) OVER (PARTITION BY geoid10) AS part_of_total
+SELECT geoid10, juris, hhp2010, 1 + sum(units)::BIGINT AS seed
 FROM {WEIGHTED_PARCELS} JOIN block_estimates USING (geoid10) WHERE hhp2010 > 0 GROUP BY geoid10, juris, hhp2010"""
 
 TYPE_MEDIAN_ERROR_SQL = """
