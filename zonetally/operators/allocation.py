@@ -21,16 +21,11 @@ from zonetally.geography import NOT_AVAILABLE, CentroidRule, Geography, InputErr
 from zonetally.operators.estimates import listed_blocks, populated_blocks, select_year, stack_years
 from zonetally.operators.joins import join_on
 from zonetally.operators.labels import accepted_picks, centroid_labels, labelled_parcels, with_keys
-from zonetally.operators.weights import (
-    NO_PARCELS,
-    allocation_frame,
-    block_pieces,
-    parcel_units,
-    with_units,
-)
+from zonetally.operators.weights import allocation_frame, block_pieces, parcel_units, with_units
 from zonetally.sources.tables import MEASURES
 
-_NEEDS_CENTROID = "block_units = 0 AND n_pieces > 1"
+_PARCEL_LESS = "n_pieces = 0"
+_SPLIT_WITHOUT_UNITS = "block_units = 0 AND n_pieces > 1"
 
 
 @dataclass(frozen=True)
@@ -46,15 +41,14 @@ class Reviews:
 class AllocationInputs:
     """The tables of an allocation. Only a scoped geography needs ``aoi_blocks``.
 
-    ``units`` may hold the buildings' ``parcel_units``, so that several runs total them only once.
+    Without ``buildings``, the parcels must carry their ``units`` already.
     """
 
     estimates: DataFrame
     parcels: DataFrame
-    buildings: DataFrame
+    buildings: DataFrame | None
     aoi_blocks: DataFrame | None = None
     reviews: Reviews = Reviews()
-    units: DataFrame | None = None
 
     def without_picks(self) -> AllocationInputs:
         """The inputs as they were before the GQ review."""
@@ -118,9 +112,11 @@ def blocks_in_scope(blocks: DataFrame, inputs: AllocationInputs, geography: Geog
 
 def weighed_pieces(inputs: AllocationInputs, geography: Geography) -> DataFrame:
     """The pieces of every block that has parcels, with ``hh_ratio`` as far as housing units decide it."""
-    parcels = labelled_parcels(inputs.parcels, geography)
-    units = parcel_units(inputs.buildings) if inputs.units is None else inputs.units
-    return share_by_units(block_pieces(with_units(parcels, units), geography.labels), geography)
+    if inputs.buildings is None:
+        parcels = labelled_parcels(inputs.parcels, geography, keep="units")
+    else:
+        parcels = with_units(labelled_parcels(inputs.parcels, geography), parcel_units(inputs.buildings))
+    return share_by_units(block_pieces(parcels, geography.labels), geography)
 
 
 def apply_reviews(frame: DataFrame, reviews: Reviews, geography: Geography) -> DataFrame:
@@ -148,9 +144,8 @@ def assign_no_parcel(frame: DataFrame, lookup: DataFrame | None, geography: Geog
 
     The county is taken over only along with a zone, a second zone in any case.
     """
-    parcel_less = f"status = '{NO_PARCELS}'"
     found = {"county": "if(c_zone IS NOT NULL, c_county, NULL)", "zone": "c_zone", "zone2": "c_zone2"}
-    return _settle_by_centroid(frame, lookup, geography, parcel_less, found, "c_zone IS NOT NULL")
+    return _settle_by_centroid(frame, lookup, geography, _PARCEL_LESS, found, "c_zone IS NOT NULL")
 
 
 def assign_undeveloped(pieces: DataFrame, lookup: DataFrame | None, geography: Geography) -> DataFrame:
@@ -171,7 +166,7 @@ def assign_undeveloped(pieces: DataFrame, lookup: DataFrame | None, geography: G
             wins = " AND ".join(["c_county IS NOT NULL", *(f"{label} = c_{label}" for label in labels)])
     if geography.null_ratio_to_zero:
         wins = f"({wins}) IS TRUE"
-    return _settle_by_centroid(pieces, lookup, geography, _NEEDS_CENTROID, found, wins)
+    return _settle_by_centroid(pieces, lookup, geography, _SPLIT_WITHOUT_UNITS, found, wins)
 
 
 def mark_picks(pieces: DataFrame, picks: DataFrame | None, geography: Geography) -> DataFrame:
@@ -195,7 +190,7 @@ def with_basis(allocation: DataFrame) -> DataFrame:
     """Add ``hh_basis`` and ``gq_basis``, which name the rule that gave each row its two ratios."""
     return allocation.selectExpr(
         "*",
-        f"""CASE WHEN n_pieces = 0 THEN 'centroid_no_parcels' WHEN {_NEEDS_CENTROID} THEN 'centroid_no_units'
+        f"""CASE WHEN {_PARCEL_LESS} THEN 'centroid_no_parcels' WHEN {_SPLIT_WITHOUT_UNITS} THEN 'centroid_no_units'
             WHEN block_units = 0 THEN 'only_piece_no_units' ELSE 'unit_share' END AS hh_basis""",
         """CASE WHEN (gq > 0) IS NOT TRUE THEN 'no_gq' WHEN n_pieces = 0 THEN 'no_parcels'
             WHEN n_pieces = 1 THEN 'only_piece' WHEN picked THEN 'picked' ELSE 'not_picked' END AS gq_basis""",

@@ -26,14 +26,14 @@ def as_labels(table: DataFrame, sources: Mapping[str, str], what: str) -> list[C
     ]
 
 
-def labelled_parcels(parcels: DataFrame, geography: Geography) -> DataFrame:
+def labelled_parcels(parcels: DataFrame, geography: Geography, keep: str = "parcel_id") -> DataFrame:
     """The parcel rows that count for a geography: those with a block and, if it is scoped, a flag."""
     flag = ["in_scope"] if geography.scoped else []
-    require_columns(parcels, ["parcel_id", "geoid10", *flag], "the parcels")
+    require_columns(parcels, [keep, "geoid10", *flag], "the parcels")
     counted = parcels.where("geoid10 IS NOT NULL")
     if geography.scoped:
         counted = counted.where("in_scope = 1")
-    return counted.select("parcel_id", "geoid10", *as_labels(parcels, geography.label_sources, "the parcels"))
+    return counted.select(keep, "geoid10", *as_labels(parcels, geography.label_sources, "the parcels"))
 
 
 def lookups_for(centroid_lookups: DataFrame, worklist: str) -> DataFrame:

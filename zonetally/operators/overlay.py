@@ -34,12 +34,12 @@ def area_shares(block_shapes: DataFrame, zones: DataFrame, tolerance: float = 0.
 
     windows = _windows(grid, blocks, zones).join(areas, ["geoid10", "polygon"])
     # A block polygon that no zone edge comes near lies wholly on one side, and its first vertex tells which.
-    judged = windows.selectExpr(
+    marked = windows.selectExpr(
         "*", f"bool_or(size(zone_edges) > 0) OVER (PARTITION BY {', '.join(pair)}) AS on_border"
     )
     whole = f"if(exists(zone_patches, z -> {grid.holds_start('z.', 'a_')}), area, 0)"
     common = (
-        _with_slabs(judged, tolerance)
+        _with_slabs(marked, tolerance)
         .groupBy("geoid10", "zone_label")
         .agg(F.expr(f"sum(if(on_border, {_common_area()}, {whole})) AS common_area"))
     )

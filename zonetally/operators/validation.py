@@ -1,6 +1,8 @@
 """Building blocks for checking keys, links between tables and missing values.
 
 Each returns the failing rows with ``n_rows``, the number of input rows that one of them stands for.
+Bad keys are found on the key columns alone and stored. Spark then knows how few they are, and can
+fetch their rows without shuffling the many sound ones.
 """
 
 from __future__ import annotations
@@ -23,32 +25,21 @@ def rows_where(table: DataFrame, condition: str) -> DataFrame:
 def orphans(table: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
     """The rows whose key is null or in none of the parent tables."""
     known = reduce(DataFrame.union, [parent.select(key) for parent in parents]).distinct()
-    return salted_join(table, known, [key], "left_anti").selectExpr("*", "1L AS n_rows")
+    unknown = materialize(table.select(key).distinct().join(known, key, "left_anti"))
+    return salted_join(table, unknown, [key], "left_semi", null_safe=True).selectExpr("*", "1L AS n_rows")
 
 
-def rows_sharing_a_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of every key that occurs more than once.
-
-    Only the keys are shuffled to find them, so the many sound rows never travel whole.
-    """
-    repeated = table.groupBy(*keys).count().where("count > 1").drop("count")
-    rows = salted_join(table, repeated, keys, "left_semi")
-    return materialize(rows.groupBy(*table.columns).agg(F.expr("count(*) AS n_rows")))
-
-
-def surplus(shared: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of ``rows_sharing_a_key``, those beyond each key's first, shown by one example per key."""
-    columns = ", ".join(f"`{column}`" for column in shared.columns if column != "n_rows")
-    per_key = shared.groupBy(*keys).agg(
-        F.expr(f"max(struct({columns})) AS example"), F.expr("sum(n_rows) - 1 AS n_rows")
-    )
+def surplus(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows beyond each key's first, shown by one example per key."""
+    repeated = _rows_of_repeated_keys(table, keys).selectExpr(*keys, "struct(*) AS example")
+    per_key = repeated.groupBy(*keys).agg(F.expr("max(example) AS example"), F.expr("count(*) - 1 AS n_rows"))
     return per_key.select("example.*", "n_rows")
 
 
-def conflicting(shared: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of ``rows_sharing_a_key``, all rows of the keys whose rows differ."""
-    disputed = shared.groupBy(*keys).count().where("count > 1").drop("count")
-    return salted_join(shared, disputed, keys, "left_semi")
+def conflicting(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the keys whose rows differ in any column."""
+    variants = _rows_of_repeated_keys(table, keys).groupBy(*table.columns).agg(F.expr("count(*) AS n_rows"))
+    return _rows_of_repeated_keys(materialize(variants), keys)
 
 
 def listed_failures(failures: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,3 +49,8 @@ def listed_failures(failures: Mapping[str, DataFrame]) -> DataFrame:
         for check, rows in failures.items()
     )
     return reduce(DataFrame.union, listed)
+
+
+def _rows_of_repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    repeated = materialize(table.groupBy(*keys).count().where("count > 1").drop("count"))
+    return salted_join(table, repeated, keys, "left_semi")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,6 @@ VALIDATED_TABLES = (
     "centroid_lookups",
 )
 
-# A check is its name, the table it is about and that table's failing rows.
-Check = tuple[str, str, DataFrame]
-
 
 def validate_tables(tables: Mapping[str, DataFrame], year: int, out_dir: str) -> DataFrame:
     """Check the ``VALIDATED_TABLES``, write their failing rows and count them per check.
@@ -47,16 +44,16 @@ def validate_tables(tables: Mapping[str, DataFrame], year: int, out_dir: str) ->
     require_schema(tables["block_estimates"], measures, "block_estimates")
 
     spark = tables["buildings"].sparkSession
-    groups = (_building_checks, _parcel_checks, _review_checks, partial(_estimate_checks, year=year))
-    checks = [check for group in run_together(spark, [partial(group, tables) for group in groups]) for check in group]
-    listed = validation.listed_failures({name: rows for name, _, rows in checks})
-    failures = report_output(spark, out_dir, "failing_rows").stage(listed)
+    checks = _checks(tables, year)
+    searches = {name: search for of_table in checks.values() for name, search in of_table.items()}
+    found = dict(zip(searches, run_together(spark, searches.values())))
+    failures = report_output(spark, out_dir, "failing_rows").stage(validation.listed_failures(found))
 
     def size_per_check(table: str) -> DataFrame:
-        names = ", ".join(f"'{name}'" for name, checked, _ in checks if checked == table)
-        return tables[table].groupBy().count().selectExpr(f"explode(array({names})) AS check_name", "count AS n_rows")
+        names = f"explode(array({', '.join(map(repr, checks[table]))})) AS check_name"
+        return tables[table].groupBy().count().selectExpr(names, "count AS n_rows")
 
-    sizes = reduce(DataFrame.union, map(size_per_check, dict.fromkeys(table for _, table, _ in checks)))
+    sizes = reduce(DataFrame.union, map(size_per_check, checks))
     bad = failures.groupBy("check_name").agg(F.expr("sum(n_rows) AS n_bad"))
     return sizes.join(bad, "check_name", "left").fillna({"n_bad": 0})
 
@@ -111,40 +108,29 @@ def housing_unit_coverage(spark: SparkSession, data_dir: str, year: int = CENSUS
     return audits.inventory_coverage(select_year(estimates, year), units)
 
 
-def _building_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
-    buildings, key = tables["buildings"], ["building_id"]
-    failures = {
-        "building_repeated": validation.surplus(validation.rows_sharing_a_key(buildings, key), key),
-        "building_null_units": validation.rows_where(buildings, "residential_units IS NULL"),
-        "building_no_parcel": validation.orphans(buildings, "parcel_id", tables["parcels"], tables["parcel_points"]),
-    }
-    return [(name, "buildings", rows) for name, rows in failures.items()]
-
-
-def _parcel_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
-    parcels, key = tables["parcels"], ["parcel_id"]
-    shared = validation.rows_sharing_a_key(parcels, key)
-    failures = {
-        "parcel_repeated": validation.surplus(shared, key),
-        "parcel_conflict": validation.conflicting(shared, key),
-        "parcel_no_block": validation.orphans(parcels, "geoid10", tables["block_estimates"]),
-        "parcel_null_county": validation.rows_where(parcels, "cntyname IS NULL"),
-    }
-    return [(name, "parcels", rows) for name, rows in failures.items()]
-
-
-def _review_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
-    key = ["geoid10", "worklist"]
-    unknown = validation.orphans(tables["aoi_blocks"], "geoid10", tables["block_estimates"])
-    repeated = validation.surplus(validation.rows_sharing_a_key(tables["centroid_lookups"], key), key)
-    return [("aoi_unknown_block", "aoi_blocks", unknown), ("lookup_repeated", "centroid_lookups", repeated)]
-
-
-def _estimate_checks(tables: Mapping[str, DataFrame], year: int) -> list[Check]:
-    estimates, outlined = tables["block_estimates"], tables["block_shapes"].where("rings IS NOT NULL")
-    any_null = " OR ".join(f"{column} IS NULL" for column in measure_columns(year))
-    failures = {
-        "estimate_null_measure": validation.rows_where(estimates, any_null),
-        "estimate_no_shape": validation.orphans(estimates, "geoid10", outlined),
+def _checks(tables: Mapping[str, DataFrame], year: int) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+    """For each checked table, its checks by name. A check returns the failing rows."""
+    buildings, parcels, estimates = tables["buildings"], tables["parcels"], tables["block_estimates"]
+    any_null_measure = " OR ".join(f"{column} IS NULL" for column in measure_columns(year))
+    outlined = tables["block_shapes"].where("rings IS NOT NULL")
+    return {
+        "buildings": {
+            "building_repeated": lambda: validation.surplus(buildings, ["building_id"]),
+            "building_null_units": lambda: validation.rows_where(buildings, "residential_units IS NULL"),
+            "building_no_parcel": lambda: validation.orphans(buildings, "parcel_id", parcels, tables["parcel_points"]),
+        },
+        "parcels": {
+            "parcel_repeated": lambda: validation.surplus(parcels, ["parcel_id"]),
+            "parcel_conflict": lambda: validation.conflicting(parcels, ["parcel_id"]),
+            "parcel_no_block": lambda: validation.orphans(parcels, "geoid10", estimates),
+            "parcel_null_county": lambda: validation.rows_where(parcels, "cntyname IS NULL"),
+        },
+        "aoi_blocks": {"aoi_unknown_block": lambda: validation.orphans(tables["aoi_blocks"], "geoid10", estimates)},
+        "centroid_lookups": {
+            "lookup_repeated": lambda: validation.surplus(tables["centroid_lookups"], ["geoid10", "worklist"])
+        },
+        "block_estimates": {
+            "estimate_null_measure": lambda: validation.rows_where(estimates, any_null_measure),
+            "estimate_no_shape": lambda: validation.orphans(estimates, "geoid10", outlined),
+        },
     }
-    return [(name, "block_estimates", rows) for name, rows in failures.items()]

@@ -21,7 +21,7 @@ from zonetally.operators.allocation import (
 )
 from zonetally.operators.estimates import estimate_years, only_years, populated_blocks, select_year, stack_years
 from zonetally.operators.reconciliation import county_balance
-from zonetally.operators.weights import parcel_units
+from zonetally.operators.weights import parcel_units, with_units
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import materialize, new_folder, run_together
@@ -30,7 +30,7 @@ from zonetally.sources.projects import Publication, project_folder, read_publish
 from zonetally.sources.tables import load_table
 
 
-def judge_requests(run_settings: DataFrame, years: Sequence[int]) -> DataFrame:
+def screen_requests(run_settings: DataFrame, years: Sequence[int]) -> DataFrame:
     """Give each requested run a ``status``, and a ``reason`` if it is invalid.
 
     Of the valid requests for one project and year, only the latest is to be published.
@@ -49,17 +49,20 @@ def judge_requests(run_settings: DataFrame, years: Sequence[int]) -> DataFrame:
 def run_requests(inputs: AllocationInputs, run_settings: DataFrame, out_dir: str) -> DataFrame:
     """Publish every run that is due and return all requests, with totals read from what was published."""
     spark = run_settings.sparkSession
-    judged = judge_requests(run_settings, estimate_years(inputs.estimates))
-    requests, units = run_together(
+    screened = screen_requests(run_settings, estimate_years(inputs.estimates))
+    # The largest join is the same for every geography, so all runs share it.
+    weighted = with_units(inputs.parcels, parcel_units(inputs.buildings).select("parcel_id", "units"))
+    requests, parcels = run_together(
         spark,
         [
-            partial(report_output(spark, out_dir, "requested_runs").stage, judged),
-            partial(materialize, parcel_units(inputs.buildings).select("parcel_id", "units")),
+            partial(report_output(spark, out_dir, "requested_runs").stage, screened),
+            partial(materialize, weighted.drop("parcel_id")),
         ],
     )
+    shared = replace(inputs, parcels=parcels, buildings=None)
     due = requests.where("status = 'published'").toLocalIterator()
     runs = [Run(request.project, GEOGRAPHIES[request.geog], int(request.data_year)) for request in due]
-    run_together(spark, [partial(run_allocation, replace(inputs, units=units), run, out_dir) for run in runs])
+    run_together(spark, [partial(run_allocation, shared, run, out_dir) for run in runs])
 
     publications = [Publication(spark, out_dir, run.project, run.year) for run in runs]
     rows = read_published(

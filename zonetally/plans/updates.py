@@ -35,9 +35,7 @@ def reallocate(inputs: AllocationInputs, changes: DataFrame, run: Run, out_dir:
     blocks = materialize(touched.select("geoid10").distinct())
     parcels = materialize(salted_join(inputs.parcels, blocks, ["geoid10"], "left_semi"))
     buildings = merges.changed_inventory(inputs.buildings, last, on_parcels=parcels.select("parcel_id").distinct())
-    affected = replace(
-        inputs, estimates=listed_blocks(inputs.estimates, blocks), parcels=parcels, buildings=buildings, units=None
-    )
+    affected = replace(inputs, estimates=listed_blocks(inputs.estimates, blocks), parcels=parcels, buildings=buildings)
     new = materialize(allocate(affected, run.geography, run.year).select(columns))
 
     publication.allocation.write(publication.stamped(old.join(blocks, "geoid10", "left_anti").union(new)))

@@ -12,7 +12,7 @@ from zonetally.operators.joins import hot_keys, salted_join
 from zonetally.operators.weights import USABLE_UNITS, parcel_units
 from zonetally.plans.maintained import last_change_log
 from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput
+from zonetally.sources.outputs import BatchedOutput, Output
 from zonetally.sources.tables import load_tables
 from zonetally.streaming.job import StreamJob, replay
 
@@ -21,7 +21,7 @@ _COUNT_SCHEMA = f"parcel_id bigint, {', '.join(f'{count} bigint' for count in _C
 
 
 class ParcelUnits(StreamJob):
-    """Upserts ``totals`` per parcel.
+    """Upserts ``totals`` for the parcels that the feed touches; the others keep their ``initial_totals``.
 
     A batch takes each changed building's earlier state off its parcel and puts the new state on.
     No parcel is ever recounted, so a change on a catch-all parcel costs as little as any other.
@@ -34,9 +34,10 @@ class ParcelUnits(StreamJob):
         self.hot_buildings = hot_keys(buildings, ["building_id"])
         self.changes = last_change_log(spark, folder)
         self.differences = BatchedOutput(spark, f"{folder}/differences", _COUNT_SCHEMA)
-        newest = partial(merges.latest_rows, keys=["parcel_id"], order=["batch"])
-        self.totals = BatchedOutput(spark, f"{folder}/totals", f"{_COUNT_SCHEMA}, batch bigint", newest)
-        self.totals.add(parcel_units(buildings).selectExpr("*", "0L AS batch"), 0)
+        self.totals = BatchedOutput(spark, f"{folder}/totals", f"{_COUNT_SCHEMA}, batch bigint", _newest)
+        self.initial_totals = Output(spark, f"{folder}/initial_totals").stage_once(
+            lambda: parcel_units(buildings).selectExpr("parcel_id", *_COUNTS, "0L AS batch")
+        )
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         differences, _ = run_together(
@@ -46,13 +47,14 @@ class ParcelUnits(StreamJob):
                 partial(self.changes.add, merges.last_changes(rows), batch),
             ],
         )
-        earlier = self.totals.read(before=batch, keys=differences.select("parcel_id")).drop("batch")
+        touched = differences.select("parcel_id")
+        initial = self.initial_totals.join(touched, "parcel_id", "left_semi")
+        earlier = _newest(initial.union(self.totals.read(before=batch, keys=touched))).drop("batch")
         totals = earlier.union(differences).groupBy("parcel_id").agg(*(F.sum(count).alias(count) for count in _COUNTS))
         self.totals.add(totals.selectExpr("*", f"{batch}L AS batch"), batch)
 
     def result(self) -> DataFrame:
-        """The parcels that the feed has touched."""
-        return self.totals.read().where("batch > 0").selectExpr("parcel_id", "n_buildings", f"{USABLE_UNITS} AS units")
+        return self.totals.read().selectExpr("parcel_id", "n_buildings", f"{USABLE_UNITS} AS units")
 
     def _differences(self, rows: DataFrame, batch: int) -> DataFrame:
         """What a batch adds to each count of every parcel that it names or takes a building from."""
@@ -85,3 +87,7 @@ def stream_parcel_units(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = f"{out_dir or new_folder(spark, 'streams')}/parcel_units"
     changes, buildings = load_tables(spark, data_dir, "building_changes", "buildings")
     return ParcelUnits(buildings, folder).catch_up(replay(changes, "building_changes", folder))
+
+
+def _newest(totals: DataFrame) -> DataFrame:
+    return merges.latest_rows(totals, ["parcel_id"], ["batch"])
