@@ -10,7 +10,7 @@ from zonetally.sources.projects import Publication
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
     try:
-        result = options.action(build_session(options.master), options)
+        result = options.action(build_session(options.master, dict(options.conf)), options)
     except InputError as error:
         parser.exit(2, f"zonetally: {error}\n")
     result.show(options.show, truncate=False)
@@ -102,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", required=True, help="folder to write to")
     output.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    output.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     output.add_argument("--show", type=int, default=10, help="number of result rows to print")
 
     data = argparse.ArgumentParser(add_help=False)

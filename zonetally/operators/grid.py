@@ -32,21 +32,30 @@ class Grid:
 
     cell_size: float
 
+    def __post_init__(self) -> None:
+        # Dividing by a power of two is exact, so no coordinate can slip into the wrong cell.
+        if math.frexp(self.cell_size)[0] != 0.5:
+            raise ValueError(f"the cell size must be a power of two, not {self.cell_size}")
+
     @classmethod
     def fitted_to(cls, shapes: DataFrame) -> Grid:
-        """A grid on which ``shapes`` have about as many patches as vertices, whatever their units."""
-        reach = "reach" if "reach" in shapes.columns else "0"
-        vertices = "size(flatten(rings))"
-        by_length, by_area = (
-            with_boxes(shapes)
-            .selectExpr(
-                f"4 * sum(xmax - xmin + ymax - ymin + {vertices} * {reach} / 4) / sum({vertices})",
-                f"2 * sqrt(sum((xmax - xmin) * (ymax - ymin) + {vertices} * pow({reach}, 2)) / sum({vertices}))",
-            )
-            .first()
+        """A grid on which ``shapes`` have at most a few patches per vertex, whatever their units.
+
+        Cells about two edges long keep point tests short, while cells sized by area keep interiors few.
+        The choice is the mean of the two, but not so fine that either kind of patch gets out of hand.
+        """
+        sized = with_boxes(shapes).selectExpr(
+            "xmax - xmin AS width",
+            "ymax - ymin AS height",
+            "size(flatten(rings)) AS vertices",
+            "reach" if "reach" in shapes.columns else "0 AS reach",
         )
-        # Dividing by a power of two is exact, so no coordinate can slip into the wrong cell.
-        return cls(2.0 ** round(math.log2(max(by_length or 0, by_area or 0) or 1)))
+        by_length, by_area = sized.selectExpr(
+            "coalesce(sum(4 * (width + height) + vertices * reach) / sum(vertices), 0)",
+            "coalesce(2 * sqrt(sum(width * height + vertices * reach * reach) / sum(vertices)), 0)",
+        ).first()
+        size = max(math.sqrt(by_length * by_area), by_length, by_area / 8) or 1
+        return cls(2.0 ** round(math.log2(size)))
 
     def patches(self, shapes: DataFrame, prefix: str = "patch_") -> DataFrame:
         """One row per distinct polygon and cell that it reaches. The patch's columns start with ``prefix``.
