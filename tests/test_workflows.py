@@ -65,6 +65,8 @@ def test_sittings_wait_resume_and_publish_last(spark, inputs, out_dir, monkeypat
     assert sitting().start(None) is Stop.NO_PARCEL
     assert sitting().take_no_parcel_lookup(None) is Stop.NO_PARCEL
 
+    left_by_another_run = spark.range(1)
+    sitting().handout(Stop.UNDEVELOPED_SPLIT).write(left_by_another_run)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr("zonetally.operators.worklists.undeveloped_split_blocks", power_cut)
         sitting().take_no_parcel_lookup(reviews.no_parcel_lookup)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +38,9 @@ class Stop(Enum):
 class ReviewedRun:
     """A run that remembers its progress in its project folder, so that days may pass between sittings.
 
-    A sitting saves its state and then writes its worklist, and counts as finished once both are
-    there. Every method returns the stop that the run is at afterwards. It does nothing unless the
-    run waits for exactly that sitting and the reviewed table is at hand.
+    A sitting saves its state last and counts as finished only then, so one that breaks off is simply
+    held again. It does nothing unless the run waits for exactly that sitting and the reviewed table
+    is at hand, and it returns the stop that the run is at afterwards.
     """
 
     def __init__(self, spark: SparkSession, run: Run, out_dir: str) -> None:
@@ -51,35 +50,30 @@ class ReviewedRun:
 
     def stop(self) -> Stop:
         """The last stop that was reached."""
-        reached = Stop.NOT_STARTED
-        for stop in (Stop.NO_PARCEL, Stop.UNDEVELOPED_SPLIT, Stop.GQ_SPLIT, Stop.PUBLISHED):
-            if not (self._state(stop).exists() and self.handout(stop).exists()):
-                break
-            reached = stop
-        return reached
+        return next((stop for stop in reversed(Stop) if self._state(stop).exists()), Stop.NOT_STARTED)
 
     def start(self, inputs: AllocationInputs) -> Stop:
         """First sitting: weigh the pieces and list the blocks without parcels. No later one needs ``inputs``."""
         if self.stop() is Stop.NOT_STARTED:
-            frame = self._state(Stop.NO_PARCEL).stage_once(
-                lambda: unreviewed_frame(inputs, self.geography, self.run.year)
-            )
-            self.handout(Stop.NO_PARCEL).write(worklists.no_parcel_blocks(frame))
+            frame = materialize(unreviewed_frame(inputs, self.geography, self.run.year))
+            self._end_at(Stop.NO_PARCEL, frame, worklists.no_parcel_blocks(frame))
         return self.stop()
 
     def take_no_parcel_lookup(self, lookup: DataFrame | None) -> Stop:
         """Second sitting: place the blocks without parcels and list the split blocks without units."""
         if lookup is not None and self.stop() is Stop.NO_PARCEL:
-            frame = self._apply_lookup(Stop.NO_PARCEL, Stop.UNDEVELOPED_SPLIT, assign_no_parcel, lookup)
-            self.handout(Stop.UNDEVELOPED_SPLIT).write(worklists.undeveloped_split_blocks(frame))
+            self._report_null_labels(Stop.NO_PARCEL, lookup)
+            frame = assign_no_parcel(self._state(Stop.NO_PARCEL).read(), lookup, self.geography)
+            self._end_at(Stop.UNDEVELOPED_SPLIT, frame, worklists.undeveloped_split_blocks(frame))
         return self.stop()
 
     def take_undeveloped_lookup(self, lookup: DataFrame | None) -> Stop:
         """Third sitting: settle the split blocks without units and list the pieces that may hold GQ."""
         if lookup is not None and self.stop() is Stop.UNDEVELOPED_SPLIT:
-            frame = self._apply_lookup(Stop.UNDEVELOPED_SPLIT, Stop.GQ_SPLIT, assign_undeveloped, lookup)
+            self._report_null_labels(Stop.UNDEVELOPED_SPLIT, lookup)
+            frame = assign_undeveloped(self._state(Stop.UNDEVELOPED_SPLIT).read(), lookup, self.geography)
             unpicked = apportion(mark_picks(frame, None, self.geography))
-            self.handout(Stop.GQ_SPLIT).write(worklists.gq_split_pieces(unpicked, self.geography.keys))
+            self._end_at(Stop.GQ_SPLIT, frame, worklists.gq_split_pieces(unpicked, self.geography.keys))
         return self.stop()
 
     def take_gq_picks(self, picks: DataFrame | None) -> Stop:
@@ -88,7 +82,6 @@ class ReviewedRun:
             frame = self._state(Stop.GQ_SPLIT).read()
             allocation = materialize(apportion(mark_picks(frame, picks, self.geography)))
             published = check_and_publish(allocation, self.publication, self.geography)
-            # Saved last, so that an older publication in the same place is never taken for this one.
             self._state(Stop.PUBLISHED).write(published.selectExpr("count(*) AS n_rows"))
         return self.stop()
 
@@ -112,12 +105,13 @@ class ReviewedRun:
         """The published rows."""
         return self.publication.allocation.read().select(published_columns(self.geography))
 
-    def _apply_lookup(
-        self, stop: Stop, next_stop: Stop, assign: Callable[..., DataFrame], lookup: DataFrame
-    ) -> DataFrame:
+    def _end_at(self, stop: Stop, frame: DataFrame, worklist: DataFrame) -> None:
+        self.handout(stop).write(worklist)
+        self._state(stop).write(frame)
+
+    def _report_null_labels(self, stop: Stop, lookup: DataFrame) -> None:
         incomplete = centroid_labels(lookup, self.geography).where("c_county IS NULL OR c_zone IS NULL")
         self.publication.report(f"{stop.value}_lookup_null_labels").write(incomplete)
-        return self._state(next_stop).stage(assign(self._state(stop).read(), lookup, self.geography))
 
     def _state(self, stop: Stop) -> Output:
         return Output(self.publication.spark, f"{self.publication.folder}/sittings/{self.geography.name}_{stop.value}")
