@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.support.hamlet import hamlet, write_tables
+from tests.support.rows import tuples
 from zonetally import build_session
+from zonetally.catalog import jobs
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +47,34 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture(scope="session")
 def hamlet_data(spark, tmp_path_factory) -> str:
     return write_tables(hamlet(), tmp_path_factory.mktemp("hamlet"))
+
+
+@pytest.fixture(scope="session")
+def data_folders(data_root, hamlet_data, tmp_path_factory) -> dict[str, str]:
+    empty = write_tables({}, tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.01"), "hamlet": hamlet_data, "empty": empty}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_jobs(spark, data_folders, request):
+    """The jobs that selected tests ask for, started early: on small tables one job leaves most cores idle."""
+
+    def run(job, data):
+        result = jobs()[job](spark, data_folders[data])
+        return result.columns, tuples(result)
+
+    waiting = [item for item in request.session.items if "job_result" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(run, **item.callspec.params) for item in waiting}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(started_jobs, request) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of the test's ``job`` on its ``data``."""
+    return started_jobs[request.node.nodeid].result()
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a started job go last, so that the others run meanwhile."""
+    items.sort(key=lambda item: "job_result" in item.fixturenames)

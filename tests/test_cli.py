@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support.plain_files import dbase_file, estimates_file
@@ -17,6 +19,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(jobs())
+    index = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name, purpose in lines if f"`{name}`: {purpose}" not in index] == []
 
 
 def test_a_job_runs_for_another_year(spark, hamlet_data, out_dir):

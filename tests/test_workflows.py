@@ -52,7 +52,7 @@ def test_a_run_with_missing_input_fails_before_it_writes(inputs, out_dir):
     assert not Path(out_dir).exists()
 
 
-def test_sittings_wait_resume_and_publish_last(spark, inputs, out_dir, monkeypatch):
+def test_sittings_wait_resume_and_publish_last(spark, inputs, out_dir):
     def sitting():
         return ReviewedRun(spark, RUN, out_dir)
 
@@ -67,9 +67,10 @@ def test_sittings_wait_resume_and_publish_last(spark, inputs, out_dir, monkeypat
 
     left_by_another_run = spark.range(1)
     sitting().handout(Stop.UNDEVELOPED_SPLIT).write(left_by_another_run)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr("zonetally.operators.worklists.undeveloped_split_blocks", power_cut)
-        sitting().take_no_parcel_lookup(reviews.no_parcel_lookup)
+    broken_off = sitting()
+    broken_off.handout = power_cut
+    with pytest.raises(OSError, match="power cut"):
+        broken_off.take_no_parcel_lookup(reviews.no_parcel_lookup)
     assert sitting().stop() is Stop.NO_PARCEL
     for _ in range(2):
         assert sitting().take_no_parcel_lookup(reviews.no_parcel_lookup) is Stop.UNDEVELOPED_SPLIT

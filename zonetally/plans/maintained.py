@@ -51,10 +51,12 @@ class BuildingInventory:
         self.changes = last_change_log(spark, folder)
 
     def stage(self, buildings: DataFrame) -> None:
+        """Store the inventory that the changes start from, unless that is done."""
         if not self.base.exists():
             self.base.write(buildings.select(*merges.INVENTORY_COLUMNS))
 
     def merge(self, changes: DataFrame) -> None:
+        """Take in a batch of the feed."""
         self.changes.add(merges.last_changes(changes))
 
     def read(self) -> DataFrame:
@@ -80,6 +82,7 @@ class ParcelTable:
         )
 
     def stage(self, parcels: DataFrame) -> None:
+        """Store the parcels that the deliveries start from, with text labels, unless that is done."""
         if not self.base.exists():
             labels = as_labels(parcels, {label: label for label in records.PARCEL_LABELS}, "the parcels")
             self.base.write(parcels.select("parcel_id", "geoid10", *labels, "in_scope"))
@@ -111,10 +114,12 @@ class EstimateTable:
         self.quarantine = estimate_quarantine(spark, folder)
 
     def stage(self, estimates: DataFrame) -> None:
+        """Store the unrevised estimates by year, unless that is done."""
         if not self.base.exists():
             self.base.write(stack_years(estimates).select("geoid10", "est_year", *MEASURES))
 
     def merge(self, files: DataFrame) -> None:
+        """Take in some files and quarantine their bad records."""
         parsed = materialize(records.estimate_records(files))
         run_together(
             files.sparkSession,
