@@ -59,6 +59,17 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies_in_one_partition(
         assert max(count for _, count in per_task.collect()) < 300_000 / 4
 
 
+def test_a_task_that_runs_again_sends_its_rows_to_the_same_places(skewed):
+    left, right = skewed
+
+    def destinations(order):
+        arrived = left.sortWithinPartitions(order).checkpoint()
+        return salted_join(arrived, right, ["key"], "left", hot=hot).groupBy(F.spark_partition_id()).sum("id")
+
+    hot = hot_keys(left, ["key"])
+    assert_same_rows(destinations(F.asc("id")), destinations(F.desc("id")))
+
+
 def test_report_order_runs_through_all_partitions(cluster):
     rows = cluster.range(5_000).selectExpr("id", "nullif(id % 3, 0) AS size")
     numbered = with_report_order(rows, F.desc_nulls_last("size"), F.asc("id")).select("report_order", "id")

@@ -12,7 +12,7 @@ from zonetally.geography import Geography
 from zonetally.operators.estimates import POPULATED
 from zonetally.operators.joins import join_on
 from zonetally.operators.labels import accepted_picks, as_labels
-from zonetally.operators.weights import NO_PARCELS, UNDEVELOPED_SPLIT
+from zonetally.operators.worklists import due_for_lookup
 from zonetally.sources.tables import MEASURES
 
 # Three measures that were each rounded to three decimals can disagree by this much.
@@ -39,8 +39,7 @@ def lookup_findings(frame: DataFrame, centroid_lookups: DataFrame, geography: Ge
     ``frame`` must still have its parcels' own labels, before any lookup was applied.
     """
     labels = geography.labels
-    worklist = f"CASE status WHEN '{NO_PARCELS}' THEN 'no_parcel' WHEN '{UNDEVELOPED_SPLIT}' THEN 'undeveloped' END"
-    due = frame.selectExpr(f"{worklist} AS worklist", "geoid10", *labels, "true AS due").where("worklist IS NOT NULL")
+    due = due_for_lookup(frame).selectExpr("worklist", "geoid10", *labels, "true AS due")
     centroid = F.struct(*as_labels(centroid_lookups, geography.label_sources, "the centroid lookups"))
     lookups = centroid_lookups.groupBy("worklist", "geoid10").agg(
         F.expr("count(*) AS n_rows"), F.max(centroid).alias("centroid")

@@ -35,6 +35,12 @@ def undeveloped_split_blocks(frame: DataFrame) -> DataFrame:
     return listed.select("geoid10", "n_parcels", "block_units", "hu", "gq", "n_pieces")
 
 
+def due_for_lookup(frame: DataFrame) -> DataFrame:
+    """The pieces of the blocks on the first two worklists, with the ``worklist`` that lookups name them by."""
+    worklist = f"CASE status WHEN '{NO_PARCELS}' THEN 'no_parcel' WHEN '{UNDEVELOPED_SPLIT}' THEN 'undeveloped' END"
+    return frame.selectExpr(f"{worklist} AS worklist", "*").where("worklist IS NOT NULL")
+
+
 def gq_split_pieces(allocation: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The third worklist: every piece of the split blocks with GQ. The analyst sets one ``gqyes`` to 1."""
     return allocation.where(NEEDS_PICK).selectExpr(

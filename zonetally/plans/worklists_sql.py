@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``plans.worklists``."""
 
 from zonetally.plans.allocation_sql import allocation
+from zonetally.plans.tagging_sql import CENTROIDS, REGIONAL, labelled
 from zonetally.plans.weights_sql import BLOCK_DEVELOPMENT_STATUS_SQL
 
 NO_PARCEL_WORKLIST_SQL = """
@@ -18,6 +19,15 @@ FROM {allocation(6)} WHERE gq > 0 AND n_pieces > 1"""
 
 GQ_SPLIT_COUNTIES_SQL = f"SELECT DISTINCT geoid10, county FROM {allocation(6)} WHERE gq > 0 AND n_pieces > 1"
 
+ANSWER_CENTROID_WORKLISTS_SQL = f"""
+SELECT worklist, geoid10, cntyname, juris, code
+FROM (SELECT 'no_parcel' AS worklist, geoid10 FROM ({NO_PARCEL_WORKLIST_SQL})
+    UNION ALL SELECT 'undeveloped', geoid10 FROM ({UNDEVELOPED_SPLIT_WORKLIST_SQL}))
+LEFT JOIN (
+    SELECT id, coalesce(county, 'Not Available') AS cntyname, coalesce(city, 'Not Available') AS juris,
+        coalesce(transit, 'Not Available') AS code
+    FROM {labelled(CENTROIDS, REGIONAL)}) ON id = geoid10"""
+
 REVIEW_PRIORITY_BLOCKS_SQL = f"""
 WITH tasks (task, geoid10) AS (
     (SELECT 'no_parcel', geoid10 FROM ({NO_PARCEL_WORKLIST_SQL})
