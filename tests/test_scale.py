@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows
-from zonetally import allocate, load_inputs
+from zonetally import Atlas, allocate, load_inputs
 from zonetally.catalog import jobs
 from zonetally.geography import CROSSED_ZONES, PARTIAL_AOI
 from zonetally.operators.joins import hot_keys, join_on, salted_join
 from zonetally.operators.ranking import with_report_order
+from zonetally.sources.tables import load_table
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,22 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies_in_one_partition(
         assert max(count for _, count in per_task.collect()) < 300_000 / 4
 
 
+def test_only_a_join_that_shuffles_is_salted(spark, cluster, capsys):
+    def plan_in(session):
+        left, right = session.range(100_000).selectExpr("least(id, 7) AS key"), session.range(10).toDF("key")
+        return plan_of(salted_join(left, right, ["key"], "left"), capsys)
+
+    assert "_salt" in plan_in(cluster)
+    assert "_salt" not in plan_in(spark) and "BroadcastHashJoin" in plan_in(spark)
+
+
+def test_points_stacked_on_one_spot_are_salted_and_all_tagged(spark, hamlet_data, capsys):
+    points = spark.range(60_000).selectExpr("id AS parcel_id", "100D AS x", "100D AS y")
+    tagged = Atlas.build(load_table(spark, hamlet_data, "block_shapes")).tag(points)
+    assert "_salt" in plan_of(tagged, capsys)
+    assert_same_rows(tagged.groupBy("geoid10").count(), [("B08", 60_000)])
+
+
 def test_a_task_that_runs_again_sends_its_rows_to_the_same_places(skewed):
     left, right = skewed
 

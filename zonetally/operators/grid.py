@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import boxes_meet, holds, in_box, near_outline, outlines_meet, x_on_edge
-from zonetally.operators.joins import join_on, salted_join
+from zonetally.operators.joins import hot_keys, join_on, salted_join
 from zonetally.operators.polygons import owner_columns, polygon_edges, with_boxes
 
 # A polygon that is taller than this many cells is cut up by several tasks.
@@ -106,7 +106,8 @@ class Grid:
         placed = self.with_cells(points)
         reached = f"patch_reach > 0 AND {near_outline('patch_', 'x', 'y', 'patch_reach')}"
         covered = f"{in_box('patch_', 'x', 'y')} AND ({holds('patch_', 'x', 'y')} OR {reached})"
-        joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=covered, hot=None if may_crowd else {})
+        crowded = hot_keys(placed, ["cell"]) if may_crowd else {}
+        joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=covered, hot=crowded)
         return joined.drop("cell", *(column for column in patches.columns if column.startswith("patch_")))
 
     def nearby_patches(self, first: DataFrame, second: DataFrame, where: str = "true") -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonetally.runtime import fits_broadcast
+
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4_096
 _SAMPLE_FRACTION = 0.005
@@ -60,10 +62,12 @@ def salted_join(
     """``join_on`` for a left side in which a few keys may hold most rows; any left or inner join.
 
     The left rows of a hot key are dealt to many tasks, in proportion to their number, and its right
-    rows are copied to each. Without hot keys this is a plain join. Finding them scans ``left`` once,
-    so pass ``hot`` (from ``hot_keys``) if ``left`` is costly. Both sides' keys must have the same types.
+    rows are copied to each. Without hot keys, or if ``right`` is so small that nothing gets shuffled,
+    this is a plain join. Finding hot keys scans ``left`` once, so pass ``hot`` (from ``hot_keys``) if
+    ``left`` is costly. Both sides' keys must have the same types.
     """
-    hot = hot_keys(left, keys) if hot is None else hot
+    if hot is None and not fits_broadcast(right):
+        hot = hot_keys(left, keys)
     if not hot:
         return join_on(left, right, keys, how, where=where, null_safe=null_safe)
     n_salts = _salt_count(keys, hot, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -74,6 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its size estimate and the session's limit, would broadcast ``rows`` by itself."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
