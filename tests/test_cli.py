@@ -61,7 +61,7 @@ def test_from_raw_files_through_three_reviews_to_publication(spark, tmp_path, ou
         "estimates.csv": estimates_file([2016], estimates),
         "first.dbf": dbase_file(labels, [("003", "K", "A")]),
         "second.dbf": dbase_file(labels, [("002", "K", "B")]),
-        "third.csv": b"geoid10,county_key,zone_key,gqyes\n001,K,A,0\n001,K,B,1\n",
+        "third.csv": "geoid10,county_key,zone_key,gqyes\r\n001,K,A,0\r\n001,K,B,1\r\n".encode("utf-8-sig"),
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)

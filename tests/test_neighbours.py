@@ -47,6 +47,14 @@ def test_nearest_labels_travel_any_distance_and_break_ties_by_code_point(spark,
     assert_same_rows(found, [(node, float(hops), label) for node, (label, hops) in reached.items() if hops])
 
 
+def test_a_path_of_thousands_of_shuffled_blocks_does_not_take_a_pass_per_block(spark):
+    path = [f"n{number:04d}" for number in range(6_000)]
+    random.Random(2).shuffle(path)
+    links, _ = graph(spark, list(zip(path, path[1:])))
+    found = nearest_labels(links, table(spark, "node string, label string", [(path[0], "A")]))
+    assert_same_rows(found, [(node, float(hops), "A") for hops, node in enumerate(path) if hops])
+
+
 def test_blocks_link_by_sides_and_holes_but_not_by_corners(spark):
     shapes = [
         ("ring", rings(box(0, 0, 30, 30), box(10, 10, 20, 20))),

@@ -24,6 +24,7 @@ from zonetally.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 LINKS_PER_TASK = 500_000
+_LINKS_WORTH_A_TASK = 2_000
 
 _ENDS = ["x1", "y1", "x2", "y2"]
 
@@ -61,7 +62,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     links = links.select("a", "b")
     passes = []
-    while n_ranges := math.ceil(links.count() / links_per_task):
+    while n_ranges := _range_count(links, links_per_task, len(passes)):
         seed = len(passes)
         ranked = links.selectExpr("*", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
         local = ranked.repartitionByRange(n_ranges, "a", "b").mapInPandas(
@@ -98,8 +99,9 @@ def nearest_labels(links: DataFrame, labelled: DataFrame, links_per_task: int =
     first_steps = steps.where("label IS NOT NULL").selectExpr("node", "length AS distance", "label")
 
     reached = _nearest(first_steps.selectExpr("*", "true AS improved"))
-    n_ranges = math.ceil(onward.count() / links_per_task)
-    while n_ranges:
+    n_passes = 0
+    while n_ranges := _range_count(onward, links_per_task, n_passes):
+        n_passes += 1
         known = reached.drop("improved")
         seeded = salted_join(onward, known.withColumnRenamed("node", "origin"), ["origin"], "left", hot=hot)
         found = seeded.repartitionByRange(n_ranges, "origin", "node").mapInPandas(
@@ -111,6 +113,16 @@ def nearest_labels(links: DataFrame, labelled: DataFrame, links_per_task: int =
     return reached.drop("improved")
 
 
+def _range_count(links: DataFrame, links_per_task: int, passes_done: int) -> int:
+    """Enough ranges to keep each within ``links_per_task``; 0 without links.
+
+    The first pass also occupies all cores. Paths that outlast it are long, and need long ranges instead.
+    """
+    n_links = links.count()
+    n_cores = links.sparkSession.sparkContext.defaultParallelism // 4**passes_done
+    return math.ceil(max(n_links / links_per_task, min(n_links / _LINKS_WORTH_A_TASK, n_cores)))
+
+
 def _contracted(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct links that remain between different roots."""
     renamed = links

@@ -7,9 +7,10 @@ the newest one that Spark has marked complete. How long to keep older versions i
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from zonetally.runtime import matching_paths, run_together
 
 _COMPLETE = "/_SUCCESS"
+_NOTHING = (-1, None)
 
 # RFC 4180 with a header. Labels keep their spaces, because a pick must quote them exactly.
 _CSV_WRITING = {
@@ -79,8 +81,10 @@ class Output:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files in the form that worklists are written in, such as a filled-in one. All columns are text."""
-    return spark.read.options(**_CSV_READING, enforceSchema="false").csv(path)
+    """A filled-in worklist, with any line endings and byte order mark that a spreadsheet gave it. All text."""
+    options = {name: value for name, value in _CSV_READING.items() if name != "lineSep"}
+    rows = spark.read.options(**options, enforceSchema="false").csv(path)
+    return rows.toDF(*(column.removeprefix("\ufeff") for column in rows.columns))
 
 
 def write_all(tables: Mapping[Output, DataFrame]) -> None:
@@ -111,7 +115,7 @@ class BatchedOutput:
         A batch that is already complete stays as it is, so replaying it after a stop is harmless.
         """
         if batch is None:
-            batch = max(self._complete("batch"), default=-1) + 1
+            batch = next(self._newest_first("batch"), _NOTHING)[0] + 1
         output = Output(self.spark, f"{self.folder}/batch-{batch:09d}")
         version = output.current_version() or output.write(rows.to(self._struct))
         if self.merge and batch and batch % self.snapshot_every == 0:
@@ -119,15 +123,11 @@ class BatchedOutput:
             snapshot.stage_once(lambda: self.read(before=batch + 1).to(self._struct))
         return self._load([version])
 
-    def has(self, batch: int) -> bool:
-        return Output(self.spark, f"{self.folder}/batch-{batch:09d}").exists()
-
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's content, optionally as it was ``before`` a batch and only for some distinct ``keys``."""
-        snapshots = self._complete("snapshot", before)
-        start = max(snapshots, default=-1)
-        versions = [version for batch, version in self._complete("batch", before).items() if batch > start]
-        rows = self._load([snapshots[start], *versions] if snapshots else versions)
+        start, snapshot = next(self._newest_first("snapshot", before), _NOTHING)
+        later = takewhile(lambda batch: batch[0] > start, self._newest_first("batch", before))
+        rows = self._load([version for _, version in later] + ([snapshot] if snapshot else []))
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self.merge(rows) if self.merge else rows
@@ -136,14 +136,12 @@ class BatchedOutput:
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _complete(self, kind: str, before: int | None = None) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.folder}/{kind}-*/v*{_COMPLETE}")
-        numbered = {int(marker.split("/")[-3].removeprefix(f"{kind}-")): marker for marker in markers}
-        return {
-            number: marker.removesuffix(_COMPLETE)
-            for number, marker in numbered.items()
-            if before is None or number < before
-        }
+    def _newest_first(self, kind: str, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The number and version of each complete batch or snapshot, looked up only as far as they are used."""
+        for folder in reversed(matching_paths(self.spark, f"{self.folder}/{kind}-*")):
+            number = int(folder.rpartition("-")[2])
+            if (before is None or number < before) and (version := Output(self.spark, folder).current_version()):
+                yield number, version
 
     def _load(self, versions: list[str]) -> DataFrame:
         return read_versions(self.spark, versions, self.schema)
