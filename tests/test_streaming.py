@@ -1,5 +1,6 @@
 """Each streaming job must end at the batch result, though rows come late, twice, and it crashes halfway."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tests.support.expectations import SQL, Tables
 from tests.support.rows import assert_same_rows
 from zonetally import load_inputs
 from zonetally.geography import CROSSED_ZONES, JURISDICTIONS
+from zonetally.operators.estimates import stack_years
 from zonetally.plans.tagging import REGIONAL_LAYERS
 from zonetally.sources.tables import load_table, load_tables
 from zonetally.streaming.gq_progress import GqReviewProgress
@@ -82,7 +84,8 @@ def test_gq_review_progress(spark, hamlet_data, out_dir, survives):
 
 
 def test_zone_population(spark, hamlet_data, out_dir, survives):
-    new_job = partial(ZonePopulation, load_inputs(spark, hamlet_data), JURISDICTIONS, out_dir)
+    inputs = load_inputs(spark, hamlet_data)
+    new_job = partial(ZonePopulation, replace(inputs, estimates=stack_years(inputs.estimates)), JURISDICTIONS, out_dir)
     emptied = "est_year = 2017 AND zone_key = 'C'"
     assert new_job().result().where(emptied).count() == 1
     job = survives(new_job, "deliveries", "stream_jurisdiction_population")

@@ -47,8 +47,9 @@ class ZonePopulation(StreamJob):
             _current_totals,
         )
         self.shares = Output(spark, f"{folder}/shares").stage_once(lambda: block_shares(inputs, geography))
-        unrevised = stack_years(inputs.estimates).selectExpr("*", "1 AS sign")
-        self.totals.add(self._signed_totals(unrevised, self.shares).selectExpr("*", "0L AS batch"), 0)
+        self.unrevised = stack_years(inputs.estimates)
+        initial = self._signed_totals(self.unrevised.selectExpr("*", "1 AS sign"), self.shares)
+        self.totals.add(initial.selectExpr("*", "0L AS batch"), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return records.estimate_records(delivered_files(stream, "estimates"))
@@ -62,7 +63,7 @@ class ZonePopulation(StreamJob):
             ],
         )
         blocks = revised.select("geoid10").distinct()
-        unrevised = stack_years(listed_blocks(self.inputs.estimates, blocks))
+        unrevised = listed_blocks(self.unrevised, blocks)
         old, new = (
             merges.revised_estimates(unrevised, self.revisions.read(before, blocks)).selectExpr("*", f"{sign} AS sign")
             for before, sign in ((batch, -1), (batch + 1, 1))
