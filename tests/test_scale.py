@@ -80,8 +80,9 @@ def test_a_task_that_runs_again_sends_its_rows_to_the_same_places(skewed):
     left, right = skewed
 
     def destinations(order):
-        arrived = left.sortWithinPartitions(order).checkpoint()
-        return salted_join(arrived, right, ["key"], "left", hot=hot).groupBy(F.spark_partition_id()).sum("id")
+        near_twins = ("key", "if(id % 2 = 0, id div 60, NULL) AS a", "if(id % 2 = 1, id div 60, NULL) AS b")
+        arrived = left.sortWithinPartitions(order).selectExpr(*near_twins).checkpoint()
+        return salted_join(arrived, right, ["key"], "left", hot=hot).groupBy(F.spark_partition_id()).sum("a", "b")
 
     hot = hot_keys(left, ["key"])
     assert_same_rows(destinations(F.asc("id")), destinations(F.desc("id")))

@@ -50,6 +50,12 @@ class AllocationInputs:
     aoi_blocks: DataFrame | None = None
     reviews: Reviews = Reviews()
 
+    def weighted_parcels(self) -> DataFrame:
+        """All parcel rows with their ``units``."""
+        if self.buildings is None:
+            return self.parcels
+        return with_units(self.parcels, parcel_units(self.buildings).select("parcel_id", "units"))
+
     def without_picks(self) -> AllocationInputs:
         """The inputs as they were before the GQ review."""
         return replace(self, reviews=replace(self.reviews, gq_picks=None))

@@ -72,7 +72,7 @@ def salted_join(
         return join_on(left, right, keys, how, where=where, null_safe=null_safe)
     n_salts = _salt_count(keys, hot, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Dealing by position separates even identical rows. The local sort makes a lost task deal alike next time.
-    in_order = left.selectExpr("*", "xxhash64(*) AS _order").sortWithinPartitions("_order").drop("_order")
+    in_order = left.selectExpr("*", f"{_row_hash(left)} AS _order").sortWithinPartitions("_order").drop("_order")
     dealt = in_order.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {n_salts}) AS _salt")
     copied = right.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return join_on(dealt, copied, [*keys, "_salt"], how, where=where, null_safe=null_safe).drop("_salt")
@@ -91,3 +91,8 @@ def _salt_count(keys: Sequence[str], hot: Mapping[int, float], n_partitions: int
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
+
+
+def _row_hash(rows: DataFrame) -> str:
+    """Spark's hash skips nulls, so where they stand is hashed as well."""
+    return _key_hash([f"`{column}`, `{column}` IS NULL" for column in rows.columns])

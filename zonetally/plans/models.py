@@ -8,7 +8,6 @@ from zonetally.geography import CENSUS_YEAR, CROSSED_ZONES
 from zonetally.operators import fitting, imputation, suggestions
 from zonetally.operators.allocation import AllocationInputs
 from zonetally.operators.estimates import select_year
-from zonetally.operators.weights import parcel_units, with_units
 from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import materialize, new_folder
 from zonetally.sources.outputs import Output, write_all
@@ -29,8 +28,8 @@ def rake_jurisdictions(inputs: AllocationInputs, totals: DataFrame, year: int, i
 
     ``totals`` has the household population ``juris_total`` of each ``juris``.
     """
-    weighted = with_units(inputs.parcels, parcel_units(inputs.buildings))
-    return fitting.raked_population(select_year(inputs.estimates, year), weighted, totals, "juris", iterations)
+    blocks = select_year(inputs.estimates, year)
+    return fitting.raked_population(blocks, inputs.weighted_parcels(), totals, "juris", iterations)
 
 
 def impute_building_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

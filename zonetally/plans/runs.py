@@ -21,7 +21,6 @@ from zonetally.operators.allocation import (
 )
 from zonetally.operators.estimates import estimate_years, only_years, populated_blocks, select_year, stack_years
 from zonetally.operators.reconciliation import county_balance
-from zonetally.operators.weights import parcel_units, with_units
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import materialize, new_folder, run_together
@@ -51,12 +50,11 @@ def run_requests(inputs: AllocationInputs, run_settings: DataFrame, out_dir: str
     spark = run_settings.sparkSession
     screened = screen_requests(run_settings, estimate_years(inputs.estimates))
     # The largest join is the same for every geography, so all runs share it.
-    weighted = with_units(inputs.parcels, parcel_units(inputs.buildings).select("parcel_id", "units"))
     requests, parcels = run_together(
         spark,
         [
             partial(report_output(spark, out_dir, "requested_runs").stage, screened),
-            partial(materialize, weighted.drop("parcel_id")),
+            partial(materialize, inputs.weighted_parcels().drop("parcel_id")),
         ],
     )
     shared = replace(inputs, parcels=parcels, buildings=None)
