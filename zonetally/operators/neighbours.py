@@ -65,7 +65,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while n_ranges := _range_count(links, links_per_task, len(passes)):
         seed = len(passes)
         ranked = links.selectExpr("*", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
-        local = ranked.repartitionByRange(n_ranges, "a", "b").mapInPandas(
+        local = _in_ranges(ranked, n_ranges, "a", "b").mapInPandas(
             _components_in_range, "node string, root string, root_rank bigint"
         )
         roots = materialize(local.groupBy("node").agg(F.expr("min_by(root, root_rank) AS root")))
@@ -104,7 +104,7 @@ def nearest_labels(links: DataFrame, labelled: DataFrame, links_per_task: int =
         n_passes += 1
         known = reached.drop("improved")
         seeded = salted_join(onward, known.withColumnRenamed("node", "origin"), ["origin"], "left", hot=hot)
-        found = seeded.repartitionByRange(n_ranges, "origin", "node").mapInPandas(
+        found = _in_ranges(seeded, n_ranges, "origin", "node").mapInPandas(
             _nearest_in_range, "node string, distance double, label string"
         )
         reached = materialize(_nearest(known.selectExpr("*", "false AS improved").union(found.selectExpr("*", "true"))))
@@ -123,6 +123,11 @@ def _range_count(links: DataFrame, links_per_task: int, passes_done: int) -> int
     return math.ceil(max(n_links / links_per_task, min(n_links / _LINKS_WORTH_A_TASK, n_cores)))
 
 
+def _in_ranges(links: DataFrame, n_ranges: int, *ends: str) -> DataFrame:
+    """A single range has no boundaries to look for."""
+    return links.repartitionByRange(n_ranges, *ends) if n_ranges > 1 else links.repartition(1)
+
+
 def _contracted(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct links that remain between different roots."""
     renamed = links
