@@ -79,10 +79,11 @@ class Scratch:
     """The intermediate tables of one step, which are removed when its ``with`` block ends.
 
     Whatever is to outlive the block must be written elsewhere, for instance by the plain ``materialize``.
+    With ``max_files``, no table is written by more tasks than that.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
+        self._spark, self._max_files = spark, max_files
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
@@ -96,7 +97,7 @@ class Scratch:
         """Compute ``rows`` once. The shuffle files behind them are freed as soon as the copy is safe."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"
         with _setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            rows.write.parquet(folder, compression="zstd")
+            (rows.coalesce(self._max_files) if self._max_files else rows).write.parquet(folder, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(folder)
 
 
