@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.llm.documents import unpacked, whole_row
-from zonetally.llm.expressions import ascii_lower, or_empty
+from zonetally.llm.expressions import ascii_lower, bound, or_empty
 from zonetally.runtime import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,9 +43,12 @@ class UrlModel:
     intercept: float = 0.0
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        buckets = F.array_distinct(F.transform(_terms(host, path), lambda term: F.pmod(F.hash(term), len(self.weights))))
-        margin = F.aggregate(buckets, F.lit(self.intercept), lambda total, bucket: total + weights[bucket])
+        terms = _terms(host, path)
+        buckets = F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), len(self.weights))))
+        margin = bound(
+            F.from_json(F.lit(json.dumps(self.weights)), "array<double>"),
+            lambda weights: F.aggregate(buckets, F.lit(self.intercept), lambda total, bucket: total + weights[bucket]),
+        )
         return 1 / (1 + F.exp(-margin))
 
 
