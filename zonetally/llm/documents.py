@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.operators.joins import join_on
-from zonetally.runtime import estimated_bytes
+from zonetally.runtime import Scratch, estimated_bytes
 from zonetally.sources.tables import load_table
 
 # An id may be null or occur twice, so a verdict names its document by id and by a hash of the text.
@@ -14,6 +14,7 @@ KEY = ("doc_id", "digest")
 
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_PER_ROW_GROUP = 128 << 20
+_BYTES_PER_SCRATCH_FILE = 16 << 20
 
 
 def load_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -25,6 +26,13 @@ def load_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return rows.repartition(n_tasks) if n_row_groups < n_tasks else rows
 
 
+def scratch_for(rows: DataFrame) -> Scratch:
+    """Room for tables derived from ``rows``, in as many files as their size calls for, however they are shuffled."""
+    spark = rows.sparkSession
+    n_files = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_SCRATCH_FILE)
+    return Scratch(spark, max_files=min(n_files, 2**31 - 1))
+
+
 def digest() -> Column:
     return F.xxhash64("text").alias("digest")
 

@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.documents import KEY, keyed, unpacked, whole_row
+from zonetally.llm.documents import KEY, keyed, scratch_for, unpacked, whole_row
 from zonetally.llm.expressions import spaced_words
 from zonetally.llm.prefix_sums import PrefixSums
 from zonetally.operators.joins import salted_join
@@ -60,7 +60,7 @@ class Mixture:
 
 def leaf_budgets(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The plan behind ``mix``: per ``domain``, ``lang`` and ``source``, the tokens ``available`` and the ``budget``."""
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_for(docs) as scratch:
         leaves = _budgeted_leaves(_described(docs, mixture), mixture, scratch)
         names = ("path[0] AS domain", "path[1] AS lang", "path[2] AS source")
         return materialize(leaves.selectExpr(*names, "available", "budget"))
@@ -88,7 +88,7 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     described = _described(docs, mixture)
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_for(docs) as scratch:
         outline = scratch.materialize(described.drop("row"))
         leaves = _budgeted_leaves(outline, mixture, scratch)
         epochs = scratch.materialize(
