@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetally.llm.documents import KEY, keyed
+from zonetally.llm.documents import KEY, keyed, scratch_for
 from zonetally.llm.expressions import bound, or_empty, spaced_words
 from zonetally.operators.joins import salted_join
-from zonetally.runtime import Scratch, materialize
+from zonetally.runtime import materialize
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -40,11 +40,14 @@ class Divergence:
 
 @dataclass(frozen=True)
 class QualityRules:
+    """A language's common words are the most frequent among its short ones: articles, prepositions and the like."""
+
     min_words: int = 20
     max_repeat_percent: int = 30
     n_common_words: int = 24
-    characters: Divergence = Divergence(max_distance=0.2, min_count=100, slack=2.0)
-    words: Divergence = Divergence(max_distance=0.4, min_count=50, slack=4.0)
+    max_common_word_length: int = 5
+    characters: Divergence = Divergence(max_distance=0.2, min_count=200, slack=12.0)
+    words: Divergence = Divergence(max_distance=0.3, min_count=30, slack=3.0)
 
 
 def assess_quality(docs: DataFrame, trusted: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -60,30 +63,20 @@ def assess_quality(docs: DataFrame, trusted: DataFrame | None = None, rules: Qua
     - ``word_distance``, likewise for each of the language's commonest words and all others together;
     - ``kept``: not ``base_failed``, and neither distance exceeded.
 
-    A language's shares are the mean shares of its texts that pass the base rules, and null is a language like
+    A language's shares are the mean shares of its texts that pass these rules, and null is a language like
     any other. Distances are null, and reject nothing, for a language without such texts and for an empty
     histogram. A null text is an empty one and fails. Repeated rows each count and get the same verdict.
     No rows give no rows. Other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        common = scratch.materialize(_common_words(docs if trusted is None else trusted, rules.n_common_words))
+    with scratch_for(docs) as scratch:
+        common = scratch.materialize(_common_words(docs if trusted is None else trusted, rules))
         profiles = scratch.materialize(_profiles(docs, common, rules))
         examples = profiles if trusted is None else scratch.materialize(_profiles(trusted, common, rules))
-        languages = examples.where("NOT base_failed").groupBy("lang").agg(
-            _mean_shares("characters", "n_chars", len(_MARKED_CLASSES) + 3).alias("usual_characters"),
-            _mean_shares("words", "n_words", rules.n_common_words + 1).alias("usual_words"),
-        )
-        compared = salted_join(profiles, scratch.materialize(languages), ["lang"], "left", null_safe=True).withColumns(
-            {
-                "character_distance": jensen_shannon(F.col("characters"), F.col("n_chars"), F.col("usual_characters")),
-                "word_distance": jensen_shannon(F.col("words"), F.col("n_words"), F.col("usual_words")),
-            }
-        )
-        odd_characters = rules.characters.exceeded(F.col("character_distance"), F.col("n_chars"))
-        odd_words = rules.words.exceeded(F.col("word_distance"), F.col("n_words"))
-        kept = ~(F.col("base_failed") | odd_characters | odd_words)
-        verdicts = ("base_failed", kept.alias("kept"), "character_distance", "word_distance")
-        return materialize(compared.select(*KEY, *BASE_MEASURES, *verdicts))
+        # Junk pulls a language's mean shares towards itself, so they are taken again from what the first ones keep.
+        rough = scratch.materialize(_usual_shares(examples.where("NOT base_failed"), rules))
+        usual = scratch.materialize(_usual_shares(_judged(examples, rough, rules).where("kept"), rules))
+        verdicts = ("base_failed", "kept", "character_distance", "word_distance")
+        return materialize(_judged(profiles, usual, rules).select(*KEY, *BASE_MEASURES, *verdicts))
 
 
 def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
@@ -97,12 +90,35 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.when(total > 0, F.sqrt(F.abs(divergence)))
 
 
-def _common_words(docs: DataFrame, n_words: int) -> DataFrame:
+def _usual_shares(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    def means(histogram: str, total: str, n_bins: int) -> Column:
+        return F.array(*(F.expr(f"avg(try_divide({histogram}[{number}], {total}))") for number in range(n_bins)))
+
+    return profiles.groupBy("lang").agg(
+        means("characters", "n_chars", len(_MARKED_CLASSES) + 3).alias("usual_characters"),
+        means("words", "n_words", rules.n_common_words + 1).alias("usual_words"),
+    )
+
+
+def _judged(profiles: DataFrame, usual: DataFrame, rules: QualityRules) -> DataFrame:
+    compared = salted_join(profiles, usual, ["lang"], "left", null_safe=True).withColumns(
+        {
+            "character_distance": jensen_shannon(F.col("characters"), F.col("n_chars"), F.col("usual_characters")),
+            "word_distance": jensen_shannon(F.col("words"), F.col("n_words"), F.col("usual_words")),
+        }
+    )
+    odd_characters = rules.characters.exceeded(F.col("character_distance"), F.col("n_chars"))
+    odd_words = rules.words.exceeded(F.col("word_distance"), F.col("n_words"))
+    return compared.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words))
+
+
+def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language, its ``common`` words from the most frequent on."""
-    counts = docs.select("lang", F.explode(spaced_words("text")).alias("word")).groupBy("lang", "word").count()
+    words = docs.select("lang", F.explode(spaced_words("text")).alias("word"))
+    counts = words.where(F.length("word") <= rules.max_common_word_length).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     # Spark applies the rank limit in every partition first, so no task gets a language's whole vocabulary.
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= n_words)
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= rules.n_common_words)
     return top.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(rank, word))).word AS common"))
 
 
@@ -176,7 +192,3 @@ def _repeated_words(words: Column) -> Column:
         return F.when(has_repeats, bound(bound(F.sort_array(runs), starts_of_repeats), covered)).otherwise(0)
 
     return bound(doubled(doubled(doubled(words, 1), 2), 4), count)
-
-
-def _mean_shares(histogram: str, total: str, n_bins: int) -> Column:
-    return F.array(*(F.expr(f"avg(try_divide({histogram}[{number}], {total}))") for number in range(n_bins)))
