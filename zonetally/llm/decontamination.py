@@ -89,9 +89,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFra
         prefixes = salted_join(in_windows, counts, ["shingle"], "left").groupBy("window_no").agg(rarest)
         probes = prefixes.select("rarest.*").where("count > 0").drop("count")
 
-        in_bounds = met(probes).withColumn("start", F.expr("place - offset")).where("start BETWEEN 0 AND size(words) - length")
+        placed = met(probes).withColumn("start", F.expr("place - offset"))
         candidates = scratch.materialize(
-            in_bounds.selectExpr(
+            placed.where("start BETWEEN 0 AND size(words) - length").selectExpr(
                 *KEY,
                 "bigint(size(words)) AS n_words",
                 "start",
@@ -99,24 +99,27 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFra
                 "concat_ws(' ', slice(words, start + 1, length)) AS passage",
             )
         )
-        found = scratch.materialize(salted_join(candidates, windows.select("passage", "window_no"), ["passage"]).drop("passage"))
+        verified = salted_join(candidates, windows.select("passage", "window_no"), ["passage"])
+        found = scratch.materialize(verified.drop("passage"))
         return materialize(join_on(_covered(found), _items(found, windows), KEY, "left", null_safe=True))
 
 
 def _words() -> Column:
-    spaced = F.translate(or_empty("text"), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
-    return F.array_remove(F.split(spaced, " "), "")
+    replaced, replacements = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(or_empty("text"), replaced, replacements), " "), "")
 
 
 def _windows(benchmark: DataFrame, n_words: int) -> DataFrame:
-    """Each distinct window as a ``passage``, with a ``window_no``, the ``width`` of its shingles and its ``item_ids``."""
+    """Each distinct window as a ``passage``, with a ``window_no``, its shingles' ``width`` and its ``item_ids``."""
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {n_words - 1}, 1))) AS start")
     windows = starts.groupBy(
         F.expr(f"concat_ws(' ', slice(words, start, {n_words})) AS passage"),
         F.expr(f"least(size(words), {min(n_words, _SHINGLE_WORDS)}) AS width"),
     )
-    return windows.agg(F.collect_set("item_id").alias("item_ids")).withColumn("window_no", F.monotonically_increasing_id())
+    return windows.agg(F.collect_set("item_id").alias("item_ids")).withColumn(
+        "window_no", F.monotonically_increasing_id()
+    )
 
 
 def _shingles(texts: DataFrame) -> DataFrame:

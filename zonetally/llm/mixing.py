@@ -97,7 +97,9 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
         quotas = materialize(epochs.join(_last_draws(outline, epochs, mixture, scratch), "path", "left"))
 
     in_prefix = F.coalesce(_draw(mixture) <= F.col("last_draw"), F.lit(False))
-    counted = salted_join(described, quotas, ["path"]).withColumn("copies", F.col("whole_epochs") + in_prefix.cast("int"))
+    counted = salted_join(described, quotas, ["path"]).withColumn(
+        "copies", F.col("whole_epochs") + in_prefix.cast("int")
+    )
     return counted.selectExpr("*", "explode(if(n_tokens > 0 AND copies > 0, sequence(0, copies - 1), NULL)) AS epoch")
 
 
@@ -117,7 +119,9 @@ def _budgeted_leaves(described: DataFrame, mixture: Mixture, scratch: Scratch) -
 
     nodes = scratch.materialize(
         leaves.selectExpr("path", "available", "posexplode(weights) AS (depth, weight)")
-        .groupBy("depth", "weight", F.expr("slice(path, 1, depth) AS parent"), F.expr("slice(path, 1, depth + 1) AS node"))
+        .groupBy(
+            "depth", "weight", F.expr("slice(path, 1, depth) AS parent"), F.expr("slice(path, 1, depth + 1) AS node")
+        )
         .agg((F.sum("available") * mixture.max_epochs).alias("capacity"))
         .withColumn("runs_out_at", F.expr("capacity / weight"))
     )

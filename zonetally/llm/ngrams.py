@@ -161,7 +161,11 @@ def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataF
         kept = np.flatnonzero(totals >= min_count)
         whole = np.array([0, len(kept)])
         return pa.table(
-            {"shard": rows["shard"][:1], "ngrams": packed(ngrams[starts[kept]], whole), "counts": packed(totals[kept], whole)}
+            {
+                "shard": rows["shard"][:1],
+                "ngrams": packed(ngrams[starts[kept]], whole),
+                "counts": packed(totals[kept], whole),
+            }
         )
 
     return exploded.groupBy("shard").applyInArrow(add_up, _TABLE).repartitionById(n_shards, "shard")

@@ -50,7 +50,9 @@ class QualityRules:
     words: Divergence = Divergence(max_distance=0.3, min_count=30, slack=3.0)
 
 
-def assess_quality(docs: DataFrame, trusted: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, trusted: DataFrame | None = None, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Measure every whole text and compare it with the texts of its ``lang`` in ``trusted``, by default in ``docs``.
 
     Words lie between ASCII white space. Per row come ``doc_id``, ``digest`` and:
@@ -143,10 +145,11 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
         _word_histogram(F.col("words"), F.col("common"), rules.n_common_words).alias("words"),
     )
     classes = [f"class_{number}" for number in range(len(_MARKED_CLASSES))]
+    bins = ["n_chars - word_chars", "word_chars - n_marked", *classes, " - ".join(["n_marked", *classes])]
     return measured.selectExpr(
         "*",
         f"{classes[_MARKED_CLASSES.index(_SYMBOLS)]} AS n_symbols",
-        f"array(n_chars - word_chars, word_chars - n_marked, {', '.join(classes)}, n_marked - {' - '.join(classes)}) AS characters",
+        f"array({', '.join(bins)}) AS characters",
         f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed",
     ).drop("n_marked", *classes)
 
@@ -172,18 +175,22 @@ def _repeated_words(words: Column) -> Column:
     def doubled(runs: Column, length: int) -> Column:
         def pair_up(runs: Column) -> Column:
             n_pairs = F.greatest(F.size(runs) - length, F.lit(0))
-            return F.zip_with(F.slice(runs, 1, n_pairs), F.slice(runs, 1 + length, n_pairs), lambda a, b: F.xxhash64(a, b))
+            return F.zip_with(
+                F.slice(runs, 1, n_pairs), F.slice(runs, 1 + length, n_pairs), lambda a, b: F.xxhash64(a, b)
+            )
 
         return bound(runs, pair_up)
 
     def starts_of_repeats(by_hash: Column) -> Column:
         def has_twin(run: Column, place: Column) -> Column:
-            return (run["hash"] == F.get(by_hash, place - 1)["hash"]) | (run["hash"] == F.get(by_hash, place + 1)["hash"])
+            return run["hash"].isin(F.get(by_hash, place - 1)["hash"], F.get(by_hash, place + 1)["hash"])
 
         return F.sort_array(F.filter(by_hash, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_REPEAT_WINDOW)))
+        fresh = F.transform(
+            starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_REPEAT_WINDOW))
+        )
         return F.aggregate(fresh, F.lit(0), lambda total, n_fresh: total + n_fresh)
 
     def count(hashes: Column) -> Column:

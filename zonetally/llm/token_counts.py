@@ -54,10 +54,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """Per ``context_limit``: ``tokens_kept``, ``tokens_lost`` and ``docs_cut``. All are 0 for an empty corpus."""
 
     def at(limit: int) -> str:
-        docs_cut, tokens = (f"coalesce(max(if(n_tokens > {limit}, {what}_at_least, 0)), 0)" for what in ("docs", "tokens"))
-        lost = f"({tokens} - {limit}L * {docs_cut})"
+        cut, tokens = (f"coalesce(max(if(n_tokens > {limit}, {what}_at_least, 0)), 0)" for what in ("docs", "tokens"))
+        lost = f"({tokens} - {limit}L * {cut})"
         kept = f"coalesce(max(tokens_at_least), 0) - {lost}"
-        return f"struct({limit}L AS context_limit, {kept} AS tokens_kept, {lost} AS tokens_lost, {docs_cut} AS docs_cut)"
+        return f"struct({limit}L AS context_limit, {kept} AS tokens_kept, {lost} AS tokens_lost, {cut} AS docs_cut)"
 
     if not limits or min(limits) < 0:
         raise ValueError("give at least one limit, and no negative one")

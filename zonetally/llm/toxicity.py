@@ -70,7 +70,9 @@ class Dictionaries:
     def train(cls, texts: Spelled, is_toxic: np.ndarray) -> Dictionaries:
         toxic, ordinary = _support(texts.only(is_toxic)), _support(texts.only(~is_toxic))
         common = _common_words(texts).tobytes()
-        return cls(_marking_terms(toxic, ordinary).tobytes() + common, _marking_terms(ordinary, toxic).tobytes() + common)
+        return cls(
+            _marking_terms(toxic, ordinary).tobytes() + common, _marking_terms(ordinary, toxic).tobytes() + common
+        )
 
     def savings(self, texts: Spelled) -> tuple[np.ndarray, np.ndarray]:
         """By how many bytes the toxic dictionary beats the other on each window, and each text's number of windows."""
@@ -95,12 +97,16 @@ class ToxicityModel:
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         spelled, folds = Spelled.of(texts), np.arange(len(texts)) % _FOLDS
         unseen = [
-            Dictionaries.train(spelled.only(folds != fold), is_toxic[folds != fold]).savings(spelled.only(folds == fold))
+            Dictionaries.train(spelled.only(folds != fold), is_toxic[folds != fold]).savings(
+                spelled.only(folds == fold)
+            )
             for fold in range(_FOLDS)
         ]
         savings, n_windows = map(np.concatenate, zip(*unseen))
         labels = is_toxic[np.argsort(folds, kind="stable")]
-        fits = {threshold: _logistic_fit(_features(savings >= threshold, n_windows), labels) for threshold in _THRESHOLDS}
+        fits = {
+            threshold: _logistic_fit(_features(savings >= threshold, n_windows), labels) for threshold in _THRESHOLDS
+        }
         threshold = min(fits, key=fits.get)
         return cls(Dictionaries.train(spelled, is_toxic), threshold, fits[threshold][1])
 

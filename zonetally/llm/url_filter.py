@@ -67,7 +67,9 @@ def train_url_model(
         if n_blocked in (0, n_rows):
             return UrlModel(intercept=math.log((n_blocked + 1) / (n_rows - n_blocked + 1)))
         terms = sample.select("label", _terms(*host_and_path("url")).alias("terms"))
-        features = HashingTF(numFeatures=n_buckets, binary=True, inputCol="terms", outputCol="features").transform(terms)
+        features = HashingTF(
+            numFeatures=n_buckets, binary=True, inputCol="terms", outputCol="features"
+        ).transform(terms)
         learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=40, tol=1e-4)
         fitted = learner.fit(scratch.materialize(features.drop("terms")))
     return UrlModel(tuple(fitted.coefficients.toArray().round(6).tolist()), fitted.intercept)
