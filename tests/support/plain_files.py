@@ -42,13 +42,31 @@ def estimates_file(years: Sequence[int], records: Sequence[Sequence[object]]) ->
     return text.getvalue().encode()
 
 
-def read_dbase(content: bytes, encoding: str) -> Iterator[tuple[int, dict]]:
+def dbase_fields(content: bytes) -> list[tuple[str, bytes, int]] | None:
+    """The lower-case name, type and width of each field; None if the file is cut short."""
     if len(content) < 32:
-        return
+        return None
     n_records, header_size, record_size = struct.unpack("<IHH", content[4:12])
     if len(content) < header_size + n_records * record_size:
+        return None
+    fields = (struct.unpack("<11sc4xB15x", content[at : at + 32]) for at in range(32, header_size - 32, 32))
+    return [(name.rstrip(b"\0").decode().lower(), kind, width) for name, kind, width in fields]
+
+
+def read_headers(content: bytes, encoding: str) -> Iterator[tuple]:
+    if (fields := dbase_fields(content)) is not None:
+        yield ([name for name, *_ in fields],)
+
+
+def read_fields(content: bytes, encoding: str) -> Iterator[tuple]:
+    for number, record in read_dbase(content, encoding):
+        yield number, [(name, _text(value)) for name, value in record.items()]
+
+
+def read_dbase(content: bytes, encoding: str) -> Iterator[tuple[int, dict]]:
+    if (fields := dbase_fields(content)) is None:
         return
-    fields = [struct.unpack("<11sc4xB15x", content[at : at + 32]) for at in range(32, header_size - 32, 32)]
+    n_records, header_size, record_size = struct.unpack("<IHH", content[4:12])
     for number in range(n_records):
         record = io.BytesIO(content[header_size + number * record_size :][:record_size])
         if record.read(1) == b"*":
@@ -56,7 +74,7 @@ def read_dbase(content: bytes, encoding: str) -> Iterator[tuple[int, dict]]:
         values = {}
         for name, kind, width in fields:
             text = record.read(width).decode(encoding).strip(" ") or None
-            values[name.rstrip(b"\0").decode().lower()] = _whole_number(text) if kind == b"N" else text
+            values[name] = _number(text) if kind == b"N" else text
         yield number + 1, values
 
 
@@ -88,7 +106,7 @@ def read_buildings(content: bytes, encoding: str) -> Iterator[tuple]:
         elif not _fits(units, 31):
             yield "bad_units", None, None, None, None
         else:
-            yield "ok", *map(_whole_number, (building, parcel, units)), record.get("building_type")
+            yield "ok", *map(_number, (building, parcel, units)), record.get("building_type")
 
 
 def read_estimates(content: bytes, encoding: str) -> Iterator[tuple]:
@@ -110,11 +128,12 @@ def _fits(text: str | None, bits: int) -> bool:
     return text is None or (re.fullmatch("[0-9]+", text) is not None and int(text) < 2**bits)
 
 
-def _whole_number(text: str | None) -> int | None:
+def _number(text: str | None) -> int | Decimal | None:
     try:
-        return None if text is None else int(Decimal(text))
+        number = Decimal(text or "")
     except InvalidOperation:
         return None
+    return int(number) if number == int(number) else number.normalize()
 
 
 def _measure(text: str) -> float | None:

@@ -11,9 +11,10 @@ _AS_WINDOWS_1252 = _DIFFERING_BYTES.decode("windows-1252", errors="replace")
 
 
 def number_label(number: str) -> str:
-    """A number as a label: 12.0 reads '12', and a long id gets no exponent."""
+    """A number as a label: 12.0 reads '12', 2.5 reads '2.5', and only one beyond 64-bit integers gets an exponent."""
     whole = f"try_cast({number} AS bigint)"
-    return f"if({number} = {whole}, string({whole}), string({number}))"
+    return f"""CASE WHEN {number} = {whole} THEN string({whole}) WHEN {whole} IS NULL THEN string({number})
+        ELSE format_number({number}, '0.{"#" * 20}') END"""
 
 
 def as_measure(text: str) -> str:
