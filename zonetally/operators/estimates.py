@@ -2,6 +2,7 @@
 
 Estimates are published *wide*, with a column per measure and year such as ``hhp2010``. Once staged
 they are *long*, with ``est_year`` and the five bare measures. The functions here take either.
+Staged files may repeat a block and year; the latest delivery then wins, so nobody is counted twice.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonetally.geography import InputError
+from zonetally.operators.merges import latest_measures
 from zonetally.sources.tables import MEASURES, require_columns
 
 POPULATED = "(hu > 0 OR gq > 0)"
@@ -26,9 +29,12 @@ def measure_columns(year: int) -> list[str]:
 
 
 def estimate_years(estimates: DataFrame) -> list[int]:
-    """The years that the estimates cover. Fails if one of them lacks a measure."""
+    """The years that the estimates cover. Fails if one of them lacks a measure or is not a four-digit year."""
     if _is_long(estimates):
-        found = estimates.select("est_year").where("est_year BETWEEN 1000 AND 9999").distinct().collect()
+        stray = estimates.where("(est_year BETWEEN 1000 AND 9999) IS NOT TRUE").select("est_year").first()
+        if stray:
+            raise InputError(f"the estimates have rows for {stray.est_year}, which is not a four-digit year")
+        found = estimates.select("est_year").distinct().collect()
     else:
         found = [match.groups() for match in map(_MEASURE_COLUMN.fullmatch, estimates.columns) if match]
     years = sorted({int(year) for (year,) in found})
@@ -38,21 +44,38 @@ def estimate_years(estimates: DataFrame) -> list[int]:
     return years
 
 
+def latest_complete_year(estimates: DataFrame, blocks: DataFrame, min_coverage: float) -> int | None:
+    """The last year in which long estimates have a row for at least this share of some distinct blocks."""
+    covered = listed_blocks(estimates, blocks).groupBy("est_year").count()
+    return covered.where(F.col("count") >= min_coverage * blocks.count()).agg(F.max("est_year")).first()[0]
+
+
 def only_years(estimates: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The estimates of some years, as wide or as long as they came."""
+    """The estimates of some years, as wide or as long as they came, with one row per block and year.
+
+    Fails if a year is missing, or if a block repeats and no delivery says which row is the later.
+    """
     columns = _require_measures(estimates, years)
+    block_columns = _block_columns(estimates)
     if _is_long(estimates):
-        estimates = estimates.where(f"est_year IN ({', '.join(f'{year:d}' for year in years)})")
-    return estimates.selectExpr(*_block_columns(estimates), *columns)
+        estimates = estimates.where(F.col("est_year").isin(list(years)))
+        if {"received_at", "delivery_id"} <= set(estimates.columns):
+            described = (F.max(column).alias(column) for column in block_columns[1:])
+            estimates = estimates.groupBy("geoid10", "est_year").agg(*latest_measures(), *described)
+        _require_single_rows(estimates, years)
+    return estimates.selectExpr(*block_columns, *columns)
 
 
-def select_year(estimates: DataFrame, year: int, keep: Sequence[str] | None = None) -> DataFrame:
-    """One year's five measures, beside the block's ids or the ``keep`` columns."""
-    keep = keep or _block_columns(estimates)
-    _require_measures(estimates, [year])
-    if _is_long(estimates):
-        return estimates.where(f"est_year = {year:d}").selectExpr(*keep, *MEASURES)
-    return estimates.selectExpr(*keep, *(f"{measure}{year} AS {measure}" for measure in MEASURES))
+def select_year(estimates: DataFrame, year: int) -> DataFrame:
+    """One year's five measures beside the block's ids. Fails like ``only_years``."""
+    return year_measures(only_years(estimates, [year]), year, _block_columns(estimates))
+
+
+def year_measures(rows: DataFrame, year: int, keep: Sequence[str]) -> DataFrame:
+    """One year's five measures and the ``keep`` columns of any rows that carry wide or long estimates."""
+    if _is_long(rows):
+        return rows.where(f"est_year = {year:d}").selectExpr(*keep, *MEASURES)
+    return rows.selectExpr(*keep, *(f"{measure}{year} AS {measure}" for measure in MEASURES))
 
 
 def stack_years(estimates: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
@@ -90,6 +113,14 @@ def _require_measures(estimates: DataFrame, years: Sequence[int]) -> list[str]:
     return columns
 
 
+def _require_single_rows(estimates: DataFrame, years: Sequence[int]) -> None:
+    most_rows = dict(estimates.groupBy("geoid10", "est_year").count().groupBy("est_year").max("count").collect())
+    if missing := [column for year in years if year not in most_rows for column in measure_columns(year)]:
+        raise InputError(f"missing in the estimates: {', '.join(missing)}")
+    if repeated := [str(year) for year in years if most_rows[year] > 1]:
+        raise InputError(f"the estimates have several rows for one block in {', '.join(repeated)}")
+
+
 def _block_columns(estimates: DataFrame) -> list[str]:
     require_columns(estimates, ["geoid10"], "the estimates")
     present = {column.lower() for column in estimates.columns}

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.text import number_label
-from zonetally.geography import NOT_AVAILABLE, Geography
+from zonetally.geography import NOT_AVAILABLE, Geography, InputError
 from zonetally.sources.tables import require_columns
 
-# What pick sheets, and review files once they are staged, call each label.
-_PICK_SHEET_COLUMNS = {"county": "bcounty", "zone": "bsecfield", "zone2": "bsecfield2"}
-_STAGED_COLUMNS = {"county": "county", "zone": "zone1", "zone2": "zone2"}
+# What pick sheets, and pick files once they are staged, call the county and the two zones.
+_PICK_SHEET_COLUMNS = ("bcounty", "bsecfield", "bsecfield2")
+_STAGED_PICK_COLUMNS = ("county", "zone1", "zone2")
 
 
 def as_labels(table: DataFrame, sources: Mapping[str, str], what: str) -> list[Column]:
@@ -26,10 +26,21 @@ def as_labels(table: DataFrame, sources: Mapping[str, str], what: str) -> list[C
     ]
 
 
+def with_named_fields(parcels: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make columns of the ``other_fields`` that staging kept, as far as they are named. Fails on an unknown one."""
+    columns = {column.lower() for column in parcels.columns}
+    for name in (name.lower() for name in names if name.lower() not in columns):
+        if "other_fields" not in columns or parcels.where(F.map_contains_key("other_fields", name)).isEmpty():
+            raise InputError(f"missing in the parcels: {name}")
+        parcels = parcels.withColumn(name, F.col("other_fields")[name])
+    return parcels
+
+
 def labelled_parcels(parcels: DataFrame, geography: Geography, keep: str = "parcel_id") -> DataFrame:
     """The parcel rows that count for a geography: those with a block and, if it is scoped, a flag."""
     flag = ["in_scope"] if geography.scoped else []
     require_columns(parcels, [keep, "geoid10", *flag], "the parcels")
+    parcels = with_named_fields(parcels, geography.label_sources.values())
     counted = parcels.where("geoid10 IS NOT NULL")
     if geography.scoped:
         counted = counted.where("in_scope = 1")
@@ -41,44 +52,80 @@ def lookups_for(centroid_lookups: DataFrame, worklist: str) -> DataFrame:
     return centroid_lookups.where(F.col("worklist") == worklist)
 
 
+def delivered_lookup(centroids: DataFrame, geography: Geography) -> DataFrame:
+    """Staged centroid files as a lookup with the geography's own label columns.
+
+    Only the files that have all of its zone fields serve it. Of a block's records in them, the last wins.
+    """
+    county, *zones = (source.lower() for source in geography.label_sources.values())
+    serving = centroids.where(F.size(F.array_except(F.lit(zones), F.map_keys("other_fields"))) == 0)
+    labels = F.struct(*(F.col("other_fields")[name].alias(name) for name in dict.fromkeys([county, *zones])))
+    last = F.max_by(labels, F.struct("received_at", "delivery_id", "record_no"))
+    return serving.groupBy("geoid10").agg(last.alias("labels")).select("geoid10", "labels.*")
+
+
+def merged_lookup(lookup: DataFrame | None, delivered: DataFrame) -> DataFrame:
+    """A lookup in which the rows of ``delivered_lookup`` replace those of their blocks."""
+    if lookup is None:
+        return delivered
+    labels = as_labels(lookup, {name: name for name in delivered.columns[1:]}, "the centroid lookup")
+    return lookup.select("geoid10", *labels).distinct().join(delivered, "geoid10", "left_anti").union(delivered)
+
+
 def centroid_labels(lookup: DataFrame, geography: Geography) -> DataFrame:
     """A lookup as one row per block, with labels ``c_county``, ``c_zone`` and maybe ``c_zone2``.
 
-    ``lookup`` has the parcels' label columns or is a staged review file. Should a block's rows
+    ``lookup`` has the parcels' label columns or holds staged centroid files. Should a block's rows
     disagree, the greatest wins, so a lookup can never multiply people.
     """
-    columns = _STAGED_COLUMNS if _is_staged(lookup) else geography.label_sources
-    sources = {f"c_{label}": columns[label] for label in geography.labels}
     require_columns(lookup, ["geoid10"], "the centroid lookup")
+    if "other_fields" in lookup.columns:
+        lookup = delivered_lookup(lookup, geography)
+    sources = {f"c_{label}": source for label, source in geography.label_sources.items()}
     labels = F.struct(*as_labels(lookup, sources, "the centroid lookup"))
     return lookup.groupBy("geoid10").agg(F.max(labels).alias("labels")).select("geoid10", "labels.*")
 
 
-def accepted_picks(picks: DataFrame, geography: Geography) -> DataFrame:
-    """The distinct pieces that analysts chose, by block and keys.
+def incomplete_lookups(lookup: DataFrame, geography: Geography) -> DataFrame:
+    """The ``centroid_labels`` without a county or a zone."""
+    return centroid_labels(lookup, geography).where("c_county IS NULL OR c_zone IS NULL")
+
 
-    ``picks`` is a filled-in worklist or a pick sheet, in which ``gqyes`` 1 marks a choice, or a
-    staged review file, which holds only choices. A ``geog`` column tells geographies apart.
+def sheet_rows(picks: DataFrame, keys: Sequence[str], mode: int | None = None) -> DataFrame:
+    """The rows of some picks that are meant for pieces with these keys and, if they name one, this ``mode``."""
+    if "n_keys" in picks.columns:
+        return picks.where(F.col("n_keys") == len(keys))
+    return picks.where(F.col("geog") == mode) if mode and "geog" in picks.columns else picks
+
+
+def chosen_pieces(picks: DataFrame, keys: Sequence[str], mode: int | None = None) -> DataFrame:
+    """The distinct pieces that analysts chose, by block and ``keys``.
+
+    ``picks`` is a filled-in worklist or a pick sheet, in which ``gqyes`` 1 marks a choice, or holds
+    staged pick files, which have only choices.
     """
-    keys = dict(zip(geography.labels, geography.keys))
-    if _is_staged(picks):
-        chosen, columns = picks, _STAGED_COLUMNS
-    else:
+    chosen, columns = sheet_rows(picks, keys, mode), _STAGED_PICK_COLUMNS
+    if "n_keys" not in picks.columns:
         require_columns(picks, ["geoid10", "gqyes"], "the group-quarters picks")
-        chosen = picks.where("try_cast(gqyes AS double) = 1")
-        columns = keys if "zone_key" in picks.columns else _PICK_SHEET_COLUMNS
-    if "geog" in picks.columns:
-        chosen = chosen.where(f"geog = {geography.mode}")
-    sources = {key: columns[label] for label, key in keys.items()}
+        chosen = chosen.where("try_cast(gqyes AS double) = 1")
+        columns = keys if keys[0] in picks.columns else _PICK_SHEET_COLUMNS
+    sources = {key: key for key in keys} | dict(zip(keys, columns))
     return chosen.select("geoid10", *as_labels(picks, sources, "the group-quarters picks")).distinct()
 
 
+def accepted_picks(picks: DataFrame, geography: Geography) -> DataFrame:
+    """The ``chosen_pieces`` of a geography."""
+    return chosen_pieces(picks, geography.keys, geography.mode)
+
+
+def corrected_picks(accepted: DataFrame, sheet: DataFrame, keys: Sequence[str], mode: int | None = None) -> DataFrame:
+    """Earlier ``chosen_pieces`` after a sheet that replaces all picks of the blocks it names."""
+    named = sheet_rows(sheet, keys, mode).select("geoid10").distinct()
+    return accepted.join(named, "geoid10", "left_anti").unionByName(chosen_pieces(sheet, keys, mode))
+
+
 def with_keys(rows: DataFrame, geography: Geography) -> DataFrame:
     """Set the shown keys from the raw labels as they now stand."""
     missing = f"'{NOT_AVAILABLE}'" if geography.fills_missing else "NULL"
     shown = {key: F.expr(f"coalesce({label}, {missing})") for key, label in zip(geography.keys, geography.labels)}
     return rows.withColumns(shown)
-
-
-def _is_staged(answers: DataFrame) -> bool:
-    return set(_STAGED_COLUMNS.values()) <= set(answers.columns)

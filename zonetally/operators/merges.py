@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.operators.joins import hot_keys, join_on, salted_join
@@ -20,7 +20,7 @@ INVENTORY_COLUMNS = ("building_id", "parcel_id", "residential_units")
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. An aggregate and not a window, so hot keys shrink before the shuffle."""
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join([*order, *others])})) AS latest"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*order, *others), F.struct(*order)).alias("latest"))
     return latest.select(*keys, "latest.*").select(*rows.columns)
 
 
@@ -65,9 +65,8 @@ def latest_parcel_records(records: DataFrame) -> DataFrame:
 def retagged_parcels(parcels: DataFrame, records: DataFrame) -> DataFrame:
     """The parcels after ``latest_parcel_records``, each of which replaces all rows of its parcel."""
     untouched = salted_join(parcels, records.select("parcel_id"), ["parcel_id"], "left_anti")
-    return untouched.selectExpr("*", "bigint(NULL) AS delivery_id").union(
-        records.select(*parcels.columns, "delivery_id")
-    )
+    delivered = records.select(*parcels.columns, "delivery_id", "other_fields")
+    return untouched.unionByName(delivered, allowMissingColumns=True)
 
 
 def distinct_revisions(delivered: DataFrame) -> DataFrame:
@@ -76,15 +75,17 @@ def distinct_revisions(delivered: DataFrame) -> DataFrame:
     return per_file.agg(*(F.expr(f"max({measure}) AS {measure}") for measure in MEASURES))
 
 
+def latest_measures(prefix: str = "") -> list[Column]:
+    """Aggregates that settle each delivered measure: the latest that is not null, and within a file the largest."""
+    return [
+        F.expr(f"max_by({name}, if({name} IS NULL, NULL, struct(received_at, delivery_id, {name}))) AS {prefix}{name}")
+        for name in MEASURES
+    ]
+
+
 def revised_estimates(yearly: DataFrame, revisions: DataFrame) -> DataFrame:
     """Long estimates after ``distinct_revisions``. Each measure takes its latest value that is not null."""
-    latest = revisions.groupBy("geoid10", "est_year").agg(
-        *(
-            F.expr(f"max_by({name}, if({name} IS NULL, NULL, struct(received_at, delivery_id))) AS new_{name}")
-            for name in MEASURES
-        ),
-        F.expr("count(*) AS n_deliveries"),
-    )
+    latest = revisions.groupBy("geoid10", "est_year").agg(*latest_measures("new_"), F.expr("count(*) AS n_deliveries"))
     return yearly.join(latest, ["geoid10", "est_year"], "full").selectExpr(
         "geoid10",
         "est_year",

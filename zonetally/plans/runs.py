@@ -19,7 +19,7 @@ from zonetally.operators.allocation import (
     published_columns,
     weigh_blocks,
 )
-from zonetally.operators.estimates import estimate_years, only_years, populated_blocks, select_year, stack_years
+from zonetally.operators.estimates import estimate_years, only_years, populated_blocks, stack_years, year_measures
 from zonetally.operators.reconciliation import county_balance
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
@@ -131,7 +131,7 @@ def _publish_years(weighed: DataFrame, geography: Geography, publications: Seque
     keep = ["geoid10", *geography.keys, *geography.labels, "n_pieces", "hh_ratio", "picked"]
 
     def rows(publication: Publication) -> DataFrame:
-        allocation = apportion(populated_blocks(select_year(weighed, publication.year, keep)))
+        allocation = apportion(populated_blocks(year_measures(weighed, publication.year, keep)))
         return publication.stamped(allocation.select(published_columns(geography)))
 
     write_all({publication.allocation: rows(publication) for publication in publications})

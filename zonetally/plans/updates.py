@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetally.geography import CENSUS_YEAR, JURISDICTIONS, LATEST_YEAR, Run
+from zonetally.geography import CENSUS_YEAR, JURISDICTIONS, Run
 from zonetally.operators import merges
 from zonetally.operators.allocation import AllocationInputs, allocate, published_columns
-from zonetally.operators.estimates import listed_blocks
+from zonetally.operators.estimates import estimate_years, latest_complete_year, listed_blocks
 from zonetally.operators.joins import salted_join
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_files, load_inputs
@@ -19,6 +19,9 @@ from zonetally.runtime import materialize, new_folder, run_together
 from zonetally.sources.projects import Publication
 from zonetally.sources.tables import load_table
 
+# A year is complete once this share of the blocks is delivered; a few records always end in quarantine.
+COMPLETE_YEAR_COVERAGE = 0.99
+
 
 def reallocate(inputs: AllocationInputs, changes: DataFrame, run: Run, out_dir: str) -> DataFrame:
     """Redo the blocks of a published run that building changes touch; return the pieces whose share moved.
@@ -56,7 +59,8 @@ def upsert_parcel_deliveries(
 ) -> DataFrame:
     """Merge the delivered parcel files into the staged parcels, so that each parcel's latest tagging wins."""
     table = ParcelTable(spark, f"{out_dir or new_folder(spark, 'current')}/parcels")
-    return _catch_up(table, load_table(spark, data_dir, "parcels"), load_files(spark, data_dir, "parcels"), n_batches)
+    parcels, files = load_table(spark, data_dir, "parcels"), load_files(spark, data_dir, "parcels")
+    return _catch_up(table, parcels, files, n_batches).drop("other_fields")
 
 
 def merge_estimate_revisions(
@@ -81,17 +85,25 @@ def reallocate_changed_blocks(
 
 
 def allocate_current_inputs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = LATEST_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """From raw deliveries to a result: update parcels, buildings and estimates, then allocate to jurisdictions."""
+    """From raw deliveries to a result: update parcels, buildings and estimates, then allocate to jurisdictions.
+
+    Unless a ``year`` is given, it is the latest one that covers ``COMPLETE_YEAR_COVERAGE`` of the published
+    blocks. A year that has arrived for only some counties waits for the others.
+    """
     out_dir = out_dir or new_folder(spark, "current")
     updates = (merge_estimate_revisions, upsert_parcel_deliveries, merge_building_changes)
     estimates, parcels, buildings = run_together(
         spark, [partial(update, spark, data_dir, out_dir, n_batches=1) for update in updates]
     )
     inputs = load_inputs(spark, data_dir)
-    named = estimates.join(inputs.estimates.select("geoid10", "countyname"), "geoid10", "left")
-    current = replace(inputs, estimates=named, parcels=materialize(parcels), buildings=buildings)
+    current = replace(inputs, parcels=materialize(parcels), buildings=buildings)
+    named = materialize(estimates.join(inputs.estimates.select("geoid10", "countyname"), "geoid10", "left"))
+    if year := year or latest_complete_year(named, inputs.estimates, COMPLETE_YEAR_COVERAGE):
+        current = replace(current, estimates=named)
+    else:
+        year = estimate_years(inputs.estimates)[-1]
     return run_allocation(current, Run(JURISDICTIONS.name, JURISDICTIONS, year), out_dir)
 
 

@@ -43,9 +43,14 @@ FROM (FROM {yearly_estimates(ALL_YEARS)} UNION ALL BY NAME
     SELECT e.*, received_at FROM delivered_estimates e JOIN deliveries USING (delivery_id))
 GROUP BY geoid10, est_year"""
 
+_LATEST_COMPLETE_YEAR = f"""(
+SELECT max(est_year) FROM (
+    SELECT est_year FROM ({MERGE_ESTIMATE_REVISIONS_SQL}) SEMI JOIN block_estimates USING (geoid10)
+    GROUP BY est_year HAVING count(*) >= 0.99 * (SELECT count(*) FROM block_estimates)))"""
+
 _FROM_CURRENT_INPUTS = allocation(
     1,
-    estimates=f"(FROM ({MERGE_ESTIMATE_REVISIONS_SQL}) WHERE est_year = 2017)",
+    estimates=f"(FROM ({MERGE_ESTIMATE_REVISIONS_SQL}) WHERE est_year = {_LATEST_COMPLETE_YEAR})",
     parcels=f"({UPSERT_PARCEL_DELIVERIES_SQL})",
     buildings=f"({MERGE_BUILDING_CHANGES_SQL})",
 )

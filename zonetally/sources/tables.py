@@ -17,6 +17,10 @@ MEASURES = ("pop", "hhp", "gq", "hu", "ohu")
 
 _LABELS = "cntyname string, juris string, anxcity string, add_remove string, code string, cityid double"
 _RINGS = "rings array<array<struct<x: double, y: double>>>"
+_DELIVERY = (
+    "delivery_id bigint, kind string, file_name string, text_encoding string,"
+    " received_at timestamp_ntz, file_bytes binary"
+)
 
 # Block estimates also have five measure columns per year, such as hhp2010; see operators.estimates.
 SCHEMAS = {
@@ -42,10 +46,8 @@ SCHEMAS = {
         "change_id bigint, building_id bigint, change_type string, parcel_id bigint,"
         " residential_units int, changed_at timestamp_ntz, received_at timestamp_ntz"
     ),
-    "deliveries": (
-        "delivery_id bigint, kind string, file_name string, text_encoding string,"
-        " received_at timestamp_ntz, file_bytes binary"
-    ),
+    "deliveries": _DELIVERY,
+    "aoi_deliveries": f"{_DELIVERY}, project string, geog int",
     "run_settings": "run_id bigint, project string, geog int, data_year string",
 }
 
