@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, table
-from zonetally.runtime import materialize, shared_folder
+from zonetally.runtime import Scratch, materialize, shared_folder
 from zonetally.sources.outputs import BatchedOutput, Output
 from zonetally.sources.projects import project_folder
 
@@ -38,14 +39,14 @@ def test_batches_count_once_and_snapshots_change_nothing(spark, out_dir):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     schema = "key string, n bigint"
-    counts = BatchedOutput(spark, out_dir, schema, total, snapshot_every=2)
+    counts = BatchedOutput(spark, out_dir, schema, total, fan_in=2)
     assert counts.read().count() == 0
-    for batch in (0, 1, 1, 2, 2, 3):
+    for batch in (0, 1, 1, 2, 2, 3, 4, 5, 6, 7):
         counts.add(table(spark, schema, [("all", 10**batch), (f"only {batch}", 1)]), batch)
     everything = table(spark, "key string", [("all",)])
-    assert [counts.read(before, everything).first().n for before in (1, 2, 3, None)] == [1, 11, 111, 1111]
+    assert [counts.read(before, everything).first().n for before in (1, 2, 4, None)] == [1, 11, 1111, 11111111]
     folders_read = {Path(file).parents[1].name for file in counts.read().inputFiles()}
-    assert folders_read == {"snapshot-000000002", "batch-000000003"}
+    assert folders_read == {"batch-000000000", "snapshot-000000004", "snapshot-000000006", "batch-000000007"}
 
 
 def test_every_project_name_gets_its_own_folder_inside_the_output():
@@ -60,6 +61,14 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_go_when_their_step_ends(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.materialize(spark.range(3).repartition(2))
+        files, result = step.inputFiles(), materialize(step)
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert result.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

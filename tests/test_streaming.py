@@ -9,12 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.expectations import SQL, Tables
-from tests.support.rows import assert_same_rows
+from tests.support.hamlet import START, hamlet, write_tables
+from tests.support.plain_files import estimates_file
+from tests.support.rows import assert_same_rows, table
 from zonetally import load_inputs
+from zonetally.catalog import jobs
 from zonetally.geography import CROSSED_ZONES, JURISDICTIONS
 from zonetally.operators.estimates import stack_years
 from zonetally.plans.tagging import REGIONAL_LAYERS
-from zonetally.sources.tables import load_table, load_tables
+from zonetally.sources import outputs
+from zonetally.sources.tables import SCHEMAS, load_table, load_tables
 from zonetally.streaming.gq_progress import GqReviewProgress
 from zonetally.streaming.job import landing_stream
 from zonetally.streaming.new_units import MonthlyNewUnits
@@ -32,9 +36,9 @@ def tables(hamlet_data):
 def survives(spark, hamlet_data, tables, tmp_path):
     """Feeds a table's later half first, crashes once that is written, resumes with the rest and checks the result."""
 
-    def run(new_job, table, expected, repeats=True):
-        rows = pq.read_table(Path(hamlet_data, f"{table}.parquet"))
-        half = rows.num_rows * 4 // 5 if table == "deliveries" else rows.num_rows // 2
+    def run(new_job, feed, expected, repeats=True):
+        rows = pq.read_table(Path(hamlet_data, f"{feed}.parquet"))
+        half = rows.num_rows * 3 // 4 if feed == "deliveries" else rows.num_rows // 2
         landing = tmp_path / "landing"
         landing.mkdir()
         pq.write_table(rows[half:], landing / "first.parquet")
@@ -48,11 +52,11 @@ def survives(spark, hamlet_data, tables, tmp_path):
 
         doomed.handle = handle_then_crash
         with pytest.raises(StreamingQueryException, match="power cut"):
-            doomed.catch_up(landing_stream(spark, str(landing), table, 1))
+            doomed.catch_up(landing_stream(spark, str(landing), feed, 1))
 
         pq.write_table(rows if repeats else rows[:half], landing / "second.parquet")
         resumed = new_job()
-        assert_same_rows(resumed.catch_up(landing_stream(spark, str(landing), table, 1)), tables.rows(SQL[expected]))
+        assert_same_rows(resumed.catch_up(landing_stream(spark, str(landing), feed, 1)), tables.rows(SQL[expected]))
         return resumed
 
     return run
@@ -90,3 +94,51 @@ def test_zone_population(spark, hamlet_data, out_dir, survives):
     assert new_job().result().where(emptied).count() == 1
     job = survives(new_job, "deliveries", "stream_jurisdiction_population")
     assert job.result().where(emptied).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        ("stream_parcel_tagging", "parcel_points"),
+        ("stream_monthly_new_units", "building_changes"),
+        ("stream_jurisdiction_population", "deliveries"),
+    ],
+)
+def test_a_rerun_after_appended_rows_equals_a_fresh_run(spark, tables, tmp_path, out_dir, job, feed):
+    rows = hamlet()
+    data = write_tables(rows | {feed: rows[feed][:-3]}, tmp_path / "data")
+    with pytest.raises(AssertionError):
+        assert_same_rows(jobs()[job](spark, data, out_dir), tables.rows(SQL[job]))
+    write_tables(rows, tmp_path / "data")
+    assert_same_rows(jobs()[job](spark, data, out_dir), tables.rows(SQL[job]))
+
+
+def test_a_batch_of_one_key_opens_few_of_the_stored_files(spark, data_root, out_dir, monkeypatch):
+    data, opened, paths = str(data_root / "sf0.01"), {}, outputs.KeyedOutput.paths
+
+    def recording(stored, keys=None):
+        chosen = paths(stored, keys)
+        if keys is not None and chosen:
+            opened[stored.folder.removeprefix(f"{out_dir}/").split("/")[1]] = len(chosen) / len(paths(stored))
+        return chosen
+
+    monkeypatch.setattr(outputs, "_SMALLEST_PART_BYTES", 64)
+    changes, buildings, parcels, *shapes = load_tables(
+        spark, data, "building_changes", "buildings", "parcels", "block_shapes", "zone_shapes"
+    )
+    units, monthly = ParcelUnits(buildings, f"{out_dir}/units"), MonthlyNewUnits(parcels, f"{out_dir}/monthly")
+    population = ZonePopulation(load_inputs(spark, data), JURISDICTIONS, f"{out_dir}/population")
+    tagging = ParcelTagging(*shapes, REGIONAL_LAYERS, f"{out_dir}/tagging")
+    for job in (units, monthly):
+        job.handle(job.prepare(changes), 1)
+
+    monkeypatch.setattr(outputs.KeyedOutput, "paths", recording)
+    for job in (units, monthly):
+        job.handle(table(spark, SCHEMAS["building_changes"], [(-1, -1, "add", 7, 2, START, START)]), 2)
+    revision = (1, "estimates", "e.csv", "utf-8", START, estimates_file([2017], [["B1", 1, 1, 0, 1, 1]]))
+    population.handle(population.prepare(table(spark, SCHEMAS["deliveries"], [revision])), 1)
+    tagging.handle(table(spark, SCHEMAS["parcel_points"], [(1, 5.0, 5.0)]), 1)
+
+    static = {"buildings", "initial_totals", "parcel_jurisdictions", "shares", "unrevised", "atlas"}
+    assert set(opened) == static | {"last_changes", "totals", "seen"}
+    assert max(opened.values()) <= 1 / 6

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import boxes_meet, holds, in_box, near_outline, outlines_meet, x_on_edge
-from zonetally.operators.joins import hot_keys, join_on, salted_join
-from zonetally.operators.polygons import owner_columns, polygon_edges, with_boxes
+from zonetally.operators.joins import hot_keys, salted_join
+from zonetally.operators.polygons import first_vertices, owner_columns, polygon_edges, with_boxes
+
+# A tile is a square of this many cells to a side. Its number is that of its first cell.
+_TILE_CELLS = 4
+TILE = f"(cell & {~((_TILE_CELLS - 1) << 32 | (_TILE_CELLS - 1))}L)"
 
 # A polygon that is taller than this many cells is cut up by several tasks.
 _BAND_ROWS = 64
@@ -96,24 +100,31 @@ class Grid:
         return points.selectExpr("*", f"{self._cell_at('x', 'y')} AS cell")
 
     def locate(
-        self, points: DataFrame, patches: DataFrame, how: str = "inner", *, may_crowd: bool = True
+        self, points: DataFrame, patches: DataFrame, how: str = "inner", *, crowds_like: DataFrame | None = None
     ) -> DataFrame:
         """Join points (``x``, ``y``) to the owners of the polygons that hold them, a row per polygon.
 
-        Cells crowded with points are salted. Turn ``may_crowd`` off for points that are spread out
-        by construction, to spare the scan that looks for such cells.
+        Cells crowded with points are salted. If the points are costly to compute, pass cheaper ones that
+        crowd the same cells.
         """
         placed = self.with_cells(points)
         reached = f"patch_reach > 0 AND {near_outline('patch_', 'x', 'y', 'patch_reach')}"
         covered = f"{in_box('patch_', 'x', 'y')} AND ({holds('patch_', 'x', 'y')} OR {reached})"
-        crowded = hot_keys(placed, ["cell"]) if may_crowd else {}
+        crowded = self._crowded_cells(points if crowds_like is None else crowds_like)
         joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=covered, hot=crowded)
         return joined.drop("cell", *(column for column in patches.columns if column.startswith("patch_")))
 
     def nearby_patches(self, first: DataFrame, second: DataFrame, where: str = "true") -> DataFrame:
-        """The patches ``a_`` and ``b_`` of two shapes tables that share a cell and whose boxes meet."""
-        condition = f"{boxes_meet('a_', 'b_')} AND ({where})"
-        return join_on(self.patches(first, "a_"), _shuffled(self.patches(second, "b_")), ["cell"], where=condition)
+        """The patches ``a_`` and ``b_`` of two shapes tables that share a cell and whose boxes meet.
+
+        ``first`` should be the larger. Its polygons are cut only if their box shares a tile with one of
+        ``second``, and the cells that they crowd are salted.
+        """
+        tiles = self._by_tile(second).select("tile").distinct()
+        crowded = self._crowded_cells(first_vertices(first))
+        near = salted_join(self._by_tile(first), tiles, ["tile"], "left_semi", hot=None if crowded else {})
+        patches = self.patches(near.select(*first.columns), "a_"), _shuffled(self.patches(second, "b_"))
+        return salted_join(*patches, ["cell"], where=f"{boxes_meet('a_', 'b_')} AND ({where})", hot=crowded)
 
     def intersecting(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """The owners of polygons that have a point in common, borders included; pairs may repeat.
@@ -138,6 +149,20 @@ class Grid:
     def _cell_at(self, x: str, y: str) -> str:
         return _cell_key(self._index(x), self._index(y))
 
+    def _crowded_cells(self, points: DataFrame) -> dict[int, float]:
+        return hot_keys(self.with_cells(points), ["cell"])
+
+    def _by_tile(self, shapes: DataFrame) -> DataFrame:
+        """Each polygon once per ``tile`` that its bounding box meets."""
+
+        def firsts(axis: str) -> str:
+            reach = "reach" if "reach" in shapes.columns else "0"
+            low, high = self._index(f"{axis}min - {reach}"), self._index(f"{axis}max + {reach}")
+            return f"explode(sequence({low} & -{_TILE_CELLS}, {high}, {_TILE_CELLS})) AS tile_{axis}"
+
+        tiled = with_boxes(shapes).selectExpr("*", firsts("x")).selectExpr("*", firsts("y"))
+        return tiled.selectExpr(*shapes.columns, f"{_cell_key('tile_x', 'tile_y')} AS tile")
+
     def _bands(self, shapes: DataFrame) -> DataFrame:
         """Each distinct polygon once per ``band`` of cell rows that it spans."""
         owners = owner_columns(shapes)

@@ -29,6 +29,11 @@ def with_boxes(shapes: DataFrame) -> DataFrame:
     )
 
 
+def first_vertices(shapes: DataFrame) -> DataFrame:
+    """A point (``x``, ``y``) per polygon: the cheapest way to see where polygons crowd."""
+    return shapes.selectExpr("get(get(rings, 0), 0) AS vertex").where("vertex IS NOT NULL").select("vertex.*")
+
+
 def directed_segments(shapes: DataFrame) -> DataFrame:
     """A row per pair of consecutive vertices ``tail`` and ``head``, with ``ring_no``, in place of ``rings``."""
     others = [column for column in shapes.columns if column != "rings"]

@@ -65,6 +65,6 @@ def units_by_zone(points: DataFrame, zone_shapes: DataFrame, slack: float) -> Da
     )
     zones = zone_polygons(zone_shapes)
     grid = Grid.fitted_to(zones)
-    held = grid.locate(pooled, grid.patches(zones), may_crowd=False).distinct()
+    held = grid.locate(pooled, grid.patches(zones), crowds_like=points).distinct()
     with_empty_zones = held.select("layer", "zone_label", "units").union(zones.selectExpr("layer", "zone_label", "0D"))
     return with_empty_zones.groupBy("layer", "zone_label").agg(F.expr("sum(units) AS approx_units"))

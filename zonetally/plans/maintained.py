@@ -28,13 +28,13 @@ def last_change_log(spark: SparkSession, folder: str) -> BatchedOutput:
         "building_id bigint, parcel_id bigint, residential_units int,"
         " change_type string, changed_at timestamp_ntz, change_id bigint"
     )
-    return BatchedOutput(spark, f"{folder}/last_changes", schema, merges.last_changes)
+    return BatchedOutput(spark, f"{folder}/last_changes", schema, merges.last_changes, key="building_id")
 
 
 def revision_log(spark: SparkSession, folder: str) -> BatchedOutput:
     """The delivered measures per block, year and file."""
     schema = f"geoid10 string, est_year int, delivery_id bigint, received_at timestamp_ntz, {_MEASURES}"
-    return BatchedOutput(spark, f"{folder}/revisions", schema, merges.distinct_revisions)
+    return BatchedOutput(spark, f"{folder}/revisions", schema, merges.distinct_revisions, key="geoid10")
 
 
 def estimate_quarantine(spark: SparkSession, folder: str) -> BatchedOutput:
@@ -64,7 +64,7 @@ class BuildingInventory:
 
 
 class ParcelTable:
-    """The tagged parcels after later dBase deliveries."""
+    """The tagged parcels after later dBase deliveries, whose unknown fields are kept as ``other_fields``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         labels = ", ".join(f"{label} string" for label in records.PARCEL_LABELS)
@@ -73,7 +73,9 @@ class ParcelTable:
             " received_at timestamp_ntz, delivery_id bigint, record_no bigint"
         )
         self.base = Output(spark, f"{folder}/base")
-        self.records = BatchedOutput(spark, f"{folder}/records", record, merges.latest_parcel_records)
+        self.records = BatchedOutput(
+            spark, f"{folder}/records", f"{record}, other_fields map<string, string>", merges.latest_parcel_records
+        )
         self.quarantine = BatchedOutput(
             spark, f"{folder}/quarantine", f"file_name string, problem string, {record}", DataFrame.distinct
         )

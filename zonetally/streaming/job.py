@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from zonetally.runtime import matching_paths
-from zonetally.sources.outputs import Output
+from zonetally.runtime import Scratch, matching_paths
+from zonetally.sources.outputs import Output, read_versions
 from zonetally.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
@@ -21,7 +21,8 @@ class StreamJob(ABC):
 
     Spark's checkpoint hands an unfinished batch to ``handle`` again under the same number. The tables
     are ``BatchedOutput``s, which take each number once, and a batch reads them only as they were
-    before it. So a stop at any point neither loses nor doubles a row.
+    before it. So a stop at any point neither loses nor doubles a row. What a batch looks up, be it state
+    or a static table, is partitioned by key, and only the parts that it touches are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -62,14 +63,19 @@ def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch
 
 
 def replay(rows: DataFrame, table: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All stored rows of an input table as a stream of about ``n_batches`` batches, to backfill a job.
+    """The stored rows of an input table as a stream, to backfill a job or bring it up to date.
 
-    The rows are dealt into a landing folder once, so a restarted job finds the same files.
+    Each call lands the rows that no earlier one has, in about ``n_batches`` batches. It finds them by comparing
+    rows, so the table may have been rewritten in between. A live feed should use ``landing_stream`` instead.
     """
     spark = rows.sparkSession
     landing = Output(spark, f"{folder}/landing", partition_by="lot")
-    declared = rows.to(StructType.fromDDL(SCHEMAS[table]))
-    lots = declared.selectExpr("*", f"pmod(monotonically_increasing_id(), {n_batches:d}) AS lot")
-    version = landing.current_version() or landing.write(lots)
-    n_files = len(matching_paths(spark, f"{version}/*/*.parquet"))
-    return landing_stream(spark, version, table, max(math.ceil(n_files / n_batches), 1))
+    earlier = [lot for version in landing.versions() for lot in matching_paths(spark, f"{version}/lot=*")]
+    new = rows.to(StructType.fromDDL(SCHEMAS[table]))
+    with Scratch(spark) as scratch:
+        if earlier:
+            new = scratch.materialize(new.exceptAll(read_versions(spark, earlier, SCHEMAS[table])))
+        if not (earlier and new.isEmpty()):
+            landing.write(new.selectExpr("*", f"pmod(monotonically_increasing_id(), {n_batches:d}) AS lot"))
+    n_files = len(matching_paths(spark, f"{landing.current_version()}/*/*.parquet"))
+    return landing_stream(spark, landing.folder, table, max(math.ceil(n_files / n_batches), 1))

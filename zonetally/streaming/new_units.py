@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.geography import NOT_AVAILABLE
-from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, Output
+from zonetally.runtime import Scratch, new_folder, run_together
+from zonetally.sources.outputs import BatchedOutput, KeyedOutput
 from zonetally.sources.tables import SCHEMAS, load_tables
 from zonetally.streaming.job import StreamJob, replay
 
@@ -22,8 +22,8 @@ _COUNTS = ("n_added", "units_added", "n_late")
 class MonthlyNewUnits(StreamJob):
     """Counts additions in ``monthly`` and lists those that were reported late in ``late_changes``.
 
-    A repeat may come years after its original, which rules out a watermark. So the additions seen so
-    far are kept in the table ``additions`` rather than in executor memory, and a batch reads only their ids.
+    A repeat may come years after its original, which rules out a watermark. So the ids seen so far
+    are kept in the table ``seen`` rather than in executor memory.
     """
 
     def __init__(self, parcels: DataFrame, folder: str) -> None:
@@ -31,9 +31,9 @@ class MonthlyNewUnits(StreamJob):
         super().__init__(spark, folder)
         monthly = f"juris string, change_month string, {', '.join(f'{count} bigint' for count in _COUNTS)}"
         self.monthly = BatchedOutput(spark, f"{folder}/monthly", monthly, _by_month)
-        self.additions = BatchedOutput(spark, f"{folder}/additions", SCHEMAS["building_changes"], lambda rows: rows)
+        self.seen = BatchedOutput(spark, f"{folder}/seen", "change_id bigint", lambda ids: ids, key="change_id")
         self.late_changes = BatchedOutput(spark, f"{folder}/late_changes", SCHEMAS["building_changes"])
-        self.jurisdictions = Output(spark, f"{folder}/parcel_jurisdictions").stage_once(
+        self.jurisdictions = KeyedOutput(spark, f"{folder}/parcel_jurisdictions", "parcel_id").write_once(
             lambda: parcels.where("juris IS NOT NULL").groupBy("parcel_id").agg(F.expr("min(juris) AS juris"))
         )
 
@@ -41,26 +41,30 @@ class MonthlyNewUnits(StreamJob):
         return stream.where("change_type = 'add'")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        seen = self.additions.read(before=batch, keys=rows.select("change_id").distinct())
-        new = self.additions.add(rows.distinct().join(seen, "change_id", "left_anti"), batch)
+        seen = self.seen.read(before=batch, keys=rows.select("change_id").distinct())
+        with Scratch(self.spark) as scratch:
+            self._count(scratch.materialize(rows.distinct().join(seen, "change_id", "left_anti")), batch)
+
+    def result(self) -> DataFrame:
+        return self.monthly.read()
+
+    def _count(self, new: DataFrame, batch: int) -> None:
         per_parcel = new.groupBy("parcel_id", F.expr("left(string(changed_at), 7) AS change_month")).agg(
             F.expr(f"count_if(NOT {_LATE}) AS n_added"),
             F.expr(f"sum(if({_LATE}, 0, coalesce(residential_units, 0))) AS units_added"),
             F.expr(f"count_if({_LATE}) AS n_late"),
         )
-        relevant = self.jurisdictions.join(new.select("parcel_id").distinct(), "parcel_id", "left_semi")
+        relevant = self.jurisdictions.near(new).join(new.select("parcel_id").distinct(), "parcel_id", "left_semi")
         placed = per_parcel.join(relevant, "parcel_id", "left").fillna({"juris": NOT_AVAILABLE})
         run_together(
             self.spark,
             [
+                partial(self.seen.add, new, batch),
                 partial(self.monthly.add, _by_month(placed), batch),
                 partial(self.late_changes.add, new.where(_LATE), batch),
             ],
         )
 
-    def result(self) -> DataFrame:
-        return self.monthly.read()
-
 
 def stream_monthly_new_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count new housing units per jurisdiction and month from the building feed, setting late reports apart."""

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetally.operators.grid import Grid
+from zonetally.operators.grid import TILE, Grid
 from zonetally.operators.tagging import Atlas, Layer, unplaced_parcels
 from zonetally.plans.tagging import GEOMETRY_TABLES, REGIONAL_LAYERS
 from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, Output
+from zonetally.sources.outputs import BatchedOutput, KeyedOutput
 from zonetally.sources.tables import SCHEMAS, load_tables
 from zonetally.streaming.job import StreamJob, replay
 
@@ -20,7 +20,8 @@ from zonetally.streaming.job import StreamJob, replay
 class ParcelTagging(StreamJob):
     """Appends tagged points to ``tagged``, lists those without a block in ``unplaced`` and counts ``pieces``.
 
-    The shapes are cut into patches once and stored; a batch joins only the cells that it falls in.
+    The shapes are cut into patches once and stored by tile; a batch reads only the tiles, and joins only
+    the cells, that it falls in.
     """
 
     def __init__(
@@ -38,12 +39,13 @@ class ParcelTagging(StreamJob):
             atlas = Atlas.build(block_shapes, zone_shapes, layers)
             return atlas.patches.withColumn("cell_size", F.lit(atlas.grid.cell_size))
 
-        stored = Output(spark, f"{folder}/atlas").stage_once(cut_up)
-        (cell_size,) = stored.select("cell_size").first() or (1.0,)
-        self.atlas = Atlas(Grid(cell_size), stored.drop("cell_size"), self.piece)
+        self.patches = KeyedOutput(spark, f"{folder}/atlas", TILE).write_once(cut_up)
+        (cell_size,) = self.patches.near().select("cell_size").first() or (1.0,)
+        self.grid = Grid(cell_size)
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        tagged = self.tagged.add(self.atlas.around(rows).tag(rows, ("parcel_id", "x", "y")), batch)
+        atlas = Atlas(self.grid, self.patches.near(self.grid.with_cells(rows)).drop("cell_size"), self.piece)
+        tagged = self.tagged.add(atlas.around(rows).tag(rows, ("parcel_id", "x", "y")), batch)
         counts = self._total(tagged.where("geoid10 IS NOT NULL").selectExpr("*", "1L AS n_parcels"))
         run_together(
             self.spark,

@@ -12,7 +12,7 @@ from zonetally.operators.joins import hot_keys, salted_join
 from zonetally.operators.weights import USABLE_UNITS, parcel_units
 from zonetally.plans.maintained import last_change_log
 from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, Output
+from zonetally.sources.outputs import BatchedOutput, KeyedOutput
 from zonetally.sources.tables import load_tables
 from zonetally.streaming.job import StreamJob, replay
 
@@ -30,13 +30,21 @@ class ParcelUnits(StreamJob):
     def __init__(self, buildings: DataFrame, folder: str) -> None:
         spark = buildings.sparkSession
         super().__init__(spark, folder)
-        self.buildings = buildings.select(*merges.INVENTORY_COLUMNS)
         self.hot_buildings = hot_keys(buildings, ["building_id"])
         self.changes = last_change_log(spark, folder)
         self.differences = BatchedOutput(spark, f"{folder}/differences", _COUNT_SCHEMA)
-        self.totals = BatchedOutput(spark, f"{folder}/totals", f"{_COUNT_SCHEMA}, batch bigint", _newest)
-        self.initial_totals = Output(spark, f"{folder}/initial_totals").stage_once(
-            lambda: parcel_units(buildings).selectExpr("parcel_id", *_COUNTS, "0L AS batch")
+        self.totals = BatchedOutput(
+            spark, f"{folder}/totals", f"{_COUNT_SCHEMA}, batch bigint", _newest, key="parcel_id"
+        )
+        self.buildings = KeyedOutput(spark, f"{folder}/buildings", "building_id")
+        self.initial_totals = KeyedOutput(spark, f"{folder}/initial_totals", "parcel_id")
+        totals = parcel_units(buildings).selectExpr("parcel_id", *_COUNTS, "0L AS batch")
+        run_together(
+            spark,
+            [
+                partial(self.buildings.write_once, lambda: buildings.select(*merges.INVENTORY_COLUMNS)),
+                partial(self.initial_totals.write_once, lambda: totals),
+            ],
         )
 
     def handle(self, rows: DataFrame, batch: int) -> None:
@@ -48,7 +56,7 @@ class ParcelUnits(StreamJob):
             ],
         )
         touched = differences.select("parcel_id")
-        initial = self.initial_totals.join(touched, "parcel_id", "left_semi")
+        initial = self.initial_totals.near(touched).join(touched, "parcel_id", "left_semi")
         earlier = _newest(initial.union(self.totals.read(before=batch, keys=touched))).drop("batch")
         totals = earlier.union(differences).groupBy("parcel_id").agg(*(F.sum(count).alias(count) for count in _COUNTS))
         self.totals.add(totals.selectExpr("*", f"{batch}L AS batch"), batch)
@@ -62,7 +70,7 @@ class ParcelUnits(StreamJob):
         before = self.changes.read(before=batch, keys=changed)
         after = merges.last_changes(before.unionByName(rows.select(before.columns)))
         by_building = partial(salted_join, keys=["building_id"], hot=self.hot_buildings)
-        named = by_building(self.buildings, changed, how="left_semi")
+        named = by_building(self.buildings.near(changed), changed, how="left_semi")
         first_changed = by_building(named, before.select("building_id"), how="left_anti")
 
         def signed(states: DataFrame, sign: int) -> DataFrame:

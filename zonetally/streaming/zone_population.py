@@ -13,10 +13,10 @@ from zonetally.operators.allocation import AllocationInputs, allocate_by_shares,
 from zonetally.operators.estimates import listed_blocks, stack_years
 from zonetally.plans.inputs import load_inputs
 from zonetally.plans.maintained import estimate_quarantine, revision_log
-from zonetally.runtime import new_folder, run_together
+from zonetally.runtime import Scratch, new_folder, run_together
 from zonetally.sources import records
 from zonetally.sources.files import delivered_files
-from zonetally.sources.outputs import BatchedOutput, Output
+from zonetally.sources.outputs import BatchedOutput, KeyedOutput
 from zonetally.sources.tables import load_table
 from zonetally.streaming.job import StreamJob, replay
 
@@ -46,29 +46,39 @@ class ZonePopulation(StreamJob):
             f"est_year int, zone_key string, n_blocks bigint, hh_pop {_PEOPLE}, gq_pop {_PEOPLE}, batch bigint",
             _current_totals,
         )
-        self.shares = Output(spark, f"{folder}/shares").stage_once(lambda: block_shares(inputs, geography))
-        self.unrevised = stack_years(inputs.estimates)
-        initial = self._signed_totals(self.unrevised.selectExpr("*", "1 AS sign"), self.shares)
+        self.shares = KeyedOutput(spark, f"{folder}/shares", "geoid10")
+        self.unrevised = KeyedOutput(spark, f"{folder}/unrevised", "geoid10")
+        unrevised = stack_years(inputs.estimates)
+        run_together(
+            spark,
+            [
+                partial(self.shares.write_once, lambda: block_shares(inputs, geography)),
+                partial(self.unrevised.write_once, lambda: unrevised),
+            ],
+        )
+        initial = self._signed_totals(unrevised.selectExpr("*", "1 AS sign"), self.shares.near())
         self.totals.add(initial.selectExpr("*", "0L AS batch"), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return records.estimate_records(delivered_files(stream, "estimates"))
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        revised, _ = run_together(
-            self.spark,
-            [
-                partial(self.revisions.add, merges.distinct_revisions(records.usable(rows)), batch),
-                partial(self.quarantine.add, records.quarantined(rows), batch),
-            ],
-        )
+        with Scratch(self.spark) as scratch:
+            parsed = scratch.materialize(rows)
+            revised, _ = run_together(
+                self.spark,
+                [
+                    partial(self.revisions.add, merges.distinct_revisions(records.usable(parsed)), batch),
+                    partial(self.quarantine.add, records.quarantined(parsed), batch),
+                ],
+            )
         blocks = revised.select("geoid10").distinct()
-        unrevised = listed_blocks(self.unrevised, blocks)
+        unrevised = listed_blocks(self.unrevised.near(blocks), blocks)
         old, new = (
             merges.revised_estimates(unrevised, self.revisions.read(before, blocks)).selectExpr("*", f"{sign} AS sign")
             for before, sign in ((batch, -1), (batch + 1, 1))
         )
-        differences = self._signed_totals(old.union(new), listed_blocks(self.shares, blocks))
+        differences = self._signed_totals(old.union(new), listed_blocks(self.shares.near(blocks), blocks))
         totals = (
             self.totals.read(before=batch)
             .union(differences.selectExpr("*", f"{batch}L AS batch"))
