@@ -6,6 +6,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.hamlet import box, rings
 from tests.support.rows import assert_same_rows, table
+from zonetally.operators import neighbours
 from zonetally.operators.neighbours import block_links, connected_components, nearest_labels
 from zonetally.sources.tables import SCHEMAS
 
@@ -55,6 +56,16 @@ def test_a_path_of_thousands_of_shuffled_blocks_does_not_take_a_pass_per_block(s
     assert_same_rows(found, [(node, float(hops), "A") for hops, node in enumerate(path) if hops])
 
 
+def test_a_pass_searches_only_the_ranges_that_the_last_one_reached(spark, monkeypatch):
+    searched, choose = [], neighbours._ranges_to_search
+    monkeypatch.setattr(neighbours, "_ranges_to_search", lambda *state: searched.append(choose(*state)) or searched[-1])
+    path = [f"n{number:03d}" for number in range(600)]
+    links, _ = graph(spark, list(zip(path, path[1:])))
+    found = nearest_labels(links, table(spark, "node string, label string", [(path[0], "A")]), links_per_task=200)
+    assert found.count() == 599
+    assert len({number for ranges in searched for number in ranges}) == 6 and max(map(len, searched)) <= 2
+
+
 def test_blocks_link_by_sides_and_holes_but_not_by_corners(spark):
     shapes = [
         ("ring", rings(box(0, 0, 30, 30), box(10, 10, 20, 20))),

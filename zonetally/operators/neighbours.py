@@ -7,9 +7,7 @@ the number of passes follows the number of ranges that a path crosses, not its l
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +17,12 @@ from pyspark.sql import functions as F
 
 from zonetally.operators.joins import hot_keys, salted_join
 from zonetally.operators.polygons import polygon_edges
-from zonetally.runtime import materialize, ship_with_tasks
+from zonetally.runtime import Scratch, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 LINKS_PER_TASK = 500_000
-_LINKS_WORTH_A_TASK = 2_000
+_LINKS_WORTH_A_TASK = 50_000
 
 _ENDS = ["x1", "y1", "x2", "y2"]
 
@@ -60,66 +58,71 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Each pass merges nodes into the lowest-ranked node that they reach within a range. Ranks are
     hashes, new in each pass, so the graph shrinks by a steady factor however its ids are arranged.
     """
-    links = links.select("a", "b")
-    passes = []
-    while n_ranges := _range_count(links, links_per_task, len(passes)):
-        seed = len(passes)
-        ranked = links.selectExpr("*", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
-        local = _in_ranges(ranked, n_ranges, "a", "b").mapInPandas(
-            _components_in_range, "node string, root string, root_rank bigint"
-        )
-        roots = materialize(local.groupBy("node").agg(F.expr("min_by(root, root_rank) AS root")))
-        passes.append(roots)
-        if n_ranges == 1:
-            break
-        links = materialize(_contracted(links, roots))
-
-    if not passes:
-        return links.selectExpr("a AS node", "b AS root")
-    components = passes.pop()
-    for earlier in reversed(passes):
-        later = components.selectExpr("node AS root", "root AS later_root")
-        components = salted_join(earlier, later, ["root"], "left").selectExpr(
-            "node", "coalesce(later_root, root) AS root"
-        )
-    return components
+    with Scratch(links.sparkSession) as scratch:
+        links, passes = links.select("a", "b"), []
+        while n_ranges := _range_count(links, links_per_task):
+            seed = len(passes)
+            ranked = links.selectExpr("*", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
+            local = _in_ranges(ranked, n_ranges, "a", "b").mapInPandas(
+                _components_in_range, "node string, root string, root_rank bigint"
+            )
+            if n_ranges == 1:
+                passes.append(local.drop("root_rank"))
+                break
+            roots = scratch.materialize(local.groupBy("node").agg(F.expr("min_by(root, root_rank) AS root")))
+            passes.append(roots)
+            links = scratch.materialize(_contracted(links, roots))
+
+        components = passes.pop() if passes else links.selectExpr("a AS node", "b AS root")
+        for earlier in reversed(passes):
+            later = components.selectExpr("node AS root", "root AS later_root")
+            components = salted_join(earlier, later, ["root"], "left").selectExpr(
+                "node", "coalesce(later_root, root) AS root"
+            )
+        return materialize(components)
 
 
 def nearest_labels(links: DataFrame, labelled: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each other ``node`` that can reach a ``labelled`` one: the ``distance`` and the ``label`` there.
 
-    Among equally near labels the smallest wins.
+    Among equally near labels the smallest wins. The links are cut into ranges once. A pass searches only
+    the ranges in which a link starts from a node that the pass before it has improved.
     """
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (origin, node)", "length")
     hot = hot_keys(both_ways, ["origin"])
     inward = salted_join(both_ways, labelled.select("node"), ["node"], "left_anti", hot=hot)
     origins = labelled.selectExpr("node AS origin", "label")
-    steps = materialize(salted_join(inward, origins, ["origin"], "left", hot=hot))
-    onward = steps.where("label IS NULL").drop("label")
-    first_steps = steps.where("label IS NOT NULL").selectExpr("node", "length AS distance", "label")
-
-    reached = _nearest(first_steps.selectExpr("*", "true AS improved"))
-    n_passes = 0
-    while n_ranges := _range_count(onward, links_per_task, n_passes):
-        n_passes += 1
-        known = reached.drop("improved")
-        seeded = salted_join(onward, known.withColumnRenamed("node", "origin"), ["origin"], "left", hot=hot)
-        found = _in_ranges(seeded, n_ranges, "origin", "node").mapInPandas(
-            _nearest_in_range, "node string, distance double, label string"
-        )
-        reached = materialize(_nearest(known.selectExpr("*", "false AS improved").union(found.selectExpr("*", "true"))))
-        if n_ranges == 1 or reached.where("improved").isEmpty():
-            break
-    return reached.drop("improved")
-
-
-def _range_count(links: DataFrame, links_per_task: int, passes_done: int) -> int:
-    """Enough ranges to keep each within ``links_per_task``; 0 without links.
-
-    The first pass also occupies all cores. Paths that outlast it are long, and need long ranges instead.
-    """
-    n_links = links.count()
-    n_cores = links.sparkSession.sparkContext.defaultParallelism // 4**passes_done
+    with Scratch(links.sparkSession) as scratch:
+        steps = scratch.materialize(salted_join(inward, origins, ["origin"], "left", hot=hot))
+        onward = steps.where("label IS NULL").drop("label")
+        n_ranges = _range_count(onward, links_per_task)
+        ranged = _in_ranges(onward, n_ranges, "origin", "node").withColumn("range_no", F.spark_partition_id())
+        onward = scratch.materialize(ranged)
+
+        first_steps = steps.where("label IS NOT NULL").selectExpr("node", "length AS distance", "label")
+        reached = _nearest(first_steps.selectExpr("*", "true AS improved"))
+        while active := _ranges_to_search(onward, reached, hot):
+            news = reached.where("improved").selectExpr("node AS origin", "distance", "label")
+            seeded = salted_join(onward.where(F.col("range_no").isin(active)), news, ["origin"], "left", hot=hot)
+            found = seeded.groupBy("range_no").applyInPandas(
+                _nearest_in_range, "node string, distance double, label string"
+            )
+            offers = reached.withColumn("improved", F.lit(False)).union(found.selectExpr("*", "true"))
+            reached = scratch.materialize(_nearest(offers))
+            if n_ranges == 1:
+                break
+        return materialize(reached.drop("improved"))
+
+
+def _ranges_to_search(onward: DataFrame, reached: DataFrame, hot: dict[int, float]) -> list[int]:
+    improved = reached.where("improved").selectExpr("node AS origin")
+    touched = salted_join(onward.select("origin", "range_no"), improved, ["origin"], "left_semi", hot=hot)
+    return [range_no for (range_no,) in touched.select("range_no").distinct().collect()]
+
+
+def _range_count(links: DataFrame, links_per_task: int) -> int:
+    """Enough ranges to keep each within ``links_per_task``, and to occupy the cores if that pays; 0 without links."""
+    n_links, n_cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
     return math.ceil(max(n_links / links_per_task, min(n_links / _LINKS_WORTH_A_TASK, n_cores)))
 
 
@@ -160,20 +163,27 @@ def _components_in_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     yield pd.DataFrame({"node": names, "root": names[root], "root_rank": ranks[root]})
 
 
-def _nearest_in_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Dijkstra's search from all origins that already have a label."""
-    steps, starts = defaultdict(list), set()
-    for batch in batches:
-        for step in batch.itertuples():
-            steps[step.origin].append((step.node, step.length))
-            if not math.isnan(step.distance):
-                starts.add((step.distance, step.label, step.origin))
-    queue, settled = sorted(starts), {}
-    while queue:
-        distance, label, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = (node, distance, label)
-            for neighbour, length in steps[node]:
-                heapq.heappush(queue, (distance + length, label, neighbour))
-    if settled:
-        yield pd.DataFrame(settled.values(), columns=["node", "distance", "label"])
+def _nearest_in_range(steps: pd.DataFrame) -> pd.DataFrame:
+    """From all origins that have a label, relax the links of the whole frontier at once until nothing improves."""
+    ends, names = pd.factorize(np.r_[steps.origin, steps.node])
+    origins, nodes = np.split(ends, 2)
+    label_ranks, labels = pd.factorize(steps.label, sort=True)
+    # Distances are whole half steps, so one number orders by distance and then by label.
+    per_step, unreached = 2 * len(labels), np.iinfo(np.int64).max
+    best, seeded = np.full(len(names), unreached), label_ranks >= 0
+    best[origins[seeded]] = steps.distance.to_numpy()[seeded] * per_step + label_ranks[seeded]
+
+    by_origin = np.argsort(origins)
+    nodes, lengths = nodes[by_origin], (steps.length.to_numpy()[by_origin] * per_step).astype(np.int64)
+    first_links = np.searchsorted(origins[by_origin], np.arange(len(names) + 1))
+    frontier = np.flatnonzero(best < unreached)
+    while len(frontier):
+        n_links = first_links[frontier + 1] - first_links[frontier]
+        links = np.arange(n_links.sum()) + np.repeat(first_links[frontier + 1] - n_links.cumsum(), n_links)
+        offers = np.repeat(best[frontier], n_links) + lengths[links]
+        frontier = np.unique(nodes[links][offers < best[nodes[links]]])
+        np.minimum.at(best, nodes[links], offers)
+
+    reached = np.flatnonzero(best < unreached)
+    half_steps, label_ranks = np.divmod(best[reached], len(labels))
+    return pd.DataFrame({"node": names[reached], "distance": half_steps / 2, "label": labels[label_ranks]})
