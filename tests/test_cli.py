@@ -1,7 +1,9 @@
+import os
 from pathlib import Path
 
 import pytest
 
+from tests.support.hamlet import hamlet, write_tables
 from tests.support.plain_files import dbase_file, estimates_file
 from tests.support.rows import assert_same_rows
 from zonetally import cli
@@ -52,16 +54,19 @@ def test_a_folder_of_files_is_staged(spark, tmp_path, out_dir):
 
 
 def test_from_raw_files_through_three_reviews_to_publication(spark, tmp_path, out_dir, capsys):
-    labels = [("GEOID10", "C", 3), ("CNTYNAME", "C", 1), ("JURIS", "C", 1)]
+    labels = [("GEOID10", "C", 3), ("CNTYNAME", "C", 1), ("Ward", "C", 1), ("code", "C", 3)]
     parcels = [("1", "001", "K", "A"), ("2", "001", "K", "B"), ("3", "002", "K", "A"), ("4", "002", "K", "B")]
     estimates = [["001", 48, 40, 8, 4, 4], ["002", 5, 5, 0, 2, 2], ["003", 7, 7, 0, 3, 3]]
+    pick_fields = [labels[0], ("bCOUNTY", "C", 1), ("bSecField", "C", 1), ("gqyes", "N", 1)]
     files = {
-        "parcels.dbf": dbase_file([("PIN", "N", 4), *labels], parcels),
+        "parcels.dbf": dbase_file([("PIN", "N", 4), *labels[:3]], parcels),
         "buildings.csv": b"building_id,parcel_id,residential_units\n1,1,3\n2,2,1\n",
         "estimates.csv": estimates_file([2016], estimates),
-        "first.dbf": dbase_file(labels, [("003", "K", "A")]),
-        "second.dbf": dbase_file(labels, [("002", "K", "B")]),
+        "first.dbf": dbase_file(labels, [("003", "K", "A", "bus")]),
+        "unfit.dbf": dbase_file(labels[:2], [("003", "K")]),
+        "second.dbf": dbase_file(labels, [("002", "K", "B", "")]),
         "third.csv": "geoid10,county_key,zone_key,gqyes\r\n001,K,A,0\r\n001,K,B,1\r\n".encode("utf-8-sig"),
+        "correction.dbf": dbase_file(pick_fields, [("001", "K", "A", "1")]),
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
@@ -70,10 +75,46 @@ def test_from_raw_files_through_three_reviews_to_publication(spark, tmp_path, ou
         cli.main(["stage", name[:-4], str(tmp_path / name), "--out", data, "--id-field", "PIN"])
 
     sit = ["sit", "--data", data, "--out", out_dir, "--project", "cities", "--mode", "1", "--year", "2016"]
+    sit += ["--zone-column", "WARD"]
     cli.main(sit)
     assert "waiting for the answer to the no_parcel worklist" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main([*sit, "--answer", str(tmp_path / "unfit.dbf")])
+    assert "has the fields WARD" in capsys.readouterr().err
     cli.main([*sit, "--answer", str(tmp_path / "first.dbf")])
     cli.main([*sit, "--answer", str(tmp_path / "second.dbf")])
     cli.main([*sit, "--answer", str(tmp_path / "third.csv"), "--answer-format", "csv"])
     published = Publication(spark, out_dir, "cities", 2016).allocation.read()
     assert_same_rows(published.groupBy("zone_key").sum("hh_alloc", "gq_alloc"), [("A", 37.0, 0.0), ("B", 15.0, 8.0)])
+
+    cli.main([*sit, "--answer", str(tmp_path / "correction.dbf")])
+    corrected = Publication(spark, out_dir, "cities", 2016).allocation.read()
+    assert_same_rows(corrected.groupBy("zone_key").sum("hh_alloc", "gq_alloc"), [("A", 37.0, 8.0), ("B", 15.0, 0.0)])
+
+
+def test_staged_estimates_count_a_block_once_and_must_have_the_year(spark, tmp_path, out_dir, capsys):
+    data, raw = write_tables(hamlet(), tmp_path / "data"), tmp_path / "raw"
+    raw.mkdir()
+    (raw / "first.csv").write_bytes(estimates_file([2016], [["B01", 99, 90, 9, 4, 4]]))
+    (raw / "revised.csv").write_bytes(
+        estimates_file([2016], [["B01", 59, 50, "NA", 4, 4], ["B01", 49, 40, "NA", 4, 4]])
+    )
+    os.utime(raw / "first.csv", (1e9, 1e9))
+    cli.main(["stage", "estimates", str(raw), "--out", data])
+
+    allocate = ["allocate", "--data", data, "--out", out_dir, "--project", "cities", "--mode", "1", "--year"]
+    with pytest.raises(SystemExit):
+        cli.main([*allocate, "2050"])
+    assert "hhp2050" in capsys.readouterr().err and not Path(out_dir).exists()
+    cli.main([*allocate, "2016"])
+    published = Publication(spark, out_dir, "cities", 2016).allocation.read()
+    assert_same_rows(published.select("geoid10", "hh_alloc", "gq_alloc"), [("B01", 50.0, 9.0)])
+
+
+def test_a_run_from_geometry_takes_its_own_worklist_back(spark, hamlet_data, out_dir):
+    locate = ["locate", "county", "city", "--data", hamlet_data, "--out", out_dir, "--project", "p", "--year", "2010"]
+    cli.main(locate)
+    publication = Publication(spark, out_dir, "p", 2010)
+    worklist = publication.worklist("located", "gq_split").current_version()
+    cli.main([*locate, "--answer", worklist, "--answer-format", "csv"])
+    assert len(publication.allocation.versions()) == 2 and "gq_status" in publication.allocation.read().columns

@@ -5,13 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_same_rows
+from tests.support.hamlet import box, rings
+from tests.support.rows import assert_same_rows, table
 from zonetally import Atlas, allocate, load_inputs
 from zonetally.catalog import jobs
 from zonetally.geography import CROSSED_ZONES, PARTIAL_AOI
+from zonetally.operators.grid import Grid
 from zonetally.operators.joins import hot_keys, join_on, salted_join
 from zonetally.operators.ranking import with_report_order
-from zonetally.sources.tables import load_table
+from zonetally.operators.tagging import blocks_touching
+from zonetally.sources.tables import SCHEMAS, load_table
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +79,24 @@ def test_points_stacked_on_one_spot_are_salted_and_all_tagged(spark, hamlet_data
     assert_same_rows(tagged.groupBy("geoid10").count(), [("B08", 60_000)])
 
 
+def test_blocks_that_crowd_one_cell_are_salted_and_far_ones_are_never_cut(cluster, capsys, monkeypatch):
+    # 40,000 unit squares fill part of one cell, and a thousand more lie far away.
+    corners = ", ".join(f"struct(x + {dx} AS x, y + {dy} AS y)" for dx, dy in [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)])
+    places = cluster.range(41_000).selectExpr("id", "id % 200 + if(id < 40000, 1D, 1e6D) AS x", "id DIV 200 + 1D AS y")
+    blocks = places.selectExpr("string(id) AS geoid10", f"array(array({corners})) AS rings")
+    zones = table(cluster, SCHEMAS["zone_shapes"], [(1, "park", "Green", rings(box(10.5, 10.5, 20.5, 30.5)))])
+    cut, patches = [], Grid.patches
+    monkeypatch.setattr(
+        Grid, "patches", lambda grid, shapes, prefix: cut.append(shapes) or patches(grid, shapes, prefix)
+    )
+
+    touching = blocks_touching(blocks, zones, ["park"], Grid(1024))
+
+    assert "_salt" in plan_of(touching, capsys)
+    assert touching.count() == 11 * 21
+    assert [shapes.count() for shapes in cut] == [40_000, 1]
+
+
 def test_a_task_that_runs_again_sends_its_rows_to_the_same_places(skewed):
     left, right = skewed
 

@@ -8,6 +8,7 @@ import pytest
 from tests.support.rows import assert_same_rows
 from zonetally import InputError, ReviewedRun, Run, Stop, allocate, load_inputs, published_columns, run_allocation
 from zonetally.geography import ANNEXATIONS, CROSSED_ZONES, JURISDICTIONS
+from zonetally.operators.estimates import stack_years
 from zonetally.operators.merges import changed_inventory, last_changes
 from zonetally.plans import audits, located, runs, staging, updates
 from zonetally.plans.inputs import load_files
@@ -52,6 +53,14 @@ def test_a_run_with_missing_input_fails_before_it_writes(inputs, out_dir):
     assert not Path(out_dir).exists()
 
 
+def test_long_estimates_with_a_stray_year_or_an_undated_repeat_are_refused(inputs):
+    yearly = stack_years(inputs.estimates)
+    with pytest.raises(InputError, match="201, which is not a four-digit year"):
+        stack_years(yearly.replace(2011, 201, "est_year"))
+    with pytest.raises(InputError, match="several rows for one block in 2010"):
+        allocate(replace(inputs, estimates=yearly.union(yearly.where("geoid10 = 'B01'"))), JURISDICTIONS, 2010)
+
+
 def test_sittings_wait_resume_and_publish_last(spark, inputs, out_dir):
     def sitting():
         return ReviewedRun(spark, RUN, out_dir)

@@ -5,9 +5,10 @@ from zonetally.operators.allocation import AllocationInputs, Reviews, allocate,
 from zonetally.operators.tagging import Atlas, Layer
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
-from zonetally.plans.located import Region
+from zonetally.plans.located import Region, take_located_picks
 from zonetally.plans.sittings import ReviewedRun, Stop
 from zonetally.runtime import build_session
+from zonetally.sources.projects import Publication
 
 __all__ = [
     "GEOGRAPHIES",
@@ -17,6 +18,7 @@ __all__ = [
     "Geography",
     "InputError",
     "Layer",
+    "Publication",
     "Region",
     "ReviewedRun",
     "Reviews",
@@ -28,4 +30,5 @@ __all__ = [
     "load_inputs",
     "published_columns",
     "run_allocation",
+    "take_located_picks",
 ]

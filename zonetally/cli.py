@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.catalog import jobs
-from zonetally.geography import GEOGRAPHIES, InputError, Run
+from zonetally.geography import GEOGRAPHIES, Geography, InputError, Run
+from zonetally.operators.labels import delivered_lookup, sheet_rows
+from zonetally.operators.tagging import Layer
 from zonetally.plans import staging
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
+from zonetally.plans.located import Region, take_located_picks
 from zonetally.plans.sittings import ReviewedRun, Stop
 from zonetally.runtime import build_session
 from zonetally.sources.files import folder_files
 from zonetally.sources.outputs import Output, read_csv
+from zonetally.sources.projects import Publication
 
 _DBASE, _CSV = "*.{dbf,DBF}", "*.{csv,CSV}"
 
@@ -69,13 +74,24 @@ def _sit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stop = run.stop()
     if stop is Stop.NOT_STARTED:
         stop = run.start(load_inputs(spark, options.data, aoi=run.geography.scoped, lookups=False, picks=False))
-    elif options.answer and stop is not Stop.PUBLISHED:
-        stop = run.take_answer(_read_answer(spark, options, stop, f"{run.publication.folder}/answers/{stop.value}"))
+    elif options.answer and stop in (Stop.GQ_SPLIT, Stop.PUBLISHED):
+        stop = run.take_gq_picks(_read_picks(options, run.publication, run.geography.keys))
+    elif options.answer:
+        stop = run.take_answer(_read_lookup(options, run.publication, run.geography))
     state = "published" if stop is Stop.PUBLISHED else f"waiting for the answer to the {stop.value} worklist"
     print(f"{state}: {run.handout(stop).current_version()}")
     return run.handout(stop).read()
 
 
+def _locate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    layers = {re.sub(r"\W|^(?=\d)", "_", name, flags=re.ASCII): Layer(name) for name in options.layers}
+    if options.answer:
+        publication = Publication(spark, options.out, options.project, options.year)
+        return take_located_picks(publication, list(layers), _read_picks(options, publication, list(layers)))
+    region = Region.load(spark, options.data, options.year)
+    return region.publish(options.project, layers, options.out, options.aoi_layer)
+
+
 def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     pattern, stage = _FILE_KINDS[options.kind]
     files = folder_files(spark, options.folder, options.kind, options.encoding, pattern)
@@ -87,15 +103,29 @@ def _requested_run(options: argparse.Namespace) -> Run:
     return Run(options.project, replace(geography, null_ratio_to_zero=options.null_ratio_to_zero), options.year)
 
 
-def _read_answer(spark: SparkSession, options: argparse.Namespace, stop: Stop, staging_dir: str) -> DataFrame:
+def _read_lookup(options: argparse.Namespace, publication: Publication, geography: Geography) -> DataFrame:
+    answer = _read_answer(options, publication, "centroids")
+    if options.answer_format == "dbase" and delivered_lookup(answer, geography).isEmpty() and not answer.isEmpty():
+        _, *zone_fields = geography.label_sources.values()
+        raise InputError(f"no file in {options.answer} has the fields {', '.join(zone_fields)}")
+    return answer
+
+
+def _read_picks(options: argparse.Namespace, publication: Publication, keys: Sequence[str]) -> DataFrame:
+    answer = _read_answer(options, publication, "picks")
+    if sheet_rows(answer, keys).isEmpty() and not answer.isEmpty():
+        raise InputError(f"no file in {options.answer} names its pieces by {len(keys)} keys")
+    return answer
+
+
+def _read_answer(options: argparse.Namespace, publication: Publication, kind: str) -> DataFrame:
     if options.answer_format == "csv":
-        return read_csv(spark, options.answer)
-    kind = "picks" if stop is Stop.GQ_SPLIT else "centroids"
+        return read_csv(publication.spark, options.answer)
     pattern, stage = _FILE_KINDS[kind]
-    files = folder_files(spark, options.answer, kind, options.encoding, pattern)
+    files = folder_files(publication.spark, options.answer, kind, options.encoding, pattern)
     if files.isEmpty():
         raise InputError(f"no dBase file in {options.answer}")
-    return stage(files, staging_dir)
+    return stage(files, f"{publication.folder}/answers")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,11 +141,17 @@ def _parser() -> argparse.ArgumentParser:
     encoding = argparse.ArgumentParser(add_help=False)
     encoding.add_argument("--encoding", choices=["utf-8", "windows-1252"], default="utf-8")
 
-    request = argparse.ArgumentParser(add_help=False)
+    answer = argparse.ArgumentParser(add_help=False, parents=[encoding])
+    answer.add_argument("--answer", help="file or folder with the analysts' answer to the last worklist")
+    answer.add_argument("--answer-format", choices=["dbase", "csv"], default="dbase")
+
+    project = argparse.ArgumentParser(add_help=False)
+    project.add_argument("--project", required=True)
+    project.add_argument("--year", type=int, required=True)
+
+    request = argparse.ArgumentParser(add_help=False, parents=[project])
     modes = ", ".join(f"{mode} {geography.name}" for mode, geography in GEOGRAPHIES.items())
-    request.add_argument("--project", required=True)
     request.add_argument("--mode", type=int, choices=GEOGRAPHIES, required=True, help=modes)
-    request.add_argument("--year", type=int, required=True)
     for label in ("county", "zone", "zone2"):
         request.add_argument(f"--{label}-column", help=f"column with the {label} label, if not the mode's usual one")
     request.add_argument("--null-ratio-to-zero", action="store_true", help="publish undecided ratios as 0")
@@ -140,8 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     allocate.add_argument("--unreviewed", action="store_true", help="there are no lookups or picks yet")
     allocate.set_defaults(action=_allocate)
 
-    sit = add_command("sit", parents=[request, data, encoding, output], help="allocate up to the next review stop")
-    sit.add_argument("--answer", help="file or folder with the analysts' answer to the last worklist")
-    sit.add_argument("--answer-format", choices=["dbase", "csv"], default="dbase")
+    sit = add_command(
+        "sit", parents=[request, data, answer, output], help="go to the next review stop or correct picks"
+    )
     sit.set_defaults(action=_sit)
+
+    locate = add_command("locate", parents=[project, data, answer, output], help="allocate from geometry or take picks")
+    locate.add_argument("layers", nargs="+", metavar="layer", help="the zone layers to cross, the counties first")
+    locate.add_argument("--aoi-layer", help="allocate only the blocks that touch this layer")
+    locate.set_defaults(action=_locate)
     return parser

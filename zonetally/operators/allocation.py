@@ -237,6 +237,31 @@ def allocate_by_location(
     )
 
 
+def pick_located(allocation: DataFrame, chosen: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """An allocation by location after the distinct ``chosen`` pieces, with each block's ``gq_status``.
+
+    That is 'none' without GQ, 'whole' if the block is not split, and else 'open', 'settled' or 'conflict'
+    with no, one or several picked pieces.
+    """
+    marked = allocation.join(chosen.withColumn("picked", F.lit(True)), ["geoid10", *labels], "left")
+    n_picked = "count(picked) OVER (PARTITION BY geoid10)"
+    return apportion(marked.drop("gq_ratio", "hh_alloc", "gq_alloc")).selectExpr(
+        "*",
+        f"""CASE WHEN (gq > 0) IS NOT TRUE THEN 'none' WHEN n_pieces <= 1 THEN 'whole'
+            ELSE CASE {n_picked} WHEN 0 THEN 'open' WHEN 1 THEN 'settled' ELSE 'conflict' END END AS gq_status""",
+    )
+
+
+def per_project(rows: DataFrame, project: str = "project") -> DataFrame:
+    """Make a column part of the block id. Blocks never affect each other, so one plan then serves many projects."""
+    return rows.withColumn("geoid10", F.struct(F.col(project).alias("project"), "geoid10")).drop(project)
+
+
+def with_projects(rows: DataFrame) -> DataFrame:
+    """Undo ``per_project``, giving the columns ``project`` and ``geoid10``."""
+    return rows.selectExpr("geoid10.*", "* EXCEPT (geoid10)")
+
+
 def _settle_by_centroid(
     rows: DataFrame,
     lookup: DataFrame | None,

@@ -30,6 +30,11 @@ def gq_mismatches(allocation: DataFrame) -> DataFrame:
     return sums.where("bround(allocated, 3) != gq").select("geoid10", "allocated", "gq", "n_assigned")
 
 
+def mismatch_reports(allocation: DataFrame) -> dict[str, DataFrame]:
+    """Both checks per block, by the name of their report."""
+    return {"household_mismatches": household_mismatches(allocation), "gq_mismatches": gq_mismatches(allocation)}
+
+
 def ratio_sums(allocation: DataFrame) -> DataFrame:
     """Each block's ``ratio_sum`` of household ratios; null if one of them is."""
     return allocation.groupBy("geoid10").agg(ratio_sum("hh_ratio").alias("ratio_sum"))

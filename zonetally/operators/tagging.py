@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.geography import InputError
 from zonetally.operators.grid import Grid
 from zonetally.operators.joins import salted_join
-from zonetally.operators.polygons import block_centroids
+from zonetally.operators.polygons import block_centroids, first_vertices
 from zonetally.operators.weights import with_units
 
-MAX_LAYERS = 1_000
-
 _USABLE_ZONE = "rings IS NOT NULL AND zone_label IS NOT NULL"
 
 
@@ -56,13 +55,15 @@ class Atlas:
         grid = grid or Grid.fitted_to(shapes)
         return cls(grid, grid.patches(shapes), tuple(columns))
 
-    def tag(self, points: DataFrame, keep: Sequence[str] = ("parcel_id",), *, may_crowd: bool = True) -> DataFrame:
+    def tag(
+        self, points: DataFrame, keep: Sequence[str] = ("parcel_id",), *, crowds_like: DataFrame | None = None
+    ) -> DataFrame:
         """One row per point, told apart by the ``keep`` columns, with a label for each atlas column.
 
         Where polygons overlap the smallest label wins. Outside all, or without coordinates, it is null.
         """
         columns = dict.fromkeys([*keep, "x", "y"])
-        hits = self.grid.locate(points.select(*columns), self.patches, "left", may_crowd=may_crowd)
+        hits = self.grid.locate(points.select(*columns), self.patches, "left", crowds_like=crowds_like)
         labels = (F.expr(f"min(if(target = '{column}', label, NULL)) AS {column}") for column in self.columns)
         return hits.groupBy(*keep).agg(*labels)
 
@@ -72,18 +73,32 @@ class Atlas:
         return replace(self, patches=self.patches.join(cells, "cell", "left_semi"))
 
     def tag_centroids(self, block_shapes: DataFrame) -> DataFrame:
-        """Each block's area and centroid, with the zones that the centroid lands in."""
-        zones = tuple(column for column in self.columns if column != "geoid10")
-        atlas = Atlas(self.grid, self.patches.where("target != 'geoid10'"), zones)
-        return atlas.tag(block_centroids(block_shapes), ("geoid10", "area", "x", "y"), may_crowd=False)
+        """Each block's area and centroid, with the zones that the centroid lands in. For an atlas without blocks."""
+        keep = ("geoid10", "area", "x", "y")
+        return self.tag(block_centroids(block_shapes), keep, crowds_like=first_vertices(block_shapes))
+
+    def tag_sites(self, points: DataFrame, block_shapes: DataFrame) -> DataFrame:
+        """Tag the ``sites`` in one join, so that the shapes are cut once. ``split_sites`` parts them again."""
+        crowds = points.select("x", "y").union(first_vertices(block_shapes))
+        return self.tag(sites(points, block_shapes), ("parcel_id", "centroid_of", "x", "y"), crowds_like=crowds)
+
+
+def sites(points: DataFrame, block_shapes: DataFrame) -> DataFrame:
+    """The parcel points together with the point that is the ``centroid_of`` each block."""
+    centroids = block_centroids(block_shapes).selectExpr("geoid10 AS centroid_of", "x", "y")
+    return points.select("parcel_id", "x", "y").unionByName(centroids, allowMissingColumns=True)
+
 
+def split_sites(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parcels and the centroids among tagged ``sites``. A centroid keeps its own block, wherever it lands."""
+    centroids = tagged.where("centroid_of IS NOT NULL").drop("parcel_id", "geoid10")
+    parcels = tagged.where("centroid_of IS NULL").drop("centroid_of")
+    return parcels, centroids.withColumnRenamed("centroid_of", "geoid10")
 
-def layer_names(zone_shapes: DataFrame) -> list[str]:
-    """The layers of a zone table. Each becomes a column or a project, so there can only be so many."""
-    names = [row.layer for row in zone_shapes.select("layer").distinct().orderBy("layer").take(MAX_LAYERS + 1)]
-    if len(names) > MAX_LAYERS:
-        raise InputError(f"the zone shapes have over {MAX_LAYERS} layers; run them in groups")
-    return names
+
+def every_layer(zone_shapes: DataFrame) -> Column:
+    """A generator that repeats a row once for each layer of a zone table."""
+    return F.explode(zone_shapes.agg(F.collect_set("layer")).scalar())
 
 
 def zone_polygons(zone_shapes: DataFrame, layers: Sequence[str] | None = None) -> DataFrame:
@@ -106,20 +121,50 @@ def unplaced_parcels(tagged: DataFrame) -> DataFrame:
     return tagged.where("geoid10 IS NULL").selectExpr("parcel_id", "x", "y", reason)
 
 
-def zones_by_layer(points: DataFrame, zone_shapes: DataFrame, layers: Sequence[str]) -> DataFrame:
+def zones_by_layer(points: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     """A row per parcel point and layer: the smallest ``zone_label`` that holds it, and ``n_zones`` that do."""
-    zones = zone_polygons(zone_shapes, layers)
+    zones = zone_polygons(zone_shapes)
     grid = Grid.fitted_to(zones)
     # The set is as large as zones are stacked on one spot; it does not grow with the map.
     held = (
-        grid.locate(points, grid.patches(zones), "left")
-        .groupBy("parcel_id")
-        .agg(F.expr("collect_set(struct(layer, zone_label)) AS zones"))
+        grid.locate(points, grid.patches(zones))
+        .groupBy("parcel_id", "layer")
+        .agg(F.expr("collect_set(zone_label) AS labels"))
+    )
+    wanted = points.select("parcel_id", every_layer(zone_shapes).alias("layer"))
+    return wanted.join(held, ["parcel_id", "layer"], "left").selectExpr(
+        "parcel_id", "layer", "array_min(labels) AS zone_label", "coalesce(array_size(labels), 0) AS n_zones"
     )
-    per_layer = held.withColumn("layer", F.explode(F.lit(list(layers)).cast("array<string>")))
-    return per_layer.selectExpr(
-        "parcel_id", "layer", "filter(zones, zone -> zone.layer = layer).zone_label AS labels"
-    ).selectExpr("parcel_id", "layer", "array_min(labels) AS zone_label", "size(labels) AS n_zones")
+
+
+def units_by_layer(
+    points: DataFrame, units: DataFrame, block_shapes: DataFrame, zone_shapes: DataFrame
+) -> DataFrame:
+    """Per block, ``layer`` and ``zone_label``: the ``units`` of its parcels there, or that it ``is_centroid``.
+
+    All sites are located once, in all layers. Parcels are pooled per block and combination of zones before
+    they are repeated for each layer.
+    """
+    blocks = block_shapes.selectExpr("string(NULL) AS layer", "geoid10 AS zone_label", "rings")
+    shapes = blocks.union(zone_polygons(zone_shapes))
+    grid, crowds = Grid.fitted_to(shapes), points.select("x", "y").union(first_vertices(block_shapes))
+    located = (
+        grid.locate(sites(points, block_shapes), grid.patches(shapes), crowds_like=crowds)
+        .groupBy("parcel_id", "centroid_of")
+        .agg(
+            F.expr("coalesce(centroid_of, min(if(layer IS NULL, zone_label, NULL))) AS geoid10"),
+            F.expr("sort_array(collect_set(if(layer IS NULL, NULL, struct(layer, zone_label)))) AS zones"),
+        )
+    )
+    parcels = with_units(located.where("centroid_of IS NULL AND geoid10 IS NOT NULL"), units, unique=True)
+    pools = (
+        parcels.unionByName(located.where("centroid_of IS NOT NULL"), allowMissingColumns=True)
+        .groupBy("geoid10", "zones", F.expr("centroid_of IS NOT NULL AS is_centroid"))
+        .agg(F.expr("sum(units) AS units"))
+    )
+    per_layer = pools.select("*", F.col("zones.layer").alias("layers"), every_layer(zone_shapes).alias("layer"))
+    first_zone = "get(zones, int(array_position(layers, layer)) - 1)"
+    return per_layer.selectExpr("geoid10", "layer", f"{first_zone}.zone_label AS zone_label", "is_centroid", "units")
 
 
 def contested_parcels(points: DataFrame, zone_shapes: DataFrame, units: DataFrame) -> DataFrame:
@@ -165,12 +210,10 @@ def flag_scope(parcels: DataFrame, aoi_blocks: DataFrame) -> DataFrame:
 
 
 def _layer_shapes(zone_shapes: DataFrame, layers: Mapping[str, Layer]) -> DataFrame:
-    uses = F.array(
-        *(
-            F.struct(F.lit(layer.name), F.lit(column), F.lit(float(layer.buffer)))
-            for column, layer in layers.items()
-        )
-    ).cast("array<struct<layer: string, target: string, reach: double>>")
-    zones = zone_polygons(zone_shapes, [layer.name for layer in layers.values()])
-    used = zones.withColumn("use", F.explode(uses)).where("use.layer = layer")
-    return used.selectExpr("use.target", "zone_label AS label", "rings", "use.reach")
+    """Each polygon once per column that its layer is asked for under."""
+    uses = defaultdict(list)
+    for column, layer in layers.items():
+        uses[layer.name].append(F.struct(F.lit(column).alias("target"), F.lit(float(layer.buffer)).alias("reach")))
+    uses_of = F.create_map(*chain.from_iterable((F.lit(name), F.array(*each)) for name, each in uses.items()))
+    used = zone_polygons(zone_shapes, list(uses)).select("*", F.inline(uses_of[F.col("layer")]))
+    return used.selectExpr("target", "zone_label AS label", "rings", "reach")

@@ -48,6 +48,15 @@ def gq_split_pieces(allocation: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def all_worklists(allocation: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """The three worklists by kind."""
+    return {
+        "no_parcel": no_parcel_blocks(allocation),
+        "undeveloped_split": undeveloped_split_blocks(allocation),
+        "gq_split": gq_split_pieces(allocation, keys),
+    }
+
+
 def gq_split_block_counties(allocation: DataFrame) -> DataFrame:
     """The third worklist in short: which county must look at which block."""
     return allocation.where(NEEDS_PICK).select("geoid10", "county").distinct()

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally import geography as geographies
 from zonetally.geography import CENSUS_YEAR, Geography, Run
 from zonetally.operators import reconciliation, worklists
-from zonetally.operators.allocation import AllocationInputs, allocate, published_columns, with_basis
+from zonetally.operators.allocation import AllocationInputs, allocate, published_columns, with_basis, with_projects
 from zonetally.operators.weights import frame_blocks
 from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import materialize, new_folder
 from zonetally.sources.outputs import Output, write_all
-from zonetally.sources.projects import Publication
+from zonetally.sources.projects import Publication, Series
 
 
 def run_allocation(inputs: AllocationInputs, run: Run, out_dir: str) -> DataFrame:
@@ -21,16 +23,24 @@ def run_allocation(inputs: AllocationInputs, run: Run, out_dir: str) -> DataFram
     Missing columns or a missing AOI list fail before anything is written. What the reports find
     never holds back publication: the first, unreviewed result is what the analysts work from.
     """
-    geography = run.geography
-    allocation = materialize(allocate(inputs, geography, run.year))
+    return publish_run(materialize(allocate(inputs, run.geography, run.year)), run, out_dir)
+
+
+def publish_run(allocation: DataFrame, run: Run, out_dir: str) -> DataFrame:
+    """Write a stored allocation's worklists, reports and published columns, and return those as read back."""
     publication = Publication(allocation.sparkSession, out_dir, run.project, run.year)
-    lists = {
-        "no_parcel": worklists.no_parcel_blocks(allocation),
-        "undeveloped_split": worklists.undeveloped_split_blocks(allocation),
-        "gq_split": worklists.gq_split_pieces(allocation, geography.keys),
-    }
-    outputs = {publication.worklist(geography.name, kind): rows for kind, rows in lists.items()}
-    return check_and_publish(allocation, publication, geography, outputs)
+    lists = worklists.all_worklists(allocation, run.geography.keys)
+    outputs = {publication.worklist(run.geography.name, kind): rows for kind, rows in lists.items()}
+    return check_and_publish(allocation, publication, run.geography, outputs)
+
+
+def publish_series(allocation: DataFrame, keys: Sequence[str], columns: Sequence[str], series: Series) -> DataFrame:
+    """Like ``publish_run``, for a stored allocation whose block ids are ``per_project``."""
+    lists, reports = (
+        {name: with_projects(rows) for name, rows in tables.items()}
+        for tables in (worklists.all_worklists(allocation, keys), reconciliation.mismatch_reports(allocation))
+    )
+    return series.publish(with_projects(allocation.select(*columns)), lists, reports)
 
 
 def check_and_publish(
@@ -41,8 +51,7 @@ def check_and_publish(
 ) -> DataFrame:
     """Write a stored allocation's reports and its published columns, and return those as read back."""
     reports = {
-        "household_mismatches": reconciliation.household_mismatches(allocation),
-        "gq_mismatches": reconciliation.gq_mismatches(allocation),
+        **reconciliation.mismatch_reports(allocation),
         "null_ratios": reconciliation.undecided_pieces(allocation, geography.keys),
         "county_totals": reconciliation.county_balance(allocation, frame_blocks(allocation)),
     }

@@ -33,6 +33,9 @@ def allocation(
     estimates: str | None = None,
     parcels: str = "parcels",
     buildings: str = "buildings",
+    aoi_blocks: str = "aoi_blocks",
+    lookups: str = "centroid_lookups",
+    pick_sheet: str = "gq_picks",
 ) -> str:
     """A subquery with an allocation's rows and working columns. ``estimates`` names a table by year."""
     scoped, three_labels = mode in (2, 3, 4, 5), mode in (4, 6)
@@ -47,14 +50,14 @@ def allocation(
     return f"""(
 WITH blocks AS (
     SELECT * FROM {estimates or yearly_estimates(years)}
-    WHERE (hu > 0 OR gq > 0) {"AND geoid10 IN (SELECT geoid10 FROM aoi_blocks)" if scoped else ""}),
+    WHERE (hu > 0 OR gq > 0) {f"AND geoid10 IN (SELECT geoid10 FROM {aoi_blocks})" if scoped else ""}),
 pieces AS (
     SELECT geoid10, {labels}, count(*) AS piece_parcels, coalesce(sum(units), 0)::BIGINT AS piece_units
     FROM {parcels} LEFT JOIN {units_per_parcel(buildings)} USING (parcel_id)
     WHERE geoid10 IS NOT NULL {"AND in_scope = 1" if scoped else ""} GROUP BY ALL),
 totals AS (SELECT geoid10, count(*) AS n_pieces, sum(piece_units)::BIGINT AS block_units FROM pieces GROUP BY ALL),
 keyed AS (SELECT geoid10, {keys("p")} AS shown, sum(piece_units)::BIGINT AS units FROM pieces p GROUP BY ALL),
-centroids AS (SELECT DISTINCT worklist, geoid10, {labels} FROM centroid_lookups),
+centroids AS (SELECT DISTINCT worklist, geoid10, {labels} FROM {lookups}),
 ratios (geoid10, piece_parcels, piece_units, n_pieces, block_units, county, zone, zone2, hh_ratio) AS (
     SELECT p.geoid10, piece_parcels, piece_units, n_pieces, block_units, county, zone, zone2,
         {half_even("k.units", "block_units")}
@@ -78,13 +81,15 @@ shown AS (
         coalesce(zone2, {missing}) AS zone2_key
     FROM blocks JOIN ratios USING (geoid10)),
 assigned AS (
-    SELECT *, CASE WHEN gq > 0 AND (n_pieces <= 1 OR EXISTS (
-        SELECT 1 FROM gq_picks g
+    SELECT *, EXISTS (
+        SELECT 1 FROM {pick_sheet} g
         WHERE {picks} AND geog = {mode} AND gqyes = 1 AND g.geoid10 = s.geoid10
             AND bcounty IS NOT DISTINCT FROM county_key AND bsecfield IS NOT DISTINCT FROM zone_key
-            {"AND bsecfield2 = zone2_key" if three_labels else ""})) THEN 1 ELSE 0 END::DOUBLE AS gq_ratio
+            {"AND bsecfield2 = zone2_key" if three_labels else ""}) AS picked
     FROM shown s)
-SELECT *, hhp * hh_ratio AS hh_alloc, gq * gq_ratio AS gq_alloc FROM assigned)"""
+SELECT *, CASE WHEN gq > 0 AND (n_pieces <= 1 OR picked) THEN 1 ELSE 0 END::DOUBLE AS gq_ratio,
+    hhp * hh_ratio AS hh_alloc, gq * gq_ratio AS gq_alloc
+FROM assigned)"""
 
 
 _FIGURES = "pop, hhp, gq, hu, ohu, hh_ratio, gq_ratio, hh_alloc, gq_alloc"

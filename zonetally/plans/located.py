@@ -8,26 +8,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetally.geography import CENSUS_YEAR, LATEST_YEAR
+from zonetally.geography import CENSUS_YEAR, LATEST_YEAR, PARTIAL_AOI, InputError
 from zonetally.operators import reconciliation, summaries
-from zonetally.operators.allocation import allocate_by_location
+from zonetally.operators.allocation import allocate_by_location, per_project, pick_located, with_projects
 from zonetally.operators.estimates import listed_blocks, populated_blocks, select_year
-from zonetally.operators.tagging import Atlas, Layer, layer_names
+from zonetally.operators.tagging import Atlas, Layer, every_layer, flag_scope, split_sites, units_by_layer
 from zonetally.operators.weights import NO_PARCELS, UNDEVELOPED_SPLIT, frame_blocks, parcel_units, with_units
 from zonetally.operators.worklists import gq_split_pieces
+from zonetally.plans.sittings import PickRecord
 from zonetally.plans.tagging import CENTER_LAYERS, GEOMETRY_TABLES, REGIONAL_LAYERS, Preparation
-from zonetally.runtime import materialize, new_folder, run_together
-from zonetally.sources.outputs import write_all
-from zonetally.sources.projects import Publication, read_published
-from zonetally.sources.tables import load_tables
+from zonetally.runtime import materialize, new_folder
+from zonetally.sources.outputs import Output, write_all
+from zonetally.sources.projects import Publication, Series
+from zonetally.sources.tables import load_table, load_tables
 
 QUARTER_MILE_FEET = 1320.0
+TRANSIT_LAYERS = {"county": Layer("county"), "transit": Layer("transit")}
 
 _AMOUNTS = ("hh_ratio", "hh_alloc", "gq_alloc", "needs_pick")
-_LAYER_SCHEMA = (
-    "project string, geoid10 string, zone_label string, gq double,"
-    " hh_ratio double, hh_alloc double, gq_alloc double, needs_pick boolean"
-)
+_PICKED_AMOUNTS = ("hh_ratio", "gq_ratio", "hh_alloc", "gq_alloc", "gq_status")
 
 
 class Region:
@@ -54,7 +53,8 @@ class Region:
     def locate(self, layers: Mapping[str, Layer]) -> tuple[DataFrame, DataFrame]:
         """The parcels with their units, and the block centroids, both labelled from ``layers``."""
         atlas = Atlas.build(self.block_shapes, self.zone_shapes, layers)
-        return with_units(atlas.tag(self.points), self.units, unique=True), atlas.tag_centroids(self.block_shapes)
+        parcels, centroids = split_sites(materialize(atlas.tag_sites(self.points, self.block_shapes).drop("x", "y")))
+        return with_units(parcels, self.units, unique=True), centroids
 
     def allocate(self, layers: Mapping[str, Layer]) -> DataFrame:
         """Allocate to the zones of ``layers`` crossed with each other, without writing anything."""
@@ -65,23 +65,20 @@ class Region:
     ) -> DataFrame:
         """The whole job: stage the tagged parcels, allocate, write lookups, worklist and reports, and publish.
 
-        With an ``aoi_layer``, only the blocks that touch it are allocated.
+        With an ``aoi_layer``, only the blocks that touch it are allocated. ``take_located_picks`` finishes the run.
         """
         publication = Publication(self.spark, out_dir, project, self.year)
         preparation = Preparation(self.block_shapes, self.zone_shapes, layers, aoi_layer)
-        (tagged, aoi_blocks), centroids = run_together(
-            self.spark,
-            [
-                partial(preparation.stage, self.points, publication.folder),
-                lambda: materialize(preparation.atlas.tag_centroids(self.block_shapes)),
-            ],
-        )
+        sites = preparation.atlas.tag_sites(self.points, self.block_shapes)
+        sites, aoi_blocks = preparation.with_aoi(sites, publication.folder)
+        tagged, centroids = split_sites(sites)
         blocks, parcels = self.blocks, tagged
         if aoi_blocks is not None:
+            tagged = flag_scope(tagged, aoi_blocks)
             blocks, parcels = listed_blocks(blocks, aoi_blocks), tagged.where("in_scope = 1")
         labels = list(layers)
         parcels = with_units(parcels, self.units, unique=True)
-        allocation = materialize(allocate_by_location(blocks, parcels, centroids, labels))
+        allocation = _weighed(publication).stage(allocate_by_location(blocks, parcels, centroids, labels))
 
         rows = allocation.select("geoid10", *labels, *_AMOUNTS)
         worklist = partial(publication.worklist, "located")
@@ -91,8 +88,8 @@ class Region:
                 worklist("no_parcel_lookup"): _centroid_lookup(allocation, NO_PARCELS, labels),
                 worklist("undeveloped_lookup"): _centroid_lookup(allocation, UNDEVELOPED_SPLIT, labels),
                 worklist("gq_split"): gq_split_pieces(allocation, labels),
-                publication.report("household_mismatches"): reconciliation.household_mismatches(allocation),
-                publication.report("gq_mismatches"): reconciliation.gq_mismatches(allocation),
+                preparation.tagged_parcels(publication.folder): tagged,
+                **_mismatch_reports(allocation, publication),
                 **preparation.reports(tagged, publication.folder),
             }
         )
@@ -101,22 +98,42 @@ class Region:
     def publish_each_layer(self, out_dir: str) -> DataFrame:
         """Allocate to every zone layer on its own and publish each as a project named after the layer.
 
-        Parcels are located once, in all layers, and pooled per block and combination of zones.
-        Each layer then works on those pools.
+        One plan, keyed by layer and block, serves any number of layers.
         """
-        layers = {f"layer_{number}": Layer(name) for number, name in enumerate(layer_names(self.zone_shapes))}
-        publications = [Publication(self.spark, out_dir, layer.name, self.year) for layer in layers.values()]
-        if layers:
-            parcels, centroids = self.locate(layers)
-            pools = parcels.groupBy("geoid10", *layers).agg(F.expr("sum(units) AS units"))
-            stored = run_together(self.spark, [partial(materialize, pools), partial(materialize, centroids)])
-            run_together(self.spark, [partial(self._publish_layer, *stored, *one) for one in zip(layers, publications)])
-        return read_published(self.spark, publications, _LAYER_SCHEMA).withColumnRenamed("project", "layer")
+        located = materialize(units_by_layer(self.points, self.units, self.block_shapes, self.zone_shapes))
+        blocks = self.blocks.withColumn("layer", every_layer(self.zone_shapes))
+        tables = blocks, located.where("NOT is_centroid"), located.where("is_centroid")
+        allocation = allocate_by_location(*(per_project(rows, "layer") for rows in tables), ["zone_label"])
+        rows = with_projects(allocation.select("geoid10", "zone_label", "gq", *_AMOUNTS))
+        published = Series(self.spark, out_dir, "layers", self.year).publish(rows, worklists={}, reports={})
+        return published.withColumnRenamed("project", "layer")
+
+
+def take_located_picks(publication: Publication, labels: Sequence[str], picks: DataFrame) -> DataFrame:
+    """Finish or correct a run of ``Region.publish``: place the GQ of split blocks, reconcile and publish anew.
+
+    ``picks`` is the filled-in worklist or a pick sheet, and replaces the earlier picks of the blocks it names.
+    Nothing is tagged or weighed again. Picks that fit no row of the worklist are set aside in a report.
+    """
+    if (version := _weighed(publication).current_version()) is None:
+        raise InputError(f"{publication.project} has no allocation from geometry for {publication.year}")
+    weighed = _weighed(publication).read()
+    columns = ["geoid10", *labels, *_PICKED_AMOUNTS]
+
+    def publish(chosen: DataFrame) -> None:
+        allocation = materialize(pick_located(weighed, chosen, labels))
+        unmatched = chosen.join(weighed.where("needs_pick"), ["geoid10", *labels], "left_anti")
+        write_all(
+            {
+                publication.allocation: publication.stamped(allocation.select(columns)),
+                publication.report("unmatched_picks"): unmatched,
+                **_mismatch_reports(allocation, publication),
+            }
+        )
 
-    def _publish_layer(self, pools: DataFrame, centroids: DataFrame, column: str, publication: Publication) -> None:
-        labelled = (rows.withColumnRenamed(column, "zone_label") for rows in (pools, centroids))
-        rows = allocate_by_location(self.blocks, *labelled, ["zone_label"])
-        publication.allocation.write(publication.stamped(rows.select("geoid10", "zone_label", "gq", *_AMOUNTS)))
+    record = Output(publication.spark, f"{publication.folder}/located/picks_for_{version.rpartition('/')[2]}")
+    PickRecord(record, labels).take(picks, publish)
+    return publication.allocation.read().select(columns)
 
 
 def allocate_region_from_geometry(
@@ -135,6 +152,16 @@ def allocate_aoi_from_geometry(
     return Region.load(spark, data_dir, year).publish("growth_centers", CENTER_LAYERS, out_dir, aoi_layer="center")
 
 
+def allocate_geometry_with_picks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
+) -> DataFrame:
+    """From raw geometry, allocate by county and transit buffer, then place split blocks' GQ by the analysts' picks."""
+    publication = Publication(spark, out_dir or new_folder(spark, "projects"), "transit_buffers", year)
+    Region.load(spark, data_dir, year).publish(publication.project, TRANSIT_LAYERS, publication.out_dir, "transit")
+    picks = load_table(spark, data_dir, "gq_picks").where(F.col("geog") == PARTIAL_AOI.mode)
+    return take_located_picks(publication, list(TRANSIT_LAYERS), picks)
+
+
 def zone_populations_all_layers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:
@@ -163,6 +190,15 @@ def park_buffer_population(
     return summaries.population_within(region.blocks, *region.locate({"park": Layer("park", distance)}), "park")
 
 
+def _weighed(publication: Publication) -> Output:
+    """A run's pieces with all working columns, kept for the picks."""
+    return Output(publication.spark, f"{publication.folder}/located/weighed")
+
+
+def _mismatch_reports(allocation: DataFrame, publication: Publication) -> dict[Output, DataFrame]:
+    return {publication.report(name): rows for name, rows in reconciliation.mismatch_reports(allocation).items()}
+
+
 def _centroid_lookup(allocation: DataFrame, status: str, labels: Sequence[str]) -> DataFrame:
     blocks = frame_blocks(allocation).where(f"status = '{status}'")
     return blocks.selectExpr("geoid10", *(f"c_{label} AS {label}" for label in labels))

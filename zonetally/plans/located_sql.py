@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from zonetally.plans.tagging_sql import (
+    BLOCKS_INTERSECTING_AOI_SQL,
     CENTER_BLOCKS,
     CENTROIDS,
     POINTS,
@@ -75,6 +76,18 @@ ALLOCATE_AOI_FROM_GEOMETRY_SQL = f"""
 SELECT geoid10, zone[1] AS county, zone[2] AS center, {_AMOUNTS}
 FROM {_crossed({"county": "county", "center": "center"}, 2010)} WHERE geoid10 IN {CENTER_BLOCKS}"""
 
+ALLOCATE_GEOMETRY_WITH_PICKS_SQL = f"""
+WITH marked AS (
+    SELECT *, EXISTS (SELECT 1 FROM gq_picks p WHERE geog = 5 AND gqyes = 1 AND p.geoid10 = a.geoid10
+        AND bcounty = zone[1] AND bsecfield = zone[2]) AS picked
+    FROM {_crossed({"county": "county", "transit": "transit"}, 2010)} a
+    WHERE geoid10 IN (SELECT geoid10 FROM ({BLOCKS_INTERSECTING_AOI_SQL}) WHERE layer = 'transit'))
+SELECT geoid10, zone[1] AS county, zone[2] AS transit, hh_ratio,
+    if(gq > 0 AND (n_rows = 1 OR picked), 1, 0)::DOUBLE AS gq_ratio, hh_alloc, gq * gq_ratio AS gq_alloc,
+    CASE WHEN NOT needs_pick THEN if(gq > 0, 'whole', 'none')
+        ELSE ['open', 'settled', 'conflict'][1 + least(n_picked, 2)] END AS gq_status
+FROM marked JOIN (SELECT geoid10, count(*) FILTER (picked) AS n_picked FROM marked GROUP BY ALL) USING (geoid10)"""
+
 BOUNDARY_CHANGE_TRANSFERS_SQL = f"""
 SELECT zone[1] AS from_city, zone[2] AS to_city, count(*) AS n_blocks, coalesce(sum(hh_alloc), 0) AS hh_moved
 FROM {_crossed({"from_city": "city", "to_city": "city_proposed"}, 2017)} WHERE zone[1] <> zone[2] GROUP BY ALL"""

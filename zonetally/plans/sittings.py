@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonetally.geography import CROSSED_ZONES, LATEST_YEAR, Run
 from zonetally.operators import worklists
@@ -17,7 +20,7 @@ from zonetally.operators.allocation import (
     published_columns,
     unreviewed_frame,
 )
-from zonetally.operators.labels import centroid_labels
+from zonetally.operators.labels import chosen_pieces, corrected_picks, incomplete_lookups
 from zonetally.plans.allocation import check_and_publish
 from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import materialize, new_folder
@@ -35,12 +38,37 @@ class Stop(Enum):
     PUBLISHED = "published"
 
 
+@dataclass(frozen=True)
+class PickRecord:
+    """The pieces, by block and ``keys``, whose picks the current version of an allocation rests on."""
+
+    output: Output
+    keys: Sequence[str]
+    mode: int | None = None
+
+    def take(self, sheet: DataFrame, publish: Callable[[DataFrame], object]) -> None:
+        """Let a sheet replace the picks of the blocks it names, and ``publish`` all picks unless none has changed.
+
+        The record is saved last, so a publication that breaks off is made again.
+        """
+        if self.output.exists():
+            earlier = self.output.read()
+            chosen = materialize(corrected_picks(earlier, sheet, self.keys, self.mode))
+            if chosen.union(earlier).groupBy(chosen.columns).count().where("count = 1").isEmpty():
+                return
+        else:
+            chosen = materialize(chosen_pieces(sheet, self.keys, self.mode))
+        publish(chosen)
+        self.output.write(chosen)
+
+
 class ReviewedRun:
     """A run that remembers its progress in its project folder, so that days may pass between sittings.
 
     A sitting saves its state last and counts as finished only then, so one that breaks off is simply
     held again. It does nothing unless the run waits for exactly that sitting and the reviewed table
-    is at hand, and it returns the stop that the run is at afterwards.
+    is at hand, and it returns the stop that the run is at afterwards. Only the last sitting can be
+    held again, to correct the picks.
     """
 
     def __init__(self, spark: SparkSession, run: Run, out_dir: str) -> None:
@@ -77,12 +105,21 @@ class ReviewedRun:
         return self.stop()
 
     def take_gq_picks(self, picks: DataFrame | None) -> Stop:
-        """Fourth sitting: place the GQ, reconcile and publish."""
-        if picks is not None and self.stop() is Stop.GQ_SPLIT:
-            frame = self._state(Stop.GQ_SPLIT).read()
-            allocation = materialize(apportion(mark_picks(frame, picks, self.geography)))
-            published = check_and_publish(allocation, self.publication, self.geography)
-            self._state(Stop.PUBLISHED).write(published.selectExpr("count(*) AS n_rows"))
+        """Fourth sitting: place the GQ, reconcile and publish.
+
+        After publication, a sheet replaces the earlier picks of the blocks it names and gives a new version,
+        without weighing parcels again. A sheet that changes no pick changes nothing.
+        """
+        if picks is not None and self.stop() in (Stop.GQ_SPLIT, Stop.PUBLISHED):
+            PickRecord(self._state(Stop.PUBLISHED), self.geography.keys, self.geography.mode).take(picks, self._publish)
+        return self.stop()
+
+    def sit_through(self, inputs: AllocationInputs) -> Stop:
+        """Hold all sittings that are still due, with the answers in ``inputs``."""
+        self.start(inputs)
+        self.take_no_parcel_lookup(inputs.reviews.no_parcel_lookup)
+        if self.take_undeveloped_lookup(inputs.reviews.undeveloped_lookup) is Stop.GQ_SPLIT:
+            self.take_gq_picks(inputs.reviews.gq_picks)
         return self.stop()
 
     def take_answer(self, reviewed: DataFrame | None) -> Stop:
@@ -91,6 +128,7 @@ class ReviewedRun:
             Stop.NO_PARCEL: self.take_no_parcel_lookup,
             Stop.UNDEVELOPED_SPLIT: self.take_undeveloped_lookup,
             Stop.GQ_SPLIT: self.take_gq_picks,
+            Stop.PUBLISHED: self.take_gq_picks,
         }
         stop = self.stop()
         return sittings[stop](reviewed) if stop in sittings else stop
@@ -105,13 +143,20 @@ class ReviewedRun:
         """The published rows."""
         return self.publication.allocation.read().select(published_columns(self.geography))
 
+    def history(self) -> DataFrame:
+        """The rows of every published version, with its ``version_no``."""
+        return self.publication.history(self.result().schema)
+
+    def _publish(self, chosen: DataFrame) -> None:
+        picked = mark_picks(self._state(Stop.GQ_SPLIT).read(), chosen.withColumn("gqyes", F.lit(1)), self.geography)
+        check_and_publish(materialize(apportion(picked)), self.publication, self.geography)
+
     def _end_at(self, stop: Stop, frame: DataFrame, worklist: DataFrame) -> None:
         self.handout(stop).write(worklist)
         self._state(stop).write(frame)
 
     def _report_null_labels(self, stop: Stop, lookup: DataFrame) -> None:
-        incomplete = centroid_labels(lookup, self.geography).where("c_county IS NULL OR c_zone IS NULL")
-        self.publication.report(f"{stop.value}_lookup_null_labels").write(incomplete)
+        self.publication.report(f"{stop.value}_lookup_null_labels").write(incomplete_lookups(lookup, self.geography))
 
     def _state(self, stop: Stop) -> Output:
         return Output(self.publication.spark, f"{self.publication.folder}/sittings/{self.geography.name}_{stop.value}")
@@ -121,10 +166,6 @@ def allocate_with_review_stops(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:
     """Allocate crossed zones in four sittings, each resuming from saved state with one reviewed table."""
-    inputs = load_inputs(spark, data_dir)
     run = ReviewedRun(spark, Run(CROSSED_ZONES.name, CROSSED_ZONES, year), out_dir or new_folder(spark, "projects"))
-    run.start(inputs)
-    run.take_no_parcel_lookup(inputs.reviews.no_parcel_lookup)
-    run.take_undeveloped_lookup(inputs.reviews.undeveloped_lookup)
-    run.take_gq_picks(inputs.reviews.gq_picks)
+    run.sit_through(load_inputs(spark, data_dir))
     return run.result()

@@ -35,14 +35,21 @@ class Preparation:
         self.layers, self.aoi_layer = layers, aoi_layer
         self.atlas = Atlas.build(block_shapes, zone_shapes, layers)
 
-    def stage(self, points: DataFrame, folder: str) -> tuple[DataFrame, DataFrame | None]:
-        """Write the tagged parcels and any AOI block list, and return the two as read back."""
-        output = Output(self.spark, f"{folder}/tagged_parcels")
-        tag = partial(self.atlas.tag, points, ("parcel_id", "x", "y"))
-        if self.aoi_layer is None:
-            return output.stage(tag()), None
-        tagged, aoi_blocks = run_together(self.spark, [lambda: materialize(tag()), partial(self._stage_aoi, folder)])
-        return output.stage(tagging.flag_scope(tagged, aoi_blocks)), aoi_blocks
+    def stage(self, points: DataFrame, folder: str) -> DataFrame:
+        """Write the tagged parcels, any AOI block list and the reports, and return the parcels as read back."""
+        tagged = self.atlas.tag(points, ("parcel_id", "x", "y"))
+        if self.aoi_layer is not None:
+            tagged = tagging.flag_scope(*self.with_aoi(tagged, folder))
+        tagged = self.tagged_parcels(folder).stage(tagged)
+        write_all(self.reports(tagged, folder))
+        return tagged
+
+    def with_aoi(self, tagged: DataFrame, folder: str) -> list[DataFrame | None]:
+        """Compute tagged points while the AOI block list, if there is to be one, is written; return both."""
+        return run_together(self.spark, [partial(materialize, tagged), partial(self._stage_aoi, folder)])
+
+    def tagged_parcels(self, folder: str) -> Output:
+        return Output(self.spark, f"{folder}/tagged_parcels")
 
     def reports(self, tagged: DataFrame, folder: str) -> dict[Output, DataFrame]:
         """The parcels that found no block and the polygons that could not be used, ready to be written."""
@@ -53,7 +60,9 @@ class Preparation:
             report_output(self.spark, folder, "ignored_polygons"): ignored,
         }
 
-    def _stage_aoi(self, folder: str) -> DataFrame:
+    def _stage_aoi(self, folder: str) -> DataFrame | None:
+        if self.aoi_layer is None:
+            return None
         touching = tagging.blocks_touching(self.block_shapes, self.zone_shapes, [self.aoi_layer], self.atlas.grid)
         return Output(self.spark, f"{folder}/aoi_blocks").stage(touching.select("geoid10"))
 
@@ -67,7 +76,7 @@ def tag_parcels_with_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_parcels_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each parcel point against all zone layers at once, keeping the parcels that lie outside."""
     points, zone_shapes = load_tables(spark, data_dir, "parcel_points", "zone_shapes")
-    return tagging.zones_by_layer(points, zone_shapes, tagging.layer_names(zone_shapes))
+    return tagging.zones_by_layer(points, zone_shapes)
 
 
 def blocks_intersecting_aoi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,7 +107,4 @@ def _prepare(
 ) -> DataFrame:
     out_dir = out_dir or new_folder(spark, "staged")
     points, block_shapes, zone_shapes = load_tables(spark, data_dir, *GEOMETRY_TABLES)
-    preparation = Preparation(block_shapes, zone_shapes, layers, aoi_layer)
-    tagged, _ = preparation.stage(points, out_dir)
-    write_all(preparation.reports(tagged, out_dir))
-    return tagged.drop("x", "y")
+    return Preparation(block_shapes, zone_shapes, layers, aoi_layer).stage(points, out_dir).drop("x", "y")

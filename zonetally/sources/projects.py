@@ -6,20 +6,26 @@
                                          export/              CSV
                                          worklists/<name>/    CSV, for analysts to fill in
                                          reports/<name>/      Parquet
+
+Projects that one plan allocates together form a series. Each of its tables is written once, with a
+subfolder per project::
+
+    <out_dir>/series=<name>/year=<year>/allocation/<version>/folder=<project>/
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonetally.sources.outputs import Output, read_versions
+from zonetally.sources.outputs import Output, read_versions, write_all
 
 _MAX_FOLDER_NAME = 200
 
@@ -69,11 +75,54 @@ class Publication:
         """``rows`` with the project and year in front, as they are published."""
         return rows.select(F.lit(self.project).alias("project"), F.lit(self.year).alias("est_year"), "*")
 
+    def history(self, schema: StructType | str) -> DataFrame:
+        """The rows of all published versions, with their ``version_no`` from 1."""
+        versions = (read_versions(self.spark, [version], schema) for version in self.allocation.versions())
+        numbered = (rows.select(F.lit(number).alias("version_no"), "*") for number, rows in enumerate(versions, 1))
+        return reduce(DataFrame.union, numbered)
+
     def export_csv(self) -> None:
         """Copy the published allocation to CSV with a header, for spreadsheets."""
         self.export.write(self.allocation.read())
 
 
+@dataclass(frozen=True)
+class Series:
+    """Any number of projects of one year, whose rows name their ``project``."""
+
+    spark: SparkSession
+    out_dir: str
+    name: str
+    year: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.out_dir}/series={quote(self.name, safe='')}/year={self.year}"
+
+    @property
+    def allocation(self) -> Output:
+        return Output(self.spark, f"{self.folder}/allocation", partition_by="folder")
+
+    def worklist(self, kind: str) -> Output:
+        return Output(self.spark, f"{self.folder}/worklists/{kind}", "csv", partition_by="folder")
+
+    def report(self, name: str) -> Output:
+        return report_output(self.spark, self.folder, name)
+
+    def publish(
+        self, rows: DataFrame, worklists: Mapping[str, DataFrame], reports: Mapping[str, DataFrame]
+    ) -> DataFrame:
+        """Write the allocations with their worklists and reports, and return the allocations as read back."""
+        write_all(
+            {
+                self.allocation: _in_project_folders(rows.withColumn("est_year", F.lit(self.year))),
+                **{self.worklist(kind): _in_project_folders(listed) for kind, listed in worklists.items()},
+                **{self.report(name): report for name, report in reports.items()},
+            }
+        )
+        return self.allocation.read(rows.schema).select(rows.columns)
+
+
 def read_published(
     spark: SparkSession, publications: Iterable[Publication], schema: StructType | str | None = None
 ) -> DataFrame:
@@ -81,3 +130,9 @@ def read_published(
     versions = (publication.allocation.current_version() for publication in publications)
     present = [version for version in versions if version]
     return spark.read.parquet(*present) if schema is None else read_versions(spark, present, schema)
+
+
+def _in_project_folders(rows: DataFrame) -> DataFrame:
+    """Spark escapes a folder's name, which may triple its length. A large project is written by several tasks."""
+    name = f"if(octet_length(project) BETWEEN 1 AND {_MAX_FOLDER_NAME // 3}, project, sha2(project, 256))"
+    return rows.withColumn("folder", F.expr(name)).hint("rebalance", "folder")
