@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetally.geography import CENSUS_YEAR, CROSSED_ZONES, NOT_AVAILABLE
+from zonetally.geography import CENSUS_YEAR, CROSSED_ZONES, Geography
 from zonetally.operators import worklists
 from zonetally.operators.allocation import allocate, unreviewed_frame
+from zonetally.operators.answers import centroid_answers
 from zonetally.operators.estimates import populated_blocks, select_year
-from zonetally.operators.joins import join_on, salted_join
-from zonetally.operators.tagging import Atlas, Layer
-from zonetally.operators.weights import frame_blocks
 from zonetally.plans.inputs import load_inputs
-from zonetally.runtime import materialize, new_folder
+from zonetally.runtime import new_folder
 from zonetally.sources.projects import Publication
 from zonetally.sources.tables import load_tables
 
-# The zone layer behind each label column of a centroid lookup.
-LOOKUP_LAYERS = {"cntyname": Layer("county"), "juris": Layer("city"), "code": Layer("transit")}
-
 
 def no_parcel_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
@@ -54,17 +49,17 @@ def gq_split_counties(
 
 
 def answer_centroid_worklists(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = CENSUS_YEAR,
+    geography: Geography = CROSSED_ZONES,
 ) -> DataFrame:
-    """Look up the centroids of the first two worklists from geometry, so that analysts need only confirm them."""
-    frame = unreviewed_frame(load_inputs(spark, data_dir, lookups=False, picks=False), CROSSED_ZONES, year)
-    due = materialize(worklists.due_for_lookup(frame_blocks(frame)).select("worklist", "geoid10"))
-    block_shapes, zone_shapes = load_tables(spark, data_dir, "block_shapes", "zone_shapes")
-    atlas = Atlas.build(zone_shapes=zone_shapes, layers=LOOKUP_LAYERS)
-    centroids = atlas.tag_centroids(salted_join(block_shapes, due.select("geoid10"), ["geoid10"], "left_semi"))
-    # Outside is an answer. Only a block without a shape keeps null labels.
-    answers = centroids.select("geoid10", *LOOKUP_LAYERS).fillna(NOT_AVAILABLE)
-    return _export(join_on(due, answers, ["geoid10"], "left"), "centroid_answers", out_dir, year)
+    """Answer a geography's first two worklists from geometry, as centroid lookups that its allocation can take."""
+    inputs = load_inputs(spark, data_dir, aoi=geography.scoped, lookups=False, picks=False)
+    shapes = load_tables(spark, data_dir, "block_shapes", "zone_shapes")
+    answers = centroid_answers(unreviewed_frame(inputs, geography, year), geography, inputs.parcels, *shapes)
+    return _export(answers, "centroid_answers", out_dir, year, geography)
 
 
 def review_priority_blocks(
@@ -76,7 +71,9 @@ def review_priority_blocks(
     return worklists.most_urgent(tasks, per_county)
 
 
-def _export(worklist: DataFrame, kind: str, out_dir: str | None, year: int) -> DataFrame:
+def _export(
+    worklist: DataFrame, kind: str, out_dir: str | None, year: int, geography: Geography = CROSSED_ZONES
+) -> DataFrame:
     spark = worklist.sparkSession
-    publication = Publication(spark, out_dir or new_folder(spark, "projects"), CROSSED_ZONES.name, year)
-    return publication.worklist(CROSSED_ZONES.name, kind).stage(worklist)
+    publication = Publication(spark, out_dir or new_folder(spark, "projects"), geography.name, year)
+    return publication.worklist(geography.name, kind).stage(worklist)

@@ -20,13 +20,17 @@ FROM {allocation(6)} WHERE gq > 0 AND n_pieces > 1"""
 GQ_SPLIT_COUNTIES_SQL = f"SELECT DISTINCT geoid10, county FROM {allocation(6)} WHERE gq > 0 AND n_pieces > 1"
 
 ANSWER_CENTROID_WORKLISTS_SQL = f"""
-SELECT worklist, geoid10, cntyname, juris, code
+WITH placed AS (
+    SELECT id, county AS cntyname, coalesce(transit, 'Not Available') AS code, coalesce(city, (
+        SELECT juris FROM parcels p ANTI JOIN (FROM zone_shapes WHERE layer = 'city') ON zone_label = juris
+        WHERE p.cntyname = county AND juris IS NOT NULL GROUP BY juris ORDER BY count(*) DESC, juris LIMIT 1)) AS juris
+    FROM {labelled(CENTROIDS, REGIONAL)})
+SELECT worklist, geoid10, cntyname, juris, code, (
+    SELECT cityid::BIGINT::VARCHAR AS number FROM parcels p WHERE p.juris = placed.juris AND cityid IS NOT NULL
+    GROUP BY number ORDER BY count(*) DESC, number LIMIT 1) AS cityid
 FROM (SELECT 'no_parcel' AS worklist, geoid10 FROM ({NO_PARCEL_WORKLIST_SQL})
     UNION ALL SELECT 'undeveloped', geoid10 FROM ({UNDEVELOPED_SPLIT_WORKLIST_SQL}))
-LEFT JOIN (
-    SELECT id, coalesce(county, 'Not Available') AS cntyname, coalesce(city, 'Not Available') AS juris,
-        coalesce(transit, 'Not Available') AS code
-    FROM {labelled(CENTROIDS, REGIONAL)}) ON id = geoid10"""
+LEFT JOIN placed ON id = geoid10"""
 
 REVIEW_PRIORITY_BLOCKS_SQL = f"""
 WITH tasks (task, geoid10) AS (
