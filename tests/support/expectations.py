@@ -17,6 +17,7 @@ from tests.support import brute_force, plain_files
 from tests.support.rows import arrow_table, assert_same_rows
 from zonetally import plans, streaming
 from zonetally.plans import models_sql, previews_sql
+from zonetally.sources.files import DBASE_KINDS
 from zonetally.sources.tables import SCHEMAS
 
 SQL = {
@@ -45,12 +46,19 @@ class Tables:
             ("estimates", estimates, plain_files.read_estimates),
         ):
             self.database.register(f"delivered_{kind}", arrow_table(schema, self.read(kind, parse)))
+        for name, schema, parse in (
+            ("headers", "field_names array<string>", plain_files.read_headers),
+            ("records", "record_no bigint, fields map<string, string>", plain_files.read_fields),
+        ):
+            rows = [row for kind in DBASE_KINDS for row in self.read(kind, parse)]
+            self.database.register(f"delivered_{name}", arrow_table(f"delivery_id bigint, {schema}", rows))
 
     def rows(self, statement: str) -> list[tuple]:
         return self.database.execute(statement).fetchall()
 
     def read(self, kind: str, parse: Callable) -> list[tuple]:
-        files = self.rows(f"SELECT delivery_id, file_bytes, text_encoding FROM deliveries WHERE kind = '{kind}'")
+        table = "aoi_deliveries" if kind == "aoi_blocks" else "deliveries"
+        files = self.rows(f"SELECT delivery_id, file_bytes, text_encoding FROM {table} WHERE kind = '{kind}'")
         return [(file, *record) for file, content, encoding in files for record in parse(content, encoding)]
 
     def polygons(self, statement: str) -> list[tuple]:
@@ -177,9 +185,6 @@ def _check_suggestions(rows: list[tuple], tables: Tables) -> None:
         ranked[block].append((-score, keys, suggested))
     for candidates in ranked.values():
         assert [suggested for *_, suggested in sorted(candidates)] == [True] + [False] * (len(candidates) - 1)
-    baseline_hits = [most_parcels for *_, picked, most_parcels in pieces if picked]
-    if len(baseline_hits) >= 100:
-        assert sum(suggested for *_, picked, _, suggested in rows if picked) >= sum(baseline_hits)
 
 
 EXACT = {

@@ -1,4 +1,4 @@
-"""A hamlet made up for the tests: all twelve input tables, in which nearly every row is an edge case.
+"""A hamlet made up for the tests: all input tables, in which nearly every row is an edge case.
 
 Blocks B01 to B18 are squares of 100 feet, six to a row. Each of B01 to B15 shows one allocation rule.
 """
@@ -105,10 +105,20 @@ def _strays() -> dict[str, list[tuple]]:
     def day(number: float) -> datetime:
         return START + timedelta(days=number)
 
-    parcel_fields = [("Parcel_ID", "N", 9), ("GEOID10", "C", 5), ("juris", "C", 9), ("CityID", "N", 8)]
+    def block_list(*blocks: str, field: str = "GeoID10", deleted: tuple[int, ...] = ()) -> bytes:
+        return dbase_file([("OID", "N", 2), (field, "C", 6)], [("1", block) for block in blocks], deleted=deleted)
+
+    parcel_fields = [
+        ("Parcel_ID", "N", 9), ("GEOID10", "C", 5), ("juris", "C", 9), ("CityID", "N", 8), ("Ward", "N", 6)
+    ]
     parcel_file = dbase_file(
         parcel_fields,
-        [("1", "B05", "€ire", "12.000"), ("1", "B18", "Öst", "****"), ("", "B01", "", ""), ("2", "B02", "B", "1")],
+        [
+            ("1", "B05", "€ire", "12.000", "3"),
+            ("1", "B18", "Öst", "****", "2.50"),
+            ("", "B01", "", "", ""),
+            ("2", "B02", "B", "1", "4"),
+        ],
         "windows-1252",
         deleted=[4],
     )
@@ -165,6 +175,22 @@ def _strays() -> dict[str, list[tuple]]:
             (7, "estimates", "e.csv", "utf-8", day(1), first_revision),
             (8, "estimates", "e.csv", "utf-8", day(2), second_revision),
             (9, "estimates", "e.csv", "utf-8", day(2), b""),
+            (10, "parcels", "p.dbf", "utf-8", day(1), dbase_file([("Unused", "C", 3)], [])),
+        ],
+        "aoi_deliveries": [
+            (number, "aoi_blocks", "aoi.dbf", "utf-8", day(received), content, project, mode)
+            for number, received, content, project, mode in [
+                (21, 1, block_list("B01"), "Docks", 2),
+                (22, 2, block_list("B03"), "Docks", 3),
+                (23, 2, block_list("B02", " B02", "B09", "", "B88", "B04", deleted=(6,)), "Docks", 5),
+                (24, 3, block_list("B04")[:-3], "Docks", 5),
+                (25, 1, block_list("B02", "B05", "B16"), AWKWARD, 4),
+                (26, 1, block_list("B08"), "", 2),
+                (27, 1, block_list("B01"), "Emptied", 2),
+                (28, 2, block_list(), "Emptied", 2),
+                (29, 1, block_list("B01", field="BLOCK"), "Lost", 2),
+                (30, 1, block_list("B01"), "Regional", 1),
+            ]
         ],
         "run_settings": [
             (1, "../a b/*", 6, "2017"),

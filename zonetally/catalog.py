@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 
 from zonetally.plans import (
     allocation,
+    answers,
     audits,
     contiguity,
+    downscaling,
     located,
     models,
     previews,
     reconciliation,
     runs,
+    series,
     sittings,
     staging,
     summaries,
@@ -28,7 +31,7 @@ from zonetally.streaming import gq_progress, new_units, parcel_tagging, parcel_u
 
 _IN_WORKFLOW_ORDER = (
     *(staging, updates, tagging, audits, weights, worklists),
-    *(allocation, sittings, runs, located),
+    *(allocation, sittings, answers, runs, series, located, downscaling),
     *(reconciliation, summaries, contiguity, previews, models),
     *(parcel_tagging, parcel_units, new_units, gq_progress, zone_population),
 )
