@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,31 +52,36 @@ def hamlet_data(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_folders(data_root, hamlet_data, tmp_path_factory) -> dict[str, str]:
-    empty = write_tables({}, tmp_path_factory.mktemp("empty"))
-    return {"sample": str(data_root / "sf0.01"), "hamlet": hamlet_data, "empty": empty}
+def data_folders(hamlet_data, tmp_path_factory) -> dict[str, str]:
+    """The data folders that are at hand, by kind. The made-up ones always are."""
+    root = os.environ.get("TEST_DATA_DIR")
+    given = {kind: f"{root}/{name}" for kind, name in (("sample", "sf0.01"), ("odd", "odd")) if root}
+    present = {kind: folder for kind, folder in given.items() if kind == "sample" or os.path.isdir(folder)}
+    return {**present, "hamlet": hamlet_data, "empty": write_tables({}, tmp_path_factory.mktemp("empty"))}
 
 
-@pytest.fixture(scope="session", autouse=True)
+@pytest.fixture(scope="session")
 def started_jobs(spark, data_folders, request):
-    """The jobs that selected tests ask for, started early: on small tables one job leaves most cores idle."""
+    """The jobs that selected tests ask for, several at a time: on small tables one job leaves most cores idle."""
 
     def run(job, data):
         result = jobs()[job](spark, data_folders[data])
         return result.columns, tuples(result)
 
     waiting = [item for item in request.session.items if "job_result" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {item.nodeid: pool.submit(run, **item.callspec.params) for item in waiting}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def job_result(started_jobs, request) -> tuple[list[str], list[tuple]]:
+def job_result(started_jobs, data_folders, data, request) -> tuple[list[str], list[tuple]]:
     """The columns and rows of the test's ``job`` on its ``data``."""
+    if data not in data_folders:
+        pytest.skip(f"TEST_DATA_DIR has no {data} tables")
     return started_jobs[request.node.nodeid].result()
 
 
 def pytest_collection_modifyitems(items):
-    """Tests that wait for a started job go last, so that the others run meanwhile."""
+    """Tests that wait for a started job go last, so that no other test changes a setting under those jobs."""
     items.sort(key=lambda item: "job_result" in item.fixturenames)
