@@ -32,6 +32,8 @@ WORDS_PER_WINDOW = 32
 
 _STEM_LETTERS = 5
 _BYTES_PER_WORD = 16
+# Zstandard stores a window as it is unless it saves ten bytes or so, which would hide a single match.
+_PADDING = bytes(48)
 _COMMON_WORDS = 256
 _MAX_TERMS = 8_192
 # A term marks a class if its likelihood ratio is above e**9 and its odds there are thirty times those of all terms.
@@ -80,8 +82,8 @@ class Dictionaries:
         text, word_bounds = owners(n_windows), offsets(texts.lengths)
         starts = word_bounds[text] + (np.arange(len(text)) - offsets(n_windows)[text]) * WORDS_PER_WINDOW
         bounds = (np.append(starts, word_bounds[-1]) * _BYTES_PER_WORD).tolist()
-        data = memoryview(texts.codes.tobytes())
-        windows = [data[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        data = texts.codes.tobytes()
+        windows = [data[start:stop] + _PADDING for start, stop in zip(bounds, bounds[1:])]
         return _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic), n_windows
 
 
@@ -197,7 +199,7 @@ def _common_words(texts: Spelled) -> np.ndarray:
     return texts.codes[first_seen[np.argsort(counts, kind="stable")[-_COMMON_WORDS:]]]
 
 
-def _compressed_sizes(windows: list[memoryview], dictionary: bytes) -> np.ndarray:
+def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(bytes(8) + dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters(**_SEARCH),
@@ -207,7 +209,7 @@ def _compressed_sizes(windows: list[memoryview], dictionary: bytes) -> np.ndarra
 
 def _features(flagged: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
     n_flagged = np.bincount(owners(n_windows), flagged, len(n_windows))
-    return np.column_stack([np.ones(len(n_windows)), n_flagged / (n_windows + 1), np.log1p(n_flagged)])
+    return np.column_stack([np.ones(len(n_windows)), n_flagged / (n_windows + 1), np.log1p(n_flagged), n_flagged > 1])
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, tuple[float, ...]]:
