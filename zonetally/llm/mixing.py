@@ -128,8 +128,9 @@ def _budgeted_leaves(described: DataFrame, mixture: Mixture, scratch: Scratch) -
     before = {"capacity_before": "capacity", "weight_before": "weight"}
     ranked = scratch.materialize(PrefixSums(nodes, ["runs_out_at", "node"], before, within=["parent"]).attach())
 
-    whole = F.sum("available") if mixture.budget is None else F.max(F.lit(mixture.budget))
-    budgets = leaves.agg(whole.cast("double").alias("budget")).withColumn("node", F.array().cast("array<string>"))
+    whole = leaves.agg(F.sum("available")).first()[0] if mixture.budget is None else mixture.budget
+    root = ranked.where("depth = 0").selectExpr("parent AS node").distinct()
+    budgets = root.withColumn("budget", F.lit(float(whole or 0)))
     for depth in range(len(mixture.levels)):
         budgets = _shared_out(budgets, ranked.where(F.col("depth") == depth))
     return leaves.join(budgets.selectExpr("node AS path", "bigint(round(budget)) AS budget"), "path")
