@@ -122,7 +122,7 @@ def test_a_batch_of_one_key_opens_few_of_the_stored_files(spark, data_root, out_
             opened[stored.folder.removeprefix(f"{out_dir}/").split("/")[1]] = len(chosen) / len(paths(stored))
         return chosen
 
-    monkeypatch.setattr(outputs, "_SMALLEST_PART_BYTES", 64)
+    monkeypatch.setattr(outputs, "_SMALLEST_PART_BYTES", 40)
     changes, buildings, parcels, *shapes = load_tables(
         spark, data, "building_changes", "buildings", "parcels", "block_shapes", "zone_shapes"
     )
