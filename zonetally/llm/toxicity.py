@@ -36,8 +36,9 @@ _BYTES_PER_WORD = 16
 _PADDING = bytes(48)
 _COMMON_WORDS = 256
 _MAX_TERMS = 8_192
-# A term marks a class if its likelihood ratio is above e**9 and its odds there are thirty times those of all terms.
-_MIN_EVIDENCE = 9.0
+# A term marks a class if its odds there are thirty times those of all terms, and its likelihood ratio is so high
+# that at most four of the class's terms should reach it by chance.
+_CHANCE_TERMS = 4
 _MIN_ODDS_RATIO = 30.0
 _THRESHOLDS = range(2, 13)
 _FOLDS = 3
@@ -190,7 +191,7 @@ def _marking_terms(own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray,
     expected, share = here.sum() / (here.sum() + other_counts.sum()), here / (here + there)
     evidence = here * np.log(share / expected) + there * np.log(np.maximum(1 - share, 1e-12) / (1 - expected))
     marked = here * (1 - expected) >= _MIN_ODDS_RATIO * there * expected
-    chosen = np.flatnonzero(marked & (evidence >= _MIN_EVIDENCE))
+    chosen = np.flatnonzero(marked & (evidence >= np.log(len(terms) / _CHANCE_TERMS)))
     return terms[chosen[np.argsort(evidence[chosen], kind="stable")][-_MAX_TERMS:]]
 
 
