@@ -72,10 +72,10 @@ class Dictionaries:
     @classmethod
     def train(cls, texts: Spelled, is_toxic: np.ndarray) -> Dictionaries:
         toxic, ordinary = _support(texts.only(is_toxic)), _support(texts.only(~is_toxic))
-        common = _common_words(texts).tobytes()
-        return cls(
-            _marking_terms(toxic, ordinary).tobytes() + common, _marking_terms(ordinary, toxic).tobytes() + common
-        )
+        marking = _marking_terms(toxic, ordinary), _marking_terms(ordinary, toxic)
+        frequent = _common_words(texts)
+        common = frequent[~np.isin(frequent, np.concatenate(marking)).any(axis=1)].tobytes()
+        return cls(*(terms.tobytes() + common for terms in marking))
 
     def savings(self, texts: Spelled) -> tuple[np.ndarray, np.ndarray]:
         """By how many bytes the toxic dictionary beats the other on each window, and each text's number of windows."""
