@@ -37,8 +37,8 @@ _PADDING = bytes(48)
 _COMMON_WORDS = 256
 _MAX_TERMS = 8_192
 # A term marks a class if its odds there are thirty times those of all terms, and its likelihood ratio is so high
-# that at most four of the class's terms should reach it by chance.
-_CHANCE_TERMS = 4
+# that only this many of the class's terms should reach it by chance. Those are rare words, and do little harm.
+_CHANCE_TERMS = 30
 _MIN_ODDS_RATIO = 30.0
 _THRESHOLDS = range(2, 13)
 _FOLDS = 3
