@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.documents import KEY, keyed, unpacked, whole_row
+from zonetally.llm.documents import KEY, keyed, unpacked, whole_row, without
 from zonetally.llm.ngrams import Packing
 from zonetally.llm.shingle_sets import Similarity, shingle_sets
 from zonetally.operators.joins import join_on, salted_join
@@ -67,9 +67,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), pack
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of ``near_duplicates``, with all its columns; of rows equal in id and text, one."""
-    kept = near_duplicates(docs, similarity).where("representative").select(*KEY)
-    rows = join_on(keyed(docs, whole_row()), kept, KEY, "left_semi", null_safe=True)
-    return unpacked(rows.dropDuplicates(list(KEY)))
+    keys = near_duplicates(docs, similarity).groupBy(*KEY, "representative").count()
+    doubtful = materialize(keys.where("NOT representative OR count > 1"))
+    kept, repeated = without(docs, doubtful), doubtful.where("representative").select(*KEY)
+    if repeated.isEmpty():
+        return kept
+    copies = join_on(keyed(docs, whole_row()), repeated, KEY, "left_semi", null_safe=True)
+    return kept.union(unpacked(copies.dropDuplicates(list(KEY))))
 
 
 def similar_pairs(
