@@ -17,10 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.documents import KEY, keyed, unpacked, whole_row, without
+from zonetally.llm.documents import KEY, keyed, scratch_for, unpacked, whole_row, without
 from zonetally.llm.ngrams import Packing
 from zonetally.llm.shingle_sets import Similarity, shingle_sets
-from zonetally.operators.joins import join_on, salted_join
+from zonetally.operators.joins import hot_keys, join_on, salted_join
 from zonetally.operators.neighbours import connected_components
 from zonetally.runtime import Scratch, materialize
 
@@ -39,15 +39,19 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), pack
     A null, empty or blank text has no shingles and is a component of its own. Repeated rows link to each other.
     A null id is the smallest only where all are null. No rows give no rows. Other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_for(docs) as scratch:
         rows = shingle_sets(docs, similarity, scratch, packing)
         join = _PrefixJoin(rows, similarity, scratch)
         roots = join.connected_sets().where("component IS NOT NULL").select("fingerprint", "component")
 
-        ranked = rows.selectExpr(*KEY, "size", "fingerprint", "struct(doc_id IS NULL AS unnamed, doc_id, digest) AS rank")
+        ranked = rows.selectExpr(
+            *KEY, "size", "fingerprint", "struct(doc_id IS NULL AS unnamed, doc_id, digest) AS rank"
+        )
         with_words = ranked.where("size > 0")
         copies = with_words.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.count("*").alias("n_rows"))
-        copies = scratch.materialize(copies.join(roots, "fingerprint", "left").where("n_rows > 1 OR component IS NOT NULL"))
+        copies = scratch.materialize(
+            copies.join(roots, "fingerprint", "left").where("n_rows > 1 OR component IS NOT NULL")
+        )
         linked = copies.where("component IS NOT NULL")
         components = linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
         classes = salted_join(linked.select("fingerprint", "component"), components, ["component"])
@@ -84,7 +88,7 @@ def similar_pairs(
     The links have ``fingerprint_a``, ``fingerprint_b`` and ``jaccard``. The rows have ``doc_id``, ``digest`` and
     ``fingerprint``, which is null without words. Unlike ``near_duplicates``, this is as costly as links are many.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_for(docs) as scratch:
         rows = shingle_sets(docs, similarity, scratch, packing)
         links = _PrefixJoin(rows, similarity, scratch).all_links()
         return materialize(links.drop("a", "b")), materialize(rows.select(*KEY, "fingerprint"))
@@ -109,14 +113,14 @@ class _PrefixJoin:
         found, affordable, sets = [], None, self._unlinked
         for attempt in range(_MAX_LEADER_PASSES + 1):
             members = self._in_cells(sets)
-            entries = self._contested_prefixes(members)
+            entries = self._contested_prefixes(members, attempt)
             n_entries, n_pairs = entries.selectExpr("sum(n_sets)", "sum(if(settled, 0, n_sets * (crowd - 1D)))").first()
             if not n_entries:
                 return sets
             affordable = affordable or 2 * n_entries
             if n_pairs <= affordable or attempt == _MAX_LEADER_PASSES:
                 break
-            links = self._store(self._verified(self._leader_candidates(entries, members, attempt)).select("a", "b"))
+            links = self._store(self._verified(self._leader_candidates(entries, members)).select("a", "b"))
             if links.isEmpty():
                 break
             found.append(links)
@@ -133,13 +137,17 @@ class _PrefixJoin:
         """Each set with its ``cell``, named after the first set in it, and the cell's ``n_sets``."""
         key = ["prefix_group", "component"]
         cells = sets.groupBy(key).agg(F.min("set_no").alias("cell"), F.count("*").alias("n_sets"))
-        return self._store(salted_join(sets, cells, key, null_safe=True).select("set_no", "cell", "component", "n_sets"))
+        return self._store(
+            salted_join(sets, cells, key, null_safe=True).select("set_no", "cell", "component", "n_sets")
+        )
 
-    def _contested_prefixes(self, members: DataFrame) -> DataFrame:
+    def _contested_prefixes(self, members: DataFrame, attempt: int = 0) -> DataFrame:
         """An entry per cell and prefix ``shingle`` under which it could meet a set that it is not connected to.
 
         ``rest`` counts the set's shingles from this one on, and ``crowd`` the sets that have it in their prefix.
         The cells of the largest component under a shingle are ``settled``: they need not meet each other.
+        Its leader, ``other``, is at first the cell with the fewest rarer shingles, which is nearest to what all
+        have in common. Later attempts draw it by lot.
         """
         prefix = f"slice(shared, 1, int(size(shared) - ({self._percent} * size + 99) DIV 100 + 1))"
         cells = members.where("set_no = cell").join(self._sets.selectExpr("*", f"{prefix} AS prefix"), "set_no")
@@ -148,31 +156,29 @@ class _PrefixJoin:
             .selectExpr("cell", "component", "n_sets", "size", "n_shared", "posexplode(prefix) AS (place, shingle)")
             .selectExpr("shingle", "cell", "component", "n_sets", "size", "bigint(n_shared - place) AS rest")
         )
-        parties = entries.groupBy("shingle", "component").agg(F.sum("n_sets").alias("n_sets"), F.min("size").alias("size"))
+        merit = "double(rest) / size" if attempt == 0 else "0D"
+        parties = entries.groupBy("shingle", "component").agg(
+            F.expr("sum(n_sets) AS n_sets"),
+            F.expr("min(size) AS least_size"),
+            F.expr(f"max(struct({merit} AS merit, xxhash64({attempt}, cell) AS lot, {', '.join(_CELL)})) AS other"),
+        )
         shingles = parties.groupBy("shingle").agg(
             F.expr("sum(n_sets) AS crowd"),
             F.expr("sum(if(component IS NULL, n_sets, 1)) AS n_parties"),
             F.expr("max_by(component, if(component IS NULL, 0, n_sets)) AS largest"),
-            F.expr("min(size) AS least_size"),
+            F.expr("min(least_size) AS least_size"),
+            F.expr("max(other) AS other"),
         )
         contested = salted_join(entries, self._store(shingles.where("n_parties > 1")), ["shingle"])
         return self._store(
             contested.where(self._can_link("rest", "size", "least_size")).selectExpr(
-                "shingle", *_CELL, "n_sets", "crowd", "coalesce(component = largest, false) AS settled"
+                "shingle", *_CELL, "n_sets", "crowd", "other", "coalesce(component = largest, false) AS settled"
             )
         )
 
-    def _leader_candidates(self, entries: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
-        """At most one pair per set: with the leader of its most crowded shingle that passes the filters.
-
-        The first leader is the cell with the fewest rarer shingles, which is nearest to what the others have
-        in common. Later attempts draw the leaders by lot.
-        """
-        merit = "double(rest) / size" if attempt == 0 else "0D"
-        leaders = entries.groupBy("shingle").agg(
-            F.expr(f"max(struct({merit} AS merit, xxhash64({attempt}, cell) AS lot, {', '.join(_CELL)})) AS other")
-        )
-        offers = salted_join(entries, leaders, ["shingle"]).where(self._passes_filters())
+    def _leader_candidates(self, entries: DataFrame, members: DataFrame) -> DataFrame:
+        """At most one pair per set: with the leader of its most crowded shingle that passes the filters."""
+        offers = entries.where(self._passes_filters())
         chosen = offers.groupBy("cell").agg(F.expr("max(struct(crowd, other)).other.cell AS b"))
         followers = members.where("component IS NULL OR set_no = cell")
         return salted_join(followers, chosen, ["cell"]).selectExpr("set_no AS a", "b").where("a != b")
@@ -196,10 +202,10 @@ class _PrefixJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs (``a``, ``b``) that link, with their fingerprints and ``jaccard``."""
-        pairs = self._store(candidates)
+        pairs = candidates = self._store(candidates)
         for end in ("b", "a"):
             sets = self._sets.selectExpr(f"set_no AS {end}", f"struct(fingerprint, size, shared) AS set_{end}")
-            pairs = salted_join(pairs, sets, [end])
+            pairs = salted_join(pairs, sets, [end], hot=hot_keys(candidates, [end]))
         measured = pairs.withColumn("overlap", F.expr("bigint(size(array_intersect(set_a.shared, set_b.shared)))"))
         return measured.where(self._can_link("overlap", "set_a.size", "set_b.size")).selectExpr(
             "a",

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from zonetally.llm.arrays import offsets, owners
+from zonetally.llm.documents import scratch_for
 from zonetally.llm.ngrams import Block, Corpus, Occurrences, Packing, count_table, join_counts
 from zonetally.runtime import Scratch
 
@@ -40,7 +41,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch, pack
     have the same shared shingles in the same places. Both are null if too little is shared for any link, and
     may be null on all but one of the rows with a fingerprint.
     """
-    with Scratch(docs.sparkSession) as counting:
+    with scratch_for(docs) as counting:
         corpus = Corpus.store(docs, counting, packing)
         n_shards = corpus.shards_needed(packing)
         exploded = corpus.explode(lambda block: _shingles(block, similarity.n_words)[0], n_shards)
