@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from zonetally.llm.arrays import as_bytes, packed, unpack
+from zonetally.llm.arrays import as_bytes, offsets, packed, unpack
 
 ID_TYPE = "<u4"
 
 _MEMO_BYTES = 160 << 20
 _BYTES_PER_MEMO_ENTRY = 120
-_PIECES_PER_CALL = 2_000
+_PIECES_PER_TEXT = 100
+_TEXTS_PER_CALL = 50
 
 
 def default_tokenizer_file() -> str:
@@ -52,57 +54,102 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cuts_between = _safe_cuts(tokenizer)
+        self._splitter = _Splitter(tokenizer) if _splits_at_words(tokenizer) else None
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special ids added, and each text's bounds. Null is empty."""
-        data, text_bounds = unpack(texts.fill_null(""), np.uint8)
-        piece_bounds = self._piece_bounds(data, text_bounds)
+        texts = _valid(texts.fill_null(""))
+        if self._splitter is None:
+            return self._encode_whole(texts)
+        data, text_bounds = unpack(texts, np.uint8)
+        is_bound = self._splitter.cuts(data)
+        is_bound[text_bounds] = True
+        piece_bounds = np.flatnonzero(is_bound)
         pieces = packed(data, piece_bounds).dictionary_encode()
         ids, id_bounds = unpack(self._ids_of(as_bytes(pieces.dictionary)).take(pieces.indices), ID_TYPE)
         return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
 
-    def _piece_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        is_bound = np.zeros(len(data) + 1, bool)
-        if self._cuts_between is not None:
-            after = np.flatnonzero(data[1:] < ord("A")) + 1
-            is_bound[after] = self._cuts_between[data[after - 1], data[after]]
-            # No character of two bytes from U+00C0 on is white space, so a space after one starts a word too.
-            is_bound[2:-1] |= (data[2:] == ord(" ")) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        is_bound[text_bounds] = True
-        return np.flatnonzero(is_bound)
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        ids = [text.ids for call in calls for text in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets(list(map(len, ids)))
 
     def _ids_of(self, pieces: list[bytes]) -> pa.Array:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         found = list(map(self._memo.get, pieces))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _PIECES_PER_CALL):
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = self._memo[pieces[place]] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._memo_bytes += len(pieces[place]) + len(found[place]) + _BYTES_PER_MEMO_ENTRY
+        places = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(places, self._learn([pieces[place] for place in places])):
+            found[place] = ids
         return pa.array(found, pa.large_binary())
 
+    def _learn(self, pieces: list[bytes]) -> list[bytes]:
+        """Encode new pieces many to a text, wherever they stay apart, and part the ids by the bytes they stand for."""
+        data, bounds = unpack(pa.array(pieces, pa.large_binary()), np.uint8)
+        ends_text = ~self._splitter.cuts(data)[bounds]
+        ends_text[::_PIECES_PER_TEXT] = True
+        ids, _ = self._encode_whole(packed(data, bounds[ends_text]).cast(pa.string()))
+        learned = as_bytes(packed(ids, np.searchsorted(offsets(self._splitter.token_bytes[ids]), bounds)))
+        self._memo.update(zip(pieces, learned))
+        self._memo_bytes += data.nbytes + ids.nbytes + _BYTES_PER_MEMO_ENTRY * len(pieces)
+        return learned
+
+
+class _Splitter:
+    """Where a byte-level vocabulary is sure to split a text, and how many bytes each of its ids stands for."""
 
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray | None:
-    """For every two bytes, whether the tokenizer always splits between them; None if it may never be assumed."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_at_words = (
+    def __init__(self, tokenizer: Tokenizer):
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+        alphanumeric = list((string.ascii_letters + string.digits).encode())
+        punctuation = list(string.punctuation.encode())
+        self._between = np.zeros((256, 256), bool)
+        self._between[np.ix_(alphanumeric + punctuation, list(b" \n"))] = True
+        self._between[np.ix_(alphanumeric, punctuation)] = True
+        for token_id, token in tokenizer.get_added_tokens_decoder().items():
+            content = list(token.content.encode())
+            self._between[content[:-1], content[1:]] = False
+            self.token_bytes[token_id] = len(content)
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each offset into UTF-8 bytes, whether a text may be cut there. Both ends are marked false."""
+        places = np.flatnonzero(data[1:] < ord("A")) + 1
+        before, lead = data[places - 1], data[np.maximum(places - 2, 0)]
+        # U+00C0 to U+027F and U+0400 to U+047F are two-byte letters, except for the signs U+00D7 and U+00F7.
+        is_letter = ((lead >= 0xC3) & (lead <= 0xC9) | (lead >> 1 == 0xD0 >> 1)) & (before & 0xDF != 0x97)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[places] = self._between[np.where(is_letter, ord("a"), before), data[places]]
+        # A single line break between two words is a piece of its own.
+        lone_breaks = np.flatnonzero(cuts[:-2] & (data[:-1] == ord("\n")))
+        cuts[lone_breaks + 1] = self._between[data[lone_breaks + 1], ord(" ")]
+        return cuts
+
+
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    return (
         tokenizer.normalizer is None
-        and isinstance(tokenizer.model, models.BPE)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(
+            re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip or token.single_word)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
-    if not splits_at_words:
-        return None
-    alphanumeric, punctuation = list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode())
-    cuts = np.zeros((256, 256), bool)
-    cuts[alphanumeric + punctuation, ord(" ")] = True
-    cuts[np.ix_(alphanumeric, punctuation)] = True
-    for content in (list(token.content.encode()) for token in added):
-        cuts[content[:-1], content[1:]] = False
-    return cuts
+
+
+def _valid(texts: pa.Array) -> pa.Array:
+    """Spark passes on bytes that are not UTF-8. They are read as U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in as_bytes(texts)])
+    return texts
