@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from zonetally.functions.numbers import known_sum
 from zonetally.operators.joins import hot_keys, join_on, salted_join
-from zonetally.runtime import materialize
+from zonetally.runtime import Scratch, materialize
 
 Values = TypeVar("Values", Column, np.ndarray)
 Update = Callable[[Values, Values, Values], Values]
@@ -102,12 +102,13 @@ def fit_factors(
     head = start.limit(max_inline + 1).toArrow()
     if 0 < head.num_rows <= max_inline:
         return _fit_inline(cells, head, iterations, update)
-    factors = start
-    for _ in range(iterations if head.num_rows else 0):
-        categories = split_people(cells, factors).withColumnRenamed("factor", "previous")
-        updated = update(F.col("previous"), known_sum("share"), F.col("target")).alias("factor")
-        factors = materialize(categories.groupBy("category", "target", "previous").agg(updated).drop("previous"))
-    return factors
+    with Scratch(cells.sparkSession) as scratch:
+        factors = start
+        for _ in range(iterations if head.num_rows else 0):
+            categories = split_people(cells, factors).groupBy("category", "target", F.col("factor").alias("previous"))
+            updated = update(F.col("factor"), known_sum("share"), F.col("target")).alias("factor")
+            factors = scratch.materialize(categories.agg(updated).drop("previous"))
+        return materialize(factors)
 
 
 def _fit_inline(cells: DataFrame, start: pa.Table, iterations: int, update: Update) -> DataFrame:
