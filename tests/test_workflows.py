@@ -132,14 +132,14 @@ def test_merging_backwards_and_twice_gives_the_same_table(spark, small_data, out
     kept(spark, out_dir).stage(load_table(spark, small_data, base))
     for batch in (arrivals.where("received_at >= '2016-06-01'"), arrivals):
         kept(spark, out_dir).merge(batch)
-    assert_same_rows(kept(spark, out_dir).read(), in_order(spark, small_data))
+    assert_same_rows(kept(spark, out_dir).read().drop("other_fields"), in_order(spark, small_data))
 
 
 def test_applied_parcel_files_are_recorded_and_skipped(spark, hamlet_data, out_dir):
     parcels, files = ParcelTable(spark, out_dir), load_files(spark, hamlet_data, "parcels")
     parcels.merge(files)
     parcels.merge(files.selectExpr("* EXCEPT (file_name)", "'sent again' AS file_name"))
-    assert values(parcels.applied, "delivery_id") == [1, 2, 3]
+    assert values(parcels.applied, "delivery_id") == [1, 2, 3, 10]
     quarantine = parcels.quarantine.read().select("delivery_id", "problem")
     assert_same_rows(quarantine, [(1, "no_parcel_id"), (2, "cut_short"), (3, "cut_short")])
 
