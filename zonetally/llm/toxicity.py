@@ -99,13 +99,11 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         spelled, folds = Spelled.of(texts), np.arange(len(texts)) % _FOLDS
-        unseen = [
-            Dictionaries.train(spelled.only(folds != fold), is_toxic[folds != fold]).savings(
-                spelled.only(folds == fold)
-            )
-            for fold in range(_FOLDS)
-        ]
-        savings, n_windows = map(np.concatenate, zip(*unseen))
+
+        def unseen_savings(held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return Dictionaries.train(spelled.only(~held_out), is_toxic[~held_out]).savings(spelled.only(held_out))
+
+        savings, n_windows = map(np.concatenate, zip(*(unseen_savings(folds == fold) for fold in range(_FOLDS))))
         labels = is_toxic[np.argsort(folds, kind="stable")]
         fits = {
             threshold: _logistic_fit(_features(savings >= threshold, n_windows), labels) for threshold in _THRESHOLDS
@@ -134,12 +132,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    A seeded sample of at most ``max_texts`` whole texts and ``max_bytes`` is collected. Equal texts count once,
-    as toxic if any label says so. Null ids, labels and texts teach nothing. Without toxic examples no text
-    scores above 0.5.
+    A seeded sample of at most ``max_texts`` whole texts and ``max_bytes`` is collected, of which one text may
+    take a tenth. Equal texts count once, as toxic if any label says so. Null ids, labels and texts teach nothing.
+    Without toxic examples no text scores above 0.5.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = keyed(docs, F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes))
+    sizes = keyed(docs, F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes // 10))
     distinct = sizes.join(known, "doc_id").groupBy("digest", "size").agg(F.max("toxic").alias("toxic"))
     drawn = distinct.orderBy("digest").take(max_texts)
     totals = accumulate(row.size for row in drawn)
