@@ -129,7 +129,7 @@ class Corpus:
         return max(math.ceil(self.n_words / packing.ngrams_per_shard), occupied, 1)
 
     def explode(self, ngrams_of: Callable[[Block], np.ndarray], n_shards: int) -> DataFrame:
-        """Each block's distinct n-grams with their counts in it, one partition per shard."""
+        """Each block's distinct n-grams with their counts in it, partitioned by shard."""
 
         def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
@@ -141,7 +141,7 @@ class Corpus:
                 columns = {"shard": shards[bounds[:-1]], "block": np.full(len(bounds) - 1, row["block"][0].as_py())}
                 yield pa.record_batch(columns | {"ngrams": packed(ngrams, bounds), "counts": packed(counts, bounds)})
 
-        return self.blocks.mapInArrow(to_shards, _EXPLODED).repartitionById(n_shards, "shard")
+        return _by_shard(self.blocks.mapInArrow(to_shards, _EXPLODED), n_shards)
 
     def per_block(self, joined: DataFrame, finish: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Bring each block together with its rows of ``joined`` and return what ``finish`` makes of them."""
@@ -168,7 +168,7 @@ def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataF
             }
         )
 
-    return exploded.groupBy("shard").applyInArrow(add_up, _TABLE).repartitionById(n_shards, "shard")
+    return _by_shard(exploded.groupBy("shard").applyInArrow(add_up, _TABLE), n_shards)
 
 
 def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
@@ -186,6 +186,12 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
     return exploded.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(look_up, _JOINED)
 
 
+def _by_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Deal the shards out in turn. A task that gets several works through them one at a time."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(n_shards, n_partitions), "shard")
+
+
 def _block_row(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"])
     # The high bytes of the places are mostly small, and compress well once they stand together.

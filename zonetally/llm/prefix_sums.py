@@ -50,7 +50,8 @@ class PrefixSums:
         groups = self._outline.withColumn("_range", self._range).groupBy("_range", *self._within).agg(*sums)
         last = groups.groupBy("_range").agg(F.max(F.struct(*self._within, *self._totals)).alias("last"))
         so_far = Window.partitionBy(*self._within).orderBy("_range")
-        return last.select("_range", "last.*").coalesce(1).select(
+        one_per_range = last.select("_range", "last.*").repartition(1)
+        return one_per_range.select(
             *self._within,
             *(F.sum(name).over(so_far).alias(f"_carried_{name}") for name in self._totals),
             F.lead("_range").over(Window.orderBy("_range")).alias("_range"),
