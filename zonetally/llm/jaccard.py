@@ -41,23 +41,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), pack
     """
     with scratch_for(docs) as scratch:
         rows = shingle_sets(docs, similarity, scratch, packing)
-        join = _PrefixJoin(rows, similarity, scratch)
-        roots = join.connected_sets().where("component IS NOT NULL").select("fingerprint", "component")
-
-        ranked = rows.selectExpr(
-            *KEY, "size", "fingerprint", "struct(doc_id IS NULL AS unnamed, doc_id, digest) AS rank"
-        )
-        with_words = ranked.where("size > 0")
-        copies = with_words.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.count("*").alias("n_rows"))
-        copies = scratch.materialize(
-            copies.join(roots, "fingerprint", "left").where("n_rows > 1 OR component IS NOT NULL")
-        )
-        linked = copies.where("component IS NOT NULL")
-        components = linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
-        classes = salted_join(linked.select("fingerprint", "component"), components, ["component"])
-        classes = scratch.materialize(classes.unionByName(copies.where("component IS NULL")))
-
-        placed = salted_join(with_words, classes, ["fingerprint"], "left")
+        ranked = rows.withColumn("rank", F.expr("struct(doc_id IS NULL AS unnamed, doc_id, digest)"))
+        with_words = ranked.where("size > 0").select(*KEY, "size", "fingerprint", "rank")
+        families = _families(with_words, _PrefixJoin(rows, similarity, scratch).connected_sets(), scratch)
+        placed = salted_join(with_words, families, ["fingerprint"], "left")
         return materialize(
             placed.unionByName(ranked.where("size = 0"), allowMissingColumns=True).selectExpr(
                 *KEY,
@@ -94,6 +81,17 @@ def similar_pairs(
         return materialize(links.drop("a", "b")), materialize(rows.select(*KEY, "fingerprint"))
 
 
+def _families(ranked: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``fingerprint`` whose rows are not alone, the ``first`` rank and the ``n_rows`` of its component."""
+    copies = ranked.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.count("*").alias("n_rows"))
+    placed = copies.join(sets.select("fingerprint", "component"), "fingerprint", "left")
+    not_alone = scratch.materialize(placed.where("n_rows > 1 OR component IS NOT NULL"))
+    linked = not_alone.where("component IS NOT NULL")
+    components = linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
+    merged = salted_join(linked.select("fingerprint", "component"), components, ["component"])
+    return scratch.materialize(merged.unionByName(not_alone.where("component IS NULL")))
+
+
 class _PrefixJoin:
     """The join over the distinct sets that share enough to link at all."""
 
