@@ -48,20 +48,27 @@ _SEARCH = dict(strategy=zstandard.STRATEGY_LAZY, window_log=18, hash_log=16, cha
 
 
 class Spelled(NamedTuple):
-    """Texts end to end as a row of two codes per word, and how many words each has."""
+    """Texts end to end as ``places`` in a vocabulary, whose ``spellings`` each name two of the ``codes``."""
 
     codes: np.ndarray
+    spellings: np.ndarray
+    places: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Spelled:
         words = split_words(texts)
         bare = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pN]+", ""))
-        stems = ~hashed(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS))
-        return cls(np.column_stack([stems, hashed(bare)]).take(words.places, axis=0), words.lengths)
+        stems, wholes = pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS).dictionary_encode(), bare.dictionary_encode()
+        codes = np.concatenate([~hashed(stems.dictionary), hashed(wholes.dictionary)])
+        spellings = np.column_stack([stems.indices.to_numpy(), wholes.indices.to_numpy() + len(stems.dictionary)])
+        return cls(codes, spellings, words.places, words.lengths)
 
     def only(self, chosen: np.ndarray) -> Spelled:
-        return Spelled(self.codes[np.repeat(chosen, self.lengths)], self.lengths[chosen])
+        return self._replace(places=self.places[np.repeat(chosen, self.lengths)], lengths=self.lengths[chosen])
+
+    def written(self, places: np.ndarray) -> bytes:
+        return self.codes[self.spellings].take(places, axis=0).tobytes()
 
 
 @dataclass(frozen=True)
@@ -73,9 +80,9 @@ class Dictionaries:
     def train(cls, texts: Spelled, is_toxic: np.ndarray) -> Dictionaries:
         toxic, ordinary = _support(texts.only(is_toxic)), _support(texts.only(~is_toxic))
         marking = _marking_terms(toxic, ordinary), _marking_terms(ordinary, toxic)
-        frequent = _common_words(texts)
-        common = frequent[~np.isin(frequent, np.concatenate(marking)).any(axis=1)].tobytes()
-        return cls(*(terms.tobytes() + common for terms in marking))
+        frequent = np.argsort(np.bincount(texts.places), kind="stable")[-_COMMON_WORDS:]
+        common = texts.written(frequent[~np.isin(texts.spellings[frequent], np.concatenate(marking)).any(axis=1)])
+        return cls(*(texts.codes[terms].tobytes() + common for terms in marking))
 
     def savings(self, texts: Spelled) -> tuple[np.ndarray, np.ndarray]:
         """By how many bytes the toxic dictionary beats the other on each window, and each text's number of windows."""
@@ -83,7 +90,7 @@ class Dictionaries:
         text, word_bounds = owners(n_windows), offsets(texts.lengths)
         starts = word_bounds[text] + (np.arange(len(text)) - offsets(n_windows)[text]) * WORDS_PER_WINDOW
         bounds = (np.append(starts, word_bounds[-1]) * _BYTES_PER_WORD).tolist()
-        data = texts.codes.tobytes()
+        data = texts.written(texts.places)
         windows = [data[start:stop] + _PADDING for start, stop in zip(bounds, bounds[1:])]
         return _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic), n_windows
 
@@ -163,41 +170,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float) -> DataFram
     return docs.where(model.score("text") < cutoff)
 
 
-def _support(texts: Spelled) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms, and for each the lesser of its numbers of texts and of different surroundings.
+def _support(texts: Spelled) -> np.ndarray:
+    """For each term, the lesser of its numbers of texts and of different surroundings.
 
     So neither one text that repeats a word nor many copies of one passage can make a term look typical.
     """
-    terms, places = np.unique(texts.codes.ravel(), return_inverse=True)
-    words = texts.codes[:, 1]
-    surroundings = (np.roll(words, 1) * 3 + np.roll(words, -1)) >> 32
+    words = texts.codes[texts.spellings[:, 1]].astype(np.uint32)[texts.places]
 
     def n_distinct(per_word: np.ndarray) -> np.ndarray:
-        pairs = np.sort(places << 32 | np.repeat(per_word.astype(np.int64), 2))
-        return np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(terms))
+        counts = np.zeros(len(texts.codes), np.int64)
+        for terms in texts.spellings.T:
+            pairs = (terms.astype(np.int64) << 32)[texts.places]
+            pairs |= per_word
+            pairs.sort()
+            counts += np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(counts))
+        return counts
 
-    return terms, np.minimum(n_distinct(owners(texts.lengths)), n_distinct(surroundings))
+    return np.minimum(n_distinct(owners(texts.lengths)), n_distinct(np.roll(words, 1) * 3 + np.roll(words, -1)))
 
 
-def _marking_terms(own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The terms that are significantly and markedly more frequent in one class than in the other."""
-    (terms, here), (other_terms, other_counts) = own, other
-    if not (len(terms) and len(other_terms)):
+def _marking_terms(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The terms whose support is significantly and markedly higher in one class than in the other, the best last."""
+    terms = np.flatnonzero(own)
+    if not (own.any() and other.any()):
         return terms[:0]
-    nearest = np.minimum(np.searchsorted(other_terms, terms), len(other_terms) - 1)
-    there = np.where(other_terms[nearest] == terms, other_counts[nearest], 0)
-    expected, share = here.sum() / (here.sum() + other_counts.sum()), here / (here + there)
+    here, there = own[terms], other[terms]
+    expected, share = own.sum() / (own.sum() + other.sum()), here / (here + there)
     evidence = here * np.log(share / expected) + there * np.log(np.maximum(1 - share, 1e-12) / (1 - expected))
     marked = here * (1 - expected) >= _MIN_ODDS_RATIO * there * expected
     chosen = np.flatnonzero(marked & (evidence >= np.log(len(terms) / _CHANCE_TERMS)))
     return terms[chosen[np.argsort(evidence[chosen], kind="stable")][-_MAX_TERMS:]]
 
 
-def _common_words(texts: Spelled) -> np.ndarray:
-    _, first_seen, counts = np.unique(texts.codes[:, 1], return_index=True, return_counts=True)
-    return texts.codes[first_seen[np.argsort(counts, kind="stable")[-_COMMON_WORDS:]]]
-
-
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(bytes(8) + dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
