@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -17,8 +18,7 @@ from zonetally.llm.arrays import as_bytes, offsets, packed, unpack
 
 ID_TYPE = "<u4"
 
-_MEMO_BYTES = 160 << 20
-_BYTES_PER_MEMO_ENTRY = 120
+_MEMO_BYTES = 64 << 20
 _PIECES_PER_TEXT = 100
 _TEXTS_PER_CALL = 50
 
@@ -55,8 +55,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._splitter = _Splitter(tokenizer) if _splits_at_words(tokenizer) else None
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special ids added, and each text's bounds. Null is empty."""
@@ -68,7 +67,7 @@ class Encoder:
         is_bound[text_bounds] = True
         piece_bounds = np.flatnonzero(is_bound)
         pieces = packed(data, piece_bounds).dictionary_encode()
-        ids, id_bounds = unpack(self._ids_of(as_bytes(pieces.dictionary)).take(pieces.indices), ID_TYPE)
+        ids, id_bounds = unpack(self._ids_of(pieces.dictionary).take(pieces.indices), ID_TYPE)
         return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,25 +75,31 @@ class Encoder:
         ids = [text.ids for call in calls for text in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets(list(map(len, ids)))
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, pieces))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(places, self._learn([pieces[place] for place in places])):
-            found[place] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _learn(self, pieces: list[bytes]) -> list[bytes]:
-        """Encode new pieces many to a text, wherever they stay apart, and part the ids by the bytes they stand for."""
-        data, bounds = unpack(pa.array(pieces, pa.large_binary()), np.uint8)
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        if self._known_pieces.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            # The pieces that came first are likely to be the frequent ones.
+            half = slice(len(self._known_pieces) // 2)
+            self._known_pieces, self._known_ids = self._known_pieces[half], self._known_ids[half]
+        wanted_as = pc.index_in(self._known_pieces, value_set=pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known_pieces) + np.arange(len(unknown))
+        new = pieces.take(unknown)
+        self._known_ids, self._known_pieces = (
+            pa.concat_arrays([self._known_ids, self._encode_pieces(new)]),
+            pa.concat_arrays([self._known_pieces, new]),
+        )
+        return self._known_ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Encode pieces many to a text, wherever they stay apart, and part the ids by the bytes they stand for."""
+        data, bounds = unpack(pieces, np.uint8)
         ends_text = ~self._splitter.cuts(data)[bounds]
         ends_text[::_PIECES_PER_TEXT] = True
         ids, _ = self._encode_whole(packed(data, bounds[ends_text]).cast(pa.string()))
-        learned = as_bytes(packed(ids, np.searchsorted(offsets(self._splitter.token_bytes[ids]), bounds)))
-        self._memo.update(zip(pieces, learned))
-        self._memo_bytes += data.nbytes + ids.nbytes + _BYTES_PER_MEMO_ENTRY * len(pieces)
-        return learned
+        return packed(ids, np.searchsorted(offsets(self._splitter.token_bytes[ids]), bounds))
 
 
 class _Splitter:
