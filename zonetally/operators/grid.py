@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from zonetally.functions.geometry import boxes_meet, holds, in_box, near_outline, outlines_meet, x_on_edge
 from zonetally.operators.joins import hot_keys, salted_join
 from zonetally.operators.polygons import first_vertices, owner_columns, polygon_edges, with_boxes
+from zonetally.runtime import run_together
 
 # A tile is a square of this many cells to a side. Its number is that of its first cell.
 _TILE_CELLS = 4
 TILE = f"(cell & {~((_TILE_CELLS - 1) << 32 | (_TILE_CELLS - 1))}L)"
+_MAX_LISTED_TILES = 2_000
 
 # A polygon that is taller than this many cells is cut up by several tasks.
 _BAND_ROWS = 64
@@ -117,13 +120,15 @@ class Grid:
     def nearby_patches(self, first: DataFrame, second: DataFrame, where: str = "true") -> DataFrame:
         """The patches ``a_`` and ``b_`` of two shapes tables that share a cell and whose boxes meet.
 
-        ``first`` should be the larger. Its polygons are cut only if their box shares a tile with one of
-        ``second``, and the cells that they crowd are salted.
+        ``first`` should be the larger. Its polygons are not cut if they lie far from all of ``second``,
+        and the cells that they crowd are salted.
         """
-        tiles = self._by_tile(second).select("tile").distinct()
-        crowded = self._crowded_cells(first_vertices(first))
-        near = salted_join(self._by_tile(first), tiles, ["tile"], "left_semi", hot=None if crowded else {})
-        patches = self.patches(near.select(*first.columns), "a_"), _shuffled(self.patches(second, "b_"))
+        near, crowded = run_together(
+            first.sparkSession, [
+                partial(self._near, first, second), partial(self._crowded_cells, first_vertices(first))
+            ]
+        )
+        patches = self.patches(near, "a_"), _shuffled(self.patches(second, "b_"))
         return salted_join(*patches, ["cell"], where=f"{boxes_meet('a_', 'b_')} AND ({where})", hot=crowded)
 
     def intersecting(self, first: DataFrame, second: DataFrame) -> DataFrame:
@@ -152,36 +157,31 @@ class Grid:
     def _crowded_cells(self, points: DataFrame) -> dict[int, float]:
         return hot_keys(self.with_cells(points), ["cell"])
 
-    def _by_tile(self, shapes: DataFrame) -> DataFrame:
-        """Each polygon once per ``tile`` that its bounding box meets."""
+    def _near(self, shapes: DataFrame, others: DataFrame) -> DataFrame:
+        """The shapes that are larger than a tile, or start in or just before a tile that another's box meets.
+
+        Those tiles travel inside the query, so they are enlarged until they are few.
+        """
 
-        def firsts(axis: str) -> str:
-            reach = "reach" if "reach" in shapes.columns else "0"
-            low, high = self._index(f"{axis}min - {reach}"), self._index(f"{axis}max + {reach}")
-            return f"explode(sequence({low} & -{_TILE_CELLS}, {high}, {_TILE_CELLS})) AS tile_{axis}"
+        def listed(size: float) -> list[str]:
+            cols, rows = (f"sequence(floor({axis}min / {size!r}D) - 1, floor({axis}max / {size!r}D))" for axis in "xy")
+            columns = _widened(others).selectExpr(f"explode({cols}) AS col", f"{rows} AS rows")
+            tiles = columns.selectExpr("col", "explode(rows) AS row").selectExpr(_cell_key("col", "row"))
+            return [f"{tile}L" for (tile,) in tiles.distinct().take(_MAX_LISTED_TILES + 1)]
 
-        tiled = with_boxes(shapes).selectExpr("*", firsts("x")).selectExpr("*", firsts("y"))
-        return tiled.selectExpr(*shapes.columns, f"{_cell_key('tile_x', 'tile_y')} AS tile")
+        size = float(self.cell_size * _TILE_CELLS)
+        while len(tiles := listed(size)) > _MAX_LISTED_TILES:
+            size *= _TILE_CELLS
+        start = _cell_key(f"floor(xmin / {size!r}D)", f"floor(ymin / {size!r}D)")
+        near = f"{start} IN ({', '.join(tiles) or 'NULL'}) OR greatest(xmax - xmin, ymax - ymin) >= {size!r}D"
+        return _widened(shapes).where(near).select(*shapes.columns)
 
     def _bands(self, shapes: DataFrame) -> DataFrame:
         """Each distinct polygon once per ``band`` of cell rows that it spans."""
-        owners = owner_columns(shapes)
-        boxed = with_boxes(shapes)
-        if "reach" not in shapes.columns:
-            boxed = boxed.selectExpr("*", "0D AS reach")
-        widened = boxed.selectExpr(
-            *owners,
-            "polygon",
-            "rings",
-            "reach",
-            "xmin - reach AS xmin",
-            "ymin - reach AS ymin",
-            "xmax + reach AS xmax",
-            "ymax + reach AS ymax",
-        )
         bands = f"sequence({self._index('ymin')}, {self._index('ymax')}, {_BAND_ROWS})"
         return (
-            widened.selectExpr("*", f"explode({bands}) AS band", f"{self._index('xmin')} AS first_col")
+            _widened(shapes)
+            .selectExpr("*", f"explode({bands}) AS band", f"{self._index('xmin')} AS first_col")
             .dropDuplicates(list(_BAND))
             .selectExpr("*", "rings[0][0].x AS x0", "rings[0][0].y AS y0")
         )
@@ -214,6 +214,15 @@ class Grid:
         )
 
 
+def _widened(shapes: DataFrame) -> DataFrame:
+    """``with_boxes``, each box grown by its polygon's ``reach``."""
+    boxed = with_boxes(shapes)
+    if "reach" not in shapes.columns:
+        boxed = boxed.selectExpr("*", "0D AS reach")
+    box = ("xmin - reach AS xmin", "ymin - reach AS ymin", "xmax + reach AS xmax", "ymax + reach AS ymax")
+    return boxed.selectExpr(*owner_columns(shapes), "polygon", "rings", "reach", *box)
+
+
 def _cell_key(col: str, row: str) -> str:
     """One number per cell, which sorts faster than two. Cells that share it are too far apart for any box test."""
     return f"(shiftleft({col}, 32) | ({row} & {2**32 - 1}))"
