@@ -29,6 +29,7 @@ def slices(texts: pa.Array, max_bytes: int = BYTES_PER_SLICE) -> Iterator[slice]
         stop = max(int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
+    release_memory()
 
 
 def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
@@ -39,10 +40,17 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BYTES_PER_SLICE)
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at ASCII white space. A null text has no words."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(pc.binary_length(trimmed), 0), None, trimmed))
-    encoded = lists.flatten().dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy())
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), None, texts)
+    texts = pc.ascii_split_whitespace(texts)
+    encoded = texts.flatten().dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), pc.list_value_length(texts).fill_null(0).to_numpy())
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker lives on between tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def hashed(values: pa.Array) -> np.ndarray:

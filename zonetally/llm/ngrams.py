@@ -25,7 +25,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.arrays import BYTES_PER_SLICE, bounded, hashed, offsets, packed, run_starts, split_words, unpack
+from zonetally.llm.arrays import (
+    BYTES_PER_SLICE,
+    bounded,
+    hashed,
+    offsets,
+    packed,
+    release_memory,
+    run_starts,
+    split_words,
+    unpack,
+)
 from zonetally.llm.documents import keyed
 from zonetally.runtime import Scratch
 
@@ -145,8 +155,13 @@ class Corpus:
 
     def per_block(self, joined: DataFrame, finish: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Bring each block together with its rows of ``joined`` and return what ``finish`` makes of them."""
-        together = self.blocks.groupBy("block").cogroup(joined.groupBy("block"))
-        return together.applyInArrow(lambda row, counts: finish(Block.of(row), counts), schema)
+
+        def finish_block(row: pa.Table, counts: pa.Table) -> pa.Table:
+            result = finish(Block.of(row), counts)
+            release_memory()
+            return result
+
+        return self.blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(finish_block, schema)
 
 
 def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataFrame:

@@ -25,13 +25,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.arrays import hashed, offsets, owners, run_starts, slices, split_words
+from zonetally.llm.arrays import hashed, offsets, owners, release_memory, slices, split_words
 from zonetally.llm.documents import digest, keyed
 
 WORDS_PER_WINDOW = 32
 
 _STEM_LETTERS = 5
 _BYTES_PER_WORD = 16
+_TEXT_BYTES_AT_A_TIME = 2 << 20
 # Zstandard stores a window as it is unless it saves ten bytes or so, which would hide a single match.
 _PADDING = bytes(48)
 _COMMON_WORDS = 256
@@ -106,6 +107,7 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         spelled, folds = Spelled.of(texts), np.arange(len(texts)) % _FOLDS
+        release_memory()
 
         def unseen_savings(held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return Dictionaries.train(spelled.only(~held_out), is_toxic[~held_out]).savings(spelled.only(held_out))
@@ -129,7 +131,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.array(np.concatenate([[], *(self.scores(texts[part]) for part in slices(texts))]))
+                parts = slices(texts, _TEXT_BYTES_AT_A_TIME)
+                yield pa.array(np.concatenate([[], *(self.scores(texts[part]) for part in parts)]))
 
         return toxicity(text)
 
@@ -154,7 +157,9 @@ def train_toxicity_model(
     texts = docs.select(digest(), "text").join(F.broadcast(wanted), "digest", "left_semi")
     sample = texts.distinct().toArrow().sort_by("digest")
     flags = np.array([is_toxic[key] for key in sample["digest"].to_pylist()], bool)
-    return ToxicityModel.fit(sample["text"].combine_chunks(), flags)
+    sample = sample["text"].combine_chunks()
+    release_memory()
+    return ToxicityModel.fit(sample, flags)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -183,7 +188,9 @@ def _support(texts: Spelled) -> np.ndarray:
             pairs = (terms.astype(np.int64) << 32)[texts.places]
             pairs |= per_word
             pairs.sort()
-            counts += np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(counts))
+            repeats = pairs[1:] == pairs[:-1]
+            pairs >>= 32
+            counts += np.bincount(pairs, minlength=len(counts)) - np.bincount(pairs[1:][repeats], minlength=len(counts))
         return counts
 
     return np.minimum(n_distinct(owners(texts.lengths)), n_distinct(np.roll(words, 1) * 3 + np.roll(words, -1)))
