@@ -56,6 +56,13 @@ def test_salting_changes_no_row(skewed, how, null_safe):
     assert_same_rows(digest(salted), digest(plain))
 
 
+def test_salting_carries_maps_and_variants(skewed):
+    left, right = skewed
+    rich = left.selectExpr("*", "struct(map('id', id) AS tags) AS nested", "parse_json(string(id)) AS loose")
+    joined = salted_join(rich, right, ["key"], "left")
+    assert joined.selectExpr("count_if(nested.tags['id'] = bigint(loose))").first()[0] == left.count()
+
+
 def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies_in_one_partition(skewed):
     left, right = skewed
     for rows in (left, left.drop("id").coalesce(1)):

@@ -94,5 +94,9 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def _row_hash(rows: DataFrame) -> str:
-    """Spark's hash skips nulls, so where they stand is hashed as well."""
-    return _key_hash([f"`{column}`, `{column}` IS NULL" for column in rows.columns])
+    """Spark's hash skips nulls, so where they stand is hashed as well. Maps and variants it takes only as text."""
+
+    def hashable(column: str, kind: str) -> str:
+        return f"string(`{column}`)" if "map<" in kind or "variant" in kind else f"`{column}`"
+
+    return _key_hash([f"{hashable(column, kind)}, `{column}` IS NULL" for column, kind in rows.dtypes])
