@@ -56,6 +56,13 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], n_partitions: int =
     return with_clashing(table(spark, SCHEMA, rows).repartition(n_partitions))
 
 
+def mostly_one_row(spark: SparkSession, n_rows: int = 60_000) -> DataFrame:
+    """Every other row is the same one, without an id. The rest have their number as id and as text."""
+    return spark.range(n_rows).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS doc_id", "if(id % 2 = 0, 'same', string(id)) AS text", "map('no', id) AS tags"
+    )
+
+
 def with_clashing(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING})
 

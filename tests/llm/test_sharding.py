@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, plan_of, prose
+from tests.llm.corpus import documents, mostly_one_row, odd_rows, plan_of, prose
 from tests.support.rows import assert_same_rows
 from zonetally.llm.sharding import assign_shards, write_shards
 
@@ -51,6 +51,13 @@ def test_written_files_hold_runs_of_slots(spark, out_dir):
         assert slots == list(range(slots[0], slots[0] + len(slots)))
 
 
+def test_a_much_repeated_row_is_written_by_many_tasks(spark, out_dir):
+    written = write_shards(mostly_one_row(spark), 2, out_dir).collect()
+    assert sorted(row.tags["no"] for row in written) == list(range(60_000))
+    assert_cut_by_bytes(written, 2)
+    assert max(pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/shard=*/*.parquet")) < 15_000
+
+
 def test_no_rows_and_no_shards(spark, out_dir):
     assert write_shards(documents(spark, []), 4, out_dir).collect() == []
     with pytest.raises(ValueError):

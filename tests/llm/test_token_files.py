@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, mostly_one_row, odd_rows, prose
 from tests.support.rows import assert_same_rows
 from zonetally.llm import simple8b
 from zonetally.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -82,6 +82,17 @@ def test_files_hold_all_documents_in_id_order(spark, out_dir, tokenizer_file, pl
         TokenFile.parse(contents[0][:-16])
 
 
+def test_a_much_repeated_row_is_encoded_by_many_tasks(spark, out_dir, tokenizer_file):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_token_files(mostly_one_row(uncoalesced), out_dir, tokenizer_file, END_ID)
+
+    read = sorted(read_token_files(spark, out_dir).select("start", "doc_id").collect())
+    assert [row.doc_id for row in read] == [None] * 30_000 + list(range(1, 60_000, 2))
+    files = [TokenFile.parse(path.read_bytes()) for path in Path(out_dir, "ids").glob("part-*")]
+    assert len({file.part for file in files if file.doc_ids.null_count}) >= 3
+
+
 def test_no_rows(spark, out_dir, tokenizer_file):
     write_token_files(documents(spark, []), out_dir, tokenizer_file, END_ID)
     assert read_token_files(spark, out_dir).collect() == []

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetally.operators.joins import join_on
-from zonetally.runtime import Scratch, estimated_bytes
+from zonetally.operators.joins import hot_keys, salted_join
+from zonetally.runtime import Scratch, estimated_bytes, materialize
 from zonetally.sources.tables import load_table
 
 # An id may be null or occur twice, so a verdict names its document by id and by a hash of the text.
@@ -55,4 +55,25 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``KEY`` is not in ``rejected``."""
-    return unpacked(join_on(keyed(docs, whole_row()), rejected.select(*KEY), KEY, "left_anti", null_safe=True))
+    return unpacked(join_by_key(keyed(docs, whole_row()), rejected.select(*KEY), "left_anti"))
+
+
+def join_by_key(rows: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Join ``keyed`` rows to what was found about them, spreading a much repeated row over many tasks."""
+    return salted_join(rows, verdicts, KEY, how, null_safe=True, hot=_much_repeated(rows))
+
+
+def in_divisible_order(rows: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """``keyed`` rows and the columns to order them by, such that no run of ties is too long for one task.
+
+    These are the ``KEY``, unless a row is much repeated. Then all are stored with a ``copy_no``, which tells even
+    identical rows apart and is still the same when a lost task is run again.
+    """
+    if not _much_repeated(rows):
+        return rows, KEY
+    return materialize(rows.withColumn("copy_no", F.monotonically_increasing_id())), (*KEY, "copy_no")
+
+
+def _much_repeated(rows: DataFrame) -> dict[int, float]:
+    """The ``hot_keys`` of the ``KEY``. The texts are read for this only if some id is hot."""
+    return hot_keys(rows, KEY) if hot_keys(rows, ["doc_id"]) else {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.documents import KEY, keyed, unpacked, whole_row
+from zonetally.llm.documents import in_divisible_order, keyed, unpacked, whole_row
 from zonetally.llm.prefix_sums import PrefixSums
 from zonetally.runtime import materialize
 from zonetally.sources.outputs import Output
@@ -20,13 +20,14 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
 
     A null or empty text has size 1. Null ids come first, equal ids are ordered by a hash of the text, and
     repeated rows each get their own slot. No rows give no rows. Input columns with the names of the added
-    ones are replaced. The texts are read twice and shuffled once.
+    ones are replaced. The texts are shuffled once, and even copies of a single row are spread over many tasks.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    sized = keyed(docs, whole_row(), F.expr("coalesce(octet_length(text), 0) + 1L").alias("size"))
+    size = F.expr("coalesce(octet_length(text), 0) + 1L").alias("size")
+    sized, order = in_divisible_order(keyed(docs, whole_row(), size))
     outline = materialize(sized.drop("row"))
-    sums = PrefixSums(outline, KEY, {"bytes_before": "size", "rows_before": "1L"})
+    sums = PrefixSums(outline, order, {"bytes_before": "size", "rows_before": "1L"})
     total = outline.agg(F.sum("size")).first()[0] or 1
     shard = F.expr(f"int(CAST(2 * bytes_before + size AS decimal(20)) * {n_shards} DIV {2 * total})").alias("shard")
 

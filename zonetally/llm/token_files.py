@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from zonetally.llm import simple8b
 from zonetally.llm.arrays import BYTES_PER_SLICE, bounded, packed
-from zonetally.llm.documents import KEY, keyed
+from zonetally.llm.documents import in_divisible_order, keyed
 from zonetally.llm.tokenizer import ID_TYPE, SharedTokenizer
 
 _MAGIC = b"S8BIDS01"
@@ -102,7 +102,8 @@ def write_token_files(
             start += len(ended)
             yield pa.record_batch({"body": [file.body()]})
 
-    in_order = keyed(docs, "text").repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    texts, order = in_divisible_order(keyed(docs, "text"))
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     bodies = in_order.mapInArrow(encode, "body binary").select(F.col("body").cast("string"))
     # The text sink copies bytes unchanged. Going through it leaves failed and repeated attempts to Spark's committer.
     bodies.write.option("maxRecordsPerFile", 1).text(f"{folder}/ids", compression="none", lineSep=_TRAILER)
