@@ -68,6 +68,13 @@ def test_a_twentieth_of_the_words_contaminates(spark, no_broadcasts):
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], *rows[3:]])
 
 
+def test_a_window_that_many_items_share_names_them_all(spark, no_broadcasts):
+    template = " ".join(f"word{number}" for number in range(13))
+    items = [(number, f"{template} answer{number}") for number in range(30_000)]
+    rows = [(1, f"{prose(1, 20)} {template} answer7"), (2, template.removesuffix(" word12")), (3, prose(3, 40))]
+    assert_same_rows(found_overlap(spark, rows, items), plain_overlap(rows, items))
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_no_documents_or_no_items(spark, rows, items):
     assert_same_rows(found_overlap(spark, rows, items), plain_overlap(rows, items))

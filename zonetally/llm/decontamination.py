@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetally.llm.documents import KEY, keyed, without
+from zonetally.llm.documents import KEY, join_by_key, keyed, without
 from zonetally.llm.expressions import or_empty
 from zonetally.operators.joins import join_on, salted_join
 from zonetally.runtime import Scratch, materialize
@@ -54,7 +54,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: Contamination
     No documents give no rows, and no items leave all clean. Other columns are ignored.
     """
     counted = keyed(docs, F.size(_words()).cast("bigint").alias("n_words"))
-    joined = join_on(counted, _hits(docs, benchmark, rule).drop("n_words"), KEY, "left", null_safe=True)
+    joined = join_by_key(counted, _hits(docs, benchmark, rule).drop("n_words"), "left")
     filled = joined.selectExpr(
         *KEY,
         "n_words",
@@ -73,7 +73,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     """The documents in which any window occurs, with ``n_words``, ``n_hit``, ``spans`` and ``item_ids``."""
     with Scratch(docs.sparkSession) as scratch:
-        windows = scratch.materialize(_windows(benchmark, rule.window_words))
+        of_items = scratch.materialize(_item_windows(benchmark, rule.window_words))
+        distinct = of_items.select("passage", "width").distinct()
+        windows = scratch.materialize(distinct.withColumn("window_no", F.monotonically_increasing_id()))
         widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [_SHINGLE_WORDS]
         texts = keyed(docs, _words().alias("words"))
         in_corpus = _shingles(texts.withColumn("width", F.explode(F.lit(widths))))
@@ -99,9 +101,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFra
                 "concat_ws(' ', slice(words, start + 1, length)) AS passage",
             )
         )
-        verified = salted_join(candidates, windows.select("passage", "window_no"), ["passage"])
-        found = scratch.materialize(verified.drop("passage"))
-        return materialize(join_on(_covered(found), _items(found, windows), KEY, "left", null_safe=True))
+        found = scratch.materialize(_matched_to_windows(candidates, windows))
+        owners = scratch.materialize(_matched_to_windows(of_items.select("passage", "item_id"), windows))
+        return materialize(join_on(_covered(found), _items(found, owners), KEY, "left", null_safe=True))
 
 
 def _words() -> Column:
@@ -109,17 +111,20 @@ def _words() -> Column:
     return F.array_remove(F.split(F.translate(or_empty("text"), replaced, replacements), " "), "")
 
 
-def _windows(benchmark: DataFrame, n_words: int) -> DataFrame:
-    """Each distinct window as a ``passage``, with a ``window_no``, its shingles' ``width`` and its ``item_ids``."""
+def _item_windows(benchmark: DataFrame, n_words: int) -> DataFrame:
+    """A row per ``item_id`` and distinct window, as a ``passage`` with the ``width`` of its shingles."""
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {n_words - 1}, 1))) AS start")
-    windows = starts.groupBy(
-        F.expr(f"concat_ws(' ', slice(words, start, {n_words})) AS passage"),
-        F.expr(f"least(size(words), {min(n_words, _SHINGLE_WORDS)}) AS width"),
-    )
-    return windows.agg(F.collect_set("item_id").alias("item_ids")).withColumn(
-        "window_no", F.monotonically_increasing_id()
-    )
+    return starts.selectExpr(
+        "item_id",
+        f"concat_ws(' ', slice(words, start, {n_words})) AS passage",
+        f"least(size(words), {min(n_words, _SHINGLE_WORDS)}) AS width",
+    ).distinct()
+
+
+def _matched_to_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """The rows whose ``passage`` is a window word for word, with its ``window_no`` instead."""
+    return salted_join(rows, windows.select("passage", "window_no"), ["passage"]).drop("passage")
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
@@ -149,7 +154,6 @@ def _covered(found: DataFrame) -> DataFrame:
     )
 
 
-def _items(found: DataFrame, windows: DataFrame) -> DataFrame:
-    named = salted_join(found.select(*KEY, "window_no"), windows.select("window_no", "item_ids"), ["window_no"])
-    items = named.select(*KEY, F.explode("item_ids").alias("item_id"))
+def _items(found: DataFrame, owners: DataFrame) -> DataFrame:
+    items = salted_join(found.select(*KEY, "window_no"), owners, ["window_no"])
     return items.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
