@@ -44,6 +44,7 @@ _MIN_ODDS_RATIO = 30.0
 _THRESHOLDS = range(2, 13)
 _FOLDS = 3
 _RIDGE = 0.05
+_MODEL = "toxic binary, ordinary binary, threshold bigint, coefficients array<double>"
 # The faster strategies keep one dictionary entry per hash slot and so overlook some terms.
 _SEARCH = dict(strategy=zstandard.STRATEGY_LAZY, window_log=18, hash_log=16, chain_log=16, search_log=3, min_match=6)
 
@@ -142,9 +143,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    A seeded sample of at most ``max_texts`` whole texts and ``max_bytes`` is collected, of which one text may
-    take a tenth. Equal texts count once, as toxic if any label says so. Null ids, labels and texts teach nothing.
-    Without toxic examples no text scores above 0.5.
+    One task learns from a seeded sample of at most ``max_texts`` whole texts and ``max_bytes``, of which one text
+    may take a tenth, and sends back only the model. Equal texts count once, as toxic if any label says so. Null
+    ids, labels and texts teach nothing. Without toxic examples no text scores above 0.5.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = keyed(docs, F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes // 10))
@@ -152,14 +153,13 @@ def train_toxicity_model(
     drawn = distinct.orderBy("digest").take(max_texts)
     totals = accumulate(row.size for row in drawn)
     is_toxic = {row.digest: row.toxic == 1 for row, total in zip(drawn, totals) if total <= max_bytes}
+    if not is_toxic:
+        return ToxicityModel.fit(pa.array([], pa.string()), np.zeros(0, bool))
 
-    wanted = docs.sparkSession.createDataFrame(pa.table({"digest": pa.array(list(is_toxic), pa.int64())}))
-    texts = docs.select(digest(), "text").join(F.broadcast(wanted), "digest", "left_semi")
-    sample = texts.distinct().toArrow().sort_by("digest")
-    flags = np.array([is_toxic[key] for key in sample["digest"].to_pylist()], bool)
-    sample = sample["text"].combine_chunks()
-    release_memory()
-    return ToxicityModel.fit(sample, flags)
+    wanted = docs.sparkSession.createDataFrame(pa.table({"digest": list(is_toxic), "toxic": list(is_toxic.values())}))
+    sample = docs.select(digest(), "text").join(F.broadcast(wanted), "digest").distinct()
+    [fit] = sample.repartition(1).sortWithinPartitions("digest").mapInArrow(_fit_sample, _MODEL).collect()
+    return ToxicityModel(Dictionaries(bytes(fit.toxic), bytes(fit.ordinary)), fit.threshold, tuple(fit.coefficients))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -175,6 +175,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float) -> DataFram
     return docs.where(model.score("text") < cutoff)
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = pa.Table.from_batches(batches).combine_chunks()
+    model = ToxicityModel.fit(sample["text"].chunk(0), sample["toxic"].to_numpy())
+    release_memory()
+    calibration = {"threshold": model.threshold, "coefficients": model.coefficients}
+    yield pa.RecordBatch.from_pylist([vars(model.dictionaries) | calibration])
+
+
 def _support(texts: Spelled) -> np.ndarray:
     """For each term, the lesser of its numbers of texts and of different surroundings.
 
