@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,18 @@ from zonetally.llm.backoff import backoff_scores
 from zonetally.llm.decontamination import benchmark_overlap
 from zonetally.llm.documents import load_texts
 from zonetally.llm.jaccard import near_duplicates
+from zonetally.llm.lexical_search import search
 from zonetally.llm.mixing import Mixture, Weights, mix
 from zonetally.llm.quality import assess_quality
 from zonetally.llm.sharding import write_shards
+from zonetally.llm.site_templates import extract_main_text
 from zonetally.llm.token_counts import length_histogram
 from zonetally.llm.token_files import read_token_files, write_token_files
 from zonetally.llm.tokenizer import default_tokenizer_file
 from zonetally.llm.toxicity import ToxicityModel, train_toxicity_model, with_toxicity
 from zonetally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
-from zonetally.runtime import new_folder
+from zonetally.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
+from zonetally.runtime import materialize, new_folder
 from zonetally.sources.tables import load_table
 
 END_ID = 2
@@ -119,6 +124,28 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_histogram(load_texts(spark, data_dir), default_tokenizer_file())
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    texts = extract_main_text(load_texts(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_blocks")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as 16 codebook indexes, with what that loses for it and for its label."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    digest = sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return with_label_errors(coded).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(load_texts(spark, data_dir), load_table(spark, data_dir, "benchmark"))
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model learned from the folder's labels, of which a third is held out to measure it."""
     return train_toxicity_model(docs, load_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
