@@ -68,6 +68,8 @@ SINGLE_PAGES = {
     "<form><div class=with-sidebar><h1>A</h1><p>long enough<div class=sidebar>x</div></div></form>": "A\nlong enough",
     "<table><tr><td><a href=1>one</a><br><a href=2>two</a><td><h2>A</h3>bb<br>cc<tr><td>x</table>": "A\nbb\ncc",
     "<h1>A</h1><div class=t><p>bb<p>cc</div><div role=banner>x</div><div class=t><p>d<p>e</div></b>": "A\nbb\ncc\nd\ne",
+    "<P title='a > b' CLASS=lead>1 < 2<svg/><SCRIPT src=a.js /> still<textarea><p>x</TEXTAREA><!-->!": "1 < 2 still!",
+    "a" + "<!--<a b='" * 50_000: "a",
     "<article>one</article><article>two</article>": "one",
     "<div>" * 20_000 + "deep": "deep",
     f"<p>{LEGAL}" * 2_000: "\n".join([LEGAL] * 2_000),

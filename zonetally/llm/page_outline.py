@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
+from itertools import batched
+from typing import NamedTuple
 
 import xxhash
 
@@ -18,10 +22,8 @@ _BLOCKS = HEADINGS | BOXES | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
-_UNREAD = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template"
-    " textarea title video".split()
-)
+_UNREAD = frozenset("audio button canvas datalist noscript object select svg template video".split())
+_RAW_TEXT = "iframe|noembed|noframes|script|style|textarea|title"
 _ENDED_BY = {
     "li": {"li"},
     **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
@@ -43,40 +45,77 @@ _ADVERT_WORDS = frozenset("ad ads advert advertisement sponsored".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, an element whose content is not HTML, a tag, or a declaration. Any of them may run to the end.
+_MARKUP = re.compile(
+    rf"""<(?: !(?=--) .*? (?:-->|\Z)
+        | ({_RAW_TEXT}) (?=[\s>]) [^>]*+ (?<!/) .*? (?:</\1\b[^>]*+>?|\Z)
+        | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?
+        | [!?/] [^>]*+ >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
+
+
+class Marks(NamedTuple):
+    """What a start tag says about its element.
+
+    It is ``aside`` if its tag or role says so, and ``suspect`` if only its name or its being a form suggests that.
+    """
+
+    classes: str = ""
+    hides: bool = False
+    aside: bool = False
+    suspect: bool = False
+    header: bool = False
+    declared_main: bool = False
+
+    @classmethod
+    def of(cls, tag: str, attributes: str) -> Marks:
+        said = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        names = f"{said.get('class', '')} {said.get('id', '')}"
+        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
+        invisible = tag in _UNREAD or "hidden" in said or bool(_HIDING_STYLE.search(said.get("style", "")))
+        return cls(
+            classes=said.get("class", ""),
+            hides=invisible or (tag not in _BLOCKS and not words.isdisjoint(_ADVERT_WORDS)),
+            aside=tag in _ASIDE_TAGS or said.get("role") in _ASIDE_ROLES,
+            suspect=tag == "form" or (tag not in HEADINGS and not words.isdisjoint(_ASIDE_WORDS)),
+            header=tag == "header" or "header" in words,
+            declared_main=tag in ("article", "main") or said.get("role") in ("article", "main"),
+        )
+
 
 @dataclass(eq=False)
 class Subtree:
     """An element that holds the blocks from ``start`` up to ``stop``.
 
     Its ``digest`` covers its tags and text but no attributes, so a menu stays the same whichever entry is marked.
-    It is ``aside`` if its tag or role says so, and ``suspect`` if only its name or its being a form suggests that.
     """
 
     tag: str
+    marks: Marks = Marks()
     parent: Subtree | None = None
     start: int = 0
     stop: int = 0
-    classes: str = ""
-    aside: bool = False
-    suspect: bool = False
-    declared_main: bool = False
     n_links: int = 0
     digest: int = 0
     parts: list[str] = field(default_factory=list)
 
-    @property
-    def span(self) -> slice:
-        return slice(self.start, self.stop)
+
+def outlines(pages: Iterable[str | None], hosts: Iterable[str]) -> Iterator[Outline]:
+    """One page after the other. They share most of their start tags, which are therefore judged only once."""
+    marks_of = lru_cache(4_096)(Marks.of)
+    return (Outline(html or "", host, marks_of) for html, host in zip(pages, hosts))
 
 
-class Outline(HTMLParser):
+class Outline:
     """The ``blocks`` of a page with their ``linked`` characters and ``holders``, and its ``subtrees``, children first.
 
     Digests are seeded with the host. As in a browser, end tags may be missing and stray ones are ignored.
     """
 
-    def __init__(self, html: str | None, host: str):
-        super().__init__()
+    def __init__(self, html: str, host: str, marks_of: Callable[[str, str], Marks]):
         self.blocks: list[str] = []
         self.linked: list[int] = []
         self.holders: list[Subtree] = []
@@ -84,63 +123,51 @@ class Outline(HTMLParser):
         self.root = self._current = Subtree("body")
         self._seed = xxhash.xxh3_64_intdigest(host.encode())
         self._open: list[tuple[str, bool]] = []
-        self._n_open: Counter[str] = Counter()
+        self._n_open: dict[str, int] = defaultdict(int)
         self._n_hiding = self._n_linked = 0
         self._text: list[str] = []
-        # A browser reads a marked section as a comment; the standard parser may refuse it.
-        self.feed((html or "").removeprefix("﻿").replace("<![", "<!-["))
-        self.close()
+
+        tokens = [None] * _MARKUP.groups + _MARKUP.split(html.removeprefix("\ufeff"))
+        for _, ends, tag, attributes, text in batched(tokens, _MARKUP.groups + 1):
+            if ends:
+                self._end(tag.lower())
+            elif tag:
+                telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
+                self._start(tag := tag.lower(), marks_of(tag, telling), attributes.endswith("/"))
+            if text and not self._n_hiding:
+                self._text.append(unescape(text))
+                self._n_linked += len(text) if self._n_open["a"] else 0
         while self._open:
             self._pop()
         self._end_block()
         self.root.stop = len(self.blocks)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("br", "hr"):
-            self._end_block()
-        if tag in _VOID or tag in _FRAME:
-            return
-        said = {name: value or "" for name, value in attrs}
-        names = f"{said.get('class', '')} {said.get('id', '')}"
-        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
-        hides = tag in _UNREAD or "hidden" in said or bool(_HIDING_STYLE.search(said.get("style", "")))
+    def _start(self, tag: str, marks: Marks, closes_itself: bool) -> None:
         if tag in _BLOCKS:
-            self._start_subtree(tag, said, words)
+            self._end("p")
+            while self._current.tag in _ENDED_BY.get(tag, ()):
+                self._end(self._current.tag)
+            self._end_block()
+            if marks.header and not (self._n_open["article"] or self._n_open["main"]):
+                marks = marks._replace(suspect=True)
+            self._current = Subtree(tag, marks, self._current, len(self.blocks))
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end("a")
             self._current.n_links += 1
-        hides = hides or (tag not in _BLOCKS and not words.isdisjoint(_ADVERT_WORDS))
-        self._open.append((tag, hides))
+        elif tag in _VOID or tag in _FRAME or closes_itself:
+            if tag in ("br", "hr"):
+                self._end_block()
+            return
+        self._open.append((tag, marks.hides))
         self._n_open[tag] += 1
-        self._n_hiding += hides
+        self._n_hiding += marks.hides
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._n_open[tag]:
             while self._pop() != tag:
                 pass
         elif tag in HEADINGS and self._current.tag in HEADINGS:
-            self.handle_endtag(self._current.tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._n_hiding:
-            self._text.append(data)
-            self._n_linked += len(data) if self._n_open["a"] else 0
-
-    def _start_subtree(self, tag: str, said: dict[str, str], words: set[str]) -> None:
-        self.handle_endtag("p")
-        while self._current.tag in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(self._current.tag)
-        self._end_block()
-        heads_site = (tag == "header" or "header" in words) and not (self._n_open["article"] or self._n_open["main"])
-        self._current = Subtree(
-            tag,
-            self._current,
-            len(self.blocks),
-            classes=said.get("class", ""),
-            aside=tag in _ASIDE_TAGS or said.get("role") in _ASIDE_ROLES,
-            suspect=tag == "form" or heads_site or (tag not in HEADINGS and not words.isdisjoint(_ASIDE_WORDS)),
-            declared_main=tag in ("article", "main") or said.get("role") in ("article", "main"),
-        )
+            self._end(self._current.tag)
 
     def _pop(self) -> str:
         tag, hides = self._open.pop()
@@ -158,6 +185,8 @@ class Outline(HTMLParser):
         return tag
 
     def _end_block(self) -> None:
+        if not self._text:
+            return
         if block := " ".join("".join(self._text).split()):
             self.blocks.append(block)
             self.linked.append(min(self._n_linked, len(block)))

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from itertools import accumulate, compress
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.llm.documents import scratch_for, unpacked, whole_row
-from zonetally.llm.page_outline import BOXES, HEADINGS, Outline, Subtree
+from zonetally.llm.page_outline import BOXES, HEADINGS, Outline, Subtree, outlines
 from zonetally.llm.url_filter import host_and_path
 from zonetally.operators.joins import hot_keys, salted_join
 from zonetally.runtime import Scratch, materialize
@@ -42,7 +43,7 @@ class Recurrence:
 def site_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
     """The recurring subtrees of a table with ``url`` and ``html``: ``host``, ``subtree``, ``n_pages``, ``site_wide``."""
     with scratch_for(pages) as scratch:
-        return materialize(_recurring(scratch.materialize(_outlines(pages)), rule, scratch))
+        return materialize(_recurring(scratch.materialize(_hashed(pages)), rule, scratch))
 
 
 def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
@@ -63,12 +64,12 @@ def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence()) -> Data
         return pa.array(map(_main_text, _parsed(html, host), site_wide), size=len(html))
 
     with scratch_for(pages) as scratch:
-        outlines = scratch.materialize(_outlines(pages))
-        templates = scratch.materialize(_recurring(outlines, rule, scratch).select("subtree", "site_wide"))
-        found = salted_join(outlines.selectExpr("page", "explode(subtrees) AS subtree"), templates, ["subtree"])
+        hashed = scratch.materialize(_hashed(pages))
+        templates = scratch.materialize(_recurring(hashed, rule, scratch).select("subtree", "site_wide"))
+        found = salted_join(hashed.selectExpr("page", "explode(subtrees) AS subtree"), templates, ["subtree"])
         once_each = found.groupBy("page", "subtree").agg(F.expr("bool_or(site_wide) AS site_wide"))
         recurring = F.expr("map_from_entries(collect_list(struct(subtree, site_wide))) AS recurring")
-        per_page, repeated = materialize(once_each.groupBy("page").agg(recurring)), hot_keys(outlines, ["page"])
+        per_page, repeated = materialize(once_each.groupBy("page").agg(recurring)), hot_keys(hashed, ["page"])
 
     joined = salted_join(pages.select(whole_row(), _host(), _page()), per_page, ["page"], "left", hot=repeated)
     texts = joined.select("row", extracted("row.html", "host", "recurring").alias("main"))
@@ -84,28 +85,27 @@ def _page() -> Column:
 
 
 def _parsed(html: pa.Array, host: pa.Array) -> Iterator[Outline]:
-    return (Outline(page.as_py(), site.as_py()) for page, site in zip(html, host))
+    return outlines((page.as_py() for page in html), host.to_pylist())
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
+def _hashed(pages: DataFrame) -> DataFrame:
     """Per ``page`` of a ``host``: its distinct ``subtrees``, and a hash of its ``content`` that copies share."""
 
-    @F.arrow_udf("content string, subtrees array<bigint>")
+    def hashes(page: Outline) -> tuple[int, list[int]]:
+        content = "\n".join(compress(page.blocks, _outside(page, _asides(page))))
+        return xxhash.xxh3_64_intdigest(content.encode()) >> 1, list({tree.digest for tree in page.subtrees})
+
+    @F.arrow_udf("content bigint, subtrees array<bigint>")
     def outlined(html: pa.Array, host: pa.Array) -> pa.Array:
-        rows = [
-            ("\n".join(compress(page.blocks, _outside(page, _asides(page)))), {tree.digest for tree in page.subtrees})
-            for page in _parsed(html, host)
-        ]
-        return pa.array(rows, pa.struct({"content": pa.string(), "subtrees": pa.list_(pa.int64())}))
+        fields = {"content": pa.int64(), "subtrees": pa.list_(pa.int64())}
+        return pa.array(list(map(hashes, _parsed(html, host))), pa.struct(fields))
 
     hosted = pages.select(_page(), _host(), "html").where("host != ''")
-    return hosted.withColumn("outline", outlined("html", "host")).selectExpr(
-        "page", "host", "xxhash64(outline.content) AS content", "outline.subtrees"
-    )
+    return hosted.withColumn("outline", outlined("html", "host")).select("page", "host", "outline.*")
 
 
-def _recurring(outlines: DataFrame, rule: Recurrence, scratch: Scratch) -> DataFrame:
-    different = scratch.materialize(outlines.groupBy("host", "content").agg(F.min_by("subtrees", "page").alias("all")))
+def _recurring(hashed: DataFrame, rule: Recurrence, scratch: Scratch) -> DataFrame:
+    different = scratch.materialize(hashed.groupBy("host", "content").agg(F.min_by("subtrees", "page").alias("all")))
     sizes = scratch.materialize(different.groupBy("host").agg(F.expr("count(*) AS host_pages")))
     counts = different.selectExpr("host", "explode(all) AS subtree").groupBy("host", "subtree").count()
     frequent = scratch.materialize(counts.where(F.col("count") >= rule.min_pages))
@@ -133,25 +133,28 @@ def _main_text(page: Outline, site_wide: Mapping[int, bool]) -> dict:
 def _asides(page: Outline) -> list[Subtree]:
     """The lists of links, and what is marked as no part of the article unless it turns out to be wrapped around it."""
     characters, linked = _Totals(map(len, page.blocks)), _Totals(page.linked)
-    plain = _outside(page, (tree for tree in page.subtrees if tree.aside))
+    plain = _outside(page, (tree for tree in page.subtrees if tree.marks.aside))
     prose, headlines = _prose(page, plain), _headlines(page, plain)
-    titled = [tree for tree in page.subtrees if tree.declared_main and (tree.tag == "main" or headlines.of(tree))][:1]
+    declared = (tree for tree in page.subtrees if tree.marks.declared_main)
+    titled = next((tree for tree in declared if tree.tag == "main" or headlines.of(tree)), None)
 
     def is_aside(tree: Subtree) -> bool:
-        if any(tree.start <= main.start and main.stop <= tree.stop for main in titled):
+        if tree.marks.aside or not (tree.marks.suspect or tree.n_links > 1):
+            return tree.marks.aside
+        if titled and tree.start <= titled.start and titled.stop <= tree.stop:
             return False
-        if 2 * prose.of(tree) > prose.of(page.root) and (headlines.of(tree) or not tree.suspect):
+        if 2 * prose.of(tree) > prose.of(page.root) and (headlines.of(tree) or not tree.marks.suspect):
             return False
         lists_links = tree.n_links > 1 and linked.of(tree) > _MENU_LINK_SHARE * characters.of(tree)
-        return tree.suspect or (lists_links and tree.tag != "p" and tree.tag not in HEADINGS)
+        return tree.marks.suspect or (lists_links and tree.tag != "p" and tree.tag not in HEADINGS)
 
-    return [tree for tree in page.subtrees if tree.aside or ((tree.suspect or tree.n_links > 1) and is_aside(tree))]
+    return list(filter(is_aside, page.subtrees))
 
 
 def _article(page: Outline, kept: list[bool]) -> slice:
     """The declared article, or else all from the headline to the end of the container with the most running text."""
     prose, headlines = _prose(page, kept), _headlines(page, kept)
-    declared = [tree for tree in page.subtrees if tree.declared_main and prose.of(tree)]
+    declared = [tree for tree in page.subtrees if tree.marks.declared_main and prose.of(tree)]
     if declared := [tree for tree in declared if headlines.of(tree) or 4 * prose.of(tree) > prose.of(page.root)]:
         best = max(declared, key=lambda tree: (tree.tag == "article", headlines.of(tree) > 0, prose.of(tree)))
         start, stop = best.start, best.stop
@@ -162,7 +165,7 @@ def _article(page: Outline, kept: list[bool]) -> slice:
                 holder = holder.parent
             credit[holder] += prose.of(slice(number, number + 1))
         best = max(credit, key=credit.get)
-        sections = [tree for tree in credit if _alike(tree, best) and (best.classes or tree is best)]
+        sections = [tree for tree in credit if _alike(tree, best) and (best.marks.classes or tree is best)]
         start, stop = min(tree.start for tree in sections), max(tree.stop for tree in sections)
     if not headlines.of(slice(start, stop)):
         start = next((at for at in reversed(range(start)) if headlines.of(slice(at, at + 1))), start)
@@ -188,7 +191,7 @@ def _headlines(page: Outline, kept: list[bool]) -> _Totals:
 
 
 def _alike(first: Subtree, second: Subtree) -> bool:
-    return (first.parent, first.tag, first.classes) == (second.parent, second.tag, second.classes)
+    return (first.parent, first.tag, first.marks) == (second.parent, second.tag, second.marks)
 
 
 def _outside(page: Outline, subtrees: Iterable[Subtree]) -> list[bool]:
