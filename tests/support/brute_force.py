@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 
@@ -60,6 +61,90 @@ def intersects(first: Polygon, second: Polygon) -> bool:
     )
 
 
+def squared_gap(first: Polygon, second: Polygon) -> Fraction:
+    """Between two polygons, exactly."""
+    if intersects(first, second):
+        return Fraction(0)
+    pairs = ((first, second), (second, first))
+    return min(squared_distance(one, *vertex) for one, other in pairs for ring in other for vertex in ring)
+
+
+def area(polygon: Polygon) -> float:
+    exact = ([tuple(map(Fraction, vertex)) for vertex in ring] for ring in polygon)
+    outer, *holes = (abs(sum(a[0] * b[1] - b[0] * a[1] for a, b in pairwise(ring))) / 2 for ring in exact)
+    return float(outer - sum(holes))
+
+
+class Covers:
+    """Named polygons to lay over some land."""
+
+    def __init__(self, covers: Iterable[tuple[object, Polygon]]) -> None:
+        self.covers = [(name, _upward(polygon)) for name, polygon in covers]
+        self.boxes = np.array([_box(sides) for _, sides in self.covers]).reshape(-1, 4)
+
+    def areas(self, land: Iterable[Polygon]) -> Counter[frozenset]:
+        """The union of some polygons by the names that cover it, measured between all vertices and crossings."""
+        own = [_upward(polygon) for polygon in land]
+        west, south, east, north = _box(np.concatenate(own))
+        meeting = (self.boxes[:, :2] <= (east, north)).all(axis=1) & (self.boxes[:, 2:] >= (west, south)).all(axis=1)
+        near = [self.covers[at] for at in np.flatnonzero(meeting)]
+        shapes = [s[(s[:, 1] <= north) & (s[:, 3] >= south)] for s in (*own, *(sides for _, sides in near))]
+        owner, sides = np.repeat(np.arange(len(shapes)), list(map(len, shapes))), np.concatenate(shapes)
+
+        x1, y1, x2, y2 = sides[(sides[:, ::2].max(axis=1) >= west) & (sides[:, ::2].min(axis=1) <= east)].T
+        dx, dy = x2 - x1, y2 - y1
+        with np.errstate(all="ignore"):
+            along = ((x1[:, None] - x1) * dy[:, None] - (y1[:, None] - y1) * dx[:, None]) / (
+                dx * dy[:, None] - dy * dx[:, None]
+            )
+            on_side = (along >= 0) & (along <= 1)
+            heights = np.concatenate([y1, y2, (y1 + along * dy)[on_side & on_side.T]])
+
+        found = Counter()
+        for low, high in pairwise(np.unique(heights.clip(south, north))):
+            y, inside = (low + high) / 2, set()
+            passing = (sides[:, 1] <= y) & (y < sides[:, 3])
+            x1, y1, x2, y2 = sides[passing].T
+            for (x, shape), (next_x, _) in pairwise(sorted(zip(x1 + (x2 - x1) * (y - y1) / (y2 - y1), owner[passing]))):
+                inside ^= {shape - len(own)}
+                if min(inside, default=0) < 0:
+                    found[frozenset(near[at][0] for at in inside if at >= 0)] += float((next_x - x) * (high - low))
+        return found
+
+
+def lot_labels(lot: Sequence[Polygon], covers: Covers, layers: Sequence[str]) -> tuple:
+    """The block, the label in each layer and the block's share, from covers named by layer or 'block', and label."""
+    parts, chosen = covers.areas(lot) if lot else Counter(), []
+    for layer in ("block", *layers):
+        claims = Counter()
+        for names, size in parts.items():
+            for label in {label for own, label in names if own == layer} or [None] * (layer != "block"):
+                claims[label] += size
+        tied = [label for label, size in claims.items() if size > 0.001 and size >= max(claims.values()) - 0.001]
+        label = min((label for label in tied if label is not None), default=None)
+        chosen.append((label, None if label is None else claims[label] / parts.total()))
+    return *(label for label, _ in chosen), chosen[0][1]
+
+
+def valid_multipolygon(text: str) -> list[Polygon]:
+    """The polygons of some well-known text. Fails unless rings are closed and simple, and meet in vertices at most."""
+    ring = r"\([-+.e0-9 ,]+\)"
+    polygon = rf"\({ring}(?:, {ring})*\)"
+    assert re.fullmatch(rf"MULTIPOLYGON \({polygon}(?:, {polygon})*\)", text)
+    polygons = [
+        [[tuple(map(float, pair.split())) for pair in listed[1:-1].split(",")] for listed in re.findall(ring, part)]
+        for part in re.findall(polygon, text)
+    ]
+    assert all(own[0] == own[-1] and len(set(own)) == len(own) - 1 > 2 for part in polygons for own in part)
+    assert all(len(set(one) & set(other)) < 2 for part in polygons for one, other in combinations(part, 2))
+    sides = np.concatenate([_upward(part) for part in polygons])
+    x1, y1, x2, y2 = sides.T[:, :, None]
+    tail_side, head_side = (np.sign((x2 - x1) * (y.T - y1) - (y2 - y1) * (x.T - x1)) for x, y in ((x1, y1), (x2, y2)))
+    straddles = tail_side * head_side < 0
+    assert not (straddles & straddles.T).any() and len(np.unique(sides, axis=0)) == len(sides)
+    return polygons
+
+
 def sampled_share(block: Sequence[Polygon], zone: Sequence[Polygon], n_lines: int = 300) -> float:
     """The share of a block's area in a zone, by counting the points of a fine lattice."""
     common = whole = 0.0
@@ -142,6 +227,14 @@ def _segments(polygon: Polygon) -> list[tuple[tuple[float, float], tuple[float,
     return [(a, b) for ring in polygon for a, b in pairwise(ring) if a != b]
 
 
+def _upward(polygon: Polygon) -> np.ndarray:
+    return np.array([sorted(side, key=lambda vertex: vertex[::-1]) for side in _segments(polygon)]).reshape(-1, 4)
+
+
+def _box(sides: np.ndarray) -> np.ndarray:
+    return np.concatenate([sides.reshape(-1, 2).min(axis=0), sides.reshape(-1, 2).max(axis=0)])
+
+
 def _lattice_inside(polygon: Polygon, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
     inside = np.zeros((len(ys), len(xs)), bool)
     for (x1, y1), (x2, y2) in _segments(polygon):

@@ -12,8 +12,8 @@ from tests.support.rows import assert_same_rows, table
 from zonetally import Atlas, Layer
 from zonetally.operators.grid import Grid
 from zonetally.operators.overlay import area_shares
-from zonetally.operators.polygons import block_centroids
-from zonetally.operators.tagging import blocks_touching
+from zonetally.operators.polygons import block_centroids, with_interior_points
+from zonetally.operators.tagging import blocks_touching, lot_points
 from zonetally.sources.tables import SCHEMAS
 
 RINGS = "rings array<array<struct<x: double, y: double>>>"
@@ -37,13 +37,25 @@ def assorted_polygons(seed, n_stars=12):
     return {f"p{number}": polygon for number, polygon in enumerate(polygons)}
 
 
+def quartered(spark, cell_size=32):
+    """A grid that is split unevenly, up to six times, over the square that the assorted polygons lie in."""
+    generator = random.Random(cell_size)
+    corners = [(generator.uniform(-4, 44), generator.uniform(-4, 44), generator.choice([0.4, 3])) for _ in range(30)]
+    specks = [("speck", rings(box(x, y, x + side, y + side))) for x, y, side in corners]
+    return Grid(cell_size).refined_for(shapes(spark, specks), capacity=0)
+
+
+def grid_of(spark, cell_size):
+    return quartered(spark) if cell_size == "quartered" else Grid(cell_size)
+
+
 def shapes(spark, polygons, name="label"):
     return table(spark, f"{name} string, {RINGS}", polygons.items() if isinstance(polygons, dict) else polygons)
 
 
-@pytest.mark.parametrize("cell_size", [0.5, 4, 64])
+@pytest.mark.parametrize("cell_size", [0.5, 4, 64, "quartered"])
 def test_points_are_held_as_by_brute_force_on_any_grid(spark, cell_size):
-    polygons, grid = assorted_polygons(1), Grid(cell_size)
+    polygons, grid = assorted_polygons(1), grid_of(spark, cell_size)
     twice = shapes(spark, [*polygons.items()] * 2)
     held = grid.locate(table(spark, SCHEMAS["parcel_points"], LATTICE), grid.patches(twice))
     outlines = {label: brute_force.as_polygon(polygon) for label, polygon in polygons.items()}
@@ -51,11 +63,11 @@ def test_points_are_held_as_by_brute_force_on_any_grid(spark, cell_size):
     assert_same_rows(held.select("parcel_id", "label"), expected)
 
 
-@pytest.mark.parametrize("cell_size", [0.5, 8])
+@pytest.mark.parametrize("cell_size", [0.5, 8, "quartered"])
 def test_a_buffer_reaches_exactly_its_distance(spark, cell_size):
     polygons = dict(list(assorted_polygons(2, n_stars=2).items())[:3])
     zones = table(spark, SCHEMAS["zone_shapes"], [(0, label, label, polygon) for label, polygon in polygons.items()])
-    atlas = Atlas.build(None, zones, {label: Layer(label, buffer=5) for label in polygons}, Grid(cell_size))
+    atlas = Atlas.build(None, zones, {label: Layer(label, buffer=5) for label in polygons}, grid_of(spark, cell_size))
 
     def near(label, x, y):
         outline = brute_force.as_polygon(polygons[label])
@@ -74,19 +86,19 @@ def test_neighbours_never_share_or_lose_a_point_even_where_arithmetic_rounds(spa
     assert_same_rows(held.select("parcel_id"), [point[:1] for point in on_border])
 
 
-@pytest.mark.parametrize("cell_size", [0.5, 4, 64])
+@pytest.mark.parametrize("cell_size", [0.5, 4, 64, "quartered"])
 def test_polygons_intersect_as_by_brute_force_on_any_grid(spark, cell_size):
     zones = assorted_polygons(3)
     blocks = {f"b{x}_{y}": rings(box(x, y, x + 2, y + 3)) for x in range(0, 42, 3) for y in range(0, 42, 4)}
     blocks["around_all"] = rings(box(-9, -9, 60, 60))
-    pairs = Grid(cell_size).intersecting(shapes(spark, blocks, "block"), shapes(spark, zones, "zone")).distinct()
+    pairs = grid_of(spark, cell_size).intersecting(shapes(spark, blocks, "block"), shapes(spark, zones, "zone"))
     expected = [
         (block, zone)
         for block in blocks
         for zone in zones
         if brute_force.intersects(brute_force.as_polygon(blocks[block]), brute_force.as_polygon(zones[zone]))
     ]
-    assert_same_rows(pairs, expected)
+    assert_same_rows(pairs.distinct(), expected)
 
 
 def test_touching_counts_as_intersecting_but_lying_in_a_hole_does_not(spark):
@@ -107,6 +119,51 @@ def test_the_fitted_grid_follows_the_units_of_the_coordinates(spark):
     assert large.cell_size / small.cell_size == 2**40
 
 
+def test_a_dense_core_beside_a_huge_polygon_crowds_no_cell(spark):
+    core = [(f"{x}_{y}", rings(box(x, y, x + 1, y + 1))) for x in range(-50, 50) for y in range(100)]
+    bank = [(1000 + step / 100, step % 2 / 100) for step in range(50_000)]
+    blocks = shapes(spark, [*core, ("desert", rings([*bank, (1e6, 0), (1e6, 1e6), (1000, 1e6)]))], "geoid10")
+    atlas = Atlas.build(blocks)
+
+    def fullest(patches):
+        cells = patches.selectExpr("cell", "1 AS n", "size(patch_edges) AS edges").groupBy("cell").sum("n", "edges")
+        return cells.selectExpr("max(`sum(n)`)", "max(`sum(edges)`)", "sum(`sum(n)`)").first()
+
+    most_patches, most_edges, n_patches = fullest(atlas.patches)
+    assert most_patches <= 2 * 64 and most_edges <= 2 * 64 * 16 and n_patches < 500_000
+    most_patches, most_edges, _ = fullest(Grid(atlas.grid.cell_size).patches(blocks))
+    assert most_patches >= 5_000 and most_edges >= 40_000
+
+    places = [(x / 2, y / 2) for x in range(-101, 101, 3) for y in range(-1, 201, 7)]
+    points = table(spark, SCHEMAS["parcel_points"], [(-1, 5e5, 5e5), *((n, *at) for n, at in enumerate(places))])
+    expected = [f"{math.floor(x)}_{math.floor(y)}" if -50 <= x < 50 and 0 <= y < 100 else None for x, y in places]
+    assert_same_rows(atlas.tag(points), [(-1, "desert"), *enumerate(expected)])
+
+
+def test_every_polygon_gets_a_point_strictly_inside(spark):
+    polygons = assorted_polygons(6, n_stars=60) | {
+        "horseshoe": rings([(0, 0), (9, 0), (9, 9), (8, 9), (8, 1), (1, 1), (1, 9), (0, 9)]),
+        "frame": rings(box(0, 0, 10, 10), box(0.001, 0.001, 9.999, 9.999)),
+        "needle": rings([(1e7, 1e7), (1e7 + 5e3, 1e7 + 5e3), (1e7 + 5e3, 1e7 + 5e3 + 1e-4)]),
+        "stairs": rings([(0, 0), (5, 0), (5, 5), (9, 5), (9, 10), (4, 10), (4, 5 + 1e-15), (0, 5 + 1e-15)]),
+    }
+    backwards = [(label, [ring[::-1] for ring in polygon]) for label, polygon in polygons.items()]
+    found = with_interior_points(shapes(spark, [*polygons.items(), *backwards, ("none", None)])).collect()
+    assert len(found) == 2 * len({(row.label, row.x, row.y) for row in found}) == 2 * len(polygons)
+    for row in found:
+        polygon = brute_force.as_polygon(polygons[row.label])
+        assert brute_force.holds(polygon, row.x, row.y) and brute_force.squared_distance(polygon, row.x, row.y) > 0
+        assert row.area == pytest.approx(brute_force.area(polygon))
+
+
+def test_lots_are_tagged_by_a_point_in_their_largest_polygon(spark):
+    around_the_yard = rings(box(0, 0, 30, 30), box(5, 5, 25, 25))
+    blocks = shapes(spark, {"street": rings(box(-9, -9, 40, 40), box(5, 5, 25, 25)), "yard": rings(box(5, 5, 25, 25))})
+    lots = [(1, around_the_yard), (1, rings(box(9, 9, 11, 11))), (2, rings(box(9, 9, 11, 11))), (3, None)]
+    points = lot_points(table(spark, f"parcel_id bigint, {RINGS}", lots))
+    assert_same_rows(Atlas.build(blocks.toDF("geoid10", "rings")).tag(points), [(1, "street"), (2, "yard"), (3, None)])
+
+
 def test_centroids_weigh_holes_and_parts_and_ignore_how_rings_are_written(spark):
     far = 5e8
     blocks = [

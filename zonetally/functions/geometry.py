@@ -9,10 +9,25 @@ stands before its field names: ``"a_"`` for columns such as ``a_edges``, ``"z."`
 
 from __future__ import annotations
 
+# The west, south, east and north side.
+Box = tuple[str, str, str, str]
+
 
 def ring_segments(ring: str) -> str:
     """Every vertex of a ring paired with the next, as an array of two-field structs."""
-    return f"arrays_zip({ring}, concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1)))"
+    return f"arrays_zip({ring}, {_rotated(ring)})"
+
+
+def along_ring(ring: str, value: str) -> str:
+    """An array with ``value``, written in terms of ``tail`` and ``head``, for every segment of a ring."""
+    return f"zip_with({ring}, {_rotated(ring)}, (tail, head) -> {value})"
+
+
+def upward_edge(tail: str, head: str) -> str:
+    """The edge between two vertices. It reads the same whichever way its ring runs."""
+    upward = f"({tail}.y < {head}.y OR ({tail}.y = {head}.y AND {tail}.x < {head}.x))"
+    return f"""struct(if({upward}, {tail}.x, {head}.x) AS x1, if({upward}, {tail}.y, {head}.y) AS y1,
+        if({upward}, {head}.x, {tail}.x) AS x2, if({upward}, {head}.y, {tail}.y) AS y2)"""
 
 
 def x_on_edge(edge: str, y: str) -> str:
@@ -32,20 +47,64 @@ def holds(patch: str, x: str, y: str) -> str:
     return f"aggregate({patch}edges, {patch}odd, (inside, e) -> inside != {flips})"
 
 
+def holds_start(patch: str, other: str) -> str:
+    """Whether the first vertex of ``other``'s polygon lies in the cell that both share, and ``patch`` holds it."""
+    x, y = f"{other}x0", f"{other}y0"
+    in_cell = (
+        f"{other}{side} <= {at} AND {at} < {other}{side} + {other}cell_size"
+        for side, at in (("cell_left", x), ("cell_bottom", y))
+    )
+    return f"({' AND '.join(in_cell)} AND {holds(patch, x, y)})"
+
+
+def passes_square(edge: str, x: str, y: str, radius: str) -> str:
+    """Whether an edge meets the upright square that extends ``radius`` from a centre."""
+    return f"""({edge}.y1 <= {y} + {radius} AND {y} - {radius} <= {edge}.y2
+        AND least({edge}.x1, {edge}.x2) <= {x} + {radius} AND {x} - {radius} <= greatest({edge}.x1, {edge}.x2)
+        AND abs({_side(edge, x, y)}) <= {radius} * (abs({edge}.x2 - {edge}.x1) + {edge}.y2 - {edge}.y1))"""
+
+
 def near_outline(patch: str, x: str, y: str, distance: str) -> str:
     """Whether a point is at most ``distance`` from an edge of the patch. Takes no root, so it is exact."""
     limit = _square(distance)
-    length = f"({_square('e.x2 - e.x1')} + {_square('e.y2 - e.y1')})"
-    along = f"(({x} - e.x1) * (e.x2 - e.x1) + ({y} - e.y1) * (e.y2 - e.y1))"
-    to_low_end, to_high_end = (
-        f"{_square(f'{x} - e.x{end}')} + {_square(f'{y} - e.y{end}')}" for end in (1, 2)
-    )
+    length, along, to_low_end, to_high_end = _projection("e", x, y)
     return f"""exists({patch}edges, e -> CASE
         WHEN {along} <= 0 THEN {to_low_end} <= {limit}
         WHEN {along} >= {length} THEN {to_high_end} <= {limit}
         ELSE {_square(_side("e", x, y))} <= {limit} * {length} END)"""
 
 
+def squared_distance(edge: str, x: str, y: str) -> str:
+    """From a point to the nearest point of an edge."""
+    length, along, to_low_end, to_high_end = _projection(edge, x, y)
+    return f"""CASE WHEN {along} <= 0 THEN {to_low_end} WHEN {along} >= {length} THEN {to_high_end}
+        ELSE {_square(_side(edge, x, y))} / {length} END"""
+
+
+def squared_box_gap(first: Box, second: Box) -> str:
+    """Between two boxes, and so a lower bound for whatever lies in them."""
+    gaps = (f"greatest({first[low]} - {second[low + 2]}, {second[low]} - {first[low + 2]}, 0D)" for low in (0, 1))
+    return f"({' + '.join(map(_square, gaps))})"
+
+
+def squared_outline_gap(first: str, second: str, distance: str) -> str:
+    """Between the edges of two patches that do not meet. Beyond ``distance`` it may be overstated.
+
+    Edges that do not cross are nearest at an end of one. Most pairs are ruled out by their boxes.
+    """
+    ends = (squared_distance(edge, f"{other}.x{end}", f"{other}.y{end}") for edge, other in ("ef", "fe") for end in "12")
+    to_beat = f"least(best, {_square(distance)})"
+    to_edge = f"""aggregate({first}edges, best, (best, e) ->
+        if({squared_box_gap(_edge_box("e"), _edge_box("f"))} > {to_beat}, best, least(best, {", ".join(ends)})))"""
+    return f"""aggregate({second}edges, double('inf'), (best, f) ->
+        if({squared_box_gap(box_of(first), _edge_box("f"))} > {to_beat}, best, {to_edge}))"""
+
+
+def box_of(prefix: str) -> Box:
+    """The box in the fields ``xmin``, ``ymin``, ``xmax`` and ``ymax``."""
+    return f"{prefix}xmin", f"{prefix}ymin", f"{prefix}xmax", f"{prefix}ymax"
+
+
 def in_box(patch: str, x: str, y: str) -> str:
     """Whether a point lies in the polygon's bounding box."""
     return f"({patch}xmin <= {x} AND {x} <= {patch}xmax AND {patch}ymin <= {y} AND {y} <= {patch}ymax)"
@@ -69,6 +128,29 @@ def outlines_meet(first: str, second: str) -> str:
     return f"exists({second}edges, f -> exists({first}edges, e -> {meet}))"
 
 
+def polygons_meet(first: str, second: str) -> str:
+    """Whether two patches show that their polygons have a point in common, borders included.
+
+    Either the outlines meet, or one polygon holds the other's first vertex.
+    """
+    return f"({holds_start(second, first)} OR {holds_start(first, second)} OR {outlines_meet(first, second)})"
+
+
+def _rotated(ring: str) -> str:
+    return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
+
+
+def _edge_box(edge: str) -> Box:
+    return f"least({edge}.x1, {edge}.x2)", f"{edge}.y1", f"greatest({edge}.x1, {edge}.x2)", f"{edge}.y2"
+
+
+def _projection(edge: str, x: str, y: str) -> tuple[str, str, str, str]:
+    """An edge's squared length, how far along it a point lies on that scale, and its squared distance to each end."""
+    length = f"({_square(f'{edge}.x2 - {edge}.x1')} + {_square(f'{edge}.y2 - {edge}.y1')})"
+    along = f"(({x} - {edge}.x1) * ({edge}.x2 - {edge}.x1) + ({y} - {edge}.y1) * ({edge}.y2 - {edge}.y1))"
+    return length, along, *(f"{_square(f'{x} - {edge}.x{end}')} + {_square(f'{y} - {edge}.y{end}')}" for end in "12")
+
+
 def _side(edge: str, x: str, y: str) -> str:
     """Positive left of the upward edge's line, negative right of it, 0 on it."""
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({x} - {edge}.x1) * ({edge}.y2 - {edge}.y1))"

@@ -1,28 +1,47 @@
-"""Spatial joins as equi-joins on the cells of a square grid.
+"""Spatial joins as equi-joins on the cells of a grid of quadtrees.
 
 This follows Patel and DeWitt, "Partition Based Spatial-Merge Join" (SIGMOD 1996), but a polygon is
 not copied to the cells of its bounding box. It is cut into *patches*: a cell on its outline gets the
 few edges that pass through it, a cell inside gets none, and a cell outside gets no row at all. A
 county of a million vertices or a long diagonal corridor thus costs a point no more than a small block.
+
+The grid is coarse enough for the largest polygons. Where small ones or short edges crowd a cell, it is quartered
+again and again, as in Samet's bucket quadtrees. A point still lies in exactly one cell.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions.geometry import boxes_meet, holds, in_box, near_outline, outlines_meet, x_on_edge
+from zonetally.functions.geometry import (
+    boxes_meet,
+    holds,
+    in_box,
+    near_outline,
+    passes_square,
+    polygons_meet,
+    squared_outline_gap,
+    x_on_edge,
+)
 from zonetally.operators.joins import hot_keys, salted_join
 from zonetally.operators.polygons import first_vertices, owner_columns, polygon_edges, with_boxes
 from zonetally.runtime import run_together
 
-# A tile is a square of this many cells to a side. Its number is that of its first cell.
+# A cell is quartered if more than this many small rings, or short runs of a longer ring's edges, start in it.
+CELL_CAPACITY = 64
+_EDGES_PER_RUN = 16
+_MAX_DEPTH = 20
+_MAX_SPLITS = 20_000
+
+# A tile is a square of this many unquartered cells to a side.
 _TILE_CELLS = 4
-TILE = f"(cell & {~((_TILE_CELLS - 1) << 32 | (_TILE_CELLS - 1))}L)"
 _MAX_LISTED_TILES = 2_000
 
 # A polygon that is taller than this many cells is cut up by several tasks.
@@ -31,13 +50,18 @@ _BAND_ROWS = 64
 # To be taken for copies, two polygons must have the same 64-bit hash and start in the same cell.
 _BAND = ("polygon", "band", "first_col")
 _POLYGON_FACTS = ("xmin", "ymin", "xmax", "ymax", "reach", "x0", "y0")
+_CELL_FACTS = ("cell_left", "cell_bottom", "cell_size", "edges", "odd")
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Square cells of ``cell_size`` coordinate units. The size affects speed only, never a result."""
+    """Square cells of ``cell_size`` coordinate units, and for each depth the ``splits``: the cells that are quartered.
+
+    Both affect speed only, never a result.
+    """
 
     cell_size: float
+    splits: tuple[tuple[int, ...], ...] = ()
 
     def __post_init__(self) -> None:
         # Dividing by a power of two is exact, so no coordinate can slip into the wrong cell.
@@ -45,29 +69,41 @@ class Grid:
             raise ValueError(f"the cell size must be a power of two, not {self.cell_size}")
 
     @classmethod
-    def fitted_to(cls, shapes: DataFrame) -> Grid:
-        """A grid on which ``shapes`` have at most a few patches per vertex, whatever their units.
+    def fitted_to(cls, shapes: DataFrame, *also_cut: DataFrame) -> Grid:
+        """A grid on which ``shapes`` have at most a few patches per vertex, whatever their units, and crowd no cell.
 
         Cells about two edges long keep point tests short, while cells sized by area keep interiors few.
         The choice is the mean of the two, but not so fine that either kind of patch gets out of hand.
+        Tables that are ``also_cut`` on the grid may make it coarser, and may crowd its cells as points do.
+        """
+        sizes = reduce(DataFrame.union, map(_fitting_size, (shapes, *also_cut))).collect()
+        return cls(2.0 ** round(math.log2(max(size or 0 for (size,) in sizes) or 1))).refined_for(shapes)
+
+    def refined_for(self, shapes: DataFrame, capacity: int = CELL_CAPACITY) -> Grid:
+        """The grid with every cell quartered in which more than ``capacity`` runs of edges start.
+
+        A run counts only in cells of twice its size or more, since smaller ones would not part stacked polygons.
+        The splits travel inside the queries. Of more than ``_MAX_SPLITS``, the least crowded are left out.
         """
-        sized = with_boxes(shapes).selectExpr(
-            "xmax - xmin AS width",
-            "ymax - ymin AS height",
-            "size(flatten(rings)) AS vertices",
-            "reach" if "reach" in shapes.columns else "0 AS reach",
+        rings = shapes.selectExpr("explode(rings) AS ring").where("size(ring) > 2")
+        runs = rings.selectExpr("ring", f"explode(sequence(0, size(ring) - 3, {_EDGES_PER_RUN})) AS at").selectExpr(
+            "ring[at].x AS x", "ring[at].y AS y", f"ring[least(at + {_EDGES_PER_RUN}, (at + size(ring)) >> 1)] AS far"
         )
-        by_length, by_area = sized.selectExpr(
-            "coalesce(sum(4 * (width + height) + vertices * reach) / sum(vertices), 0)",
-            "coalesce(2 * sqrt(sum(width * height + vertices * reach * reach) / sum(vertices)), 0)",
-        ).first()
-        size = max(math.sqrt(by_length * by_area), by_length, by_area / 8) or 1
-        return cls(2.0 ** round(math.log2(size)))
+        halvings = f"floor(log2(try_divide({self._size}, greatest(abs(far.x - x), abs(far.y - y)))))"
+        small = runs.selectExpr("x", "y", f"int(least({halvings}, {_MAX_DEPTH})) AS n_depths").where("n_depths > 0")
+        size = f"({self._size} / shiftleft(1, depth))"
+        cell = f"if(depth = 0, {self._root_at('x', 'y')}, {_quarter_key('x', 'y', size)}) AS cell"
+        counts = small.selectExpr("*", "explode(sequence(0, n_depths - 1)) AS depth").groupBy("depth", F.expr(cell))
+        crowded = counts.count().where(f"count > {capacity:d}").orderBy(F.desc("count"), "depth", "cell")
+        splits = [[] for _ in range(_MAX_DEPTH)]
+        for depth, cell, _ in crowded.take(_MAX_SPLITS):
+            splits[depth].append(cell)
+        return Grid(self.cell_size, tuple(tuple(cells) for cells in splits if cells))
 
     def patches(self, shapes: DataFrame, prefix: str = "patch_") -> DataFrame:
         """One row per distinct polygon and cell that it reaches. The patch's columns start with ``prefix``.
 
-        They are the cell's corner, its ``edges`` and ``odd`` (see ``functions.geometry.holds``), and
+        They are the cell's corner and size, its ``edges`` and ``odd`` (see ``functions.geometry.holds``), and
         the polygon's hash, bounding box, reach and first vertex (``x0``, ``y0``).
 
         An optional ``reach`` column widens a polygon to everything within that distance of it.
@@ -88,20 +124,32 @@ class Grid:
         filled = walked.selectExpr(
             "*", "explode(sequence(col, if(crossed % 2 = 1, next_col - 1, col))) AS cell_x"
         )
-        return filled.selectExpr(
+        whole = filled.selectExpr(
             *owners,
+            "polygon",
+            *_POLYGON_FACTS,
             f"{_cell_key('cell_x', 'cell_y')} AS cell",
-            f"cell_x * {self._size} AS {prefix}cell_left",
-            f"cell_y * {self._size} AS {prefix}cell_bottom",
-            f"if(cell_x = col, edges, array()) AS {prefix}edges",
-            f"cell_x > col OR (crossed - crossings) % 2 = 1 AS {prefix}odd",
-            *(f"{fact} AS {prefix}{fact}" for fact in ("polygon", *_POLYGON_FACTS)),
+            f"cell_x * {self._size} AS cell_left",
+            f"cell_y * {self._size} AS cell_bottom",
+            f"{self._size} AS cell_size",
+            "if(cell_x = col, edges, array()) AS edges",
+            "cell_x > col OR (crossed - crossings) % 2 = 1 AS odd",
         )
+        facts = (f"{fact} AS {prefix}{fact}" for fact in (*_CELL_FACTS, "polygon", *_POLYGON_FACTS))
+        return self._quartered(whole).selectExpr(*owners, "cell", *facts)
 
     def with_cells(self, points: DataFrame) -> DataFrame:
         """Points (``x``, ``y``) with the ``cell`` that each lies in."""
         return points.selectExpr("*", f"{self._cell_at('x', 'y')} AS cell")
 
+    def tile_at(self, x: str, y: str) -> str:
+        """SQL for the number of the tile that holds a point, and with it all of the point's cell."""
+        return Grid(self.cell_size * _TILE_CELLS)._root_at(x, y)
+
+    def crowded_cells(self, points: DataFrame) -> dict[int, float]:
+        """The ``hot_keys`` among the cells of some points."""
+        return hot_keys(self.with_cells(points), ["cell"])
+
     def locate(
         self, points: DataFrame, patches: DataFrame, how: str = "inner", *, crowds_like: DataFrame | None = None
     ) -> DataFrame:
@@ -113,7 +161,7 @@ class Grid:
         placed = self.with_cells(points)
         reached = f"patch_reach > 0 AND {near_outline('patch_', 'x', 'y', 'patch_reach')}"
         covered = f"{in_box('patch_', 'x', 'y')} AND ({holds('patch_', 'x', 'y')} OR {reached})"
-        crowded = self._crowded_cells(points if crowds_like is None else crowds_like)
+        crowded = self.crowded_cells(points if crowds_like is None else crowds_like)
         joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=covered, hot=crowded)
         return joined.drop("cell", *(column for column in patches.columns if column.startswith("patch_")))
 
@@ -124,25 +172,28 @@ class Grid:
         and the cells that they crowd are salted.
         """
         near, crowded = run_together(
-            first.sparkSession, [
-                partial(self._near, first, second), partial(self._crowded_cells, first_vertices(first))
-            ]
+            first.sparkSession, [partial(self._near, first, second), partial(self.crowded_cells, first_vertices(first))]
         )
         patches = self.patches(near, "a_"), _shuffled(self.patches(second, "b_"))
         return salted_join(*patches, ["cell"], where=f"{boxes_meet('a_', 'b_')} AND ({where})", hot=crowded)
 
     def intersecting(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        """The owners of polygons that have a point in common, borders included; pairs may repeat.
+        """The owners of polygons that have a point in common, borders included; pairs may repeat."""
+        pairs = self.nearby_patches(first, second, polygons_meet("a_", "b_"))
+        return pairs.select(*owner_columns(first), *owner_columns(second))
 
-        Either their outlines meet, or one polygon holds the other's first vertex.
-        """
-        meet = f"{self.holds_start('b_', 'a_')} OR {self.holds_start('a_', 'b_')} OR {outlines_meet('a_', 'b_')}"
-        return self.nearby_patches(first, second, meet).select(*owner_columns(first), *owner_columns(second))
+    def within_reach(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        """The distinct owners of polygons no farther apart than the ``reach`` of ``second``, and their ``distance``.
 
-    def holds_start(self, patch: str, other: str) -> str:
-        """Whether the first vertex of ``other``'s polygon lies in the current cell and ``patch`` holds it."""
-        x, y = f"{other}x0", f"{other}y0"
-        return f"({self._cell_at(x, y)} = cell AND {holds(patch, x, y)})"
+        It is 0 if they have a point in common. Otherwise the shortest line starts on an edge of ``first``, and
+        the cell in which it starts lists every edge of ``second`` within reach. No buffer outline is ever drawn.
+        """
+        gap = squared_outline_gap("a_", "b_", "b_reach")
+        squared = f"CASE WHEN {polygons_meet('a_', 'b_')} THEN 0D WHEN size(a_edges) > 0 THEN {gap} END AS squared"
+        owners = [*owner_columns(first), *owner_columns(second)]
+        measured = self.nearby_patches(first, second).selectExpr(*owners, "b_reach", squared)
+        nearest = F.expr("sqrt(min(if(squared <= b_reach * b_reach, squared, NULL))) AS distance")
+        return measured.groupBy(*owners).agg(nearest).where("distance IS NOT NULL")
 
     @property
     def _size(self) -> str:
@@ -151,11 +202,38 @@ class Grid:
     def _index(self, coordinate: str) -> str:
         return f"floor(({coordinate}) / {self._size})"
 
-    def _cell_at(self, x: str, y: str) -> str:
+    def _root_at(self, x: str, y: str) -> str:
         return _cell_key(self._index(x), self._index(y))
 
-    def _crowded_cells(self, points: DataFrame) -> dict[int, float]:
-        return hot_keys(self.with_cells(points), ["cell"])
+    def _cell_at(self, x: str, y: str) -> str:
+        sizes = (f"({self._size} / {2 << depth})" for depth in range(len(self.splits)))
+        cells = [self._root_at(x, y), *(_quarter_key(x, y, size) for size in sizes)]
+        leaves = (f"WHEN NOT {_is_among(cell, split)} THEN {cell}" for cell, split in zip(cells, self.splits))
+        return f"CASE {' '.join(leaves)} ELSE {cells[-1]} END" if self.splits else cells[0]
+
+    def _quartered(self, patches: DataFrame) -> DataFrame:
+        """Patches handed down to the leaves of their cell's tree, without a shuffle.
+
+        A quarter keeps the edges that come near it. It is odd if the others put its centre inside.
+        """
+        if not self.splits:
+            return patches
+        half = "(p.cell_size / 2)"
+        left, bottom = f"(p.cell_left + n % 2 * {half})", f"(p.cell_bottom + n DIV 2 * {half})"
+        near = passes_square("e", f"({left} + {half} / 2)", f"({bottom} + {half} / 2)", f"(reach + {half} * 0.50001D)")
+        quarters = f"""transform(array(0, 1, 2, 3), n -> struct(
+            {left} AS cell_left, {bottom} AS cell_bottom, filter(p.edges, e -> {near}) AS edges, false AS odd))"""
+        centre = f"(q.cell_left + {half} / 2)", f"(q.cell_bottom + {half} / 2)"
+        settled = f"""transform({quarters}, q -> struct({_quarter_key(*centre, half)} AS cell,
+            q.cell_left AS cell_left, q.cell_bottom AS cell_bottom, {half} AS cell_size, q.edges AS edges,
+            {holds("p.", *centre)} != {holds("q.", *centre)} AS odd))"""
+        reached = f"filter({settled}, q -> q.odd OR size(q.edges) > 0)"
+        deeper = f"flatten(transform(found, p -> if({_is_among('p.cell', chain(*self.splits))}, {reached}, array(p))))"
+        fields = ", ".join(("cell", *_CELL_FACTS))
+        itself = f"array(struct({fields}))"
+        leaves = f"aggregate(sequence(1, {len(self.splits)}), {itself}, (found, depth) -> {deeper})"
+        is_split = _is_among("cell", self.splits[0])
+        return patches.selectExpr(f"* EXCEPT ({fields})", f"inline(if({is_split}, {leaves}, {itself}))")
 
     def _near(self, shapes: DataFrame, others: DataFrame) -> DataFrame:
         """The shapes that are larger than a tile, or start in or just before a tile that another's box meets.
@@ -214,6 +292,19 @@ class Grid:
         )
 
 
+def _fitting_size(shapes: DataFrame) -> DataFrame:
+    sized = with_boxes(shapes).selectExpr(
+        "xmax - xmin AS width",
+        "ymax - ymin AS height",
+        "size(flatten(rings)) AS vertices",
+        "reach" if "reach" in shapes.columns else "0 AS reach",
+    )
+    return sized.selectExpr(
+        "sum(4 * (width + height) + vertices * reach) / sum(vertices) AS by_length",
+        "2 * sqrt(sum(width * height + vertices * reach * reach) / sum(vertices)) AS by_area",
+    ).selectExpr("greatest(sqrt(by_length * by_area), by_length, by_area / 8)")
+
+
 def _widened(shapes: DataFrame) -> DataFrame:
     """``with_boxes``, each box grown by its polygon's ``reach``."""
     boxed = with_boxes(shapes)
@@ -228,6 +319,15 @@ def _cell_key(col: str, row: str) -> str:
     return f"(shiftleft({col}, 32) | ({row} & {2**32 - 1}))"
 
 
+def _quarter_key(x: str, y: str, size: str) -> str:
+    """The number of the cell of some depth below the grid's own that holds a point."""
+    return f"xxhash64({size}, floor({x} / {size}), floor({y} / {size}))"
+
+
+def _is_among(cell: str, cells: Iterable[int]) -> str:
+    return f"({cell} IN ({', '.join(f'{listed}L' for listed in cells)}))"
+
+
 def _shuffled(patches: DataFrame) -> DataFrame:
     """Rule out a broadcast: Spark would size the patches by the far smaller file they were cut from."""
     return patches.hint("merge")

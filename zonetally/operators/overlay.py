@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions.geometry import holds, x_on_edge
+from zonetally.functions.geometry import holds, holds_start, x_on_edge
 from zonetally.functions.text import let
 from zonetally.operators.grid import Grid
 from zonetally.operators.polygons import polygon_moments
@@ -37,7 +37,7 @@ def area_shares(block_shapes: DataFrame, zones: DataFrame, tolerance: float = 0.
     marked = windows.selectExpr(
         "*", f"bool_or(size(zone_edges) > 0) OVER (PARTITION BY {', '.join(pair)}) AS on_border"
     )
-    whole = f"if(exists(zone_patches, z -> {grid.holds_start('z.', 'a_')}), area, 0)"
+    whole = f"if(exists(zone_patches, z -> {holds_start('z.', 'a_')}), area, 0)"
     common = (
         _with_slabs(marked, tolerance)
         .groupBy("geoid10", "zone_label")
@@ -59,9 +59,9 @@ def _windows(grid: Grid, blocks: DataFrame, zones: DataFrame) -> DataFrame:
     framed = grouped.selectExpr(
         "*",
         "greatest(a_xmin, a_cell_left) AS west",
-        f"least(a_xmax, a_cell_left + {grid.cell_size!r}D) AS east",
+        "least(a_xmax, a_cell_left + a_cell_size) AS east",
         "greatest(a_ymin, a_cell_bottom) AS south",
-        f"least(a_ymax, a_cell_bottom + {grid.cell_size!r}D) AS north",
+        "least(a_ymax, a_cell_bottom + a_cell_size) AS north",
     )
     in_window = "e -> e.y1 <= north AND south <= e.y2 AND least(e.x1, e.x2) <= east AND west <= greatest(e.x1, e.x2)"
     return framed.selectExpr(

@@ -1,4 +1,4 @@
-"""Polygon tables taken apart: distinct polygons, their edges, areas and centroids.
+"""Polygon tables taken apart: distinct polygons, their edges, areas, centroids and inner points.
 
 A *shapes* table has one row per polygon: ``rings`` (the outer ring, then any holes) and whatever
 other columns say what the polygon belongs to.
@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions.geometry import ring_segments
+from zonetally.functions.geometry import along_ring, ring_segments, upward_edge, x_on_edge
+from zonetally.functions.text import let
+
+_SCAN_LINES = 5
 
 
 def owner_columns(shapes: DataFrame) -> list[str]:
@@ -44,13 +47,8 @@ def directed_segments(shapes: DataFrame) -> DataFrame:
 def polygon_edges(shapes: DataFrame) -> DataFrame:
     """A row per ``edge`` in place of ``rings``. An edge reads the same whichever way its ring runs."""
     others = [column for column in shapes.columns if column != "rings"]
-    upward = "(tail.y < head.y OR (tail.y = head.y AND tail.x < head.x))"
-    ends = (
-        f"if({upward}, tail.x, head.x) AS x1, if({upward}, tail.y, head.y) AS y1,"
-        f"if({upward}, head.x, tail.x) AS x2, if({upward}, head.y, tail.y) AS y2"
-    )
     segments = directed_segments(shapes).where("tail.x != head.x OR tail.y != head.y")
-    return segments.selectExpr(*others, f"struct({ends}) AS edge")
+    return segments.selectExpr(*others, f"{upward_edge('tail', 'head')} AS edge")
 
 
 def polygon_moments(shapes: DataFrame) -> DataFrame:
@@ -74,6 +72,35 @@ def polygon_moments(shapes: DataFrame) -> DataFrame:
     )
 
 
+def with_interior_points(shapes: DataFrame) -> DataFrame:
+    """``with_boxes``, each polygon's ``area`` and a point ``x``, ``y`` strictly inside it. No shuffle.
+
+    Unlike a centroid, the point never falls into a bay or a hole. The box is divided into a few horizontal bands,
+    and each is scanned along the line that keeps farthest from the heights of all vertices. The point is the middle
+    of the longest stretch inside the polygon, where stretches near the top or bottom count less. It depends on
+    nothing but the rings.
+    """
+    band_borders = f"transform(sequence(1, {_SCAN_LINES - 1}), n -> ymin + (ymax - ymin) * n / {_SCAN_LINES})"
+    slabs = let(
+        "heights",
+        f"sort_array(concat(flatten(rings).y, {band_borders}))",
+        "zip_with(heights, slice(heights, 2, size(heights)), (low, high) -> struct(high - low, (low + high) / 2 AS y))",
+    )
+    in_band = f"floor(try_divide(slab.y - ymin, ymax - ymin) * {_SCAN_LINES}) = band"
+    lines = f"transform(sequence(0, {_SCAN_LINES - 1}), band -> array_max(filter(slabs, slab -> {in_band})).y)"
+
+    edges = f"flatten(transform(rings, ring -> {along_ring('ring', upward_edge('tail', 'head'))}))"
+    passed = f"transform(filter(edges, e -> e.y1 <= line AND line < e.y2), e -> {x_on_edge('e', 'line')})"
+    stretch = "struct((x - xs[at - 1]) * least(line - ymin, ymax - line), (x + xs[at - 1]) / 2 AS x, line AS y)"
+    on_line = let("xs", f"sort_array({passed})", f"array_max(transform(xs, (x, at) -> if(at % 2 = 1, {stretch}, NULL)))")
+    best = let("edges", edges, f"array_max(transform({let('slabs', slabs, lines)}, line -> {on_line}))")
+
+    strips = along_ring("ring", "(tail.x - xmin + (head.x - xmin)) * (head.y - tail.y) / 2")
+    signed = f"transform(rings, (ring, at) -> if(at = 0, 1, -1) * abs({_total(strips)}))"
+    placed = with_boxes(shapes).selectExpr("*", f"{_total(signed)} AS area", f"{best} AS point")
+    return placed.selectExpr("* EXCEPT (point)", "point.x", "point.y")
+
+
 def block_centroids(block_shapes: DataFrame) -> DataFrame:
     """Each block's ``area`` and centre of mass ``x``, ``y``. A repeated polygon counts once."""
     return (
@@ -85,3 +112,7 @@ def block_centroids(block_shapes: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(moment_y), 6 * sum(area)) AS y"),
         )
     )
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -11,9 +12,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonetally.geography import InputError
 from zonetally.operators.grid import Grid
 from zonetally.operators.joins import salted_join
-from zonetally.operators.polygons import block_centroids, first_vertices
+from zonetally.operators.polygons import block_centroids, first_vertices, with_interior_points
 from zonetally.operators.weights import with_units
 
 _USABLE_ZONE = "rings IS NOT NULL AND zone_label IS NOT NULL"
@@ -26,6 +28,10 @@ class Layer:
     name: str
     buffer: float = 0.0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.buffer < math.inf:
+            raise InputError(f"the buffer of {self.name} must be a distance, not {self.buffer}")
+
 
 @dataclass(frozen=True)
 class Atlas:
@@ -44,16 +50,9 @@ class Atlas:
         grid: Grid | None = None,
     ) -> Atlas:
         """Blocks give the column ``geoid10``; ``layers`` maps further column names to zone layers."""
-        parts, columns = [], []
-        if block_shapes is not None:
-            parts.append(block_shapes.selectExpr("'geoid10' AS target", "geoid10 AS label", "rings", "0D AS reach"))
-            columns.append("geoid10")
-        if layers:
-            parts.append(_layer_shapes(zone_shapes, layers))
-            columns.extend(layers)
-        shapes = reduce(DataFrame.union, parts)
+        shapes = labelled_shapes(block_shapes, zone_shapes, layers)
         grid = grid or Grid.fitted_to(shapes)
-        return cls(grid, grid.patches(shapes), tuple(columns))
+        return cls(grid, grid.patches(shapes), (*(() if block_shapes is None else ["geoid10"]), *(layers or ())))
 
     def tag(
         self, points: DataFrame, keep: Sequence[str] = ("parcel_id",), *, crowds_like: DataFrame | None = None
@@ -83,6 +82,23 @@ class Atlas:
         return self.tag(sites(points, block_shapes), ("parcel_id", "centroid_of", "x", "y"), crowds_like=crowds)
 
 
+def labelled_shapes(
+    block_shapes: DataFrame | None, zone_shapes: DataFrame | None, layers: Mapping[str, Layer] | None
+) -> DataFrame:
+    """Blocks and zone layers as one shapes table, each polygon with its ``label`` for a ``target`` column."""
+    parts = [_layer_shapes(zone_shapes, layers)] if layers else []
+    if block_shapes is not None:
+        parts.insert(0, block_shapes.selectExpr("'geoid10' AS target", "geoid10 AS label", "rings", "0D AS reach"))
+    return reduce(DataFrame.union, parts)
+
+
+def lot_points(lots: DataFrame) -> DataFrame:
+    """Parcel points for polygons with a ``parcel_id``: one inside each parcel's largest polygon, null without any."""
+    inner = with_interior_points(lots.select("parcel_id", "rings")).selectExpr("parcel_id", "struct(area, x, y) AS at")
+    every_parcel = inner.unionByName(lots.select("parcel_id"), allowMissingColumns=True)
+    return every_parcel.groupBy("parcel_id").agg(F.expr("max(at).x AS x"), F.expr("max(at).y AS y"))
+
+
 def sites(points: DataFrame, block_shapes: DataFrame) -> DataFrame:
     """The parcel points together with the point that is the ``centroid_of`` each block."""
     centroids = block_centroids(block_shapes).selectExpr("geoid10 AS centroid_of", "x", "y")
@@ -101,6 +117,15 @@ def every_layer(zone_shapes: DataFrame) -> Column:
     return F.explode(zone_shapes.agg(F.collect_set("layer")).scalar())
 
 
+def as_layers(zone_shapes: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """A zone table whose layers are copies of others. One whose source is absent is still a layer, without zones."""
+    names, layers = (F.lit(list(texts)).cast("array<string>") for texts in (sources, sources.values()))
+    copies = F.explode(F.filter(names, lambda _, place: layers[place] == F.col("layer"))).alias("layer")
+    copied = zone_polygons(zone_shapes, list(sources.values())).select(copies, "zone_label", "rings")
+    named = zone_shapes.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("layer"))
+    return copied.unionByName(named, allowMissingColumns=True)
+
+
 def zone_polygons(zone_shapes: DataFrame, layers: Sequence[str] | None = None) -> DataFrame:
     """The polygons that have both an outline and a label, of the given layers or of all."""
     usable = zone_shapes.where(_USABLE_ZONE).select("layer", "zone_label", "rings")
@@ -203,6 +228,23 @@ def blocks_touching(
     return pairs.groupBy("layer", "geoid10").agg(F.expr("int(count(DISTINCT zone_label)) AS n_zones"))
 
 
+def blocks_near(block_shapes: DataFrame, zone_shapes: DataFrame, layer: Layer, grid: Grid | None = None) -> DataFrame:
+    """Each block and ``zone_label`` of a layer that are no farther apart than its buffer, with their ``distance``.
+
+    Every point to which an ``Atlas`` gives that label lies in one of these blocks, or in no block at all.
+    """
+    blocks = block_shapes.selectExpr("geoid10", "rings", "0D AS reach")
+    zones = zone_polygons(zone_shapes, [layer.name]).drop("layer").withColumn("reach", F.lit(float(layer.buffer)))
+    return (grid or Grid.fitted_to(blocks.union(zones))).within_reach(blocks, zones)
+
+
+def aoi_block_list(block_shapes: DataFrame, zone_shapes: DataFrame, aoi: Layer, grid: Grid | None = None) -> DataFrame:
+    """The distinct blocks that share a point with an area of interest, its buffer included."""
+    if aoi.buffer:
+        return blocks_near(block_shapes, zone_shapes, aoi, grid).select("geoid10").distinct()
+    return blocks_touching(block_shapes, zone_shapes, [aoi.name], grid).select("geoid10")
+
+
 def flag_scope(parcels: DataFrame, aoi_blocks: DataFrame) -> DataFrame:
     """Set ``in_scope`` on every parcel of a listed block, even outside the AOI, so blocks stay whole."""
     flags = aoi_blocks.select("geoid10").distinct().selectExpr("*", "1 AS in_scope")

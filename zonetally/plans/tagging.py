@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.operators import tagging
+from zonetally.operators.nearest import with_nearest
+from zonetally.operators.polygons import with_interior_points
 from zonetally.operators.tagging import Atlas, Layer
 from zonetally.runtime import materialize, new_folder, run_together
 from zonetally.sources.outputs import Output, write_all
 from zonetally.sources.projects import report_output
-from zonetally.sources.tables import load_tables
+from zonetally.sources.tables import load_table, load_tables
 
 REGIONAL_LAYERS = {"county": Layer("county"), "transit": Layer("transit"), "city": Layer("city")}
 CENTER_LAYERS = {"county": Layer("county"), "center": Layer("center")}
 AOI_LAYERS = ("center", "transit", "park")
+QUARTER_MILE_FEET = 1320.0
 
 GEOMETRY_TABLES = ("parcel_points", "block_shapes", "zone_shapes")
 
@@ -24,12 +28,20 @@ GEOMETRY_TABLES = ("parcel_points", "block_shapes", "zone_shapes")
 class Preparation:
     """Tags parcel points with their block and some zone layers, and stages them in a folder.
 
-    With an ``aoi_layer`` it also lists the blocks that touch that layer and flags all their parcels.
+    With an ``aoi_layer`` it also lists the blocks that touch that layer or its buffer, and flags all their parcels.
+    A layer given by name has the widest buffer that it has among ``layers``, so no tagged parcel is left out.
     """
 
     def __init__(
-        self, block_shapes: DataFrame, zone_shapes: DataFrame, layers: Mapping[str, Layer], aoi_layer: str | None = None
+        self,
+        block_shapes: DataFrame,
+        zone_shapes: DataFrame,
+        layers: Mapping[str, Layer],
+        aoi_layer: Layer | str | None = None,
     ) -> None:
+        if isinstance(aoi_layer, str):
+            buffers = (layer.buffer for layer in layers.values() if layer.name == aoi_layer)
+            aoi_layer = Layer(aoi_layer, max(buffers, default=0.0))
         self.spark = block_shapes.sparkSession
         self.block_shapes, self.zone_shapes = block_shapes, zone_shapes
         self.layers, self.aoi_layer = layers, aoi_layer
@@ -63,8 +75,8 @@ class Preparation:
     def _stage_aoi(self, folder: str) -> DataFrame | None:
         if self.aoi_layer is None:
             return None
-        touching = tagging.blocks_touching(self.block_shapes, self.zone_shapes, [self.aoi_layer], self.atlas.grid)
-        return Output(self.spark, f"{folder}/aoi_blocks").stage(touching.select("geoid10"))
+        listed = tagging.aoi_block_list(self.block_shapes, self.zone_shapes, self.aoi_layer, self.atlas.grid)
+        return Output(self.spark, f"{folder}/aoi_blocks").stage(listed)
 
 
 def tag_parcels_with_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +98,41 @@ def blocks_intersecting_aoi(spark: SparkSession, data_dir: str, out_dir: str | N
     return output.stage(tagging.blocks_touching(block_shapes, zone_shapes, AOI_LAYERS))
 
 
+def blocks_near_parks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    layer: str = "park",
+    distance: float = QUARTER_MILE_FEET,
+) -> DataFrame:
+    """List the blocks within a quarter mile of each park, with their distance, and stage them as an AOI block list."""
+    block_shapes, zone_shapes = load_tables(spark, data_dir, "block_shapes", "zone_shapes")
+    near = materialize(tagging.blocks_near(block_shapes, zone_shapes, Layer(layer, distance)))
+    Output(spark, f"{out_dir or new_folder(spark, 'staged')}/aoi_blocks").write(near.select("geoid10").distinct())
+    return near.withColumnRenamed("zone_label", layer)
+
+
+def polygon_interior_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every block polygon a point that surely lies inside it, and stage the points for tagging.
+
+    They are staged as ``parcel_points``, with a hash of the block and its rings as ``parcel_id``.
+    """
+    inner = with_interior_points(load_table(spark, data_dir, "block_shapes").select("geoid10", "rings"))
+    inner = materialize(inner.selectExpr("polygon", "geoid10", "xmin AS min_x", "ymin AS min_y", "area", "x", "y"))
+    points = inner.selectExpr("polygon AS parcel_id", "x", "y", "geoid10 AS polygon_of").distinct()
+    Output(spark, f"{out_dir or new_folder(spark, 'staged')}/parcel_points").write(points)
+    return inner.drop("polygon")
+
+
+def nearest_block_for_unplaced_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nearest block, at any distance, for every parcel point that lies in none."""
+    points, block_shapes = load_tables(spark, data_dir, "parcel_points", "block_shapes")
+    atlas = Atlas.build(block_shapes)
+    atlas = replace(atlas, patches=materialize(atlas.patches))
+    unplaced = materialize(tagging.unplaced_parcels(atlas.tag(points, ("parcel_id", "x", "y"))))
+    return with_nearest(unplaced, atlas).select("parcel_id", "geoid10", "distance")
+
+
 def block_centroid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each block's centroid and the county, transit buffer and city that it lands in."""
     block_shapes, zone_shapes = load_tables(spark, data_dir, "block_shapes", "zone_shapes")

@@ -78,9 +78,8 @@ def _corner_hits(inner: str, outer: str) -> str:
     return hits(corners, outer)
 
 
-BLOCKS_INTERSECTING_AOI_SQL = f"""
-WITH meetings (layer, geoid10, label) AS (
-    SELECT z.layer, b.label, z.label
+_MEETINGS = f"""(
+    SELECT z.layer, b.label AS geoid10, z.label
     FROM {banded(BLOCKS)} b JOIN {banded(_AOI_ZONES)} z ON b.band = z.band
         AND least(b.y1, b.y2) <= greatest(z.y1, z.y2) AND least(z.y1, z.y2) <= greatest(b.y1, b.y2)
         AND least(b.x1, b.x2) <= greatest(z.x1, z.x2) AND least(z.x1, z.x2) <= greatest(b.x1, b.x2)
@@ -89,8 +88,39 @@ WITH meetings (layer, geoid10, label) AS (
         AND ((z.x2 - z.x1) * (b.y1 - z.y1) - (z.y2 - z.y1) * (b.x1 - z.x1))
             * ((z.x2 - z.x1) * (b.y2 - z.y1) - (z.y2 - z.y1) * (b.x2 - z.x1)) <= 0
     UNION SELECT layer, id.label, label FROM {_corner_hits(BLOCKS, _AOI_ZONES)}
-    UNION SELECT id.layer, label, id.label FROM {_corner_hits(_AOI_ZONES, BLOCKS)})
-SELECT layer, geoid10, count(*)::INT AS n_zones FROM meetings GROUP BY ALL"""
+    UNION SELECT id.layer, label, id.label FROM {_corner_hits(_AOI_ZONES, BLOCKS)})"""
+
+BLOCKS_INTERSECTING_AOI_SQL = f"SELECT layer, geoid10, count(*)::INT AS n_zones FROM {_MEETINGS} GROUP BY ALL"
+
+PARKS = f"(SELECT * FROM {ZONES} WHERE layer = 'park')"
+
+_ALONG = "greatest(0, least(1, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0)))"
+TO_SEGMENT = f"sqrt((x - x1 - {_ALONG} * (x2 - x1)) ** 2 + (y - y1 - {_ALONG} * (y2 - y1)) ** 2)"
+
+
+def _vertices_near(shapes: str, others: str, distance: float) -> str:
+    """A subquery with the ``distance`` from each vertex of an ``owner`` to each nearby segment of a ``label``."""
+    return f"""(
+SELECT owner, label, {TO_SEGMENT} AS distance
+FROM (SELECT label AS owner, x1 AS x, y1 AS y FROM {segments(shapes)}) JOIN {banded(others, distance)}
+    ON band = {band_of("y")} AND x BETWEEN least(x1, x2) - {distance} AND greatest(x1, x2) + {distance})"""
+
+
+BLOCKS_NEAR_PARKS_SQL = f"""
+SELECT geoid10, park, min(distance) AS distance FROM (
+    SELECT geoid10, label AS park, 0::DOUBLE AS distance FROM {_MEETINGS} WHERE layer = 'park'
+    UNION ALL SELECT owner, label, distance FROM {_vertices_near(BLOCKS, PARKS, 1320)}
+    UNION ALL SELECT label, owner, distance FROM {_vertices_near(PARKS, BLOCKS, 1320)})
+WHERE distance <= 1320 GROUP BY geoid10, park"""
+
+NEAREST_BLOCK_FOR_UNPLACED_PARCELS_SQL = f"""
+WITH unplaced AS (
+    SELECT parcel_id, x, y FROM parcel_points JOIN ({TAG_PARCELS_WITH_BLOCKS_SQL}) USING (parcel_id) WHERE geoid10 IS NULL),
+measured AS (
+    SELECT x, y, label, min({TO_SEGMENT}) AS gap
+    FROM (SELECT DISTINCT x, y FROM unplaced), {segments(BLOCKS)} GROUP BY x, y, label
+    QUALIFY gap <= min(gap) OVER (PARTITION BY x, y) + 0.000001)
+SELECT parcel_id, min(label) AS geoid10, min(gap) AS distance FROM unplaced LEFT JOIN measured USING (x, y) GROUP BY ALL"""
 
 PREPARE_REGIONAL_PARCELS_SQL = f"""
 SELECT parcel_id, geoid10, county, transit, city

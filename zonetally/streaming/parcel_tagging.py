@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetally.operators.grid import TILE, Grid
-from zonetally.operators.tagging import Atlas, Layer, unplaced_parcels
+from zonetally.operators.grid import Grid
+from zonetally.operators.tagging import Atlas, Layer, labelled_shapes, unplaced_parcels
 from zonetally.plans.tagging import GEOMETRY_TABLES, REGIONAL_LAYERS
 from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, KeyedOutput
+from zonetally.sources.outputs import BatchedOutput, KeyedOutput, Output
 from zonetally.sources.tables import SCHEMAS, load_tables
 from zonetally.streaming.job import StreamJob, replay
 
@@ -35,16 +36,21 @@ class ParcelTagging(StreamJob):
         self.unplaced = BatchedOutput(spark, f"{folder}/unplaced", f"{SCHEMAS['parcel_points']}, reason string")
         self.pieces = BatchedOutput(spark, f"{folder}/pieces", f"{labels}, n_parcels bigint", self._total)
 
+        def fitted() -> DataFrame:
+            grid = Grid.fitted_to(labelled_shapes(block_shapes, zone_shapes, layers))
+            return spark.range(1).select(F.lit(json.dumps([grid.cell_size, grid.splits])).alias("grid"))
+
         def cut_up() -> DataFrame:
-            atlas = Atlas.build(block_shapes, zone_shapes, layers)
-            return atlas.patches.withColumn("cell_size", F.lit(atlas.grid.cell_size))
+            patches = Atlas.build(block_shapes, zone_shapes, layers, self.grid).patches
+            return patches.withColumn("tile", F.expr(self.grid.tile_at("patch_cell_left", "patch_cell_bottom")))
 
-        self.patches = KeyedOutput(spark, f"{folder}/atlas", TILE).write_once(cut_up)
-        (cell_size,) = self.patches.near().select("cell_size").first() or (1.0,)
-        self.grid = Grid(cell_size)
+        cell_size, splits = json.loads(Output(spark, f"{folder}/grid").stage_once(fitted).first().grid)
+        self.grid = Grid(cell_size, tuple(map(tuple, splits)))
+        self.patches = KeyedOutput(spark, f"{folder}/atlas", "tile").write_once(cut_up)
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        atlas = Atlas(self.grid, self.patches.near(self.grid.with_cells(rows)).drop("cell_size"), self.piece)
+        tiles = rows.selectExpr(f"{self.grid.tile_at('x', 'y')} AS tile")
+        atlas = Atlas(self.grid, self.patches.near(tiles).drop("tile"), self.piece)
         tagged = self.tagged.add(atlas.around(rows).tag(rows, ("parcel_id", "x", "y")), batch)
         counts = self._total(tagged.where("geoid10 IS NOT NULL").selectExpr("*", "1L AS n_parcels"))
         run_together(
