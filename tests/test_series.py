@@ -1,17 +1,15 @@
 """Jobs that publish many projects from one plan."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support.hamlet import AWKWARD, OUTSIDE, box, rings, write_tables
-from tests.support.rows import assert_same_rows
-from zonetally import InputError
+from tests.support.rows import assert_same_rows, table
+from zonetally import InputError, Publication, Region
 from zonetally.plans.located import zone_populations_all_layers
 from zonetally.plans.series import allocate_by_named_fields, study_area_populations
 from zonetally.plans.tagging import tag_parcels_with_zones
 from zonetally.sources.outputs import Output
-from zonetally.sources.projects import Series
+from zonetally.sources.projects import Series, read_every_project, read_published
 
 
 def test_each_study_area_follows_its_newest_usable_list(spark, hamlet_data, out_dir):
@@ -22,21 +20,65 @@ def test_each_study_area_follows_its_newest_usable_list(spark, hamlet_data, out_
 
     series = Series(spark, out_dir, "study_areas", 2010)
     assert_same_rows(series.report("projects_without_list").read(), [("Lost",)])
-    assert_same_rows(series.report("gq_mismatches").read().select("project", "geoid10"), [(AWKWARD, "B16")])
-    assert_same_rows(series.worklist("no_parcel").read().select("project", "geoid10"), [(AWKWARD, "B05")])
+    for project in ("Docks", AWKWARD, "", "Emptied"):
+        publication = Publication(spark, out_dir, project, 2010)
+        lists = {"B16": publication.report("gq_mismatches"), "B05": publication.worklist("study_areas", "no_parcel")}
+        for block, listed in lists.items():
+            assert_same_rows(listed.read().select("project", "geoid10"), [(AWKWARD, block)] * (project == AWKWARD))
+        assert publication.allocation.read().isEmpty() == (project == "Emptied")
     quarantine = Output(spark, f"{series.folder}/quarantine/aoi_blocks").read().select("delivery_id", "problem")
     assert_same_rows(quarantine, [(23, "no_block"), (24, "cut_short"), (29, "no_block_field")])
-    assert Path(series.allocation.current_version().removeprefix("file:"), "folder=Docks").is_dir()
 
 
 def test_any_staged_field_may_be_the_zone_or_the_county(spark, hamlet_data, out_dir):
     with pytest.raises(InputError, match="precinct"):
         allocate_by_named_fields(spark, hamlet_data, out_dir, zone_fields=["Ward", "Precinct"])
-    assert not Series(spark, out_dir, "named_fields", 2010).allocation.exists()
+    assert not Publication(spark, out_dir, "ward", 2010).allocation.exists()
 
     wards = allocate_by_named_fields(spark, hamlet_data, out_dir, county_field="juris", zone_fields=["Ward"])
     assert_same_rows(wards.where("zone_key IS NOT NULL"), [("ward", "B18", "Öst", "2.5", 1.0, 0.0, 7.0, 0.0)])
 
+    codes = allocate_by_named_fields(spark, hamlet_data, out_dir, zone_fields=["code"])
+    both = read_published(spark, [Publication(spark, out_dir, field, 2010) for field in ("ward", "code")])
+    assert_same_rows(both.groupBy("project").count(), [("ward", wards.count()), ("code", codes.count())])
+
+
+def test_replacing_one_layer_leaves_the_files_of_the_others_alone(spark, hamlet_data, out_dir):
+    region = Region.load(spark, hamlet_data, 2017)
+    first = region.publish_each_layer(out_dir)
+    county, city = (Publication(spark, out_dir, name, 2017).allocation for name in ("county", "city"))
+    county_versions = county.versions()
+
+    region.publish_each_layer(out_dir, {"city": "city_proposed", "draft": "city_proposed", "new": "absent"}, run_no=2)
+
+    assert county.versions() == county_versions and len(city.versions()) == 2
+    planned = first.where("project = 'city_proposed'").drop("project", "run_no")
+    assert_same_rows(city.read().select(planned.columns), planned)
+    current = read_every_project(spark, out_dir, 2017, first.schema)
+    assert_same_rows(current.where("run_no = 1"), first.where("project != 'city'"))
+    assert_same_rows(
+        current.where("run_no = 2").select("project", "zone_label").distinct(),
+        [("city", "A"), ("city", OUTSIDE), ("draft", "A"), ("draft", OUTSIDE), ("new", OUTSIDE)],
+    )
+
+
+def test_a_failed_series_changes_no_project_and_a_later_one_may_empty_some(spark, out_dir):
+    series, schema, long_name = Series(spark, out_dir, "trial", 2010), "project string, n bigint", "é" * 300
+    rows = table(spark, schema, [("a", 1), ("b/*", 2), (long_name, 3)])
+    series.publish(["a", "b/*", long_name], rows, {"open": rows}, {})
+
+    later = rows.selectExpr("project", "n + 10 AS n")
+    with pytest.raises(Exception, match="disk full"):
+        series.publish(["a", "b/*", long_name], later, {"open": rows.where("raise_error('disk full') IS NULL")}, {})
+    with pytest.raises(ValueError, match="without an output"):
+        series.publish(["a"], later, {}, {})
+    assert_same_rows(read_every_project(spark, out_dir, 2010, schema), rows)
+
+    series.publish(["a", "b/*"], later.where("project = 'a'"), {}, {})
+    assert_same_rows(read_every_project(spark, out_dir, 2010, schema), [("a", 11), (long_name, 3)])
+    assert series.publication("b/*").allocation.read().columns == ["project", "est_year", "n"]
+    assert read_every_project(spark, out_dir, 2011, schema).isEmpty()
+
 
 def test_any_number_of_layers_runs_as_one_plan(spark, tmp_path):
     # Even layers cover the block's western parcel, which has three of its four units; odd ones lie elsewhere.

@@ -34,13 +34,15 @@ def publish_run(allocation: DataFrame, run: Run, out_dir: str) -> DataFrame:
     return check_and_publish(allocation, publication, run.geography, outputs)
 
 
-def publish_series(allocation: DataFrame, keys: Sequence[str], columns: Sequence[str], series: Series) -> DataFrame:
-    """Like ``publish_run``, for a stored allocation whose block ids are ``per_project``."""
+def publish_series(
+    projects: Sequence[str], allocation: DataFrame, keys: Sequence[str], columns: Sequence[str], series: Series
+) -> DataFrame:
+    """Like ``publish_run``, for a stored allocation of some ``projects`` whose block ids are ``per_project``."""
     lists, reports = (
         {name: with_projects(rows) for name, rows in tables.items()}
         for tables in (worklists.all_worklists(allocation, keys), reconciliation.mismatch_reports(allocation))
     )
-    return series.publish(with_projects(allocation.select(*columns)), lists, reports)
+    return series.publish(projects, with_projects(allocation.select(*columns)), lists, reports)
 
 
 def check_and_publish(

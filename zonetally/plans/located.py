@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,17 +13,16 @@ from zonetally.geography import CENSUS_YEAR, LATEST_YEAR, PARTIAL_AOI, InputErro
 from zonetally.operators import reconciliation, summaries
 from zonetally.operators.allocation import allocate_by_location, per_project, pick_located, with_projects
 from zonetally.operators.estimates import listed_blocks, populated_blocks, select_year
-from zonetally.operators.tagging import Atlas, Layer, every_layer, flag_scope, split_sites, units_by_layer
+from zonetally.operators.tagging import Atlas, Layer, as_layers, every_layer, flag_scope, split_sites, units_by_layer
 from zonetally.operators.weights import NO_PARCELS, UNDEVELOPED_SPLIT, frame_blocks, parcel_units, with_units
 from zonetally.operators.worklists import gq_split_pieces
 from zonetally.plans.sittings import PickRecord
-from zonetally.plans.tagging import CENTER_LAYERS, GEOMETRY_TABLES, REGIONAL_LAYERS, Preparation
+from zonetally.plans.tagging import CENTER_LAYERS, GEOMETRY_TABLES, QUARTER_MILE_FEET, REGIONAL_LAYERS, Preparation
 from zonetally.runtime import materialize, new_folder
 from zonetally.sources.outputs import Output, write_all
-from zonetally.sources.projects import Publication, Series
+from zonetally.sources.projects import Publication, Series, read_every_project
 from zonetally.sources.tables import load_table, load_tables
 
-QUARTER_MILE_FEET = 1320.0
 TRANSIT_LAYERS = {"county": Layer("county"), "transit": Layer("transit")}
 
 _AMOUNTS = ("hh_ratio", "hh_alloc", "gq_alloc", "needs_pick")
@@ -61,11 +61,12 @@ class Region:
         return allocate_by_location(self.blocks, *self.locate(layers), list(layers))
 
     def publish(
-        self, project: str, layers: Mapping[str, Layer], out_dir: str, aoi_layer: str | None = None
+        self, project: str, layers: Mapping[str, Layer], out_dir: str, aoi_layer: Layer | str | None = None
     ) -> DataFrame:
         """The whole job: stage the tagged parcels, allocate, write lookups, worklist and reports, and publish.
 
-        With an ``aoi_layer``, only the blocks that touch it are allocated. ``take_located_picks`` finishes the run.
+        With an ``aoi_layer``, only the blocks that touch it or its buffer are allocated, each as it would be in a run
+        over all blocks. ``take_located_picks`` finishes the run.
         """
         publication = Publication(self.spark, out_dir, project, self.year)
         preparation = Preparation(self.block_shapes, self.zone_shapes, layers, aoi_layer)
@@ -95,18 +96,20 @@ class Region:
         )
         return publication.allocation.read(rows.schema)
 
-    def publish_each_layer(self, out_dir: str) -> DataFrame:
-        """Allocate to every zone layer on its own and publish each as a project named after the layer.
+    def publish_each_layer(self, out_dir: str, projects: Mapping[str, str] | None = None, run_no: int = 1) -> DataFrame:
+        """Allocate to zone layers, each on its own, and publish each as a project. Other projects stay as they are.
 
-        One plan, keyed by layer and block, serves any number of layers.
+        ``projects`` names the layer that each project takes its zones from; by default every layer is a project of its
+        own name. All rows carry the ``run_no``. One plan, keyed by project and block, serves any number of them.
         """
-        located = materialize(units_by_layer(self.points, self.units, self.block_shapes, self.zone_shapes))
-        blocks = self.blocks.withColumn("layer", every_layer(self.zone_shapes))
+        zones = self.zone_shapes if projects is None else as_layers(self.zone_shapes, projects)
+        located = materialize(units_by_layer(self.points, self.units, self.block_shapes, zones))
+        blocks = self.blocks.withColumn("layer", every_layer(zones))
         tables = blocks, located.where("NOT is_centroid"), located.where("is_centroid")
         allocation = allocate_by_location(*(per_project(rows, "layer") for rows in tables), ["zone_label"])
-        rows = with_projects(allocation.select("geoid10", "zone_label", "gq", *_AMOUNTS))
-        published = Series(self.spark, out_dir, "layers", self.year).publish(rows, worklists={}, reports={})
-        return published.withColumnRenamed("project", "layer")
+        rows = with_projects(allocation.select("geoid10", "zone_label", F.lit(run_no).alias("run_no"), "gq", *_AMOUNTS))
+        names = projects or [layer for (layer,) in zones.select("layer").distinct().collect()]
+        return Series(self.spark, out_dir, "layers", self.year).publish(names, rows, worklists={}, reports={})
 
 
 def take_located_picks(publication: Publication, labels: Sequence[str], picks: DataFrame) -> DataFrame:
@@ -136,6 +139,12 @@ def take_located_picks(publication: Publication, labels: Sequence[str], picks: D
     return publication.allocation.read().select(columns)
 
 
+def column_name(layer: str, taken: Sequence[str] = ()) -> str:
+    """A layer's name as that of a label column: letters, digits and underscores."""
+    name = re.sub(r"\W|^(?=\d)", "_", layer, flags=re.ASCII)
+    return column_name(f"{name}_zone", taken) if name.lower() in taken else name
+
+
 def allocate_region_from_geometry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
 ) -> DataFrame:
@@ -152,6 +161,21 @@ def allocate_aoi_from_geometry(
     return Region.load(spark, data_dir, year).publish("growth_centers", CENTER_LAYERS, out_dir, aoi_layer="center")
 
 
+def allocate_buffered_aoi(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = CENSUS_YEAR,
+    layer: str = "park",
+    distance: float = QUARTER_MILE_FEET,
+) -> DataFrame:
+    """From raw geometry, split the blocks within a quarter mile of a park between park buffers and the remainder."""
+    aoi, column = Layer(layer, distance), column_name(layer, taken=["county"])
+    out_dir = out_dir or new_folder(spark, "projects")
+    region = Region.load(spark, data_dir, year)
+    return region.publish(f"{layer}_within_{distance:g}", {"county": Layer("county"), column: aoi}, out_dir, aoi)
+
+
 def allocate_geometry_with_picks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
 ) -> DataFrame:
@@ -167,7 +191,22 @@ def zone_populations_all_layers(
 ) -> DataFrame:
     """Estimate the population of every zone in every boundary layer in one run."""
     published = Region.load(spark, data_dir, year).publish_each_layer(out_dir or new_folder(spark, "projects"))
-    return summaries.located_totals(published, ["layer", "zone_label"])
+    return summaries.located_totals(published.withColumnRenamed("project", "layer"), ["layer", "zone_label"])
+
+
+def republish_changed_layer(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int = LATEST_YEAR,
+    project: str = "city",
+    layer: str = "city_proposed",
+) -> DataFrame:
+    """Publish every layer as a project, then replace only the cities by their planned boundaries."""
+    out_dir, region = out_dir or new_folder(spark, "projects"), Region.load(spark, data_dir, year)
+    region.publish_each_layer(out_dir, run_no=1)
+    replaced = region.publish_each_layer(out_dir, {project: layer}, run_no=2)
+    return read_every_project(spark, out_dir, year, replaced.drop("gq").schema)
 
 
 def boundary_change_transfers(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from zonetally.plans.tagging_sql import (
     BLOCKS_INTERSECTING_AOI_SQL,
+    BLOCKS_NEAR_PARKS_SQL,
     CENTER_BLOCKS,
     CENTROIDS,
+    PARKS,
     POINTS,
     REGIONAL,
     TAG_PARCELS_WITH_BLOCKS_SQL,
     TAG_PARCELS_WITH_ZONES_SQL,
+    TO_SEGMENT,
     ZONES,
     band_of,
     banded,
@@ -45,7 +48,7 @@ SELECT *,
 FROM framed)"""
 
 
-def _crossed(layers: Mapping[str, str], year: int) -> str:
+def _crossed(layers: Mapping[str, str], year: int, labelled: Callable[..., str] = labelled) -> str:
     zone = "[" + ", ".join(f"coalesce({column}, 'Not Available')" for column in layers) + "]"
     return _allocation(
         f"(SELECT *, '' AS layer FROM {_populated(year)})",
@@ -59,12 +62,10 @@ def _crossed(layers: Mapping[str, str], year: int) -> str:
 def near_outlines(points: str, shapes: str, distance: float) -> str:
     """A subquery with the ``id``, ``layer`` and ``label`` where a point is at most ``distance`` from a ring."""
     return f"""(
-SELECT DISTINCT id, layer, label FROM (
-    SELECT *, greatest(0, least(1,
-        ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0))) AS t
-    FROM {points} JOIN {banded(shapes, distance)} ON band = {band_of("y")}
-        AND x BETWEEN least(x1, x2) - {distance} AND greatest(x1, x2) + {distance})
-WHERE (x - x1 - t * (x2 - x1)) ** 2 + (y - y1 - t * (y2 - y1)) ** 2 <= {distance} ** 2)"""
+SELECT DISTINCT id, layer, label
+FROM {points} JOIN {banded(shapes, distance)} ON band = {band_of("y")}
+    AND x BETWEEN least(x1, x2) - {distance} AND greatest(x1, x2) + {distance}
+WHERE {TO_SEGMENT} <= {distance})"""
 
 
 _AMOUNTS = "hh_ratio, hh_alloc, gq_alloc, needs_pick"
@@ -115,11 +116,28 @@ SELECT layer, zone AS zone_label, count(*) AS n_blocks, coalesce(sum(hh_alloc),
     coalesce(sum(gq_alloc), 0) AS gq_pop, coalesce(sum(gq) FILTER (needs_pick), 0) AS gq_pending
 FROM {_EVERY_LAYER} GROUP BY ALL"""
 
+REPUBLISH_CHANGED_LAYER_SQL = f"""
+SELECT layer AS project, geoid10, zone AS zone_label, 1 AS run_no, {_AMOUNTS} FROM {_EVERY_LAYER} WHERE layer <> 'city'
+UNION ALL SELECT 'city', geoid10, zone[1], 2, {_AMOUNTS} FROM {_crossed({"city": "city_proposed"}, 2017)}"""
+
+
+def _in_park_buffers(points: str) -> str:
+    return f"(FROM {hits(points, PARKS)} UNION FROM {near_outlines(points, PARKS, 1320)})"
+
 
 def _near_a_park(points: str) -> str:
-    parks = f"(SELECT * FROM {ZONES} WHERE layer = 'park')"
-    return f"(SELECT id FROM {hits(points, parks)} UNION SELECT id FROM {near_outlines(points, parks, 1320)})"
+    return f"(SELECT id FROM {_in_park_buffers(points)})"
+
+
+def _with_county_and_park(points: str, _: Mapping[str, str]) -> str:
+    parks = f"(SELECT id, min(label) AS park FROM {_in_park_buffers(points)} GROUP BY id)"
+    return f"(SELECT * FROM {labelled(points, {'county': 'county'})} LEFT JOIN {parks} USING (id))"
+
 
+ALLOCATE_BUFFERED_AOI_SQL = f"""
+SELECT geoid10, zone[1] AS county, zone[2] AS park, {_AMOUNTS}
+FROM {_crossed({"county": "county", "park": "park"}, 2010, _with_county_and_park)}
+WHERE geoid10 IN (SELECT geoid10 FROM ({BLOCKS_NEAR_PARKS_SQL}))"""
 
 PARK_BUFFER_POPULATION_SQL = f"""
 WITH units AS (

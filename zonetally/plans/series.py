@@ -71,7 +71,8 @@ class FieldedParcels:
         allocation = allocate(
             AllocationInputs(per_project(estimates), per_project(parcels), None), geography, series.year
         )
-        return publish_series(materialize(allocation), geography.keys, published_columns(geography), series)
+        columns = published_columns(geography)
+        return publish_series(zone_fields, materialize(allocation), geography.keys, columns, series)
 
 
 def allocate_study_areas(inputs: AllocationInputs, lists: DataFrame, series: Series) -> DataFrame:
@@ -102,9 +103,9 @@ def allocate_study_areas(inputs: AllocationInputs, lists: DataFrame, series: Ser
     report = partial(series.report("projects_without_list").write, without_list)
     _, *allocations = run_together(spark, [report, *(partial(pieces, geography) for geography in _SCOPED)])
     allocation = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), allocations)
-    return publish_series(
-        allocation, CROSSED_ZONES.keys, [*published_columns(CROSSED_ZONES), "delivery_id", "geog"], series
-    )
+    allocated = current.where(F.col("geog").isin([geography.mode for geography in _SCOPED])).select("project")
+    columns = [*published_columns(CROSSED_ZONES), "delivery_id", "geog"]
+    return publish_series([name for (name,) in allocated.collect()], allocation, CROSSED_ZONES.keys, columns, series)
 
 
 def allocate_by_named_fields(

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import quote, unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,45 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """A path with its file system and from that one's root."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def storage_uri(spark: SparkSession, location: str, *, escaped: bool = False) -> str | None:
+    """Where a path really lies, past any links and mount tables, as a URI that Arrow can open; None if nowhere."""
+    file_system, path = _hadoop_path(spark, unquote(location) if escaped else location)
+    if not file_system.exists(path):
+        return None
+    uri = file_system.resolvePath(file_system.makeQualified(path)).toUri()
+    return f"{uri.getScheme().replace('s3a', 's3')}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder with all above it, and return it."""
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    return folder
+
+
+def make_empty_file(spark: SparkSession, location: str) -> None:
+    file_system, path = _hadoop_path(spark, location)
+    file_system.create(path, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a new path on the same file system."""
+    file_system, path = _hadoop_path(spark, target)
+    if not (file_system.mkdirs(path.getParent()) and file_system.rename(_hadoop_path(spark, source)[1], path)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(*_hadoop_path(spark, source), *_hadoop_path(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
@@ -79,12 +119,17 @@ class Scratch:
     """The intermediate tables of one step, which are removed when its ``with`` block ends.
 
     Whatever is to outlive the block must be written elsewhere, for instance by the plain ``materialize``.
-    With ``max_files``, no table is written by more tasks than that.
+    With ``max_files``, no table is written by more tasks than that. Its ``folder`` is a new one in the shared
+    folder, or ``within`` another.
     """
 
-    def __init__(self, spark: SparkSession, max_files: int | None = None):
+    def __init__(self, spark: SparkSession, max_files: int | None = None, within: str | None = None):
         self._spark, self._max_files = spark, max_files
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{within or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+    @property
+    def folder(self) -> str:
+        return self._folder
 
     def __enter__(self) -> Scratch:
         return self
@@ -106,6 +151,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most that the session lets one task read from files."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by its size estimate and the session's limit, would broadcast ``rows`` by itself."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,9 +6,10 @@ the newest one that Spark has marked complete. How long to keep older versions i
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonetally.runtime import Scratch, estimated_bytes, matching_paths, run_together
+from zonetally.runtime import Scratch, copy, estimated_bytes, make_empty_file, matching_paths, move, run_together
 
 _COMPLETE = "/_SUCCESS"
 _SMALLEST_PART_BYTES = 64 * 1024
@@ -44,7 +45,7 @@ class Output:
 
     def versions(self) -> list[str]:
         """The subfolders of all complete writes, the oldest first."""
-        return [marker.removesuffix(_COMPLETE) for marker in matching_paths(self.spark, f"{self.folder}/v*{_COMPLETE}")]
+        return complete_versions(self.spark, self.folder)
 
     def current_version(self) -> str | None:
         """The subfolder with the newest complete write, if there is one."""
@@ -53,11 +54,15 @@ class Output:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def write(self, rows: DataFrame) -> str:
-        """Make ``rows`` the table's content and return the subfolder that holds them."""
+    def next_version(self) -> str:
+        """An unused subfolder that will be the current one once it is complete."""
         current = self.current_version()
         number = int(current.rpartition("/v")[2].partition("-")[0]) + 1 if current else 1
-        version = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, rows: DataFrame) -> str:
+        """Make ``rows`` the table's content and return the subfolder that holds them."""
+        version = self.next_version()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         options = _CSV_WRITING if self.file_format == "csv" else {}
         writer.save(version, self.file_format, partitionBy=self.partition_by, **options)
@@ -83,6 +88,11 @@ class Output:
         return self.spark.read.load(version, self.file_format, schema, **options)
 
 
+def complete_versions(spark: SparkSession, folders: str) -> list[str]:
+    """The complete writes of the outputs whose folders match a glob, each one's oldest first."""
+    return [marker.removesuffix(_COMPLETE) for marker in matching_paths(spark, f"{folders}/v*{_COMPLETE}")]
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A filled-in worklist, with any line endings and byte order mark that a spreadsheet gave it. All text."""
     options = {name: value for name, value in _CSV_READING.items() if name != "lineSep"}
@@ -97,6 +107,47 @@ def write_all(tables: Mapping[Output, DataFrame]) -> None:
         run_together(spark, [partial(output.write, rows) for output, rows in tables.items()])
 
 
+def write_apart(tables: Sequence[tuple[DataFrame, Mapping[str, Output]]], key: str, within: str) -> list[list[str]]:
+    """Replace many outputs with one Spark job per table, and return each table's new versions.
+
+    A table comes with an output for every value of its text column ``key``, and one that no row names becomes empty.
+    The rows are written ``within`` a folder on the outputs' file system, and each part is moved to its output. Only
+    when all are in place are they marked complete, table by table. A failure before that changes nothing for readers.
+    """
+    spark = tables[0][0].sparkSession
+    with Scratch(spark, within=within) as scratch:
+        placing = (partial(_place_parts, *table, key, f"{scratch.folder}/{at}") for at, table in enumerate(tables))
+        versions = run_together(spark, placing)
+    for of_table in versions:
+        run_together(spark, [partial(make_empty_file, spark, version + _COMPLETE) for version in of_table])
+    return versions
+
+
+def _place_parts(rows: DataFrame, outputs: Mapping[str, Output], key: str, folder: str) -> list[str]:
+    spark = rows.sparkSession
+    file_format = next((output.file_format for output in outputs.values()), "parquet")
+    # A hash names any text safely, and rebalancing lets several tasks write a large part.
+    parted = rows.withColumn("part", F.sha2(key, 256)).hint("rebalance", "part")
+    written = Output(spark, f"{folder}/parts", file_format, "part").write(parted)
+    parts = {path.rpartition("=")[2]: path for path in matching_paths(spark, f"{written}/part=*")}
+    targets = {hashlib.sha256(value.encode()).hexdigest(): output for value, output in outputs.items()}
+    if not parts.keys() <= targets.keys():
+        raise ValueError(f"some rows have a {key} without an output")
+    if len(parts) < len(targets):
+        without_rows = Output(spark, f"{folder}/empty", file_format).write(rows.limit(0))
+        (only_columns,) = matching_paths(spark, f"{without_rows}/part-*")
+
+    def place(part: str) -> str:
+        version = targets[part].next_version()
+        if part in parts:
+            move(spark, parts[part], version)
+        else:
+            copy(spark, only_columns, f"{version}/{only_columns.rpartition('/')[2]}")
+        return version
+
+    return run_together(spark, [partial(place, part) for part in targets])
+
+
 @dataclass(frozen=True)
 class KeyedOutput:
     """A table partitioned by a hash of ``key`` (SQL), so that looking up a few keys opens a few files.

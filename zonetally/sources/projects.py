@@ -7,25 +7,24 @@
                                          worklists/<name>/    CSV, for analysts to fill in
                                          reports/<name>/      Parquet
 
-Projects that one plan allocates together form a series. Each of its tables is written once, with a
-subfolder per project::
-
-    <out_dir>/series=<name>/year=<year>/allocation/<version>/folder=<project>/
+Projects that one plan allocates together form a series. They are published to the same places, each with versions
+of its own. Only what they share, such as staged inputs, lies in ``<out_dir>/series=<name>/year=<year>/``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from operator import attrgetter, methodcaller
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonetally.sources.outputs import Output, read_versions, write_all
+from zonetally.sources.outputs import Output, complete_versions, read_versions, write_apart
 
 _MAX_FOLDER_NAME = 200
 
@@ -99,28 +98,37 @@ class Series:
     def folder(self) -> str:
         return f"{self.out_dir}/series={quote(self.name, safe='')}/year={self.year}"
 
-    @property
-    def allocation(self) -> Output:
-        return Output(self.spark, f"{self.folder}/allocation", partition_by="folder")
-
-    def worklist(self, kind: str) -> Output:
-        return Output(self.spark, f"{self.folder}/worklists/{kind}", "csv", partition_by="folder")
+    def publication(self, project: str) -> Publication:
+        return Publication(self.spark, self.out_dir, project, self.year)
 
     def report(self, name: str) -> Output:
+        """A report on the series as a whole."""
         return report_output(self.spark, self.folder, name)
 
     def publish(
-        self, rows: DataFrame, worklists: Mapping[str, DataFrame], reports: Mapping[str, DataFrame]
+        self,
+        projects: Iterable[str],
+        rows: DataFrame,
+        worklists: Mapping[str, DataFrame],
+        reports: Mapping[str, DataFrame],
     ) -> DataFrame:
-        """Write the allocations with their worklists and reports, and return the allocations as read back."""
-        write_all(
-            {
-                self.allocation: _in_project_folders(rows.withColumn("est_year", F.lit(self.year))),
-                **{self.worklist(kind): _in_project_folders(listed) for kind, listed in worklists.items()},
-                **{self.report(name): report for name, report in reports.items()},
-            }
-        )
-        return self.allocation.read(rows.schema).select(rows.columns)
+        """Replace the allocations, worklists and reports of some ``projects``, and return the first as read back.
+
+        A project without rows becomes empty, and those that are not named are not touched. The number of Spark jobs
+        does not depend on the number of projects. If any job fails, every project stays as it was.
+        """
+        publications = [self.publication(project) for project in projects]
+
+        def of_each(output: Callable[[Publication], Output]) -> dict[str, Output]:
+            return {publication.project: output(publication) for publication in publications}
+
+        stamped = rows.selectExpr("project", f"{self.year:d} AS est_year", "* EXCEPT (project)")
+        tables = [
+            *((listed, of_each(methodcaller("worklist", self.name, kind))) for kind, listed in worklists.items()),
+            *((report, of_each(methodcaller("report", name))) for name, report in reports.items()),
+            (stamped, of_each(attrgetter("allocation"))),
+        ]
+        return read_versions(self.spark, write_apart(tables, "project", self.folder)[-1], rows.schema)
 
 
 def read_published(
@@ -132,7 +140,8 @@ def read_published(
     return spark.read.parquet(*present) if schema is None else read_versions(spark, present, schema)
 
 
-def _in_project_folders(rows: DataFrame) -> DataFrame:
-    """Spark escapes a folder's name, which may triple its length. A large project is written by several tasks."""
-    name = f"if(octet_length(project) BETWEEN 1 AND {_MAX_FOLDER_NAME // 3}, project, sha2(project, 256))"
-    return rows.withColumn("folder", F.expr(name)).hint("rebalance", "folder")
+def read_every_project(spark: SparkSession, out_dir: str, year: int, schema: StructType | str) -> DataFrame:
+    """The current allocations of all projects that a folder has for a year, whichever runs published them."""
+    versions = complete_versions(spark, f"{out_dir}/project=*/year={year:d}/allocation")
+    newest = {version.rpartition("/")[0]: version for version in versions}
+    return read_versions(spark, list(newest.values()), schema)
