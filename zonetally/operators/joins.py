@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.runtime import fits_broadcast
@@ -49,6 +49,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key: count / _SAMPLE_FRACTION for key, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
 
 
+def has_hot_key(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
+    """Whether a row's key is one of the ``hot_keys``."""
+    return F.expr(_key_hash(keys)).isin(list(hot)) if hot else F.lit(False)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -7,16 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetally.operators.allocation import AllocationInputs, Reviews
 from zonetally.operators.labels import lookups_for
 from zonetally.sources.files import delivered_files
+from zonetally.sources.inventory import Inventory
 from zonetally.sources.tables import load_table, load_tables
 
 
 def load_inputs(
-    spark: SparkSession, data_dir: str, *, aoi: bool = False, lookups: bool = True, picks: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    aoi: bool = False,
+    lookups: bool = True,
+    picks: bool = True,
+    inventory: Inventory | None = None,
 ) -> AllocationInputs:
-    """Estimates, parcels and buildings, and as many of the optional tables as the job depends on."""
-    optional = {"aoi_blocks": aoi, "centroid_lookups": lookups, "gq_picks": picks}
-    names = ["block_estimates", "parcels", "buildings", *(name for name, wanted in optional.items() if wanted)]
+    """Estimates, parcels and buildings, and as many of the optional tables as the job depends on.
+
+    A staged ``inventory`` takes the place of the folder's parcels and buildings.
+    """
+    wanted = {"aoi_blocks": aoi, "centroid_lookups": lookups, "gq_picks": picks}
+    wanted |= dict.fromkeys(("parcels", "buildings"), inventory is None)
+    names = ["block_estimates", *filter(wanted.get, wanted)]
     tables = dict(zip(names, load_tables(spark, data_dir, *names)))
+    if inventory is not None:
+        tables |= {"parcels": inventory.weighted_parcels(), "buildings": None}
     reviews = Reviews(
         no_parcel_lookup=lookups_for(tables["centroid_lookups"], "no_parcel") if lookups else None,
         undeveloped_lookup=lookups_for(tables["centroid_lookups"], "undeveloped") if lookups else None,

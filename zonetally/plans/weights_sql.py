@@ -84,3 +84,9 @@ SPLIT_BLOCKS_REPORT_SQL = """
 SELECT geoid10, count(*) AS n_pieces, row_number() OVER (ORDER BY count(*) DESC, geoid10) AS report_order
 FROM (SELECT DISTINCT geoid10, cntyname, code, cityid FROM parcels WHERE geoid10 IS NOT NULL)
 GROUP BY geoid10 HAVING count(*) > 1"""
+
+STAGE_PARCEL_INVENTORY_SQL = """
+SELECT p.*, (SELECT count(*) FROM buildings b WHERE b.parcel_id = p.parcel_id) AS n_buildings,
+    coalesce((SELECT if(count(residential_units) = count(*), sum(residential_units), 0)
+        FROM buildings b WHERE b.parcel_id = p.parcel_id), 0)::BIGINT AS units
+FROM parcels p"""
