@@ -7,8 +7,8 @@ import math
 import pkgutil
 import statistics
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 import duckdb
 import numpy as np
@@ -16,6 +16,7 @@ import numpy as np
 from tests.support import brute_force, plain_files
 from tests.support.rows import arrow_table, assert_same_rows
 from zonetally import plans, streaming
+from zonetally.geography import NOT_AVAILABLE
 from zonetally.plans import models_sql, previews_sql
 from zonetally.sources.files import DBASE_KINDS
 from zonetally.sources.tables import SCHEMAS
@@ -64,6 +65,16 @@ class Tables:
     def polygons(self, statement: str) -> list[tuple]:
         return [(owner, brute_force.as_polygon(rings)) for owner, rings in self.rows(statement) if rings and owner]
 
+    def block_land(self) -> dict[str, set]:
+        land = defaultdict(set)
+        for block, polygon in self.polygons("FROM block_shapes"):
+            land[block].add(polygon)
+        return land
+
+    def zones(self) -> list[tuple]:
+        """Every usable zone polygon, named by its layer and label."""
+        return self.polygons("SELECT (layer, zone_label), rings FROM zone_shapes WHERE zone_label IS NOT NULL")
+
 
 def check_job(name: str, columns: list[str], rows: list[tuple], tables: Tables) -> None:
     """Fail unless ``rows`` are a right result of the job."""
@@ -84,6 +95,62 @@ def raked_pieces(tables: Tables, totals: dict) -> list[tuple]:
     return [(*piece, totals[piece[1]], value) for piece, value in brute_force.raked(seeds, blocks, totals, 10).items()]
 
 
+def check_pieces(pieces: Mapping[tuple, tuple[float, str]], land: set, zones: list, layers: Sequence[str]) -> None:
+    """Fail unless the areas and outlines, by labels, are those of all the land's pieces of a square foot or more."""
+    drawn = {labels: brute_force.valid_multipolygon(outline) for labels, (_, outline) in pieces.items()}
+    outlines = [((None, labels), polygon) for labels, polygons in drawn.items() for polygon in polygons]
+    sizes, misplaced = Counter(), 0.0
+    for names, size in brute_force.Covers([*zones, *outlines]).areas(land).items():
+        labels = tuple(min((label for own, label in names if own == layer), default=NOT_AVAILABLE) for layer in layers)
+        sizes[labels] += size
+        misplaced += size * ({piece for own, piece in names if own is None} != {labels} & pieces.keys())
+    assert pieces.keys() == {labels for labels, size in sizes.items() if round(size, 7) >= 1}
+    leeway = 3e-6 * sum(math.dist(*side) for _, polygon in outlines for ring in polygon for side in zip(ring, ring[1:]))
+    assert misplaced <= leeway
+    for labels, (size, _) in pieces.items():
+        assert math.isclose(size, sizes[labels], rel_tol=1e-9, abs_tol=1e-6)
+        assert abs(sum(map(brute_force.area, drawn[labels])) - size) <= leeway
+
+
+def _check_outlines(rows: list[tuple], tables: Tables) -> None:
+    layers = ("county", "transit", "city")
+    with_gq = "(SELECT geoid10 FROM block_estimates WHERE gq2010 > 0)"
+    tagged = tables.rows(f"FROM ({SQL['prepare_regional_parcels']}) WHERE geoid10 IN {with_gq}")
+    n_parcels = Counter(tuple(NOT_AVAILABLE if key is None else key for key in keys) for _, *keys in tagged)
+    split = {block for block, n_pieces in Counter(keys[0] for keys in n_parcels).items() if n_pieces > 1}
+    assert {row[0] for row in rows} == split and len({row[:4] for row in rows}) == len(rows)
+    assert all(row[5] == n_parcels[row[:4]] for row in rows)
+    land, zones = tables.block_land(), [zone for zone in tables.zones() if zone[0][0] in layers]
+    for block in split:
+        check_pieces({row[1:4]: (row[4], row[6]) for row in rows if row[0] == block}, land[block], zones, layers)
+
+
+def _check_interior_points(rows: list[tuple], tables: Tables) -> None:
+    polygons, described = defaultdict(list), []
+    for block, polygon in tables.polygons("FROM block_shapes"):
+        described.append((block, *map(min, zip(*polygon[0])), brute_force.area(polygon)))
+        polygons[described[-1][:3]].append(polygon)
+    assert_same_rows([row[:4] for row in rows], described)
+    assert len(set(rows)) == sum(len(set(alike)) for alike in polygons.values())
+    for *key, _, x, y in rows:
+        assert any(brute_force.holds(own, x, y) and brute_force.squared_distance(own, x, y) for own in polygons[*key])
+
+
+def _layer_coverage(tables: Tables) -> list[tuple]:
+    covers = brute_force.Covers(tables.zones())
+    blocks, expected = [covers.areas(land) for land in tables.block_land().values()], []
+    for (layer,) in tables.rows("SELECT DISTINCT layer FROM zone_shapes"):
+        gaps, overlaps = [], []
+        for parts in blocks:
+            n_zones = {names: sum(own == layer for own, _ in names) for names in parts}
+            gaps.append(sum(size for names, size in parts.items() if n_zones[names] == 0))
+            overlaps.append(sum(size for names, size in parts.items() if n_zones[names] > 1))
+        gaps, overlaps = ([size for size in sizes if size >= 1] for sizes in (gaps, overlaps))
+        land = math.fsum(parts.total() for parts in blocks)
+        expected.append((layer, land, math.fsum(gaps), math.fsum(overlaps), len(gaps), len(overlaps), not gaps))
+    return expected
+
+
 def _returned_records(tables: Tables) -> list[tuple]:
     centroids = tables.read("centroids", lambda *file: plain_files.read_reviews("centroids", *file))
     return centroids + tables.read("picks", lambda *file: plain_files.read_reviews("picks", *file))
@@ -145,9 +212,7 @@ def _check_zone_units(rows: list[tuple], tables: Tables) -> None:
 def _check_area_shares(rows: list[tuple], tables: Tables) -> None:
     shares = {(block, city): share for block, city, share in rows}
     assert len(shares) == len(rows) and all(0 < share <= 1 for share in shares.values())
-    blocks = defaultdict(set)
-    for block, polygon in tables.polygons("FROM block_shapes"):
-        blocks[block].add(polygon)
+    blocks = tables.block_land()
     cities = [
         (city, polygon, np.min(polygon[0], axis=0), np.max(polygon[0], axis=0))
         for city, polygon in tables.polygons("SELECT zone_label, rings FROM zone_shapes WHERE layer = 'city'")
@@ -195,6 +260,7 @@ EXACT = {
     "aoi_block_clusters": _clusters,
     "fill_zone_from_neighbours": _neighbour_labels,
     "fit_persons_per_unit": _persons_per_unit,
+    "audit_layer_coverage": _layer_coverage,
 }
 
 BOUNDED = {
@@ -204,4 +270,6 @@ BOUNDED = {
     "approx_area_shares": _check_area_shares,
     "impute_building_units": _check_imputed_units,
     "suggest_gq_piece": _check_suggestions,
+    "polygon_interior_points": _check_interior_points,
+    "gq_piece_outlines": _check_outlines,
 }
