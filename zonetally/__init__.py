@@ -5,9 +5,12 @@ from zonetally.operators.allocation import AllocationInputs, Reviews, allocate,
 from zonetally.operators.tagging import Atlas, Layer
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
+from zonetally.plans.intake import ingest_folder
 from zonetally.plans.located import Region, take_located_picks
+from zonetally.plans.overlays import stage_lots
 from zonetally.plans.sittings import ReviewedRun, Stop
 from zonetally.runtime import build_session
+from zonetally.sources.inventory import Inventory
 from zonetally.sources.projects import Publication
 
 __all__ = [
@@ -17,6 +20,7 @@ __all__ = [
     "CentroidRule",
     "Geography",
     "InputError",
+    "Inventory",
     "Layer",
     "Publication",
     "Region",
@@ -27,8 +31,10 @@ __all__ = [
     "allocate",
     "allocate_years",
     "build_session",
+    "ingest_folder",
     "load_inputs",
     "published_columns",
     "run_allocation",
+    "stage_lots",
     "take_located_picks",
 ]

@@ -15,6 +15,7 @@ from zonetally.plans import (
     downscaling,
     located,
     models,
+    overlays,
     previews,
     reconciliation,
     runs,
@@ -30,7 +31,7 @@ from zonetally.plans import (
 from zonetally.streaming import gq_progress, new_units, parcel_tagging, parcel_units, zone_population
 
 _IN_WORKFLOW_ORDER = (
-    *(staging, updates, tagging, audits, weights, worklists),
+    *(staging, updates, tagging, overlays, audits, weights, worklists),
     *(allocation, sittings, answers, runs, series, located, downscaling),
     *(reconciliation, summaries, contiguity, previews, models),
     *(parcel_tagging, parcel_units, new_units, gq_progress, zone_population),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import re
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,29 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.catalog import jobs
 from zonetally.geography import GEOGRAPHIES, Geography, InputError, Run
+from zonetally.operators.allocation import AllocationInputs
 from zonetally.operators.labels import delivered_lookup, sheet_rows
-from zonetally.operators.tagging import Layer
-from zonetally.plans import staging
+from zonetally.operators.tagging import Layer, lot_points
 from zonetally.plans.allocation import run_allocation
 from zonetally.plans.inputs import load_inputs
-from zonetally.plans.located import Region, take_located_picks
+from zonetally.plans.intake import ingest_folder
+from zonetally.plans.located import Region, column_name, take_located_picks
+from zonetally.plans.overlays import stage_lots
 from zonetally.plans.sittings import ReviewedRun, Stop
+from zonetally.plans.staging import STAGINGS
 from zonetally.runtime import build_session
-from zonetally.sources.files import folder_files
+from zonetally.sources.files import DBASE_KINDS, ENCODINGS, heads
+from zonetally.sources.folders import folder_files
+from zonetally.sources.inventory import Inventory
 from zonetally.sources.outputs import Output, read_csv
 from zonetally.sources.projects import Publication
-
-_DBASE, _CSV = "*.{dbf,DBF}", "*.{csv,CSV}"
-
-# Each kind of source file with its name pattern and the job that stages it.
-_FILE_KINDS = {
-    "parcels": (_DBASE, staging.stage_parcel_files),
-    "aoi_blocks": (_DBASE, staging.stage_block_list_files),
-    "centroids": (_DBASE, staging.stage_centroid_files),
-    "picks": (_DBASE, staging.stage_pick_files),
-    "buildings": (_CSV, staging.stage_building_files),
-    "estimates": (_CSV, staging.stage_estimate_files),
-}
+from zonetally.sources.tables import load_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -55,25 +48,25 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
     settings = {"out_dir": options.out} if "out_dir" in accepted else {}
-    if options.year is not None:
-        if "year" not in accepted:
-            raise InputError(f"{options.job} takes no year")
-        settings["year"] = options.year
+    for setting in ("year", "layer", "distance"):
+        if (value := getattr(options, setting)) is not None:
+            if setting not in accepted:
+                raise InputError(f"{options.job} takes no {setting}")
+            settings[setting] = value
     output = Output(spark, f"{options.out}/results/{options.job}", options.format)
     return output.stage(job(spark, options.data, **settings))
 
 
 def _allocate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run, reviewed = _requested_run(options), not options.unreviewed
-    inputs = load_inputs(spark, options.data, aoi=run.geography.scoped, lookups=reviewed, picks=reviewed)
-    return run_allocation(inputs, run, options.out)
+    run = _requested_run(options)
+    return run_allocation(_inputs(spark, options, run.geography, not options.unreviewed), run, options.out)
 
 
 def _sit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     run = ReviewedRun(spark, _requested_run(options), options.out)
     stop = run.stop()
     if stop is Stop.NOT_STARTED:
-        stop = run.start(load_inputs(spark, options.data, aoi=run.geography.scoped, lookups=False, picks=False))
+        stop = run.start(_inputs(spark, options, run.geography, reviewed=False))
     elif options.answer and stop in (Stop.GQ_SPLIT, Stop.PUBLISHED):
         stop = run.take_gq_picks(_read_picks(options, run.publication, run.geography.keys))
     elif options.answer:
@@ -84,20 +77,49 @@ def _sit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _locate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    layers = {re.sub(r"\W|^(?=\d)", "_", name, flags=re.ASCII): Layer(name) for name in options.layers}
+    layers = {column_name(layer.name): layer for layer in options.layers}
     if options.answer:
         publication = Publication(spark, options.out, options.project, options.year)
         return take_located_picks(publication, list(layers), _read_picks(options, publication, list(layers)))
     region = Region.load(spark, options.data, options.year)
-    return region.publish(options.project, layers, options.out, options.aoi_layer)
+    aoi = options.aoi_layer
+    return region.publish(options.project, layers, options.out, aoi.name if aoi and not aoi.buffer else aoi)
+
+
+def _publish_layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    region = Region.load(spark, options.data, options.year)
+    return region.publish_each_layer(options.out, dict(options.only) or None, options.run_no)
+
+
+def _stage_lots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lots = spark.read.parquet(options.lots)
+    if not options.layers:
+        return Output(spark, f"{options.out}/parcel_points").stage(lot_points(lots))
+    shapes = load_tables(spark, options.data, "block_shapes", "zone_shapes")
+    return stage_lots(lots, *shapes, options.out, {column_name(layer.name): layer for layer in options.layers})
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return ingest_folder(spark, options.folder, options.out)
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    pattern, stage = _FILE_KINDS[options.kind]
-    files = folder_files(spark, options.folder, options.kind, options.encoding, pattern)
+    (_, stage), suffix = STAGINGS[options.kind], ".dbf" if options.kind in DBASE_KINDS else ".csv"
+    files = folder_files(spark, options.folder, options.kind, options.encoding, suffix)
     return stage(files, options.out, options.id_field) if options.kind == "parcels" else stage(files, options.out)
 
 
+def _inputs(spark: SparkSession, options: argparse.Namespace, geography: Geography, reviewed: bool) -> AllocationInputs:
+    inventory = Inventory.open(spark, options.inventory) if options.inventory else None
+    return load_inputs(spark, options.data, aoi=geography.scoped, lookups=reviewed, picks=reviewed, inventory=inventory)
+
+
+def _layer(text: str) -> Layer:
+    """A layer's name, maybe followed by a plus sign and its buffer."""
+    name, plus, distance = text.rpartition("+")
+    return Layer(name, float(distance)) if plus and distance.replace(".", "", 1).isdecimal() else Layer(text)
+
+
 def _requested_run(options: argparse.Namespace) -> Run:
     geography = GEOGRAPHIES[options.mode].with_columns(options.county_column, options.zone_column, options.zone2_column)
     return Run(options.project, replace(geography, null_ratio_to_zero=options.null_ratio_to_zero), options.year)
@@ -121,9 +143,9 @@ def _read_picks(options: argparse.Namespace, publication: Publication, keys: Seq
 def _read_answer(options: argparse.Namespace, publication: Publication, kind: str) -> DataFrame:
     if options.answer_format == "csv":
         return read_csv(publication.spark, options.answer)
-    pattern, stage = _FILE_KINDS[kind]
-    files = folder_files(publication.spark, options.answer, kind, options.encoding, pattern)
-    if files.isEmpty():
+    _, stage = STAGINGS[kind]
+    files = folder_files(publication.spark, options.answer, kind, options.encoding, ".dbf")
+    if heads(files).isEmpty():
         raise InputError(f"no dBase file in {options.answer}")
     return stage(files, f"{publication.folder}/answers")
 
@@ -139,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder with the input tables")
 
     encoding = argparse.ArgumentParser(add_help=False)
-    encoding.add_argument("--encoding", choices=["utf-8", "windows-1252"], default="utf-8")
+    encoding.add_argument("--encoding", choices=ENCODINGS, default="utf-8")
 
     answer = argparse.ArgumentParser(add_help=False, parents=[encoding])
     answer.add_argument("--answer", help="file or folder with the analysts' answer to the last worklist")
@@ -155,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     for label in ("county", "zone", "zone2"):
         request.add_argument(f"--{label}-column", help=f"column with the {label} label, if not the mode's usual one")
     request.add_argument("--null-ratio-to-zero", action="store_true", help="publish undecided ratios as 0")
+    request.add_argument("--inventory", help="folder of a staged inventory to take the parcels and buildings from")
 
     parser = argparse.ArgumentParser("zonetally", description="Move block population estimates to planning zones.")
     add_command = parser.add_subparsers(dest="command", required=True).add_parser
@@ -163,15 +186,26 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", parents=[data, output], help="run a ready-made job and save its result")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'zonetally list'")
     run.add_argument("--year", type=int, help="estimate year, for the jobs that work on one")
+    run.add_argument("--layer", help="zone layer, for the jobs that work on one")
+    run.add_argument("--distance", type=float, help="buffer in feet, for the jobs that have one")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.set_defaults(action=_run_job)
 
     stage = add_command("stage", parents=[encoding, output], help="parse dBase or CSV files into an input table")
-    stage.add_argument("kind", choices=_FILE_KINDS)
+    stage.add_argument("kind", choices=STAGINGS)
     stage.add_argument("folder")
     stage.add_argument("--id-field", default="parcel_id", help="the parcel files' id field")
     stage.set_defaults(action=_stage)
 
+    ingest = add_command("ingest", parents=[output], help="stage a whole drop folder and account for every file")
+    ingest.add_argument("folder", help="holds the files as <kind>/<encoding>/<file>")
+    ingest.set_defaults(action=_ingest)
+
+    lots = add_command("lots", parents=[data, output], help="stage parcels that come as polygons")
+    lots.add_argument("lots", help="Parquet table with parcel_id and rings")
+    lots.add_argument("layers", nargs="*", type=_layer, metavar="layer", help="to tag by area; none gives inner points")
+    lots.set_defaults(action=_stage_lots)
+
     allocate = add_command("allocate", parents=[request, data, output], help="allocate and publish in one go")
     allocate.add_argument("--unreviewed", action="store_true", help="there are no lookups or picks yet")
     allocate.set_defaults(action=_allocate)
@@ -182,7 +216,14 @@ def _parser() -> argparse.ArgumentParser:
     sit.set_defaults(action=_sit)
 
     locate = add_command("locate", parents=[project, data, answer, output], help="allocate from geometry or take picks")
-    locate.add_argument("layers", nargs="+", metavar="layer", help="the zone layers to cross, the counties first")
-    locate.add_argument("--aoi-layer", help="allocate only the blocks that touch this layer")
+    layers_help = "the zone layers to cross, the counties first; park+1320 has a buffer of 1320 feet"
+    locate.add_argument("layers", nargs="+", type=_layer, metavar="layer", help=layers_help)
+    locate.add_argument("--aoi-layer", type=_layer, help="allocate only the blocks that touch this layer or its buffer")
     locate.set_defaults(action=_locate)
+
+    layers = add_command("layers", parents=[data, output], help="publish each zone layer as a project, or replace some")
+    layers.add_argument("--year", type=int, required=True)
+    layers.add_argument("--only", nargs=2, action="append", default=[], metavar=("PROJECT", "LAYER"))
+    layers.add_argument("--run-no", type=int, default=1, help="number that the published rows carry")
+    layers.set_defaults(action=_publish_layers)
     return parser
