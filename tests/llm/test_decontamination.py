@@ -4,9 +4,10 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, with_clashing
+from tests.llm.corpus import ascii_lower, documents, odd_rows, plan_of, prose, with_clashing
 from tests.support.rows import assert_same_rows, table
 from zonetally.llm.decontamination import Contamination, benchmark_overlap, drop_contaminated
+from zonetally.runtime import Scratch, materialize
 
 ITEMS = "item_id bigint, text string"
 
@@ -39,7 +40,7 @@ def found_overlap(spark, rows, items, rule=Contamination()):
 
 
 @pytest.mark.parametrize(
-    "rule", [Contamination(), Contamination(max_broadcast_rows=120), Contamination(window_words=2)]
+    "rule", [Contamination(), Contamination(max_filter_bytes=120), Contamination(window_words=2)]
 )
 def test_overlap_equals_a_search_at_every_word(spark, rule):
     draw = random.Random(1)
@@ -75,6 +76,23 @@ def test_a_window_that_many_items_share_names_them_all(spark, no_broadcasts):
     assert_same_rows(found_overlap(spark, rows, items), plain_overlap(rows, items))
 
 
+def test_scans_and_broadcasts_do_not_grow_with_the_benchmark(spark, no_broadcasts, monkeypatch):
+    steps, store = [], Scratch.materialize
+
+    def recorded(scratch, rows):
+        stored = store(scratch, rows)
+        steps.append((plan_of(rows), len(stored.first().bitmap) if rows.columns == ["bitmap"] else 0))
+        return stored
+
+    monkeypatch.setattr(Scratch, "materialize", recorded)
+    docs = materialize(documents(spark, [(number, prose(number, 60)) for number in range(20)]))
+    items = table(spark, ITEMS, [(number, prose(number, 30)) for number in range(10, 3_000)])
+    assert drop_contaminated(docs, items, Contamination(max_filter_bytes=4_096)).count() == 10
+    plans, filter_words = zip(*steps)
+    assert len(re.findall("ReadSchema: struct<(?:doc_id:bigint,)?text:string>", "".join(plans))) == 2
+    assert "Broadcast" not in "".join(plans) and max(filter_words) == 4_096 / 8
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_no_documents_or_no_items(spark, rows, items):
     assert_same_rows(found_overlap(spark, rows, items), plain_overlap(rows, items))

@@ -4,24 +4,26 @@ A window of a benchmark item is a set of word shingles, each at its own offset.
 window contains all of them, so the prefix that the join needs is a single shingle: the rarest in the corpus.
 Its offset then fixes where the window would start, which must leave room for the window's length, and the
 words found there are compared with the window exactly.
+
+The corpus's shingles are never shuffled. While they are scanned, a Bloom filter of bounded size drops nearly all
+that the benchmark lacks, and the few that pass go on to an ordinary join.
 """
 
 from __future__ import annotations
 
-import math
 import string
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetally.llm.documents import KEY, join_by_key, keyed, without
 from zonetally.llm.expressions import or_empty
-from zonetally.operators.joins import join_on, salted_join
+from zonetally.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, join_on, salted_join
 from zonetally.runtime import Scratch, materialize
 
 _SHINGLE_WORDS = 3
+_MIN_FILTER_WORDS = 1 << 15
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
@@ -29,13 +31,13 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 class Contamination:
     """A document is contaminated if windows of ``window_words`` cover some and at least ``percent`` of its words.
 
-    No more than ``max_broadcast_rows`` hashed shingles of the benchmark are broadcast at a time. A larger
-    benchmark is searched for in slices of that size, with the same result.
+    All that is sent to every task is a filter of at most ``max_filter_bytes``. A benchmark with more shingles than
+    it has bytes lets more of the corpus through to the join, with the same result.
     """
 
     window_words: int = 13
     percent: int = 5
-    max_broadcast_rows: int = 4_000_000
+    max_filter_bytes: int = 16 << 20
 
     def holds(self) -> Column:
         return F.expr(f"n_hit > 0 AND 100 * n_hit >= {self.percent} * n_words")
@@ -51,7 +53,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: Contamination
 
     Null and empty texts have no words: such a document is clean and such an item matches nothing. An item with
     a null id hits words but is not listed. Repeated items count once and repeated documents each get their row.
-    No documents give no rows, and no items leave all clean. Other columns are ignored.
+    Texts of any length are searched whole, and of equally rare shingles any serves. No documents give no rows, and
+    no items leave all clean. Other columns are ignored.
     """
     counted = keyed(docs, F.size(_words()).cast("bigint").alias("n_words"))
     joined = join_by_key(counted, _hits(docs, benchmark, rule).drop("n_words"), "left")
@@ -83,22 +86,30 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFra
             "window_no", "shingle", "place AS offset", "size(words) AS length"
         )
 
-        def met(wanted: DataFrame) -> DataFrame:
-            return _joined_in_slices(in_corpus, scratch.materialize(wanted.distinct()), rule.max_broadcast_rows)
+        def maybe_among(wanted: DataFrame) -> DataFrame:
+            return in_corpus.where(_bloom_test(wanted.select("shingle"), rule.max_filter_bytes, scratch))
 
-        counts = met(in_windows.select("shingle")).groupBy("shingle").count()
+        counts = maybe_among(in_windows).groupBy("shingle").count()
         rarest = F.expr("min(struct(coalesce(count, 0) AS count, shingle, offset, length)) AS rarest")
         prefixes = salted_join(in_windows, counts, ["shingle"], "left").groupBy("window_no").agg(rarest)
-        probes = prefixes.select("rarest.*").where("count > 0").drop("count")
-
-        placed = met(probes).withColumn("start", F.expr("place - offset"))
+        probes = scratch.materialize(prefixes.select("rarest.*").where("count > 0").drop("count").distinct())
+
+        sightings = maybe_among(probes).selectExpr(
+            *KEY,
+            "bigint(size(words)) AS n_words",
+            "shingle",
+            "place",
+            f"greatest(place - {rule.window_words - 1}, 0) AS first",
+            f"slice(words, first + 1, {2 * rule.window_words - 1}) AS around",
+        )
+        placed = salted_join(scratch.materialize(sightings), probes, ["shingle"]).selectExpr("*", "place - offset AS start")
         candidates = scratch.materialize(
-            placed.where("start BETWEEN 0 AND size(words) - length").selectExpr(
+            placed.where("start BETWEEN 0 AND n_words - length").selectExpr(
                 *KEY,
-                "bigint(size(words)) AS n_words",
+                "n_words",
                 "start",
                 "start + length AS stop",
-                "concat_ws(' ', slice(words, start + 1, length)) AS passage",
+                "concat_ws(' ', slice(around, start - first + 1, length)) AS passage",
             )
         )
         found = scratch.materialize(_matched_to_windows(candidates, windows))
@@ -134,11 +145,15 @@ def _shingles(texts: DataFrame) -> DataFrame:
     return places.selectExpr("*", f"xxhash64({words}) AS shingle")
 
 
-def _joined_in_slices(in_corpus: DataFrame, wanted: DataFrame, max_rows: int) -> DataFrame:
-    """Join on ``shingle`` while scanning, so that the shingles of the corpus are never shuffled."""
-    n_slices = max(math.ceil(wanted.count() / max_rows), 1)
-    slices = (wanted.where(F.pmod(F.xxhash64("shingle"), n_slices) == number) for number in range(n_slices))
-    return reduce(DataFrame.union, (in_corpus.join(F.broadcast(part), "shingle") for part in slices))
+def _bloom_test(wanted: DataFrame, max_bytes: int, scratch: Scratch) -> Column:
+    """True for every wanted ``shingle`` and for few others. A shingle sets three bits of one 64-bit word."""
+    n_words = max(min(max(wanted.count(), _MIN_FILTER_WORDS), max_bytes // 8), 1)
+    word = F.expr(f"int(shiftrightunsigned(shingle, 18) % {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (0, 6, 12)))
+    unset = wanted.sparkSession.range(n_words).selectExpr("int(id) AS word", "0L AS bits")
+    words = unset.union(wanted.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = scratch.materialize(words.selectExpr("sort_array(collect_list(struct(word, bits))).bits AS bitmap"))
+    return F.bitwise_not(F.get(bitmap.scalar(), word)).bitwiseAND(bits) == 0
 
 
 def _covered(found: DataFrame) -> DataFrame:
@@ -155,5 +170,10 @@ def _covered(found: DataFrame) -> DataFrame:
 
 
 def _items(found: DataFrame, owners: DataFrame) -> DataFrame:
-    items = salted_join(found.select(*KEY, "window_no"), owners, ["window_no"])
+    """A window is hot by the rows that it makes: its documents times its items."""
+    holders = found.select(*KEY, "window_no").distinct()
+    n_docs, n_items = (rows.groupBy("window_no").count() for rows in (holders, owners))
+    sizes = n_docs.toDF("window_no", "n_docs").join(n_items, "window_no")
+    made = sizes.selectExpr("xxhash64(window_no)", "double(n_docs) * count AS n_rows").where(f"n_rows >= {HOT_KEY_ROWS}")
+    items = salted_join(holders, owners, ["window_no"], hot=dict(made.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)))
     return items.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
