@@ -1,9 +1,12 @@
+import math
 import random
+import re
 
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.rows import assert_same_rows, table
+from zonetally.llm.dictionaries import compressor, train_dictionaries
 from zonetally.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -47,6 +50,36 @@ def test_the_whole_text_counts_whatever_its_case_and_punctuation(spark, model):
     assert scores[1] >= 0.7 > scores[2]
 
 
+def test_stray_matches_do_not_add_up_in_a_very_long_text(spark, model):
+    text = " ".join(f"{prose(number, 25_000)} {INSULTS[number % 6]}" for number in range(8))
+    assert with_toxicity(documents(spark, [(1, text)]), model).first().score < 0.3
+
+
+def test_scores_equal_compressing_each_window_in_turn(spark, model):
+    def plain_score(text):
+        plain = f" {re.sub(r'[^0-9a-z\x80-\U0010ffff]', ' ', text.lower()).strip(' ')} ".encode()
+        windows = [plain[start : start + 60] + bytes(32) for start in range(0, max(len(plain) - 5, 1), 55)]
+        sizes = ([len(compressor(own).compress(each)) for own in (model.toxic, model.ordinary, b"")] for each in windows)
+        weights = [model.weights[sum(min(others) - toxic >= least for least in (2, 5))] for toxic, *others in sizes]
+        stretches = [sum(weights[start:stop]) for stop in range(len(weights) + 1) for start in range(stop + 1)]
+        ratio = math.exp(sum(weights)) + math.exp(max(stretches)) / (len(weights) + 1) ** 2
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.asinh(math.log(ratio))))
+
+    rows = [(1, "É!"), (2, "...Grolk,\nZOUNK..."), *((number, text_of(number)) for number in range(3_000, 3_060))]
+    scored = with_toxicity(documents(spark, rows), model).select("doc_id", "score")
+    assert_same_rows(scored, [(doc_id, plain_score(text)) for doc_id, text in rows])
+
+
+def test_each_dictionary_holds_passages_of_its_own_class_and_keeps_its_size():
+    classes = [[f" {text_of(n)} ".encode() for n in range(600) if (n % 6 == 0) == toxic] for toxic in (True, False)]
+    toxic, ordinary = dictionaries = train_dictionaries(*classes, 10_000)
+    for dictionary, texts in zip(dictionaries, classes):
+        assert dictionary and all(passage in b"\n".join(texts) for passage in dictionary.split(b"\n"))
+    assert all(insult.encode() in toxic and insult.encode() not in ordinary for insult in INSULTS)
+    for small, whole in zip(train_dictionaries(*classes, 50), dictionaries):
+        assert 0 < len(small) <= 50 and whole.endswith(small)
+
+
 def test_odd_rows_stay_with_their_own_columns(spark, model):
     docs = documents(spark, [*odd_rows(), (None, text_of(6)), (10_005, text_of(12))])
     kept = drop_toxic(docs, model, 0.7)

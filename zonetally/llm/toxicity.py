@@ -1,130 +1,72 @@
 """Toxicity by compression distance: which of two Zstandard dictionaries makes a window of text shorter.
 
-Toxic text differs from ordinary text in a few words of every hundred. Dictionaries of arbitrary frequent
-passages differ by more than that through chance alone, and so do matches that cover half a word. Hence:
+One dictionary holds passages of toxic texts and the other of ordinary ones (see ``dictionaries``). Every window is
+compressed with both, and its *saving* is by how many bytes the toxic one wins. Texts that the dictionaries have not
+seen show how much likelier a saving of each size is in toxic text: that is a window's evidence.
 
-- Every word is spelled as two codes of eight bytes, for its stem and for itself, so that matches are whole.
-- Each dictionary is trained to hold the terms that set its class apart, after which both get the same
-  common words, whose savings cancel out.
-
-A window is flagged if the toxic dictionary saves at least a threshold of bytes on it. That threshold, and the
-curve from flagged windows to a probability, are calibrated on texts that the dictionaries have not seen.
+A text is toxic throughout or in some stretch. Windows without a saving count against it, and the best stretch is
+discounted by the number of stretches that there are. So stray matches do not add up in a long text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
+from functools import partial
+from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.llm.arrays import hashed, offsets, owners, release_memory, slices, split_words
+from zonetally.llm.arrays import offsets, release_memory, slices
+from zonetally.llm.dictionaries import compressor, plain_texts, train_dictionaries, windows_of
 from zonetally.llm.documents import digest, keyed
 
-WORDS_PER_WINDOW = 32
+# The savings, in bytes, from which a window counts as matching once and as matching at length.
+THRESHOLDS = (2, 5)
 
-_STEM_LETTERS = 5
-_BYTES_PER_WORD = 16
 _TEXT_BYTES_AT_A_TIME = 2 << 20
-# Zstandard stores a window as it is unless it saves ten bytes or so, which would hide a single match.
-_PADDING = bytes(48)
-_COMMON_WORDS = 256
-_MAX_TERMS = 8_192
-# A term marks a class if its odds there are thirty times those of all terms, and its likelihood ratio is so high
-# that only this many of the class's terms should reach it by chance. Those are rare words, and do little harm.
-_CHANCE_TERMS = 30
-_MIN_ODDS_RATIO = 30.0
-_THRESHOLDS = range(2, 13)
 _FOLDS = 3
-_RIDGE = 0.05
-_MODEL = "toxic binary, ordinary binary, threshold bigint, coefficients array<double>"
-# The faster strategies keep one dictionary entry per hash slot and so overlook some terms.
-_SEARCH = dict(strategy=zstandard.STRATEGY_LAZY, window_log=18, hash_log=16, chain_log=16, search_log=3, min_match=6)
-
-
-class Spelled(NamedTuple):
-    """Texts end to end as ``places`` in a vocabulary, whose ``spellings`` each name two of the ``codes``."""
-
-    codes: np.ndarray
-    spellings: np.ndarray
-    places: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Spelled:
-        words = split_words(texts)
-        bare = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pN]+", ""))
-        stems, wholes = pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS).dictionary_encode(), bare.dictionary_encode()
-        codes = np.concatenate([~hashed(stems.dictionary), hashed(wholes.dictionary)])
-        spellings = np.column_stack([stems.indices.to_numpy(), wholes.indices.to_numpy() + len(stems.dictionary)])
-        return cls(codes, spellings, words.places, words.lengths)
-
-    def only(self, chosen: np.ndarray) -> Spelled:
-        return self._replace(places=self.places[np.repeat(chosen, self.lengths)], lengths=self.lengths[chosen])
-
-    def written(self, places: np.ndarray) -> bytes:
-        return self.codes[self.spellings].take(places, axis=0).tobytes()
-
-
-@dataclass(frozen=True)
-class Dictionaries:
-    toxic: bytes
-    ordinary: bytes
-
-    @classmethod
-    def train(cls, texts: Spelled, is_toxic: np.ndarray) -> Dictionaries:
-        toxic, ordinary = _support(texts.only(is_toxic)), _support(texts.only(~is_toxic))
-        marking = _marking_terms(toxic, ordinary), _marking_terms(ordinary, toxic)
-        frequent = np.argsort(np.bincount(texts.places), kind="stable")[-_COMMON_WORDS:]
-        common = texts.written(frequent[~np.isin(texts.spellings[frequent], np.concatenate(marking)).any(axis=1)])
-        return cls(*(texts.codes[terms].tobytes() + common for terms in marking))
-
-    def savings(self, texts: Spelled) -> tuple[np.ndarray, np.ndarray]:
-        """By how many bytes the toxic dictionary beats the other on each window, and each text's number of windows."""
-        n_windows = -(-texts.lengths // WORDS_PER_WINDOW)
-        text, word_bounds = owners(n_windows), offsets(texts.lengths)
-        starts = word_bounds[text] + (np.arange(len(text)) - offsets(n_windows)[text]) * WORDS_PER_WINDOW
-        bounds = (np.append(starts, word_bounds[-1]) * _BYTES_PER_WORD).tolist()
-        data = texts.written(texts.places)
-        windows = [data[start:stop] + _PADDING for start, stop in zip(bounds, bounds[1:])]
-        return _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic), n_windows
+_MODEL = "toxic binary, ordinary binary, weights array<double>, intercept double, slope double"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Under 150 kB, whatever it was trained on."""
+    """Two dictionaries, a window's evidence by the thresholds that it reaches, and the line from that to log odds."""
 
-    dictionaries: Dictionaries
-    threshold: int
-    coefficients: tuple[float, ...]
+    toxic: bytes
+    ordinary: bytes
+    weights: Sequence[float]
+    intercept: float
+    slope: float
 
     @classmethod
-    def fit(cls, texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-        spelled, folds = Spelled.of(texts), np.arange(len(texts)) % _FOLDS
-        release_memory()
-
-        def unseen_savings(held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return Dictionaries.train(spelled.only(~held_out), is_toxic[~held_out]).savings(spelled.only(held_out))
-
-        savings, n_windows = map(np.concatenate, zip(*(unseen_savings(folds == fold) for fold in range(_FOLDS))))
+    def fit(cls, texts: Sequence[bytes], is_toxic: np.ndarray, dictionary_bytes: int) -> ToxicityModel:
+        def trained_on(chosen: np.ndarray) -> list[bytes]:
+            classes = (list(compress(texts, chosen & own)) for own in (is_toxic, ~is_toxic))
+            return train_dictionaries(*classes, dictionary_bytes)
+
+        folds = np.arange(len(texts)) % _FOLDS
+        unseen = (_grades(list(compress(texts, folds == fold)), *trained_on(folds != fold)) for fold in range(_FOLDS))
+        grades, n_windows = map(np.concatenate, zip(*unseen))
         labels = is_toxic[np.argsort(folds, kind="stable")]
-        fits = {
-            threshold: _logistic_fit(_features(savings >= threshold, n_windows), labels) for threshold in _THRESHOLDS
-        }
-        threshold = min(fits, key=fits.get)
-        return cls(Dictionaries.train(spelled, is_toxic), threshold, fits[threshold][1])
+
+        # A long text counts as no more than fifty windows, so that it cannot stand for its class.
+        votes = np.repeat(50 / np.maximum(n_windows, 50), n_windows)
+        in_toxic, in_ordinary = (
+            np.bincount(grades, votes * np.repeat(own, n_windows), len(THRESHOLDS) + 1) + (own.sum() + 1) / (len(own) + 2)
+            for own in (labels, ~labels)
+        )
+        weights = np.maximum.accumulate(np.log(in_toxic / in_toxic.sum() / (in_ordinary / in_ordinary.sum())))
+        line = _logistic_fit(_evidence(weights[grades], n_windows), labels)
+        return cls(*trained_on(folds >= 0), weights.tolist(), *line)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        savings, n_windows = self.dictionaries.savings(Spelled.of(texts))
-        probabilities = _sigmoid(_features(savings >= self.threshold, n_windows) @ self.coefficients)
-        return np.where(n_windows > 0, probabilities, 0.0)
+        grades, n_windows = _grades(plain_texts(texts), self.toxic, self.ordinary)
+        evidence = _evidence(np.take(self.weights, grades), n_windows)
+        return np.where(n_windows > 0, _sigmoid(self.intercept + self.slope * evidence), 0.0)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. It depends on the text alone, and is 0 without words."""
@@ -139,13 +81,18 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, max_bytes: int = 24 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int = 12_000,
+    max_bytes: int = 24 << 20,
+    dictionary_bytes: int = 110 << 10,
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     One task learns from a seeded sample of at most ``max_texts`` whole texts and ``max_bytes``, of which one text
     may take a tenth, and sends back only the model. Equal texts count once, as toxic if any label says so. Null
-    ids, labels and texts teach nothing. Without toxic examples no text scores above 0.5.
+    ids, labels and texts teach nothing. Without toxic examples no text scores above 0.5. Each dictionary holds at
+    most ``dictionary_bytes``, by default the size that Zstandard itself trains.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = keyed(docs, F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes // 10))
@@ -154,18 +101,19 @@ def train_toxicity_model(
     totals = accumulate(row.size for row in drawn)
     is_toxic = {row.digest: row.toxic == 1 for row, total in zip(drawn, totals) if total <= max_bytes}
     if not is_toxic:
-        return ToxicityModel.fit(pa.array([], pa.string()), np.zeros(0, bool))
+        return ToxicityModel.fit([], np.zeros(0, bool), dictionary_bytes)
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"digest": list(is_toxic), "toxic": list(is_toxic.values())}))
     sample = docs.select(digest(), "text").join(F.broadcast(wanted), "digest").distinct()
-    [fit] = sample.repartition(1).sortWithinPartitions("digest").mapInArrow(_fit_sample, _MODEL).collect()
-    return ToxicityModel(Dictionaries(bytes(fit.toxic), bytes(fit.ordinary)), fit.threshold, tuple(fit.coefficients))
+    in_one_task = sample.repartition(1).sortWithinPartitions("digest")
+    return ToxicityModel(*in_one_task.mapInArrow(partial(_fit_sample, dictionary_bytes), _MODEL).collect()[0])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, replacing a column of that name. No shuffle.
 
-    Null, empty and blank texts score 0, repeated rows score alike and no rows give no rows.
+    Texts of any length are read whole. Null, empty and blank ones score 0, repeated rows score alike and no rows
+    give no rows.
     """
     return docs.withColumn("score", model.score("text"))
 
@@ -175,71 +123,47 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float) -> DataFram
     return docs.where(model.score("text") < cutoff)
 
 
-def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sample = pa.Table.from_batches(batches).combine_chunks()
-    model = ToxicityModel.fit(sample["text"].chunk(0), sample["toxic"].to_numpy())
+def _fit_sample(dictionary_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, labels = zip(*((plain_texts(batch["text"]), batch["toxic"].to_pylist()) for batch in batches))
+    model = ToxicityModel.fit(list(chain(*texts)), np.concatenate(labels), dictionary_bytes)
+    del texts
     release_memory()
-    calibration = {"threshold": model.threshold, "coefficients": model.coefficients}
-    yield pa.RecordBatch.from_pylist([vars(model.dictionaries) | calibration])
+    yield pa.RecordBatch.from_pylist([vars(model)])
 
 
-def _support(texts: Spelled) -> np.ndarray:
-    """For each term, the lesser of its numbers of texts and of different surroundings.
+def _grades(texts: Sequence[bytes], toxic: bytes, ordinary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the ``THRESHOLDS`` each window's saving reaches, and each text's number of windows."""
+    as_toxic, as_ordinary, alone = (compressor(dictionary).compress for dictionary in (toxic, ordinary, b""))
 
-    So neither one text that repeats a word nor many copies of one passage can make a term look typical.
-    """
-    words = texts.codes[texts.spellings[:, 1]].astype(np.uint32)[texts.places]
-
-    def n_distinct(per_word: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(texts.codes), np.int64)
-        for terms in texts.spellings.T:
-            pairs = (terms.astype(np.int64) << 32)[texts.places]
-            pairs |= per_word
-            pairs.sort()
-            repeats = pairs[1:] == pairs[:-1]
-            pairs >>= 32
-            counts += np.bincount(pairs, minlength=len(counts)) - np.bincount(pairs[1:][repeats], minlength=len(counts))
-        return counts
-
-    return np.minimum(n_distinct(owners(texts.lengths)), n_distinct(np.roll(words, 1) * 3 + np.roll(words, -1)))
-
-
-def _marking_terms(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The terms whose support is significantly and markedly higher in one class than in the other, the best last."""
-    terms = np.flatnonzero(own)
-    if not (own.any() and other.any()):
-        return terms[:0]
-    here, there = own[terms], other[terms]
-    expected, share = own.sum() / (own.sum() + other.sum()), here / (here + there)
-    evidence = here * np.log(share / expected) + there * np.log(np.maximum(1 - share, 1e-12) / (1 - expected))
-    marked = here * (1 - expected) >= _MIN_ODDS_RATIO * there * expected
-    chosen = np.flatnonzero(marked & (evidence >= np.log(len(terms) / _CHANCE_TERMS)))
-    return terms[chosen[np.argsort(evidence[chosen], kind="stable")][-_MAX_TERMS:]]
-
-
-def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
-    compressor = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(bytes(8) + dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-        compression_params=zstandard.ZstdCompressionParameters(**_SEARCH),
-    )
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
-
-
-def _features(flagged: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    n_flagged = np.bincount(owners(n_windows), flagged, len(n_windows))
-    return np.column_stack([np.ones(len(n_windows)), n_flagged / (n_windows + 1), np.log1p(n_flagged), n_flagged > 1])
-
-
-def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, tuple[float, ...]]:
-    """The loss and coefficients of a lightly regularised logistic regression, by Newton's method."""
-    coefficients = np.zeros(features.shape[1])
+    def saving(window: bytes) -> int:
+        """A match in the ordinary dictionary may displace a better one within the window. That is no saving."""
+        size, to_beat = len(as_toxic(window)), len(as_ordinary(window))
+        return min(to_beat, len(alone(window))) - size if size < to_beat else 0
+
+    savings = [list(map(saving, windows_of(text))) for text in texts]
+    return np.digitize(list(chain(*savings)), THRESHOLDS), np.array(list(map(len, savings)), np.int64)
+
+
+def _evidence(of_windows: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    """Each text's log likelihood ratio, on a scale that flattens out so that no single text can tilt a fit."""
+
+    def of_text(own: np.ndarray) -> float:
+        so_far = np.append(0, own.cumsum())
+        best_stretch = (so_far - np.minimum.accumulate(so_far)).max()
+        return np.logaddexp(so_far[-1], best_stretch - 2 * np.log1p(len(own)))
+
+    bounds = offsets(n_windows)
+    return np.arcsinh([of_text(of_windows[start:stop]) for start, stop in zip(bounds, bounds[1:])])
+
+
+def _logistic_fit(evidence: np.ndarray, labels: np.ndarray) -> list[float]:
+    """The intercept and slope of a lightly regularised logistic regression, by Newton's method."""
+    features, line, ridge = np.column_stack([np.ones(len(labels)), evidence]), np.zeros(2), 0.05
     for _ in range(30):
-        predicted = _sigmoid(features @ coefficients)
-        slope = features.T @ (predicted - labels) + _RIDGE * coefficients
-        curvature = (features.T * (predicted * (1 - predicted))) @ features + _RIDGE * np.eye(len(coefficients))
-        coefficients -= np.linalg.solve(curvature, slope)
-    margins = features @ coefficients
-    return float(np.logaddexp(0, np.where(labels, -margins, margins)).sum()), tuple(coefficients.tolist())
+        predicted = _sigmoid(features @ line)
+        curvature = (features.T * (predicted * (1 - predicted))) @ features + ridge * np.eye(2)
+        line -= np.linalg.solve(curvature, features.T @ (predicted - labels) + ridge * line)
+    return line.tolist()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
