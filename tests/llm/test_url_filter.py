@@ -1,5 +1,6 @@
 """All URLs here are made up."""
 
+import math
 import random
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import plan_of, prose, with_clashing
 from tests.support.rows import assert_same_rows, table
 from zonetally.llm.queries import URL_RULES
-from zonetally.llm.url_filter import UrlModel, judge_urls, label_by_rules, train_url_model
+from zonetally.llm.url_filter import Rule, UrlModel, judge_urls, label_by_rules, train_url_model
+from zonetally.llm.url_labels import starter_labels, url_labels
 
 LABELLED = "url string, verdict string"
 
@@ -34,6 +36,55 @@ def test_the_model_judges_urls_that_it_has_not_seen(spark):
     assert "Python" not in plan_of(judged) and "Exchange" not in plan_of(judged)
 
 
+def murmur3(content, seed=42):
+    """Spark's 32-bit hash, which takes the last bytes of a string one at a time."""
+
+    def rotated(word, bits):
+        return (word % 2**32 << bits | word % 2**32 >> 32 - bits) % 2**32
+
+    whole = len(content) // 4 * 4
+    for start, length in [*((at, 4) for at in range(0, whole, 4)), *((at, 1) for at in range(whole, len(content)))]:
+        word = int.from_bytes(content[start : start + length], "little", signed=True)
+        seed = rotated(seed ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    seed = seed % 2**32 ^ len(content)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed
+
+
+def plain_probability(model, host, path):
+    terms = {
+        murmur3(marked[start : start + length].encode(), murmur3(name))
+        for name, marked in ((b"host", f"#{host}#"), (b"path", f"#{path}#"))
+        for length in (3, 4, 5)
+        for start in range(len(marked) - length + 1)
+    }
+    buckets = {murmur3(term.to_bytes(4, "little")) % len(model.weights) for term in terms}
+    return 1 / (1 + math.exp(-model.intercept - sum(model.weights[bucket] for bucket in buckets)))
+
+
+def test_the_starter_table_teaches_hosts_that_are_held_out(spark):
+    held_out = F.expr("crc32(split_part(url, '/', 3)) % 4 = 0")
+    model = train_url_model(starter_labels(spark).where(~held_out))
+    unseen = starter_labels(spark).where(held_out).union(table(spark, LABELLED, [("x://é.test/😀", "allow")]))
+    judged = judge_urls(unseen.withColumnRenamed("verdict", "truth"), model).collect()
+    assert sum(row.verdict == row.truth for row in judged) >= 0.97 * len(judged)
+    assert all(row.block_probability == pytest.approx(plain_probability(model, row.host, row.path)) for row in judged)
+
+
+def test_the_labels_of_a_data_folder_replace_the_starter_table(spark, out_dir):
+    own = table(spark, LABELLED, labelled_urls(3, 5))
+    own.write.parquet(f"{out_dir}/url_labels.parquet")
+    assert_same_rows(url_labels(spark, out_dir), own)
+
+
+def test_of_equally_long_rules_one_that_blocks_wins(spark):
+    rules = [Rule("allow", "a.test", "/"), Rule("block", "test", "/x/")]
+    for ordered in (rules, rules[::-1]):
+        judged = judge_urls(table(spark, "url string", [("http://a.test/x/",)]), UrlModel(), ordered)
+        assert_same_rows(judged.select("rule", "verdict"), [("test/x/", "block")])
+
+
 def test_scoring_and_training_hash_a_term_to_the_same_bucket(spark):
     terms = spark.range(50).select(F.hash("id").alias("term")).withColumn("bucket", F.pmod(F.hash("term"), 64))
     assert all(HashingTF(numFeatures=64).indexOf(term) == bucket for term, bucket in terms.collect())

@@ -20,7 +20,8 @@ from zonetally.llm.token_counts import length_histogram
 from zonetally.llm.token_files import read_token_files, write_token_files
 from zonetally.llm.tokenizer import default_tokenizer_file
 from zonetally.llm.toxicity import ToxicityModel, train_toxicity_model, with_toxicity
-from zonetally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
+from zonetally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
+from zonetally.llm.url_labels import url_labels
 from zonetally.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
 from zonetally.runtime import materialize, new_folder
 from zonetally.sources.tables import load_table
@@ -88,9 +89,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the rules, or else by a model learned from the URLs that they decide."""
+    """Allow or block each page by the rules, or else by a model learned from a small table of labelled URLs."""
     pages = load_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, train_url_model(label_by_rules(pages, URL_RULES)), URL_RULES)
+    judged = judge_urls(pages, train_url_model(url_labels(spark, data_dir)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
