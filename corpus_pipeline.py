@@ -1,9 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Every stage takes a session, the documents that the stage before it kept and the data folder, and returns
-the same columns; the last adds ``size``, ``shard`` and ``slot``. Null and empty texts pass the three filters
-and end at mixing, having no tokens. Rows repeated in the input end at deduplication, while mixing repeats
-a document once per epoch that takes it. An empty table stays empty.
+Every stage takes a session, the documents that the stage before it kept and the data folder, and returns the same
+columns, whatever their names; only the last adds some. All read texts of any length whole, and leave an empty table
+empty.
 """
 
 from __future__ import annotations
@@ -15,35 +14,50 @@ from zonetally.llm.documents import load_texts
 from zonetally.llm.jaccard import drop_near_duplicates
 from zonetally.llm.mixing import resample
 from zonetally.llm.queries import MIXTURE, N_SHARDS, TOXICITY_CUTOFF, toxicity_model
-from zonetally.llm.sharding import assign_shards
+from zonetally.llm.sharding import assign_shards, store_shards
 from zonetally.llm.toxicity import drop_toxic
-from zonetally.runtime import Scratch, materialize
+from zonetally.runtime import Scratch, new_folder
 from zonetally.sources.tables import load_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the folder's ``labels`` finds toxic."""
+    """Drop what a model learned from the folder's ``labels`` finds toxic, a score exactly at the cutoff included.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXICITY_CUTOFF)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each family of exact and near copies."""
+    """Keep the document with the smallest id of each family of exact and near copies.
+
+    A hash of the text decides between equal ids, and of repeated rows one stays. Texts without words are no copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the folder's ``benchmark``."""
+    """Drop the documents of which exactly a twentieth or more repeats the folder's ``benchmark``.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the tokens."""
+    """Thin out or repeat each source's documents until it has its share of the tokens.
+
+    A null source or language is one like any other. Texts without words end here, and repeated rows are drawn together.
+    """
     return resample(docs, MIXTURE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its place in one of the contiguous shards of nearly equal bytes."""
-    return assign_shards(docs, N_SHARDS)
+    """Put the rows in a seeded order that parts the copies of a document, and cut it into shards of equal bytes.
+
+    Adds ``size``, ``shard`` and ``slot``, replacing columns of these names. Every row gets a slot of its own.
+    """
+    return assign_shards(docs, N_SHARDS, MIXTURE.seed)
 
 
 STAGES = [
@@ -55,11 +69,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    The shards stay in ``out_dir``, by default a new folder within the shared one, for ``sharding.read_shards``.
+    """
     docs = load_texts(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return store_shards(last(spark, docs, sf_dir), out_dir or new_folder(spark, "shards"))

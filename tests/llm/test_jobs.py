@@ -18,6 +18,7 @@ from tests.llm.test_quality import plain_measures
 from tests.support.rows import assert_same_rows
 from zonetally.llm import queries
 from zonetally.llm.quality import BASE_MEASURES
+from zonetally.llm.sharding import read_shards
 from zonetally.runtime import materialize
 
 
@@ -72,6 +73,12 @@ def test_every_page_gets_a_verdict(spark, small_data):
     assert all((row.verdict == "block") == (row.block_probability > 0.5) for row in verdicts if row.rule is None)
 
 
+def test_pages_that_no_rule_decides_are_judged_by_their_site(spark, data_root):
+    learned = queries.url_verdicts(spark, str(data_root / "sf0.1")).where("rule IS NULL")
+    outcomes = learned.selectExpr("contains(host, 'adult')", "verdict").distinct()
+    assert_same_rows(outcomes, [(True, "block"), (False, "allow")])
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = dict(rows_of(folder, "labels", "doc_id", "toxic"))
@@ -82,7 +89,7 @@ def test_held_out_toxicity(spark, data_root):
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, data_root):
+def test_each_stage_of_the_pipeline_takes_effect(spark, data_root, out_dir):
     folder = str(data_root / "sf0.01")
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), {}
     columns, all_ids = docs.columns, {row.doc_id for row in docs.collect()}
@@ -99,7 +106,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_root):
     assert ids["decontamination"] == {row[0] for row in overlap if not row[-1]} < ids["near_duplicates"]
     assert ids["mixing"] < ids["decontamination"] and len(results["mixing"]) > len(ids["mixing"])
     assert_same_rows(docs.select(columns), results["mixing"])
-    assert_same_rows(corpus_pipeline.run(spark, folder), results["sharding"])
+    assert_same_rows(corpus_pipeline.run(spark, folder, out_dir), results["sharding"])
+    assert_same_rows(read_shards(spark.newSession(), out_dir).select(docs.columns), results["sharding"])
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []])

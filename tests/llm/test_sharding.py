@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +12,11 @@ from zonetally.llm.sharding import assign_shards, write_shards
 ROWS = [(number * 3, prose(number, 5 + number * 7 % 90), "en", "a") for number in range(600)]
 
 
-def assert_cut_by_bytes(placed, n_shards):
+def assert_cut_by_bytes(placed, n_shards, by_id=True):
     """Walking through the shards slot by slot meets the ids in order, and each row's middle in its own shard."""
     in_order = sorted(placed, key=lambda row: (row.shard, row.slot))
     ids = [-1 if row.doc_id is None else row.doc_id for row in in_order]
-    assert ids == sorted(ids)
+    assert (ids == sorted(ids)) == by_id
     total, offset, filled = sum(row.size for row in placed), 0, Counter()
     for row in in_order:
         assert row.size == len((row.text or "").encode()) + 1
@@ -42,6 +43,14 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
     assert "Python" not in plan_of(placed)
 
 
+def test_a_seeded_order_parts_copies_and_does_not_depend_on_partitioning(spark):
+    first, again = (assign_shards(documents(spark, ROWS * 3 + odd_rows(), n), 4, seed=1).collect() for n in (1, 5))
+    assert_cut_by_bytes(first, 4, by_id=False)
+    assert_same_rows(first, again)
+    in_order = sorted(first, key=lambda row: (row.shard, row.slot))
+    assert sum(row.doc_id == after.doc_id for row, after in pairwise(in_order)) < 10
+
+
 def test_written_files_hold_runs_of_slots(spark, out_dir):
     written = write_shards(documents(spark, ROWS), 4, out_dir)
     assert_cut_by_bytes(written.collect(), 4)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonetally.llm.documents import in_divisible_order, keyed, unpacked, whole_row
@@ -11,12 +11,14 @@ from zonetally.runtime import materialize
 from zonetally.sources.outputs import Output
 
 
-def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, seed: int | None = None) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, a document's place in its shard from 0 without gaps.
 
     The documents are laid end to end by ``doc_id``, each taking its UTF-8 bytes and one for a separator.
     The line is cut into ``n_shards`` equal lengths and a document goes where its middle lies. So a shard
     misses the mean by less than the largest document, and one longer than the mean may leave a shard empty.
+    With a ``seed`` the order is a random one instead, in which every copy of a document is drawn on its own. That is
+    the order to train on, and takes one more shuffle.
 
     A null or empty text has size 1. Null ids come first, equal ids are ordered by a hash of the text, and
     repeated rows each get their own slot. No rows give no rows. Input columns with the names of the added
@@ -26,6 +28,10 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
         raise ValueError("n_shards must be at least 1")
     size = F.expr("coalesce(octet_length(text), 0) + 1L").alias("size")
     sized, order = in_divisible_order(keyed(docs, whole_row(), size))
+    if seed is not None:
+        copies = Window.partitionBy(*order).orderBy(F.col("row").dropFields("text").cast("string"))
+        sized = sized.withColumn("draw", F.xxhash64(F.lit(seed), *order, F.row_number().over(copies)))
+        order = ("draw", *order)
     outline = materialize(sized.drop("row"))
     sums = PrefixSums(outline, order, {"bytes_before": "size", "rows_before": "1L"})
     total = outline.agg(F.sum("size")).first()[0] or 1
@@ -37,6 +43,15 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, n_shards: int, folder: str) -> DataFrame:
-    """Write ``assign_shards`` as Parquet, a subfolder per shard and each file in slot order, and read it back."""
-    in_order = assign_shards(docs, n_shards).sortWithinPartitions("shard", "slot")
-    return Output(docs.sparkSession, folder, partition_by="shard").stage(in_order)
+    """``assign_shards`` by id, then ``store_shards``."""
+    return store_shards(assign_shards(docs, n_shards), folder)
+
+
+def store_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write assigned rows as Parquet, a subfolder per shard and each file in slot order, and read them back."""
+    return Output(placed.sparkSession, folder, partition_by="shard").stage(placed.sortWithinPartitions("shard", "slot"))
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete set of shards in a folder."""
+    return Output(spark, folder).read()
