@@ -1,12 +1,14 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, spaced_words
 from tests.support.rows import assert_same_rows
+from zonetally.llm import queries
 from zonetally.llm.mixing import Mixture, Weights, leaf_budgets, mix, resample
 
 # Documents of ten words per language and source.
@@ -85,3 +87,35 @@ def test_no_rows_and_bad_settings(spark):
         Weights({"web": -1})
     with pytest.raises(ValueError):
         Mixture(max_epochs=0)
+
+
+def plain_budgets(available, mixture, budget, node=()):
+    """Fill the children of a node level by level, dropping those that run out."""
+    if len(node) == len(mixture.levels):
+        return {node: int(budget + Fraction(1, 2))}
+    level, room, given = mixture.levels[len(node)], Counter(), {}
+    for path, n_tokens in available.items():
+        if path[: len(node)] == node:
+            room[path[len(node)]] += n_tokens * mixture.max_epochs
+    while wanting := {name: Fraction(level.named.get(name, level.others)) for name in room.keys() - given.keys()}:
+        offers = {name: (budget - sum(given.values())) * own / sum(wanting.values()) for name, own in wanting.items()}
+        given |= {name: room[name] for name in offers if offers[name] >= room[name]} or offers
+    below = (plain_budgets(available, mixture, share, (*node, name)) for name, share in given.items())
+    return {path: share for budgets in below for path, share in budgets.items()}
+
+
+def test_the_job_equals_a_walk_through_every_epoch(spark, data_root):
+    folder, mixture, leaves = str(data_root / "sf0.01"), queries.MIXTURE, defaultdict(list)
+    orders = ", ".join(f"xxhash64({mixture.seed}, {epoch}, doc_id, xxhash64(text))" for epoch in range(3))
+    for row in spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", f"array({orders}) AS order").collect():
+        domain = mixture.domain_of_source.get(row.source, mixture.default_domain)
+        leaves[domain, row.lang, row.source].append((row.doc_id, len(spaced_words(row.text)), row.order))
+    available = {path: sum(n_tokens for _, n_tokens, _ in docs) for path, docs in leaves.items()}
+
+    expected = []
+    for path, left in plain_budgets(available, mixture, sum(available.values())).items():
+        for epoch in range(mixture.max_epochs):
+            for doc_id, n_tokens, _ in sorted(leaves[path], key=lambda doc: doc[2][epoch]):
+                expected += [(doc_id, path[0], n_tokens, epoch)] * (0 < n_tokens <= 2 * left)
+                left -= n_tokens
+    assert_same_rows(queries.mixed_documents(spark, folder).select("doc_id", "domain", "n_tokens", "epoch"), expected)

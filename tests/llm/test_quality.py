@@ -1,7 +1,9 @@
 import math
 import random
+import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,52 @@ def plain_measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_verdicts(texts, n_common):
+    """Whether each text of one language is kept, and its two distances."""
+
+    def kind_of(character):
+        category = unicodedata.category(character)
+        listed = (character in chars for chars in (" \t\n\v\f\r", ".,;:'\"()-", "!?", "#*$%&|<>"))
+        return [*listed, *map(category.startswith, (("Ll", "Lo", "M"), "Lu", "N", ""))].index(True)
+
+    short = Counter(word for text in texts for word in spaced_words(text) if len(word) <= 5)
+    common = sorted(short, key=lambda word: (-short[word], word))[:n_common]
+    ranks = ([[*common, word].index(word) for word in spaced_words(text)] for text in texts)
+    histograms = (
+        (np.array([np.bincount(list(map(kind_of, text)), minlength=8) for text in texts]), 0.2, 200, 12),
+        (np.array([np.bincount(own, minlength=n_common + 1) for own in ranks]), 0.3, 30, 3),
+    )
+    kept = passed = np.array([not plain_measures(text)[-1] for text in texts])
+    for _ in range(2):
+        examples, kept, distances = kept, passed, []
+        for counts, limit, fewest, slack in histograms:
+            totals = counts.sum(axis=1)
+            shares = counts / totals[:, None]
+            both = np.array(np.broadcast_arrays(shares, shares[examples].mean(axis=0)))
+            ratios = np.divide(both, both.mean(axis=0), out=np.ones_like(both), where=both > 0)
+            distances.append(np.sqrt((both * np.log2(ratios)).sum(axis=(0, 2)) / 2))
+            kept = kept & ((totals < fewest) | (distances[-1] ** 2 <= limit**2 + slack / totals))
+    return zip(kept.tolist(), *(own.tolist() for own in distances))
+
+
+def test_verdicts_equal_a_plain_computation(spark):
+    draw = random.Random(2)
+    # Made-up junk of every degree, so that many texts lie close to a threshold.
+    spoilers = (str.upper, lambda word: f"{word}!#", lambda word: "12345678", lambda word: word + "xxxxxx")
+    spoiled = [
+        " ".join(spoilers[n % 4](word) if draw.random() < n / 110 else word for word in prose(n, 25 + 2 * n).split())
+        for n in range(100)
+    ]
+    tied = ["b b b b a a c c c", "b b a a a a c c c", "b a c"]
+    languages = {"en": [row[1] for row in CLEAN[:60]] + spoiled}
+    languages[None] = [" ".join([own, *(f"filler{n}" for n in range(30))]) for own in tied]
+    rows = [(number, text, lang) for lang, texts in languages.items() for number, text in enumerate(texts)]
+    expected = [(n, *own) for texts in languages.values() for n, own in enumerate(plain_verdicts(texts, 2))]
+    assessed = assess_quality(documents(spark, rows), rules=QualityRules(n_common_words=2))
+    assert_same_rows(assessed.select("doc_id", "kept", "character_distance", "word_distance"), expected)
+    assert 20 < sum(not kept for _, kept, *_ in expected) < 80
+
+
 def test_base_measures_equal_a_plain_count(spark):
     draw = random.Random(1)
     lines = [prose(number, number) for number in range(14)] + ["", " ", "a " * 9, "<b>#1 & 50%</b> | $*", "x\r", "x"]

@@ -37,7 +37,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), pack
     id, and among them the smallest digest, are the component's ``representative``.
 
     A null, empty or blank text has no shingles and is a component of its own. Repeated rows link to each other.
-    A null id is the smallest only where all are null. No rows give no rows. Other columns are ignored.
+    A text of any length counts with all its shingles. A null id is the smallest only where all are null. No rows give
+    no rows. Other columns are ignored.
     """
     with scratch_for(docs) as scratch:
         rows = shingle_sets(docs, similarity, scratch, packing)

@@ -76,7 +76,8 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A null language or source is a node like any other. Documents without tokens, such as null and empty
     texts, and those under a weight of 0 are never drawn. Rows with the same id, null included, and the same
-    text are drawn together. No rows give no rows. Input columns with the names of the added ones are replaced.
+    text are drawn together. A text of any length is drawn whole if at least half of it fits the budget. No rows give
+    no rows. Input columns with the names of the added ones are replaced.
     """
     return unpacked(_drawn(docs, mixture).withColumn("domain", F.col("path")[0]), "domain", "n_tokens", "epoch")
 

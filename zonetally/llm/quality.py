@@ -68,7 +68,7 @@ def assess_quality(
     A language's shares are the mean shares of its texts that pass these rules, and null is a language like
     any other. Distances are null, and reject nothing, for a language without such texts and for an empty
     histogram. A null text is an empty one and fails. Repeated rows each count and get the same verdict.
-    No rows give no rows. Other columns are ignored.
+    Of equally frequent words, the first by code point is the commoner. No rows give no rows. Other columns are ignored.
     """
     with scratch_for(docs) as scratch:
         common = scratch.materialize(_common_words(docs if trusted is None else trusted, rules))
