@@ -43,8 +43,7 @@ def test_batches_count_once_and_snapshots_change_nothing(spark, out_dir):
     assert counts.read().count() == 0
     for batch in (0, 1, 1, 2, 2, 3, 4, 5, 6, 7):
         counts.add(table(spark, schema, [("all", 10**batch), (f"only {batch}", 1)]), batch)
-    everything = table(spark, "key string", [("all",)])
-    assert [counts.read(before, everything).first().n for before in (1, 2, 4, None)] == [1, 11, 1111, 11111111]
+    assert [counts.read(before).where("key = 'all'").first().n for before in (1, 2, 4, None)] == [1, 11, 1111, 11111111]
     folders_read = {Path(file).parents[1].name for file in counts.read().inputFiles()}
     assert folders_read == {"batch-000000000", "snapshot-000000004", "snapshot-000000006", "batch-000000007"}
 

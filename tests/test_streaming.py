@@ -11,13 +11,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support.expectations import SQL, Tables
 from tests.support.hamlet import START, hamlet, write_tables
 from tests.support.plain_files import estimates_file
-from tests.support.rows import assert_same_rows, table
+from tests.support.rows import arrow_table, assert_same_rows
 from zonetally import load_inputs
 from zonetally.catalog import jobs
 from zonetally.geography import CROSSED_ZONES, JURISDICTIONS
 from zonetally.operators.estimates import stack_years
 from zonetally.plans.tagging import REGIONAL_LAYERS
-from zonetally.sources import outputs
 from zonetally.sources.tables import SCHEMAS, load_table, load_tables
 from zonetally.streaming.gq_progress import GqReviewProgress
 from zonetally.streaming.job import landing_stream
@@ -113,32 +112,35 @@ def test_a_rerun_after_appended_rows_equals_a_fresh_run(spark, tables, tmp_path,
     assert_same_rows(jobs()[job](spark, data, out_dir), tables.rows(SQL[job]))
 
 
-def test_a_batch_of_one_key_opens_few_of_the_stored_files(spark, data_root, out_dir, monkeypatch):
-    data, opened, paths = str(data_root / "sf0.01"), {}, outputs.KeyedOutput.paths
-
-    def recording(stored, keys=None):
-        chosen = paths(stored, keys)
-        if keys is not None and chosen:
-            opened[stored.folder.removeprefix(f"{out_dir}/").split("/")[1]] = len(chosen) / len(paths(stored))
-        return chosen
-
-    monkeypatch.setattr(outputs, "_SMALLEST_PART_BYTES", 40)
-    changes, buildings, parcels, *shapes = load_tables(
-        spark, data, "building_changes", "buildings", "parcels", "block_shapes", "zone_shapes"
-    )
-    units, monthly = ParcelUnits(buildings, f"{out_dir}/units"), MonthlyNewUnits(parcels, f"{out_dir}/monthly")
-    population = ZonePopulation(load_inputs(spark, data), JURISDICTIONS, f"{out_dir}/population")
-    tagging = ParcelTagging(*shapes, REGIONAL_LAYERS, f"{out_dir}/tagging")
-    for job in (units, monthly):
-        job.handle(job.prepare(changes), 1)
-
-    monkeypatch.setattr(outputs.KeyedOutput, "paths", recording)
-    for job in (units, monthly):
-        job.handle(table(spark, SCHEMAS["building_changes"], [(-1, -1, "add", 7, 2, START, START)]), 2)
-    revision = (1, "estimates", "e.csv", "utf-8", START, estimates_file([2017], [["B1", 1, 1, 0, 1, 1]]))
-    population.handle(population.prepare(table(spark, SCHEMAS["deliveries"], [revision])), 1)
-    tagging.handle(table(spark, SCHEMAS["parcel_points"], [(1, 5.0, 5.0)]), 1)
-
-    static = {"buildings", "initial_totals", "parcel_jurisdictions", "shares", "unrevised", "atlas"}
-    assert set(opened) == static | {"last_changes", "totals", "seen"}
-    assert max(opened.values()) <= 1 / 6
+ONE_KEY = {
+    "building_changes": (-1, 1, "add", 7, 2, START, START),
+    "deliveries": (1, "estimates", "e.csv", "utf-8", START, estimates_file([2017], [["B1", 1, 1, 0, 1, 1]])),
+    "parcel_points": (1, 5.0, 5.0),
+}
+
+
+@pytest.mark.parametrize(
+    ("new_job", "static", "feed"),
+    [
+        (ParcelUnits, ["buildings"], "building_changes"),
+        (MonthlyNewUnits, ["parcels"], "building_changes"),
+        (partial(ParcelTagging, layers=REGIONAL_LAYERS), ["block_shapes", "zone_shapes"], "parcel_points"),
+        (partial(ZonePopulation, geography=JURISDICTIONS), [], "deliveries"),
+    ],
+)
+def test_a_later_batch_of_one_key_touches_only_that_key(spark, data_root, tmp_path, out_dir, new_job, static, feed):
+    data, landing = str(data_root / "sf0.01"), tmp_path / "landing"
+    job = new_job(*(load_tables(spark, data, *static) or [load_inputs(spark, data)]), folder=out_dir)
+    landing.mkdir()
+    job.catch_up(landing_stream(spark, str(landing), feed, 1))
+
+    # The stored static tables are corrupted on purpose: a batch that read any of them would fail.
+    for file in [*Path(out_dir).glob("seeds/**/*.parquet"), *Path(out_dir).glob("shares/**/*.parquet")]:
+        file.write_bytes(b"unreadable")
+    pq.write_table(arrow_table(SCHEMAS[feed], [ONE_KEY[feed]]), landing / "one.parquet")
+    query = job.start(landing_stream(spark, str(landing), feed, 1))
+    query.awaitTermination()
+
+    states = query.lastProgress.stateOperators
+    assert sum(state.numRowsTotal for state in states) > 500
+    assert all(1 <= state.numRowsUpdated <= 2 and state.customMetrics["rocksdbGetCount"] < 10 for state in states)

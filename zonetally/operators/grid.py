@@ -142,10 +142,6 @@ class Grid:
         """Points (``x``, ``y``) with the ``cell`` that each lies in."""
         return points.selectExpr("*", f"{self._cell_at('x', 'y')} AS cell")
 
-    def tile_at(self, x: str, y: str) -> str:
-        """SQL for the number of the tile that holds a point, and with it all of the point's cell."""
-        return Grid(self.cell_size * _TILE_CELLS)._root_at(x, y)
-
     def crowded_cells(self, points: DataFrame) -> dict[int, float]:
         """The ``hot_keys`` among the cells of some points."""
         return hot_keys(self.with_cells(points), ["cell"])

@@ -141,7 +141,7 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The shuffle files behind them are freed as soon as the copy is safe."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"
-        with _setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with overridden(self._spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             (rows.coalesce(self._max_files) if self._max_files else rows).write.parquet(folder, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(folder)
 
@@ -174,14 +174,19 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a ``with`` block."""
+    before = {name: value for name in settings if (value := spark.conf.get(name, None)) != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if before != value:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _hadoop_path(spark: SparkSession, location: str):

@@ -7,20 +7,18 @@ the newest one that Spark has marked complete. How long to keep older versions i
 from __future__ import annotations
 
 import hashlib
-import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonetally.runtime import Scratch, copy, estimated_bytes, make_empty_file, matching_paths, move, run_together
+from zonetally.runtime import Scratch, copy, make_empty_file, matching_paths, move, run_together
 
 _COMPLETE = "/_SUCCESS"
-_SMALLEST_PART_BYTES = 64 * 1024
 
 # RFC 4180 with a header. Labels keep their spaces, because a pick must quote them exactly.
 _CSV_WRITING = {
@@ -148,55 +146,6 @@ def _place_parts(rows: DataFrame, outputs: Mapping[str, Output], key: str, folde
     return run_together(spark, [partial(place, part) for part in targets])
 
 
-@dataclass(frozen=True)
-class KeyedOutput:
-    """A table partitioned by a hash of ``key`` (SQL), so that looking up a few keys opens a few files.
-
-    The number of parts and their size both grow with the square root of the table's size.
-    """
-
-    spark: SparkSession
-    folder: str
-    key: str
-
-    def write_once(self, build: Callable[[], DataFrame]) -> KeyedOutput:
-        """Store the table unless an earlier run has done so."""
-        if not self._output.exists():
-            with Scratch(self.spark) as scratch:
-                rows = scratch.materialize(build())
-                n_parts = max(math.isqrt(estimated_bytes(rows) // _SMALLEST_PART_BYTES), 1)
-                if n_parts == 1:
-                    self._output.write(rows.coalesce(1))
-                else:
-                    parted = rows.withColumn(f"part_of_{n_parts}", self._part(n_parts))
-                    Output(self.spark, self.folder, partition_by=parted.columns[-1]).write(
-                        parted.hint("rebalance", parted.columns[-1])
-                    )
-        return self
-
-    def near(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of the parts that hold the keys of some rows, or all rows."""
-        return self.spark.read.parquet(*self.paths(keys))
-
-    def paths(self, keys: DataFrame | None = None) -> list[str]:
-        """The folders of those parts; at least one, to tell the schema, once the table is written."""
-        if (version := self._output.current_version()) is None:
-            return []
-        parts = matching_paths(self.spark, f"{version}/part_of_*")
-        if keys is None or not parts:
-            return parts or [version]
-        n_parts = int(parts[0].rpartition("part_of_")[2].partition("=")[0])
-        wanted = {part for (part,) in keys.select(self._part(n_parts)).distinct().collect()}
-        return [path for path in parts if int(path.rpartition("=")[2]) in wanted] or parts[:1]
-
-    @property
-    def _output(self) -> Output:
-        return Output(self.spark, self.folder)
-
-    def _part(self, n_parts: int) -> Column:
-        return F.expr(f"pmod(xxhash64(string({self.key})), {n_parts})")
-
-
 @dataclass(frozen=True)
 class BatchedOutput:
     """A table that is updated in numbered batches, each of which writes only the rows it changes.
@@ -204,15 +153,13 @@ class BatchedOutput:
     ``merge`` reduces the rows of any number of batches to the table's content, and must accept its
     own result among them. Every ``fan_in`` batches are merged into a snapshot, every ``fan_in`` of those
     into a larger one, and so on. A row is thus rewritten, and a reader opens folders, only in proportion
-    to the logarithm of the number of batches. With a ``key``, snapshots are partitioned by it, and
-    a large batch gets one of its own.
+    to the logarithm of the number of batches.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    key: str | None = None
     fan_in: int = 8
 
     def add(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -224,16 +171,14 @@ class BatchedOutput:
             batch = next(self._batches_newest_first(), -1) + 1
         output = self._batch(batch)
         stored = self._load([output.current_version() or output.write(rows.to(self._struct))])
-        is_large = self.key is not None and estimated_bytes(stored) > self.fan_in**2 * _SMALLEST_PART_BYTES
-        if self.merge and (self._span(batch) > 1 or is_large):
-            self._take_snapshot(batch)
+        if self.merge and self._span(batch) > 1:
+            covered = self._load(self._paths(batch - self._span(batch), batch + 1))
+            self._snapshot(batch).stage_once(lambda: self.merge(covered).to(self._struct))
         return stored
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table's content, optionally as it was ``before`` a batch and only for some distinct ``keys``."""
-        rows = self._load(self._paths(-1, before, keys))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's content, optionally as it was ``before`` a batch."""
+        rows = self._load(self._paths(-1, before))
         return self.merge(rows) if self.merge else rows
 
     @property
@@ -243,27 +188,18 @@ class BatchedOutput:
     def _batch(self, batch: int) -> Output:
         return Output(self.spark, f"{self.folder}/batch-{batch:09d}")
 
-    def _snapshot_folder(self, batch: int) -> str:
-        return f"{self.folder}/snapshot-{batch:09d}"
+    def _snapshot(self, batch: int) -> Output:
+        return Output(self.spark, f"{self.folder}/snapshot-{batch:09d}")
 
     def _span(self, batch: int) -> int:
         """How many batches, up to this one, its snapshot covers."""
         return self.fan_in * self._span(batch // self.fan_in) if batch and batch % self.fan_in == 0 else 1
 
-    def _take_snapshot(self, batch: int) -> None:
-        def merged() -> DataFrame:
-            return self.merge(self._load(self._paths(batch - self._span(batch), batch + 1))).to(self._struct)
-
-        if self.key:
-            KeyedOutput(self.spark, self._snapshot_folder(batch), self.key).write_once(merged)
-        else:
-            Output(self.spark, self._snapshot_folder(batch)).stage_once(merged)
-
-    def _paths(self, after: int, before: int | None, keys: DataFrame | None = None) -> list[str]:
+    def _paths(self, after: int, before: int | None) -> list[str]:
         """The fewest folders that together hold the batches between two numbers."""
         paths, batch = [], next(self._batches_newest_first(), -1) if before is None else before - 1
         while batch > after:
-            if snapshot := KeyedOutput(self.spark, self._snapshot_folder(batch), self.key).paths(keys):
+            if snapshot := self._snapshot(batch).versions()[-1:]:
                 paths, batch = paths + snapshot, batch - self._span(batch)
             else:
                 paths, batch = paths + self._batch(batch).versions()[-1:], batch - 1

@@ -3,30 +3,50 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from zonetally.runtime import Scratch, matching_paths
+from zonetally.runtime import Scratch, bytes_per_task, estimated_bytes, matching_paths, overridden
 from zonetally.sources.outputs import Output, read_versions
 from zonetally.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This check guards against a watermark dropping rows between two stateful steps. No job here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+# A query copies its session's settings as it starts.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches update tables in a folder.
 
-    Spark's checkpoint hands an unfinished batch to ``handle`` again under the same number. The tables
-    are ``BatchedOutput``s, which take each number once, and a batch reads them only as they were
-    before it. So a stop at any point neither loses nor doubles a row. What a batch looks up, be it state
-    or a static table, is partitioned by key, and only the parts that it touches are read.
+    Whatever a batch must look up or remember is in Spark's state store, which is checkpointed with it. An unfinished
+    batch is handed to ``handle`` again under the same number, and the tables are ``BatchedOutput``s, which take each
+    number once. So a stop at any point neither loses nor doubles a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self._seeded_bytes = 0
+
+    def seed(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A static table as a stream that brings all of it in the job's very first batch, and nothing afterwards."""
+        output = Output(self.spark, f"{self.folder}/seeds/{name}")
+        stored = output.stage_once(build)
+        self._seeded_bytes += estimated_bytes(stored)
+        return self.spark.readStream.schema(stored.schema).parquet(output.current_version())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is a streaming transformation."""
@@ -34,27 +54,34 @@ class StreamJob(ABC):
 
     @abstractmethod
     def handle(self, rows: DataFrame, batch: int) -> None:
-        """Take in a micro-batch. Numbers start at 1, which leaves 0 for a table's initial content."""
+        """Take in a stored micro-batch. Numbers start at 1, which leaves 0 for a table's initial content."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow a stream, by default until everything that has arrived is handled."""
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda rows, batch_id: self.handle(rows, batch_id + 1))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Follow a stream, by default until everything that has arrived is handled.
+
+        The first start fixes the number of ``state_partitions``: by default one per core, or more for large seeds.
+        """
+        fitting = max(self.spark.sparkContext.defaultParallelism, self._seeded_bytes // bytes_per_task(self.spark))
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions or fitting)}
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_and_handle)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _STARTING, overridden(self.spark, settings):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Handle everything that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _store_and_handle(self, rows: DataFrame, batch_id: int) -> None:
+        """Computing a batch is what advances the state, so that must happen, and only once."""
+        with Scratch(self.spark) as scratch:
+            self.handle(scratch.materialize(rows), batch_id + 1)
+
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of an input table."""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.geography import NOT_AVAILABLE
-from zonetally.runtime import Scratch, new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, KeyedOutput
+from zonetally.runtime import new_folder, run_together
+from zonetally.sources.outputs import BatchedOutput
 from zonetally.sources.tables import SCHEMAS, load_tables
 from zonetally.streaming.job import StreamJob, replay
+from zonetally.streaming.state import looked_up, part, side_by_side
 
 LATE_AFTER_HOURS = 30 * 24
 
@@ -22,48 +23,37 @@ _COUNTS = ("n_added", "units_added", "n_late")
 class MonthlyNewUnits(StreamJob):
     """Counts additions in ``monthly`` and lists those that were reported late in ``late_changes``.
 
-    A repeat may come years after its original, which rules out a watermark. So the ids seen so far
-    are kept in the table ``seen`` rather than in executor memory.
+    A repeat may come years after its original, which rules out a watermark. So the state keeps every id that it has
+    seen, on disk, beside each parcel's jurisdiction.
     """
 
     def __init__(self, parcels: DataFrame, folder: str) -> None:
-        spark = parcels.sparkSession
-        super().__init__(spark, folder)
+        super().__init__(parcels.sparkSession, folder)
         monthly = f"juris string, change_month string, {', '.join(f'{count} bigint' for count in _COUNTS)}"
-        self.monthly = BatchedOutput(spark, f"{folder}/monthly", monthly, _by_month)
-        self.seen = BatchedOutput(spark, f"{folder}/seen", "change_id bigint", lambda ids: ids, key="change_id")
-        self.late_changes = BatchedOutput(spark, f"{folder}/late_changes", SCHEMAS["building_changes"])
-        self.jurisdictions = KeyedOutput(spark, f"{folder}/parcel_jurisdictions", "parcel_id").write_once(
-            lambda: parcels.where("juris IS NOT NULL").groupBy("parcel_id").agg(F.expr("min(juris) AS juris"))
-        )
+        self.monthly = BatchedOutput(self.spark, f"{folder}/monthly", monthly, _by_month)
+        self.late_changes = BatchedOutput(self.spark, f"{folder}/late_changes", SCHEMAS["building_changes"])
+        labelled = parcels.where("juris IS NOT NULL").groupBy("parcel_id")
+        self.jurisdictions = self.seed("jurisdictions", lambda: labelled.agg(F.expr("min(juris) AS juris")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("change_type = 'add'")
+        added = stream.where("change_type = 'add'")
+        return side_by_side(
+            new=added.dropDuplicates(["change_id"]), parcels=looked_up(added, self.jurisdictions, "parcel_id")
+        )
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        seen = self.seen.read(before=batch, keys=rows.select("change_id").distinct())
-        with Scratch(self.spark) as scratch:
-            self._count(scratch.materialize(rows.distinct().join(seen, "change_id", "left_anti")), batch)
-
-    def result(self) -> DataFrame:
-        return self.monthly.read()
-
-    def _count(self, new: DataFrame, batch: int) -> None:
+        new = part(rows, "new")
         per_parcel = new.groupBy("parcel_id", F.expr("left(string(changed_at), 7) AS change_month")).agg(
             F.expr(f"count_if(NOT {_LATE}) AS n_added"),
             F.expr(f"sum(if({_LATE}, 0, coalesce(residential_units, 0))) AS units_added"),
             F.expr(f"count_if({_LATE}) AS n_late"),
         )
-        relevant = self.jurisdictions.near(new).join(new.select("parcel_id").distinct(), "parcel_id", "left_semi")
-        placed = per_parcel.join(relevant, "parcel_id", "left").fillna({"juris": NOT_AVAILABLE})
-        run_together(
-            self.spark,
-            [
-                partial(self.seen.add, new, batch),
-                partial(self.monthly.add, _by_month(placed), batch),
-                partial(self.late_changes.add, new.where(_LATE), batch),
-            ],
-        )
+        placed = per_parcel.join(part(rows, "parcels"), "parcel_id", "left").fillna({"juris": NOT_AVAILABLE})
+        tables = {self.monthly: _by_month(placed), self.late_changes: new.where(_LATE)}
+        run_together(self.spark, [partial(table.add, added, batch) for table, added in tables.items()])
+
+    def result(self) -> DataFrame:
+        return self.monthly.read()
 
 
 def stream_monthly_new_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

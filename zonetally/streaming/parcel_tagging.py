@@ -13,16 +13,16 @@ from zonetally.operators.grid import Grid
 from zonetally.operators.tagging import Atlas, Layer, labelled_shapes, unplaced_parcels
 from zonetally.plans.tagging import GEOMETRY_TABLES, REGIONAL_LAYERS
 from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, KeyedOutput, Output
+from zonetally.sources.outputs import BatchedOutput, Output
 from zonetally.sources.tables import SCHEMAS, load_tables
 from zonetally.streaming.job import StreamJob, replay
+from zonetally.streaming.state import looked_up, part, side_by_side
 
 
 class ParcelTagging(StreamJob):
     """Appends tagged points to ``tagged``, lists those without a block in ``unplaced`` and counts ``pieces``.
 
-    The shapes are cut into patches once and stored by tile; a batch reads only the tiles, and joins only
-    the cells, that it falls in.
+    The shapes are cut into patches once and kept in the state by cell. A batch fetches only the cells it falls in.
     """
 
     def __init__(
@@ -42,16 +42,18 @@ class ParcelTagging(StreamJob):
 
         def cut_up() -> DataFrame:
             patches = Atlas.build(block_shapes, zone_shapes, layers, self.grid).patches
-            return patches.withColumn("tile", F.expr(self.grid.tile_at("patch_cell_left", "patch_cell_bottom")))
+            return patches.groupBy("cell").agg(F.collect_list(F.struct(*patches.columns)).alias("patches"))
 
         cell_size, splits = json.loads(Output(spark, f"{folder}/grid").stage_once(fitted).first().grid)
         self.grid = Grid(cell_size, tuple(map(tuple, splits)))
-        self.patches = KeyedOutput(spark, f"{folder}/atlas", "tile").write_once(cut_up)
+        self.cells = self.seed("atlas", cut_up)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return side_by_side(points=stream, cells=looked_up(self.grid.with_cells(stream), self.cells, "cell"))
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        tiles = rows.selectExpr(f"{self.grid.tile_at('x', 'y')} AS tile")
-        atlas = Atlas(self.grid, self.patches.near(tiles).drop("tile"), self.piece)
-        tagged = self.tagged.add(atlas.around(rows).tag(rows, ("parcel_id", "x", "y")), batch)
+        atlas = Atlas(self.grid, part(rows, "cells").selectExpr("inline(patches)"), self.piece)
+        tagged = self.tagged.add(atlas.tag(part(rows, "points"), ("parcel_id", "x", "y")), batch)
         counts = self._total(tagged.where("geoid10 IS NOT NULL").selectExpr("*", "1L AS n_parcels"))
         run_together(
             self.spark,

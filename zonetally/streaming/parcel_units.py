@@ -2,92 +2,57 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.operators import merges
-from zonetally.operators.joins import hot_keys, salted_join
-from zonetally.operators.weights import USABLE_UNITS, parcel_units
-from zonetally.plans.maintained import last_change_log
-from zonetally.runtime import new_folder, run_together
-from zonetally.sources.outputs import BatchedOutput, KeyedOutput
+from zonetally.operators.weights import USABLE_UNITS
+from zonetally.runtime import new_folder
+from zonetally.sources.outputs import BatchedOutput
 from zonetally.sources.tables import load_tables
 from zonetally.streaming.job import StreamJob, replay
-
-_COUNTS = ("n_buildings", "n_unknown", "known_units")
-_COUNT_SCHEMA = f"parcel_id bigint, {', '.join(f'{count} bigint' for count in _COUNTS)}"
+from zonetally.streaming.state import sortable, transitions
 
 
 class ParcelUnits(StreamJob):
-    """Upserts ``totals`` for the parcels that the feed touches; the others keep their ``initial_totals``.
+    """Upserts ``totals`` for the parcels that the feed touches.
 
-    A batch takes each changed building's earlier state off its parcel and puts the new state on.
-    No parcel is ever recounted, so a change on a catch-all parcel costs as little as any other.
+    The state has each building's latest change and each parcel's sums. A batch takes a changed building's earlier
+    state off its parcel and puts the new state on. No parcel is ever recounted, so a change on a catch-all parcel
+    costs as little as any other.
     """
 
     def __init__(self, buildings: DataFrame, folder: str) -> None:
-        spark = buildings.sparkSession
-        super().__init__(spark, folder)
-        self.hot_buildings = hot_keys(buildings, ["building_id"])
-        self.changes = last_change_log(spark, folder)
-        self.differences = BatchedOutput(spark, f"{folder}/differences", _COUNT_SCHEMA)
-        self.totals = BatchedOutput(
-            spark, f"{folder}/totals", f"{_COUNT_SCHEMA}, batch bigint", _newest, key="parcel_id"
+        super().__init__(buildings.sparkSession, folder)
+        schema = "parcel_id bigint, n_buildings bigint, units bigint, batch bigint"
+        self.totals = BatchedOutput(self.spark, f"{folder}/totals", schema, _newest)
+        copies = buildings.groupBy(*merges.INVENTORY_COLUMNS).agg(F.expr("count(*) AS n"))
+        original = F.expr("struct(collect_list(struct(parcel_id, residential_units, n)) AS rows) AS original")
+        self.originals = self.seed("buildings", lambda: copies.groupBy("building_id").agg(original))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        stands = "if(change_type = 'remove', array(), array(struct(parcel_id, residential_units, 1L AS n))) AS rows"
+        changes = stream.selectExpr("building_id", f"struct({sortable('changed_at')}, change_id, {stands}) AS change")
+        versions = changes.unionByName(self.originals, allowMissingColumns=True)
+        old, new = (f"coalesce({state}.change.rows, {state}.original.rows)" for state in ("old", "new"))
+        moves = transitions(versions, ["building_id"], "shiftright(building_id, 6)").selectExpr(
+            "new.change IS NOT NULL AS touched", f"stack(3, -1, {old}, 1, {new}, 0, new.original.rows) AS (sign, rows)"
         )
-        self.buildings = KeyedOutput(spark, f"{folder}/buildings", "building_id")
-        self.initial_totals = KeyedOutput(spark, f"{folder}/initial_totals", "parcel_id")
-        totals = parcel_units(buildings).selectExpr("parcel_id", *_COUNTS, "0L AS batch")
-        run_together(
-            spark,
-            [
-                partial(self.buildings.write_once, lambda: buildings.select(*merges.INVENTORY_COLUMNS)),
-                partial(self.initial_totals.write_once, lambda: totals),
-            ],
+        named = changes.selectExpr("true", "0", "change.rows")
+        signed = moves.union(named).selectExpr("touched", "sign", "inline(rows)").where("parcel_id IS NOT NULL")
+        totals = signed.groupBy("parcel_id").agg(
+            F.expr("bool_or(touched) AS touched"),
+            F.expr("sum(sign * n) AS n_buildings"),
+            F.expr("sum(if(residential_units IS NULL, sign * n, 0)) AS n_unknown"),
+            F.expr("sum(sign * n * coalesce(residential_units, 0)) AS known_units"),
         )
+        return totals.where("touched").selectExpr("parcel_id", "n_buildings", f"{USABLE_UNITS} AS units")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        differences, _ = run_together(
-            self.spark,
-            [
-                partial(self.differences.add, self._differences(rows, batch), batch),
-                partial(self.changes.add, merges.last_changes(rows), batch),
-            ],
-        )
-        touched = differences.select("parcel_id")
-        initial = self.initial_totals.near(touched).join(touched, "parcel_id", "left_semi")
-        earlier = _newest(initial.union(self.totals.read(before=batch, keys=touched))).drop("batch")
-        totals = earlier.union(differences).groupBy("parcel_id").agg(*(F.sum(count).alias(count) for count in _COUNTS))
-        self.totals.add(totals.selectExpr("*", f"{batch}L AS batch"), batch)
+        self.totals.add(rows.selectExpr("*", f"{batch}L AS batch"), batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr("parcel_id", "n_buildings", f"{USABLE_UNITS} AS units")
-
-    def _differences(self, rows: DataFrame, batch: int) -> DataFrame:
-        """What a batch adds to each count of every parcel that it names or takes a building from."""
-        changed = rows.select("building_id").distinct()
-        before = self.changes.read(before=batch, keys=changed)
-        after = merges.last_changes(before.unionByName(rows.select(before.columns)))
-        by_building = partial(salted_join, keys=["building_id"], hot=self.hot_buildings)
-        named = by_building(self.buildings.near(changed), changed, how="left_semi")
-        first_changed = by_building(named, before.select("building_id"), how="left_anti")
-
-        def signed(states: DataFrame, sign: int) -> DataFrame:
-            return states.where("parcel_id IS NOT NULL").selectExpr("parcel_id", "residential_units", f"{sign} AS sign")
-
-        return (
-            signed(first_changed, -1)
-            .union(signed(merges.standing_buildings(before), -1))
-            .union(signed(merges.standing_buildings(after), 1))
-            .union(signed(merges.standing_buildings(rows), 0))
-            .groupBy("parcel_id")
-            .agg(
-                F.expr("sum(sign) AS n_buildings"),
-                F.expr("sum(if(residential_units IS NULL, sign, 0)) AS n_unknown"),
-                F.expr("sum(sign * coalesce(residential_units, 0)) AS known_units"),
-            )
-        )
+        return self.totals.read().drop("batch")
 
 
 def stream_parcel_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

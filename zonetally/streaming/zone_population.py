@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.geography import JURISDICTIONS, Geography
 from zonetally.operators import merges
 from zonetally.operators.allocation import AllocationInputs, allocate_by_shares, block_shares, blocks_in_scope
-from zonetally.operators.estimates import listed_blocks, stack_years
+from zonetally.operators.estimates import stack_years
 from zonetally.plans.inputs import load_inputs
-from zonetally.plans.maintained import estimate_quarantine, revision_log
-from zonetally.runtime import Scratch, new_folder, run_together
+from zonetally.plans.maintained import estimate_quarantine
+from zonetally.runtime import new_folder
 from zonetally.sources import records
 from zonetally.sources.files import delivered_files
-from zonetally.sources.outputs import BatchedOutput, KeyedOutput
-from zonetally.sources.tables import load_table
+from zonetally.sources.outputs import BatchedOutput, Output
+from zonetally.sources.tables import MEASURES, load_table
 from zonetally.streaming.job import StreamJob, replay
+from zonetally.streaming.state import looked_up, part, side_by_side, sortable, transitions
 
+_BLOCK_YEAR = ["geoid10", "est_year"]
 _ZONE_YEAR = ["est_year", "zone_key"]
 _TOTALS = ("n_blocks", "hh_pop", "gq_pop")
 
@@ -30,15 +30,14 @@ _PEOPLE = "decimal(38, 12)"
 class ZonePopulation(StreamJob):
     """Upserts ``totals`` per year and zone.
 
-    Parcels are weighed once. A batch allocates only the blocks that it revises, with their old and
-    their new measures, and moves the totals by the difference.
+    Parcels are weighed once, and the state has each block's shares and latest measures. A batch allocates only the
+    blocks that it revises, with their old and their new measures, and moves the totals by the difference.
     """
 
     def __init__(self, inputs: AllocationInputs, geography: Geography, folder: str) -> None:
         spark = inputs.estimates.sparkSession
         super().__init__(spark, folder)
         self.inputs, self.geography = inputs, geography
-        self.revisions = revision_log(spark, folder)
         self.quarantine = estimate_quarantine(spark, folder)
         self.totals = BatchedOutput(
             spark,
@@ -46,39 +45,37 @@ class ZonePopulation(StreamJob):
             f"est_year int, zone_key string, n_blocks bigint, hh_pop {_PEOPLE}, gq_pop {_PEOPLE}, batch bigint",
             _current_totals,
         )
-        self.shares = KeyedOutput(spark, f"{folder}/shares", "geoid10")
-        self.unrevised = KeyedOutput(spark, f"{folder}/unrevised", "geoid10")
-        unrevised = stack_years(inputs.estimates)
-        run_together(
-            spark,
-            [
-                partial(self.shares.write_once, lambda: block_shares(inputs, geography)),
-                partial(self.unrevised.write_once, lambda: unrevised),
-            ],
-        )
-        initial = self._signed_totals(unrevised.selectExpr("*", "1 AS sign"), self.shares.near())
+        yearly = stack_years(inputs.estimates)
+        shares = Output(spark, f"{folder}/shares").stage_once(lambda: block_shares(inputs, geography))
+        pieces = F.collect_list(F.struct(*shares.columns)).alias("pieces")
+        self.shares = self.seed("shares", lambda: shares.groupBy("geoid10").agg(pieces))
+        self.unrevised = self.seed("unrevised", lambda: yearly.select(*_BLOCK_YEAR, F.struct(*MEASURES).alias("first")))
+        initial = self._signed_totals(yearly.selectExpr("*", "1 AS sign"), shares)
         self.totals.add(initial.selectExpr("*", "0L AS batch"), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return records.estimate_records(delivered_files(stream, "estimates"))
+        parsed = records.estimate_records(delivered_files(stream, "estimates"))
+        delivery = f"{sortable('received_at')}, delivery_id"
+        values = (f"if({name} IS NULL, NULL, struct({delivery}, {name} AS value)) AS {name}" for name in MEASURES)
+        revisions = records.usable(parsed).selectExpr(*_BLOCK_YEAR, *values)
+        versions = revisions.unionByName(self.unrevised, allowMissingColumns=True)
+        measures = (
+            f"struct({', '.join(f'coalesce({state}.{name}.value, new.first.{name}) AS {name}' for name in MEASURES)})"
+            for state in ("old", "new")
+        )
+        changed = transitions(versions, _BLOCK_YEAR, "left(geoid10, length(geoid10) - 1)")
+        revised = changed.selectExpr("new.geoid10", "new.est_year", f"array({', '.join(measures)}) AS old_and_new")
+        return side_by_side(
+            revised=revised.where("old_and_new[0] != old_and_new[1]"),
+            shares=looked_up(revisions, self.shares, "geoid10"),
+            bad=records.quarantined(parsed),
+        )
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        with Scratch(self.spark) as scratch:
-            parsed = scratch.materialize(rows)
-            revised, _ = run_together(
-                self.spark,
-                [
-                    partial(self.revisions.add, merges.distinct_revisions(records.usable(parsed)), batch),
-                    partial(self.quarantine.add, records.quarantined(parsed), batch),
-                ],
-            )
-        blocks = revised.select("geoid10").distinct()
-        unrevised = listed_blocks(self.unrevised.near(blocks), blocks)
-        old, new = (
-            merges.revised_estimates(unrevised, self.revisions.read(before, blocks)).selectExpr("*", f"{sign} AS sign")
-            for before, sign in ((batch, -1), (batch + 1, 1))
-        )
-        differences = self._signed_totals(old.union(new), listed_blocks(self.shares.near(blocks), blocks))
+        self.quarantine.add(part(rows, "bad"), batch)
+        both = part(rows, "revised").selectExpr(*_BLOCK_YEAR, "posexplode(old_and_new) AS (is_new, measures)")
+        signed = both.selectExpr(*_BLOCK_YEAR, "measures.*", "2 * is_new - 1 AS sign")
+        differences = self._signed_totals(signed, part(rows, "shares").selectExpr("inline(pieces)"))
         totals = (
             self.totals.read(before=batch)
             .union(differences.selectExpr("*", f"{batch}L AS batch"))
