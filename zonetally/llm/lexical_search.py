@@ -24,7 +24,7 @@ from zonetally.llm.documents import scratch_for
 from zonetally.llm.expressions import ascii_lower
 from zonetally.llm.prefix_sums import PrefixSums
 from zonetally.operators.joins import salted_join
-from zonetally.runtime import Scratch, materialize
+from zonetally.runtime import Scratch, fits_broadcast, materialize
 from zonetally.sources.outputs import read_versions
 
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -88,7 +88,7 @@ def search_index(
     with Scratch(spark) as scratch:
         distinct = items.select("item_id", "text").distinct()
         numbered = scratch.materialize(distinct.withColumn("item_no", F.monotonically_increasing_id()))
-        weighted = scratch.materialize(_weighted_items(numbered, index, n_docs))
+        weighted = scratch.materialize(_weighted_items(numbered, index, n_docs, scratch))
         placed = PrefixSums(weighted, ["item_no"], {"terms_before": "size(terms)"}).attach()
         blocks = scratch.materialize(placed.selectExpr("*", f"terms_before DIV {terms_per_block:d} AS block"))
 
@@ -104,12 +104,15 @@ def search_index(
         return materialize(best.join(numbered, "item_no").select("item_id", "rank", "doc_id", "score"))
 
 
-def _weighted_items(items: DataFrame, index: DataFrame, n_docs: int) -> DataFrame:
+def _weighted_items(items: DataFrame, index: DataFrame, n_docs: int, scratch: Scratch) -> DataFrame:
     """Per ``item_no``, the ``terms`` that can earn anything, each with its weight times its repeats."""
     terms = items.select("item_no", F.explode(F.regexp_extract_all(ascii_lower("text"), F.lit(_TERM), 0)).alias("term"))
     held = index.selectExpr("inline(arrays_zip(terms, n_holders)) AS (term, n_holders)")
     weight = f"floor(1000 * ln({2 * n_docs + 2}D / (2 * sum(n_holders) + 1))) AS weight"
-    weights = held.groupBy("term").agg(F.expr(weight)).join(terms.select("term").distinct(), "term", "left_semi")
+    asked = scratch.materialize(terms.select("term").distinct().hint("rebalance"))
+    if fits_broadcast(asked):
+        held = held.join(F.broadcast(asked), "term", "left_semi")
+    weights = held.groupBy("term").agg(F.expr(weight))
     weighted = salted_join(terms.groupBy("item_no", "term").count(), weights.where("weight > 0"), ["term"])
     return weighted.groupBy("item_no").agg(F.expr("collect_list(struct(term, count * weight AS weight)) AS terms"))
 
