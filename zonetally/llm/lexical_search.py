@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonetally.llm.arrays import bounded, offsets, owners, packed, run_starts, split_words, unpack
@@ -94,7 +94,7 @@ def search_index(
 
         files = []
         for (number,) in blocks.select("block").distinct().collect():
-            block = spark.sparkContext.broadcast(_Items.of(blocks.where(F.col("block") == number).collect()))
+            block = spark.sparkContext.broadcast(_packed_items(blocks.where(F.col("block") == number).collect()))
             hits = index.mapInArrow(partial(_best_of_task, block, k, damping), _HITS)
             files += scratch.materialize(hits).inputFiles()
             block.destroy()
@@ -146,20 +146,13 @@ def _inverted(docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-@dataclass(frozen=True)
-class _Items:
-    """A block of items: by number, the places of their terms in a shared ``vocabulary`` and the terms' weights."""
-
-    vocabulary: list[str]
-    terms: dict[int, tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def of(cls, rows: list) -> _Items:
-        places, terms = {}, {}
-        for row in rows:
-            own, weights = zip(*row.terms)
-            terms[row.item_no] = np.array([places.setdefault(term, len(places)) for term in own]), np.array(weights)
-        return cls(list(places), terms)
+def _packed_items(rows: list[Row]) -> tuple[list[str], dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """A block's vocabulary and, by item number, the places of the item's terms in it and their weights."""
+    places, items = {}, {}
+    for row in rows:
+        terms, weights = zip(*row.terms)
+        items[row.item_no] = np.array([places.setdefault(term, len(places)) for term in terms]), np.array(weights)
+    return list(places), items
 
 
 class _Segment:
@@ -241,13 +234,13 @@ def _best_of_task(
     block: Broadcast, k: int, damping: partial, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each item's ``k`` best in a task's segments. What the earlier ones gave raises the bar for the later ones."""
-    items: _Items = block.value
-    vocabulary, leaders = pa.array(items.vocabulary), {item_no: [] for item_no in items.terms}
+    terms, items = block.value
+    vocabulary, leaders = pa.array(terms), {item_no: [] for item_no in items}
     for stored in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         segment = _Segment(stored, vocabulary, damping(stored["lengths"].flatten().to_numpy()))
         doc_ids = stored["doc_ids"].flatten().to_pylist()
         for item_no, hits in leaders.items():
-            places, scores = segment.best(*items.terms[item_no], k, np.array([hit[1] for hit in hits], np.int64))
+            places, scores = segment.best(*items[item_no], k, np.array([hit[1] for hit in hits], np.int64))
             hits += zip((doc_ids[place] for place in places), scores.tolist())
             hits[:] = sorted(hits, key=lambda hit: (-hit[1], hit[0] is None, hit[0]))[:k]
     if rows := [(item_no, *hit) for item_no, hits in leaders.items() for hit in hits]:
