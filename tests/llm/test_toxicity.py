@@ -59,7 +59,8 @@ def test_scores_equal_compressing_each_window_in_turn(spark, model):
     def plain_score(text):
         plain = f" {re.sub(r'[^0-9a-z\x80-\U0010ffff]', ' ', text.lower()).strip(' ')} ".encode()
         windows = [plain[start : start + 60] + bytes(32) for start in range(0, max(len(plain) - 5, 1), 55)]
-        sizes = ([len(compressor(own).compress(each)) for own in (model.toxic, model.ordinary, b"")] for each in windows)
+        compressors = [compressor(own) for own in (model.toxic, model.ordinary, b"")]
+        sizes = ([len(own.compress(window)) for own in compressors] for window in windows)
         weights = [model.weights[sum(min(others) - toxic >= least for least in (2, 5))] for toxic, *others in sizes]
         stretches = [sum(weights[start:stop]) for stop in range(len(weights) + 1) for start in range(stop + 1)]
         ratio = math.exp(sum(weights)) + math.exp(max(stretches)) / (len(weights) + 1) ** 2

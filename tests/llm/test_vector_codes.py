@@ -93,7 +93,8 @@ def test_a_decoded_vector_is_off_by_its_error(spark):
     coded = encode_vectors(vectors, codebooks).withColumn("restored", decoded("code", codebooks))
     assert "Exchange" not in plan_of(coded)
     for row in coded.collect():
-        assert sum((math.floor(256 * x) - y) ** 2 for x, y in zip(row.embedding, row.restored, strict=True)) == row.error
+        pairs = zip(row.embedding, row.restored, strict=True)
+        assert sum((math.floor(256 * x) - y) ** 2 for x, y in pairs) == row.error
 
 
 def test_components_that_would_overflow_are_refused(spark):

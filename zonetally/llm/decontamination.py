@@ -102,7 +102,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFra
             f"greatest(place - {rule.window_words - 1}, 0) AS first",
             f"slice(words, first + 1, {2 * rule.window_words - 1}) AS around",
         )
-        placed = salted_join(scratch.materialize(sightings), probes, ["shingle"]).selectExpr("*", "place - offset AS start")
+        met = salted_join(scratch.materialize(sightings), probes, ["shingle"])
+        placed = met.withColumn("start", F.expr("place - offset"))
         candidates = scratch.materialize(
             placed.where("start BETWEEN 0 AND n_words - length").selectExpr(
                 *KEY,
@@ -173,7 +174,8 @@ def _items(found: DataFrame, owners: DataFrame) -> DataFrame:
     """A window is hot by the rows that it makes: its documents times its items."""
     holders = found.select(*KEY, "window_no").distinct()
     n_docs, n_items = (rows.groupBy("window_no").count() for rows in (holders, owners))
-    sizes = n_docs.toDF("window_no", "n_docs").join(n_items, "window_no")
-    made = sizes.selectExpr("xxhash64(window_no)", "double(n_docs) * count AS n_rows").where(f"n_rows >= {HOT_KEY_ROWS}")
-    items = salted_join(holders, owners, ["window_no"], hot=dict(made.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)))
+    both = n_docs.toDF("window_no", "n_docs").join(n_items, "window_no")
+    made = both.selectExpr("xxhash64(window_no)", "double(n_docs) * count AS n_rows")
+    hot = made.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
+    items = salted_join(holders, owners, ["window_no"], hot=dict(hot))
     return items.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

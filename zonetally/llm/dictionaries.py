@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from zonetally.llm.arrays import as_bytes, owners, run_starts
+from zonetally.llm.arrays import as_bytes, run_starts
 
 MATCH_BYTES = 6
 # Below 64 bytes Zstandard does not entropy-code what it cannot match, so a size tells of matches alone.
@@ -33,6 +33,7 @@ _MIN_ODDS_RATIO = 5.0
 _CHANCE_DMERS = 10
 # The d-mers are counted in this many passes, which bounds the memory.
 _PASSES = 8
+_SLOTS = 1_000_003
 
 
 def plain_texts(texts: pa.Array) -> list[bytes]:
@@ -76,7 +77,7 @@ class _Text:
 
     def __init__(self, texts: Sequence[bytes]):
         self._bytes = b"\n".join([*texts, b"\n" * 24])
-        self._text_no = owners(np.array([len(text) + 1 for text in texts], np.int64)).astype(np.uint16)
+        self._text_no = np.arange(len(texts)).astype(np.uint16).repeat([len(text) + 1 for text in texts])
         self._eight_at = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
         third, fourth = (np.frombuffer(self._bytes, np.uint8, len(self._text_no), at) for at in (2, 3))
         self._part = (third * 3 + fourth) % _PASSES
@@ -91,18 +92,19 @@ class _Text:
         surroundings = (self._eight_at[at - 8] * 3 + self._eight_at[at + MATCH_BYTES]) % 65_521
         counts = []
         for tag in (self._text_no[at], surroundings):
-            pairs = np.sort(dmers | tag)
+            (pairs := dmers | tag).sort()
             distinct = pairs[run_starts(pairs)] >> 16 << 16
             counts.append(np.diff(run_starts(distinct), append=len(distinct)))
         return distinct[run_starts(distinct)], np.minimum(*counts)
 
     def cover(self, dmers: np.ndarray, max_bytes: int) -> bytes:
         """For one d-mer after the other, unless it is covered: the longest passage around it that holds no others."""
-        listed = np.append(np.sort(dmers), np.iinfo(np.uint64).max)
-        wanted = np.zeros(len(self._part), bool)
-        for part in range(_PASSES):
-            at = np.flatnonzero(self._part == part)
-            wanted[at] = listed[np.searchsorted(listed, own := self._eight_at[at] << 16)] == own
+        wanted, hashed = np.zeros(len(self._eight_at), bool), np.zeros(_SLOTS, bool)
+        hashed[dmers % _SLOTS] = True
+        for start in range(0, len(wanted), _SLOTS):
+            own = self._eight_at[start : start + _SLOTS] << 16
+            likely = np.flatnonzero(hashed[own % _SLOTS])
+            wanted[start + likely] = np.isin(own[likely], dmers)
         runs = np.flatnonzero(np.diff(wanted, prepend=False, append=False)).reshape(-1, 2).tolist()
         passages = {self._bytes[start : stop + MATCH_BYTES - 1]: slice(start, stop) for start, stop in runs}
         holds = {passage: (self._eight_at[at] << 16).tolist() for passage, at in passages.items()}

@@ -41,7 +41,7 @@ class Recurrence:
 
 
 def site_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
-    """The recurring subtrees of a table with ``url`` and ``html``: ``host``, ``subtree``, ``n_pages``, ``site_wide``."""
+    """What recurs in a table with ``url`` and ``html``: ``host``, ``subtree``, ``n_pages``, ``site_wide``."""
     with scratch_for(pages) as scratch:
         return materialize(_recurring(scratch.materialize(_hashed(pages)), rule, scratch))
 

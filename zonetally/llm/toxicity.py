@@ -29,6 +29,8 @@ THRESHOLDS = (2, 5)
 
 _TEXT_BYTES_AT_A_TIME = 2 << 20
 _FOLDS = 3
+# The windows of a long text share this many votes in the calibration, so that it cannot stand for its class.
+_VOTES_PER_TEXT = 50
 _MODEL = "toxic binary, ordinary binary, weights array<double>, intercept double, slope double"
 
 
@@ -53,13 +55,12 @@ class ToxicityModel:
         grades, n_windows = map(np.concatenate, zip(*unseen))
         labels = is_toxic[np.argsort(folds, kind="stable")]
 
-        # A long text counts as no more than fifty windows, so that it cannot stand for its class.
-        votes = np.repeat(50 / np.maximum(n_windows, 50), n_windows)
-        in_toxic, in_ordinary = (
-            np.bincount(grades, votes * np.repeat(own, n_windows), len(THRESHOLDS) + 1) + (own.sum() + 1) / (len(own) + 2)
-            for own in (labels, ~labels)
-        )
-        weights = np.maximum.accumulate(np.log(in_toxic / in_toxic.sum() / (in_ordinary / in_ordinary.sum())))
+        def shares(of_class: np.ndarray) -> np.ndarray:
+            votes = np.repeat(of_class * _VOTES_PER_TEXT / np.maximum(n_windows, _VOTES_PER_TEXT), n_windows)
+            smoothed = np.bincount(grades, votes, len(THRESHOLDS) + 1) + (of_class.sum() + 1) / (len(of_class) + 2)
+            return smoothed / smoothed.sum()
+
+        weights = np.maximum.accumulate(np.log(shares(labels) / shares(~labels)))
         line = _logistic_fit(_evidence(weights[grades], n_windows), labels)
         return cls(*trained_on(folds >= 0), weights.tolist(), *line)
 

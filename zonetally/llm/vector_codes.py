@@ -108,7 +108,7 @@ def decoded(code: Column | str, codebooks: Codebooks) -> Column:
 
 
 def with_label_errors(coded: DataFrame) -> DataFrame:
-    """Add ``label_error``, the ``error`` of all rows with an equal ``label``; null is a label. Reads ``coded`` twice."""
+    """Add ``label_error``, the ``error`` of all stored rows with an equal ``label``. Null is a label."""
     totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
     return unpacked(salted_join(coded.select(whole_row(), "label"), totals, ["label"], null_safe=True), "label_error")
 
