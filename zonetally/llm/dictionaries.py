@@ -72,6 +72,17 @@ def train_dictionaries(first: Sequence[bytes], second: Sequence[bytes], max_byte
     return [text.cover(dmers, max_bytes) for text, dmers in zip(classes, best)]
 
 
+def confirmed(dictionary: bytes, *others: bytes) -> bytes:
+    """The passages of a dictionary that have a d-mer in common with most of the others."""
+
+    def dmers(text: bytes) -> set[bytes]:
+        return {text[start : start + MATCH_BYTES] for start in range(len(text) - MATCH_BYTES + 1)}
+
+    known = list(map(dmers, others))
+    votes = {passage: sum(not dmers(passage).isdisjoint(own) for own in known) for passage in dictionary.split(b"\n")}
+    return b"\n".join(passage for passage, n_votes in votes.items() if 2 * n_votes > len(others))
+
+
 class _Text:
     """The texts of one class end to end. A d-mer is held in the upper six bytes of a number."""
 

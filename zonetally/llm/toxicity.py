@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.llm.arrays import offsets, release_memory, slices
-from zonetally.llm.dictionaries import compressor, plain_texts, train_dictionaries, windows_of
+from zonetally.llm.dictionaries import compressor, confirmed, plain_texts, train_dictionaries, windows_of
 from zonetally.llm.documents import digest, keyed
 
 # The savings, in bytes, from which a window counts as matching once and as matching at length.
@@ -51,7 +51,8 @@ class ToxicityModel:
             return train_dictionaries(*classes, dictionary_bytes)
 
         folds = np.arange(len(texts)) % _FOLDS
-        unseen = (_grades(list(compress(texts, folds == fold)), *trained_on(folds != fold)) for fold in range(_FOLDS))
+        tried = [trained_on(folds != fold) for fold in range(_FOLDS)]
+        unseen = (_grades(list(compress(texts, folds == fold)), *pair) for fold, pair in enumerate(tried))
         grades, n_windows = map(np.concatenate, zip(*unseen))
         labels = is_toxic[np.argsort(folds, kind="stable")]
 
@@ -62,7 +63,8 @@ class ToxicityModel:
 
         weights = np.maximum.accumulate(np.log(shares(labels) / shares(~labels)))
         line = _logistic_fit(_evidence(weights[grades], n_windows), labels)
-        return cls(*trained_on(folds >= 0), weights.tolist(), *line)
+        # The calibration says nothing about passages that the dictionaries it tried did not have.
+        return cls(*map(confirmed, trained_on(folds >= 0), *tried), weights.tolist(), *line)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         grades, n_windows = _grades(plain_texts(texts), self.toxic, self.ordinary)
