@@ -72,6 +72,7 @@ SINGLE_PAGES = {
     "a" + "<!--<a b='" * 50_000: "a",
     "<article>one</article><article>two</article>": "one",
     "<div>" * 20_000 + "deep": "deep",
+    "<blockquote>a" * 30_000: "\n".join("a" * 30_000),
     f"<p>{LEGAL}" * 2_000: "\n".join([LEGAL] * 2_000),
 }
 

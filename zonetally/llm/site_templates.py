@@ -159,11 +159,11 @@ def _article(page: Outline, kept: list[bool]) -> slice:
         best = max(declared, key=lambda tree: (tree.tag == "article", headlines.of(tree) > 0, prose.of(tree)))
         start, stop = best.start, best.stop
     else:
-        credit = Counter({page.root: 0})
+        credit, container = Counter({page.root: 0}), {page.root: page.root}
+        for tree in reversed(page.subtrees):
+            container[tree] = tree if tree.tag in _CONTAINERS and tree.stop - tree.start > 1 else container[tree.parent]
         for number, holder in enumerate(page.holders):
-            while holder.parent and (holder.tag not in _CONTAINERS or holder.stop - holder.start == 1):
-                holder = holder.parent
-            credit[holder] += prose.of(slice(number, number + 1))
+            credit[container[holder]] += prose.of(slice(number, number + 1))
         best = max(credit, key=credit.get)
         sections = [tree for tree in credit if _alike(tree, best) and (best.marks.classes or tree is best)]
         start, stop = min(tree.start for tree in sections), max(tree.stop for tree in sections)
