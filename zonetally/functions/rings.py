@@ -33,9 +33,9 @@ def multipolygon(corners: np.ndarray, decimals: int) -> tuple[str, float]:
     for hole in rings[: len(rings) - len(polygons)]:
         next((shell for shell in polygons[:-1] if _surrounds(shell[0], hole)), polygons[-1]).append(hole)
 
-    texts, twice_area = [], 0
+    texts, twice_area, border = [], 0, _Straightener(onward)
     for polygon in polygons:
-        straight = [_straightened(ring, onward) for ring in polygon]
+        straight = [border.straightened(ring) for ring in polygon]
         if kept := [ring for ring in straight if min(len(ring), len(straight[0])) > 3]:
             vertices = (", ".join(f"{x / unit!r} {y / unit!r}" for x, y in ring) for ring in kept)
             texts.append(f"(({'), ('.join(vertices)}))")
@@ -80,17 +80,31 @@ def _simple_rings(onward: dict[Vertex, list[Vertex]]) -> Iterator[Ring]:
             tail, head = head, min(onward[head], key=lambda ahead: (back - bearing(head, ahead)) % math.tau)
 
 
-def _straightened(ring: Ring, onward: dict[Vertex, list[Vertex]]) -> Ring:
-    """A closed ring without the vertices that slabs and cells left on its straight lines. Junctions stay."""
-    start, kept = ring.index(min(ring)), []
-    for vertex in ring[start:] + ring[1 : start + 1]:
-        while len(kept) > 1 and len(onward[kept[-1]]) == 1:
-            triangle = [vertex, *kept[-2:], vertex]
-            if abs(_twice_area(triangle)) > _BEND * max(math.dist(*side) for side in pairwise(triangle)):
-                break
-            kept.pop()
-        kept.append(vertex)
-    return kept
+class _Straightener:
+    """Removes the vertices that slabs and cells left on straight lines, unless that would change what touches what."""
+
+    def __init__(self, onward: dict[Vertex, list[Vertex]]):
+        self._remaining = dict(onward)
+        self._xs, self._ys = np.array(sorted(onward), np.int64).reshape(-1, 2).T.copy()
+
+    def straightened(self, ring: Ring) -> Ring:
+        start, kept = ring.index(min(ring)), []
+        for vertex in ring[start:] + ring[1 : start + 1]:
+            while len(kept) > 1 and len(self._remaining[kept[-1]]) == 1 and self._is_idle([vertex, *kept[-2:], vertex]):
+                del self._remaining[kept.pop()]
+            kept.append(vertex)
+        return kept
+
+    def _is_idle(self, triangle: Ring) -> bool:
+        """Whether a corner is flat, and no other vertex lies in the sliver that cutting it off sweeps over."""
+        if abs(_twice_area(triangle)) > _BEND * max(math.dist(*side) for side in pairwise(triangle)):
+            return False
+        own_xs, own_ys = zip(*triangle)
+        near = slice(*self._xs.searchsorted([min(own_xs), max(own_xs) + 1]))
+        xs, ys = self._xs[near], self._ys[near]
+        sides = np.array([(x2 - x1) * (ys - y1) - (y2 - y1) * (xs - x1) for (x1, y1), (x2, y2) in pairwise(triangle)])
+        within = ((sides >= 0).all(axis=0) | (sides <= 0).all(axis=0)) & (min(own_ys) <= ys) & (ys <= max(own_ys))
+        return self._remaining.keys().isdisjoint({*zip(xs[within].tolist(), ys[within].tolist())} - {*triangle})
 
 
 def _twice_area(ring: Ring) -> int:
