@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.hamlet import hamlet, write_tables
+from tests.support.hamlet import OUTSIDE, box, hamlet, rings, write_tables
 from tests.support.plain_files import dbase_file, estimates_file
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, table
+from tests.test_geometry import RINGS
+from tests.test_intake import write_files
 from zonetally import cli
 from zonetally.catalog import jobs
 from zonetally.sources.outputs import Output
@@ -118,3 +120,44 @@ def test_a_run_from_geometry_takes_its_own_worklist_back(spark, hamlet_data, out
     worklist = publication.worklist("located", "gq_split").current_version()
     cli.main([*locate, "--answer", worklist, "--answer-format", "csv"])
     assert len(publication.allocation.versions()) == 2 and "gq_status" in publication.allocation.read().columns
+
+
+def test_a_buffered_layer_scopes_its_own_run(spark, hamlet_data, out_dir):
+    settings = ["--data", hamlet_data, "--out", out_dir, "--project", "p", "--year", "2010"]
+    cli.main(["locate", "county", "center+100.5", "--aoi-layer", "center", *settings])
+    blocks = Publication(spark, out_dir, "p", 2010).allocation.read().select("geoid10").distinct()
+    assert_same_rows(blocks, [(f"B{number:02d}",) for number in (1, 2, 3, 4, 7, 8, 9, 10, 14, 15)])
+
+
+def test_one_project_is_published_from_another_layer(spark, hamlet_data, out_dir):
+    settings = ["--data", hamlet_data, "--out", out_dir, "--year", "2010"]
+    cli.main(["layers", "--only", "city", "city_proposed", "--run-no", "7", *settings])
+    published = Publication(spark, out_dir, "city", 2010).allocation.read()
+    assert_same_rows(published.select("zone_label", "run_no").distinct(), [("A", 7), (OUTSIDE, 7)])
+    assert not Publication(spark, out_dir, "county", 2010).allocation.exists()
+
+
+def test_from_a_drop_folder_through_the_inventory_to_an_allocation(spark, tmp_path, out_dir):
+    fields = [("parcel_id", "N", 4), ("GEOID10", "C", 3), ("JURIS", "C", 1)]
+    files = {
+        "parcels": dbase_file(fields, [("1", "001", "A"), ("2", "001", "B")]),
+        "buildings": b"building_id,parcel_id,residential_units\n1,1,3\n2,2,1\n",
+        "estimates": estimates_file([2016], [["001", 40, 40, 0, 4, 4]]),
+    }
+    drop = write_files(tmp_path / "drop", {f"{kind}/utf-8/_1": content for kind, content in files.items()})
+    folders = ["--data", out_dir, "--out", out_dir]
+    cli.main(["ingest", drop, "--out", out_dir])
+    cli.main(["run", "stage_parcel_inventory", *folders])
+    request = ["--project", "p", "--mode", "1", "--year", "2016", "--unreviewed"]
+    cli.main(["allocate", *request, "--inventory", f"{out_dir}/inventory", *folders])
+    published = Publication(spark, out_dir, "p", 2016).allocation.read()
+    assert_same_rows(published.select("zone_key", "hh_alloc"), [("A", 30.0), ("B", 10.0)])
+
+
+def test_lots_are_staged_by_area_or_as_inner_points(spark, hamlet_data, tmp_path, out_dir):
+    lots = str(tmp_path / "lots")
+    table(spark, f"parcel_id bigint, {RINGS}", [(1, rings(box(90, 10, 130, 20)))]).write.parquet(lots)
+    for layers in (["county"], []):
+        cli.main(["lots", lots, *layers, "--data", hamlet_data, "--out", out_dir])
+    assert_same_rows(Output(spark, f"{out_dir}/parcels").read(), [(1, "B02", "K", 0.75, 400.0)])
+    assert_same_rows(Output(spark, f"{out_dir}/parcel_points").read(), [(1, 110.0, 15.0)])

@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in jobs().items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
         return
     try:
         result = options.action(build_session(options.master, dict(options.conf)), options)

@@ -92,7 +92,8 @@ def squared_outline_gap(first: str, second: str, distance: str) -> str:
 
     Edges that do not cross are nearest at an end of one. Most pairs are ruled out by their boxes.
     """
-    ends = (squared_distance(edge, f"{other}.x{end}", f"{other}.y{end}") for edge, other in ("ef", "fe") for end in "12")
+    either_way = (("e", "f"), ("f", "e"))
+    ends = (squared_distance(edge, f"{other}.x{end}", f"{other}.y{end}") for edge, other in either_way for end in "12")
     to_beat = f"least(best, {_square(distance)})"
     to_edge = f"""aggregate({first}edges, best, (best, e) ->
         if({squared_box_gap(_edge_box("e"), _edge_box("f"))} > {to_beat}, best, least(best, {", ".join(ends)})))"""

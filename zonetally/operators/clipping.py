@@ -81,7 +81,7 @@ def _windows(grid: Grid, subjects: DataFrame, covers: DataFrame, apart: Sequence
     joined = salted_join(land, in_cell.hint("merge"), ["cell"], "inner" if apart else "left", hot=crowded)
     if apart:
         joined = joined.unionByName(land, allowMissingColumns=True)
-    own = "transform(own, p -> struct(p.edges AS edges, p.odd AS odd, if(false, covers[0].patch.holder, NULL) AS holder))"
+    own = "transform(own, p -> struct(p.edges AS edges, p.odd AS odd, NULL AS holder))"
     near = f"coalesce(filter(covers, c -> {boxes_meet('c.', '')}).patch, array())"
     return joined.selectExpr(*owners, *apart, "cell_left", "cell_bottom", *_BOX, f"concat({own}, {near}) AS patches")
 
@@ -100,8 +100,9 @@ def _parts(windows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     areas, own = found.areas(), holders.is_null().to_numpy(zero_copy_only=False)[found.holder]
     numbers = np.arange(len(areas) + 1)
     corner_bytes = np.searchsorted(found.face, numbers) * found.corners[:1].nbytes
+    first_holders = np.searchsorted(found.held[~own], numbers)
     columns = {
-        "holders": pa.ListArray.from_arrays(np.searchsorted(found.held[~own], numbers), holders.take(found.holder[~own])),
+        "holders": pa.ListArray.from_arrays(first_holders, holders.take(found.holder[~own])),
         "area": pa.array(areas, pa.float64()),
         "shape": pa.Array.from_buffers(
             pa.binary(), len(areas), [None, pa.py_buffer(corner_bytes.astype(np.int32)), pa.py_buffer(found.corners)]

@@ -22,7 +22,7 @@ _EXACT = "decimal(36, 9)"
 def tag_lots(
     lots: DataFrame, block_shapes: DataFrame, zone_shapes: DataFrame, layers: Mapping[str, Layer], tie: float = 0.001
 ) -> DataFrame:
-    """Per ``parcel_id``: the block and the zones that cover most of its ``rings``, its ``block_share`` and ``lot_area``.
+    """Per ``parcel_id``: the block and zones that cover most of its ``rings``, ``block_share`` and ``lot_area``.
 
     A parcel may have any number of polygons, or null rings. Land outside all zones of a layer competes as null and
     loses ties; land outside all blocks does not compete. Areas up to ``tie`` do not count, those within ``tie`` of the

@@ -298,7 +298,7 @@ def _fitting_size(shapes: DataFrame) -> DataFrame:
     return sized.selectExpr(
         "sum(4 * (width + height) + vertices * reach) / sum(vertices) AS by_length",
         "2 * sqrt(sum(width * height + vertices * reach * reach) / sum(vertices)) AS by_area",
-    ).selectExpr("greatest(sqrt(by_length * by_area), by_length, by_area / 8)")
+    ).selectExpr("greatest(sqrt(by_length * by_area), by_length, by_area / 4)")
 
 
 def _widened(shapes: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def with_interior_points(shapes: DataFrame) -> DataFrame:
     edges = f"flatten(transform(rings, ring -> {along_ring('ring', upward_edge('tail', 'head'))}))"
     passed = f"transform(filter(edges, e -> e.y1 <= line AND line < e.y2), e -> {x_on_edge('e', 'line')})"
     stretch = "struct((x - xs[at - 1]) * least(line - ymin, ymax - line), (x + xs[at - 1]) / 2 AS x, line AS y)"
-    on_line = let("xs", f"sort_array({passed})", f"array_max(transform(xs, (x, at) -> if(at % 2 = 1, {stretch}, NULL)))")
+    inner_stretches = f"transform(xs, (x, at) -> if(at % 2 = 1, {stretch}, NULL))"
+    on_line = let("xs", f"sort_array({passed})", f"array_max({inner_stretches})")
     best = let("edges", edges, f"array_max(transform({let('slabs', slabs, lines)}, line -> {on_line}))")
 
     strips = along_ring("ring", "(tail.x - xmin + (head.x - xmin)) * (head.y - tail.y) / 2")

@@ -115,12 +115,12 @@ def blocks_near_parks(
 def polygon_interior_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every block polygon a point that surely lies inside it, and stage the points for tagging.
 
-    They are staged as ``parcel_points``, with a hash of the block and its rings as ``parcel_id``.
+    The table ``interior_points`` is laid out like the parcel points, with a hash of the polygon as ``parcel_id``.
     """
     inner = with_interior_points(load_table(spark, data_dir, "block_shapes").select("geoid10", "rings"))
     inner = materialize(inner.selectExpr("polygon", "geoid10", "xmin AS min_x", "ymin AS min_y", "area", "x", "y"))
     points = inner.selectExpr("polygon AS parcel_id", "x", "y", "geoid10 AS polygon_of").distinct()
-    Output(spark, f"{out_dir or new_folder(spark, 'staged')}/parcel_points").write(points)
+    Output(spark, f"{out_dir or new_folder(spark, 'staged')}/interior_points").write(points)
     return inner.drop("polygon")
 
 

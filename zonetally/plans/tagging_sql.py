@@ -94,7 +94,8 @@ BLOCKS_INTERSECTING_AOI_SQL = f"SELECT layer, geoid10, count(*)::INT AS n_zones
 
 PARKS = f"(SELECT * FROM {ZONES} WHERE layer = 'park')"
 
-_ALONG = "greatest(0, least(1, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0)))"
+_ALONG = """greatest(0, least(1,
+    ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0)))"""
 TO_SEGMENT = f"sqrt((x - x1 - {_ALONG} * (x2 - x1)) ** 2 + (y - y1 - {_ALONG} * (y2 - y1)) ** 2)"
 
 
@@ -115,12 +116,14 @@ WHERE distance <= 1320 GROUP BY geoid10, park"""
 
 NEAREST_BLOCK_FOR_UNPLACED_PARCELS_SQL = f"""
 WITH unplaced AS (
-    SELECT parcel_id, x, y FROM parcel_points JOIN ({TAG_PARCELS_WITH_BLOCKS_SQL}) USING (parcel_id) WHERE geoid10 IS NULL),
+    SELECT parcel_id, x, y FROM parcel_points JOIN ({TAG_PARCELS_WITH_BLOCKS_SQL}) USING (parcel_id)
+    WHERE geoid10 IS NULL),
 measured AS (
     SELECT x, y, label, min({TO_SEGMENT}) AS gap
     FROM (SELECT DISTINCT x, y FROM unplaced), {segments(BLOCKS)} GROUP BY x, y, label
     QUALIFY gap <= min(gap) OVER (PARTITION BY x, y) + 0.000001)
-SELECT parcel_id, min(label) AS geoid10, min(gap) AS distance FROM unplaced LEFT JOIN measured USING (x, y) GROUP BY ALL"""
+SELECT parcel_id, min(label) AS geoid10, min(gap) AS distance
+FROM unplaced LEFT JOIN measured USING (x, y) GROUP BY ALL"""
 
 PREPARE_REGIONAL_PARCELS_SQL = f"""
 SELECT parcel_id, geoid10, county, transit, city

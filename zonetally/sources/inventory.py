@@ -40,7 +40,12 @@ class Inventory:
 
     @classmethod
     def stage(
-        cls, parcels: DataFrame, buildings: DataFrame, folder: str, name: str | None = None, n_buckets: int | None = None
+        cls,
+        parcels: DataFrame,
+        buildings: DataFrame,
+        folder: str,
+        name: str | None = None,
+        n_buckets: int | None = None,
     ) -> Inventory:
         """Store every row and column of both tables in a folder. Earlier stagings stay current until all is written."""
         require_columns(parcels, [_KEY], "the parcels")
@@ -60,9 +65,8 @@ class Inventory:
             arranged.saveAsTable(inventory._stored(table), "parquet", path=inventory._location(folder, table))
 
         run_together(spark, [partial(store, table) for table in tables])
-        layout = [(inventory.version, n_buckets, table, rows.schema.toNullable().toDDL()) for table, rows in tables.items()]
-        described = spark.createDataFrame(layout, "version string, n_buckets int, table string, columns string")
-        Output(spark, f"{folder}/layout").write(described.coalesce(1))
+        schemas = {table: rows.schema.toNullable().toDDL() for table, rows in tables.items()}
+        Output(spark, f"{folder}/layout").write_value([inventory.version, n_buckets, schemas])
         return cls.open(spark, folder, inventory.name)
 
     @classmethod
@@ -71,8 +75,9 @@ class Inventory:
         layout = Output(spark, f"{folder}/layout")
         if not layout.exists():
             raise InputError(f"no staged inventory in {folder}")
-        for version, n_buckets, table, columns in layout.read().collect():
-            inventory = cls(spark, _checked_name(name, folder), version)
+        version, n_buckets, schemas = layout.read_value()
+        inventory = cls(spark, _checked_name(name, folder), version)
+        for table, columns in schemas.items():
             stored = inventory._stored(table)
             if not spark.catalog.tableExists(stored):
                 spark.sql(

@@ -7,6 +7,7 @@ the newest one that Spark has marked complete. How long to keep older versions i
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -81,6 +82,13 @@ class Output:
             raise FileNotFoundError(f"No complete table in {self.folder}")
         return self._load(version, schema)
 
+    def write_value(self, value: object) -> None:
+        """Make one small value that JSON can hold the whole content."""
+        self.write(self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(value)).alias("value")))
+
+    def read_value(self) -> object:
+        return json.loads(self.read("value string").first().value)
+
     def _load(self, version: str, schema: StructType | str | None) -> DataFrame:
         options = _CSV_READING if self.file_format == "csv" else {}
         return self.spark.read.load(version, self.file_format, schema, **options)

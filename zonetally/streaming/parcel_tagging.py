@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +36,14 @@ class ParcelTagging(StreamJob):
         self.unplaced = BatchedOutput(spark, f"{folder}/unplaced", f"{SCHEMAS['parcel_points']}, reason string")
         self.pieces = BatchedOutput(spark, f"{folder}/pieces", f"{labels}, n_parcels bigint", self._total)
 
-        def fitted() -> DataFrame:
-            grid = Grid.fitted_to(labelled_shapes(block_shapes, zone_shapes, layers))
-            return spark.range(1).select(F.lit(json.dumps([grid.cell_size, grid.splits])).alias("grid"))
-
         def cut_up() -> DataFrame:
             patches = Atlas.build(block_shapes, zone_shapes, layers, self.grid).patches
             return patches.groupBy("cell").agg(F.collect_list(F.struct(*patches.columns)).alias("patches"))
 
-        cell_size, splits = json.loads(Output(spark, f"{folder}/grid").stage_once(fitted).first().grid)
+        grid = Output(spark, f"{folder}/grid")
+        if not grid.exists():
+            grid.write_value(astuple(Grid.fitted_to(labelled_shapes(block_shapes, zone_shapes, layers))))
+        cell_size, splits = grid.read_value()
         self.grid = Grid(cell_size, tuple(map(tuple, splits)))
         self.cells = self.seed("atlas", cut_up)
 
