@@ -30,6 +30,8 @@ def test_a_catalog_that_never_saw_the_staging_finds_the_newest_complete_one(spar
     parcels, buildings = load_tables(spark, hamlet_data, "parcels", "buildings")
     with pytest.raises(InputError, match="no staged inventory"):
         Inventory.open(spark, out_dir)
+    with pytest.raises(InputError, match="parcel_id is int"):
+        Inventory.stage(parcels.selectExpr("int(parcel_id)"), buildings, out_dir)
     Inventory.stage(parcels.limit(3), buildings, out_dir)
     newest = Inventory.stage(parcels, buildings, out_dir, n_buckets=3)
     with pytest.raises(Exception, match="disk full"):

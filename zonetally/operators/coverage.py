@@ -30,16 +30,16 @@ def tag_lots(
     """
     columns = ["geoid10", *layers]
     parts = faces(lots.select("parcel_id", "rings"), _covers(block_shapes, zone_shapes, layers))
-    # No polygon has the target 'lot', so the land outside all of them is the whole lot.
-    unclaimed = F.array_except(F.lit(["lot", *layers]), F.col("holders.target"))
+    # No polygon has the target '*', so the land outside all of them is the whole lot.
+    unclaimed = F.array_except(F.lit(["*", *layers]), F.col("holders.target"))
     outside = F.transform(unclaimed, lambda name: F.struct(name.alias("target"), F.lit(None).alias("label")))
     claims = parts.select("parcel_id", "area", F.inline(F.concat("holders", outside)))
-    every_parcel = lots.selectExpr("parcel_id", "double(NULL) AS area", "'lot' AS target", "string(NULL) AS label")
+    every_parcel = lots.selectExpr("parcel_id", "double(NULL) AS area", "'*' AS target", "string(NULL) AS label")
     totals = claims.union(every_parcel).groupBy("parcel_id", "target", "label").agg(F.sum("area").alias("area"))
 
     ranked = totals.repartition("parcel_id").selectExpr("*", "max(area) OVER (PARTITION BY parcel_id, target) AS most")
     wins = f"label IS NOT NULL AND area > {tie!r}D AND area >= most - {tie!r}D"
-    lot_area = "max(if(target = 'lot', area, NULL))"
+    lot_area = "max(if(target = '*', area, NULL))"
     in_block = f"min_by(area, if(target = 'geoid10' AND {wins}, label, NULL))"
     return ranked.groupBy("parcel_id").agg(
         *(F.expr(f"min(if(target = '{column}' AND {wins}, label, NULL)) AS {column}") for column in columns),

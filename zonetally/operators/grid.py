@@ -44,6 +44,9 @@ _MAX_SPLITS = 20_000
 _TILE_CELLS = 4
 _MAX_LISTED_TILES = 2_000
 
+# Listing an edge in a cell too many is harmless, so a slack of this part of a cell absorbs any rounding error.
+_SLACK_DIVISOR = 65_536
+
 # A polygon that is taller than this many cells is cut up by several tasks.
 _BAND_ROWS = 64
 
@@ -216,7 +219,8 @@ class Grid:
             return patches
         half = "(p.cell_size / 2)"
         left, bottom = f"(p.cell_left + n % 2 * {half})", f"(p.cell_bottom + n DIV 2 * {half})"
-        near = passes_square("e", f"({left} + {half} / 2)", f"({bottom} + {half} / 2)", f"(reach + {half} * 0.50001D)")
+        radius = f"({half} / 2 + reach + {half} / {_SLACK_DIVISOR})"
+        near = passes_square("e", f"({left} + {half} / 2)", f"({bottom} + {half} / 2)", radius)
         quarters = f"""transform(array(0, 1, 2, 3), n -> struct(
             {left} AS cell_left, {bottom} AS cell_bottom, filter(p.edges, e -> {near}) AS edges, false AS odd))"""
         centre = f"(q.cell_left + {half} / 2)", f"(q.cell_bottom + {half} / 2)"
@@ -279,8 +283,7 @@ class Grid:
             f"if(edge.y1 = edge.y2, edge.x1, {x_on_edge('edge', enters)}) AS x_in",
             f"if(edge.y1 = edge.y2, edge.x2, {x_on_edge('edge', leaves)}) AS x_out",
         )
-        # Listing an edge in a cell too many is harmless, so the slack absorbs any rounding error.
-        slack = f"(reach + {self._size} / 65536)"
+        slack = f"(reach + {self._size} / {_SLACK_DIVISOR})"
         first_col = self._index(f"least(x_in, x_out) - {slack}")
         last_col = self._index(f"greatest(x_in, x_out) + {slack}")
         return spans.selectExpr("*", f"explode(sequence({first_col}, {last_col})) AS col").selectExpr(

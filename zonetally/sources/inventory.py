@@ -23,7 +23,7 @@ from zonetally.operators.joins import has_hot_key, hot_keys
 from zonetally.operators.weights import parcel_units
 from zonetally.runtime import bytes_per_task, estimated_bytes, qualified_path, run_together
 from zonetally.sources.outputs import Output
-from zonetally.sources.tables import require_columns
+from zonetally.sources.tables import require_schema
 
 _KEY = "parcel_id"
 _CROWDED = "in_crowded_parcel"
@@ -48,8 +48,10 @@ class Inventory:
         n_buckets: int | None = None,
     ) -> Inventory:
         """Store every row and column of both tables in a folder. Earlier stagings stay current until all is written."""
-        require_columns(parcels, [_KEY], "the parcels")
         spark, tables = parcels.sparkSession, {"parcels": parcels, "buildings": buildings}
+        for table, rows in tables.items():
+            # An id of another type would hash to another bucket.
+            require_schema(rows, f"{_KEY} bigint", f"the {table}")
         inventory = cls(spark, _checked_name(name, folder), uuid.uuid4().hex[:12])
         totals = parcel_units(buildings).select(_KEY, *_TOTALS)
         n_buckets = n_buckets or _bucket_count(parcels, buildings)

@@ -15,12 +15,13 @@ from zonetally.runtime import new_folder
 from zonetally.sources import records
 from zonetally.sources.files import delivered_files
 from zonetally.sources.outputs import BatchedOutput, Output
-from zonetally.sources.tables import MEASURES, load_table
+from zonetally.sources.tables import load_table
 from zonetally.streaming.job import StreamJob, replay
 from zonetally.streaming.state import looked_up, part, side_by_side, sortable, transitions
 
 _BLOCK_YEAR = ["geoid10", "est_year"]
 _ZONE_YEAR = ["est_year", "zone_key"]
+_MEASURES = ("hhp", "gq", "hu")
 _TOTALS = ("n_blocks", "hh_pop", "gq_pop")
 
 # Decimals, so that taking an amount off a total leaves exactly what was there before it was added.
@@ -49,18 +50,18 @@ class ZonePopulation(StreamJob):
         shares = Output(spark, f"{folder}/shares").stage_once(lambda: block_shares(inputs, geography))
         pieces = F.collect_list(F.struct(*shares.columns)).alias("pieces")
         self.shares = self.seed("shares", lambda: shares.groupBy("geoid10").agg(pieces))
-        self.unrevised = self.seed("unrevised", lambda: yearly.select(*_BLOCK_YEAR, F.struct(*MEASURES).alias("first")))
+        self.unrevised = self.seed("unrevised", lambda: yearly.select(*_BLOCK_YEAR, F.struct(*_MEASURES).alias("first")))
         initial = self._signed_totals(yearly.selectExpr("*", "1 AS sign"), shares)
         self.totals.add(initial.selectExpr("*", "0L AS batch"), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = records.estimate_records(delivered_files(stream, "estimates"))
         delivery = f"{sortable('received_at')}, delivery_id"
-        values = (f"if({name} IS NULL, NULL, struct({delivery}, {name} AS value)) AS {name}" for name in MEASURES)
+        values = (f"if({name} IS NULL, NULL, struct({delivery}, {name} AS value)) AS {name}" for name in _MEASURES)
         revisions = records.usable(parsed).selectExpr(*_BLOCK_YEAR, *values)
         versions = revisions.unionByName(self.unrevised, allowMissingColumns=True)
         measures = (
-            f"struct({', '.join(f'coalesce({state}.{name}.value, new.first.{name}) AS {name}' for name in MEASURES)})"
+            f"struct({', '.join(f'coalesce({state}.{name}.value, new.first.{name}) AS {name}' for name in _MEASURES)})"
             for state in ("old", "new")
         )
         changed = transitions(versions, _BLOCK_YEAR, "left(geoid10, length(geoid10) - 1)")
