@@ -50,7 +50,8 @@ class ZonePopulation(StreamJob):
         shares = Output(spark, f"{folder}/shares").stage_once(lambda: block_shares(inputs, geography))
         pieces = F.collect_list(F.struct(*shares.columns)).alias("pieces")
         self.shares = self.seed("shares", lambda: shares.groupBy("geoid10").agg(pieces))
-        self.unrevised = self.seed("unrevised", lambda: yearly.select(*_BLOCK_YEAR, F.struct(*_MEASURES).alias("first")))
+        first = F.struct(*_MEASURES).alias("first")
+        self.unrevised = self.seed("unrevised", lambda: yearly.select(*_BLOCK_YEAR, first))
         initial = self._signed_totals(yearly.selectExpr("*", "1 AS sign"), shares)
         self.totals.add(initial.selectExpr("*", "0L AS batch"), 0)
 
