@@ -1,5 +1,8 @@
 """Jobs that publish many projects from one plan."""
 
+import itertools
+import shutil
+
 import pytest
 
 from tests.support.hamlet import AWKWARD, OUTSIDE, box, rings, write_tables
@@ -8,6 +11,7 @@ from zonetally import InputError, Publication, Region
 from zonetally.plans.located import zone_populations_all_layers
 from zonetally.plans.series import allocate_by_named_fields, study_area_populations
 from zonetally.plans.tagging import tag_parcels_with_zones
+from zonetally.sources import outputs
 from zonetally.sources.outputs import Output
 from zonetally.sources.projects import Series, read_every_project, read_published
 
@@ -97,3 +101,30 @@ def test_any_number_of_layers_runs_as_one_plan(spark, tmp_path):
     populations = zone_populations_all_layers(spark, data).select("layer", "zone_label", "hh_pop")
     inside = [(f"{n:04d}", "Z", 6.0) for n in layers[::2]]
     assert_same_rows(populations, inside + [(f"{n:04d}", OUTSIDE, 8.0 if n % 2 else 2.0) for n in layers])
+
+
+@pytest.mark.parametrize("n_markers_written, committed", [(0, False), (3, False), (4, False), (5, True), (7, True)])
+def test_a_crash_while_committing_replaces_all_projects_or_none(
+    spark, tmp_path, out_dir, monkeypatch, n_markers_written, committed
+):
+    schema, projects = "project string, n bigint", ["a", "b/*"]
+    first, second, third = (table(spark, schema, [(project, n) for project in projects]) for n in (1, 2, 3))
+    Series(spark, out_dir, "two words", 2010).publish(projects, first, {}, {"check": first})
+    written, make_file = itertools.count(), outputs.make_file
+
+    def until_the_power_cut(*arguments):
+        if next(written) >= n_markers_written:
+            raise OSError("power cut")
+        make_file(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(outputs, "make_file", until_the_power_cut)
+        Series(spark, out_dir, "two words", 2010).publish(projects, second, {}, {"check": second})
+
+    copied = Series(spark, shutil.copytree(out_dir, tmp_path / "copy").as_uri(), "two words", 2010)
+    expected = second if committed else first
+    assert_same_rows(read_every_project(spark, copied.out_dir, 2010, schema), expected)
+    assert_same_rows([copied.publication(project).report("check").read().first() for project in projects], expected)
+    copied.publish(projects, third, {}, {})
+    assert_same_rows(read_every_project(spark, copied.out_dir, 2010, schema), third)
+    assert len(copied.publication("a").allocation.versions()) == 2 + committed

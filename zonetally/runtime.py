@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import TypeVar
 from urllib.parse import quote, unquote
 
@@ -84,9 +84,23 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def make_empty_file(spark: SparkSession, location: str) -> None:
+def make_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a marker file, which must not exist yet, with a short text or none."""
     file_system, path = _hadoop_path(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def file_text(spark: SparkSession, location: str) -> str:
+    """What ``make_file`` wrote."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.isFile(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonetally.runtime import Scratch, copy, make_empty_file, matching_paths, move, run_together
+from zonetally.runtime import Scratch, copy, file_text, is_file, make_file, matching_paths, move, run_together
 
 _COMPLETE = "/_SUCCESS"
+# In a version that is committed together with others: the way from there to the file that completes them all.
+_AWAITS = "/_AWAITS"
 
 # RFC 4180 with a header. Labels keep their spaces, because a pick must quote them exactly.
 _CSV_WRITING = {
@@ -96,7 +99,15 @@ class Output:
 
 def complete_versions(spark: SparkSession, folders: str) -> list[str]:
     """The complete writes of the outputs whose folders match a glob, each one's oldest first."""
-    return [marker.removesuffix(_COMPLETE) for marker in matching_paths(spark, f"{folders}/v*{_COMPLETE}")]
+
+    def marked(marker: str) -> set[str]:
+        return {path.removesuffix(marker) for path in matching_paths(spark, f"{folders}/v*{marker}")}
+
+    def is_committed(version: str) -> bool:
+        return is_file(spark, f"{version}/{file_text(spark, version + _AWAITS)}")
+
+    complete = marked(_COMPLETE)
+    return sorted(complete.union(filter(is_committed, marked(_AWAITS) - complete)))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -117,15 +128,18 @@ def write_apart(tables: Sequence[tuple[DataFrame, Mapping[str, Output]]], key: s
     """Replace many outputs with one Spark job per table, and return each table's new versions.
 
     A table comes with an output for every value of its text column ``key``, and one that no row names becomes empty.
-    The rows are written ``within`` a folder on the outputs' file system, and each part is moved to its output. Only
-    when all are in place are they marked complete, table by table. A failure before that changes nothing for readers.
+    The rows are written ``within`` a folder under the same root as the outputs, and each part is moved to its output.
+    When all are in place, one file in that folder commits them together. A failure before it exists changes nothing
+    for readers, and after that every output is new. Marking each version complete then only saves them the detour.
     """
-    spark = tables[0][0].sparkSession
+    spark, commit = tables[0][0].sparkSession, f"{within}/commits/{uuid.uuid4().hex}"
     with Scratch(spark, within=within) as scratch:
         placing = (partial(_place_parts, *table, key, f"{scratch.folder}/{at}") for at, table in enumerate(tables))
         versions = run_together(spark, placing)
-    for of_table in versions:
-        run_together(spark, [partial(make_empty_file, spark, version + _COMPLETE) for version in of_table])
+    ways = {version: posixpath.relpath(commit, version) for of_table in versions for version in of_table}
+    run_together(spark, [partial(make_file, spark, version + _AWAITS, way) for version, way in ways.items()])
+    make_file(spark, commit)
+    run_together(spark, [partial(make_file, spark, version + _COMPLETE) for version in ways])
     return versions
 
 

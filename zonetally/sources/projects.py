@@ -115,7 +115,7 @@ class Series:
         """Replace the allocations, worklists and reports of some ``projects``, and return the first as read back.
 
         A project without rows becomes empty, and those that are not named are not touched. The number of Spark jobs
-        does not depend on the number of projects. If any job fails, every project stays as it was.
+        does not depend on the number of projects. Wherever a failure strikes, either all are replaced or none is.
         """
         publications = [self.publication(project) for project in projects]
 
