@@ -144,3 +144,20 @@ def test_a_later_batch_of_one_key_touches_only_that_key(spark, data_root, tmp_pa
     states = query.lastProgress.stateOperators
     assert sum(state.numRowsTotal for state in states) > 500
     assert all(1 <= state.numRowsUpdated <= 2 and state.customMetrics["rocksdbGetCount"] < 10 for state in states)
+
+
+def test_later_picks_need_no_scan_of_the_worklist(spark, hamlet_data, tables, tmp_path, out_dir):
+    job, landing = GqReviewProgress(load_inputs(spark, hamlet_data), CROSSED_ZONES, 2010, out_dir), tmp_path / "landing"
+    landing.mkdir()
+    job.catch_up(landing_stream(spark, str(landing), "gq_picks", 1))
+
+    # Both stored copies of the worklist are corrupted on purpose while the picks are applied.
+    files = [*Path(out_dir).glob("seeds/**/*.parquet"), *Path(out_dir).glob("ratios/**/*.parquet")]
+    intact = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"unreadable")
+    pq.write_table(pq.read_table(Path(hamlet_data, "gq_picks.parquet")), landing / "picks.parquet")
+    job.start(landing_stream(spark, str(landing), "gq_picks", 1)).awaitTermination()
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert_same_rows(job.result(), tables.rows(SQL["stream_gq_review_progress"]))

@@ -16,10 +16,14 @@ from zonetally.plans.inputs import load_inputs
 from zonetally.runtime import new_folder, run_together
 from zonetally.sources.outputs import BatchedOutput
 from zonetally.streaming.job import StreamJob, replay
+from zonetally.streaming.state import looked_up, part, side_by_side
 
 
 class GqReviewProgress(StreamJob):
-    """Upserts the ``ratios`` of picked worklist pieces and lists picks that fit none in ``unmatched``."""
+    """Upserts the ``ratios`` of picked worklist pieces and lists picks that fit none in ``unmatched``.
+
+    The state has the worklist by piece and the picks seen so far, so a batch reaches only the pieces that it names.
+    """
 
     def __init__(self, inputs: AllocationInputs, geography: Geography, year: int, folder: str) -> None:
         spark = inputs.estimates.sparkSession
@@ -36,11 +40,16 @@ class GqReviewProgress(StreamJob):
         )
         open_pieces = allocate(inputs.without_picks(), geography, year).where(NEEDS_PICK)
         counted = open_pieces.groupBy(*self.piece, "countyfp10", "gq", "gq_ratio").agg(F.expr("count(*) AS n_rows"))
-        self.worklist = self.ratios.add(counted, 0)
+        self.key = F.struct(*self.piece).alias("piece")
+        by_piece = self.ratios.add(counted, 0).select(self.key, F.struct("*").alias("listed")).groupBy("piece")
+        self.worklist = self.seed("worklist", lambda: by_piece.agg(F.expr("collect_list(listed) AS listed")))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        picks = accepted_picks(stream, self.geography)
+        return side_by_side(picks=picks, chosen=looked_up(picks.select(self.key), self.worklist, "piece"))
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        picks = accepted_picks(rows, self.geography)
-        chosen = join_on(self.worklist, picks, self.piece, "left_semi", null_safe=True)
+        picks, chosen = part(rows, "picks"), part(rows, "chosen").selectExpr("inline(listed)")
         run_together(
             self.spark,
             [
