@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from zonetally.plans import (
+    access,
     allocation,
     answers,
     audits,
@@ -32,7 +33,7 @@ from zonetally.streaming import gq_progress, new_units, parcel_tagging, parcel_u
 
 _IN_WORKFLOW_ORDER = (
     *(staging, updates, tagging, overlays, audits, weights, worklists),
-    *(allocation, sittings, answers, runs, series, located, downscaling),
+    *(allocation, sittings, answers, runs, series, located, downscaling, access),
     *(reconciliation, summaries, contiguity, previews, models),
     *(parcel_tagging, parcel_units, new_units, gq_progress, zone_population),
 )

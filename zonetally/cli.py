@@ -83,7 +83,8 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return take_located_picks(publication, list(layers), _read_picks(options, publication, list(layers)))
     region = Region.load(spark, options.data, options.year)
     aoi = options.aoi_layer
-    return region.publish(options.project, layers, options.out, aoi.name if aoi and not aoi.buffer else aoi)
+    scope = aoi.name if aoi and not aoi.buffer else aoi
+    return region.publish(options.project, layers, options.out, scope, options.snap)
 
 
 def _publish_layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -219,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     layers_help = "the zone layers to cross, the counties first; park+1320 has a buffer of 1320 feet"
     locate.add_argument("layers", nargs="+", type=_layer, metavar="layer", help=layers_help)
     locate.add_argument("--aoi-layer", type=_layer, help="allocate only the blocks that touch this layer or its buffer")
+    locate.add_argument("--snap", type=float, help="count parcels up to this far off the land for their nearest block")
     locate.set_defaults(action=_locate)
 
     layers = add_command("layers", parents=[data, output], help="publish each zone layer as a project, or replace some")

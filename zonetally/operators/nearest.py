@@ -8,33 +8,82 @@ out all squares whose box is farther. A point far off the map thus meets a strip
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import box_of, squared_box_gap, squared_distance
+from zonetally.geography import InputError
 from zonetally.operators.joins import salted_join
 from zonetally.operators.tagging import Atlas
-from zonetally.runtime import Scratch, materialize
+from zonetally.runtime import Scratch, materialize, run_together
 
 # A square has this many children to a side.
 _FAN_OUT = 8
 _ROUNDING = 1e-12
+_TIE = 1e-6
 
 
-def with_nearest(points: DataFrame, atlas: Atlas, column: str = "geoid10", tie: float = 1e-6) -> DataFrame:
+def with_nearest(points: DataFrame, atlas: Atlas, column: str = "geoid10", tie: float = _TIE) -> DataFrame:
     """Points (``x``, ``y``) with the label of the nearest ring in one ``column`` of an atlas, and its ``distance``.
 
     Labels within ``tie`` of the nearest count as equally near, and the smallest wins. Both values are null without
     coordinates or without any polygon. Points on one spot are searched for once. ``points`` is read several times.
     """
+    nearest = _nearest_rings(_spots(points), atlas, column, tie)
+    return salted_join(points.drop(column, "distance"), nearest, ["x", "y"], "left")
+
+
+def with_nearest_polygon(points: DataFrame, atlas: Atlas, column: str, tie: float = _TIE) -> DataFrame:
+    """Like ``with_nearest``, but a point inside a polygon is at distance 0 and gets the label that tagging gives it."""
+    atlas = replace(atlas, patches=materialize(atlas.patches))
+    tagged = materialize(atlas.tag(_spots(points), ("x", "y"), crowds_like=points).select("x", "y", column))
+    inside = tagged.where(F.col(column).isNotNull()).withColumn("distance", F.lit(0.0))
+    outside = _nearest_rings(tagged.where(F.col(column).isNull()).drop(column), atlas, column, tie)
+    return salted_join(points.drop(column, "distance"), inside.unionByName(outside), ["x", "y"], "left")
+
+
+def snapped(tagged: DataFrame, atlas: Atlas, reach: float, columns: Sequence[str] = ("geoid10",)) -> DataFrame:
+    """Tagged points, each null label in ``columns`` replaced by the nearest one if that is within ``reach``.
+
+    This recovers parcels that were drawn just off the shore, and suits only layers that are meant to cover all land.
+    ``snapped_by`` is the farthest that a point reached, and null if it kept its labels. ``tagged`` should be stored.
+    """
+    if not reach >= 0:
+        raise InputError(f"the reach must be a distance, not {reach}")
+    atlas = replace(atlas, patches=materialize(atlas.patches.where(F.col("target").isin(list(columns)))))
+    lacks_label = reduce(or_, (F.col(column).isNull() for column in columns))
+
+    def nearest(column: str) -> DataFrame:
+        found = _nearest_rings(_spots(tagged.where(F.col(column).isNull())), atlas, column, _TIE, reach)
+        return found.where(F.col("distance") <= reach).withColumnsRenamed({column: "_nearest", "distance": "_gap"})
+
+    unmoved = tagged.withColumn("snapped_by", F.lit(None).cast("double"))
+    moved = unmoved.where(lacks_label)
+    for column, found in zip(columns, run_together(tagged.sparkSession, [partial(nearest, each) for each in columns])):
+        filled = {column: F.coalesce(column, "_nearest"), "snapped_by": F.greatest("snapped_by", "_gap")}
+        moved = salted_join(moved, found, ["x", "y"], "left").withColumns(filled).select(unmoved.columns)
+    return unmoved.where(~lacks_label).union(materialize(moved))
+
+
+def _spots(points: DataFrame) -> DataFrame:
+    return points.select("x", "y").dropna().distinct()
+
+
+def _nearest_rings(spots: DataFrame, atlas: Atlas, column: str, tie: float, reach: float = math.inf) -> DataFrame:
+    """The search itself, for distinct spots. One with no ring within ``reach`` may drop out early."""
 
     def may_beat(distance: str) -> str:
         return f"gap <= {distance} * (1 + {_ROUNDING!r}D) + {float(tie)!r}D"
 
-    with Scratch(points.sparkSession) as scratch:
+    with Scratch(spots.sparkSession) as scratch:
         outlines = scratch.materialize(_outlines(atlas.patches.where(F.col("target") == column)))
-        spots = points.select("x", "y").dropna().distinct()
-        candidates = scratch.materialize(spots.selectExpr("*", "0L AS node", "double('inf') AS bound"))
+        candidates = scratch.materialize(spots.selectExpr("*", "0L AS node").withColumn("bound", F.lit(float(reach))))
         for families in reversed(_levels(outlines, scratch)):
             to_samples = f"sqrt(array_min(transform(children.sample, e -> {squared_distance('e', 'x', 'y')})))"
             children = (
@@ -52,8 +101,7 @@ def with_nearest(points: DataFrame, atlas: Atlas, column: str = "geoid10", tie:
         tied = measured.selectExpr("*", "min(gap) OVER (PARTITION BY x, y) AS distance").where(
             f"gap <= distance + {float(tie)!r}D"
         )
-        nearest = materialize(tied.groupBy("x", "y").agg(F.min("label").alias(column), F.min("gap").alias("distance")))
-    return salted_join(points.drop(column, "distance"), nearest, ["x", "y"], "left")
+        return materialize(tied.groupBy("x", "y").agg(F.min("label").alias(column), F.min("gap").alias("distance")))
 
 
 def _outlines(patches: DataFrame) -> DataFrame:

@@ -19,18 +19,22 @@ from zonetally.sources.tables import load_table, load_tables
 BACKTESTED_WEIGHTS = {"units": "block_units", "parcels": "n_parcels", "area": "area"}
 
 
-def parcel_population_estimates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
-) -> DataFrame:
-    """Spread each block's household population and housing over its parcels, so that any zone needs only a sum."""
+def load_homes(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A year's populated blocks, the tagged parcels that have units, and the blocks' people spread over these."""
     names = ("block_estimates", "parcel_points", "buildings", "block_shapes")
     estimates, points, buildings, block_shapes = load_tables(spark, data_dir, *names)
     blocks = populated_blocks(select_year(estimates, year))
     housed = points.join(parcel_units(buildings).where("units > 0"), "parcel_id")
     tagged = materialize(Atlas.build(block_shapes).tag(housed, ("parcel_id", "x", "y", "units"), crowds_like=points))
+    return blocks, tagged, downscaling.spread_over_parcels(blocks, tagged, block_centroids(block_shapes))
+
 
+def parcel_population_estimates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
+) -> DataFrame:
+    """Spread each block's household population and housing over its parcels, so that any zone needs only a sum."""
+    blocks, tagged, spread = load_homes(spark, data_dir, year)
     publication = Publication(spark, out_dir or new_folder(spark, "projects"), "parcel_population", year)
-    spread = downscaling.spread_over_parcels(blocks, tagged, block_centroids(block_shapes))
     published = publication.allocation.stage(publication.stamped(spread)).select(spread.columns)
     write_all(
         {

@@ -61,18 +61,25 @@ class Region:
         return allocate_by_location(self.blocks, *self.locate(layers), list(layers))
 
     def publish(
-        self, project: str, layers: Mapping[str, Layer], out_dir: str, aoi_layer: Layer | str | None = None
+        self,
+        project: str,
+        layers: Mapping[str, Layer],
+        out_dir: str,
+        aoi_layer: Layer | str | None = None,
+        snap: float | None = None,
     ) -> DataFrame:
         """The whole job: stage the tagged parcels, allocate, write lookups, worklist and reports, and publish.
 
         With an ``aoi_layer``, only the blocks that touch it or its buffer are allocated, each as it would be in a run
-        over all blocks. ``take_located_picks`` finishes the run.
+        over all blocks. With ``snap``, a parcel at most that far off the land counts for its nearest block.
+        ``take_located_picks`` finishes the run.
         """
         publication = Publication(self.spark, out_dir, project, self.year)
-        preparation = Preparation(self.block_shapes, self.zone_shapes, layers, aoi_layer)
+        preparation = Preparation(self.block_shapes, self.zone_shapes, layers, aoi_layer, snap)
         sites = preparation.atlas.tag_sites(self.points, self.block_shapes)
         sites, aoi_blocks = preparation.with_aoi(sites, publication.folder)
         tagged, centroids = split_sites(sites)
+        tagged = preparation.recovered(tagged)
         blocks, parcels = self.blocks, tagged
         if aoi_blocks is not None:
             tagged = flag_scope(tagged, aoi_blocks)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.operators import tagging
-from zonetally.operators.nearest import with_nearest
+from zonetally.operators.nearest import snapped, with_nearest
 from zonetally.operators.polygons import with_interior_points
 from zonetally.operators.tagging import Atlas, Layer
 from zonetally.runtime import materialize, new_folder, run_together
@@ -21,6 +21,7 @@ REGIONAL_LAYERS = {"county": Layer("county"), "transit": Layer("transit"), "city
 CENTER_LAYERS = {"county": Layer("county"), "center": Layer("center")}
 AOI_LAYERS = ("center", "transit", "park")
 QUARTER_MILE_FEET = 1320.0
+SNAP_FEET = 300.0
 
 GEOMETRY_TABLES = ("parcel_points", "block_shapes", "zone_shapes")
 
@@ -30,6 +31,7 @@ class Preparation:
 
     With an ``aoi_layer`` it also lists the blocks that touch that layer or its buffer, and flags all their parcels.
     A layer given by name has the widest buffer that it has among ``layers``, so no tagged parcel is left out.
+    A parcel in no block, or in no county, takes the nearest one within the distance ``snap``, if that is given.
     """
 
     def __init__(
@@ -38,24 +40,32 @@ class Preparation:
         zone_shapes: DataFrame,
         layers: Mapping[str, Layer],
         aoi_layer: Layer | str | None = None,
+        snap: float | None = None,
     ) -> None:
         if isinstance(aoi_layer, str):
             buffers = (layer.buffer for layer in layers.values() if layer.name == aoi_layer)
             aoi_layer = Layer(aoi_layer, max(buffers, default=0.0))
         self.spark = block_shapes.sparkSession
         self.block_shapes, self.zone_shapes = block_shapes, zone_shapes
-        self.layers, self.aoi_layer = layers, aoi_layer
+        self.layers, self.aoi_layer, self.snap = layers, aoi_layer, snap
         self.atlas = Atlas.build(block_shapes, zone_shapes, layers)
 
     def stage(self, points: DataFrame, folder: str) -> DataFrame:
         """Write the tagged parcels, any AOI block list and the reports, and return the parcels as read back."""
-        tagged = self.atlas.tag(points, ("parcel_id", "x", "y"))
+        tagged = self.recovered(self.atlas.tag(points, ("parcel_id", "x", "y")))
         if self.aoi_layer is not None:
             tagged = tagging.flag_scope(*self.with_aoi(tagged, folder))
         tagged = self.tagged_parcels(folder).stage(tagged)
         write_all(self.reports(tagged, folder))
         return tagged
 
+    def recovered(self, tagged: DataFrame) -> DataFrame:
+        """Tagged parcels after any snapping. Other zones than counties still go by where the point itself lies."""
+        if self.snap is None:
+            return tagged
+        counties = (column for column, layer in self.layers.items() if layer.name == "county")
+        return snapped(materialize(tagged), self.atlas, self.snap, ["geoid10", *counties])
+
     def with_aoi(self, tagged: DataFrame, folder: str) -> list[DataFrame | None]:
         """Compute tagged points while the AOI block list, if there is to be one, is written; return both."""
         return run_together(self.spark, [partial(materialize, tagged), partial(self._stage_aoi, folder)])
@@ -149,6 +159,15 @@ def prepare_aoi_parcels(spark: SparkSession, data_dir: str, out_dir: str | None
     return _prepare(spark, data_dir, out_dir, CENTER_LAYERS, "center")
 
 
+def prepare_snapped_parcels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, distance: float = SNAP_FEET
+) -> DataFrame:
+    """Tag and stage parcel points, giving those just off the land their nearest block, so that their units count."""
+    points, block_shapes, zone_shapes = load_tables(spark, data_dir, *GEOMETRY_TABLES)
+    preparation = Preparation(block_shapes, zone_shapes, REGIONAL_LAYERS, snap=distance)
+    return preparation.stage(points, out_dir or new_folder(spark, "staged")).drop("x", "y")
+
+
 def _prepare(
     spark: SparkSession, data_dir: str, out_dir: str | None, layers: Mapping[str, Layer], aoi_layer: str | None = None
 ) -> DataFrame:

@@ -129,6 +129,27 @@ PREPARE_REGIONAL_PARCELS_SQL = f"""
 SELECT parcel_id, geoid10, county, transit, city
 FROM ({TAG_PARCELS_WITH_BLOCKS_SQL}) JOIN {labelled(POINTS, REGIONAL)} ON id = parcel_id"""
 
+
+def nearest_polygons(points: str, shapes: str) -> str:
+    """A subquery with the ``id`` of each point that has coordinates, its nearest ``label`` and the ``distance``."""
+    return f"""(
+WITH inside AS (SELECT id, min(label) AS label, 0::DOUBLE AS distance FROM {hits(points, shapes)} GROUP BY id),
+measured AS (
+    SELECT id, label, min({TO_SEGMENT}) AS gap
+    FROM (FROM {points} ANTI JOIN inside USING (id) WHERE x + y IS NOT NULL), {segments(shapes)} GROUP BY id, label
+    QUALIFY gap <= min(gap) OVER (PARTITION BY id) + 0.000001)
+FROM inside UNION ALL SELECT id, min(label), min(gap) FROM measured GROUP BY id)"""
+
+
+_COUNTIES = f"(SELECT * FROM {ZONES} WHERE layer = 'county')"
+
+PREPARE_SNAPPED_PARCELS_SQL = f"""
+SELECT parcel_id, b.label AS geoid10, c.label AS county, transit, city,
+    greatest(if(p.geoid10 IS NULL, b.distance, NULL), if(p.county IS NULL, c.distance, NULL)) AS snapped_by
+FROM ({PREPARE_REGIONAL_PARCELS_SQL}) p
+    LEFT JOIN (FROM {nearest_polygons(POINTS, BLOCKS)} WHERE distance <= 300) b ON b.id = parcel_id
+    LEFT JOIN (FROM {nearest_polygons(POINTS, _COUNTIES)} WHERE distance <= 300) c ON c.id = parcel_id"""
+
 CENTER_BLOCKS = f"(SELECT geoid10 FROM ({BLOCKS_INTERSECTING_AOI_SQL}) WHERE layer = 'center')"
 
 PREPARE_AOI_PARCELS_SQL = f"""
