@@ -14,9 +14,11 @@ from zonetally.llm.vector_codes import (
     decoded,
     encode_vectors,
     nearest_entries,
+    read_codebooks,
     train_codebooks,
     walsh_transform,
     with_label_errors,
+    write_codebooks,
 )
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -107,3 +109,13 @@ def test_the_job_on_the_sample_table(spark, small_data):
     digest = sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
     expected = [(vec_id, code.hex(), *errors, digest) for vec_id, code, *errors in coded]
     assert_same_rows(queries.embedding_codes(spark, small_data), expected)
+
+
+@pytest.mark.parametrize("n_rows", [0, 40])
+def test_stored_codebooks_encode_alike(spark, out_dir, n_rows):
+    vectors = table(spark, VECTORS, [(n, [math.sin(n * at) for at in range(10)], 0) for n in range(n_rows)])
+    trained = train_codebooks(vectors, n_parts=4, n_entries=8, scale=100)
+    write_codebooks(spark, trained, out_dir)
+    stored = read_codebooks(spark, out_dir)
+    assert stored.scale == 100 and np.array_equal(stored.entries, trained.entries)
+    assert encode_vectors(vectors, stored).collect() == encode_vectors(vectors, trained).collect()

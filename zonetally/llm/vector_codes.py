@@ -16,12 +16,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.llm.arrays import packed, run_starts
 from zonetally.llm.documents import unpacked, whole_row
 from zonetally.operators.joins import salted_join
+from zonetally.sources.outputs import Output
 
 _VECTORS_AT_A_TIME = 1_024
 # The first guess at the nearest entry is made from this many of the lowest sequencies.
@@ -79,6 +80,17 @@ def train_codebooks(
     return codebooks
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, folder: str) -> None:
+    """Store the codebooks, without which no code can be read, as the folder's newest version."""
+    Output(spark, folder).write_value([codebooks.scale, codebooks.entries.shape, codebooks.entries.ravel().tolist()])
+
+
+def read_codebooks(spark: SparkSession, folder: str) -> Codebooks:
+    """What ``write_codebooks`` last stored, to decode earlier codes or encode later vectors alike."""
+    scale, shape, components = Output(spark, folder).read_value()
+    return Codebooks(np.array(components, np.int64).reshape(shape), scale)
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """The rows with a usable ``embedding``, with its ``code``, a byte per part, and the squared ``error``. No shuffle.
 
