@@ -1,6 +1,7 @@
 """All sites, articles and reader comments here are made up, and some pages are broken on purpose."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -71,6 +72,15 @@ SINGLE_PAGES = {
     "<P title='a > b' CLASS=lead>1 < 2<svg/><SCRIPT src=a.js /> still<textarea><p>x</TEXTAREA><!-->!": "1 < 2 still!",
     "a" + "<!--<a b='" * 50_000: "a",
     "<article>one</article><article>two</article>": "one",
+    "<div><h1>A</h1><p>b<ol class=commentlist><li>x</ol><div id=kommentare>x</div><p class=publicidad>x": "A\nb",
+    "<div><h1>A</h1><p>b<ins class=adsbygoogle>x</ins><label>x<input></label><div itemprop=comment>x": "A\nb",
+    "<h1>A</h1><p aria-label='Share of votes'>b<p aria-label=Advertisement>x<p aria-hidden=true>x": "A\nb",
+    "<div aria-hidden=true><h1>A</h1><p>behind a dialog</div><dialog>x</dialog>": "A\nbehind a dialog",
+    f"<article class='post tag-cookies category-social'><h2>A</h2><p>b</article><p class=comment>{LEGAL}": "A\nb",
+    "<h1>A</h1><div itemprop=articleBody><p>bb<p>cc</div><div><p>xxx<p>xxx</div>": "A\nbb\ncc",
+    f"<article><p>a<p>b<section><h2>1 thought</h2><article><p>{LEGAL}</article></section></article>": "a\nb",
+    "<article><header><p>a<p>b</header><p>c<article><p>d<p>e</article><article>f</article>": "a\nb\nc\nd\ne\nf",
+    "<article><p>a<h2>The end</h2><footer>x</footer></article>": "a\nThe end",
     "<div>" * 20_000 + "deep": "deep",
     "<blockquote>a" * 30_000: "\n".join("a" * 30_000),
     f"<p>{LEGAL}" * 2_000: "\n".join([LEGAL] * 2_000),
@@ -104,3 +114,28 @@ def test_the_job_gives_the_articles_of_the_sample_pages(spark, data_root):
         text = "\n".join(filter(None, (" ".join(html.unescape(part.replace("<b>", "")).split()) for part in parts)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.main_texts(spark, str(data_root / "sf0.1")).drop("n_template_blocks"), expected)
+
+
+def test_templates_of_an_earlier_crawl_clean_a_single_new_page(spark, out_dir):
+    crawl = [(n, f"https://news.test/{n}", unmarked_page(n, *article(n))) for n in range(17)]
+    site_templates(table(spark, PAGES, crawl[:16])).write.parquet(out_dir)
+    known, batch = spark.read.parquet(out_dir), [crawl[16], (99, "https://other.test/", f"<p>Note<p>{PLEA}")]
+    assert all(PLEA in row.text or LEGAL in row.text for row in texts(spark, batch).collect())
+    cleaned = texts(spark, batch, Recurrence(), known.union(known))
+    assert_same_rows(cleaned, [(16, "\n".join(article(16))), (99, f"Note\n{PLEA}")])
+
+
+def test_any_tag_soup_gives_trimmed_blocks_of_its_own_words_in_page_order(spark):
+    generator = random.Random(11)
+    tags = "a article b br div form h1 h2 header li main nav p script section svg table td tr ul".split()
+    forms = ("<{}>", "</{}>", "<{}/>", "<{} class='comment'>", "<{} class=story>", "<{} hidden>")
+    markup = [form.format(tag) for tag in tags for form in forms] + ["<!-- x -->", "\n\t", "&#32;"]
+
+    def soup():
+        return "".join(generator.choice([f" {at} ", generator.choice(markup)]) for at in range(generator.randrange(80)))
+
+    extracted = dict(texts(spark, [(n, f"http://h{n % 300}.test", soup()) for n in range(6_000)]).collect())
+    assert len(extracted) == 6_000 and sum(map(bool, extracted.values())) > 3_000
+    for text in extracted.values():
+        assert re.fullmatch(r"(\d+([ \n]\d+)*)?", text)
+        assert text.split() == sorted(set(text.split()), key=int)

@@ -22,7 +22,7 @@ _BLOCKS = HEADINGS | BOXES | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
-_UNREAD = frozenset("audio button canvas datalist noscript object select svg template video".split())
+_UNREAD = frozenset("audio button canvas datalist label noscript object select svg template video".split())
 _RAW_TEXT = "iframe|noembed|noframes|script|style|textarea|title"
 _ENDED_BY = {
     "li": {"li"},
@@ -36,12 +36,22 @@ _ENDED_BY = {
 # The elements, ARIA roles and words of class names or ids with which sites mark what is not their article.
 _ASIDE_TAGS = frozenset("aside dialog footer menu nav search".split())
 _ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " disqus footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertisements adverts publicidad publicite sponsored werbung".split()
 )
-_ADVERT_WORDS = frozenset("ad ads advert advertisement sponsored".split())
+_COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commentlist comments disqus kommentare replies reply"
+    " respond".split()
+)
+_ASIDE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+    "advertising banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo related share sharing sidebar signup social sponsor subscribe"
+    " toolbar widget".split()
+)
+# Blogs list an article's topics among its classes, where "tag-cookies" marks no notice.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag)-\S*")
+# An article within another is a reaction to it, once the outer one has had this many paragraphs of its own.
+_PARAGRAPHS_OF_AN_ARTICLE = 2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -54,7 +64,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|itemprop|label|role|style)\b", re.IGNORECASE)
 
 
 class Marks(NamedTuple):
@@ -73,16 +83,19 @@ class Marks(NamedTuple):
     @classmethod
     def of(cls, tag: str, attributes: str) -> Marks:
         said = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = f"{said.get('class', '')} {said.get('id', '')}"
+        names = f"{_TOPIC_CLASS.sub('', said.get('class', ''))} {said.get('id', '')} {said.get('itemprop', '')}"
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
+        words.add(said.get("aria-label", "").lower())
+        named_aside = tag not in HEADINGS and not words.isdisjoint(_ASIDE_WORDS)
+        declarations = {tag, said.get("role"), said.get("itemprop")}
         invisible = tag in _UNREAD or "hidden" in said or bool(_HIDING_STYLE.search(said.get("style", "")))
         return cls(
             classes=said.get("class", ""),
             hides=invisible or (tag not in _BLOCKS and not words.isdisjoint(_ADVERT_WORDS)),
             aside=tag in _ASIDE_TAGS or said.get("role") in _ASIDE_ROLES,
-            suspect=tag == "form" or (tag not in HEADINGS and not words.isdisjoint(_ASIDE_WORDS)),
+            suspect=tag == "form" or named_aside or said.get("aria-hidden") == "true",
             header=tag == "header" or "header" in words,
-            declared_main=tag in ("article", "main") or said.get("role") in ("article", "main"),
+            declared_main=not declarations.isdisjoint(("article", "articleBody", "main")),
         )
 
 
@@ -124,7 +137,7 @@ class Outline:
         self._seed = xxhash.xxh3_64_intdigest(host.encode())
         self._open: list[tuple[str, bool]] = []
         self._n_open: dict[str, int] = defaultdict(int)
-        self._n_hiding = self._n_linked = 0
+        self._n_hiding = self._n_linked = self._n_paragraphs = 0
         self._text: list[str] = []
 
         tokens = [None] * _MARKUP.groups + _MARKUP.split(html.removeprefix("\ufeff"))
@@ -150,6 +163,11 @@ class Outline:
             self._end_block()
             if marks.header and not (self._n_open["article"] or self._n_open["main"]):
                 marks = marks._replace(suspect=True)
+            if tag == "article" and not self._n_open["article"]:
+                self._n_paragraphs = 0
+            elif tag == "article" and self._n_paragraphs >= _PARAGRAPHS_OF_AN_ARTICLE:
+                marks = marks._replace(suspect=True)
+            self._n_paragraphs += tag == "p" and self._n_open["article"] == 1 and not self._n_open["header"]
             self._current = Subtree(tag, marks, self._current, len(self.blocks))
         elif tag == "a":
             self._end("a")

@@ -46,7 +46,7 @@ def site_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
         return materialize(_recurring(scratch.materialize(_hashed(pages)), rule, scratch))
 
 
-def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
+def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence(), known: DataFrame | None = None) -> DataFrame:
     """Add the article's ``text``, a line per block, and the ``n_template_blocks`` that went because they recur.
 
     Character references are decoded, and white space within a block becomes one space. A null or empty ``html``, or
@@ -55,6 +55,9 @@ def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence()) -> Data
     an aside count as one, so copies never make their article a template. Of equally long articles the first wins.
     No rows give no rows, and input columns with the names of the added ones are replaced.
 
+    ``known`` has the ``site_templates`` of earlier crawls. They are deleted too, so that a small batch is cleaned as
+    well as a large one. A subtree that is listed several times is site-wide if any listing says so.
+
     Only hashes are counted and joined. The pages meet their own few of them in one join that ignores the host.
     """
 
@@ -65,7 +68,11 @@ def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence()) -> Data
 
     with scratch_for(pages) as scratch:
         hashed = scratch.materialize(_hashed(pages))
-        templates = scratch.materialize(_recurring(hashed, rule, scratch).select("subtree", "site_wide"))
+        templates = _recurring(hashed, rule, scratch).select("subtree", "site_wide")
+        if known is not None:
+            listed = templates.union(known.select(templates.columns)).groupBy("subtree")
+            templates = listed.agg(F.expr("bool_or(site_wide) AS site_wide"))
+        templates = scratch.materialize(templates)
         found = salted_join(hashed.selectExpr("page", "explode(subtrees) AS subtree"), templates, ["subtree"])
         once_each = found.groupBy("page", "subtree").agg(F.expr("bool_or(site_wide) AS site_wide"))
         recurring = F.expr("map_from_entries(collect_list(struct(subtree, site_wide))) AS recurring")
@@ -127,7 +134,16 @@ def _main_text(page: Outline, site_wide: Mapping[int, bool]) -> dict:
     own = _outside(page, (tree for tree in recurring if site_wide[tree.digest] or not is_running_text(tree)))
     kept = list(map(min, own, unmarked))
     article = _article(page, kept)
-    return {"text": "\n".join(compress(page.blocks[article], kept[article])), "n_template_blocks": own.count(False)}
+    numbers = list(compress(range(article.start, article.stop), kept[article]))
+    if len(numbers) > 1 and _heads_deleted_text(page, numbers[-1]):
+        numbers.pop()
+    return {"text": "\n".join(page.blocks[number] for number in numbers), "n_template_blocks": own.count(False)}
+
+
+def _heads_deleted_text(page: Outline, last: int) -> bool:
+    """Whether the last block that is kept only opens a section, such as that of the comments, whose content went."""
+    heading = page.holders[last]
+    return heading.tag in HEADINGS and heading.parent.start == last and heading.parent.stop > heading.stop
 
 
 def _asides(page: Outline) -> list[Subtree]:
