@@ -84,15 +84,17 @@ def _nearest_rings(spots: DataFrame, atlas: Atlas, column: str, tie: float, reac
     with Scratch(spots.sparkSession) as scratch:
         outlines = scratch.materialize(_outlines(atlas.patches.where(F.col("target") == column)))
         candidates = scratch.materialize(spots.selectExpr("*", "0L AS node").withColumn("bound", F.lit(float(reach))))
+        # Array lambdas are interpreted, so they measure only to one end of each sample. Survivors get the whole edge.
+        to_ends = "zip_with(children.sample.x1, children.sample.y1, (a, b) -> (a - x) * (a - x) + (b - y) * (b - y))"
+        to_sample = f"sqrt({squared_distance('sample', 'x', 'y')})"
         for families in reversed(_levels(outlines, scratch)):
-            to_samples = f"sqrt(array_min(transform(children.sample, e -> {squared_distance('e', 'x', 'y')})))"
             children = (
                 salted_join(candidates, families, ["node"])
-                .selectExpr("x", "y", f"least(bound, {to_samples}) AS bound", "children")
+                .selectExpr("x", "y", f"least(bound, sqrt(array_min({to_ends}))) AS bound", "children")
                 .selectExpr("x", "y", "bound", "inline(children)")
                 .selectExpr("*", f"sqrt({squared_box_gap(box_of(''), ('x', 'y', 'x', 'y'))}) AS gap")
             )
-            shared_bound = "min(bound) OVER (PARTITION BY x, y) AS bound"
+            shared_bound = f"min(least(bound, {to_sample})) OVER (PARTITION BY x, y) AS bound"
             near = children.where(may_beat("bound")).selectExpr("x", "y", "node", "gap", shared_bound)
             candidates = scratch.materialize(near.where(may_beat("bound")).drop("gap"))
 
