@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetally.geography import CENSUS_YEAR
 from zonetally.operators.access import access_curve, catchments, with_nearest_zone
 from zonetally.operators.tagging import Layer
-from zonetally.plans.downscaling import load_homes
+from zonetally.plans.inputs import load_homes
 from zonetally.plans.tagging import QUARTER_MILE_FEET
 from zonetally.runtime import materialize
 from zonetally.sources.tables import load_table, load_tables

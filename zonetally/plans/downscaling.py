@@ -8,27 +8,16 @@ from zonetally.geography import CENSUS_YEAR
 from zonetally.operators import downscaling
 from zonetally.operators.estimates import populated_blocks, select_year
 from zonetally.operators.polygons import block_centroids
-from zonetally.operators.tagging import Atlas
-from zonetally.operators.weights import block_units, parcel_units
-from zonetally.plans.inputs import load_inputs
-from zonetally.runtime import materialize, new_folder
+from zonetally.operators.weights import block_units
+from zonetally.plans.inputs import load_homes, load_inputs
+from zonetally.runtime import new_folder
 from zonetally.sources.outputs import write_all
 from zonetally.sources.projects import Publication
-from zonetally.sources.tables import load_table, load_tables
+from zonetally.sources.tables import load_table
 
 BACKTESTED_WEIGHTS = {"units": "block_units", "parcels": "n_parcels", "area": "area"}
 
 
-def load_homes(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A year's populated blocks, the tagged parcels that have units, and the blocks' people spread over these."""
-    names = ("block_estimates", "parcel_points", "buildings", "block_shapes")
-    estimates, points, buildings, block_shapes = load_tables(spark, data_dir, *names)
-    blocks = populated_blocks(select_year(estimates, year))
-    housed = points.join(parcel_units(buildings).where("units > 0"), "parcel_id")
-    tagged = materialize(Atlas.build(block_shapes).tag(housed, ("parcel_id", "x", "y", "units"), crowds_like=points))
-    return blocks, tagged, downscaling.spread_over_parcels(blocks, tagged, block_centroids(block_shapes))
-
-
 def parcel_population_estimates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = CENSUS_YEAR
 ) -> DataFrame:

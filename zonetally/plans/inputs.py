@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.operators.allocation import AllocationInputs, Reviews
+from zonetally.operators.downscaling import spread_over_parcels
+from zonetally.operators.estimates import populated_blocks, select_year
 from zonetally.operators.labels import lookups_for
+from zonetally.operators.polygons import block_centroids
+from zonetally.operators.tagging import Atlas
+from zonetally.operators.weights import parcel_units
+from zonetally.runtime import materialize
 from zonetally.sources.files import delivered_files
 from zonetally.sources.inventory import Inventory
 from zonetally.sources.tables import load_table, load_tables
@@ -43,3 +49,13 @@ def load_inputs(
 def load_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The delivered files of one kind in a data folder."""
     return delivered_files(load_table(spark, data_dir, "deliveries"), kind)
+
+
+def load_homes(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A year's populated blocks, the tagged parcels that have units, and the blocks' people spread over these."""
+    names = ("block_estimates", "parcel_points", "buildings", "block_shapes")
+    estimates, points, buildings, block_shapes = load_tables(spark, data_dir, *names)
+    blocks = populated_blocks(select_year(estimates, year))
+    housed = points.join(parcel_units(buildings).where("units > 0"), "parcel_id")
+    tagged = materialize(Atlas.build(block_shapes).tag(housed, ("parcel_id", "x", "y", "units"), crowds_like=points))
+    return blocks, tagged, spread_over_parcels(blocks, tagged, block_centroids(block_shapes))
