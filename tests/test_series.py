@@ -2,10 +2,11 @@
 
 import itertools
 import shutil
+from pathlib import Path
 
 import pytest
 
-from tests.support.hamlet import AWKWARD, OUTSIDE, box, rings, write_tables
+from tests.support.hamlet import AWKWARD, OUTSIDE, box, hamlet, rings, write_tables
 from tests.support.rows import assert_same_rows, table
 from zonetally import InputError, Publication, Region
 from zonetally.plans.located import zone_populations_all_layers
@@ -128,3 +129,37 @@ def test_a_crash_while_committing_replaces_all_projects_or_none(
     copied.publish(projects, third, {}, {})
     assert_same_rows(read_every_project(spark, copied.out_dir, 2010, schema), third)
     assert len(copied.publication("a").allocation.versions()) == 2 + committed
+
+
+def test_many_study_areas_share_their_files(spark, tmp_path, out_dir):
+    tables = hamlet()
+    docks = next(row for row in tables["aoi_deliveries"] if row[0] == 23)
+    tables["aoi_deliveries"] = [(n, *docks[1:6], f"Area {n}", docks[7]) for n in range(200)]
+    zones = study_area_populations(spark, write_tables(tables, tmp_path / "data"), out_dir)
+
+    assert_same_rows(zones.groupBy("project").sum("hh_pop"), [(f"Area {n}", 210.0) for n in range(200)])
+    one = Publication(spark, out_dir, "Area 7", 2010).allocation.read()
+    assert_same_rows(one.groupBy("project", "est_year").sum("hh_alloc"), [("Area 7", 2010, 210.0)])
+    assert len(list(Path(out_dir).rglob("*"))) < 200
+
+
+def test_the_latest_write_of_a_project_wins_whether_pooled_or_its_own(spark, out_dir):
+    series, schema, long_name = Series(spark, out_dir, "trial", 2010), "project string, n bigint", "é" * 300
+
+    def rows(n, *projects):
+        return table(spark, schema, [(project, n) for project in projects])
+
+    series.publish(["a", "b/*", "kept"], rows(1, "a", "b/*", "kept"), {}, {})
+    pooled = rows(2, "a", "b/*", "c", "emptied", long_name)
+    series.publish_pooled(pooled, pooled, {"open": pooled}, {})
+    series.publish(["b/*", long_name], rows(3, "b/*"), {}, {})
+    series.publish_pooled(rows(4, "c", "emptied"), rows(4, "c"), {}, {})
+    with pytest.raises(Exception, match="disk full"):
+        series.publish_pooled(pooled, pooled, {"open": pooled.where("raise_error('disk full') IS NULL")}, {})
+
+    current = [("kept", 1), ("a", 2), ("b/*", 3), ("c", 4)]
+    assert_same_rows(read_every_project(spark, out_dir, 2010, schema), current)
+    named = map(series.publication, ["kept", "a", "b/*", "c", "emptied", long_name, "unknown"])
+    assert_same_rows(read_published(spark, named, schema), current)
+    assert_same_rows(series.publication("b/*").history("n bigint"), [(1, 1), (2, 2), (3, 3)])
+    assert_same_rows(series.publication("a").worklist("trial", "open").read(schema), [("a", 2)])

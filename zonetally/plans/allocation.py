@@ -35,14 +35,22 @@ def publish_run(allocation: DataFrame, run: Run, out_dir: str) -> DataFrame:
 
 
 def publish_series(
-    projects: Sequence[str], allocation: DataFrame, keys: Sequence[str], columns: Sequence[str], series: Series
+    projects: Sequence[str] | DataFrame,
+    allocation: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    series: Series,
 ) -> DataFrame:
-    """Like ``publish_run``, for a stored allocation of some ``projects`` whose block ids are ``per_project``."""
+    """Like ``publish_run``, for a stored allocation of some ``projects`` whose block ids are ``per_project``.
+
+    Projects that come as a table may be many, so they are published as one pool.
+    """
     lists, reports = (
         {name: with_projects(rows) for name, rows in tables.items()}
         for tables in (worklists.all_worklists(allocation, keys), reconciliation.mismatch_reports(allocation))
     )
-    return series.publish(projects, with_projects(allocation.select(*columns)), lists, reports)
+    publish = series.publish_pooled if isinstance(projects, DataFrame) else series.publish
+    return publish(projects, with_projects(allocation.select(*columns)), lists, reports)
 
 
 def check_and_publish(

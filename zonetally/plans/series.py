@@ -105,7 +105,7 @@ def allocate_study_areas(inputs: AllocationInputs, lists: DataFrame, series: Ser
     allocation = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), allocations)
     allocated = current.where(F.col("geog").isin([geography.mode for geography in _SCOPED])).select("project")
     columns = [*published_columns(CROSSED_ZONES), "delivery_id", "geog"]
-    return publish_series([name for (name,) in allocated.collect()], allocation, CROSSED_ZONES.keys, columns, series)
+    return publish_series(allocated, allocation, CROSSED_ZONES.keys, columns, series)
 
 
 def allocate_by_named_fields(

@@ -59,7 +59,7 @@ class Output:
     def next_version(self) -> str:
         """An unused subfolder that will be the current one once it is complete."""
         current = self.current_version()
-        number = int(current.rpartition("/v")[2].partition("-")[0]) + 1 if current else 1
+        number = version_number(current) + 1 if current else 1
         return f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, rows: DataFrame) -> str:
@@ -72,7 +72,7 @@ class Output:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and continue from the written files."""
-        return self._load(self.write(rows), rows.schema).select(rows.columns)
+        return self.read_version(self.write(rows), rows.schema).select(rows.columns)
 
     def stage_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table's content, built and written only if no earlier run has done so."""
@@ -83,7 +83,7 @@ class Output:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"No complete table in {self.folder}")
-        return self._load(version, schema)
+        return self.read_version(version, schema)
 
     def write_value(self, value: object) -> None:
         """Make one small value that JSON can hold the whole content."""
@@ -92,11 +92,16 @@ class Output:
     def read_value(self) -> object:
         return json.loads(self.read("value string").first().value)
 
-    def _load(self, version: str, schema: StructType | str | None) -> DataFrame:
+    def read_version(self, version: str, schema: StructType | str | None) -> DataFrame:
         options = _CSV_READING if self.file_format == "csv" else {}
         return self.spark.read.load(version, self.file_format, schema, **options)
 
 
+def version_number(version: str) -> int:
+    """Which write of its output a subfolder holds, counted from 1."""
+    return int(version.rpartition("/v")[2].partition("-")[0])
+
+
 def complete_versions(spark: SparkSession, folders: str) -> list[str]:
     """The complete writes of the outputs whose folders match a glob, each one's oldest first."""
 
