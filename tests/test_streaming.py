@@ -161,3 +161,21 @@ def test_later_picks_need_no_scan_of_the_worklist(spark, hamlet_data, tables, tm
     for file, content in intact.items():
         file.write_bytes(content)
     assert_same_rows(job.result(), tables.rows(SQL["stream_gq_review_progress"]))
+
+
+def stored_pages(query):
+    return next(state.numRowsTotal for state in query.lastProgress.stateOperators if "Pandas" in state.operatorName)
+
+
+def test_buildings_with_sparse_ids_share_few_pages_of_state(spark, tmp_path, out_dir):
+    columns = "id * 999 AS building_id", "id % 10 AS parcel_id", "1 AS residential_units"
+    buildings = spark.range(5_000).selectExpr(*columns)
+    job, landing = ParcelUnits(buildings, out_dir), tmp_path / "landing"
+    landing.mkdir()
+    moved = (1, 999, "update", 2, 7, START, START)
+    pq.write_table(arrow_table(SCHEMAS["building_changes"], [moved]), landing / "one.parquet")
+    query = job.start(landing_stream(spark, str(landing), "building_changes", 1))
+    query.awaitTermination()
+
+    assert_same_rows(job.result(), [(1, 499, 499), (2, 501, 507)])
+    assert stored_pages(query) < 1_000

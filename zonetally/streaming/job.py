@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +17,9 @@ from zonetally.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
 
+_KEYS_PER_PAGE = 2_048
+_MIN_PAGES = 512
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,6 +51,11 @@ class StreamJob(ABC):
         self._seeded_bytes += estimated_bytes(stored)
         return self.spark.readStream.schema(stored.schema).parquet(output.current_version())
 
+    def pages(self, seed: str, keys: Sequence[str], size: int = _KEYS_PER_PAGE) -> str:
+        """SQL that deals keys evenly to pages of state, however sparse they are. A stored ``seed`` fixes how many."""
+        n_keys = Output(self.spark, f"{self.folder}/seeds/{seed}").read().count()
+        return f"pmod(xxhash64({', '.join(keys)}), {max(n_keys // size, _MIN_PAGES)})"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is a streaming transformation."""
         return stream

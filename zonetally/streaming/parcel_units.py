@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.operators import merges
-from zonetally.operators.weights import USABLE_UNITS
+from zonetally.operators.weights import USABLE_UNITS, parcel_units
 from zonetally.runtime import new_folder
-from zonetally.sources.outputs import BatchedOutput
+from zonetally.sources.outputs import BatchedOutput, Output
 from zonetally.sources.tables import load_tables
 from zonetally.streaming.job import StreamJob, replay
 from zonetally.streaming.state import sortable, transitions
 
+_SUMS = ("n_buildings", "n_unknown", "known_units")
+_PARCELS_PER_PAGE = 256
+
 
 class ParcelUnits(StreamJob):
     """Upserts ``totals`` for the parcels that the feed touches.
 
-    The state has each building's latest change and each parcel's sums. A batch takes a changed building's earlier
-    state off its parcel and puts the new state on. No parcel is ever recounted, so a change on a catch-all parcel
-    costs as little as any other.
+    The state has each building's latest change, and how far each touched parcel's sums have moved. A batch takes a
+    changed building's earlier state off its parcel and puts the new state on. No parcel is ever recounted, so a change
+    on a catch-all parcel costs as little as any other. Most parcels are never touched, so the sums that they start
+    from are kept a page at a time.
     """
 
     def __init__(self, buildings: DataFrame, folder: str) -> None:
@@ -29,27 +33,39 @@ class ParcelUnits(StreamJob):
         copies = buildings.groupBy(*merges.INVENTORY_COLUMNS).agg(F.expr("count(*) AS n"))
         original = F.expr("struct(collect_list(struct(parcel_id, residential_units, n)) AS rows) AS original")
         self.originals = self.seed("buildings", lambda: copies.groupBy("building_id").agg(original))
+        self.page = self.pages("buildings", ["building_id"])
+        sums = Output(self.spark, f"{folder}/seeds/sums").stage_once(lambda: parcel_units(buildings).drop("units"))
+        self.parcel_page = F.expr(self.pages("sums", ["parcel_id"], _PARCELS_PER_PAGE)).alias("page")
+        by_page = sums.select(self.parcel_page, F.struct("*").alias("sums")).repartition("page").groupBy("page")
+        self.initial = self.seed("parcels", lambda: by_page.agg(F.collect_list("sums").alias("initial")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stands = "if(change_type = 'remove', array(), array(struct(parcel_id, residential_units, 1L AS n))) AS rows"
         changes = stream.selectExpr("building_id", f"struct({sortable('changed_at')}, change_id, {stands}) AS change")
-        versions = changes.unionByName(self.originals, allowMissingColumns=True)
         old, new = (f"coalesce({state}.change.rows, {state}.original.rows)" for state in ("old", "new"))
-        moves = transitions(versions, ["building_id"], "shiftright(building_id, 6)").selectExpr(
-            "new.change IS NOT NULL AS touched", f"stack(3, -1, {old}, 1, {new}, 0, new.original.rows) AS (sign, rows)"
+        moves = transitions(changes, ["building_id"], self.page, self.originals).selectExpr(
+            f"stack(3, -1, {old}, 1, {new}, 0, new.original.rows) AS (sign, rows)"
         )
-        named = changes.selectExpr("true", "0", "change.rows")
-        signed = moves.union(named).selectExpr("touched", "sign", "inline(rows)").where("parcel_id IS NOT NULL")
-        totals = signed.groupBy("parcel_id").agg(
-            F.expr("bool_or(touched) AS touched"),
-            F.expr("sum(sign * n) AS n_buildings"),
-            F.expr("sum(if(residential_units IS NULL, sign * n, 0)) AS n_unknown"),
-            F.expr("sum(sign * n * coalesce(residential_units, 0)) AS known_units"),
+        named = changes.selectExpr("0", "change.rows")
+        signed = moves.union(named).selectExpr("sign", "inline(rows)").where("parcel_id IS NOT NULL")
+        # Each move also touches the row without a parcel, which holds the initial sums of its page.
+        moved = signed.select("*", self.parcel_page).selectExpr(
+            "page",
+            "explode(array(parcel_id, NULL)) AS parcel_id",
+            "sign * n AS n_buildings",
+            "if(residential_units IS NULL, sign * n, 0) AS n_unknown",
+            "sign * n * coalesce(residential_units, 0) AS known_units",
         )
-        return totals.where("touched").selectExpr("parcel_id", "n_buildings", f"{USABLE_UNITS} AS units")
+        grouped = moved.unionByName(self.initial, allowMissingColumns=True).groupBy("page", "parcel_id")
+        sums = (F.sum(name).alias(name) for name in _SUMS)
+        return grouped.agg(*sums, F.expr("any_value(initial, true) AS initial")).where("n_buildings IS NOT NULL")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        self.totals.add(rows.selectExpr("*", f"{batch}L AS batch"), batch)
+        initial = rows.selectExpr("explode(initial) AS initial").select("initial.parcel_id", "initial")
+        both = rows.where("parcel_id IS NOT NULL").drop("initial").join(initial.hint("merge"), "parcel_id", "left")
+        sums = both.selectExpr("parcel_id", *(f"{name} + coalesce(initial.{name}, 0) AS {name}" for name in _SUMS))
+        totals = sums.selectExpr("parcel_id", "n_buildings", f"{USABLE_UNITS} AS units", f"{batch}L AS batch")
+        self.totals.add(totals, batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("batch")

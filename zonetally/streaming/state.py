@@ -7,10 +7,12 @@ with the first batch (see ``StreamJob.seed``), and from then on is reached key b
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,20 +29,28 @@ def looked_up(stream: DataFrame, seed: DataFrame, key: str) -> DataFrame:
     return touched.where("asked AND row IS NOT NULL").select("row.*")
 
 
-def transitions(versions: DataFrame, keys: Sequence[str], page: str) -> DataFrame:
+def transitions(versions: DataFrame, keys: Sequence[str], page: str, seed: DataFrame | None = None) -> DataFrame:
     """In each batch, the ``old`` and the ``new`` state of every key that it changes. A key's first has no ``old``.
 
     The other columns of ``versions`` are structs, and a key's state is the greatest of each so far. That does not
-    depend on the order in which they come, or how often. ``page`` is SQL for a value that a few neighbouring keys
-    share. They are stored together, because each stored group costs a call into Python.
+    depend on the order in which they come, or how often. ``page`` is SQL for a value that many keys share (see
+    ``StreamJob.pages``). They are stored together, because each stored group costs a call into Python.
+
+    A ``seed`` has the states that keys start from. Those are no changes, and are stored without being parsed.
     """
-    encoded = versions.selectExpr(
-        f"{page} AS page", f"to_json(struct({', '.join(keys)})) AS key", "to_json(struct(*)) AS version"
+    rows = versions.withColumn("seeded", F.lit(False))
+    if seed is not None:
+        rows = rows.unionByName(seed.withColumn("seeded", F.lit(True)), allowMissingColumns=True)
+    encoded = rows.selectExpr(
+        f"{page} AS page",
+        f"to_json(struct({', '.join(keys)})) AS key",
+        "to_json(struct(* EXCEPT (seeded))) AS version",
+        "seeded",
     )
     changed = encoded.groupBy("page").applyInPandasWithState(
-        _advance, "old string, new string", "states string", "append", GroupStateTimeout.NoTimeout
+        _advance, "old string, new string", "states binary", "append", GroupStateTimeout.NoTimeout
     )
-    return changed.select(*(F.from_json(state, versions.schema).alias(state) for state in changed.columns))
+    return changed.select(*(F.from_json(state, rows.drop("seeded").schema).alias(state) for state in changed.columns))
 
 
 def sortable(timestamp: str) -> str:
@@ -59,16 +69,39 @@ def part(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _advance(_: tuple, batches: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-    old, new = json.loads(stored.get[0]) if stored.exists else {}, {}
+    """A page is a compressed Arrow table, of which only the keys that a batch names become Python objects."""
+    parts, arrived = [pa.ipc.open_stream(stored.get[0]).read_all()] if stored.exists else [], {}
     for batch in batches:
-        for key, version in zip(batch["key"], batch["version"]):
-            state = new.get(key, old.get(key))
-            new[key] = version if state is None else _greatest(state, version)
-    stored.update((json.dumps(old | new),))
+        keys, versions, seeded = batch["key"].to_numpy(), batch["version"].to_numpy(), batch["seeded"].to_numpy(bool)
+        parts.append(_page(keys[seeded], versions[seeded]))
+        _fold(arrived, keys[~seeded], versions[~seeded])
+    page = pa.concat_tables(parts)
+    named = pc.is_in(page["key"], pa.array(list(arrived), pa.string()))
+    old = _fold({}, *page.filter(named).to_pydict().values())
+    new = _fold(dict(old), arrived, arrived.values())
+    stored.update((_packed(page.filter(pc.invert(named)), _page(list(new), list(new.values()))),))
     if changed := [(old.get(key), state) for key, state in new.items() if state != old.get(key)]:
         yield pd.DataFrame(changed, columns=["old", "new"], dtype=object)
 
 
+def _page(keys: Sequence[str], states: Sequence[str]) -> pa.Table:
+    return pa.table({"key": pa.array(keys, pa.string()), "state": pa.array(states, pa.string())})
+
+
+def _packed(*parts: pa.Table) -> bytes:
+    page, sink = pa.concat_tables(parts).combine_chunks(), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, page.schema, options=options) as writer:
+        writer.write_table(page)
+    return sink.getvalue().to_pybytes()
+
+
+def _fold(states: dict[str, str], keys: Iterable[str], versions: Iterable[str]) -> dict[str, str]:
+    for key, version in zip(keys, versions):
+        states[key] = _greatest(states[key], version) if key in states else version
+    return states
+
+
 def _greatest(state: str, version: str) -> str:
     """Structs compare field by field. JSON leaves out nulls, so only fields after the deciding ones may be null."""
 
