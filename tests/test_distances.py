@@ -97,3 +97,26 @@ def test_a_far_point_is_measured_against_few_cells(spark, monkeypatch):
     found = with_nearest(table(spark, SCHEMAS["parcel_points"], [(1, -3e6, -4e6), (2, 40.0, 81.0)]), atlas)
     assert_same_rows(found.select("parcel_id", "geoid10", "distance"), [(1, "00_00", 5e6), (2, "39_79", 1.0)])
     assert max(asked) < 30
+
+
+@pytest.mark.parametrize("too_many_edges", [False, True])
+def test_dense_points_share_their_search_and_still_equal_brute_force(spark, monkeypatch, too_many_edges):
+    # Whole numbers put many points on an outline, or equally far from two blocks.
+    blocks = {f"{x}_{y}": rings([(x, y), (x + 4, y), (x, y + 6)]) for x in (0, 20, 40) for y in (0, 20)}
+    places = [(float(x), float(y)) for x in range(-16, 48) for y in range(32)] + [(-3e6, 4e6)]
+    polygons = {label: brute_force.as_polygon(polygon) for label, polygon in blocks.items()}
+
+    def closest(x, y):
+        squared, label = min((brute_force.squared_distance(each, x, y), label) for label, each in polygons.items())
+        return label, math.sqrt(squared)
+
+    asked, join = [], nearest.salted_join
+    monkeypatch.setattr(nearest, "salted_join", lambda left, *rest: asked.append(left.count()) or join(left, *rest))
+    if too_many_edges:
+        monkeypatch.setattr(nearest, "_TILE_EDGES", 6)
+    points = table(spark, SCHEMAS["parcel_points"], [(n, *at) for n, at in enumerate(places)])
+    found = with_nearest(points, Atlas.build(shapes(spark, blocks, "geoid10"), grid=Grid(8)))
+
+    expected = [(n, *closest(*at)) for n, at in enumerate(places)]
+    assert_same_rows(found.select("parcel_id", "geoid10", "distance"), expected)
+    assert (max(asked[:-1]) > len(places) / 4) == too_many_edges

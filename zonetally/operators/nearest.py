@@ -4,30 +4,44 @@ The grid's cells are gathered into ever wider squares, up to one around the whol
 narrows down level by level, by branch and bound (Roussopoulos, Kelley and Vincent, SIGMOD 1995). Each square keeps
 the box around its outlines and one of their edges. The nearest such edge bounds the distance from above, which rules
 out all squares whose box is farther. A point far off the map thus meets a strip of the coast, not every polygon.
+
+Where points are dense, neighbours would all take the same way down. They take it once, as a *tile*, and are then
+measured against the few edges that can be nearest to any point in the tile's box.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions.geometry import box_of, squared_box_gap, squared_distance
+from zonetally.functions.geometry import Box, box_of, squared_box_gap, squared_distance
 from zonetally.geography import InputError
-from zonetally.operators.joins import salted_join
+from zonetally.operators.joins import HOT_KEY_ROWS, has_hot_key, hot_keys, salted_join
 from zonetally.operators.tagging import Atlas
-from zonetally.runtime import Scratch, materialize, run_together
+from zonetally.runtime import Scratch, materialize, run_together, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A square has this many children to a side.
 _FAN_OUT = 8
 _ROUNDING = 1e-12
 _TIE = 1e-6
 
+# Tiles are just wide enough to hold this many spots on average.
+_TILE_SPOTS = 64
+# With more edges near a tile than this, it is cheaper to search for each of its spots alone.
+_TILE_EDGES = 2_048
+_TILE_BOX = ("west", "south", "east", "north")
+_PAIRS_AT_A_TIME = 16_384
+
 
 def with_nearest(points: DataFrame, atlas: Atlas, column: str = "geoid10", tie: float = _TIE) -> DataFrame:
     """Points (``x``, ``y``) with the label of the nearest ring in one ``column`` of an atlas, and its ``distance``.
@@ -77,33 +91,124 @@ def _spots(points: DataFrame) -> DataFrame:
 
 def _nearest_rings(spots: DataFrame, atlas: Atlas, column: str, tie: float, reach: float = math.inf) -> DataFrame:
     """The search itself, for distinct spots. One with no ring within ``reach`` may drop out early."""
-
-    def may_beat(distance: str) -> str:
-        return f"gap <= {distance} * (1 + {_ROUNDING!r}D) + {float(tie)!r}D"
-
     with Scratch(spots.sparkSession) as scratch:
         outlines = scratch.materialize(_outlines(atlas.patches.where(F.col("target") == column)))
-        candidates = scratch.materialize(spots.selectExpr("*", "0L AS node").withColumn("bound", F.lit(float(reach))))
-        # Array lambdas are interpreted, so they measure only to one end of each sample. Survivors get the whole edge.
-        to_ends = "zip_with(children.sample.x1, children.sample.y1, (a, b) -> (a - x) * (a - x) + (b - y) * (b - y))"
-        to_sample = f"sqrt({squared_distance('sample', 'x', 'y')})"
-        for families in reversed(_levels(outlines, scratch)):
-            children = (
-                salted_join(candidates, families, ["node"])
-                .selectExpr("x", "y", f"least(bound, sqrt(array_min({to_ends}))) AS bound", "children")
-                .selectExpr("x", "y", "bound", "inline(children)")
-                .selectExpr("*", f"sqrt({squared_box_gap(box_of(''), ('x', 'y', 'x', 'y'))}) AS gap")
-            )
-            shared_bound = f"min(least(bound, {to_sample})) OVER (PARTITION BY x, y) AS bound"
-            near = children.where(may_beat("bound")).selectExpr("x", "y", "node", "gap", shared_bound)
-            candidates = scratch.materialize(near.where(may_beat("bound")).drop("gap"))
+        search = _Search(outlines, _levels(outlines, scratch), scratch, float(tie), float(reach))
+        spots = scratch.materialize(spots)
+        side = _tile_side(spots, atlas.grid.cell_size)
+        found = search.by_tile(spots, side) if side else search.by_spot(spots)
+        return materialize(found.withColumnRenamed("label", column))
 
+
+@dataclass(frozen=True)
+class _Search:
+    """Two ways to give stored spots the same ``label`` and ``distance``."""
+
+    outlines: DataFrame
+    levels: list[DataFrame]
+    scratch: Scratch
+    tie: float
+    reach: float
+
+    def by_spot(self, spots: DataFrame) -> DataFrame:
+        candidates = self._candidates(spots, ("x", "y", "x", "y"), f"sqrt({squared_distance('sample', 'x', 'y')})")
         to_edges = f"sqrt(array_min(transform(edges, e -> {squared_distance('e', 'x', 'y')}))) AS gap"
-        measured = salted_join(candidates, outlines, ["node"]).selectExpr("x", "y", "label", to_edges)
+        measured = salted_join(candidates, self.outlines, ["node"]).selectExpr("x", "y", "label", to_edges)
         tied = measured.selectExpr("*", "min(gap) OVER (PARTITION BY x, y) AS distance").where(
-            f"gap <= distance + {float(tie)!r}D"
+            f"gap <= distance + {self.tie!r}D"
+        )
+        return tied.groupBy("x", "y").agg(F.min("label").alias("label"), F.min("gap").alias("distance"))
+
+    def by_tile(self, spots: DataFrame, side: float) -> DataFrame:
+        tiles = self.scratch.materialize(_tiles(spots, side))
+        boxes = tiles.drop("spots").where("east - west + north - south < double('inf')")
+        near = salted_join(self._candidates(boxes, _TILE_BOX).select("tile", "node"), self.outlines, ["node"])
+        edges = self.scratch.materialize(
+            near.selectExpr("tile", "label", "edges", "sum(size(edges)) OVER (PARTITION BY tile) AS n_edges")
+            .where(f"n_edges <= {_TILE_EDGES}")
+            .selectExpr("tile", "label IS NULL AS unlabelled", "label", "inline(edges)")
+            .groupBy("tile")
+            .agg(F.expr("sort_array(collect_set(struct(unlabelled, label, x1, y1, x2, y2))) AS edges"))
         )
-        return materialize(tied.groupBy("x", "y").agg(F.min("label").alias(column), F.min("gap").alias("distance")))
+        # Spark would size the lists by their files, in which the edges that tiles share take little room.
+        listed = tiles.join(edges.hint("merge"), "tile").select("spots", "edges")
+        result = listed.selectExpr("spots[0].x AS x", "spots[0].y AS y", "edges[0].label AS label", "0D AS distance")
+        found = listed.mapInArrow(partial(_measure, self.tie), result.schema.toNullable())
+        others = self.scratch.materialize(tiles.join(edges, "tile", "left_anti").selectExpr("inline(spots)"))
+        return found if others.isEmpty() else found.union(self.by_spot(others))
+
+    def _candidates(self, places: DataFrame, box: Box, to_sample: str = "bound") -> DataFrame:
+        """Each place with every cell, as ``node``, that may have the nearest edge for a point in the place's box."""
+        keys, (west, south, east, north) = places.columns, box
+        may_beat = f"gap <= bound * (1 + {_ROUNDING!r}D) + {self.tie!r}D"
+        # Array lambdas are interpreted, so they measure only to one end of each sample. Survivors get ``to_sample``.
+        dx, dy = (
+            f"({at} - {low})" if low == high else f"greatest({at} - {low}, {high} - {at})"
+            for at, low, high in (("a", west, east), ("b", south, north))
+        )
+        to_ends = f"zip_with(children.sample.x1, children.sample.y1, (a, b) -> {dx} * {dx} + {dy} * {dy})"
+        shared_bound = f"min(least(bound, {to_sample})) OVER (PARTITION BY {', '.join(keys)}) AS bound"
+        candidates = places.selectExpr("*", "0L AS node").withColumn("bound", F.lit(self.reach))
+        candidates = self.scratch.materialize(candidates)
+        for families in reversed(self.levels):
+            children = (
+                salted_join(candidates, families, ["node"])
+                .selectExpr(*keys, f"least(bound, sqrt(array_min({to_ends}))) AS bound", "children")
+                .selectExpr(*keys, "bound", "inline(children)")
+                .selectExpr("*", f"sqrt({squared_box_gap(box_of(''), box)}) AS gap")
+            )
+            near = children.where(may_beat).selectExpr(*keys, "node", "gap", shared_bound)
+            candidates = self.scratch.materialize(near.where(may_beat).drop("gap"))
+        return candidates
+
+
+def _tile_at(side: float) -> str:
+    return f"xxhash64(floor(x / {side!r}D), floor(y / {side!r}D))"
+
+
+def _tile_side(spots: DataFrame, cell_size: float) -> float | None:
+    """How wide tiles should be, or None if the spots are too sparse to share any. It affects speed only."""
+    sides = [cell_size * 2.0**power for power in range(-3, 9)]
+    counts = (f"approx_count_distinct({_tile_at(side)}, 0.1)" for side in sides)
+    n_spots, *n_tiles = spots.selectExpr("count(*)", *counts).first()
+    return next((side for side, n in zip(sides, n_tiles) if 0 < n * _TILE_SPOTS <= n_spots), None)
+
+
+def _tiles(spots: DataFrame, side: float) -> DataFrame:
+    """Each ``tile`` with its ``spots`` and the box around them. A crowded square is dealt to several tiles."""
+    placed = spots.withColumn("square", F.expr(_tile_at(side)))
+    hot = hot_keys(placed, ["square"])
+    n_shares = math.ceil(max(hot.values(), default=1) / HOT_KEY_ROWS)
+    share = F.when(has_hot_key(["square"], hot), F.expr(f"pmod(xxhash64(x, y), {n_shares})"))
+    box = (F.expr(f"{value} AS {name}") for name, value in zip(_TILE_BOX, ("min(x)", "min(y)", "max(x)", "max(y)")))
+    dealt = placed.select(F.xxhash64("square", share).alias("tile"), "x", "y").repartition("tile")
+    return dealt.groupBy("tile").agg(*box, F.expr("collect_list(struct(x, y)) AS spots"))
+
+
+def _measure(tie: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each tile's ``spots`` against its ``edges``. These are sorted by label, so the first of the tied ones wins."""
+    for tiles in batches:
+        spots, edges = (lists.flatten() for lists in tiles.columns)
+        spot_at, edge_at = (np.append(0, lists.value_lengths().to_numpy().cumsum()) for lists in tiles.columns)
+        points = np.array([spots.field(name).to_numpy() for name in ("x", "y")], float)
+        ends = np.array([edges.field(name).to_numpy() for name in ("x1", "y1", "x2", "y2")], float)
+        distance, winner = np.empty(len(spots)), np.empty(len(spots), np.int64)
+        for start, stop, first, last in zip(spot_at, spot_at[1:], edge_at, edge_at[1:]):
+            step = _PAIRS_AT_A_TIME // (last - first) + 1
+            for some in (slice(at, min(at + step, stop)) for at in range(start, stop, step)):
+                gaps = _gaps(*points[:, some, None], *ends[:, first:last])
+                distance[some] = np.fmin.reduce(gaps, axis=1)
+                winner[some] = first + (gaps <= distance[some, None] + tie).argmax(axis=1)
+        columns = [*spots.flatten(), edges.field("label").take(winner), pa.array(distance)]
+        yield pa.record_batch(columns, ["x", "y", "label", "distance"])
+
+
+def _gaps(x: np.ndarray, y: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
+    """The root of ``squared_distance``, by the very same arithmetic."""
+    run, rise, dx, dy = x2 - x1, y2 - y1, x - x1, y - y1
+    length, along = run**2 + rise**2, dx * run + dy * rise
+    further = np.where(along >= length, (x - x2) ** 2 + (y - y2) ** 2, (run * dy - dx * rise) ** 2 / length)
+    return np.sqrt(np.where(along <= 0, dx**2 + dy**2, further))
 
 
 def _outlines(patches: DataFrame) -> DataFrame:
