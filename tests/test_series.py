@@ -9,6 +9,7 @@ import pytest
 from tests.support.hamlet import AWKWARD, OUTSIDE, box, hamlet, rings, write_tables
 from tests.support.rows import assert_same_rows, table
 from zonetally import InputError, Publication, Region
+from zonetally.operators.allocation import allocate
 from zonetally.plans.located import zone_populations_all_layers
 from zonetally.plans.series import allocate_by_named_fields, study_area_populations
 from zonetally.plans.tagging import tag_parcels_with_zones
@@ -163,3 +164,21 @@ def test_the_latest_write_of_a_project_wins_whether_pooled_or_its_own(spark, out
     assert_same_rows(read_published(spark, named, schema), current)
     assert_same_rows(series.publication("b/*").history("n bigint"), [(1, 1), (2, 2), (3, 3)])
     assert_same_rows(series.publication("a").worklist("trial", "open").read(schema), [("a", 2)])
+
+
+def test_alike_parcels_are_totalled_before_they_are_repeated_per_field(spark, tmp_path, out_dir, monkeypatch):
+    tables = {
+        "block_estimates": [("B1", "07", "001", "01", "B1", "K", *[8.0, 8.0, 0.0, 4.0, 4.0] * 8)],
+        "parcels": [(n, "B1", "K", "AB"[n % 2], None, None, "rail") for n in range(300)],
+    }
+    given = []
+    monkeypatch.setattr(
+        "zonetally.plans.series.allocate", lambda inputs, *rest: given.append(inputs.parcels) or allocate(inputs, *rest)
+    )
+    rows = allocate_by_named_fields(spark, write_tables(tables, tmp_path), out_dir, zone_fields=["juris", "code"])
+
+    expected = [("juris", "A", 0.0), ("juris", "B", 0.0), ("code", "rail", 8.0)]
+    assert_same_rows(rows.select("zone_field", "zone_key", "hh_alloc"), expected)
+    worklist = Publication(spark, out_dir, "juris", 2010).worklist("named_fields", "undeveloped_split").read()
+    assert_same_rows(worklist.select("geoid10", "n_parcels"), [("B1", "300")])
+    assert given[0].count() == 4

@@ -50,11 +50,11 @@ class AllocationInputs:
     aoi_blocks: DataFrame | None = None
     reviews: Reviews = Reviews()
 
-    def weighted_parcels(self) -> DataFrame:
-        """All parcel rows with their ``units``."""
+    def weighted_parcels(self, n_tasks: int | None = None) -> DataFrame:
+        """All parcel rows with their ``units``, joined in ``n_tasks`` or as many as Spark sees fit."""
         if self.buildings is None:
             return self.parcels
-        return with_units(self.parcels, parcel_units(self.buildings).select("parcel_id", "units"))
+        return with_units(self.parcels, parcel_units(self.buildings).select("parcel_id", "units"), n_tasks=n_tasks)
 
     def without_picks(self) -> AllocationInputs:
         """The inputs as they were before the GQ review."""

@@ -63,24 +63,31 @@ def salted_join(
     where: str | None = None,
     null_safe: bool = False,
     hot: Mapping[int, float] | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """``join_on`` for a left side in which a few keys may hold most rows; any left or inner join.
 
     The left rows of a hot key are dealt to many tasks, in proportion to their number, and its right
     rows are copied to each. Without hot keys, or if ``right`` is so small that nothing gets shuffled,
     this is a plain join. Finding hot keys scans ``left`` once, so pass ``hot`` (from ``hot_keys``) if
-    ``left`` is costly. Both sides' keys must have the same types.
+    ``left`` is costly. Both sides' keys must have the same types. ``n_tasks`` overrules how many
+    tasks Spark would join in.
     """
     if hot is None and not fits_broadcast(right):
         hot = hot_keys(left, keys)
+
+    def joined(*sides: DataFrame, on: Sequence[str]) -> DataFrame:
+        spread = (side.repartition(n_tasks, *on) if n_tasks else side for side in sides)
+        return join_on(*spread, on, how, where=where, null_safe=null_safe)
+
     if not hot:
-        return join_on(left, right, keys, how, where=where, null_safe=null_safe)
+        return joined(left, right, on=keys)
     n_salts = _salt_count(keys, hot, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Dealing by position separates even identical rows. The local sort makes a lost task deal alike next time.
     in_order = left.selectExpr("*", f"{_row_hash(left)} AS _order").sortWithinPartitions("_order").drop("_order")
     dealt = in_order.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {n_salts}) AS _salt")
     copied = right.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return join_on(dealt, copied, [*keys, "_salt"], how, where=where, null_safe=null_safe).drop("_salt")
+    return joined(dealt, copied, on=[*keys, "_salt"]).drop("_salt")
 
 
 def _salt_count(keys: Sequence[str], hot: Mapping[int, float], n_partitions: int) -> str:

@@ -15,6 +15,9 @@ from zonetally.sources.tables import require_columns
 _PICK_SHEET_COLUMNS = ("bcounty", "bsecfield", "bsecfield2")
 _STAGED_PICK_COLUMNS = ("county", "zone1", "zone2")
 
+# If parcels have this column, each row stands for so many parcels of one block with the same labels.
+N_ALIKE = "_n_alike"
+
 
 def as_labels(table: DataFrame, sources: Mapping[str, str], what: str) -> list[Column]:
     """Text or numeric source columns as text, under the names that ``sources`` maps to them."""
@@ -44,7 +47,8 @@ def labelled_parcels(parcels: DataFrame, geography: Geography, keep: str = "parc
     counted = parcels.where("geoid10 IS NOT NULL")
     if geography.scoped:
         counted = counted.where("in_scope = 1")
-    return counted.select(keep, "geoid10", *as_labels(parcels, geography.label_sources, "the parcels"))
+    alike = [N_ALIKE] if N_ALIKE in parcels.columns else []
+    return counted.select(keep, "geoid10", *as_labels(parcels, geography.label_sources, "the parcels"), *alike)
 
 
 def lookups_for(centroid_lookups: DataFrame, worklist: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonetally.functions.numbers import rounded_share
 from zonetally.geography import Geography
 from zonetally.operators.joins import salted_join
-from zonetally.operators.labels import with_keys
+from zonetally.operators.labels import N_ALIKE, with_keys
 from zonetally.sources.tables import require_columns
 
 NO_PARCELS = "no_parcels"
@@ -45,12 +45,12 @@ def parcel_units(buildings: DataFrame, *further_totals: Column) -> DataFrame:
     return totals.selectExpr("*", f"{USABLE_UNITS} AS units")
 
 
-def with_units(parcels: DataFrame, units: DataFrame, *, unique: bool = False) -> DataFrame:
+def with_units(parcels: DataFrame, units: DataFrame, *, unique: bool = False, n_tasks: int | None = None) -> DataFrame:
     """Put the totals of ``parcel_units`` beside every parcel row; 0 for a parcel without buildings.
 
     Say ``unique`` if no parcel id repeats, which spares the search for hot ids.
     """
-    joined = salted_join(parcels, units, ["parcel_id"], "left", hot={} if unique else None)
+    joined = salted_join(parcels, units, ["parcel_id"], "left", hot={} if unique else None, n_tasks=n_tasks)
     return joined.fillna(0, [column for column in units.columns if column != "parcel_id"])
 
 
@@ -66,8 +66,9 @@ def block_pieces(parcels: DataFrame, labels: Sequence[str], *further_totals: Col
     Parcels are reduced to pieces first, so the window over a block sees its few label
     combinations, however many parcels it has. ``piece_no`` 1 marks one row of each block.
     """
+    n_parcels = f"sum({N_ALIKE})" if N_ALIKE in parcels.columns else "count(*)"
     pieces = parcels.groupBy("geoid10", *labels).agg(
-        F.expr("count(*) AS piece_parcels"), F.expr("sum(units) AS piece_units"), *further_totals
+        F.expr(f"{n_parcels} AS piece_parcels"), F.expr("sum(units) AS piece_units"), *further_totals
     )
     in_order = f"PARTITION BY geoid10 ORDER BY {', '.join(labels)}"
     whole_block = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

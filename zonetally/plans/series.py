@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.functions.numbers import known_sum
@@ -14,13 +14,14 @@ from zonetally.geography import CENSUS_YEAR, CROSSED_ZONES, GEOGRAPHIES, JURISDI
 from zonetally.operators.allocation import AllocationInputs, allocate, per_project, published_columns
 from zonetally.operators.estimates import only_years
 from zonetally.operators.joins import salted_join
+from zonetally.operators.labels import N_ALIKE
 from zonetally.operators.merges import latest_rows
 from zonetally.operators.tagging import flag_scope
 from zonetally.plans.allocation import publish_series
 from zonetally.plans.inputs import load_files, load_inputs
 from zonetally.plans.maintained import ParcelTable
 from zonetally.plans.staging import stage_block_list_files
-from zonetally.runtime import materialize, new_folder, run_together
+from zonetally.runtime import estimated_bytes, materialize, new_folder, run_together, task_count
 from zonetally.sources import records
 from zonetally.sources.files import delivered_files
 from zonetally.sources.outputs import Output
@@ -55,22 +56,33 @@ class FieldedParcels:
     def allocate(
         self, inputs: AllocationInputs, county_field: str, zone_fields: Sequence[str], series: Series
     ) -> DataFrame:
-        """Publish an unreviewed allocation by the rules of mode 1 for each zone field, as a project of that name."""
+        """Publish an unreviewed allocation by the rules of mode 1 for each zone field, as a project of that name.
+
+        A block's parcels that agree in all these fields are totalled before they are repeated for each field.
+        """
         county_field, *zone_fields = named = [name.lower() for name in (county_field, *zone_fields)]
         if missing := sorted(set(named) - set(self.label_fields())):
             raise InputError(f"missing in the staged parcels: {', '.join(missing)}")
-        each_field = F.explode(F.lit(sorted(set(zone_fields))).cast("array<string>")).alias("project")
-        usual = F.map_from_arrays(F.lit(list(records.PARCEL_LABELS)), F.array(*records.PARCEL_LABELS))
-        weighted = replace(inputs, parcels=self.parcels.read().where("geoid10 IS NOT NULL")).weighted_parcels()
-        labels = {"county": F.lit(county_field), "zone": F.col("project")}
-        parcels = weighted.select("*", each_field).withColumns(
-            {label: F.coalesce(usual[name], F.col("other_fields")[name]) for label, name in labels.items()}
-        )
-        estimates = only_years(inputs.estimates, [series.year]).select("*", each_field)
-        geography = JURISDICTIONS.with_columns(*labels)
-        allocation = allocate(
-            AllocationInputs(per_project(estimates), per_project(parcels), None), geography, series.year
+        projects = sorted(set(zone_fields))
+        names = F.lit(projects).cast("array<string>")
+
+        def field(name: str) -> Column:
+            return F.col(name) if name in records.PARCEL_LABELS else F.col("other_fields")[name]
+
+        staged = self.parcels.read()
+        n_tasks = task_count(staged.sparkSession, estimated_bytes(staged) * len(projects))
+        weighted = replace(inputs, parcels=staged.where("geoid10 IS NOT NULL")).weighted_parcels(n_tasks)
+        zones = F.array(*map(field, projects)).cast("array<string>")
+        alike = weighted.groupBy("geoid10", field(county_field).alias("county"), zones.alias("zones")).agg(
+            F.count("*").alias(N_ALIKE), F.sum("units").alias("units")
         )
+        parcels = alike.select("*", F.posexplode("zones").alias("place", "zone"))
+        parcels = parcels.select("geoid10", "county", "zone", N_ALIKE, "units", names[F.col("place")].alias("project"))
+        estimates = only_years(inputs.estimates, [series.year]).select("*", F.explode(names).alias("project"))
+        # Every later step works block by block, so this is its only shuffle.
+        by_block = (per_project(rows).repartition(n_tasks, "geoid10") for rows in (estimates, parcels))
+        geography = JURISDICTIONS.with_columns("county", "zone")
+        allocation = allocate(AllocationInputs(*by_block, None), geography, series.year)
         columns = published_columns(geography)
         return publish_series(zone_fields, materialize(allocation), geography.keys, columns, series)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -18,6 +19,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Rows that a task sorts and groups take about this many times the room that they have in files.
+_GROWTH_IN_MEMORY = 8
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -170,6 +174,12 @@ def bytes_per_task(spark: SparkSession) -> int:
     return spark._jconf.filesMaxPartitionBytes()
 
 
+def task_count(spark: SparkSession, stored_bytes: int) -> int:
+    """How many tasks should share rows of some size on disk, so that what each holds does not grow with them."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(stored_bytes * _GROWTH_IN_MEMORY / bytes_per_task(spark) / cores), 1)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by its size estimate and the session's limit, would broadcast ``rows`` by itself."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
