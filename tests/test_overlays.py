@@ -160,3 +160,29 @@ def test_gaps_and_overlaps_count_from_a_square_foot_per_block(spark):
             ("blank", 200.5, 200.0, 0.0, 2, 0, False),
         ],
     )
+
+
+def test_small_lots_are_laid_over_the_blocks_without_being_cut(spark, monkeypatch):
+    # The first lot has a hole, comes twice and lies on the corner of four cells. The second spans many cells.
+    holed = rings(box(14, 14, 20, 20), box(15, 15, 17, 17))
+    lots = table(spark, LOTS, [(1, holed), (1, holed), (2, rings(box(0, 0, 60, 10))), (3, None)])
+    blocks = shapes(spark, {"W": rings(box(0, 0, 18, 40)), "E": rings(box(18, 0, 60, 40))}, "geoid10")
+    cut, patches = [], Grid.patches
+    monkeypatch.setattr(Grid, "patches", lambda grid, given, prefix: cut.append(given) or patches(grid, given, prefix))
+
+    areas = faces(lots, blocks, Grid(16)).groupBy("parcel_id", F.expr("holders[0].geoid10")).sum("area")
+
+    assert_same_rows(areas, [(1, "W", 20.0), (1, "E", 12.0), (2, "W", 180.0), (2, "E", 420.0)])
+    assert_same_rows(cut[0].select("parcel_id"), [(2,)])
+
+
+def test_lots_that_crowd_a_cell_are_clipped_by_many_tasks(spark, monkeypatch):
+    lots = table(spark, LOTS, [(n, rings(box(14, 1, 18, 2))) for n in range(200)] + [(200, rings(box(17, 1, 18, 2)))])
+    first_cell = spark.range(1).select(F.xxhash64("id")).first()[0]
+    monkeypatch.setattr(Grid, "crowded_cells", lambda *_: {first_cell: 1e6})
+
+    parts = faces(lots, shapes(spark, {"B": rings(box(0, 0, 40, 40))}, "geoid10"), Grid(16))
+    per_task = parts.where("size(holders) = 1").groupBy(F.spark_partition_id()).sum("area").collect()
+
+    assert sum(area for _, area in per_task) == 801
+    assert len(per_task) > 2 or spark.sparkContext.defaultParallelism <= 2

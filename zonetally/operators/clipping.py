@@ -20,9 +20,9 @@ from zonetally.functions.geometry import boxes_meet
 from zonetally.functions.rings import multipolygon
 from zonetally.functions.trapezoids import Edges, faces_of
 from zonetally.operators.grid import Grid
-from zonetally.operators.joins import salted_join
-from zonetally.operators.polygons import first_vertices, owner_columns
-from zonetally.runtime import ship_with_tasks
+from zonetally.operators.joins import salt_count
+from zonetally.operators.polygons import first_vertices, owner_columns, vertex_bytes
+from zonetally.runtime import run_together, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -60,11 +60,20 @@ def outline(shapes: Column | str, decimals: int = 6) -> Column:
 
 
 def _windows(grid: Grid, subjects: DataFrame, covers: DataFrame, apart: Sequence[str]) -> DataFrame:
-    """Each window's cell corner, box and ``patches``. The subject's own have no ``holder``."""
-    owners = owner_columns(subjects)
+    """Each window's cell corner, box and ``patches``. The subject's own have no ``holder``.
+
+    Each side is grouped and joined in one shuffle. The owners in a crowded cell are dealt to many tasks by a ``salt``.
+    """
+    spark, owners = subjects.sparkSession, owner_columns(subjects)
+    sizing = [partial(vertex_bytes, shapes) for shapes in (subjects, covers)]
+    crowded, *sizes = run_together(spark, [partial(grid.crowded_cells, first_vertices(subjects)), *sizing])
+    n_tasks = task_count(spark, sum(sizes))
+    n_salts = salt_count(["cell"], crowded, n_tasks)
     land = (
-        grid.patches(subjects, "")
-        .groupBy(*owners, "cell", "cell_left", "cell_bottom")
+        grid.rough_patches(subjects, crowded)
+        .withColumn("salt", F.pmod(F.xxhash64("cell", *owners), F.expr(n_salts)).cast("int"))
+        .repartition(n_tasks, "cell", "salt")
+        .groupBy("cell", "salt", *owners, "cell_left", "cell_bottom")
         .agg(
             F.expr("collect_list(struct(edges, odd)) AS own"),
             F.expr("greatest(min(xmin), cell_left) AS xmin"),
@@ -76,9 +85,14 @@ def _windows(grid: Grid, subjects: DataFrame, covers: DataFrame, apart: Sequence
     )
     cover = F.struct(F.struct("edges", "odd", F.struct(*owner_columns(covers)).alias("holder")).alias("patch"), *_BOX)
     # The list is as long as the quadtree lets a cell get crowded, times how deep the covers are stacked.
-    in_cell = grid.patches(covers, "").groupBy("cell", *apart).agg(F.collect_list(cover).alias("covers"))
-    crowded = grid.crowded_cells(first_vertices(subjects))
-    joined = salted_join(land, in_cell.hint("merge"), ["cell"], "inner" if apart else "left", hot=crowded)
+    in_cell = (
+        grid.patches(covers, "")
+        .selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
+        .repartition(n_tasks, "cell", "salt")
+        .groupBy("cell", "salt", *apart)
+        .agg(F.collect_list(cover).alias("covers"))
+    )
+    joined = land.join(in_cell.hint("merge"), ["cell", "salt"], "inner" if apart else "left")
     if apart:
         joined = joined.unionByName(land, allowMissingColumns=True)
     own = "transform(own, p -> struct(p.edges AS edges, p.odd AS odd, NULL AS holder))"

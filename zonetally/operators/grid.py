@@ -12,7 +12,7 @@ again and again, as in Samet's bucket quadtrees. A point still lies in exactly o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.geometry import (
+    along_ring,
     boxes_meet,
     holds,
     in_box,
@@ -28,9 +29,10 @@ from zonetally.functions.geometry import (
     passes_square,
     polygons_meet,
     squared_outline_gap,
+    upward_edge,
     x_on_edge,
 )
-from zonetally.operators.joins import hot_keys, salted_join
+from zonetally.operators.joins import has_hot_key, hot_keys, salted_join
 from zonetally.operators.polygons import first_vertices, owner_columns, polygon_edges, with_boxes
 from zonetally.runtime import run_together
 
@@ -50,6 +52,9 @@ _SLACK_DIVISOR = 65_536
 # A polygon that is taller than this many cells is cut up by several tasks.
 _BAND_ROWS = 64
 
+# Cutting a polygon costs more than it saves if it is no larger than a cell and has at most this many vertices.
+_UNCUT_VERTICES = 32
+
 # To be taken for copies, two polygons must have the same 64-bit hash and start in the same cell.
 _BAND = ("polygon", "band", "first_col")
 _POLYGON_FACTS = ("xmin", "ymin", "xmax", "ymax", "reach", "x0", "y0")
@@ -141,6 +146,42 @@ class Grid:
         facts = (f"{fact} AS {prefix}{fact}" for fact in (*_CELL_FACTS, "polygon", *_POLYGON_FACTS))
         return self._quartered(whole).selectExpr(*owners, "cell", *facts)
 
+    def rough_patches(self, shapes: DataFrame, crowded: Mapping[int, float]) -> DataFrame:
+        """Like ``patches`` for shapes without reach, with only the cell's facts and the box, and without a prefix.
+
+        A small polygon is neither cut nor shuffled: each cell of its box gets all its edges. Its copies stay too, so
+        one that starts in a ``crowded`` cell is cut in any case.
+        """
+        # The search for NaN also fails, with null, where a coordinate is missing.
+        small = F.expr(f"""(array_size(flatten(rings)) <= {_UNCUT_VERTICES}
+            AND greatest(xmax - xmin, ymax - ymin) <= {self._size}
+            AND NOT array_contains(concat(flatten(rings).x, flatten(rings).y), double('nan'))) IS TRUE""")
+        start = self._cell_at(*(f"get(get(rings, 0), 0).{axis}" for axis in "xy"))
+        boxed = with_boxes(shapes).withColumn("uncut", small & ~has_hot_key([start], crowded))
+        edge = f"if(tail.x = head.x AND tail.y = head.y, NULL, {upward_edge('tail', 'head')})"
+        edges = f"array_compact(flatten(transform(rings, ring -> {along_ring('ring', edge)}))) AS edges"
+        cols, rows = (f"sequence({self._index(f'{axis}min')}, {self._index(f'{axis}max')})" for axis in "xy")
+        facts = [*owner_columns(shapes), "xmin", "ymin", "xmax", "ymax"]
+        whole = (
+            boxed.where("uncut")
+            .selectExpr(*facts, edges)
+            .selectExpr("*", f"explode({cols}) AS cell_x")
+            .selectExpr("*", f"explode({rows}) AS cell_y")
+            .selectExpr(
+                *facts,
+                "0D AS reach",
+                f"{_cell_key('cell_x', 'cell_y')} AS cell",
+                f"cell_x * {self._size} AS cell_left",
+                f"cell_y * {self._size} AS cell_bottom",
+                f"{self._size} AS cell_size",
+                "edges",
+                "false AS odd",
+            )
+        )
+        cut = self.patches(boxed.where("NOT uncut").select(shapes.columns), "")
+        columns = [*facts, "cell", *_CELL_FACTS]
+        return self._quartered(whole).select(columns).union(cut.select(columns))
+
     def with_cells(self, points: DataFrame) -> DataFrame:
         """Points (``x``, ``y``) with the ``cell`` that each lies in."""
         return points.selectExpr("*", f"{self._cell_at('x', 'y')} AS cell")

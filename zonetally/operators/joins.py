@@ -82,7 +82,7 @@ def salted_join(
 
     if not hot:
         return joined(left, right, on=keys)
-    n_salts = _salt_count(keys, hot, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_salts = salt_count(keys, hot, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Dealing by position separates even identical rows. The local sort makes a lost task deal alike next time.
     in_order = left.selectExpr("*", f"{_row_hash(left)} AS _order").sortWithinPartitions("_order").drop("_order")
     dealt = in_order.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {n_salts}) AS _salt")
@@ -90,7 +90,7 @@ def salted_join(
     return joined(dealt, copied, on=[*keys, "_salt"]).drop("_salt")
 
 
-def _salt_count(keys: Sequence[str], hot: Mapping[int, float], n_partitions: int) -> str:
+def salt_count(keys: Sequence[str], hot: Mapping[int, float], n_partitions: int) -> str:
     """SQL for the number of salts of a row's key. Powers of four keep it to a few set lookups."""
     tiers = defaultdict(list)
     for key, n_rows in hot.items():
@@ -98,7 +98,7 @@ def _salt_count(keys: Sequence[str], hot: Mapping[int, float], n_partitions: int
         wanted = min(n_rows / _ROWS_PER_SALT, 4 * n_partitions)
         tiers[4 ** max(math.ceil(math.log(wanted, 4)), 1)].append(f"{key}L")
     cases = (f"WHEN {_key_hash(keys)} IN ({', '.join(tier)}) THEN {n_salts}" for n_salts, tier in tiers.items())
-    return f"CASE {' '.join(cases)} ELSE 1 END"
+    return f"CASE {' '.join(cases)} ELSE 1 END" if hot else "1"
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -37,6 +37,11 @@ def first_vertices(shapes: DataFrame) -> DataFrame:
     return shapes.selectExpr("get(get(rings, 0), 0) AS vertex").where("vertex IS NOT NULL").select("vertex.*")
 
 
+def vertex_bytes(shapes: DataFrame) -> int:
+    """The size of all coordinates. They are counted, since shapes need not come straight from files."""
+    return 16 * (shapes.selectExpr("sum(array_size(flatten(rings)))").first()[0] or 0)
+
+
 def directed_segments(shapes: DataFrame) -> DataFrame:
     """A row per pair of consecutive vertices ``tail`` and ``head``, with ``ring_no``, in place of ``rings``."""
     others = [column for column in shapes.columns if column != "rings"]
