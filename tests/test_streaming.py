@@ -17,6 +17,7 @@ from zonetally.catalog import jobs
 from zonetally.geography import CROSSED_ZONES, JURISDICTIONS
 from zonetally.operators.estimates import stack_years
 from zonetally.plans.tagging import REGIONAL_LAYERS
+from zonetally.runtime import overridden
 from zonetally.sources.tables import SCHEMAS, load_table, load_tables
 from zonetally.streaming.gq_progress import GqReviewProgress
 from zonetally.streaming.job import landing_stream
@@ -179,3 +180,19 @@ def test_buildings_with_sparse_ids_share_few_pages_of_state(spark, tmp_path, out
 
     assert_same_rows(job.result(), [(1, 499, 499), (2, 501, 507)])
     assert stored_pages(query) < 1_000
+
+
+def test_the_state_is_divided_by_the_room_that_the_shapes_take_in_memory(spark, hamlet_data, tables, tmp_path, out_dir):
+    job = ParcelTagging(*load_tables(spark, hamlet_data, "block_shapes", "zone_shapes"), REGIONAL_LAYERS, out_dir)
+    landing, cores = tmp_path / "landing", spark.sparkContext.defaultParallelism
+    landing.mkdir()
+    pq.write_table(pq.read_table(Path(hamlet_data, "parcel_points.parquet")), landing / "points.parquet")
+    stored = sum(file.stat().st_size for file in Path(out_dir).glob("seeds/**/*.parquet"))
+
+    # In its files, each core's share of the shapes is a fifth of what a task may read.
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(5 * stored // cores)}):
+        query = job.start(landing_stream(spark, str(landing), "parcel_points", 1))
+    query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numShufflePartitions > cores
+    assert_same_rows(job.result(), tables.rows(SQL["stream_parcel_tagging"]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from zonetally.runtime import Scratch, bytes_per_task, estimated_bytes, matching_paths, overridden
+from zonetally.runtime import Scratch, estimated_bytes, matching_paths, overridden, task_count
 from zonetally.sources.outputs import Output, read_versions
 from zonetally.sources.tables import SCHEMAS
 
@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition keeps such a buffer outside the heap, and an executor may hold many partitions.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     # This check guards against a watermark dropping rows between two stateful steps. No job here has one.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
@@ -71,9 +73,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
         """Follow a stream, by default until everything that has arrived is handled.
 
-        The first start fixes the number of ``state_partitions``: by default one per core, or more for large seeds.
+        The first start fixes the number of ``state_partitions``: by default one per core, or more for large seeds,
+        since a task sorts its part of them several times over.
         """
-        fitting = max(self.spark.sparkContext.defaultParallelism, self._seeded_bytes // bytes_per_task(self.spark))
+        fitting = task_count(self.spark, self._seeded_bytes)
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions or fitting)}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_and_handle)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
