@@ -182,3 +182,24 @@ def test_alike_parcels_are_totalled_before_they_are_repeated_per_field(spark, tm
     worklist = Publication(spark, out_dir, "juris", 2010).worklist("named_fields", "undeveloped_split").read()
     assert_same_rows(worklist.select("geoid10", "n_parcels"), [("B1", "300")])
     assert given[0].count() == 4
+
+
+def test_a_changed_layer_is_republished_without_weighing_the_parcels_again(spark, tmp_path, out_dir):
+    # The first parcel is listed twice, and the second has a point on either side of the planned border.
+    tables = {
+        "block_estimates": [("B1", "07", "001", "01", "B1", "K", *[8.0, 8.0, 0.0, 4.0, 4.0] * 8)],
+        "block_shapes": [("B1", rings(box(0, 0, 100, 100)))],
+        "parcel_points": [(1, 10.0, 10.0), (1, 10.0, 10.0), (2, 50.0, 10.0), (2, 70.0, 10.0), (3, 90.0, 10.0)],
+        "buildings": [(1, 1, 1), (2, 2, 2), (3, 3, 5)],
+        "zone_shapes": [(1, "city", "Z", rings(box(0, 0, 40, 40))), (2, "planned", "Z", rings(box(0, 0, 60, 40)))],
+    }
+    data = write_tables(tables, tmp_path / "data")
+    region, columns = Region.load(spark, data, 2017), ["zone_label", "hh_alloc"]
+    first = region.publish_each_layer(out_dir, {"city": "city"})
+    assert_same_rows(first.select(columns), [("Z", 1.0), (OUTSIDE, 7.0)])
+
+    # Corrupted on purpose: a run that read these again would fail.
+    for name in ("buildings", "parcel_points"):
+        Path(data, f"{name}.parquet").write_bytes(b"unreadable")
+    second = region.publish_each_layer(out_dir, {"city": "planned"}, run_no=2)
+    assert_same_rows(second.select(columns), [("Z", 3.0), (OUTSIDE, 5.0)])

@@ -32,9 +32,9 @@ from zonetally.functions.geometry import (
     upward_edge,
     x_on_edge,
 )
-from zonetally.operators.joins import has_hot_key, hot_keys, salted_join
-from zonetally.operators.polygons import first_vertices, owner_columns, polygon_edges, with_boxes
-from zonetally.runtime import run_together
+from zonetally.operators.joins import has_hot_key, hot_keys, salt_count, salted_join
+from zonetally.operators.polygons import first_vertices, owner_columns, polygon_edges, vertex_bytes, with_boxes
+from zonetally.runtime import estimated_bytes, run_together, task_count
 
 # A cell is quartered if more than this many small rings, or short runs of a longer ring's edges, start in it.
 CELL_CAPACITY = 64
@@ -199,12 +199,31 @@ class Grid:
         crowd the same cells.
         """
         placed = self.with_cells(points)
-        reached = f"patch_reach > 0 AND {near_outline('patch_', 'x', 'y', 'patch_reach')}"
-        covered = f"{in_box('patch_', 'x', 'y')} AND ({holds('patch_', 'x', 'y')} OR {reached})"
         crowded = self.crowded_cells(points if crowds_like is None else crowds_like)
-        joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=covered, hot=crowded)
+        joined = salted_join(placed, _shuffled(patches), ["cell"], how, where=_covers_point("patch_"), hot=crowded)
         return joined.drop("cell", *(column for column in patches.columns if column.startswith("patch_")))
 
+    def with_holders(self, points: DataFrame, shapes: DataFrame) -> DataFrame:
+        """Stored, distinct points (``x``, ``y``) with ``holders``: the owners of all polygons that hold each.
+
+        Unlike with ``locate``, a point stays one row, so gathering its owners takes no further shuffle.
+        """
+        n_tasks = task_count(points.sparkSession, estimated_bytes(points) + vertex_bytes(shapes))
+        n_salts = salt_count(["cell"], self.crowded_cells(points), n_tasks)
+        salt = F.pmod(F.xxhash64(*points.columns), F.expr(n_salts)).cast("int")
+        placed = self.with_cells(points).withColumn("salt", salt).repartition(n_tasks, "cell", "salt")
+        facts = ("xmin", "ymin", "xmax", "ymax", "reach", "cell_left", "cell_bottom", "edges", "odd")
+        # The list is as long as the quadtree lets a cell get crowded, times how deep the shapes are stacked.
+        in_cell = (
+            self.patches(shapes, "")
+            .selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
+            .repartition(n_tasks, "cell", "salt")
+            .groupBy("cell", "salt")
+            .agg(F.collect_list(F.struct(F.struct(*owner_columns(shapes)).alias("owner"), *facts)).alias("patches"))
+        )
+        holders = f"coalesce(filter(patches, p -> {_covers_point('p.')}).owner, array()) AS holders"
+        return placed.join(_shuffled(in_cell), ["cell", "salt"], "left").selectExpr(*points.columns, holders)
+
     def nearby_patches(self, first: DataFrame, second: DataFrame, where: str = "true") -> DataFrame:
         """The patches ``a_`` and ``b_`` of two shapes tables that share a cell and whose boxes meet.
 
@@ -332,6 +351,11 @@ class Grid:
         )
 
 
+def _covers_point(patch: str) -> str:
+    reached = f"{patch}reach > 0 AND {near_outline(patch, 'x', 'y', f'{patch}reach')}"
+    return f"{in_box(patch, 'x', 'y')} AND ({holds(patch, 'x', 'y')} OR {reached})"
+
+
 def _fitting_size(shapes: DataFrame) -> DataFrame:
     sized = with_boxes(shapes).selectExpr(
         "xmax - xmin AS width",

@@ -17,6 +17,7 @@ from zonetally.operators.grid import Grid
 from zonetally.operators.joins import salted_join
 from zonetally.operators.polygons import block_centroids, first_vertices, with_interior_points
 from zonetally.operators.weights import with_units
+from zonetally.runtime import materialize
 
 _USABLE_ZONE = "rings IS NOT NULL AND zone_label IS NOT NULL"
 
@@ -157,31 +158,38 @@ def zones_by_layer(points: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     )
 
 
-def units_by_layer(
-    points: DataFrame, units: DataFrame, block_shapes: DataFrame, zone_shapes: DataFrame
-) -> DataFrame:
+def weighed_sites(points: DataFrame, units: DataFrame, block_shapes: DataFrame) -> DataFrame:
+    """The distinct ``sites``, parcels with their ``units``. A parcel that has several points is ``scattered``."""
+    distinct = points.select("parcel_id", "x", "y").repartition("parcel_id").distinct()
+    parcels = distinct.selectExpr("*", "count(*) OVER (PARTITION BY parcel_id) > 1 AS scattered")
+    centroids = block_centroids(block_shapes).selectExpr("geoid10 AS centroid_of", "x", "y")
+    return with_units(parcels, units, unique=True).unionByName(centroids, allowMissingColumns=True)
+
+
+def units_by_layer(weighed: DataFrame, block_shapes: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     """Per block, ``layer`` and ``zone_label``: the ``units`` of its parcels there, or that it ``is_centroid``.
 
-    All sites are located once, in all layers. Parcels are pooled per block and combination of zones before
-    they are repeated for each layer.
+    The stored ``weighed_sites`` are located once, in all layers. The task that locates parcels also pools them per
+    block and combination of zones, before they are shuffled again or repeated for each layer. A scattered parcel
+    counts once, for the smallest block and zones of any of its points.
     """
     blocks = block_shapes.selectExpr("string(NULL) AS layer", "geoid10 AS zone_label", "rings")
     shapes = blocks.union(zone_polygons(zone_shapes))
-    grid, crowds = Grid.fitted_to(shapes), points.select("x", "y").union(first_vertices(block_shapes))
-    located = (
-        grid.locate(sites(points, block_shapes), grid.patches(shapes), crowds_like=crowds)
-        .groupBy("parcel_id", "centroid_of")
-        .agg(
-            F.expr("coalesce(centroid_of, min(if(layer IS NULL, zone_label, NULL))) AS geoid10"),
-            F.expr("sort_array(collect_set(if(layer IS NULL, NULL, struct(layer, zone_label)))) AS zones"),
-        )
+    located = Grid.fitted_to(shapes).with_holders(weighed, shapes).selectExpr(
+        "coalesce(centroid_of, array_min(filter(holders, h -> h.layer IS NULL).zone_label)) AS geoid10",
+        "sort_array(filter(holders, h -> h.layer IS NOT NULL)) AS zones",
+        "centroid_of IS NOT NULL AS is_centroid",
+        "if(scattered, struct(parcel_id), NULL) AS parcel",
+        "units",
     )
-    parcels = with_units(located.where("centroid_of IS NULL AND geoid10 IS NOT NULL"), units, unique=True)
-    pools = (
-        parcels.unionByName(located.where("centroid_of IS NOT NULL"), allowMissingColumns=True)
-        .groupBy("geoid10", "zones", F.expr("centroid_of IS NOT NULL AS is_centroid"))
-        .agg(F.expr("sum(units) AS units"))
+    units = F.expr("if(parcel IS NULL, sum(units), max(units)) AS units")
+    pooled = materialize(located.groupBy("geoid10", "zones", "is_centroid", "parcel").agg(units))
+    gathered = pooled.where("parcel IS NOT NULL").groupBy("parcel", "is_centroid").agg(
+        F.expr("min(geoid10) AS geoid10"),
+        F.expr("sort_array(flatten(collect_set(zones))) AS zones"),
+        F.expr("max(units) AS units"),
     )
+    pools = pooled.where("parcel IS NULL").unionByName(gathered).where("geoid10 IS NOT NULL")
     per_layer = pools.select("*", F.col("zones.layer").alias("layers"), every_layer(zone_shapes).alias("layer"))
     first_zone = "get(zones, int(array_position(layers, layer)) - 1)"
     return per_layer.selectExpr("geoid10", "layer", f"{first_zone}.zone_label AS zone_label", "is_centroid", "units")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,16 @@ from zonetally.geography import CENSUS_YEAR, LATEST_YEAR, PARTIAL_AOI, InputErro
 from zonetally.operators import reconciliation, summaries
 from zonetally.operators.allocation import allocate_by_location, per_project, pick_located, with_projects
 from zonetally.operators.estimates import listed_blocks, populated_blocks, select_year
-from zonetally.operators.tagging import Atlas, Layer, as_layers, every_layer, flag_scope, split_sites, units_by_layer
+from zonetally.operators.tagging import (
+    Atlas,
+    Layer,
+    as_layers,
+    every_layer,
+    flag_scope,
+    split_sites,
+    units_by_layer,
+    weighed_sites,
+)
 from zonetally.operators.weights import NO_PARCELS, UNDEVELOPED_SPLIT, frame_blocks, parcel_units, with_units
 from zonetally.operators.worklists import gq_split_pieces
 from zonetally.plans.sittings import PickRecord
@@ -50,6 +59,11 @@ class Region:
     def load(cls, spark: SparkSession, data_dir: str, year: int) -> Region:
         return cls(*load_tables(spark, data_dir, "block_estimates", "buildings", *GEOMETRY_TABLES), year)
 
+    @cached_property
+    def sites(self) -> DataFrame:
+        """The ``weighed_sites``. No boundary affects them, so they are stored once for all runs."""
+        return materialize(weighed_sites(self.points, self.units, self.block_shapes))
+
     def locate(self, layers: Mapping[str, Layer]) -> tuple[DataFrame, DataFrame]:
         """The parcels with their units, and the block centroids, both labelled from ``layers``."""
         atlas = Atlas.build(self.block_shapes, self.zone_shapes, layers)
@@ -110,7 +124,7 @@ class Region:
         own name. All rows carry the ``run_no``. One plan, keyed by project and block, serves any number of them.
         """
         zones = self.zone_shapes if projects is None else as_layers(self.zone_shapes, projects)
-        located = materialize(units_by_layer(self.points, self.units, self.block_shapes, zones))
+        located = materialize(units_by_layer(self.sites, self.block_shapes, zones))
         blocks = self.blocks.withColumn("layer", every_layer(zones))
         tables = blocks, located.where("NOT is_centroid"), located.where("is_centroid")
         allocation = allocate_by_location(*(per_project(rows, "layer") for rows in tables), ["zone_label"])
