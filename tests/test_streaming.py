@@ -196,3 +196,19 @@ def test_the_state_is_divided_by_the_room_that_the_shapes_take_in_memory(spark,
 
     assert query.lastProgress.stateOperators[0].numShufflePartitions > cores
     assert_same_rows(job.result(), tables.rows(SQL["stream_parcel_tagging"]))
+
+
+def test_unrevised_blocks_share_few_pages_of_state(spark, tmp_path, out_dir):
+    blocks = [(f"{n}-1", "07", "001", "01", "1", "K", *[2.0, 2.0, 0.0, 1.0, 1.0] * 8) for n in range(2_000)]
+    parcels = [(n, f"{n}-1", "K", "A") for n in range(2_000)]
+    inputs = load_inputs(spark, write_tables({"block_estimates": blocks, "parcels": parcels}, tmp_path / "data"))
+    job, landing = ZonePopulation(inputs, JURISDICTIONS, out_dir), tmp_path / "landing"
+    landing.mkdir()
+    revision = (1, "estimates", "e.csv", "utf-8", START, estimates_file([2017], [["7-1", 5, 5, 0, 1, 1]]))
+    pq.write_table(arrow_table(SCHEMAS["deliveries"], [revision]), landing / "one.parquet")
+    query = job.start(landing_stream(spark, str(landing), "deliveries", 1))
+    query.awaitTermination()
+
+    totals = job.result().where("est_year >= 2016").select("est_year", "n_blocks", "hh_pop")
+    assert_same_rows(totals, [(2016, 2_000, 4_000.0), (2017, 2_000, 4_003.0)])
+    assert stored_pages(query) < 1_000

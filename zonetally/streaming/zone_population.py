@@ -52,6 +52,7 @@ class ZonePopulation(StreamJob):
         self.shares = self.seed("shares", lambda: shares.groupBy("geoid10").agg(pieces))
         first = F.struct(*_MEASURES).alias("first")
         self.unrevised = self.seed("unrevised", lambda: yearly.select(*_BLOCK_YEAR, first))
+        self.page = self.pages("unrevised", ["geoid10"])
         initial = self._signed_totals(yearly.selectExpr("*", "1 AS sign"), shares)
         self.totals.add(initial.selectExpr("*", "0L AS batch"), 0)
 
@@ -60,12 +61,11 @@ class ZonePopulation(StreamJob):
         delivery = f"{sortable('received_at')}, delivery_id"
         values = (f"if({name} IS NULL, NULL, struct({delivery}, {name} AS value)) AS {name}" for name in _MEASURES)
         revisions = records.usable(parsed).selectExpr(*_BLOCK_YEAR, *values)
-        versions = revisions.unionByName(self.unrevised, allowMissingColumns=True)
         measures = (
             f"struct({', '.join(f'coalesce({state}.{name}.value, new.first.{name}) AS {name}' for name in _MEASURES)})"
             for state in ("old", "new")
         )
-        changed = transitions(versions, _BLOCK_YEAR, "left(geoid10, length(geoid10) - 1)")
+        changed = transitions(revisions, _BLOCK_YEAR, self.page, self.unrevised)
         revised = changed.selectExpr("new.geoid10", "new.est_year", f"array({', '.join(measures)}) AS old_and_new")
         return side_by_side(
             revised=revised.where("old_and_new[0] != old_and_new[1]"),
