@@ -6,11 +6,14 @@ import random
 import pytest
 
 from tests.support import brute_force
+from tests.support.expectations import Tables, check_job
 from tests.support.hamlet import OUTSIDE, box, rings, write_tables
-from tests.support.rows import assert_same_rows, table
+from tests.support.rows import assert_same_rows, table, tuples
 from tests.test_distances import PARKS, park_layer
 from tests.test_geometry import shapes
 from zonetally import Atlas, InputError, Layer, Publication, cli
+from zonetally.catalog import jobs
+from zonetally.operators import nearest
 from zonetally.operators.access import access_curve, catchments, with_nearest_zone
 from zonetally.operators.nearest import snapped
 from zonetally.runtime import overridden
@@ -95,3 +98,26 @@ def test_snapped_units_draw_people_to_their_own_zone(spark, tmp_path, out_dir):
     cli.main([*"locate county city --aoi-layer city --snap 10 --project boats --year 2010".split(), *folders])
     published = Publication(spark, out_dir, "boats", 2010).allocation.read()
     assert_same_rows(published.select("county", "city", "hh_alloc"), [("K", "A", 6.0), ("K", OUTSIDE, 2.0)])
+
+
+@pytest.fixture
+def searched_per_parcel(spark, data_root, monkeypatch):
+    """Checks a job's result, and gives the most rows that a level of its search took, per parcel point."""
+
+    def run(job):
+        data, searched, join = str(data_root / "sf0.01"), [], nearest.salted_join
+
+        def counting(left, *rest):
+            searched.append(left.count() if "node" in left.columns else 0)
+            return join(left, *rest)
+
+        monkeypatch.setattr(nearest, "salted_join", counting)
+        result = jobs()[job](spark, data)
+        check_job(job, result.columns, tuples(result), Tables(data))
+        return max(searched) / spark.read.parquet(f"{data}/parcel_points.parquet").count()
+
+    return run
+
+
+def test_neighbouring_homes_share_the_search_for_their_catchment(searched_per_parcel):
+    assert searched_per_parcel("park_catchments") < 0.25
