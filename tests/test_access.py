@@ -121,3 +121,7 @@ def searched_per_parcel(spark, data_root, monkeypatch):
 
 def test_neighbouring_homes_share_the_search_for_their_catchment(searched_per_parcel):
     assert searched_per_parcel("park_catchments") < 0.25
+
+
+def test_neighbouring_homes_share_the_search_for_the_access_curve(searched_per_parcel):
+    assert searched_per_parcel("park_access_curve") < 0.25
