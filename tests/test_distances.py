@@ -120,3 +120,27 @@ def test_dense_points_share_their_search_and_still_equal_brute_force(spark, monk
     expected = [(n, *closest(*at)) for n, at in enumerate(places)]
     assert_same_rows(found.select("parcel_id", "geoid10", "distance"), expected)
     assert (max(asked[:-1]) > len(places) / 4) == too_many_edges
+
+
+def test_a_wider_map_adds_no_steps_to_the_search_of_a_tile(spark, monkeypatch):
+    # The points lie in four districts, and for many the nearest block is in another district or beyond all four.
+    near = {f"{x}_{y}": rings([(x, y), (x + 4, y), (x, y + 6)]) for x in (-70, 10, 40) for y in (-20, 66)}
+    places = [(float(x), float(y)) for x in range(-40, 40) for y in range(-32, 32)]
+    polygons = {label: brute_force.as_polygon(polygon) for label, polygon in near.items()}
+
+    def closest(x, y):
+        squared, label = min((brute_force.squared_distance(each, x, y), label) for label, each in polygons.items())
+        return label, math.sqrt(squared)
+
+    points = table(spark, SCHEMAS["parcel_points"], [(n, *at) for n, at in enumerate(places)])
+    expected, join = [(n, *closest(*at)) for n, at in enumerate(places)], nearest.salted_join
+
+    def tile_steps(width):
+        keys = []
+        monkeypatch.setattr(nearest, "salted_join", lambda left, *rest: keys.extend(left.columns) or join(left, *rest))
+        blocks = shapes(spark, {**near, "far": rings(box(width, 0, width + 4, 4))}, "geoid10")
+        found = with_nearest(points, Atlas.build(blocks, grid=Grid(8)))
+        assert_same_rows(found.select("parcel_id", "geoid10", "distance"), expected)
+        return keys.count("tile")
+
+    assert 0 < tile_steps(20_000) == tile_steps(300)

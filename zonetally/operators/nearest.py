@@ -6,7 +6,8 @@ the box around its outlines and one of their edges. The nearest such edge bounds
 out all squares whose box is farther. A point far off the map thus meets a strip of the coast, not every polygon.
 
 Where points are dense, neighbours would all take the same way down. They take it once, as a *tile*, and are then
-measured against the few edges that can be nearest to any point in the tile's box.
+measured against the few edges that can be nearest to any point in the tile's box. Neighbouring tiles in turn take the
+upper levels together, as a *district*, so a tile's own way down does not get longer as the map gets wider.
 """
 
 from __future__ import annotations
@@ -42,6 +43,10 @@ _TILE_EDGES = 2_048
 _TILE_BOX = ("west", "south", "east", "north")
 _PAIRS_AT_A_TIME = 16_384
 
+# A district is as wide as the smallest squares that hold at least this many tiles to a side.
+_DISTRICT_TILES = 4
+_CHILDREN = "collect_list(struct(node, xmin, ymin, xmax, ymax, sample)) AS children"
+
 
 def with_nearest(points: DataFrame, atlas: Atlas, column: str = "geoid10", tie: float = _TIE) -> DataFrame:
     """Points (``x``, ``y``) with the label of the nearest ring in one ``column`` of an atlas, and its ``distance``.
@@ -105,13 +110,14 @@ class _Search:
     """Two ways to give stored spots the same ``label`` and ``distance``."""
 
     outlines: DataFrame
-    levels: list[DataFrame]
+    levels: dict[float, DataFrame]
     scratch: Scratch
     tie: float
     reach: float
 
     def by_spot(self, spots: DataFrame) -> DataFrame:
-        candidates = self._candidates(spots, ("x", "y", "x", "y"), f"sqrt({squared_distance('sample', 'x', 'y')})")
+        to_sample = f"sqrt({squared_distance('sample', 'x', 'y')})"
+        candidates = self._candidates(_at_root(spots), ("x", "y", "x", "y"), list(self.levels.values()), to_sample)
         to_edges = f"sqrt(array_min(transform(edges, e -> {squared_distance('e', 'x', 'y')}))) AS gap"
         measured = salted_join(candidates, self.outlines, ["node"]).selectExpr("x", "y", "label", to_edges)
         tied = measured.selectExpr("*", "min(gap) OVER (PARTITION BY x, y) AS distance").where(
@@ -122,7 +128,7 @@ class _Search:
     def by_tile(self, spots: DataFrame, side: float) -> DataFrame:
         tiles = self.scratch.materialize(_tiles(spots, side))
         boxes = tiles.drop("spots").where("east - west + north - south < double('inf')")
-        near = salted_join(self._candidates(boxes, _TILE_BOX).select("tile", "node"), self.outlines, ["node"])
+        near = salted_join(self._tile_candidates(boxes, side).select("tile", "node"), self.outlines, ["node"])
         edges = self.scratch.materialize(
             near.selectExpr("tile", "label", "edges", "sum(size(edges)) OVER (PARTITION BY tile) AS n_edges")
             .where(f"n_edges <= {_TILE_EDGES}")
@@ -137,9 +143,29 @@ class _Search:
         others = self.scratch.materialize(tiles.join(edges, "tile", "left_anti").selectExpr("inline(spots)"))
         return found if others.isEmpty() else found.union(self.by_spot(others))
 
-    def _candidates(self, places: DataFrame, box: Box, to_sample: str = "bound") -> DataFrame:
-        """Each place with every cell, as ``node``, that may have the nearest edge for a point in the place's box."""
-        keys, (west, south, east, north) = places.columns, box
+    def _tile_candidates(self, tiles: DataFrame, side: float) -> DataFrame:
+        """The ``_candidates`` of tiles among the cells. Each starts from the squares that its district has reached."""
+        levels = list(self.levels.values())
+        wide = [width for width in self.levels if width >= side * _DISTRICT_TILES]
+        # Choosing among a district's squares is a step too, so it must stand in for at least two levels above them.
+        if len(wide) < 3:
+            return self._candidates(_at_root(tiles), _TILE_BOX, levels)
+        width, *above = wide
+        lower, upper = levels[: -len(above)], levels[-len(above) :]
+        placed = tiles.withColumn("node", F.expr(_square_at(width, "west", "south")))
+        box = (outermost(name).alias(name) for outermost, name in zip((F.min, F.min, F.max, F.max), _TILE_BOX))
+        districts = placed.groupBy(F.col("node").alias("district")).agg(*box)
+        reached = self._candidates(_at_root(districts), _TILE_BOX, upper).select("district", "node")
+        squares = salted_join(reached, lower[-1].drop("children"), ["node"]).groupBy("district").agg(F.expr(_CHILDREN))
+        shortcut = self.scratch.materialize(squares.withColumnRenamed("district", "node"))
+        return self._candidates(placed, _TILE_BOX, [*lower, shortcut])
+
+    def _candidates(self, places: DataFrame, box: Box, levels: list[DataFrame], to_sample: str = "bound") -> DataFrame:
+        """Each place with every ``node`` below ``levels`` that may have the nearest edge for a point in its box.
+
+        A place starts from its own ``node``, which is one of the last level.
+        """
+        keys, (west, south, east, north) = places.drop("node").columns, box
         may_beat = f"gap <= bound * (1 + {_ROUNDING!r}D) + {self.tie!r}D"
         # Array lambdas are interpreted, so they measure only to one end of each sample. Survivors get ``to_sample``.
         dx, dy = (
@@ -148,11 +174,10 @@ class _Search:
         )
         to_ends = f"zip_with(children.sample.x1, children.sample.y1, (a, b) -> {dx} * {dx} + {dy} * {dy})"
         shared_bound = f"min(least(bound, {to_sample})) OVER (PARTITION BY {', '.join(keys)}) AS bound"
-        candidates = places.selectExpr("*", "0L AS node").withColumn("bound", F.lit(self.reach))
-        candidates = self.scratch.materialize(candidates)
-        for families in reversed(self.levels):
+        candidates = self.scratch.materialize(places.withColumn("bound", F.lit(self.reach)))
+        for families in reversed(levels):
             children = (
-                salted_join(candidates, families, ["node"])
+                salted_join(candidates, families.select("node", "children"), ["node"])
                 .selectExpr(*keys, f"least(bound, sqrt(array_min({to_ends}))) AS bound", "children")
                 .selectExpr(*keys, "bound", "inline(children)")
                 .selectExpr("*", f"sqrt({squared_box_gap(box_of(''), box)}) AS gap")
@@ -162,21 +187,25 @@ class _Search:
         return candidates
 
 
-def _tile_at(side: float) -> str:
-    return f"xxhash64(floor(x / {side!r}D), floor(y / {side!r}D))"
+def _at_root(places: DataFrame) -> DataFrame:
+    return places.selectExpr("*", "0L AS node")
+
+
+def _square_at(side: float, x: str = "x", y: str = "y") -> str:
+    return f"xxhash64(floor({x} / {side!r}D), floor({y} / {side!r}D))"
 
 
 def _tile_side(spots: DataFrame, cell_size: float) -> float | None:
     """How wide tiles should be, or None if the spots are too sparse to share any. It affects speed only."""
     sides = [cell_size * 2.0**power for power in range(-3, 9)]
-    counts = (f"approx_count_distinct({_tile_at(side)}, 0.1)" for side in sides)
+    counts = (f"approx_count_distinct({_square_at(side)}, 0.1)" for side in sides)
     n_spots, *n_tiles = spots.selectExpr("count(*)", *counts).first()
     return next((side for side, n in zip(sides, n_tiles) if 0 < n * _TILE_SPOTS <= n_spots), None)
 
 
 def _tiles(spots: DataFrame, side: float) -> DataFrame:
     """Each ``tile`` with its ``spots`` and the box around them. A crowded square is dealt to several tiles."""
-    placed = spots.withColumn("square", F.expr(_tile_at(side)))
+    placed = spots.withColumn("square", F.expr(_square_at(side)))
     hot = hot_keys(placed, ["square"])
     n_shares = math.ceil(max(hot.values(), default=1) / HOT_KEY_ROWS)
     share = F.when(has_hot_key(["square"], hot), F.expr(f"pmod(xxhash64(x, y), {n_shares})"))
@@ -228,8 +257,8 @@ def _outlines(patches: DataFrame) -> DataFrame:
     )
 
 
-def _levels(outlines: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """From the cells up, a table per level with the ``children`` of each ``node``. The last has only node 0."""
+def _levels(outlines: DataFrame, scratch: Scratch) -> dict[float, DataFrame]:
+    """From the cells up, a table per width of square with the ``children`` of each ``node``. The last has only 0."""
     span = "greatest(max(corner_x) - min(corner_x), max(corner_y) - min(corner_y))"
     extent = outlines.selectExpr("min(corner_x)", "min(corner_y)", span, "min(side)").first()
     west, south, span, side = (0.0, 0.0, 0.0, 1.0) if extent[0] is None else extent
@@ -237,12 +266,11 @@ def _levels(outlines: DataFrame, scratch: Scratch) -> list[DataFrame]:
         *(F.min(name).alias(name) for name in ("corner_x", "corner_y", "xmin", "ymin", "sample")),
         *(F.max(name).alias(name) for name in ("xmax", "ymax")),
     ]
-    children = F.expr("collect_list(struct(node, xmin, ymin, xmax, ymax, sample)) AS children")
-    nodes, levels = outlines.withColumn("sample", F.expr("array_min(edges)")).groupBy("node").agg(*summary), []
+    nodes, levels = outlines.withColumn("sample", F.expr("array_min(edges)")).groupBy("node").agg(*summary), {}
     while side <= span or not levels:
         side *= _FAN_OUT
         square = f"xxhash64(floor((corner_x - {west!r}D) / {side!r}D), floor((corner_y - {south!r}D) / {side!r}D))"
         families = nodes.withColumn("parent", F.expr(square if side <= span else "0L")).groupBy("parent")
-        nodes = scratch.materialize(families.agg(children, *summary).withColumnRenamed("parent", "node"))
-        levels.append(nodes.select("node", "children"))
+        nodes = scratch.materialize(families.agg(F.expr(_CHILDREN), *summary).withColumnRenamed("parent", "node"))
+        levels[side] = nodes
     return levels
