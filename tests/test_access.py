@@ -16,6 +16,7 @@ from zonetally.catalog import jobs
 from zonetally.operators import nearest
 from zonetally.operators.access import access_curve, catchments, with_nearest_zone
 from zonetally.operators.nearest import snapped
+from zonetally.plans import inputs
 from zonetally.runtime import overridden
 from zonetally.sources.tables import SCHEMAS
 
@@ -100,6 +101,25 @@ def test_snapped_units_draw_people_to_their_own_zone(spark, tmp_path, out_dir):
     assert_same_rows(published.select("county", "city", "hh_alloc"), [("K", "A", 6.0), ("K", OUTSIDE, 2.0)])
 
 
+def test_the_access_curve_takes_centroids_only_of_blocks_without_homes(spark, tmp_path, monkeypatch):
+    # B0 has a home, B1 a parcel without units, B2 no people and B3 no shape.
+    people = {"B0": 8.0, "B1": 4.0, "B2": 0.0, "B3": 4.0}
+    tables = {
+        "block_estimates": [(name, "07", "001", "01", name, "K", *[n, n, 0.0, n, n] * 8) for name, n in people.items()],
+        "block_shapes": [(f"B{n}", rings(box(100 * n, 0, 100 * n + 100, 100))) for n in range(3)],
+        "parcel_points": [(1, 10.0, 50.0), (2, 110.0, 50.0)],
+        "buildings": [(1, 1, 3), (2, 2, 0)],
+        "zone_shapes": [(1, "park", "P", rings(box(-50, 0, 0, 100)))],
+    }
+    measured, centroids = [], inputs.block_centroids
+    monkeypatch.setattr(inputs, "block_centroids", lambda polygons: measured.append(polygons) or centroids(polygons))
+    curve = jobs()["park_access_curve"](spark, write_tables(tables, tmp_path / "data"), distances=[10, 149, 150])
+
+    steps = [(10.0, 8.0), (149.0, 8.0), (150.0, 12.0)]
+    assert_same_rows(curve, [("001", within, near, 16.0, near / 16) for within, near in steps])
+    assert [row.geoid10 for polygons in measured for row in polygons.collect()] == ["B1"]
+
+
 @pytest.fixture
 def searched_per_parcel(spark, data_root, monkeypatch):
     """Checks a job's result, and gives the most rows that a level of its search took, per parcel point."""

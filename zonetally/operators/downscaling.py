@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.numbers import strict_sum
-from zonetally.operators.joins import salted_join
+from zonetally.operators.joins import hot_keys, salted_join
 
 # What each block measure is called once it is spread over parcels.
 PARCEL_MEASURES = {"hhp": "hh_pop", "ohu": "households", "hu": "housing_units"}
@@ -16,16 +16,28 @@ PARCEL_MEASURES = {"hhp": "hh_pop", "ohu": "households", "hu": "housing_units"}
 # State, county, tract and the first digit of the block number.
 _BLOCK_GROUP_DIGITS = 12
 _RELATIVE_TOLERANCE = 1e-9
+_HOUSED = "units > 0 AND geoid10 IS NOT NULL"
 
 
-def spread_over_parcels(blocks: DataFrame, parcels: DataFrame, centroids: DataFrame) -> DataFrame:
+def block_totals(blocks: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Each block's ``PARCEL_MEASURES`` and the ``block_units`` of its tagged parcels, null if none has ``units``."""
+    units = parcels.where(_HOUSED).groupBy("geoid10").agg(F.sum("units").alias("block_units"))
+    return blocks.select("geoid10", *PARCEL_MEASURES).join(units, "geoid10", "left")
+
+
+def spread_over_parcels(
+    blocks: DataFrame, parcels: DataFrame, centroids: DataFrame, *, totals: DataFrame | None = None
+) -> DataFrame:
     """Give each tagged parcel with ``units`` its ``share`` of its block's ``PARCEL_MEASURES``.
 
     A block without such a parcel keeps them all, on one row at its centroid. ``parcels`` should be stored.
+    Pass ``totals`` (from ``block_totals``) if they are stored already.
     """
-    housed = parcels.where("units > 0 AND geoid10 IS NOT NULL").select("geoid10", "parcel_id", "x", "y", "units")
-    totals = blocks.join(housed.groupBy("geoid10").agg(F.sum("units").alias("block_units")), "geoid10", "left")
-    on_parcels = salted_join(housed, totals, ["geoid10"]).withColumn("share", F.expr("units / block_units"))
+    housed = parcels.where(_HOUSED).select("geoid10", "parcel_id", "x", "y", "units")
+    totals = block_totals(blocks, parcels) if totals is None else totals
+    # Block ids all start alike, which makes the parcels slow to sort by them. A task looks up its blocks instead.
+    in_blocks = salted_join(housed, totals.hint("shuffle_hash"), ["geoid10"], hot=hot_keys(housed, ["geoid10"]))
+    on_parcels = in_blocks.withColumn("share", F.expr("units / block_units"))
     at_centroids = totals.where("block_units IS NULL").join(centroids.select("geoid10", "x", "y"), "geoid10", "left")
     return on_parcels.unionByName(at_centroids.selectExpr("*", "0L AS units", "1D AS share"), True).selectExpr(
         *housed.columns, "share", *(f"{measure} * share AS {name}" for measure, name in PARCEL_MEASURES.items())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally.operators.allocation import AllocationInputs, Reviews
-from zonetally.operators.downscaling import spread_over_parcels
+from zonetally.operators.downscaling import block_totals, spread_over_parcels
 from zonetally.operators.estimates import populated_blocks, select_year
 from zonetally.operators.labels import lookups_for
 from zonetally.operators.polygons import block_centroids
@@ -58,4 +58,8 @@ def load_homes(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame
     blocks = populated_blocks(select_year(estimates, year))
     housed = points.join(parcel_units(buildings).where("units > 0"), "parcel_id")
     tagged = materialize(Atlas.build(block_shapes).tag(housed, ("parcel_id", "x", "y", "units"), crowds_like=points))
-    return blocks, tagged, spread_over_parcels(blocks, tagged, block_centroids(block_shapes))
+    totals = materialize(block_totals(blocks, tagged))
+    # Only these blocks need a centroid. Their list is stored so that Spark sees how short it is.
+    unhoused = materialize(totals.where("block_units IS NULL").select("geoid10"))
+    centroids = block_centroids(block_shapes.join(unhoused, "geoid10", "left_semi"))
+    return blocks, tagged, spread_over_parcels(blocks, tagged, centroids, totals=totals)
